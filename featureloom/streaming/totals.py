@@ -1,0 +1,14 @@
+"""Running totals kept in a table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from featureloom.functions.columns import Names, cols, names, total
+
+
+def add_up(stored: DataFrame, amounts: DataFrame, key: Names) -> DataFrame:
+    """Add every non-key column of `amounts` to the stored totals. Stored columns derived from them are left out."""
+    key = names(key)
+    sums = [total(name).alias(name) for name in amounts.columns if name not in key]
+    return stored.select(cols(amounts.columns)).unionByName(amounts).groupBy(cols(key)).agg(*sums)
