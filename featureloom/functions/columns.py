@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -60,6 +60,11 @@ def total(column: str | Column) -> Column:
     return F.coalesce(F.sum(col(column)), F.lit(0))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value evaluated a single time. Spark repeats array functions wherever they are named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def require_columns(available: Iterable[str], required: Names, what: str) -> None:
     """Raise ValueError unless every required name is available."""
     missing = sorted(set(names(required)) - set(available))

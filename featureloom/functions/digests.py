@@ -7,17 +7,16 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, col, names, quote
+from featureloom.functions.columns import col, quote
 
 
-def row_hash(columns: Names) -> Column:
-    """A 64-bit hash of the columns' values. Null flags are hashed too, since `xxhash64` skips nulls."""
-    arguments = ", ".join(f"{quote(name)}, {quote(name)} IS NULL" for name in names(columns))
-    return F.expr(f"xxhash64({arguments})")
+def value_hash(column: str) -> Column:
+    """A 64-bit hash of a value. A null flag is hashed too, since `xxhash64` skips nulls."""
+    return F.expr(f"xxhash64({quote(column)}, {quote(column)} IS NULL)")
 
 
 def digest(hash_column: str) -> Column:
-    """Aggregate a `row_hash` column into text that stands for the multiset of hashed values.
+    """Aggregate a column of 64-bit hashes into text that stands for the multiset of hashed values.
 
     The hashes are added up in 16-bit pieces: integer sums are the same in any order, and pieces
     that small cannot overflow below 2^47 rows.

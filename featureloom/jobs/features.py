@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import snap_to_zero
+from featureloom.functions.columns import once, snap_to_zero
 from featureloom.jobs import inputs
 from featureloom.operators.custom import FrameFunction, apply_per_series
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
@@ -19,7 +19,8 @@ from featureloom.sources.workspace import stage
 
 def rolling_average_global(spark: SparkSession, data_dir: str, window: int = 1000) -> DataFrame:
     """Add the mean sales of the last rows of the whole report table, across series and stores."""
-    return inputs.reports(spark, data_dir, "date", "sales").transform(RollingAverage("sales", window, SALES_ORDER))
+    feature = RollingAverage("sales", window, SALES_ORDER)
+    return each_report_once(inputs.deliveries(spark, data_dir), "date", "sales").transform(feature)
 
 
 def rolling_average_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +81,10 @@ def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_step(frame: Column) -> Column:
     """The median change from one value of an array to the next: a trend that outliers cannot pull."""
-    later = F.slice(frame, 2, F.size(frame) - 1)
-    steps = F.sort_array(F.transform(later, lambda value, position: value - frame[position]))
-    lower, upper = (F.get(steps, F.floor((F.size(later) - offset) / 2).cast("int")) for offset in (1, 0))
-    return snap_to_zero((lower + upper) / 2)
+    n_steps = F.size(frame) - 1
+    steps = F.transform(F.slice(frame, 2, n_steps), lambda value, position: value - frame[position])
+    lower, upper = (F.shiftright(n_steps - offset, 1) for offset in (1, 0))
+    return once(F.sort_array(steps), lambda ordered: snap_to_zero((ordered[lower] + ordered[upper]) / 2))
 
 
 def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:

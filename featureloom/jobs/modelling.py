@@ -25,7 +25,8 @@ LAST_TRAINING_DAY = 1885
 
 def item_store_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split mean sales into an item and a store effect, since stores carry different items."""
-    return two_way_effects(each_report_once(inputs.deliveries(spark, data_dir), "item_id", "store_id", "sales"), "sales")
+    reports = each_report_once(inputs.deliveries(spark, data_dir), "item_id", "store_id", "sales")
+    return two_way_effects(reports, "sales")
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ WITH examples AS (
          {rolling_mean("sales", 364, _ALONG_LINE)} AS rolling_avg_w364_sales,
          {group_mean("item_id", "sales")} AS group_avg_item_id_sales,
          {group_mean("store_id", "sales")} AS group_avg_store_id_sales
-  FROM {LONG})
+  FROM {LONG}
+  UNION ALL BY NAME SELECT NULL AS target)
 SELECT feature_name, count(x + target) AS n_pairs,
        if(min(x + 0 * target) < max(x + 0 * target) AND min(target + 0 * x) < max(target + 0 * x),
           corr(x, target), NULL) AS correlation

@@ -9,7 +9,19 @@ _RANKED_ITEMS = """(
 
 FIRST_500_ITEMS = f"SELECT line_no FROM {_RANKED_ITEMS} WHERE item_rank <= 500"
 
-PREPARED_SALES = f"SELECT * FROM {PREPARED}"
+
+def _through_csv(table: str, *texts: str) -> str:
+    """The table under its own name, with the missing tokens of CSV files read as null."""
+    read = (f"if({text} IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null'), NULL, {text}) AS {text}" for text in texts)
+    return f"{table} AS (SELECT * REPLACE ({', '.join(read)}) FROM main.{table})"
+
+
+PREPARED_SALES = f"""
+WITH {_through_csv("sales_wide", "id", "item_id", "dept_id", "cat_id", "store_id", "state_id")},
+     {_through_csv("retail_calendar", "weekday", "event_name")},
+     {_through_csv("sell_prices", "item_id", "store_id")}
+SELECT * FROM {PREPARED}
+"""
 
 PREPARED_SAMPLE = f"SELECT * FROM {PREPARED} WHERE date < DATE '2011-01-29' + 38 AND line_no IN ({FIRST_500_ITEMS})"
 

@@ -25,8 +25,9 @@ DATETIME_COUNTS = _value_counts(
 )
 
 DAY_STATISTICS = f"""
-SELECT 'd_' || day AS column_name, count(*) AS n_rows, count(*) - count(sales) AS n_null, {statistics("sales::DOUBLE")}
-FROM {LONG} GROUP BY day
+SELECT column_name, count(day) AS n_rows, count(day) - count(sales) AS n_null, {statistics("sales::DOUBLE")}
+FROM (DESCRIBE sales_wide) LEFT JOIN {LONG} ON column_name = 'd_' || day
+WHERE regexp_full_match(column_name, 'd_[0-9]+') GROUP BY column_name
 """
 
 LONG_TABLE_PROFILE = f"""

@@ -99,7 +99,7 @@ inputs AS MATERIALIZED (
   SELECT f, kind, size, report_id, date, if(value_column = 'sales', sales, {only_finite("revenue")}) AS v,
          CASE grouping WHEN 'id' THEN id WHEN 'item_id' THEN item_id WHEN 'dept_id' THEN dept_id
               WHEN 'cat_id' THEN cat_id WHEN 'store_id' THEN store_id WHEN 'state_id' THEN state_id END AS g
-  FROM (SELECT *, unnest((SELECT list(settings) FROM (SELECT DISTINCT * EXCLUDE (definition_id) FROM numbered) settings),
+  FROM (SELECT *, unnest((SELECT list(each) FROM (SELECT DISTINCT * EXCLUDE (definition_id) FROM numbered) each),
                          recursive := true)
         FROM {REPORTS})),
 daily AS (

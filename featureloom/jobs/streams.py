@@ -28,7 +28,7 @@ def _reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def stream_prepare_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append each arriving report once to a prepared table, with its calendar columns and price."""
     folder = inputs.output_folder(spark, output, "stream-prepared")
-    enrich = Enricher.of(inputs.calendar(spark, data_dir), inputs.prices(spark, data_dir))
+    enrich = Enricher(inputs.calendar(spark, data_dir), inputs.prices(spark, data_dir))
 
     def start(reports: DataFrame) -> DataStreamWriter:
         return sales.append_prepared(reports.drop(ARRIVAL), enrich, f"{folder}/prepared")

@@ -43,7 +43,8 @@ def cluster_series(history: History, n_clusters: int = 4) -> DataFrame:
         raise ValueError(f"there must be at least two clusters, got {n_clusters}")
     share = F.col("weekend_share")
     profiles, spread = checkpoint_measuring(weekday_profiles(history), mean=F.avg(share), std=F.stddev_pop(share))
-    edges = [EVEN_WEEKEND_SHARE, *((spread["mean"] or 0) + step * (spread["std"] or 0) for step in range(n_clusters - 2))]
+    mean, std = spread["mean"] or 0, spread["std"] or 0
+    edges = [EVEN_WEEKEND_SHARE, *(mean + step * std for step in range(n_clusters - 2))]
     band = sum((share > edge).cast("int") for edge in edges)
     return k_means(profiles, "profile", 7, n_clusters, band).drop("profile")
 

@@ -23,8 +23,8 @@ EXACT_FIT = 1e-14
 def _examples(history: History, windows: Sequence[int]) -> tuple[DataFrame, list[str]]:
     """The long table with each line's rolling averages and next day's sales, and the averages' names."""
     averages = [RollingAverage("sales", window, order_by="date", partition_by=LINE) for window in windows]
-    next_day = F.lead(F.col("sales").cast("double")).over(Window.partitionBy(LINE).orderBy("date"))
-    examples = RollingAverage.add_all(history.to_long().withColumn(TARGET, next_day), averages)
+    next_day = F.get(CELLS, F.col("day_index") + 1).cast("double")
+    examples = RollingAverage.add_all(history.to_long(**{TARGET: next_day}), averages)
     return examples, [average.name for average in averages]
 
 

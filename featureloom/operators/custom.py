@@ -7,7 +7,7 @@ by the calendar however many rows a group has.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,9 +15,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructType
+from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from featureloom.functions.columns import col, cols, finite, number
 from featureloom.operators.features import Feature, distinct_names
@@ -70,7 +70,10 @@ class FrameFunction(_DailyFunction):
         check_window(self.window, 2)
 
     def calculate(self, data: DataFrame) -> DataFrame:
-        blocks = frame_blocks(self._daily(data), [Frame("_mean", self.window)], self.group_by, self.date)
+        daily = self._daily(data)
+        if daily.schema[self.date].dataType == DateType():
+            daily = _over_all_tasks(daily, self.group_by)
+        blocks = frame_blocks(daily, [Frame("_mean", self.window)], self.group_by, self.date)
         frame = blocks.window.rowsBetween(1 - self.window, 0)
         means = F.collect_list(finite("_mean")).over(frame)
         usable = (F.size(means) == F.count("*").over(frame)) & (F.size(means) > 1)
@@ -112,16 +115,34 @@ def apply_per_series(
     if daily.schema[date].dataType != DateType():
         raise TypeError(f"{date} must be a DATE, so that the calendar bounds the length of a series")
     _send_library_with_tasks()
-    kept = [field for field in daily.schema if field.name != name]
-    kept_names = [field.name for field in kept]
-
-    def on_series(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(date)
-        result = function(pd.Series(rows["_value"].to_numpy()))
-        return rows.select(kept_names).append_column(name, pa.array(result, pa.float64(), from_pandas=True))
-
-    spread = daily.withColumn("_value", number(value)).repartition(shuffle_partitions(daily.sparkSession), col(series))
-    return spread.groupBy(col(series)).applyInArrow(on_series, StructType(kept).add(name, DoubleType()))
+    daily = daily.drop(name)
+
+    def on_whole_series(rows: pa.Table) -> list[pa.RecordBatch]:
+        starts = np.flatnonzero(rows["_starts"].to_numpy())
+        results = [function(pd.Series(values)) for values in np.split(rows["_value"].to_numpy().copy(), starts[1:])]
+        added = pa.array(np.concatenate(results), pa.float64(), from_pandas=True)
+        return rows.drop_columns(["_value", "_starts"]).append_column(name, added).to_batches()
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A batch holds many series. Its last one may go on in the next batch, and is held back until then."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            if last_start := np.flatnonzero(rows["_starts"].to_numpy())[-1]:
+                yield from on_whole_series(rows.slice(0, last_start))
+            held = rows.slice(last_start).to_batches()
+        if held:
+            yield from on_whole_series(pa.Table.from_batches(held))
+
+    starts = F.row_number().over(Window.partitionBy(col(series)).orderBy(col(date))) == 1
+    marked = _over_all_tasks(daily, series).withColumns({"_value": number(value), "_starts": starts})
+    schema = StructType([*daily.schema, StructField(name, DoubleType())])
+    return marked.sortWithinPartitions(cols((series, date))).mapInArrow(on_partition, schema)
+
+
+def _over_all_tasks(daily: DataFrame, series: str) -> DataFrame:
+    """The shuffle by series, kept from being merged into few tasks: its bytes say little about a function's cost."""
+    return daily.repartition(shuffle_partitions(daily.sparkSession), col(series))
 
 
 def _send_library_with_tasks() -> None:

@@ -136,11 +136,11 @@ class RollingAverage(SharedPassFeature):
     @classmethod
     def calculate_together(cls, data: DataFrame, features: Sequence[Self]) -> DataFrame:
         kept = distinct_names(*features[0].grain, *(feature.name for feature in features))
-        return cls.add_all(data, features).select(cols(kept))
+        return cls.add_all(data.where(all_present(features[0].partition_by)), features).select(cols(kept))
 
     @staticmethod
     def add_all(data: DataFrame, features: Sequence[RollingAverage]) -> DataFrame:
-        """Add averages with the same order and groups in one pass. The rows move with their values; nothing is joined."""
+        """Add averages with the same order and groups in one pass, without joining anything."""
         ((partition_by, order_by),) = {feature.family for feature in features}
         frames = {feature.name: Frame(feature.value, feature.window) for feature in features}
         return with_rolling_means(data, frames, order_by, partition_by)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureloom.functions.columns import Names, col, cols, names, number, quote, require_columns, total
-from featureloom.functions.digests import digest, row_hash
+from featureloom.functions.columns import Names, col, cols, names, number, quote, require_columns
+from featureloom.functions.digests import digest, value_hash
 from featureloom.functions.statistics import STATISTICS, reported, statistics
 from featureloom.operators.lookup import left_join
 from featureloom.sources.tables import small_table, write_table
@@ -62,9 +63,11 @@ def fingerprint(data: DataFrame, columns: Names, combinations: Sequence[tuple[st
 def _fingerprint_with(
     data: DataFrame, kinds: dict[str, str], combinations: Sequence[tuple[str, ...]], extras: dict[str, Column]
 ) -> tuple[Fingerprints, dict]:
+    hash_of = {name: f"_hash_{place}" for place, name in enumerate(dict.fromkeys(chain(kinds, *combinations)))}
     wanted = dict.fromkeys([*((name,) for name in kinds), *combinations])
-    hashes = {f"_hash_{position}": row_hash(hashed) for position, hashed in enumerate(wanted)}
-    n_rows, *results = data.withColumns(hashes).agg(F.count("*"), *map(digest, hashes), *extras.values()).first()
+    joint = {f"_joint_{place}": F.xxhash64(*map(hash_of.get, together)) for place, together in enumerate(wanted)}
+    hashed = data.withColumns({alias: value_hash(name) for name, alias in hash_of.items()}).withColumns(joint)
+    n_rows, *results = hashed.agg(F.count("*"), *map(digest, joint), *extras.values()).first()
     digests = dict(zip(wanted, results))
     types = dict(data.dtypes)
     texts = {
@@ -92,13 +95,15 @@ def profile(data: DataFrame, columns: Names, counts_path: str | None = None) ->
     no_figures = (None,) * len(STATISTICS)
     basics = small_table(
         spark,
-        ((name, kind, prints.n_rows, *figures.get(name, no_figures), prints.columns[name]) for name, kind in kinds.items()),
+        ((name, kinds[name], prints.n_rows, *figures.get(name, no_figures), prints.columns[name]) for name in kinds),
         "column_name string, kind string, n_rows bigint, mean double, max double, min double, std double,"
         " fingerprint string",
     )
     counted = [name for name in kinds if name not in described]
     counts = write_table(_value_counts(data, counted), counts_path or new_folder(spark, "value-counts"))
-    spread = counts.groupBy("column_name").agg(F.count("*").alias("n_distinct"), F.max("value_count").alias("top_count"))
+    spread = counts.groupBy("column_name").agg(
+        F.count("*").alias("n_distinct"), F.max("value_count").alias("top_count")
+    )
     summary = left_join(basics, spread, "column_name", "broadcast").select(
         "column_name",
         "kind",
@@ -155,8 +160,9 @@ def as_text(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.TimestampType):
         value = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        # `date_format` would pass through the session's zone, and shift times that its clocks skip.
         as_json = F.to_json(F.array(value), {"timestampNTZFormat": TIMESTAMP_FORMAT})
-        return F.btrim(as_json, F.lit('["]'))
+        return F.when(value.isNotNull(), F.btrim(as_json, F.lit('["]')))
     return value.cast("string")
 
 

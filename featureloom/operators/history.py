@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, cols, names, number, quote, require_columns
+from featureloom.functions.columns import Names, all_present, cols, names, number, quote, require_columns
 from featureloom.functions.days import FIRST_DAY, date_of_day, day_columns
 from featureloom.operators.lookup import Lookup, lookup_join
 from featureloom.operators.ordering import with_position
@@ -67,15 +67,19 @@ class History:
         """Scan the wide table once, for lines that are read several times."""
         return self.with_lines(checkpoint(self.lines))
 
-    def to_long(self, spread_by: str = LINE) -> DataFrame:
+    def to_long(self, **from_cells: Column) -> DataFrame:
         """One row per line and day with `day_index` (from 0), `sales` and `date`; null cells stay.
 
-        Lines are spread over the cluster while they are still packed. The result is partitioned
-        by `spread_by`, so windows and aggregates along a series need no further shuffle.
+        `from_cells` are further columns that may look at other days through `cells` and `day_index`.
+        Lines are spread over the cluster while they are still packed. The result is partitioned and
+        sorted by `line_no`, so work along a line needs no further shuffle and later sorts are cheap.
         """
-        lines = self.lines.repartition(shuffle_partitions(self.lines.sparkSession), spread_by)
-        cells = lines.select("*", F.posexplode(CELLS).alias("day_index", "sales")).drop(CELLS)
-        return cells.withColumn("date", date_of_day(self.day_at(F.col("day_index")), self.first_day))
+        lines = self.lines.repartition(shuffle_partitions(self.lines.sparkSession), LINE).sortWithinPartitions(LINE)
+        # For the inner form, Spark would build every array a second time to test that it is not empty.
+        cells = lines.select("*", F.posexplode_outer(CELLS).alias("day_index", "sales"))
+        dates = date_of_day(self.day_at(F.col("day_index")), self.first_day)
+        long = cells.withColumns({"date": dates, **from_cells}).drop(CELLS)
+        return long if self.days else long.limit(0)
 
     def day_at(self, index: Column) -> Column:
         """The day number of a position in `cells`."""
@@ -117,7 +121,8 @@ def first_items(lines: DataFrame, n_items: int, item: str = "item_id") -> DataFr
 def last_line_per_series(history: History, series: str = "id") -> History:
     """Of the lines that share a series, only the last in file order. It is chosen without moving any cells."""
     last_lines = history.lines.groupBy(series).agg(F.max(LINE).alias(LINE)).select(LINE, F.lit(True).alias("_last"))
-    return history.with_lines(Lookup.of(last_lines, LINE, row_level=True).attach(history.lines).where("_last").drop("_last"))
+    marked = Lookup.of(last_lines, LINE, row_level=True).attach(history.lines)
+    return history.with_lines(marked.where("_last").drop("_last"))
 
 
 def level_means(history: History, levels: Names) -> DataFrame:
@@ -148,13 +153,11 @@ def series_trends(history: History, window: int, name: str, series: str = "id")
     Nearly every series has one line, whose cells are its daily means and never need a shuffle.
     Only the series with several lines, however many, go through an aggregation.
     """
-    history = history.select(series).stored()
-    repeated = history.lines.groupBy(series).agg(F.count("*").alias("_n_lines")).where("_n_lines > 1")
-    lines = lookup_join(history.lines.where(F.col(series).isNotNull()), repeated, series)
-    single = history.with_lines(lines.where("_n_lines IS NULL")).to_long(spread_by=series)
-    several = history.with_lines(lines.where("_n_lines IS NOT NULL")).to_long()
-    first, second = (
-        with_trends(daily, {name: Frame("sales", window)}, series, "date").select(series, "date", name)
-        for daily in (single, daily_means(several, series, "date", {"sales": "sales"}))
-    )
-    return first.unionByName(second)
+    lines = checkpoint(history.select(series).lines.where(all_present(series)))
+    repeated = lines.groupBy(series).agg(F.count("*").alias("_n_lines")).where("_n_lines > 1")
+    lines = lookup_join(lines, repeated, series)
+    single, several = (history.with_lines(lines.where(f"_n_lines IS {it}")).to_long() for it in ("NULL", "NOT NULL"))
+    frames = {name: Frame("sales", window)}
+    along_lines = with_trends(single, frames, LINE, "date")
+    along_means = with_trends(daily_means(several, series, "date", {"sales": "sales"}), frames, series, "date")
+    return along_lines.select(series, "date", name).unionByName(along_means.drop("sales"))

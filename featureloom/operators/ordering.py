@@ -1,14 +1,8 @@
 """Ordered work on groups of any size, up to a whole table.
 
-A Spark window gives each group to one task. Here the rows are instead cut into blocks of
-consecutive rows, each led by copies of the rows just before it, and the window runs per block:
-
-1. Keys picked by hash cut the order into many small ranges.
-2. The rows of each range are counted, which gives every range its exact place.
-3. Ranges are dealt to blocks of equal size, and the rows move in a single shuffle.
-
-The first two steps read only the key columns and shuffle no rows. They do read the input again,
-so it must be repeatable, and an expensive one is best staged first.
+A Spark window gives each group to one task. Here the rows are instead numbered by a distributed
+sort and cut into blocks of equal size. Each block is led by copies of the rows just before it, and
+the window runs per block.
 """
 
 from __future__ import annotations
@@ -16,27 +10,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from featureloom.functions.columns import Names, cols, names, quote, total
-from featureloom.functions.digests import row_hash
 from featureloom.operators.lookup import left_join
 from featureloom.session import shuffle_partitions
 from featureloom.sources.tables import small_table
-from featureloom.sources.workspace import checkpoint_measuring
+from featureloom.sources.workspace import checkpoint
 
 BLOCK = "_block"
 
 MIN_BLOCK_ROWS = 4096
-MAX_BLOCKS = 8192
-RANGES_PER_BLOCK = 24
 # A block holds at least this many times the rows that are copied in front of it.
 MIN_BLOCK_TO_REACH = 4
 
-_HELPERS = (BLOCK, "_range", "_home", "_last_block", "_home_start")
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -56,79 +45,66 @@ class Blocks:
         """The window over one group within one block."""
         return Window.partitionBy(cols(self.partition_by)).orderBy(cols(self.order_by))
 
-    @property
-    def over(self) -> str:
-        """`window` as a SQL clause."""
+    def over(self, frame: str = "") -> str:
+        """`window` as a SQL clause, with an optional frame."""
         partition_by, order_by = (", ".join(map(quote, part)) for part in (self.partition_by, self.order_by))
-        return f"OVER (PARTITION BY {partition_by} ORDER BY {order_by})"
+        return f"OVER (PARTITION BY {partition_by} ORDER BY {order_by} {frame})"
 
     def without_copies(self, windowed: DataFrame) -> DataFrame:
         """Each original row once, without the helper columns."""
-        return windowed.where(F.col(BLOCK) == F.col("_home")).drop(*_HELPERS) if self.is_split else windowed
+        return windowed.where("NOT _copy").drop(BLOCK, "_copy") if self.is_split else windowed
 
 
 def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int = 0) -> Blocks:
-    """Lay rows out so that a window sees at least `reach` rows of the same group before each one.
+    """Lay rows out so that a window sees the `reach` rows of the same group before each one.
 
-    Groups stay whole where they are known to be small: ordered by a date alone, which allows one
-    row per day, or counted and found no larger than a block.
+    Groups stay whole, which saves a shuffle, where they are known to be small: ordered by a date
+    alone, which allows one row per day, or counted and found no larger than a block.
     """
     partition_by, order_by = names(partition_by), names(order_by)
-    whole_groups = Blocks(rows, partition_by, order_by)
-    if partition_by and [rows.schema[name].dataType for name in order_by] == [DateType()]:
-        return whole_groups
-
-    sizes = rows.groupBy(cols(partition_by)).agg(F.count("*").alias("_n"))
-    n_rows, largest = sizes.agg(total("_n"), F.max("_n")).first()
-    n_tasks = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-    block_rows = max(ceil(n_rows / n_tasks), MIN_BLOCK_ROWS, MIN_BLOCK_TO_REACH * reach)
-    if partition_by and (largest or 0) <= block_rows:
-        return whole_groups
-
-    n_blocks = max(ceil(n_rows / block_rows), 1)
-    ranged = _with_range(rows, partition_by + order_by, n_rows, n_cuts=n_blocks * RANGES_PER_BLOCK)
-    routed = left_join(ranged, _routes(ranged, block_rows, n_blocks, reach), "_range", "broadcast")
-    unrouted = F.raise_error("the rows changed between two reads; stage them before ordering")
-    last_block = F.coalesce("_last_block", unrouted)
-    copied = routed.withColumn(BLOCK, F.explode(F.sequence(F.coalesce("_home", F.lit(0)), last_block)))
-    return Blocks(copied.repartitionById(n_blocks, BLOCK), (BLOCK, *partition_by), order_by)
+    n_tasks = shuffle_partitions(rows.sparkSession)
 
+    def block_size(n_rows: int) -> int:
+        return max(ceil(n_rows / n_tasks), MIN_BLOCK_ROWS, MIN_BLOCK_TO_REACH * reach)
 
-def with_position(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in the order of `order_by`."""
-    blocks = in_blocks(rows, (), order_by)
-    position = F.col("_home_start") + F.row_number().over(blocks.window) - 1
-    return blocks.without_copies(blocks.rows.withColumn(name, position))
+    def groups_are_small() -> bool:
+        if [rows.schema[name].dataType for name in order_by] == [DateType()]:
+            return True
+        sizes = rows.groupBy(cols(partition_by)).agg(F.count("*").alias("_n"))
+        n_rows, largest = sizes.agg(total("_n"), F.max("_n")).first()
+        return (largest or 0) <= block_size(n_rows)
 
+    if partition_by and groups_are_small():
+        return Blocks(rows, partition_by, order_by)
 
-def _with_range(rows: DataFrame, key: tuple[str, ...], n_rows: int, n_cuts: int) -> DataFrame:
-    """Add `_range`, which never falls as the key rises and takes about `n_cuts` values."""
-    position = F.struct(*cols(key))
-    picked = rows.where(F.pmod(row_hash(key), F.lit(max(n_rows // n_cuts, 1))) == 0)
-    cuts = picked.agg(F.sort_array(F.collect_set(position)).alias("cuts"))
-    cuts, measured = checkpoint_measuring(cuts, length=F.max(F.size("cuts")))
-    return _count_not_above(rows, position, cuts.scalar(), measured["length"], "_range")
+    numbered, n_rows = _numbered(rows, partition_by + order_by, "_position")
+    size = block_size(n_rows)
+    n_blocks = max(ceil(n_rows / size), 1)
+    own, last = f"int(_position div {size})", f"least(int((_position + {reach}) div {size}), {n_blocks - 1})"
+    copied = numbered.withColumn(BLOCK, F.explode(F.expr(f"sequence({own}, {last})")))
+    marked = copied.withColumn("_copy", F.expr(f"{BLOCK} != {own}")).drop("_position")
+    return Blocks(marked.repartitionById(n_tasks, BLOCK), (BLOCK, *partition_by), order_by)
 
 
-def _count_not_above(rows: DataFrame, value: Column, ordered: Column, length: int, name: str) -> DataFrame:
-    """Binary search in a sorted array, one projection per step so that it stays in generated code."""
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(length.bit_length())):
-        further = found + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(ordered, further - 1) <= value, further).otherwise(found))
-    return rows
+def with_position(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
+    """Number all rows from 0 without gaps, in the order of `order_by`."""
+    return _numbered(rows, names(order_by), name)[0]
 
 
-def _routes(ranged: DataFrame, block_rows: int, n_blocks: int, reach: int) -> DataFrame:
-    """For each range its own block, where that block starts, and the last block that needs a copy.
+def _numbered(rows: DataFrame, order_by: tuple[str, ...], name: str) -> tuple[DataFrame, int]:
+    """The rows with their positions, and how many there are.
 
-    There are about `RANGES_PER_BLOCK * MAX_BLOCKS` ranges at most, whatever the table's size.
+    Spark's ids are consecutive within each sorted range, so one offset per range turns them into
+    positions. The checkpoint fixes the ranges, whose bounds Spark draws at random.
     """
-    routes, block_starts, start = [], {}, 0
-    for range_no, size in sorted(ranged.groupBy("_range").count().collect()):
-        home = start // block_rows
-        last_block = min((start + size - 1 + reach) // block_rows, n_blocks - 1) if reach else home
-        routes.append((range_no, home, last_block, block_starts.setdefault(home, start)))
-        start += size
-    return small_table(ranged.sparkSession, routes, "_range int, _home int, _last_block int, _home_start bigint")
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *cols(order_by))
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpoint(ranges.sortWithinPartitions(cols(order_by)).withColumns(places))
+
+    offsets, n_rows = [], 0
+    for range_no, first_id, size in sorted(placed.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
+        offsets.append((range_no, n_rows - first_id))
+        n_rows += size
+    per_range = small_table(rows.sparkSession, offsets, "_range int, _offset bigint")
+    shifted = left_join(placed, per_range, "_range", "broadcast")
+    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"), n_rows

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegralType
 
 from featureloom.functions.columns import Names, all_present, cols, finite, names, number, quote, snap_to_zero
 from featureloom.operators.keys import fail_at
@@ -37,56 +38,83 @@ def with_rolling_means(
     A mean is null unless the frame is full and every value in it is finite, and on rows with a
     null in `partition_by`. `order_by` must not tie within a group; the job fails where it does.
 
-    A frame is added up from lagged partial sums instead of row by row, so long frames stay cheap.
-    Nothing is ever subtracted: a huge value leaves no trace once it is out of the frame, and the
-    result is the same to the last bit however the rows are partitioned.
+    Spark adds up a sliding frame anew for every row, so none is used here and long frames stay
+    cheap. A huge value leaves no trace once it is out of the frame, and the result is the same to
+    the last bit however the rows are partitioned.
     """
+    order_by, partition_by = names(order_by), names(partition_by)
     for frame in frames.values():
         check_window(frame.window, 1)
-    longest = {frame.value: frame.window for frame in sorted(frames.values())}
-    blocks = in_blocks(rows, partition_by, order_by, reach=max(longest.values()) - 1)
-
     grouped = all_present(partition_by)
-    sums = blocks.rows.withColumns({_sum_of(value, 1): F.when(grouped, finite(value)) for value in longest})
-    helpers = [_sum_of(value, 1) for value in longest]
-    span = RADIX
-    while level := {_sum_of(v, span): F.expr(_frame_sum(v, span, blocks)) for v in longest if longest[v] > span}:
-        sums = sums.withColumns(level)
-        helpers += level
-        span *= RADIX
+    blocks = _blocks_with_strays_apart(rows, partition_by, order_by, max(f.window for f in frames.values()) - 1)
 
-    means = {name: F.expr(_frame_sum(*frame, blocks)) / frame.window for name, frame in frames.items()}
-    return blocks.without_copies(with_untied(sums, means, blocks)).drop(*helpers)
+    whole = _whole_columns(rows)
+    prepared = _with_partial_sums(blocks, [frame for frame in frames.values() if frame.value not in whole])
+    sums = {name: (_whole_sum if f.value in whole else _float_sum)(f, blocks) for name, f in frames.items()}
+    means = {name: F.when(grouped, F.expr(sums[name]) / frame.window) for name, frame in frames.items()}
 
+    tie = fail_at("the order is not unique at", partition_by + order_by)
+    averaged = prepared.withColumns({**means, "_tied": grouped & _ties_with_previous(blocks)})
+    checked = averaged.where(F.when(F.col("_tied"), tie).otherwise(True))
+    return blocks.without_copies(checked).select(cols(dict.fromkeys([*rows.columns, *frames])))
 
-def with_untied(rows: DataFrame, windowed: Mapping, blocks: Blocks) -> DataFrame:
-    """Add window expressions, and in the same pass fail on rows whose order is not decided."""
-    same_as_previous = (f"lag({name}) {blocks.over} <=> {name}" for name in map(quote, blocks.order_by))
-    tied = F.expr(" AND ".join([f"row_number() {blocks.over} > 1", *same_as_previous]))
-    key = [name for name in blocks.partition_by + blocks.order_by if not name.startswith("_")]
-    checked = F.when(F.col("_tied"), fail_at("the order is not unique at", key)).otherwise(True)
-    return rows.withColumns({**windowed, "_tied": tied}).where(checked).drop("_tied")
 
+def _blocks_with_strays_apart(rows: DataFrame, partition_by: tuple, order_by: tuple, reach: int) -> Blocks:
+    """Rows without a group need no frame, so they are scattered instead of forming one large group."""
+    if not partition_by:
+        return in_blocks(rows, (), order_by, reach)
+    scatter = F.when(all_present(partition_by), 0).otherwise(F.hash(*cols(order_by)))
+    return in_blocks(rows.withColumn("_stray", scatter), (*partition_by, "_stray"), order_by, reach)
 
-def _sum_of(value: str, span: int) -> str:
-    return f"_sum_{span}_{value}"
+
+def _ties_with_previous(blocks: Blocks) -> Column:
+    same = (f"lag({name}) {blocks.over()} <=> {name}" for name in map(quote, blocks.order_by))
+    return F.expr(" AND ".join([f"lag(true, 1, false) {blocks.over()}", *same]))
 
 
-def _frame_sum(value: str, window: int, blocks: Blocks) -> str:
-    """SQL that covers a frame with shorter partial sums, longest first. Any null makes it null."""
+def _whole_sum(frame: Frame, blocks: Blocks) -> str:
+    """SQL for a frame of integers: the difference of two running sums, taken in halves that cannot overflow."""
+    until_now, until_frame = (
+        blocks.over(f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end} PRECEDING") for end in (0, frame.window)
+    )
+
+    def in_frame(aggregate: str) -> str:
+        return f"({aggregate} {until_now} - coalesce({aggregate} {until_frame}, 0))"
+
+    value = f"bigint({quote(frame.value)})"
+    high, low = in_frame(f"sum(shiftright({value}, 32))"), in_frame(f"sum({value} & {2**32 - 1})")
+    return f"if({in_frame(f'count({value})')} = {frame.window}, {high} * {2**32}D + {low}, NULL)"
+
+
+def _float_sum(frame: Frame, blocks: Blocks) -> str:
+    """SQL for a frame of doubles, where subtracting would lose digits: lagged partial sums, longest first."""
     span = 1
-    while span * RADIX < window:
+    while span * RADIX < frame.window:
         span *= RADIX
     terms, covered = [], 0
-    while covered < window:
-        while covered + span > window:
+    while covered < frame.window:
+        while covered + span > frame.window:
             span //= RADIX
-        partial = quote(_sum_of(value, span))
-        terms.append(f"lag({partial}, {covered}) {blocks.over}" if covered else partial)
+        partial = quote(_partial_sum(frame.value, span))
+        terms.append(f"lag({partial}, {covered}) {blocks.over()}" if covered else partial)
         covered += span
     return " + ".join(terms)
 
 
+def _with_partial_sums(blocks: Blocks, frames: Collection[Frame]) -> DataFrame:
+    """Add the sums over 1, 10, 100, ... rows that `_float_sum` needs. Any missing value makes a sum null."""
+    rows = blocks.rows.withColumns({_partial_sum(frame.value, 1): finite(frame.value) for frame in frames})
+    span = RADIX
+    while values := sorted({frame.value for frame in frames if frame.window > span}):
+        rows = rows.withColumns({_partial_sum(v, span): F.expr(_float_sum(Frame(v, span), blocks)) for v in values})
+        span *= RADIX
+    return rows
+
+
+def _partial_sum(value: str, span: int) -> str:
+    return f"_sum_{span}_{value}"
+
+
 def daily_means(rows: DataFrame, group_by: Names, date: str, values: Mapping[str, str]) -> DataFrame:
     """One row per group and date that occur, with the mean of each source column in `values` under its key.
 
@@ -104,18 +132,31 @@ def with_trends(daily: DataFrame, frames: Mapping[str, Frame], group_by: Names,
     the window. A slope is null with a single date, or with any value that is not finite.
     """
     blocks = frame_blocks(daily, frames.values(), group_by, date)
-    step = F.col("_step")
-    slopes = {}
-    for name, (value, window) in frames.items():
-        frame = blocks.window.rowsBetween(1 - window, 0)
-        complete = F.count(finite(value)).over(frame) == F.least(step, F.lit(window))
-        slopes[name] = F.when(complete, F.regr_slope(finite(value), step).over(frame))
-    numbered = blocks.rows.withColumn("_step", F.row_number().over(blocks.window))
+    whole = _whole_columns(daily)
+    slopes = {name: _slope(frame, blocks, frame.value in whole) for name, frame in frames.items()}
+    numbered = blocks.rows.withColumn("_step", F.row_number().over(blocks.window).cast("double"))
     trends = blocks.without_copies(numbered.withColumns(slopes)).drop("_step")
     return trends.withColumns({name: snap_to_zero(name) for name in frames})
 
 
-def frame_blocks(daily: DataFrame, frames: Sequence[Frame], group_by: Names, date: str) -> Blocks:
+def _slope(frame: Frame, blocks: Blocks, is_whole: bool) -> Column:
+    """Plain sums are cheaper, but free of cancellation only for integers; other values need the stable covariance."""
+    over = blocks.window.rowsBetween(1 - frame.window, 0)
+    # An aggregate skips null, but NaN spoils it, as a missing value should.
+    x, y = F.col("_step"), F.coalesce(finite(frame.value), F.lit(float("nan")))
+    length = F.least(x, F.lit(frame.window))
+    if is_whole:
+        covariance = (F.sum(x * y).over(over) - (x - (length - 1) / 2) * F.sum(y).over(over)) / length
+    else:
+        covariance = F.covar_pop(x, y).over(over)
+    return number(F.try_divide(covariance * 12, length * length - 1))
+
+
+def _whole_columns(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, BooleanType))}
+
+
+def frame_blocks(daily: DataFrame, frames: Collection[Frame], group_by: Names, date: str) -> Blocks:
     """Blocks for frames that need at least two dates."""
     for frame in frames:
         check_window(frame.window, 2)

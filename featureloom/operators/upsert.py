@@ -87,5 +87,5 @@ def update_rolling_average(
     )
     same_mean = col(feature.name).eqNullSafe(F.col("_old_mean"))
     action = F.when(F.col("_added"), INSERTED).when(same_mean, KEPT).otherwise(UPDATED)
-    changes = recalculated.where(F.col("_restated") | ~same_mean)
-    return upsert(table, changes.select(*cols(arrivals.columns), col(feature.name), action.alias(ACTION)), feature.grain)
+    changes = recalculated.where(F.col("_restated") | ~same_mean).withColumn(ACTION, action)
+    return upsert(table, changes.select(cols((*arrivals.columns, feature.name, ACTION))), feature.grain)

@@ -86,7 +86,8 @@ def run_features(
     `verify`, loaded features are read through once, so that damage shows here rather than in a later
     action and the logged time covers the read. Up to `at_once` independent passes run side by side.
     """
-    return run_identified(data, identify(data, features, row_key), registry, force=force, verify=verify, at_once=at_once)
+    identities = identify(data, features, row_key)
+    return run_identified(data, identities, registry, force=force, verify=verify, at_once=at_once)
 
 
 def run_identified(

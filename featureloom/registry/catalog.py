@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.columns import once
 from featureloom.functions.digests import feature_key_of
 from featureloom.operators.keys import first_per_key
 from featureloom.registry.store import FeatureRegistry
@@ -24,7 +25,7 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 def catalog(registry: FeatureRegistry) -> DataFrame:
     """One row per feature that runs saved here: its name, kind, inputs, parameters and number of input rows."""
-    layout = "name string, kind string, inputs array<struct<name: string>>, parameters map<string, string>, n_rows bigint"
+    layout = "name string, kind string, inputs array<struct<name:string>>, parameters map<string,string>, n_rows bigint"
     parsed = _identifiers(registry.saves()).withColumn("parsed", F.from_json("identifier", layout))
     return parsed.selectExpr(
         "feature_key",
@@ -77,7 +78,7 @@ def _identifiers(saves: DataFrame) -> DataFrame:
 def _as_object(text: Column) -> Column:
     """A JSON object's members as text. The parser ignores what follows a value, so it is read inside an array."""
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string, string>>", _JSON_OPTIONS)
-    return F.get(F.transform(F.array(wrapped), lambda both: F.when(F.array_size(both) == 2, both[0])), 0)
+    return once(wrapped, lambda both: F.when(F.array_size(both) == 2, both[0]))
 
 
 def _as_array(text: Column) -> Column:

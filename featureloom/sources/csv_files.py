@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ _FILE_ORDER = ("_file", "_split_start", "_read_order")
 
 
 def export_csv(rows: DataFrame, path: str) -> str:
-    """Write a table as a new folder of CSV files with headers, and return the folder."""
-    rows.write.options(**DIALECT).csv(path)
+    """Write a stored table as a new folder of CSV files with headers, enough to occupy every core of a reader."""
+    rows_per_file = max(ceil(rows.count() / rows.sparkSession.sparkContext.defaultParallelism), 1)
+    rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
     return path
 
 

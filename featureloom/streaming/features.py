@@ -92,7 +92,9 @@ def _replaced(stored: DataFrame, revised: DataFrame, key: tuple[str, ...]) -> Da
     return stored.join(revised, list(key), "left_anti").select(cols(revised.columns)).unionByName(revised)
 
 
-def append_rolling_average(rows: DataFrame, feature: RollingAverage, folder: str, tails_folder: str) -> DataStreamWriter:
+def append_rolling_average(
+    rows: DataFrame, feature: RollingAverage, folder: str, tails_folder: str
+) -> DataStreamWriter:
     """Append each row once with its rolling average, for batches that follow the feature's order.
 
     A second table holds each group's last rows, which lead the next batch so that frames reach across

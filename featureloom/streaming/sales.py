@@ -56,7 +56,8 @@ def keep_daily_means(reports: DataFrame, folder: str, late_folder: str, days_ope
     is_late = F.datediff(F.col("received_at").cast("date"), "date") > days_open
 
     def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return add_up(stored, arrivals, ("store_id", "date")).withColumn("mean_sales", F.try_divide("units", "n_values"))
+        totals = add_up(stored, arrivals, ("store_id", "date"))
+        return totals.withColumn("mean_sales", F.try_divide("units", "n_values"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.where(~is_late & F.col("store_id").isNotNull()).selectExpr(

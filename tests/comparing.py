@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,3 +57,15 @@ def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), actual
     for got, wanted in zip(actual, sorted(expected, key=order)):
         assert got == tuple(pytest.approx(value) if isinstance(value, float) else value for value in wanted)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def snapshot_of(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
