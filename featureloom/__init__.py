@@ -4,6 +4,7 @@ from featureloom.operators.custom import FrameFunction, SeriesFunction, on_array
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage, SharedPassFeature
 from featureloom.operators.fingerprints import fingerprint, profile
 from featureloom.operators.history import History
+from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.plans.identity import identify
 from featureloom.plans.prepare import prepare_sales, prepared_table
 from featureloom.plans.retail import run_retail_features
@@ -21,8 +22,10 @@ __all__ = [
     "FeatureRun",
     "FrameFunction",
     "GroupAverage",
+    "GroupAverageToDate",
     "History",
     "ParquetSources",
+    "Previous",
     "RollingAverage",
     "SeriesFunction",
     "SharedPassFeature",

@@ -13,7 +13,8 @@ from featureloom.operators.features import DailyTrend, GroupAverage, RollingAver
 from featureloom.operators.history import ID_COLUMNS, LINE, level_means, series_trends
 from featureloom.operators.lookup import lookup_join
 from featureloom.operators.reports import REPORT, SALES_ORDER, current_figures, each_report_once
-from featureloom.sources.tables import read_table, write_table
+from featureloom.sources.tables import read_table
+from featureloom.sources.versioned import VersionedTable
 from featureloom.sources.workspace import stage
 
 
@@ -114,4 +115,6 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str, output: str | No
     snapshot = rolled.withColumn("next_date", next_date).where("next_date IS NULL").drop("next_date", "sales")
     for feature in (GroupAverage("item_id", "sales"), DailyTrend("store_id", "date", "sales", 30)):
         snapshot = lookup_join(snapshot, feature.calculate(figures), feature.grain)
-    return write_table(snapshot, inputs.output_folder(spark, output, "snapshot"))
+    published = VersionedTable(spark, inputs.output_folder(spark, output, "snapshot"))
+    published.replace(snapshot)
+    return published.read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import inputs
-from featureloom.operators.history import LINE, first_items, to_numbered_long
+from featureloom.operators.history import LINE, FirstItems, to_numbered_long
 from featureloom.operators.quality import price_coverage, source_faults
 from featureloom.plans.prepare import prepare_sales, prepared_table
 from featureloom.session import concurrently
@@ -48,7 +48,8 @@ def unpivot_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) -> DataFrame:
     """List all series of the first items in file order, the same ones on every run."""
-    return first_items(read_table(spark, data_dir, "sales_wide").select(LINE, "id", "item_id", "store_id"), n_items)
+    lines = read_table(spark, data_dir, "sales_wide").select(LINE, "id", "item_id", "store_id")
+    return FirstItems(lines, n_items).keep(lines)
 
 
 def price_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:

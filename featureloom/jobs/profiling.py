@@ -33,6 +33,12 @@ def fingerprint_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.value_counts(inputs.deliveries(spark, data_dir), ("date", "received_at"))
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Describe every column of the reports in a JSON document that people can read and compare between runs."""
+    deliveries = inputs.deliveries(spark, data_dir)
+    return fingerprints.profile(deliveries, deliveries.columns, output).documents()
+
+
 def fingerprint_day_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every day column of the history, to spot outages and altered days."""
     history = inputs.history(spark, data_dir)

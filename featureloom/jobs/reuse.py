@@ -14,6 +14,7 @@ from featureloom.operators import upsert
 from featureloom.operators.enrich import PRICE, PRICE_KEY
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
 from featureloom.operators.history import ID_COLUMNS, LINE
+from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.operators.lookup import lookup_join
 from featureloom.operators.reports import (
     ARRIVAL_ORDER,
@@ -142,6 +143,18 @@ def chained_features(spark: SparkSession, data_dir: str, output: str | None = No
     return run.data.drop(*columns)
 
 
+def previous_day_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give each current figure the three kinds of feature from earlier days only, so that none gives it away."""
+    registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
+    figures = current_figures(inputs.deliveries(spark, data_dir), "item_id", "store_id", "sales").drop(*ARRIVAL_ORDER)
+    features = [
+        Previous(RollingAverage("sales", 7, order_by="date", partition_by="id")),
+        Previous(GroupAverageToDate("item_id", "date", "sales")),
+        Previous(DailyTrend("store_id", "date", "sales", 30)),
+    ]
+    return run_features(stage(figures, "figures"), features, registry, FIGURE_KEY).data.drop("item_id", "store_id")
+
+
 def features_shared_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Let two runs with overlapping lists save into one registry at once; a third then loads everything."""
     folder = inputs.output_folder(spark, output, "registry")
@@ -166,15 +179,21 @@ def defined_features_backfill(spark: SparkSession, data_dir: str, output: str |
 class RelativePrice(Feature):
     """A store's price for an item over the mean of all stores' prices for it in the same week."""
 
+    price: str = "sell_price"
+
     name = "relative_price"
+    version = 1
     grain = PRICE_KEY
-    inputs = (*PRICE_KEY, "sell_price")
     row_level = True
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return *self.grain, self.price
+
     def calculate(self, data: DataFrame) -> DataFrame:
         item_week = ("item_id", "wm_yr_wk")
-        means = data.groupBy(*item_week).agg(F.avg(finite("sell_price")).alias("mean_price"))
-        ratio = F.try_divide(finite("sell_price"), "mean_price")
+        means = data.groupBy(*item_week).agg(F.avg(finite(self.price)).alias("mean_price"))
+        ratio = F.try_divide(finite(self.price), "mean_price")
         return lookup_join(data, means, item_week).select(*self.grain, ratio.alias(self.name))
 
 

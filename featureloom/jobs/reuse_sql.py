@@ -72,6 +72,17 @@ SELECT report_id, item_mean AS group_avg_item_id_sales,
 FROM (SELECT *, {group_mean("item_id", "sales")} AS item_mean FROM {REPORTS})
 """
 
+PREVIOUS_DAY_FEATURES = f"""
+SELECT id, figure.date, sales,
+       if(count(sales) OVER week = 7, avg(sales) OVER week, NULL) AS previous_rolling_avg_w7_sales,
+       if(item_id IS NULL, NULL, avg(sales) OVER earlier) AS previous_group_avg_to_date_item_id_sales,
+       trend AS previous_daily_rolling_w30_trend_grouped_store_id_date_sales
+FROM {FIGURES} figure
+ASOF LEFT JOIN {trends(FIGURES, "store_id", "sales")} day ON day.store_id = figure.store_id AND day.date < figure.date
+WINDOW week AS (PARTITION BY id ORDER BY figure.date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+       earlier AS (PARTITION BY item_id ORDER BY figure.date GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 SHARED_GROUP_MEANS = f"""
 SELECT report_id, {group_mean("item_id", "sales")} AS group_avg_item_id_sales,
        {group_mean("store_id", "sales")} AS group_avg_store_id_sales,

@@ -31,10 +31,10 @@ def stream_prepare_daily_sales(spark: SparkSession, data_dir: str, output: str |
     enrich = Enricher(inputs.calendar(spark, data_dir), inputs.prices(spark, data_dir))
 
     def start(reports: DataFrame) -> DataStreamWriter:
-        return sales.append_prepared(reports.drop(ARRIVAL), enrich, f"{folder}/prepared")
+        return sales.append_prepared(reports, enrich, f"{folder}/prepared")
 
     replay(_reports(spark, data_dir, REPORT, "id", "item_id", "store_id", "date", "sales"), ARRIVAL, start, folder)
-    return VersionedTable(spark, f"{folder}/prepared").read()
+    return VersionedTable(spark, f"{folder}/prepared").read().drop(ARRIVAL)
 
 
 def stream_upsert_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_daily_means(spark: SparkSession, data_dir: str, output: str | None =
     folder = inputs.output_folder(spark, output, "stream-means")
 
     def start(reports: DataFrame) -> DataStreamWriter:
-        return sales.keep_daily_means(reports, f"{folder}/means", f"{folder}/late_reports")
+        return sales.keep_daily_means(reports, f"{folder}/means", f"{folder}/late_reports", f"{folder}/seen")
 
     replay(inputs.deliveries(spark, data_dir), ARRIVAL, start, folder)
     return VersionedTable(spark, f"{folder}/means").read().select("store_id", "date", "n_reports", "mean_sales")

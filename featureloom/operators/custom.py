@@ -6,6 +6,7 @@ by the calendar however many rows a group has.
 
 from __future__ import annotations
 
+import inspect
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from featureloom.session import shuffle_partitions
 
 @dataclass(frozen=True)
 class _DailyFunction(Feature):
-    """The function's name is part of the identity but its code is not: rename it when it changes."""
+    """The function's own source and captured values are part of the identity; code that it calls is not."""
 
     output: str
     group_by: str
@@ -49,7 +50,7 @@ class _DailyFunction(Feature):
 
     @property
     def parameters(self) -> dict[str, Any]:
-        return super().parameters | {"function": self.function.__qualname__}
+        return super().parameters | {"function": _describe(self.function)}
 
     def _daily(self, data: DataFrame) -> DataFrame:
         return daily_means(data, self.group_by, self.date, {"_mean": self.value})
@@ -101,7 +102,7 @@ def on_arrays(function: Callable[[np.ndarray], float]) -> Callable[[Column], Col
     def on_column(frames: Column) -> Column:
         return F.pandas_udf(on_batch, DoubleType())(frames)
 
-    on_column.__qualname__ = function.__qualname__
+    on_column.__wrapped__ = function
     return on_column
 
 
@@ -140,6 +141,18 @@ def apply_per_series(
     return marked.sortWithinPartitions(cols((series, date))).mapInArrow(on_partition, schema)
 
 
+def _describe(function: Callable) -> str:
+    """Text that tells functions apart. Without source code it is the bytecode, which holds for one Python version."""
+    function = inspect.unwrap(function)
+    if not inspect.isfunction(function):
+        return repr(function)
+    try:
+        code = inspect.getsource(function)
+    except OSError:
+        code = (function.__code__.co_code, function.__code__.co_consts, function.__code__.co_names)
+    return repr((code, function.__defaults__, function.__kwdefaults__, inspect.getclosurevars(function).nonlocals))
+
+
 def _over_all_tasks(daily: DataFrame, series: str) -> DataFrame:
     """The shuffle by series, kept from being merged into few tasks: its bytes say little about a function's cost."""
     return daily.repartition(shuffle_partitions(daily.sparkSession), col(series))

@@ -1,13 +1,14 @@
 """Features: named columns derived from a table, which a registry can save and load again.
 
 All three built-in features include the current row or date, and the group average sees the whole
-table. Shift them, or cut the table off, before using them to predict the column they describe.
+table. To predict the column they describe, use their forms in `featureloom.operators.lagged`.
 """
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass
 from typing import Any, ClassVar, Self
 
@@ -57,6 +58,17 @@ class Feature(ABC):
         """The settings that tell this feature from others of its class: by default the dataclass fields."""
         return {field.name: getattr(self, field.name) for field in fields(self)} if is_dataclass(self) else {}
 
+    @property
+    def definition(self) -> dict[str, Any]:
+        """What is calculated, whatever the data."""
+        described = {"name": self.name, "kind": self.kind, "version": self.version, "parameters": self.parameters}
+        return described | {"class": type(self).__qualname__}
+
+    def identifier(self, fingerprints: Mapping[str, str], **about_rows: Any) -> str:
+        """JSON that stands for this feature on particular data: its definition and each input's fingerprint."""
+        inputs = [{"name": name, "fingerprint": fingerprints[name]} for name in self.inputs]
+        return json.dumps({**self.definition, "inputs": inputs, **about_rows}, sort_keys=True, default=str)
+
     @property
     def family(self) -> Hashable | None:
         """Features of one class and family are handed to `calculate_together` and saved as one table."""

@@ -85,6 +85,28 @@ class Profile:
     summary: DataFrame
     value_counts: DataFrame
 
+    def documents(self, most_values: int = 2000) -> DataFrame:
+        """Per column a readable JSON `document` with sorted keys: `n_rows` and its statistics or value counts.
+
+        A column with more than `most_values` distinct values gets `n_distinct` and its fingerprint
+        instead, and its counts stay in the table.
+        """
+        is_listed = F.col("n_distinct") <= most_values
+        listed = F.broadcast(self.summary.where(is_listed).select("column_name"))
+        counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("value", "value_count"))))
+        maps = self.value_counts.join(listed, "column_name").groupBy("column_name").agg(counts.alias("counts"))
+
+        def as_json(*fields: str | Column) -> Column:
+            return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+        document = (
+            F.when(F.col("kind") == NUMERIC, as_json("max", "mean", "min", "n_rows", "std"))
+            .when(is_listed, as_json("n_rows", F.coalesce("counts", F.create_map()).alias("value_counts")))
+            .otherwise(as_json("fingerprint", "n_distinct", "n_rows"))
+        )
+        described = left_join(self.summary, maps, "column_name", "broadcast")
+        return described.select("column_name", "kind", document.alias("document"))
+
 
 def profile(data: DataFrame, columns: Names, counts_path: str | None = None) -> Profile:
     """Describe each column according to its type. The value counts are kept as a table at `counts_path`."""

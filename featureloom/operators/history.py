@@ -55,6 +55,10 @@ class History:
         """The date of a day number."""
         return self.first_day + timedelta(day - 1)
 
+    def spans(self, dates: Column) -> Column:
+        """Whether a date lies between the history's first and last day."""
+        return dates.between(*(self.date_of(pick(self.days, default=1)) for pick in (min, max)))
+
     def with_lines(self, lines: DataFrame) -> History:
         """The same days for other lines, such as filtered or enriched ones."""
         return replace(self, lines=lines)
@@ -94,28 +98,33 @@ def to_numbered_long(history: History) -> DataFrame:
 
     Only the lines are ranked; a row's number follows from its line's rank and its day.
     """
-    lines, measured = checkpoint_measuring(history.lines, n_lines=F.count("*"))
-    ranks = with_position(checkpoint(lines.select(LINE)), LINE, "_rank")
-    long = history.with_lines(Lookup.of(ranks, LINE, row_level=True).attach(lines)).to_long()
+    numbers, measured = checkpoint_measuring(history.lines.select(LINE), n_lines=F.count("*"))
+    ranks = Lookup.of(with_position(numbers, LINE, "_rank"), LINE, row_level=True)
+    long = history.with_lines(ranks.attach(history.lines)).to_long()
     position = F.col("day_index").cast("long") * measured["n_lines"] + F.col("_rank")
     return long.withColumn("row_pos", position).drop("_rank")
 
 
-def first_items(lines: DataFrame, n_items: int, item: str = "item_id") -> DataFrame:
-    """All lines of the first `n_items` items in file order, with `item_rank` from 1. Null is one item."""
-    if n_items < 0:
-        raise ValueError(f"the item count must not be negative, got {n_items}")
-    # Inside a struct, null compares equal to null.
-    keyed = lines.withColumn("_item", F.struct(*cols(item)))
-    seen = keyed.groupBy("_item").agg(F.min(LINE).alias("_first_line"))
-    if n_items <= MAX_TOP_ITEMS:
-        rank = F.row_number().over(Window.orderBy("_first_line"))
-        ranked = seen.orderBy("_first_line").limit(n_items).withColumn("item_rank", rank)
-    else:
-        ranked = with_position(checkpoint(seen), "_first_line", "_rank").where(F.col("_rank") < n_items)
-        ranked = ranked.withColumn("item_rank", (F.col("_rank") + 1).cast("int"))
-    kept = lookup_join(keyed, ranked.select("_item", "item_rank"), "_item")
-    return kept.where("item_rank IS NOT NULL").drop("_item")
+class FirstItems:
+    """The first `n_items` items of a history in file order, null being one, as a filter for tables of items."""
+
+    def __init__(self, lines: DataFrame, n_items: int, item: str = "item_id") -> None:
+        if n_items < 0:
+            raise ValueError(f"the item count must not be negative, got {n_items}")
+        # Inside a struct, null compares equal to null.
+        self._item = F.struct(*cols(item)).alias("_item")
+        seen = lines.groupBy(self._item).agg(F.min(LINE).alias("_first_line"))
+        if n_items <= MAX_TOP_ITEMS:
+            rank = F.row_number().over(Window.orderBy("_first_line"))
+            ranked = seen.orderBy("_first_line").limit(n_items).withColumn("item_rank", rank)
+        else:
+            ranked = with_position(seen, "_first_line", "_rank").where(F.col("_rank") < n_items)
+            ranked = ranked.withColumn("item_rank", (F.col("_rank") + 1).cast("int"))
+        self._ranks = Lookup.of(ranked.select("_item", "item_rank"), "_item")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """All rows of these items, with `item_rank` from 1."""
+        return self._ranks.attach(rows.select("*", self._item)).where("item_rank IS NOT NULL").drop("_item")
 
 
 def last_line_per_series(history: History, series: str = "id") -> History:

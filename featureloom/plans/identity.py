@@ -7,7 +7,6 @@ another changes the feature but no column's value counts.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -58,17 +57,8 @@ def identify(data: DataFrame, features: Sequence[Feature], row_key: Names = ())
     identities: list[Identity] = []
     for feature, read, rows in zip(features, reads, rows_of):
         derived = {name: identities[place].key for name, place in read.producers.items()}
-        description = {
-            "name": feature.name,
-            "kind": feature.kind,
-            "class": type(feature).__qualname__,
-            "version": feature.version,
-            "parameters": feature.parameters,
-            "inputs": [{"name": name, "fingerprint": (prints.columns | derived)[name]} for name in feature.inputs],
-            "n_rows": prints.n_rows,
-            "rows": {"columns": rows, "digest": prints.combinations[rows]},
-        }
-        identifier = json.dumps(description, sort_keys=True, default=str)
+        together = {"columns": rows, "digest": prints.combinations[rows]}
+        identifier = feature.identifier(prints.columns | derived, n_rows=prints.n_rows, rows=together)
         identities.append(Identity(feature, identifier, read.ancestors, prints.n_rows))
     return identities
 

@@ -16,7 +16,7 @@ _PART = "table_part"
 
 
 def by_period(date: str, period: str) -> Column:
-    """A part for each `year`, `quarter`, `month` or `week` of a date column."""
+    """A part for each `year`, `quarter`, `month` or `week` of a date or timestamp column."""
     return F.unix_date(F.trunc(date, period))
 
 
@@ -66,9 +66,13 @@ class VersionedTable:
         paths = self.paths if parts is None else self._paths(parts)
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts to which these rows belong."""
-        return [str(part) for (part,) in rows.select(self._part).distinct().collect()] if self._divided else ["0"]
+    def stored_parts_for(self, rows: DataFrame) -> list[str]:
+        """The stored parts to which any of these rows would belong."""
+        stored = list(self._state["parts"])
+        if not stored or not self._divided:
+            return stored
+        touched = {str(part) for (part,) in rows.select(self._part).distinct().collect()}
+        return [part for part in stored if part in touched]
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, batch_id: int | None = None) -> None:
         """Make `rows` the content of the given parts, or of the whole table."""
@@ -84,7 +88,7 @@ class VersionedTable:
     ) -> None:
         """Rewrite the parts that `changes` touch as `combine(stored rows, changes)`. Other parts are not read."""
         if not self.holds(batch_id):
-            touched = self.parts_of(changes) if self._state["parts"] else []
+            touched = self.stored_parts_for(changes)
             self.replace(combine(self.read(touched, like=changes), changes), touched, batch_id)
 
     def _commit(self, kept: dict[str, list[str]], rows: DataFrame, batch_id: int | None) -> None:

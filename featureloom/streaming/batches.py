@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from featureloom.functions.columns import Names, cols, names, total
 from featureloom.sources import filesystem
 
 _DELIVERY = "delivery"
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """Call `handle` with every micro-batch, which is calculated once however often it is read.
+def on_updates(aggregated: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call `handle` with the rows of a streaming aggregate that each batch changed, calculated only once.
 
-    A batch is always read to its end, even if `handle` skips it, because stateful operators commit
-    their state only then.
+    They are always read to the end, even if `handle` skips them, because Spark commits the
+    aggregate's state only then.
     """
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
@@ -28,7 +29,14 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode
         finally:
             batch.unpersist()
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle_once)
+    return aggregated.writeStream.outputMode("update").foreachBatch(handle_once)
+
+
+def add_up(stored: DataFrame, amounts: DataFrame, key: Names) -> DataFrame:
+    """Add every non-key column of `amounts` to the stored totals. Stored columns derived from them are left out."""
+    key = names(key)
+    sums = [total(name).alias(name) for name in amounts.columns if name not in key]
+    return stored.select(cols(amounts.columns)).unionByName(amounts).groupBy(cols(key)).agg(*sums)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -45,8 +53,8 @@ def replay(
 ) -> None:
     """Feed a table to a streaming query in successive, equally long ranges of its `arrival` time.
 
-    Deliveries are put into an inbox under `folder` one at a time. For each, the query is built anew
-    by `start`, resumes from its checkpoint and stops again, as it would under a scheduler.
+    Deliveries are put into an inbox under the new `folder` one at a time. For each, the query is
+    built anew by `start`, resumes from its checkpoint and stops again, as it would under a scheduler.
     """
     spark = rows.sparkSession
     inbox = f"{folder}/inbox"

@@ -14,8 +14,7 @@ from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY
 from featureloom.operators.rolling import Frame, daily_means, with_trends
 from featureloom.sources.versioned import VersionedTable, by_hash, by_period
 from featureloom.sources.workspace import checkpoint
-from featureloom.streaming.batches import each_batch
-from featureloom.streaming.totals import add_up
+from featureloom.streaming.batches import add_up, on_updates
 
 
 def keep_group_average(reports: DataFrame, feature: GroupAverage, folder: str, figures_folder: str) -> DataStreamWriter:
@@ -42,7 +41,7 @@ def keep_group_average(reports: DataFrame, feature: GroupAverage, folder: str, f
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = figures.parts_of(batch)
+        touched = figures.stored_parts_for(batch)
         stored = figures.read(touched, like=batch).withColumn("_stored", F.lit(True))
         versions = checkpoint(
             stored.unionByName(batch, allowMissingColumns=True)
@@ -56,7 +55,7 @@ def keep_group_average(reports: DataFrame, feature: GroupAverage, folder: str, f
         averages.replace(totals.withColumn(feature.name, mean), batch_id=batch_id)
         figures.replace(versions.select(*FIGURE_KEY, "new.*"), touched, batch_id)
 
-    return each_batch(reports.select(*FIGURE_KEY, *cols(described)), handle)
+    return reports.select(*FIGURE_KEY, *cols(described)).writeStream.foreachBatch(handle)
 
 
 def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str, n_parts: int = 4) -> DataStreamWriter:
@@ -73,7 +72,7 @@ def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str, n_parts:
         return with_trends(daily, {feature.name: Frame(mean, feature.window)}, feature.group_by, feature.date)
 
     means = daily_means(rows, feature.group_by, feature.date, {mean: feature.value})
-    return each_batch(means, lambda revised, batch_id: trends.merge(revised, combine, batch_id), "update")
+    return on_updates(means, lambda revised, batch_id: trends.merge(revised, combine, batch_id))
 
 
 def keep_statistics(rows: DataFrame, value: str, group_by: str, folder: str) -> DataStreamWriter:
@@ -85,7 +84,7 @@ def keep_statistics(rows: DataFrame, value: str, group_by: str, folder: str) ->
 
     grouped = rows.where(all_present(group_by)).groupBy(col(group_by))
     figures = grouped.agg(F.count("*").alias("n_rows"), *statistics(value))
-    return each_batch(figures, lambda revised, batch_id: table.merge(revised, combine, batch_id), "update")
+    return on_updates(figures, lambda revised, batch_id: table.merge(revised, combine, batch_id))
 
 
 def _replaced(stored: DataFrame, revised: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -12,7 +12,7 @@ from featureloom.functions.digests import feature_key_of
 from featureloom.operators.lookup import lookup_join
 from featureloom.registry.reports import is_forced
 from featureloom.sources.versioned import VersionedTable
-from featureloom.streaming.totals import add_up
+from featureloom.streaming.batches import add_up
 
 
 def keep_daily_hits(requests: DataFrame, saves: Callable[[], DataFrame], folder: str) -> DataStreamWriter:

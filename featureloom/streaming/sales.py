@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,48 +11,57 @@ from featureloom.operators.keys import last_per_key
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY, REPORT
 from featureloom.session import concurrently
 from featureloom.sources.versioned import VersionedTable, by_period
-from featureloom.streaming.batches import each_batch
-from featureloom.streaming.totals import add_up
+from featureloom.sources.workspace import checkpoint
+from featureloom.streaming.batches import add_up
 
 
-def without_redeliveries(reports: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each report of a stream once.
+def _by_arrival(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, folder, by_period("received_at", "month"))
 
-    Without a `horizon` every report id is remembered, so copies are caught however far apart they
-    arrive; use the RocksDB state store for that. With one, such as "30 days", state is bounded, but
-    a report that trails the newest arrival by more than the horizon is dropped.
+
+def _unseen(batch: DataFrame, seen: VersionedTable) -> DataFrame:
+    """The reports of a batch that a table divided by arrival does not hold yet, each once.
+
+    Copies may come any time apart, so streaming state would have to keep every report id for ever.
+    But a copy has the arrival time of its original, so only the ids of the batch's own months are
+    read. Copies within the batch are merged before the shuffle, however many there are.
     """
-    if horizon is None:
-        return reports.dropDuplicates([REPORT])
-    timed = reports.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark("_arrival", horizon)
-    return timed.dropDuplicatesWithinWatermark([REPORT]).drop("_arrival")
+    known = seen.read(seen.stored_parts_for(batch), like=batch).select(REPORT)
+    return checkpoint(batch.distinct().join(known.hint("merge"), REPORT, "left_anti"))
 
 
 def append_prepared(reports: DataFrame, enrich: Enricher, folder: str) -> DataStreamWriter:
     """Append each report once, with its calendar columns and its week's price."""
-    table = VersionedTable(reports.sparkSession, folder)
-    return each_batch(without_redeliveries(reports), lambda batch, batch_id: table.append(enrich(batch), batch_id))
+    table = _by_arrival(reports.sparkSession, folder)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.append(enrich(_unseen(batch, table)), batch_id)
 
-def newest_figures(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per series and day, the report that arrived last among stored and new ones."""
-    return last_per_key(stored.unionByName(arrivals), FIGURE_KEY, ARRIVAL_ORDER)
+    return reports.writeStream.foreachBatch(handle)
 
 
 def keep_current_figures(reports: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the report that counts for each series and day, in whatever order reports come."""
     table = VersionedTable(reports.sparkSession, folder, by_period("date", "month"))
-    return reports.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, newest_figures, batch_id))
+
+    def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+        return last_per_key(stored.unionByName(arrivals), FIGURE_KEY, ARRIVAL_ORDER)
+
+    return reports.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, combine, batch_id))
 
 
-def keep_daily_means(reports: DataFrame, folder: str, late_folder: str, days_open: int = 7) -> DataStreamWriter:
+def keep_daily_means(
+    reports: DataFrame, folder: str, late_folder: str, seen_folder: str, days_open: int = 7
+) -> DataStreamWriter:
     """Keep each store's `n_reports` and `mean_sales` per day, and set aside reports that come after it closed.
 
     A report is late by its own dates, not by a watermark, so the result does not depend on batches
-    and the newest days are there from their first report on.
+    and the newest days are there from their first report on. A third table lists the reports seen.
+    It is committed last, so that a batch that comes again after a failure has the same new reports.
     """
-    means = VersionedTable(reports.sparkSession, folder, by_period("date", "quarter"))
-    late_reports = VersionedTable(reports.sparkSession, late_folder)
+    spark = reports.sparkSession
+    means = VersionedTable(spark, folder, by_period("date", "quarter"))
+    late_reports, seen = VersionedTable(spark, late_folder), _by_arrival(spark, seen_folder)
     is_late = F.datediff(F.col("received_at").cast("date"), "date") > days_open
 
     def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -60,13 +69,15 @@ def keep_daily_means(reports: DataFrame, folder: str, late_folder: str, days_ope
         return totals.withColumn("mean_sales", F.try_divide("units", "n_values"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.where(~is_late & F.col("store_id").isNotNull()).selectExpr(
+        new = _unseen(batch, seen)
+        counted = new.where(~is_late & F.col("store_id").isNotNull()).selectExpr(
             "store_id", "date", "1L AS n_reports", "bigint(sales IS NOT NULL) AS n_values", "double(sales) AS units"
         )
         updates = [
-            lambda: late_reports.append(batch.where(is_late), batch_id),
+            lambda: late_reports.append(new.where(is_late), batch_id),
             lambda: means.merge(counted, combine, batch_id),
         ]
         concurrently(batch.sparkSession, updates)
+        seen.append(new.select(*ARRIVAL_ORDER), batch_id)
 
-    return each_batch(without_redeliveries(reports), handle)
+    return reports.writeStream.foreachBatch(handle)

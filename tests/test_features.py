@@ -7,7 +7,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from featureloom import DailyTrend, FrameFunction, GroupAverage, SeriesFunction, on_arrays
+from featureloom import DailyTrend, FrameFunction, GroupAverage, GroupAverageToDate, Previous, SeriesFunction, on_arrays
 from featureloom.jobs.features import exponential_smoothing, median_step
 from tests.comparing import column
 
@@ -94,6 +94,23 @@ def test_smoothing_starts_at_the_first_figure_and_holds_over_gaps(table):
     assert column(result, "smooth", "day") == pytest.approx([None, 10.0, 10.0, 11.0])
 
 
+def test_functions_differ_by_their_code_and_by_what_they_capture():
+    def scaled(factor):
+        return on_arrays(lambda frame: factor * frame[-1])
+
+    functions = [scaled(2), scaled(2), scaled(3), on_arrays(np.ptp), median_step]
+    described = [FrameFunction("out", "g", "day", "x", function, 2).parameters["function"] for function in functions]
+    assert described[0] == described[1] and len(set(described)) == 4
+
+
+def test_previous_values_see_nothing_of_their_own_date(table):
+    rows = table("g string, day date, x int", [("a", day(n), x) for n, x in ((0, 2), (0, 4), (5, 9), (6, 1000))])
+    feature = Previous(GroupAverageToDate("g", "day", "x"))
+    assert column(feature(rows), feature.name, "day") == [None, None, 3.0, 5.0]
+    with pytest.raises(TypeError, match="g is string, not date"):
+        Previous(GroupAverage("g", "x"))(rows)
+
+
 def test_series_function_refuses_series_that_no_calendar_bounds(table):
     rows = table("g string, day bigint, x int", [("a", 1, 1)])
     with pytest.raises(TypeError, match="DATE"):

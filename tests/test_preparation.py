@@ -18,7 +18,7 @@ from featureloom import (
     run_retail_features,
 )
 from featureloom.operators import history as history_module
-from featureloom.operators.history import first_items
+from featureloom.operators.history import FirstItems
 from featureloom.operators.quality import source_faults
 from featureloom.sources.csv_files import read_lines
 from featureloom.sources.tables import read_table
@@ -170,7 +170,7 @@ def test_a_table_is_reused_only_if_complete_and_from_the_same_sources(spark, sou
 def test_first_items_follow_file_order_and_count_null_once(table, monkeypatch, most_in_one_task):
     monkeypatch.setattr(history_module, "MAX_TOP_ITEMS", most_in_one_task)
     lines = table("line_no bigint, item_id string", [(9, None), (5, "a"), (2, None), (7, "z"), (1, "z")])
-    assert_rows(first_items(lines, 2), [(1, "z", 1), (2, None, 2), (7, "z", 1), (9, None, 2)])
+    assert_rows(FirstItems(lines, 2).keep(lines), [(1, "z", 1), (2, None, 2), (7, "z", 1), (9, None, 2)])
 
 
 def test_history_rejects_absent_and_ambiguous_days(table):

@@ -67,6 +67,24 @@ def test_prepared_table_profile(spark, data_dir):
     assert len({row.fingerprint for row in summary.collect()}) == 4
 
 
+def test_documents_hold_statistics_or_counts_and_point_on_from_large_columns(spark, medium_dir):
+    rows = profiling.fingerprint_documents(spark, medium_dir).collect()
+    documents = {row.column_name: json.loads(row.document) for row in rows}
+    reports = connect(medium_dir).sql("FROM daily_sales").df()
+    assert set(documents) == set(reports.columns)
+    assert all(list(document) == sorted(document) for document in documents.values())
+    assert documents["note"] == {"n_rows": len(reports), "value_counts": reports.note.value_counts().to_dict()}
+    expected = {"n_rows": len(reports), **reports.revenue.agg(["max", "mean", "min", "std"])}
+    assert documents["revenue"] == pytest.approx(expected)
+    assert documents["received_at"]["n_distinct"] == reports.received_at.nunique()
+
+
+def test_documents_of_columns_without_values(table):
+    documents = profile(table("n int, text string", [(None, None)]), ["n", "text"]).documents().select("document")
+    undefined = '{"max":null,"mean":null,"min":null,"n_rows":1,"std":null}'
+    assert_rows(documents, [(undefined,), ('{"n_rows":1,"value_counts":{}}',)])
+
+
 def test_feature_identities(spark, odd_dir):
     rows = reuse.feature_identities(spark, odd_dir).collect()
     assert [(row.kind, row.inputs, row.window_size) for row in rows] == [

@@ -93,7 +93,7 @@ def test_a_correction_takes_back_its_figure_even_from_another_item(feed, out, si
 def test_late_reports_go_to_the_side_table(spark, feed, out, side):
     repeated = report(1, 0, 2, 1)
     batches = [repeated, report(9, 50, None, 51)], [report(2, 0, 4, 7), report(3, 0, 9, 8), repeated]
-    result = feed(lambda s: sales.keep_daily_means(s, out, side), *batches)
+    result = feed(lambda s: sales.keep_daily_means(s, out, side, f"{side}-seen"), *batches)
     assert_rows(result.select("date", "n_reports", "mean_sales"), [(day(0), 2, 3.0), (day(50), 1, None)])
     assert_rows(VersionedTable(spark, side).read(), [report(3, 0, 9, 8)])
 
