@@ -41,6 +41,11 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sell_prices")
 
 
+def sources(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame, DataFrame]:
+    """History, calendar and prices."""
+    return history(spark, data_dir), calendar(spark, data_dir), prices(spark, data_dir)
+
+
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     """The caller's folder, or else a new one in the shared work folder."""
     return output or new_folder(spark, label)

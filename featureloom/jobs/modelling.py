@@ -51,17 +51,12 @@ def series_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4) ->
     return cluster_series(inputs.history(spark, data_dir), n_clusters)
 
 
-def _demand(spark: SparkSession, data_dir: str, last_training_day: int) -> Demand:
-    tables = (read(spark, data_dir) for read in (inputs.history, inputs.calendar, inputs.prices))
-    return Demand.of(*tables, last_training_day)
-
-
 def forecast_28_days(
     spark: SparkSession, data_dir: str, output: str | None = None, last_training_day: int = LAST_TRAINING_DAY
 ) -> DataFrame:
     """Train on rolling, group and trend features, forecast every series, and save model, forecasts and errors."""
     folder = inputs.output_folder(spark, output, "forecast")
-    demand = _demand(spark, data_dir, last_training_day)
+    demand = Demand.of(*inputs.sources(spark, data_dir), last_training_day)
     signals = provide_signals(demand, DEFAULT_SIGNALS, FeatureRegistry(spark, f"{folder}/registry"))
     model = ForecastModel.train(demand, signals)
     model.save(spark, f"{folder}/model.json")
@@ -76,4 +71,4 @@ def feature_search(
 ) -> DataFrame:
     """Search windows and groupings step by step for better forecasts, loading every feature already tried."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
-    return search_signals(_demand(spark, data_dir, last_training_day), registry)
+    return search_signals(Demand.of(*inputs.sources(spark, data_dir), last_training_day), registry)

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import inputs
-from featureloom.operators.history import LINE, FirstItems, to_numbered_long
+from featureloom.operators.enrich import enrich_history
+from featureloom.operators.history import LINE, ROW_POSITION, FirstItems, with_row_positions
 from featureloom.operators.quality import price_coverage, source_faults
-from featureloom.plans.prepare import prepare_sales, prepared_table
+from featureloom.plans.prepare import prepared_table
 from featureloom.session import concurrently
 from featureloom.sources.csv_files import export_csv
 from featureloom.sources.retail import SOURCE_TABLES, CsvSources, ParquetSources
@@ -20,7 +21,8 @@ def prepare_sales_table(spark: SparkSession, data_dir: str, output: str | None =
     """Export history, calendar and prices as CSV files, and build the long Parquet table from those files."""
     folder = inputs.output_folder(spark, output, "prepared")
     exports = [partial(export_csv, read_table(spark, data_dir, name), f"{folder}/csv/{name}") for name in SOURCE_TABLES]
-    return prepared_table(spark, CsvSources(*concurrently(spark, exports), multiline=True), folder).rows
+    sources = CsvSources(*concurrently(spark, exports), multiline=True)
+    return prepared_table(spark, sources, folder).rows.drop(ROW_POSITION)
 
 
 def prepare_sales_sample(
@@ -32,7 +34,7 @@ def prepare_sales_sample(
 ) -> DataFrame:
     """Build a small prepared table for experiments, from the first days and the first items."""
     folder = inputs.output_folder(spark, output, "prepared")
-    return prepared_table(spark, ParquetSources.in_folder(data_dir), folder, day_ratio, n_items).rows
+    return prepared_table(spark, ParquetSources.in_folder(data_dir), folder, day_ratio, n_items).rows.drop(ROW_POSITION)
 
 
 def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the history into dated rows, numbered in the order that ungrouped rolling features follow."""
-    long = to_numbered_long(inputs.history(spark, data_dir).select("id"))
-    return long.select("row_pos", LINE, "id", "date", "sales")
+    long = with_row_positions(inputs.history(spark, data_dir).select("id"))
+    return long.select(ROW_POSITION, LINE, "id", "date", "sales")
 
 
 def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) -> DataFrame:
@@ -54,4 +56,4 @@ def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) ->
 
 def price_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per store and year how much of the prepared table found a calendar day and a price."""
-    return price_coverage(prepare_sales(spark, ParquetSources.in_folder(data_dir)))
+    return price_coverage(enrich_history(*inputs.sources(spark, data_dir)))

@@ -7,7 +7,7 @@ joins and shuffles handle packed lines, and rows are multiplied last.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import Names, all_present, cols, names, number, quote, require_columns
 from featureloom.functions.days import FIRST_DAY, date_of_day, day_columns
 from featureloom.operators.lookup import Lookup, lookup_join
-from featureloom.operators.ordering import with_position
+from featureloom.operators.ordering import number_rows
 from featureloom.operators.rolling import Frame, daily_means, with_trends
 from featureloom.session import shuffle_partitions
-from featureloom.sources.workspace import checkpoint, checkpoint_measuring
+from featureloom.sources.workspace import checkpoint
 
 LINE = "line_no"
 CELLS = "cells"
+ROW_POSITION = "row_pos"
 # The series itself, then its place in the product and store hierarchies.
 ID_COLUMNS = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
 
 # Up to this many items are ranked by a top-k in one task.
 MAX_TOP_ITEMS = 100_000
+# A line number and its rank take this much memory as a row.
+RANK_BYTES = 24
 
 
 @dataclass(frozen=True)
@@ -93,16 +96,16 @@ class History:
         return F.expr(f"array({', '.join(map(str, self.days))})")[index]
 
 
-def to_numbered_long(history: History) -> DataFrame:
-    """The long table with `row_pos`, which numbers rows from 0 by date, then `line_no`.
+def with_row_positions(history: History, unpack: Callable[[History], DataFrame] = History.to_long) -> DataFrame:
+    """The long table that `unpack` makes, with `row_pos`, which numbers rows from 0 by date, then `line_no`.
 
     Only the lines are ranked; a row's number follows from its line's rank and its day.
     """
-    numbers, measured = checkpoint_measuring(history.lines.select(LINE), n_lines=F.count("*"))
-    ranks = Lookup.of(with_position(numbers, LINE, "_rank"), LINE, row_level=True)
-    long = history.with_lines(ranks.attach(history.lines)).to_long()
-    position = F.col("day_index").cast("long") * measured["n_lines"] + F.col("_rank")
-    return long.withColumn("row_pos", position).drop("_rank")
+    ranks, n_lines = number_rows(history.lines.select(LINE), LINE, "_rank")
+    ranked = Lookup(ranks, (LINE,), n_lines * RANK_BYTES, row_level=True).attach(history.lines)
+    long = unpack(history.with_lines(ranked))
+    position = F.col("day_index").cast("long") * n_lines + F.col("_rank")
+    return long.withColumn(ROW_POSITION, position).drop("_rank")
 
 
 class FirstItems:
@@ -118,7 +121,7 @@ class FirstItems:
             rank = F.row_number().over(Window.orderBy("_first_line"))
             ranked = seen.orderBy("_first_line").limit(n_items).withColumn("item_rank", rank)
         else:
-            ranked = with_position(seen, "_first_line", "_rank").where(F.col("_rank") < n_items)
+            ranked = number_rows(seen, "_first_line", "_rank").rows.where(F.col("_rank") < n_items)
             ranked = ranked.withColumn("item_rank", (F.col("_rank") + 1).cast("int"))
         self._ranks = Lookup.of(ranked.select("_item", "item_rank"), "_item")
 

@@ -43,10 +43,9 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, and its size in memory.
+    """A stored table with one row per key, or few, and its size in memory. A null key matches nothing.
 
-    With `row_level`, the keys identify single rows of the large table too. No key can then be hot,
-    and null matches null. Otherwise a null key matches nothing.
+    With `row_level`, the keys identify single rows of the large table too, so none can be hot.
     """
 
     table: DataFrame
@@ -68,12 +67,12 @@ class Lookup:
         spark = rows.sparkSession
         rows = rows.drop(*(name for name in self.table.columns if name not in self.keys))
         if self.size_bytes <= broadcast_limit(spark):
-            return left_join(rows, self.table, self.keys, "broadcast", null_safe=self.row_level)
+            return left_join(rows, self.table, self.keys, "broadcast")
 
         n_tasks = shuffle_partitions(spark)
         strategy = "shuffle_hash" if self.size_bytes <= n_tasks * HASH_TABLE_BYTES_PER_TASK else "merge"
         if self.row_level:
-            return left_join(rows, self.table, self.keys, strategy, null_safe=True)
+            return left_join(rows, self.table, self.keys, strategy)
 
         hot = _hot_keys(rows if keys_like is None else keys_like, self.keys, n_tasks)
         salted = _choose_lane(left_join(rows, hot, self.keys, "broadcast"), self.keys, n_tasks)
@@ -81,11 +80,10 @@ class Lookup:
         return left_join(salted, copies, (*self.keys, "_lane"), strategy).drop("_lane")
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Names, strategy: str, null_safe: bool = False) -> DataFrame:
+def left_join(rows: DataFrame, table: DataFrame, keys: Names, strategy: str) -> DataFrame:
     """A left equi-join by the hinted strategy that leaves the columns of `rows` in their order."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(names(keys))}
-    pairs = zip(cols(aliases), cols(aliases.values()))
-    matches = [key.eqNullSafe(alias) if null_safe else key == alias for key, alias in pairs]
+    matches = [col(key) == col(alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases).hint(strategy), matches, "left").drop(*aliases.values())
 
 

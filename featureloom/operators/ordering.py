@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, IntegralType
 
-from featureloom.functions.columns import Names, cols, names, quote, total
+from featureloom.functions.columns import Names, col, cols, names, quote, total
 from featureloom.operators.lookup import left_join
 from featureloom.session import shuffle_partitions
 from featureloom.sources.tables import small_table
@@ -27,6 +28,13 @@ MIN_BLOCK_ROWS = 4096
 MIN_BLOCK_TO_REACH = 4
 
 
+class Numbered(NamedTuple):
+    """Rows with their positions, and how many there are."""
+
+    rows: DataFrame
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows laid out for a window in which no partition is too large for one task."""
@@ -77,7 +85,8 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
     if partition_by and groups_are_small():
         return Blocks(rows, partition_by, order_by)
 
-    numbered, n_rows = _numbered(rows, partition_by + order_by, "_position")
+    order = partition_by + order_by
+    numbered, n_rows = _numbered_already(rows, order, "_position") or number_rows(rows, order, "_position")
     size = block_size(n_rows)
     n_blocks = max(ceil(n_rows / size), 1)
     own, last = f"int(_position div {size})", f"least(int((_position + {reach}) div {size}), {n_blocks - 1})"
@@ -86,13 +95,8 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
     return Blocks(marked.repartitionById(n_tasks, BLOCK), (BLOCK, *partition_by), order_by)
 
 
-def with_position(rows: DataFrame, order_by: Names, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in the order of `order_by`."""
-    return _numbered(rows, names(order_by), name)[0]
-
-
-def _numbered(rows: DataFrame, order_by: tuple[str, ...], name: str) -> tuple[DataFrame, int]:
-    """The rows with their positions, and how many there are.
+def number_rows(rows: DataFrame, order_by: Names, name: str) -> Numbered:
+    """Add a column that numbers all rows from 0 without gaps, in the order of `order_by`.
 
     Spark's ids are consecutive within each sorted range, so one offset per range turns them into
     positions. The checkpoint fixes the ranges, whose bounds Spark draws at random.
@@ -107,4 +111,14 @@ def _numbered(rows: DataFrame, order_by: tuple[str, ...], name: str) -> tuple[Da
         n_rows += size
     per_range = small_table(rows.sparkSession, offsets, "_range int, _offset bigint")
     shifted = left_join(placed, per_range, "_range", "broadcast")
-    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"), n_rows
+    return Numbered(shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"), n_rows)
+
+
+def _numbered_already(rows: DataFrame, order_by: tuple[str, ...], name: str) -> Numbered | None:
+    """`number_rows` without the sort, if the order is one column of consecutive integers."""
+    if len(order_by) > 1 or not isinstance(rows.schema[order_by[0]].dataType, IntegralType):
+        return None
+    key = col(order_by[0]).cast("long")
+    n_rows, n_keys, first, last = rows.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+    consecutive = 0 < n_keys == n_rows == last - first + 1
+    return Numbered(rows.withColumn(name, key - first), n_rows) if consecutive else None

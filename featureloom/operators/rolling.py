@@ -36,7 +36,7 @@ def with_rolling_means(
     """Add the mean of each named frame. All frames share one shuffle and one sort.
 
     A mean is null unless the frame is full and every value in it is finite, and on rows with a
-    null in `partition_by`. `order_by` must not tie within a group; the job fails where it does.
+    null in `partition_by`. Within a group `order_by` must be unique and not null, or the job fails.
 
     Spark adds up a sliding frame anew for every row, so none is used here and long frames stay
     cheap. A huge value leaves no trace once it is out of the frame, and the result is the same to
@@ -53,9 +53,9 @@ def with_rolling_means(
     sums = {name: (_whole_sum if f.value in whole else _float_sum)(f, blocks) for name, f in frames.items()}
     means = {name: F.when(grouped, F.expr(sums[name]) / frame.window) for name, frame in frames.items()}
 
-    tie = fail_at("the order is not unique at", partition_by + order_by)
-    averaged = prepared.withColumns({**means, "_tied": grouped & _ties_with_previous(blocks)})
-    checked = averaged.where(F.when(F.col("_tied"), tie).otherwise(True))
+    averaged = prepared.withColumns({**means, "_unplaced": grouped & _has_no_place(blocks)})
+    fault = fail_at("the order is null or not unique at", partition_by + order_by)
+    checked = averaged.where(F.when(F.col("_unplaced"), fault).otherwise(True))
     return blocks.without_copies(checked).select(cols(dict.fromkeys([*rows.columns, *frames])))
 
 
@@ -67,9 +67,9 @@ def _blocks_with_strays_apart(rows: DataFrame, partition_by: tuple, order_by: tu
     return in_blocks(rows.withColumn("_stray", scatter), (*partition_by, "_stray"), order_by, reach)
 
 
-def _ties_with_previous(blocks: Blocks) -> Column:
-    same = (f"lag({name}) {blocks.over()} <=> {name}" for name in map(quote, blocks.order_by))
-    return F.expr(" AND ".join([f"lag(true, 1, false) {blocks.over()}", *same]))
+def _has_no_place(blocks: Blocks) -> Column:
+    same_as_previous = (f"lag({name}) {blocks.over()} <=> {name}" for name in map(quote, blocks.order_by))
+    return ~all_present(blocks.order_by) | F.expr(" AND ".join(same_as_previous))
 
 
 def _whole_sum(frame: Frame, blocks: Blocks) -> str:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import col, require_columns
 from featureloom.functions.csv_fields import unless_missing
-from featureloom.operators.ordering import with_position
-from featureloom.sources.workspace import stage
+from featureloom.operators.ordering import number_rows
+from featureloom.sources.workspace import checkpoint
 
 # Double quotes, doubled inside a field, and no trimming.
 DIALECT = {
@@ -66,7 +66,7 @@ def with_read_order(scan: DataFrame) -> DataFrame:
 
 def numbered_as_read(rows: DataFrame, name: str) -> DataFrame:
     """Number rows from 0 by file name, then by their place in the file, however the files were split."""
-    return with_position(stage(rows, "file-order"), _FILE_ORDER, name).drop(*_FILE_ORDER)
+    return number_rows(checkpoint(rows), _FILE_ORDER, name).rows.drop(*_FILE_ORDER)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,6 +11,12 @@ from pyspark.sql.types import StructType
 
 COMPLETE_MARKER = "_SUCCESS"
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Delta encoding stores row positions and other evenly rising keys in next to no space.
+    "parquet.writer.version": "v2",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
@@ -24,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table, mark it complete and return it as read back. An existing path is an error."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

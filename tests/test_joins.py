@@ -31,11 +31,10 @@ def test_a_hot_key_is_spread_when_the_table_cannot_be_broadcast(spark, as_if_lar
     assert max(size for _, size, _ in tasks) < 75_000
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_row_level_lookups_match_null_keys(table, setting, threshold):
-    setting("spark.sql.autoBroadcastJoinThreshold", threshold)
-    lookup = Lookup.of(table("k int, v int", [(None, 1), (2, 2)]), "k", row_level=True)
-    assert_rows(lookup.attach(table("k int", [(None,), (0,)])), [(None, 1), (0, None)])
+def test_row_level_lookups_are_not_salted(table, as_if_large):
+    joined = Lookup.of(table("k int, v int", [(2, 7)]), "k", row_level=True).attach(table("k int", [(2,), (0,)]))
+    assert "_lane" not in plan_of(joined)
+    assert_rows(joined, [(2, 7), (0, None)])
 
 
 @pytest.mark.parametrize("inclusive", [True, False])

@@ -95,8 +95,8 @@ def test_small_example_from_files_to_features(spark, sources):
 )
 def test_subsets_keep_the_first_days_and_items(spark, sources, tmp_path, day_ratio, n_items, sales):
     rows = prepared_table(spark, sources(), str(tmp_path / "out"), day_ratio, n_items).rows
-    assert column(rows, "sales", *ORDER) == sales
-    assert len(rows.columns) == 14 and dict(rows.dtypes)["sales"] == "bigint"
+    assert rows.orderBy(*ORDER).select("row_pos", "sales").collect() == list(enumerate(sales))
+    assert len(rows.columns) == 15 and dict(rows.dtypes)["sales"] == "bigint"
 
 
 @pytest.mark.parametrize("limits", [(-0.1, None), (None, -1)])

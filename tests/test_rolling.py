@@ -13,8 +13,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from featureloom import RollingAverage
-from featureloom.operators.ordering import in_blocks, with_position
-from tests.comparing import column
+from featureloom.operators.ordering import in_blocks, number_rows
+from tests.comparing import column, plan_of
 
 
 def brute_force(rows: list[tuple], window: int) -> list[float | None]:
@@ -84,12 +84,20 @@ def test_floating_point_means_do_not_depend_on_partitioning(table, as_if_large,
     assert column(feature(rows.repartition(5)), feature.name, "at") == in_eight
 
 
-def test_a_tie_in_the_order_fails_the_job(table):
-    rows = table("at int, x int", [(1, 1), (2, 2), (2, 3)])
-    with pytest.raises(SparkRuntimeException, match='not unique at {"at":2}'):
+@pytest.mark.parametrize("places", [(1, 2, 2), (1, 3, 3), (1, None, 3)])
+def test_a_tie_or_null_in_the_order_fails_the_job(table, places):
+    rows = table("at int, x int", [(at, 1) for at in places])
+    with pytest.raises(SparkRuntimeException, match="null or not unique"):
         RollingAverage("x", 2, "at")(rows).collect()
 
 
+@pytest.mark.parametrize(("stride", "is_sorted_first"), [(1, False), (3, True)])
+def test_consecutive_positions_spare_the_sort(spark, as_if_large, stride, is_sorted_first):
+    result = RollingAverage("id", 21, "id")(spark.range(-50 * stride, 50 * stride, stride))
+    assert ("ExistingRDD" in plan_of(result)) == is_sorted_first
+    assert column(result, "rolling_avg_w21_id", "id") == [None] * 20 + [n * stride for n in range(-40, 40)]
+
+
 def test_rows_without_a_group_may_tie_and_get_null(table):
     day = date(2020, 1, 1)
     rows = table("g string, day date, x int", [(None, day, 1), (None, day, 2), ("a", day, 3)])
@@ -114,4 +122,4 @@ def test_small_groups_are_not_split(spark):
 def test_positions_are_dense_and_ordered(table):
     keys = [None, *sorted(f"k{n}" for n in range(500))]
     rows = table("key string", [(key,) for key in random.Random(3).sample(keys, len(keys))])
-    assert column(with_position(rows, "key", "position"), "position", "key") == list(range(len(keys)))
+    assert column(number_rows(rows, "key", "position").rows, "position", "key") == list(range(len(keys)))
