@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import number
 
+# The statistics of a numeric column, and the decimals to which they are reported.
 STATISTICS = ("mean", "max", "min", "std")
 DECIMALS = 9
 

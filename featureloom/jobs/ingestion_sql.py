@@ -25,7 +25,7 @@ def _bound(*columns: str) -> str:
 
 
 PRICE_LINES = rf"""
-WITH judged AS (
+WITH checked AS (
   SELECT *, CASE WHEN NOT well_shaped THEN 'bad_shape'
                  WHEN NOT regexp_full_match(wm_yr_wk, '[0-9]{{1,18}}')
                    OR NOT regexp_full_match(sell_price, '-?[0-9]+(\.[0-9]+)?') THEN 'bad_value'
@@ -35,7 +35,7 @@ WITH judged AS (
         FROM {_records("price_csv_lines")}))
 SELECT line_id, status, if(status = 'ok', store_id, NULL) AS store_id, if(status = 'ok', item_id, NULL) AS item_id,
        if(status = 'ok', wm_yr_wk, NULL)::BIGINT AS wm_yr_wk, if(status = 'ok', sell_price, NULL)::DOUBLE AS sell_price
-FROM judged
+FROM checked
 """
 
 SALES_LINES = f"""

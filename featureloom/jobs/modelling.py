@@ -54,7 +54,10 @@ def series_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4) ->
 def forecast_28_days(
     spark: SparkSession, data_dir: str, output: str | None = None, last_training_day: int = LAST_TRAINING_DAY
 ) -> DataFrame:
-    """Train on rolling, group and trend features, forecast every series, and save model, forecasts and errors."""
+    """Train on rolling, group and trend features, forecast every series, and save model, forecasts and errors.
+
+    `output` must not hold an earlier forecast.
+    """
     folder = inputs.output_folder(spark, output, "forecast")
     demand = Demand.of(*inputs.sources(spark, data_dir), last_training_day)
     signals = provide_signals(demand, DEFAULT_SIGNALS, FeatureRegistry(spark, f"{folder}/registry"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import finite
 from featureloom.jobs import inputs
-from featureloom.operators import upsert
 from featureloom.operators.enrich import PRICE, PRICE_KEY
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
 from featureloom.operators.history import ID_COLUMNS, LINE
+from featureloom.operators.incremental import StoredRollingAverage
 from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.operators.lookup import lookup_join
 from featureloom.operators.reports import (
@@ -26,6 +26,7 @@ from featureloom.operators.reports import (
     original_figures,
     received_before,
 )
+from featureloom.operators.upsert import ACTION
 from featureloom.plans.backfill import backfill
 from featureloom.plans.identity import identity_table
 from featureloom.plans.retail import RETAIL_FEATURES, run_retail_features
@@ -128,10 +129,10 @@ def features_incremental_update(spark: SparkSession, data_dir: str, output: str
     feature = RollingAverage("sales", 28, order_by="date", partition_by="id")
     deliveries = inputs.deliveries(spark, data_dir).select(*FIGURE_KEY, *ARRIVAL_ORDER, "sales")
     known = received_before(inputs.SNAPSHOT_TIME)
+    stored = StoredRollingAverage(table, feature, newest_by=ARRIVAL_ORDER)
     if not table.version:
-        upsert.load(table, feature(current_figures(deliveries.where(known), "sales")))
-    updated = upsert.update_rolling_average(table, feature, deliveries.where(~known), ARRIVAL_ORDER)
-    return updated.select(*FIGURE_KEY, feature.name, upsert.ACTION)
+        stored.load(current_figures(deliveries.where(known), "sales"))
+    return stored.update(deliveries.where(~known)).select(*FIGURE_KEY, feature.name, ACTION)
 
 
 def chained_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

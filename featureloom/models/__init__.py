@@ -1 +1 @@
-"""Judging features by what they predict, and the small models that do the predicting."""
+"""Comparing features by what they predict, and the small models that do the predicting."""

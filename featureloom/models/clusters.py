@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import total
-from featureloom.models.effects import NotConvergedError
+from featureloom.models.errors import NotConvergedError
 from featureloom.operators.history import LINE, History
 from featureloom.sources.workspace import checkpoint_measuring
 
@@ -65,32 +65,34 @@ def k_means(
     cluster restarts at the point farthest from its mean, as long as points differ.
     """
 
-    def summarise(label: Column, *extras: Column) -> list[Row]:
-        mean = F.expr(f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(dimensions))})")
-        return sorted(points.groupBy(label.alias("label")).agg(mean.alias("mean"), *extras).collect())
+    def summarise(label: Column, before: Column) -> list[Row]:
+        mean = F.expr(f"array({', '.join(f'avg({vector}[{axis}])' for axis in range(dimensions))})").alias("mean")
+        counts = F.count("*").alias("n"), F.count_if(label != before).alias("n_moved")
+        return sorted(points.groupBy(label.alias("label")).agg(mean, *counts).collect())
 
-    label, clusters = initial, summarise(initial)
+    label, clusters = initial, summarise(initial, initial)
     if not clusters:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    seeds: list[Centre] = []
+    n_points = sum(cluster.n for cluster in clusters)
+
     for _ in range(max_steps):
-        distances = _squared_distances(vector, [cluster.mean for cluster in clusters] + seeds)
+        means = [cluster.mean for cluster in clusters]
         own = (F.array_position(F.lit([cluster.label for cluster in clusters]), label) - 1).cast("int")
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        farthest = F.max(F.struct(distances[own], vector)) if len(clusters) < n_clusters else F.array(F.lit(0.0))
-        moved = summarise(
-            nearest, F.count("*").alias("n"), F.count_if(nearest != own).alias("n_moved"), farthest.alias("farthest")
-        )
-        gap, *point = max(tuple(cluster.farthest) for cluster in moved)
-        if not seeds and gap > _SAME_POINT:
-            seeds = point
-            continue
-        if not seeds and sum(cluster.n_moved - unsettled_share * cluster.n for cluster in moved) <= 0:
-            return points.withColumns({"cluster": own, "distance": F.sqrt(distances[own])})
-        label, clusters, seeds = nearest, moved, []
+        gap = _squared_distances(vector, means)[own]
+        restarts = _farthest(points, vector, gap) if len(means) < n_clusters else []
+        distances = _squared_distances(vector, means + restarts)
+        label = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        clusters = summarise(label, own)
+        if not restarts and sum(cluster.n_moved for cluster in clusters) <= unsettled_share * n_points:
+            return points.withColumns({"cluster": own, "distance": F.sqrt(gap)})
     raise NotConvergedError(f"clusters have not settled after {max_steps} steps")
 
 
+def _farthest(points: DataFrame, vector: str, gap: Column) -> list[Centre]:
+    """The one point with the largest gap to its cluster's mean; none if all lie on their means."""
+    return [row[vector] for row in points.where(gap > _SAME_POINT).orderBy(gap.desc(), vector).take(1)]
+
+
 def _squared_distances(vector: str, centres: Sequence[Centre]) -> Column:
     """An array with the squared distance to each centre."""
     sums = (

@@ -29,6 +29,8 @@ TRAITS = ("day_of_week", "has_event", "price_cut")
 PRICE_CUT_RANGE = (-2, 4)
 # A trait's factor is drawn towards 1 as if it had also sold this many units at the usual rate.
 PRIOR_UNITS = 20.0
+# Training trusts a figure up to this many times one more than the line's fifth best day.
+SPIKE_FACTOR, SPIKE_RANK = 20, 5
 
 Shape = dict[str, dict[int, float]]
 
@@ -50,7 +52,7 @@ class Demand:
     A week has its last `date`, the line's ids, its `units`, and its `exposure`, the summed shape of
     the days with a figure. `weeks_left` counts the training weeks after it. Sums over the 28 days
     after it (`n`, and `ss`, `sy`, `yy` for products of shape and sales) give the squared error of any
-    level forecast there, so that models are fitted and judged without reading days again.
+    level forecast there, so that models are fitted and scored without reading days again.
     """
 
     days: DataFrame
@@ -62,18 +64,27 @@ class Demand:
         """Cells after `last_training_day` reach only period 0 of `days`."""
         history = history.stored()
         last_date = history.date_of(last_training_day)
-        days = stage(_days(enrich_history(history, calendar, prices), last_date), "demand-days")
+        limited = history.with_lines(history.lines.withColumn("limit", _plausible_limit(history, last_training_day)))
+        days = stage(_days(enrich_history(limited, calendar, prices), last_date), "demand-days")
         training = days.where("period < 0")
         shape = _fit_shape(training)
         weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)
         return cls(days, shape, stage(weeks, "demand-weeks"))
 
 
+def _plausible_limit(history: History, last_training_day: int) -> Column:
+    """The size at which a line's figures are cut off, so that a few typing errors cannot steer the shared model."""
+    training = F.slice(CELLS, 1, sum(day <= last_training_day for day in history.days))
+    good_day = F.get(F.sort_array(training, asc=False), SPIKE_RANK - 1)
+    return SPIKE_FACTOR * (1 + F.greatest(good_day, F.lit(0.0)))
+
+
 def _days(prepared: DataFrame, last_date: date) -> DataFrame:
     period = F.floor((F.datediff("date", F.lit(last_date)) - 1) / HORIZON).cast("int")
     same_period = Window.partitionBy(LINE, "period")
     price = F.when(finite(PRICE) > 0, F.col(PRICE))
     cut = F.coalesce(F.rint((1 - price / F.median(price).over(same_period)) * 10), F.lit(0))
+    units = F.signum(finite("sales")) * F.least(F.abs(finite("sales")), "limit")
     lowest, highest = map(F.lit, PRICE_CUT_RANGE)
     return (
         prepared.withColumn("period", period)
@@ -83,7 +94,8 @@ def _days(prepared: DataFrame, last_date: date) -> DataFrame:
             "date",
             "period",
             "sales",
-            F.avg("sales").over(same_period).alias("period_mean"),
+            units.alias("units"),
+            F.avg(units).over(same_period).alias("period_mean"),
             F.weekday("date").alias("day_of_week"),
             F.col("event_name").isNotNull().cast("int").alias("has_event"),
             F.greatest(lowest, F.least(cut, highest)).cast("int").alias("price_cut"),
@@ -93,8 +105,8 @@ def _days(prepared: DataFrame, last_date: date) -> DataFrame:
 
 def _fit_shape(training: DataFrame) -> Shape:
     """Per trait value, what its days sold over what their periods' means promised. Under 100 rows are collected."""
-    sums = (F.sum(F.col("sales").cast("double")).alias("sold"), F.sum("period_mean").alias("usual"))
-    cells = sorted(training.where("sales IS NOT NULL AND period_mean > 0").groupBy(*TRAITS).agg(*sums).collect())
+    sums = (F.sum("units").alias("sold"), F.sum("period_mean").alias("usual"))
+    cells = sorted(training.where("units IS NOT NULL AND period_mean > 0").groupBy(*TRAITS).agg(*sums).collect())
     shape = {}
     for trait in TRAITS:
         sold, usual = Counter(), Counter()
@@ -109,8 +121,8 @@ def _weeks(training: DataFrame, shape: Shape, last_date: date) -> DataFrame:
     shaped = training.select(
         LINE,
         F.floor(F.datediff(F.lit(last_date), "date") / 7).cast("int").alias("weeks_left"),
-        F.col("sales").cast("double").alias("y"),
-        F.when(F.col("sales").isNotNull(), shape_of(shape)).alias("s"),
+        F.col("units").alias("y"),
+        F.when(F.col("units").isNotNull(), shape_of(shape)).alias("s"),
     )
     sums = {"units": "y", "exposure": "s", "n": "int(y IS NOT NULL)", "ss": "s * s", "sy": "s * y", "yy": "y * y"}
     weeks = shaped.groupBy(LINE, "weeks_left").agg(*(total(F.expr(term)).alias(name) for name, term in sums.items()))

@@ -9,11 +9,15 @@ can take hundreds of steps where stores share few items. All vectors are tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from math import inf
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import all_present, total
-from featureloom.operators.lookup import Lookup, size_in_memory
+from featureloom.models.errors import NotConvergedError
+from featureloom.operators.lookup import Lookup
 from featureloom.sources.workspace import checkpoint, checkpoint_measuring
 
 ITEM, STORE = "item_id", "store_id"
@@ -23,10 +27,6 @@ ITEM, STORE = "item_id", "store_id"
 _STATE = ("weight", "effect", "residual", "direction", "change")
 
 
-class NotConvergedError(RuntimeError):
-    """An iterative fit did not reach its tolerance in the steps allowed."""
-
-
 def two_way_effects(rows: DataFrame, value: str, tolerance: float = 5e-4, max_steps: int = 500) -> DataFrame:
     """Per item and store pair: `n_values`, `mean_<value>`, `item_effect` and `store_effect`.
 
@@ -60,32 +60,42 @@ def _sum_by_store(rows: DataFrame) -> DataFrame:
     return rows.groupBy(STORE).agg(*(F.sum(name).alias(name) for name in rows.columns if name != STORE))
 
 
+def _mean_residual() -> Column:
+    return F.col("residual") / F.col("weight")
+
+
 def _store_effects(pairs: DataFrame, tolerance: float, max_steps: int) -> Lookup:
+    """Every step is made of mean residuals, which average zero over the rows; so the effects do too."""
     start = dict.fromkeys(_STATE, F.lit(0.0)) | {"weight": F.col("n"), "residual": _beyond_item_mean("mean")}
-    state = _sum_by_store(pairs.withColumns(start).select(STORE, *_STATE))
-    state, sized = checkpoint_measuring(state, size=size_in_memory(state))
-    mean_residual = F.expr("residual / weight")
-
-    alpha = previous_gamma = None
+    stores = Lookup.of(_sum_by_store(pairs.withColumns(start).select(STORE, *_STATE)), STORE)
+    state, alpha, previous_gamma = stores.table, 1.0, inf
     for _ in range(max_steps):
-        probe = Lookup(state.select(STORE, mean_residual.alias("probe")), (STORE,), sized["size"])
-        responses = probe.attach(pairs).select(STORE, _beyond_item_mean("probe").alias("response"))
-        state, sums = checkpoint_measuring(
-            _sum_by_store(state.unionByName(responses, allowMissingColumns=True)),
-            worst=F.coalesce(F.max(F.abs(mean_residual)), F.lit(0.0)),
-            gamma=total(mean_residual * F.col("residual")),
-            delta=total(mean_residual * F.col("response")),
-        )
+        state, sums = _probe(pairs, replace(stores, table=state))
         if sums["worst"] <= tolerance:
-            # Every step is a mean residual, and those average zero over the rows; so do the effects.
-            return Lookup(state.selectExpr(STORE, "effect AS store_effect"), (STORE,), sized["size"])
-        gamma = sums["gamma"]
-        beta = gamma / previous_gamma if alpha else 0.0
-        curvature = sums["delta"] - (beta * gamma / alpha if alpha else 0.0)
+            return replace(stores, table=state.selectExpr(STORE, "effect AS store_effect"))
+        beta = sums["gamma"] / previous_gamma
+        curvature = sums["delta"] - beta * sums["gamma"] / alpha
         if not curvature > 0:
             break
-        alpha, previous_gamma = gamma / curvature, gamma
-        direction, change = mean_residual + beta * F.col("direction"), F.col("response") + beta * F.col("change")
-        stepped = (F.col("weight"), F.col("effect") + alpha * direction, F.col("residual") - alpha * change)
-        state = state.select(STORE, *(value.alias(name) for name, value in zip(_STATE, (*stepped, direction, change))))
+        alpha, previous_gamma = sums["gamma"] / curvature, sums["gamma"]
+        state = _step(state, alpha, beta)
     raise NotConvergedError(f"store effects are not within {tolerance} after at most {max_steps} steps")
+
+
+def _probe(pairs: DataFrame, stores: Lookup) -> tuple[DataFrame, dict[str, float]]:
+    """Add `response`: what raising every effect by its store's mean residual would take off the residuals."""
+    raised = replace(stores, table=stores.table.select(STORE, _mean_residual().alias("raised_by"))).attach(pairs)
+    responses = raised.select(STORE, _beyond_item_mean("raised_by").alias("response"))
+    return checkpoint_measuring(
+        _sum_by_store(stores.table.unionByName(responses, allowMissingColumns=True)),
+        worst=F.coalesce(F.max(F.abs(_mean_residual())), F.lit(0.0)),
+        gamma=total(_mean_residual() * F.col("residual")),
+        delta=total(_mean_residual() * F.col("response")),
+    )
+
+
+def _step(state: DataFrame, alpha: float, beta: float) -> DataFrame:
+    """Keep `beta` of the old direction, and go `alpha` along the new one."""
+    direction, change = _mean_residual() + beta * F.col("direction"), F.col("response") + beta * F.col("change")
+    moved = {"effect": F.col("effect") + alpha * direction, "residual": F.col("residual") - alpha * change}
+    return state.withColumns({**moved, "direction": direction, "change": change}).drop("response")

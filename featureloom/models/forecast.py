@@ -97,9 +97,9 @@ class ForecastModel:
         """Per line and day of period 0: `actual`, `forecast`, and `baseline`, the line's mean in the period before."""
         level = sum(signal.predictor * weight for signal, weight in self.weights.items())
         levels = signals.data.where("weeks_left = 0").select(LINE, finite(level).alias("level"))
-        baselines = demand.days.where("period = -1").select(LINE, "period_mean")
+        baselines = demand.days.where("period = -1").select(LINE, "sales")
         per_line = levels.unionByName(baselines, allowMissingColumns=True).groupBy(LINE)
-        per_line = per_line.agg(F.max("level").alias("level"), F.max("period_mean").alias("baseline"))
+        per_line = per_line.agg(F.max("level").alias("level"), F.avg("sales").alias("baseline"))
         expected = F.greatest("level", F.lit(0.0)) * shape_of(self.shape)
         return lookup_join(demand.days.where("period = 0"), per_line, LINE).select(
             LINE,

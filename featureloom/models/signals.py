@@ -29,6 +29,7 @@ LONGEST_WINDOW = 104
 class Signal(SharedPassFeature):
     """A feature with a window in `weeks` that a level model can weigh."""
 
+    weeks: int
     shortest_window = 1
 
     @property

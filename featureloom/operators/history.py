@@ -29,7 +29,7 @@ ROW_POSITION = "row_pos"
 ID_COLUMNS = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
 
 # Up to this many items are ranked by a top-k in one task.
-MAX_TOP_ITEMS = 100_000
+MAX_TOP_ITEMS = 1000
 # A line number and its rank take this much memory as a row.
 RANK_BYTES = 24
 

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column expression was made takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A feature run has many small plans, whose generated classes should not push each other out.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -52,7 +52,7 @@ def parse_prices(lines: DataFrame) -> Delivery:
     bad_value = ~spelled_as(F.col("wm_yr_wk"), csv_fields.UNSIGNED_INTEGER) | ~spelled_as(
         F.col("sell_price"), csv_fields.DECIMAL_NUMBER
     )
-    good, rejected = _judge(fields, bad_value, _PRICE_KEY, tuple(PRICE_TYPES))
+    good, rejected = _sort_out(fields, bad_value, _PRICE_KEY, tuple(PRICE_TYPES))
     return Delivery(good.select("line_id", *(F.col(name).cast(kind) for name, kind in PRICE_TYPES.items())), rejected)
 
 
@@ -62,7 +62,7 @@ def parse_sales(lines: DataFrame) -> Delivery:
         "cells", F.transform(F.map_keys("days"), lambda position: unless_missing(F.get("fields", position)))
     )
     bad_value = F.exists("cells", lambda cell: ~spelled_as(cell, csv_fields.SIGNED_INTEGER))
-    good, rejected = _judge(fields, bad_value, ("id",), (*_SALES_IDS, "days", "cells"))
+    good, rejected = _sort_out(fields, bad_value, ("id",), (*_SALES_IDS, "days", "cells"))
     cells = good.select("*", F.inline(F.arrays_zip(F.map_values("days"), "cells")).alias("day", "cell"))
     dated = (date_of_day(F.col("day")).alias("date"), F.col("cell").cast("bigint").alias("sales"))
     return Delivery(cells.select("line_id", *_SALES_IDS, *dated), rejected)
@@ -96,8 +96,8 @@ def _day_numbers_by_position(header: Column) -> Column:
     return F.map_from_entries(F.transform(day_names, entry))
 
 
-def _judge(fields: DataFrame, bad_value: Column, key: tuple, kept: tuple) -> tuple[DataFrame, DataFrame]:
+def _sort_out(fields: DataFrame, bad_value: Column, key: tuple, kept: tuple) -> tuple[DataFrame, DataFrame]:
     """Split lines into good and rejected ones, parsing each only once."""
     status = F.when(~F.col("well_shaped"), BAD_SHAPE).when(bad_value, BAD_VALUE).when(~all_present(key), MISSING_KEY)
-    judged = checkpoint(fields.select(*_RAW, status.otherwise(OK).alias("reason"), *kept))
-    return judged.where(F.col("reason") == OK), judged.where(F.col("reason") != OK).select(*_RAW, "reason")
+    checked = checkpoint(fields.select(*_RAW, status.otherwise(OK).alias("reason"), *kept))
+    return checked.where(F.col("reason") == OK), checked.where(F.col("reason") != OK).select(*_RAW, "reason")

@@ -32,7 +32,8 @@ class VersionedTable:
     the parts it touches and then publishes the next list, so readers see it whole or not at all, and
     an update that stops halfway can simply be run again. There is one writer at a time.
 
-    Streaming sinks pass their `batch_id`; a batch that the table already holds is skipped.
+    Streaming sinks pass their `batch_id`; a batch that the table already holds is skipped. Such a
+    table therefore belongs with one checkpoint. `replace(read())` compacts many small appends.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part: Column | None = None) -> None:
@@ -55,8 +56,10 @@ class VersionedTable:
         return self._paths(self._state["parts"])
 
     def holds(self, batch_id: int | None) -> bool:
-        """Whether this streaming batch has been applied."""
-        return batch_id is not None and batch_id <= self._state["batch_id"]
+        """Whether this streaming batch has been applied. Spark only ever repeats the last one."""
+        if batch_id is not None and batch_id < self._state["batch_id"]:
+            raise ValueError(f"{self.folder} is already past batch {batch_id}; it was written from another checkpoint")
+        return batch_id == self._state["batch_id"]
 
     def read(self, parts: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """All rows, or those of some parts. A table not yet written is empty, with the columns of `like`."""

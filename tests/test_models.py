@@ -1,6 +1,7 @@
 """Models without a fixed result, checked by the properties that make them right."""
 
 import shutil
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from featureloom.jobs import modelling
 from featureloom.jobs.shared_sql import LONG, REPORTS
 from featureloom.models.clusters import k_means
-from featureloom.models.effects import NotConvergedError, two_way_effects
+from featureloom.models.effects import two_way_effects
+from featureloom.models.errors import NotConvergedError
 from featureloom.models.forecast import DEFAULT_SIGNALS, ForecastModel
 from tests.comparing import assert_matches_sql, assert_same_table, connect
 
@@ -83,7 +85,23 @@ def test_k_means_fills_as_many_clusters_as_points_differ(table, values, n_cluste
     assert sorted(row.cluster for row in result) == list(range(n_clusters))
 
 
-def test_the_forecast_beats_the_last_four_weeks_on_held_out_days(spark, medium_dir, tmp_path):
+def altered_copy(data_dir, target, cells):
+    """A copy of a data folder in which `cells` maps day numbers to functions of a line's row number and cell."""
+    folder = shutil.copytree(data_dir, target, copy_function=shutil.copyfile)
+    wide = pq.read_table(folder / "sales_wide.parquet")
+    for day, alter in cells.items():
+        name = f"d_{day}"
+        values = pa.array(starmap(alter, enumerate(wide[name].to_pylist())), pa.int64())
+        wide = wide.set_column(wide.column_names.index(name), name, values)
+    pq.write_table(wide, folder / "sales_wide.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("typing_error", [False, True])
+def test_the_forecast_beats_the_last_four_weeks_on_held_out_days(spark, medium_dir, tmp_path, typing_error):
+    if typing_error:
+        spike = {1700: lambda row, cell: 10**15 if row == 3 else cell}
+        medium_dir = altered_copy(medium_dir, tmp_path / "altered", spike)
     result = modelling.forecast_28_days(spark, medium_dir, str(tmp_path))
     assert_matches_sql(result.drop("forecast"), HELD_OUT, medium_dir)
     connection = connect(medium_dir).register("forecasts", result.toArrow())
@@ -103,12 +121,8 @@ def test_forecasts_are_usable_on_odd_lines_and_blind_to_held_out_days(spark, odd
     assert_matches_sql(result.drop("forecast"), HELD_OUT, odd_dir)
     assert result.where("(forecast >= 0 AND forecast < double('inf')) IS NOT TRUE").isEmpty()
 
-    altered = shutil.copytree(odd_dir, tmp_path / "altered")
-    wide = pq.read_table(altered / "sales_wide.parquet")
-    for name in (f"d_{day}" for day in range(1886, 1914)):
-        wide = wide.set_column(wide.column_names.index(name), name, pa.array([777] * wide.num_rows))
-    pq.write_table(wide, altered / "sales_wide.parquet")
-    blind = modelling.forecast_28_days(spark, str(altered))
+    altered = altered_copy(odd_dir, tmp_path / "altered", dict.fromkeys(range(1886, 1914), lambda *_: 777))
+    blind = modelling.forecast_28_days(spark, altered)
     assert_same_table(blind.drop("actual").toArrow(), result.drop("actual").toArrow())
 
 

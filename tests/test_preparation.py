@@ -20,7 +20,7 @@ from featureloom import (
 from featureloom.operators import history as history_module
 from featureloom.operators.history import FirstItems
 from featureloom.operators.quality import source_faults
-from featureloom.sources.csv_files import read_lines
+from featureloom.sources.csv_files import export_csv, read_lines, read_text_columns, typed
 from featureloom.sources.tables import read_table
 from tests.comparing import assert_rows, column, snapshot_of
 
@@ -143,6 +143,14 @@ def test_repeated_rows_count_once_and_null_keys_match_nothing(spark, sources, as
     assert column(rows, "sell_price_per_week", "date") == [2.0, 2.0, 2.5, None]
 
 
+def test_text_survives_a_csv_export_exactly(spark, table, tmp_path):
+    # Deliberately awkward text, made up for the test.
+    texts = ["a\rb", "a\r\nb", "a\n", " ", "\t", '"', '""', "\\", '\\"', ",", "#", "\ufeffa", "a\x00b", "\x00", "None"]
+    path = export_csv(table("text string, n int", zip(texts, range(99))), str(tmp_path / "csv"))
+    read = typed(read_text_columns(spark, path, multiline=True), {"n": "int"}, path)
+    assert column(read, "text", "n") == texts
+
+
 def test_file_order_survives_splitting(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "300")
     lines = [f"line {n * 7919 % 400}" for n in range(400)]

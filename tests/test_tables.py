@@ -1,6 +1,8 @@
 """Versioned tables, merges into them, and the quarantine of delivered lines."""
 
+import random
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from featureloom import RollingAverage
 from featureloom.jobs import ingestion
 from featureloom.operators import upsert
+from featureloom.operators.incremental import StoredRollingAverage
+from featureloom.operators.keys import last_per_key
 from featureloom.sources.versioned import VersionedTable, by_period
 from tests.comparing import assert_rows, column
 from tests.odd_tables import PRICE_FILES
@@ -63,21 +67,37 @@ def test_a_batch_is_appended_once(table, reopen):
     for batch_id in (0, 0, 1, 1):
         reopen().append(table(SCHEMA, [("a", JANUARY, batch_id)]), batch_id)
     assert column(reopen().read(), "sales", "sales") == [0, 1]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        reopen().append(table(SCHEMA, []), 0)
 
 
-def test_repeated_updates_of_a_rolling_average_equal_a_recalculation(table, reopen):
+def test_a_correction_that_changes_no_mean_still_counts_later(table, reopen):
     def figures(*rows):
         return table(f"{SCHEMA}, sent int", [("a", date(2020, 1, 30) + timedelta(day), *rest) for day, *rest in rows])
 
     feature = RollingAverage("sales", 2, "date", "id")
-    upsert.load(reopen(), feature(figures((0, 1, 5), (1, None, 5), (3, 7, 5))))
-    first = upsert.update_rolling_average(reopen(), feature, figures((0, 3, 6), (3, 99, 4)), "sent")
-    assert column(first, "action", "date") == ["kept"] * 3
-    second = upsert.update_rolling_average(reopen(), feature, figures((1, 5, 7), (2, 9, 7)), "sent")
+    stored = StoredRollingAverage(reopen(), feature, "sent")
+    stored.load(figures((0, 1, 5), (1, None, 5), (3, 7, 5)))
+    assert column(stored.update(figures((0, 3, 6), (3, 99, 4))), "action", "date") == ["kept"] * 3
+    second = stored.update(figures((1, 5, 7), (2, 9, 7)))
     assert column(second, feature.name, "date") == [None, 4.0, 7.0, 8.0]
     assert column(second, "action", "date") == ["kept", "updated", "inserted", "updated"]
 
 
+def test_repeated_updates_of_a_rolling_average_equal_a_recalculation(table, reopen):
+    rng = random.Random(5)
+    schema, feature = f"{SCHEMA}, sent int", RollingAverage("sales", 4, "date", "id")
+    sent = [
+        (rng.choice("aaaabbcd"), JANUARY + timedelta(n // 2 - rng.choice([0, 0, 0, 3, 25])), rng.randrange(50), n)
+        for n in range(200)
+    ]
+    StoredRollingAverage(reopen(), feature, "sent").load(last_per_key(table(schema, sent[:120]), KEY, "sent"))
+    for start, end in pairwise([120, 120, 123, 160, 165, 200]):
+        updated = StoredRollingAverage(reopen(), feature, "sent").update(table(schema, sent[start:end]))
+        recalculated = feature(last_per_key(table(schema, sent[:end]), KEY, "sent"))
+        assert sorted(updated.select(recalculated.columns).collect()) == sorted(recalculated.collect())
+
+
 def test_price_lines_get_the_first_status_that_applies(spark, odd_dir, tmp_path):
     statuses = column(ingestion.ingest_price_csv(spark, odd_dir, str(tmp_path)), "status", "line_id")
     plain = ["ok"] * 4 + ["bad_value"] * 6 + ["missing_key"] + ["bad_shape"] * 6 + ["missing_key", "bad_value"]
