@@ -47,8 +47,8 @@ def fingerprint_day_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_by_arrival_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the statistics that the sales column had at the end of each day of deliveries."""
-    arrival_day = F.col("received_at").cast("date")
-    return fingerprints.running_statistics(inputs.deliveries(spark, data_dir), "sales", arrival_day, "arrival_day")
+    deliveries, day = inputs.deliveries(spark, data_dir), F.col("received_at").cast("date")
+    return fingerprints.running_statistics(deliveries, "sales", day, "arrival_day").drop("column_name")
 
 
 def changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,12 +157,13 @@ def previous_day_features(spark: SparkSession, data_dir: str, output: str | None
 
 
 def features_shared_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Let two runs with overlapping lists save into one registry at once; a third then loads everything."""
+    """Let two runs with overlapping lists calculate and save at the same time; a third then loads everything."""
     folder = inputs.output_folder(spark, output, "registry")
     columns = ("item_id", "store_id", "dept_id", "sales")
     reports = inputs.reports(spark, data_dir, *columns)
     lists = ([ITEM_AVERAGE, STORE_AVERAGE], [STORE_AVERAGE, DEPT_AVERAGE])
-    concurrently(spark, [partial(run_features, reports, own, FeatureRegistry(spark, folder), REPORT) for own in lists])
+    runs = [partial(run_features, reports, own, FeatureRegistry(spark, folder), REPORT, force=True) for own in lists]
+    concurrently(spark, runs)
     run = run_features(reports, [ITEM_AVERAGE, STORE_AVERAGE, DEPT_AVERAGE], FeatureRegistry(spark, folder), REPORT)
     return run.data.drop(*columns).withColumn("n_loaded", F.lit(run.count(LOADED)))
 

@@ -188,15 +188,16 @@ def as_text(value: Column, kind: T.DataType) -> Column:
     return value.cast("string")
 
 
-def running_statistics(data: DataFrame, value: str, day: Column, name: str) -> DataFrame:
-    """For each `day` that occurs, `n_rows` and the statistics of all rows up to and including it.
+def running_statistics(data: DataFrame, columns: Names, day: Column, name: str) -> DataFrame:
+    """Per column and `day` that occurs, `n_rows` and the statistics of all rows up to and including that day.
 
     Rows are reduced to one per day, so the calendar bounds the ordered part of the work. Days are
     then merged by the pairwise variance update of Chan, Golub and LeVeque, which adds only
     non-negative terms and so keeps its precision for values far from zero.
     """
-    x = number(value)
-    days = data.groupBy(day.alias(name)).agg(
+    numbers = data.select(day.alias(name), *(number(column).alias(column) for column in names(columns)))
+    cells, x = numbers.unpivot(name, cols(columns), "column_name", "_value"), F.col("_value")
+    days = cells.groupBy("column_name", name).agg(
         F.count("*").alias("rows"),
         F.count(x).alias("n"),
         F.sum(x).alias("sum"),
@@ -204,12 +205,14 @@ def running_statistics(data: DataFrame, value: str, day: Column, name: str) -> D
         F.max(x).alias("high"),
         F.min(x).alias("low"),
     )
-    before, so_far = (Window.orderBy(name).rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    by_day = Window.partitionBy("column_name").orderBy(name)
+    before, so_far = (by_day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
     n, n_before = F.col("n"), F.sum("n").over(before)
     shift = F.try_divide("sum", n) - F.try_divide(F.sum("sum").over(before), n_before)
     between = F.coalesce(F.try_divide(shift * shift * n * n_before, n + n_before), F.lit(0.0))
     n_values = F.sum("n").over(so_far)
     return days.withColumn("squares", F.col("within") + between).select(
+        "column_name",
         name,
         F.sum("rows").over(so_far).alias("n_rows"),
         *reported(

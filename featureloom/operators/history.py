@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, all_present, cols, names, number, quote, require_columns
 from featureloom.functions.days import FIRST_DAY, date_of_day, day_columns
 from featureloom.operators.lookup import Lookup, lookup_join
-from featureloom.operators.ordering import number_rows
+from featureloom.operators.ordering import number_rows, rank_few
 from featureloom.operators.rolling import Frame, daily_means, with_trends
 from featureloom.session import shuffle_partitions
 from featureloom.sources.workspace import checkpoint
@@ -118,8 +118,7 @@ class FirstItems:
         self._item = F.struct(*cols(item)).alias("_item")
         seen = lines.groupBy(self._item).agg(F.min(LINE).alias("_first_line"))
         if n_items <= MAX_TOP_ITEMS:
-            rank = F.row_number().over(Window.orderBy("_first_line"))
-            ranked = seen.orderBy("_first_line").limit(n_items).withColumn("item_rank", rank)
+            ranked = rank_few(seen.orderBy("_first_line").limit(n_items), cols("_first_line"), "item_rank")
         else:
             ranked = number_rows(seen, "_first_line", "_rank").rows.where(F.col("_rank") < n_items)
             ranked = ranked.withColumn("item_rank", (F.col("_rank") + 1).cast("int"))

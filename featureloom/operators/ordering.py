@@ -7,11 +7,12 @@ the window runs per block.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
@@ -114,6 +115,13 @@ def number_rows(rows: DataFrame, order_by: Names, name: str) -> Numbered:
     return Numbered(shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"), n_rows)
 
 
+def rank_few(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """Add a rank from 1 to rows that are known to be few, such as a top-k or one total per label."""
+    ordered = F.sort_array(F.collect_list(F.struct(F.struct(*order_by), F.struct("*").alias("row"))))
+    ranked = rows.agg(ordered.alias("rows")).select(F.posexplode("rows.row").alias("position", "row"))
+    return ranked.select("row.*", (F.col("position") + 1).alias(name))
+
+
 def _numbered_already(rows: DataFrame, order_by: tuple[str, ...], name: str) -> Numbered | None:
     """`number_rows` without the sort, if the order is one column of consecutive integers."""
     if len(order_by) > 1 or not isinstance(rows.schema[order_by[0]].dataType, IntegralType):

@@ -23,9 +23,10 @@ def approx_distinct(data: DataFrame, columns: Names, precision_bits: int = 15) -
 
     def figures(name: str) -> Column:
         hashed = F.when(col(name).isNotNull(), F.xxhash64(col(name)))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits)).alias("approx_distinct")
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits)).alias("approx_distinct")
+        return F.struct(F.lit(name).alias("column_name"), F.count(col(name)).alias("n_values"), estimate)
 
-    return _row_per_column(data, {name: figures(name) for name in names(columns)})
+    return data.agg(F.array(*map(figures, names(columns))).alias("rows")).select(F.inline("rows"))
 
 
 def frequent_values(data: DataFrame, columns: Names, share: float = 0.01) -> DataFrame:
@@ -52,11 +53,3 @@ def approx_quantiles(
     sketched = values.groupBy(cols(group_by)).agg(F.count("*").alias("n_values"), quantiles.alias("_quantiles"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "_quantiles")).alias("percentile", "approx_value")
     return sketched.select("*", pairs).select(*cols(group_by), "percentile", "n_values", "approx_value")
-
-
-def _row_per_column(data: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), F.count(col(name)).alias("n_values"), aggregate)
-        for name, aggregate in aggregates.items()
-    ]
-    return data.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -65,8 +65,8 @@ def imported_catalog(saves: DataFrame) -> DataFrame:
         F.coalesce("value.kind", F.lit("custom")).alias("kind"),
         F.col("value.name").alias("value_column"),
         F.coalesce(*(first_input[name] for name in GROUP_FIELDS)).alias("group_column"),
-        window["param_value"].try_cast("int").alias("window_size"),
-        F.col("figures")["n_rows"].try_cast("bigint").alias("input_rows"),
+        _as_whole(window["param_value"], "int").alias("window_size"),
+        _as_whole(F.col("figures")["n_rows"], "bigint").alias("input_rows"),
         F.nanvl(F.col("figures")["mean"].try_cast("double"), F.lit(None)).alias("input_mean"),
     )
 
@@ -81,5 +81,10 @@ def _as_object(text: Column) -> Column:
     return once(wrapped, lambda both: F.when(F.array_size(both) == 2, both[0]))
 
 
+def _as_whole(text: Column, kind: str) -> Column:
+    """A JSON number that is whole, however it is written."""
+    return once(text.try_cast("decimal(38, 18)"), lambda value: F.when(value % 1 == 0, value.try_cast(kind)))
+
+
 def _as_array(text: Column) -> Column:
     return F.from_json(text, "array<string>", _JSON_OPTIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.functions.columns import Names, cols, names, total
+from featureloom.functions.columns import Names, col, cols, names, total
 from featureloom.sources import filesystem
 
 _DELIVERY = "delivery"
@@ -65,12 +65,13 @@ def replay(
 
 
 def _split_by_arrival(rows: DataFrame, arrival: str, outbox: str, n_deliveries: int) -> list[str]:
-    second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(arrival))
-    first, last = rows.agg(F.min(second), F.max(second)).first()
+    first, last = rows.agg(F.min(col(arrival)), F.max(col(arrival))).first()
     if first is None:
         rows.write.parquet(f"{outbox}/all")
         return [f"{outbox}/all"]
-    number = F.floor((F.coalesce(second, F.lit(first)) - first) * n_deliveries / (last - first + 1))
-    rows.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(outbox)
+    ends = (first + (last - first) / n_deliveries * number for number in range(1, n_deliveries))
+    passed = (col(arrival) > F.lit(str(end)).cast(rows.schema[arrival].dataType) for end in ends)
+    delivery = sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))
+    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(outbox)
     folders = (f"{outbox}/{_DELIVERY}={number}" for number in range(n_deliveries))
     return [path for path in folders if filesystem.exists(rows.sparkSession, path)]

@@ -111,6 +111,7 @@ def append_rolling_average(
         merged = checkpoint(both.groupBy(cols(batch.columns)).agg(F.max("_seen").alias("_seen")))
         _require_in_order(merged, feature)
         results.append(feature(merged).where("NOT _seen").drop("_seen"), batch_id)
+        # Spark applies a limit on a row number in each task before the shuffle, so a hot group stays spread.
         ranked = merged.withColumn("_age", F.row_number().over(newest_first))
         tails.replace(ranked.where(F.col("_age") <= feature.window).drop("_seen", "_age"), batch_id=batch_id)
 

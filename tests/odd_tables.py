@@ -216,7 +216,7 @@ def _identifier(first_input: dict, **rest: object) -> str:
 
 
 _FIGURES = json.dumps({"mean": 1.5, "n_rows": 2**33, "std": nan})
-_WINDOWS = [{"param_name": name, "param_value": value} for name, value in (("lag", 1), ("window", 7), ("window", 9))]
+_WINDOWS = [{"param_name": name, "param_value": size} for name, size in (("lag", 1), ("window", 7.0), ("window", 9))]
 
 IDENTIFIERS = [
     _identifier({"source_feature_name": "größe", "source_identifier": _FIGURES}, name="r", parameters=_WINDOWS),
