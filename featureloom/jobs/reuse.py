@@ -31,8 +31,7 @@ from featureloom.plans.backfill import backfill
 from featureloom.plans.identity import identity_table
 from featureloom.plans.retail import RETAIL_FEATURES, run_retail_features
 from featureloom.plans.runner import run_features
-from featureloom.registry.reports import LOADED
-from featureloom.registry.store import FeatureRegistry
+from featureloom.registry.store import LOADED, FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.retail import ParquetSources
 from featureloom.sources.tables import read_table

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from featureloom.functions.columns import distinct_names
 from featureloom.jobs import inputs
 from featureloom.operators.enrich import Enricher
-from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage, distinct_names
+from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY, REPORT
 from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable

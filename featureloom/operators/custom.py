@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
-from featureloom.functions.columns import col, cols, finite, number
-from featureloom.operators.features import Feature, distinct_names
+from featureloom.functions.columns import col, cols, distinct_names, finite, number
+from featureloom.operators.features import Feature
 from featureloom.operators.rolling import Frame, check_window, daily_means, frame_blocks
 from featureloom.session import shuffle_partitions
 

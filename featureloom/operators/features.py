@@ -15,7 +15,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, all_present, cols, names, number
+from featureloom.functions.columns import Names, all_present, cols, distinct_names, names, number
 from featureloom.operators.lookup import Lookup
 from featureloom.operators.rolling import Frame, check_window, daily_means, with_rolling_means, with_trends
 
@@ -101,11 +101,6 @@ class SharedPassFeature(Feature):
         return self.calculate_together(data, [self])
 
 
-def distinct_names(*columns: str) -> tuple[str, ...]:
-    """The names in order, each once."""
-    return tuple(dict.fromkeys(columns))
-
-
 @dataclass(frozen=True)
 class RollingAverage(SharedPassFeature):
     """The mean of a column over each row and the `window - 1` rows before it.

@@ -52,7 +52,8 @@ class History:
         day_names = set(by_day.values())
         others = [quote(name) for name in columns if name not in day_names]
         cells = f"array({', '.join(by_day[day] for day in days)})" if days else "CAST(array() AS ARRAY<BIGINT>)"
-        return cls(wide.selectExpr(*others, f"{cells} AS {CELLS}"), days, first_day)
+        # Inside `transform` the array is filled by a loop, which beats generated code of this length.
+        return cls(wide.selectExpr(*others, f"transform({cells}, cell -> cell) AS {CELLS}"), days, first_day)
 
     def date_of(self, day: int) -> date:
         """The date of a day number."""

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import all_present, col, cols, number, require_types
-from featureloom.operators.features import Feature, distinct_names
+from featureloom.functions.columns import all_present, col, cols, distinct_names, number, require_types
+from featureloom.operators.features import Feature
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.features import distinct_names
+from featureloom.functions.columns import distinct_names
 from featureloom.operators.keys import first_per_key, last_per_key
 
 REPORT = "report_id"

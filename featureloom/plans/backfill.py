@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, col, cols, finite, names, total
-from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage, distinct_names
+from featureloom.functions.columns import Names, col, cols, distinct_names, finite, names, total
+from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
 from featureloom.operators.lookup import lookup_join
 from featureloom.plans.definitions import needed, needs, window_too_small
 from featureloom.plans.runner import FeatureRun, Step, run_features
@@ -94,7 +94,7 @@ def _summarise_table(data: DataFrame, steps: Sequence[Step]) -> dict[str, Row]:
     else:
         weighted = table.join(data.groupBy(cols(feature.grain)).count(), list(feature.grain))
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         n_values = total(F.when(col(name).isNotNull(), F.col("count")))
         return F.struct(n_values, F.try_divide(F.sum(F.abs(col(name)) * F.col("count")), n_values)).alias(name)
 

@@ -10,12 +10,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from featureloom.functions.columns import Names, cols
-from featureloom.operators.features import Feature, distinct_names
+from featureloom.functions.columns import Names, cols, distinct_names
+from featureloom.operators.features import Feature
 from featureloom.operators.lookup import Lookup
 from featureloom.plans.identity import Identity, identify
-from featureloom.registry.reports import CALCULATED, LOADED
-from featureloom.registry.store import Entry, FeatureRegistry
+from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.tables import small_table
 

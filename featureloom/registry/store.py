@@ -20,6 +20,9 @@ from featureloom.operators.lookup import size_in_memory
 from featureloom.sources import filesystem
 from featureloom.sources.tables import small_table, write_table
 
+# The two methods by which a run comes by a feature, as run logs name them.
+CALCULATED, LOADED = "calculated", "loaded"
+
 # Of several saves of one identifier, the last in this order is current.
 SAVE_ORDER = ("creation_timestamp", "save_id")
 

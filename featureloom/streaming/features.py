@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.functions.columns import all_present, col, cols, finite
+from featureloom.functions.columns import all_present, col, cols, distinct_names, finite
 from featureloom.functions.statistics import statistics
-from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage, distinct_names
+from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.keys import fail_at
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY
 from featureloom.operators.rolling import Frame, daily_means, with_trends

@@ -24,8 +24,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[*]", SETTINGS | {"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("OFF")
     return session
 

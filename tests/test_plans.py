@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from featureloom import ParquetSources, prepare_sales
+from featureloom import ParquetSources, RollingAverage, prepare_sales, run_features
 from featureloom.jobs import features, modelling, preparation
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import shared_folder
@@ -34,6 +34,13 @@ def test_long_rows_are_not_shuffled_even_without_automatic_broadcasts(spark, sma
     assert "Exchange" not in after_unpacking
 
 
+def test_a_bucketed_table_stays_in_place_when_a_saved_feature_is_attached(spark, registry, as_if_large):
+    spark.range(100).selectExpr("id AS row_pos", "id % 7 AS sales").write.bucketBy(8, "row_pos").saveAsTable("sales")
+    run = run_features(spark.table("sales"), [RollingAverage("sales", 7, "row_pos")], registry)
+    assert plan_of(run.data).count("Exchange") == 1
+    assert run.data.where("rolling_avg_w7_sales = 3").count() == 94
+
+
 @pytest.mark.parametrize("job", [preparation.first_items_subset, modelling.trend_forecast_backtest])
 def test_unneeded_day_columns_are_not_read(spark, small_dir, job):
     assert "d_1#" not in plan_of(job(spark, small_dir))
