@@ -10,7 +10,8 @@ from featureloom.functions.columns import once, snap_to_zero
 from featureloom.jobs import inputs
 from featureloom.operators.custom import FrameFunction, apply_per_series
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
-from featureloom.operators.history import ID_COLUMNS, LINE, level_means, series_trends
+from featureloom.operators.history import ID_COLUMNS, LINE, level_means, mean_line_per_series
+from featureloom.operators.line_frames import with_line_means, with_line_trend
 from featureloom.operators.lookup import lookup_join
 from featureloom.operators.reports import REPORT, SALES_ORDER, current_figures, each_report_once
 from featureloom.sources.tables import read_table
@@ -26,8 +27,8 @@ def rolling_average_global(spark: SparkSession, data_dir: str, window: int = 100
 
 def rolling_average_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add weekly, four-weekly and yearly means along each line of the history, to compare window sizes."""
-    averages = [RollingAverage("sales", window, order_by="date", partition_by=LINE) for window in (7, 28, 364)]
-    return RollingAverage.add_all(inputs.history(spark, data_dir).to_long().select(LINE, "date", "sales"), averages)
+    windows = {RollingAverage("sales", window, order_by="date").name: window for window in (7, 28, 364)}
+    return with_line_means(inputs.history(spark, data_dir), windows).select(LINE, "date", "sales", *windows)
 
 
 def rolling_average_by_store(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
@@ -66,7 +67,9 @@ def daily_trend_by_store(spark: SparkSession, data_dir: str, window: int = 30) -
 
 def daily_trend_by_series(spark: SparkSession, data_dir: str, window: int = 30) -> DataFrame:
     """Calculate the sales trend of every series on every day of the history."""
-    return series_trends(inputs.history(spark, data_dir), window, DailyTrend("id", "date", "sales", window).name)
+    name = DailyTrend("id", "date", "sales", window).name
+    series = mean_line_per_series(inputs.history(spark, data_dir))
+    return with_line_trend(series, window, name).select("id", "date", name)
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +112,10 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str, output: str | No
     """Publish the newest feature values of every series, as input for scoring."""
     figures = current_figures(inputs.deliveries(spark, data_dir), "item_id", "store_id", "sales")
     figures = stage(figures.select("id", "date", "item_id", "store_id", "sales"), "figures")
-    # A series has one figure per date, so the calendar bounds this window.
-    next_date = F.lead("date").over(Window.partitionBy("id").orderBy("date"))
-    rolled = figures.transform(RollingAverage("sales", 28, order_by="date", partition_by="id"))
-    snapshot = rolled.withColumn("next_date", next_date).where("next_date IS NULL").drop("next_date", "sales")
+    rolling = RollingAverage("sales", 28, order_by="date", partition_by="id")
+    # Spark applies a limit on a row number in each task, so only the last frame of a series is shuffled.
+    aged = figures.withColumn("age", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("date"))))
+    snapshot = rolling(aged.where(F.col("age") <= rolling.window)).where("age = 1").drop("age", "sales")
     for feature in (GroupAverage("item_id", "sales"), DailyTrend("store_id", "date", "sales", 30)):
         snapshot = lookup_join(snapshot, feature.calculate(figures), feature.grain)
     published = VersionedTable(spark, inputs.output_folder(spark, output, "snapshot"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import all_present, snap_to_zero
 from featureloom.operators.features import RollingAverage
 from featureloom.operators.history import CELLS, LINE, History, level_means
+from featureloom.operators.line_frames import with_line_means
 from featureloom.operators.lookup import Lookup
 
 TARGET = "next_sales"
@@ -22,10 +23,9 @@ EXACT_FIT = 1e-14
 
 def _examples(history: History, windows: Sequence[int]) -> tuple[DataFrame, list[str]]:
     """The long table with each line's rolling averages and next day's sales, and the averages' names."""
-    averages = [RollingAverage("sales", window, order_by="date", partition_by=LINE) for window in windows]
+    averages = {RollingAverage("sales", window, order_by="date").name: window for window in windows}
     next_day = F.get(CELLS, F.col("day_index") + 1).cast("double")
-    examples = RollingAverage.add_all(history.to_long(**{TARGET: next_day}), averages)
-    return examples, [average.name for average in averages]
+    return with_line_means(history, averages, **{TARGET: next_day}), list(averages)
 
 
 def _varies(value: str | Column) -> Column:
@@ -93,8 +93,8 @@ def backtest_trend(history: History, group_by: str, cutoffs: Sequence[int], wind
 
     Both forecasts come from the group's `window` daily means up to the cutoff, and need all of them.
     """
-    cells = history.lines.where(all_present(group_by)).select(group_by, F.posexplode(CELLS).alias("index", "sales"))
-    daily = cells.groupBy(group_by, history.day_at(F.col("index")).alias("day")).agg(F.avg("sales").alias("y"))
+    cells = history.unpacked().where(all_present(group_by))
+    daily = cells.groupBy(group_by, history.day_at(F.col("day_index")).alias("day")).agg(F.avg("sales").alias("y"))
     framed = (
         daily.withColumn("cutoff_day", F.explode(F.lit(list(cutoffs))))
         .withColumn("x", F.expr("day - cutoff_day"))

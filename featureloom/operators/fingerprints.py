@@ -151,7 +151,7 @@ def element_statistics(data: DataFrame, array: str | Column, labels: Sequence[st
 
     Grouping by position keeps the plan the same size for three columns as for thousands.
     """
-    cells = data.select(F.posexplode(array).alias("position", "value"))
+    cells = data.select(F.posexplode_outer(array).alias("position", "value"))
     counts = (F.count("*").alias("n_rows"), F.count_if(number("value").isNull()).alias("n_null"))
     figures = cells.groupBy("position").agg(*counts, *statistics("value"))
     named = small_table(data.sparkSession, enumerate(labels), "position int, column_name string")

@@ -18,7 +18,6 @@ from featureloom.functions.columns import Names, all_present, cols, names, numbe
 from featureloom.functions.days import FIRST_DAY, date_of_day, day_columns
 from featureloom.operators.lookup import Lookup, lookup_join
 from featureloom.operators.ordering import number_rows, rank_few
-from featureloom.operators.rolling import Frame, daily_means, with_trends
 from featureloom.session import shuffle_partitions
 from featureloom.sources.workspace import checkpoint
 
@@ -75,16 +74,26 @@ class History:
         """Scan the wide table once, for lines that are read several times."""
         return self.with_lines(checkpoint(self.lines))
 
-    def to_long(self, **from_cells: Column) -> DataFrame:
+    def to_long(self) -> DataFrame:
         """One row per line and day with `day_index` (from 0), `sales` and `date`; null cells stay.
 
-        `from_cells` are further columns that may look at other days through `cells` and `day_index`.
         Lines are spread over the cluster while they are still packed. The result is partitioned and
         sorted by `line_no`, so work along a line needs no further shuffle and later sorts are cheap.
         """
-        lines = self.lines.repartition(shuffle_partitions(self.lines.sparkSession), LINE).sortWithinPartitions(LINE)
+        return self.spread().unpacked()
+
+    def spread(self) -> History:
+        """The lines divided evenly among the tasks, and sorted by `line_no` within each."""
+        n_tasks = shuffle_partitions(self.lines.sparkSession)
+        return self.with_lines(self.lines.repartition(n_tasks, LINE).sortWithinPartitions(LINE))
+
+    def unpacked(self, **from_cells: Column) -> DataFrame:
+        """`to_long` in the tasks where the lines are now.
+
+        `from_cells` are further columns that may look at other days through `cells` and `day_index`.
+        """
         # For the inner form, Spark would build every array a second time to test that it is not empty.
-        cells = lines.select("*", F.posexplode_outer(CELLS).alias("day_index", "sales"))
+        cells = self.lines.select("*", F.posexplode_outer(CELLS).alias("day_index", "sales"))
         dates = date_of_day(self.day_at(F.col("day_index")), self.first_day)
         long = cells.withColumns({"date": dates, **from_cells}).drop(CELLS)
         return long if self.days else long.limit(0)
@@ -159,17 +168,19 @@ def level_means(history: History, levels: Names) -> DataFrame:
     return lookup_join(members, means, ("level", "member")).groupBy(LINE).agg(*per_level)
 
 
-def series_trends(history: History, window: int, name: str, series: str = "id") -> DataFrame:
-    """The daily trend of every series on every day; lines of one series are averaged per day.
+def mean_line_per_series(history: History, series: str = "id") -> History:
+    """One line per series, holding the daily means of all its lines. Null is no series.
 
-    Nearly every series has one line, whose cells are its daily means and never need a shuffle.
-    Only the series with several lines, however many, go through an aggregation.
+    Nearly every series has one line, whose cells are its daily means already. Only the series with
+    several lines, however many, go through an aggregation, which is packed again at one row per day.
     """
     lines = checkpoint(history.select(series).lines.where(all_present(series)))
-    repeated = lines.groupBy(series).agg(F.count("*").alias("_n_lines")).where("_n_lines > 1")
-    lines = lookup_join(lines, repeated, series)
-    single, several = (history.with_lines(lines.where(f"_n_lines IS {it}")).to_long() for it in ("NULL", "NOT NULL"))
-    frames = {name: Frame("sales", window)}
-    along_lines = with_trends(single, frames, LINE, "date")
-    along_means = with_trends(daily_means(several, series, "date", {"sales": "sales"}), frames, series, "date")
-    return along_lines.select(series, "date", name).unionByName(along_means.drop("sales"))
+    per_series = lines.groupBy(series).agg(F.count("*").alias("_n_lines"), F.min(LINE).alias("_merged_into"))
+    lines = lookup_join(lines, per_series.where("_n_lines > 1").drop("_n_lines"), series)
+    single = lines.where("_merged_into IS NULL").select(LINE, series, F.col(CELLS).cast("array<double>"))
+    cells = lines.where("_merged_into IS NOT NULL").select(
+        F.col("_merged_into").alias(LINE), series, F.posexplode(CELLS).alias("day_index", "sales")
+    )
+    means = cells.groupBy(LINE, series, "day_index").agg(F.avg(number("sales")).alias("sales"))
+    in_date_order = F.sort_array(F.collect_list(F.struct("day_index", "sales")))["sales"]
+    return history.with_lines(single.unionByName(means.groupBy(LINE, series).agg(in_date_order.alias(CELLS))))

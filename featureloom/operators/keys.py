@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from featureloom.functions.columns import Names, cols, names
 
@@ -22,7 +23,9 @@ def first_per_key(rows: DataFrame, key: Names, order_by: Names) -> DataFrame:
 
 def _pick(rows: DataFrame, key: tuple, order_by: tuple, extreme: Callable[[Column], Column]) -> DataFrame:
     rest = [name for name in rows.columns if name not in key + order_by]
-    picked = rows.groupBy(cols(key)).agg(extreme(F.struct(*cols(order_by), *cols(rest))).alias("_row"))
+    # These groups are formed by sorting, which is slow if it starts with texts that all begin alike.
+    text_last = sorted(key, key=lambda name: isinstance(rows.schema[name].dataType, StringType))
+    picked = rows.groupBy(cols(text_last)).agg(extreme(F.struct(*cols(order_by), *cols(rest))).alias("_row"))
     return picked.select(*cols(key), "_row.*").select(cols(rows.columns))
 
 

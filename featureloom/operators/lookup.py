@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureloom.functions.columns import Names, all_present, col, cols, names, total
-from featureloom.session import broadcast_limit, shuffle_partitions
+from featureloom.session import broadcast_limit, shuffle_partitions, tasks_for
 from featureloom.sources.workspace import checkpoint_measuring
 
 HOT_KEY_SAMPLE = 0.01
-HASH_TABLE_BYTES_PER_TASK = 64 << 20
+# A hash table cannot spill, and takes about three times the bytes of its rows.
+HASH_TABLE_BYTES_PER_TASK = 16 << 20
 
 # Types whose values a retried task reproduces bit for bit, which a salt must.
 _EXACT_TYPES = (T.IntegralType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -69,22 +70,28 @@ class Lookup:
         if self.size_bytes <= broadcast_limit(spark):
             return left_join(rows, self.table, self.keys, "broadcast")
 
-        n_tasks = shuffle_partitions(spark)
+        n_tasks = tasks_for(spark, self.size_bytes, HASH_TABLE_BYTES_PER_TASK)
         strategy = "shuffle_hash" if self.size_bytes <= n_tasks * HASH_TABLE_BYTES_PER_TASK else "merge"
         if self.row_level:
-            return left_join(rows, self.table, self.keys, strategy)
+            return left_join(rows, self.table, self.keys, strategy, n_tasks)
 
         hot = _hot_keys(rows if keys_like is None else keys_like, self.keys, n_tasks)
         salted = _choose_lane(left_join(rows, hot, self.keys, "broadcast"), self.keys, n_tasks)
         copies = _copy_to_lanes(left_join(self.table, hot, self.keys, "broadcast"))
-        return left_join(salted, copies, (*self.keys, "_lane"), strategy).drop("_lane")
+        return left_join(salted, copies, (*self.keys, "_lane"), strategy, n_tasks).drop("_lane")
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Names, strategy: str) -> DataFrame:
-    """A left equi-join by the hinted strategy that leaves the columns of `rows` in their order."""
+def left_join(rows: DataFrame, table: DataFrame, keys: Names, strategy: str, n_tasks: int | None = None) -> DataFrame:
+    """A left equi-join by the hinted strategy that leaves the columns of `rows` in their order.
+
+    `n_tasks` raises the partitions of the join's shuffle above the session's.
+    """
     aliases = {key: f"_key_{position}" for position, key in enumerate(names(keys))}
     matches = [col(key) == col(alias) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases).hint(strategy), matches, "left").drop(*aliases.values())
+    table = table.withColumnsRenamed(aliases)
+    if n_tasks and n_tasks > shuffle_partitions(rows.sparkSession):
+        table = table.repartition(n_tasks, *aliases.values())
+    return rows.join(table.hint(strategy), matches, "left").drop(*aliases.values())
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:

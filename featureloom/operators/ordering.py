@@ -18,13 +18,15 @@ from pyspark.sql.types import DateType, IntegralType
 
 from featureloom.functions.columns import Names, col, cols, names, quote, total
 from featureloom.operators.lookup import left_join
-from featureloom.session import shuffle_partitions
+from featureloom.session import shuffle_partitions, tasks_for
 from featureloom.sources.tables import small_table
 from featureloom.sources.workspace import checkpoint
 
 BLOCK = "_block"
 
 MIN_BLOCK_ROWS = 4096
+# Larger tables get more blocks of about this size, which are sorted in memory.
+ROWS_PER_BLOCK = 500_000
 # A block holds at least this many times the rows that are copied in front of it.
 MIN_BLOCK_TO_REACH = 4
 
@@ -71,9 +73,9 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
     alone, which allows one row per day, or counted and found no larger than a block.
     """
     partition_by, order_by = names(partition_by), names(order_by)
-    n_tasks = shuffle_partitions(rows.sparkSession)
 
     def block_size(n_rows: int) -> int:
+        n_tasks = tasks_for(rows.sparkSession, n_rows, ROWS_PER_BLOCK)
         return max(ceil(n_rows / n_tasks), MIN_BLOCK_ROWS, MIN_BLOCK_TO_REACH * reach)
 
     def groups_are_small() -> bool:
@@ -93,6 +95,7 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
     own, last = f"int(_position div {size})", f"least(int((_position + {reach}) div {size}), {n_blocks - 1})"
     copied = numbered.withColumn(BLOCK, F.explode(F.expr(f"sequence({own}, {last})")))
     marked = copied.withColumn("_copy", F.expr(f"{BLOCK} != {own}")).drop("_position")
+    n_tasks = max(n_blocks, shuffle_partitions(rows.sparkSession))
     return Blocks(marked.repartitionById(n_tasks, BLOCK), (BLOCK, *partition_by), order_by)
 
 

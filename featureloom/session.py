@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The library does not raise the partitions of a shuffle beyond this, where its blocks would become too small.
+MAX_CHOSEN_TASKS = 32768
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave `master` unset under `spark-submit`."""
@@ -38,6 +42,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """The number of tasks for measured work: the first multiple of the shuffle partitions that is enough for it."""
+    n_tasks = shuffle_partitions(spark)
+    return n_tasks * max(min(ceil(amount / (per_task * n_tasks)), MAX_CHOSEN_TASKS // n_tasks), 1)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

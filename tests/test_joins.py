@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from featureloom import session
+from featureloom.operators import lookup
 from featureloom.operators.asof import asof_join
 from featureloom.operators.keys import first_per_key, last_per_key, unique_per_key
 from featureloom.operators.lookup import Lookup, lookup_join
@@ -31,6 +33,19 @@ def test_a_hot_key_is_spread_when_the_table_cannot_be_broadcast(spark, as_if_lar
     assert max(size for _, size, _ in tasks) < 75_000
 
 
+@pytest.mark.parametrize("row_level", [True, False])
+@pytest.mark.parametrize(("most_tasks", "n_tasks", "join"), [(99, 24, "ShuffledHashJoin"), (16, 16, "SortMergeJoin")])
+def test_a_large_table_gets_more_tasks_and_then_a_join_that_can_spill(
+    spark, as_if_large, monkeypatch, row_level, most_tasks, n_tasks, join
+):
+    monkeypatch.setattr(lookup, "HASH_TABLE_BYTES_PER_TASK", 1000)
+    monkeypatch.setattr(session, "MAX_CHOSEN_TASKS", most_tasks)
+    joined = Lookup.of(spark.range(1000).selectExpr("id", "-id AS v"), "id", row_level).attach(spark.range(2000))
+    assert join in plan_of(joined)
+    assert joined.select(F.spark_partition_id()).distinct().count() == n_tasks
+    assert_rows(joined, [(n, -n if n < 1000 else None) for n in range(2000)])
+
+
 def test_row_level_lookups_are_not_salted(table, as_if_large):
     joined = Lookup.of(table("k int, v int", [(2, 7)]), "k", row_level=True).attach(table("k int", [(2,), (0,)]))
     assert "_lane" not in plan_of(joined)

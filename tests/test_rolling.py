@@ -13,6 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from featureloom import RollingAverage
+from featureloom.operators import ordering
 from featureloom.operators.ordering import in_blocks, number_rows
 from tests.comparing import column, plan_of
 
@@ -115,6 +116,12 @@ def test_a_hot_group_is_spread_evenly_over_tasks(spark):
     assert sizes.agg(F.max("count")).first()[0] == 90_000 // 8 + 99
 
 
+def test_blocks_stay_small_when_the_table_outgrows_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 5000)
+    sizes = in_blocks(spark.range(200_000), (), "id", reach=99).rows.groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.count("*"), F.max("count")).first() == (40, 5099)
+
+
 def test_small_groups_are_not_split(spark):
     assert not in_blocks(spark.range(90_000).selectExpr("id", "id % 1000 AS g"), "g", "id", reach=99).is_split
 
