@@ -7,11 +7,13 @@ from featureloom.operators.history import History
 from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.plans.identity import identify
 from featureloom.plans.prepare import prepare_sales, prepared_table
+from featureloom.plans.preview import preview_run
 from featureloom.plans.retail import run_retail_features
 from featureloom.plans.runner import FeatureRun, run_features
 from featureloom.registry.store import FeatureRegistry, UnreadableFeatureError
 from featureloom.session import build_session
 from featureloom.sources.retail import CsvSources, ParquetSources
+from featureloom.sources.tables import StoredTable
 from featureloom.sources.workspace import stage
 
 __all__ = [
@@ -29,6 +31,7 @@ __all__ = [
     "RollingAverage",
     "SeriesFunction",
     "SharedPassFeature",
+    "StoredTable",
     "UnreadableFeatureError",
     "build_session",
     "fingerprint",
@@ -36,6 +39,7 @@ __all__ = [
     "on_arrays",
     "prepare_sales",
     "prepared_table",
+    "preview_run",
     "profile",
     "run_features",
     "run_retail_features",

@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import features, housekeeping, ingestion, modelling, preparation, profiling, reuse, streams
 from featureloom.plans.retail import run_retail_features
@@ -33,6 +33,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     parser = argparse.ArgumentParser(prog="featureloom", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="describe the ready-made jobs").set_defaults(command=_list)
@@ -57,6 +60,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, dict(options.conf))
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -64,7 +78,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _retail(options: argparse.Namespace) -> None:
     sources = SOURCE_FORMATS[options.format](options.history, options.calendar, options.prices)
-    run = run_retail_features(build_session(options.master), sources, options.output, options.day_ratio, options.items)
+    run = run_retail_features(_session(options), sources, options.output, options.day_ratio, options.items)
     run.log.drop("run_id").show(truncate=False)
     run.time_by_method.show()
 
@@ -74,7 +88,7 @@ def _run(options: argparse.Namespace) -> None:
     keywords = {"output": options.output} if options.output else {}
     if keywords and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} keeps no tables; use --result to write what it returns")
-    result = job(build_session(options.master), options.data_dir, **keywords)
+    result = job(_session(options), options.data_dir, **keywords)
     if options.result:
         write_table(result, options.result)
     else:

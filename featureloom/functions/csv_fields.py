@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def spelled_as(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def unless_missing(field: Column) -> Column:
+def unless_missing(field: Column, tokens: Collection[str] = MISSING_TOKENS) -> Column:
     """The field, or null if it is one of the missing tokens."""
-    return F.when(~field.isin(*MISSING_TOKENS), field)
+    return F.when(~field.isin(*tokens), field)
 
 
 def split_fields(line: Column) -> Column:

@@ -29,6 +29,7 @@ from featureloom.operators.reports import (
 from featureloom.operators.upsert import ACTION
 from featureloom.plans.backfill import backfill
 from featureloom.plans.identity import identity_table
+from featureloom.plans.preview import preview_run
 from featureloom.plans.retail import RETAIL_FEATURES, run_retail_features
 from featureloom.plans.runner import run_features
 from featureloom.registry.store import LOADED, FeatureRegistry
@@ -41,6 +42,7 @@ from featureloom.sources.workspace import stage
 ITEM_AVERAGE = GroupAverage("item_id", "sales")
 STORE_AVERAGE = GroupAverage("store_id", "sales")
 DEPT_AVERAGE = GroupAverage("dept_id", "sales")
+PROMO_SHARE = GroupAverage("store_id", "on_promo")
 
 
 def retail_features_end_to_end(
@@ -111,17 +113,30 @@ def features_forced_refresh(spark: SparkSession, data_dir: str, output: str | No
 def features_recompute_changed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run two features before and after corrections; only one whose inputs changed is calculated again."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
-    features = {"sales_method": ITEM_AVERAGE, "promo_method": GroupAverage("store_id", "on_promo")}
+    features = {"sales_method": ITEM_AVERAGE, "promo_method": PROMO_SHARE}
     columns = ("item_id", "store_id", "sales", "on_promo")
-    deliveries = inputs.deliveries(spark, data_dir)
-    snapshots = [pick(deliveries, *columns).drop(*ARRIVAL_ORDER) for pick in (original_figures, current_figures)]
-    original, corrected = concurrently(spark, [partial(stage, snapshot, "figures") for snapshot in snapshots])
+    original, corrected = _before_and_after_corrections(spark, data_dir, columns)
     run_features(original, list(features.values()), registry, FIGURE_KEY)
     run = run_features(corrected, list(features.values()), registry, FIGURE_KEY)
     methods = {name: F.lit(run.step(feature).method) for name, feature in features.items()}
     return run.data.drop(*columns).withColumns(methods)
 
 
+def features_run_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Show what a longer list would calculate after corrections, and which inputs are to blame, without running it."""
+    registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
+    columns = ("item_id", "store_id", "dept_id", "sales", "on_promo")
+    original, corrected = _before_and_after_corrections(spark, data_dir, columns)
+    run_features(original, [ITEM_AVERAGE, PROMO_SHARE], registry, FIGURE_KEY)
+    return preview_run(corrected, [ITEM_AVERAGE, PROMO_SHARE, DEPT_AVERAGE], registry, FIGURE_KEY)
+
+
+def _before_and_after_corrections(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> list[DataFrame]:
+    deliveries = inputs.deliveries(spark, data_dir)
+    snapshots = [pick(deliveries, *columns).drop(*ARRIVAL_ORDER) for pick in (original_figures, current_figures)]
+    return concurrently(spark, [partial(stage, snapshot, "figures") for snapshot in snapshots])
+
+
 def features_incremental_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each series' four-weekly average as of the snapshot time, then update it with what arrived since."""
     table = VersionedTable(spark, inputs.output_folder(spark, output, "rolling"), by_period("date", "quarter"))

@@ -15,6 +15,9 @@ from featureloom.jobs.shared_sql import (
 
 _FOUR_WEEKS = rolling_mean("sales", 28, "PARTITION BY id ORDER BY date")
 
+_ORIGINAL_FIGURES = """(
+  SELECT * FROM daily_sales QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY received_at, report_id) = 1)"""
+
 RETAIL_FEATURES = f"""
 WITH prepared AS MATERIALIZED (SELECT * FROM {PREPARED})
 SELECT line_no, id, item_id, store_id, date, sales, sell_price_per_week,
@@ -44,8 +47,7 @@ FROM (SELECT store_id, avg(sales) AS mean FROM {REPORTS} WHERE store_id IS NOT N
 """
 
 FEATURES_AFTER_CORRECTIONS = f"""
-WITH original AS (
-  SELECT * FROM daily_sales QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY received_at, report_id) = 1),
+WITH original AS {_ORIGINAL_FIGURES},
 compared AS (
   SELECT b.*, a.item_id IS DISTINCT FROM b.item_id OR a.sales IS DISTINCT FROM b.sales AS sales_changed,
          a.store_id IS DISTINCT FROM b.store_id OR a.on_promo IS DISTINCT FROM b.on_promo AS promo_changed
@@ -57,6 +59,26 @@ SELECT id, date, {group_mean("item_id", "sales")} AS group_avg_item_id_sales,
 FROM compared
 """
 
+RUN_PREVIEW = f"""
+WITH cells AS (
+  SELECT id, date, side, unnest(['item_id', 'sales', 'store_id', 'on_promo']) AS input,
+         unnest([item_id, sales::TEXT, store_id, on_promo::TEXT]) AS value
+  FROM (SELECT *, -1 AS side FROM {_ORIGINAL_FIGURES} UNION ALL SELECT *, 1 FROM {FIGURES})),
+inputs(place, feature_name, position, input) AS (
+  VALUES (1, 'group_avg_item_id_sales', 1, 'item_id'), (1, 'group_avg_item_id_sales', 2, 'sales'),
+         (2, 'group_avg_store_id_on_promo', 1, 'store_id'), (2, 'group_avg_store_id_on_promo', 2, 'on_promo')),
+compared AS (
+  SELECT *, input IN (SELECT input FROM cells GROUP BY input, value HAVING sum(side) != 0) AS recounted,
+         input IN (SELECT input FROM cells GROUP BY input, value, id, date HAVING sum(side) != 0) AS differs
+  FROM inputs)
+SELECT place, feature_name, if(bool_or(differs), 'calculated', 'loaded') AS method,
+       CASE WHEN bool_or(recounted) THEN 'other_values' WHEN bool_or(differs) THEN 'other_rows'
+            ELSE 'unchanged' END AS reason,
+       string_agg(input, ',' ORDER BY position) FILTER (recounted) AS changed_inputs
+FROM compared GROUP BY place, feature_name
+UNION ALL SELECT 3, 'group_avg_dept_id_sales', 'calculated', 'new', NULL
+"""
+
 UPDATED_ROLLING_AVERAGE = f"""
 SELECT id, date, now.mean AS rolling_avg_w28_sales,
        CASE WHEN known IS NULL THEN 'inserted' WHEN now.mean IS DISTINCT FROM earlier.mean THEN 'updated'

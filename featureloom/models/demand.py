@@ -19,7 +19,8 @@ from featureloom.functions.columns import finite, total
 from featureloom.operators.enrich import PRICE, enrich_history
 from featureloom.operators.history import CELLS, LINE, History
 from featureloom.operators.lookup import lookup_join
-from featureloom.sources.workspace import stage
+from featureloom.sources.tables import StoredTable, write_table
+from featureloom.sources.workspace import new_folder, stage
 
 HORIZON = 28
 WEEKS_PER_PERIOD = HORIZON // 7
@@ -57,7 +58,7 @@ class Demand:
 
     days: DataFrame
     shape: Shape
-    weeks: DataFrame
+    weeks: StoredTable
 
     @classmethod
     def of(cls, history: History, calendar: DataFrame, prices: DataFrame, last_training_day: int) -> Demand:
@@ -69,7 +70,9 @@ class Demand:
         training = days.where("period < 0")
         shape = _fit_shape(training)
         weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)
-        return cls(days, shape, stage(weeks, "demand-weeks"))
+        path = new_folder(weeks.sparkSession, "demand-weeks")
+        write_table(weeks, path)
+        return cls(days, shape, StoredTable(weeks.sparkSession, path))
 
 
 def _plausible_limit(history: History, last_training_day: int) -> Column:

@@ -53,4 +53,4 @@ def search_signals(
             break
         selected.append(winner)
         candidates = [*candidates, *winner.neighbours()]
-    return small_table(demand.weeks.sparkSession, trials, _TRIALS)
+    return small_table(registry.spark, trials, _TRIALS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureloom.functions.columns import Names, col, cols, names, number, quote, require_columns
-from featureloom.functions.digests import digest, value_hash
+from featureloom.functions.digests import digest, feature_key, value_hash
 from featureloom.functions.statistics import STATISTICS, reported, statistics
 from featureloom.operators.lookup import left_join
-from featureloom.sources.tables import small_table, write_table
+from featureloom.sources import filesystem
+from featureloom.sources.tables import StoredTable, rows_of, small_table, write_table
 from featureloom.sources.workspace import new_folder
 
 NUMERIC, STRING, DATETIME = "numeric", "string", "datetime"
@@ -28,6 +30,9 @@ _KINDS = {
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Among digests, the tuple of no columns stands for the number of rows.
+_ROW_COUNT = ()
+
 
 def column_kinds(data: DataFrame, columns: Names) -> dict[str, str]:
     """Each column's kind, read from the schema. Raises TypeError for a type that has no fingerprint."""
@@ -55,27 +60,55 @@ class Fingerprints:
     combinations: dict[tuple[str, ...], str]
 
 
-def fingerprint(data: DataFrame, columns: Names, combinations: Sequence[tuple[str, ...]] = ()) -> Fingerprints:
-    """Fingerprint columns and tuples of columns in one scan that shuffles one row per task."""
-    return _fingerprint_with(data, column_kinds(data, columns), combinations, {})[0]
+def fingerprint(
+    data: DataFrame | StoredTable, columns: Names, combinations: Sequence[tuple[str, ...]] = ()
+) -> Fingerprints:
+    """Fingerprint columns and tuples of columns in one scan that shuffles one row per task.
 
+    A stored table is scanned only for what no earlier call has asked of it.
+    """
+    rows = rows_of(data)
+    kinds = column_kinds(rows, columns)
+    wanted = [_ROW_COUNT, *((name,) for name in kinds), *combinations]
+    digests = _kept_digests(data, wanted) if isinstance(data, StoredTable) else _take_digests(rows, wanted)[0]
+    return Fingerprints(
+        digests[_ROW_COUNT], _texts(rows, kinds, digests), {together: digests[together] for together in combinations}
+    )
 
-def _fingerprint_with(
-    data: DataFrame, kinds: dict[str, str], combinations: Sequence[tuple[str, ...]], extras: dict[str, Column]
-) -> tuple[Fingerprints, dict]:
-    hash_of = {name: f"_hash_{place}" for place, name in enumerate(dict.fromkeys(chain(kinds, *combinations)))}
-    wanted = dict.fromkeys([*((name,) for name in kinds), *combinations])
+
+def _take_digests(data: DataFrame, wanted: Sequence[tuple[str, ...]], *extras: Column) -> tuple[dict, list]:
+    """The digest of each tuple of columns, and the values of further aggregates taken in the same scan."""
+    wanted = list(dict.fromkeys(together for together in wanted if together != _ROW_COUNT))
+    hash_of = {name: f"_hash_{place}" for place, name in enumerate(dict.fromkeys(chain(*wanted)))}
     joint = {f"_joint_{place}": F.xxhash64(*map(hash_of.get, together)) for place, together in enumerate(wanted)}
     hashed = data.withColumns({alias: value_hash(name) for name, alias in hash_of.items()}).withColumns(joint)
-    n_rows, *results = hashed.agg(F.count("*"), *map(digest, joint), *extras.values()).first()
-    digests = dict(zip(wanted, results))
+    n_rows, *results = hashed.agg(F.count("*"), *map(digest, joint), *extras).first()
+    return {_ROW_COUNT: n_rows} | dict(zip(wanted, results)), results[len(wanted) :]
+
+
+def _kept_digests(table: StoredTable, wanted: Sequence[tuple[str, ...]]) -> dict:
+    spark = table.rows.sparkSession
+    paths = {together: f"{table.digest_folder}/{feature_key(json.dumps(together))}.json" for together in wanted}
+    kept = {
+        together: json.loads(filesystem.read_text(spark, path))
+        for together, path in paths.items()
+        if filesystem.exists(spark, path)
+    }
+    missing = [together for together in paths if together not in kept]
+    taken = _take_digests(table.rows, missing)[0] if missing else {}
+    for together in missing:
+        # A run at the same time may have been first, with the same digest.
+        with suppress(FileExistsError):
+            filesystem.publish_text(spark, paths[together], json.dumps(taken[together]))
+    return kept | taken
+
+
+def _texts(data: DataFrame, kinds: dict[str, str], digests: dict) -> dict[str, str]:
     types = dict(data.dtypes)
-    texts = {
-        name: json.dumps({"kind": kind, "n_rows": n_rows, "type": types[name], "values": digests[(name,)]})
+    return {
+        name: json.dumps({"kind": kind, "n_rows": digests[_ROW_COUNT], "type": types[name], "values": digests[(name,)]})
         for name, kind in kinds.items()
     }
-    fingerprints = Fingerprints(n_rows, texts, {combination: digests[combination] for combination in combinations})
-    return fingerprints, dict(zip(extras, results[len(wanted) :]))
 
 
 @dataclass(frozen=True)
@@ -113,11 +146,12 @@ def profile(data: DataFrame, columns: Names, counts_path: str | None = None) ->
     spark = data.sparkSession
     kinds = column_kinds(data, columns)
     described = {name: F.struct(*statistics(name)) for name, kind in kinds.items() if kind == NUMERIC}
-    prints, figures = _fingerprint_with(data, kinds, (), described)
-    no_figures = (None,) * len(STATISTICS)
+    digests, results = _take_digests(data, [(name,) for name in kinds], *described.values())
+    figures = dict.fromkeys(kinds, (None,) * len(STATISTICS)) | dict(zip(described, results))
+    texts = _texts(data, kinds, digests)
     basics = small_table(
         spark,
-        ((name, kinds[name], prints.n_rows, *figures.get(name, no_figures), prints.columns[name]) for name in kinds),
+        ((name, kinds[name], digests[_ROW_COUNT], *figures[name], texts[name]) for name in kinds),
         "column_name string, kind string, n_rows bigint, mean double, max double, min double, std double,"
         " fingerprint string",
     )

@@ -16,7 +16,7 @@ from featureloom.functions.columns import Names, names, require_columns
 from featureloom.functions.digests import feature_key
 from featureloom.operators.features import Feature
 from featureloom.operators.fingerprints import fingerprint
-from featureloom.sources.tables import small_table
+from featureloom.sources.tables import StoredTable, rows_of, small_table
 
 
 @dataclass(frozen=True)
@@ -41,21 +41,21 @@ class _Reads:
     raw_columns: tuple[str, ...]
 
 
-def identify(data: DataFrame, features: Sequence[Feature], row_key: Names = ()) -> list[Identity]:
-    """Identify a list of features on `data` in one scan of the columns they read.
+def identify(data: DataFrame | StoredTable, features: Sequence[Feature], row_key: Names = ()) -> list[Identity]:
+    """Identify a list of features on `data` in at most one scan of the columns they read.
 
     An input that an earlier feature produces is identified by that feature's key. With a `row_key`,
     values are tied to their rows, so moving one to another row always makes a new feature.
     Raises ValueError, before any data is read, for an input that is not there when its reader runs.
     """
-    row_key = names(row_key)
-    require_columns(data.columns, row_key, "the table")
-    reads = _resolve(data.columns, features)
-    rows_of = [tuple(sorted({*row_key, *read.raw_columns})) for read in reads]
-    prints = fingerprint(data, sorted({name for read in reads for name in read.raw_columns}), rows_of)
+    row_key, columns = names(row_key), rows_of(data).columns
+    require_columns(columns, row_key, "the table")
+    reads = _resolve(columns, features)
+    tied = [tuple(sorted({*row_key, *read.raw_columns})) for read in reads]
+    prints = fingerprint(data, sorted({name for read in reads for name in read.raw_columns}), tied)
 
     identities: list[Identity] = []
-    for feature, read, rows in zip(features, reads, rows_of):
+    for feature, read, rows in zip(features, reads, tied):
         derived = {name: identities[place].key for name, place in read.producers.items()}
         together = {"columns": rows, "digest": prints.combinations[rows]}
         identifier = feature.identifier(prints.columns | derived, n_rows=prints.n_rows, rows=together)

@@ -16,7 +16,7 @@ from featureloom.operators.lookup import Lookup
 from featureloom.plans.identity import Identity, identify
 from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
 from featureloom.session import concurrently
-from featureloom.sources.tables import small_table
+from featureloom.sources.tables import StoredTable, rows_of, small_table
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class FeatureRun:
 
 
 def run_features(
-    data: DataFrame,
+    data: DataFrame | StoredTable,
     features: Sequence[Feature],
     registry: FeatureRegistry,
     row_key: Names = (),
@@ -81,24 +81,12 @@ def run_features(
     """Provide every feature of a list for `data`. A feature may read the output of an earlier one.
 
     `data` is read several times and must stay the same; stage it if it is expensive to derive.
+    A stored table is not read at all if it was run with the same features before.
     With `force`, registered features are calculated again and saved as their newest copy. With
     `verify`, loaded features are read through once, so that damage shows here rather than in a later
     action and the logged time covers the read. Up to `at_once` independent passes run side by side.
     """
-    identities = identify(data, features, row_key)
-    return run_identified(data, identities, registry, force=force, verify=verify, at_once=at_once)
-
-
-def run_identified(
-    data: DataFrame,
-    identities: Sequence[Identity],
-    registry: FeatureRegistry,
-    *,
-    force: bool = False,
-    verify: bool = False,
-    at_once: int = 4,
-) -> FeatureRun:
-    """`run_features` for a list that `identify` has already seen on this very data."""
+    rows, identities = rows_of(data), identify(data, features, row_key)
     registered = {} if force else registry.find(identity.identifier for identity in identities)
     steps: dict[int, Step] = {}
 
@@ -108,7 +96,7 @@ def run_identified(
         entry = registered.get(members[0].identifier)
         method = LOADED if entry else CALCULATED
         if entry is None:
-            entry = _calculate(_attach(data, [steps[place] for place in members[0].ancestors]), members, registry)
+            entry = _calculate(_attach(rows, [steps[place] for place in members[0].ancestors]), members, registry)
         table = registry.read(entry)
         if verify and method == LOADED:
             table.write.format("noop").mode("append").save()
@@ -116,8 +104,8 @@ def run_identified(
         steps.update({place: Step(identities[place], method, entry, table, seconds) for place in places})
 
     for wave in _waves(identities, registered):
-        concurrently(data.sparkSession, [partial(provide, places) for places in wave], at_once)
-    return FeatureRun(data, tuple(steps[place] for place in range(len(identities))))
+        concurrently(rows.sparkSession, [partial(provide, places) for places in wave], at_once)
+    return FeatureRun(rows, tuple(steps[place] for place in range(len(identities))))
 
 
 def _waves(identities: Sequence[Identity], registered: dict[str, Entry]) -> list[list[list[int]]]:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import col, require_columns
-from featureloom.functions.csv_fields import unless_missing
+from featureloom.functions.csv_fields import MISSING_TOKENS, unless_missing
 from featureloom.operators.ordering import number_rows
 from featureloom.sources.workspace import checkpoint
 
@@ -41,11 +41,11 @@ def read_text_columns(spark: SparkSession, path: str, multiline: bool = False) -
     return spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST", multiLine=multiline).csv(path)
 
 
-def typed(text: DataFrame, types: Mapping[str, str], what: str) -> DataFrame:
-    """Turn missing tokens into null in all text columns, and cast the required columns to their `types`."""
+def typed(text: DataFrame, types: Mapping[str, str], what: str, missing: Collection[str] = MISSING_TOKENS) -> DataFrame:
+    """Turn `missing` tokens into null in all text columns, and cast the required columns to their `types`."""
     require_columns(text.columns, types, what)
-    fields = [name for name, kind in text.dtypes if kind == "string"]
-    return text.withColumns({name: unless_missing(col(name)).cast(types.get(name, "string")) for name in fields})
+    fields = {name: unless_missing(col(name), missing) for name, kind in text.dtypes if kind == "string"}
+    return text.withColumns({name: field.cast(types.get(name, "string")) for name, field in fields.items()})
 
 
 def with_numbers_inferred(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -45,7 +45,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+        raise FileExistsError(target) if system.exists(destination) else OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

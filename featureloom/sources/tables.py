@@ -6,9 +6,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom.functions.digests import digest
+
 COMPLETE_MARKER = "_SUCCESS"
 
 _WRITE_OPTIONS = {
@@ -18,6 +21,30 @@ _WRITE_OPTIONS = {
 }
 
 
+class StoredTable:
+    """A Parquet folder whose fingerprints are taken once, and kept in it for as long as its files stay the same.
+
+    `rows` and `digest_folder` both belong to the files that the folder holds when it is opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self.digest_folder = f"{path}/_digests/{stamp_of_files(spark, [path])}"
+        self.rows = spark.read.parquet(path)
+
+
+def rows_of(data: DataFrame | StoredTable) -> DataFrame:
+    """The rows of a table, stored or not."""
+    return data.rows if isinstance(data, StoredTable) else data
+
+
+def stamp_of_files(spark: SparkSession, paths: Sequence[str], settings: str = "") -> str:
+    """Text that changes with `settings` and with the name, size or modification time of any data file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    hashed = files.select(F.xxhash64("path", "length", "modificationTime", F.lit(settings)).alias("hash"))
+    return hashed.agg(digest("hash")).first()[0]
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
     return f"{folder}/{name}.parquet"

@@ -24,3 +24,12 @@ def test_retail_reports_both_methods(spark, small_dir, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert printed.count("calculated") == printed.count("loaded") == 5
     assert (tmp_path / "prepared/sales_days_0.02_items_2").is_dir()
+
+
+def test_settings_reach_the_session(spark, odd_dir, setting, capsys):
+    setting("spark.sql.shuffle.partitions", "8")
+    main(["--conf", "spark.sql.shuffle.partitions=3", "run", "run_time_by_method", odd_dir])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    with pytest.raises(SystemExit):
+        main(["--conf", "spark.sql.shuffle.partitions", "list"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err

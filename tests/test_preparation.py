@@ -121,6 +121,13 @@ def test_ids_and_first_day_are_settings_and_other_columns_pass_through(spark, so
     assert_rows(rows, [(date(2020, 1, 2), "007", 0.5), (date(2020, 1, 5), "007", None)])
 
 
+def test_the_missing_tokens_are_a_setting(spark, sources):
+    history = HISTORY.replace("CA,3,4,7", "NA,3,#N/A,7")
+    files = sources(history, CALENDAR.replace("calm", "-"), PRICES.replace("2.5", "-"), missing_tokens=("#N/A", "-"))
+    rows = prepare_sales(spark, files).where("state_id = 'NA'").select("sales", "remark", "sell_price_per_week")
+    assert_rows(rows, [(3, "NA", 2.0), (None, None, 2.0), (7, "7", None), (4, None, None)])
+
+
 @pytest.mark.parametrize(
     ("files", "error", "message"),
     [

@@ -16,8 +16,10 @@ from featureloom import (
     FeatureRegistry,
     GroupAverage,
     RollingAverage,
+    StoredTable,
     UnreadableFeatureError,
     identify,
+    preview_run,
     run_features,
 )
 from featureloom.registry.catalog import catalog
@@ -188,3 +190,36 @@ def test_catalog_lists_what_was_tried(registry, data):
     tried = catalog(registry).selectExpr("feature_name", "kind", "inputs", "parameters['window']", "input_rows")
     expected = [(ROLLING.name, "rolling_avg", ["x", "k"], "2", 4), (MEAN.name, "group_avg", ["g", "x"], None, 4)]
     assert_rows(tried, expected)
+
+
+def test_a_stored_table_is_scanned_once_and_again_only_when_its_files_change(spark, table, registry, tmp_path, data):
+    path = str(tmp_path / "stored")
+    data.write.parquet(path)
+    assert key_of(StoredTable(spark, path), MEAN) == key_of(data, MEAN)
+    assert methods(run_features(StoredTable(spark, path), [MEAN, ROLLING], registry, "k")) == ["calculated"] * 2
+
+    unreadable = StoredTable(spark, path)
+    unreadable.rows = unreadable.rows.where(F.raise_error(F.lit("scanned")).isNull())
+    assert methods(run_features(unreadable, [ROLLING, MEAN], registry, "k")) == ["loaded"] * 2
+    with pytest.raises(PySparkException, match="scanned"):
+        key_of(unreadable, GroupAverage("note", "x"))
+
+    table(SCHEMA, [(5, "b", 8, "t")]).write.mode("append").parquet(path)
+    run = run_features(StoredTable(spark, path), [MEAN], registry, "k")
+    assert methods(run) == ["calculated"] and column(run.data, MEAN.name, "k") == [1.5, 1.5, 5, 5, 5]
+
+
+def test_a_preview_says_why_each_feature_would_be_calculated(registry, tmp_path, data):
+    by_note, counting = GroupAverage("note", "x"), RollingAverage("k", 2, "k")
+    registry.save("not JSON", data)
+    run_features(data.withColumn("x", -F.col("x")), [by_note], registry, "k")
+    run_features(data, [MEAN, by_note, counting, Formula("y", "x + 1")], registry, "k")
+    before = snapshot_of(tmp_path)
+
+    altered = data.withColumns({"x": 5 - F.col("x"), "note": F.upper("note")})
+    features = [counting, ROLLING, Formula("y", "x + 2"), by_note, MEAN]
+    preview = preview_run(altered, features, registry, "k")
+    assert snapshot_of(tmp_path) == before
+    assert methods(run_features(altered, features, registry, "k")) == column(preview, "method", "place")
+    assert column(preview, "reason", "place") == ["unchanged", "new", "redefined", "other_values", "other_rows"]
+    assert column(preview, "changed_inputs", "place") == [None, None, None, "note", None]
