@@ -1,7 +1,14 @@
 """Build time-series features on Spark, save them under the identity of their inputs, and reuse them."""
 
 from featureloom.operators.custom import FrameFunction, SeriesFunction, on_arrays
-from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage, SharedPassFeature
+from featureloom.operators.features import (
+    DailyTrend,
+    Feature,
+    GroupAverage,
+    RollingAverage,
+    SharedPassFeature,
+    add_features,
+)
 from featureloom.operators.fingerprints import fingerprint, profile
 from featureloom.operators.history import History
 from featureloom.operators.lagged import GroupAverageToDate, Previous
@@ -14,7 +21,7 @@ from featureloom.registry.store import FeatureRegistry, UnreadableFeatureError
 from featureloom.session import build_session
 from featureloom.sources.retail import CsvSources, ParquetSources
 from featureloom.sources.tables import StoredTable
-from featureloom.sources.workspace import stage
+from featureloom.sources.workspace import stage, store
 
 __all__ = [
     "CsvSources",
@@ -33,6 +40,7 @@ __all__ = [
     "SharedPassFeature",
     "StoredTable",
     "UnreadableFeatureError",
+    "add_features",
     "build_session",
     "fingerprint",
     "identify",
@@ -44,4 +52,5 @@ __all__ = [
     "run_features",
     "run_retail_features",
     "stage",
+    "store",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import once, snap_to_zero
 from featureloom.jobs import inputs
 from featureloom.operators.custom import FrameFunction, apply_per_series
-from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
+from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage, add_features
 from featureloom.operators.history import ID_COLUMNS, LINE, level_means, mean_line_per_series
 from featureloom.operators.line_frames import with_line_means, with_line_trend
 from featureloom.operators.lookup import lookup_join
@@ -34,7 +34,7 @@ def rolling_average_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_average_by_store(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
     """Add the mean revenue of each store's last reports, however unevenly reports fall on stores."""
     feature = RollingAverage("revenue", window, SALES_ORDER, partition_by="store_id")
-    averaged = feature(inputs.reports(spark, data_dir, *feature.inputs))
+    averaged = feature(inputs.reports(spark, data_dir, *feature.inputs).rows)
     return averaged.select(REPORT, "store_id", snap_to_zero(feature.name).alias(feature.name))
 
 
@@ -52,17 +52,15 @@ def group_average_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_average_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add mean revenue by weekday and by calendar event to each report. Most reports have no event."""
     groups = ("weekday", "event_name")
-    reports = inputs.reports(spark, data_dir, "date", "revenue")
+    reports = inputs.reports(spark, data_dir, "date", "revenue").rows
     rows = lookup_join(reports, inputs.calendar(spark, data_dir).select("date", *groups), "date")
-    for group in groups:
-        rows = rows.transform(GroupAverage(group, "revenue"))
-    return rows.drop("date", "revenue")
+    return add_features(rows, [GroupAverage(group, "revenue") for group in groups]).drop("date", "revenue")
 
 
 def daily_trend_by_store(spark: SparkSession, data_dir: str, window: int = 30) -> DataFrame:
     """Add the recent trend of each store's mean daily sales to every report."""
     feature = DailyTrend("store_id", "date", "sales", window)
-    return feature(inputs.reports(spark, data_dir, *feature.inputs)).drop("sales")
+    return feature(inputs.reports(spark, data_dir, *feature.inputs).rows).drop("sales")
 
 
 def daily_trend_by_series(spark: SparkSession, data_dir: str, window: int = 30) -> DataFrame:
@@ -75,12 +73,9 @@ def daily_trend_by_series(spark: SparkSession, data_dir: str, window: int = 30)
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each user's mean value and each event type's daily trend to a table of timestamped events."""
     events = read_table(spark, data_dir, "events")
-    return (
-        events.select("event_id", "user_id", "event_type", F.col("ts").cast("date").alias("date"), "value")
-        .transform(GroupAverage("user_id", "value"))
-        .transform(DailyTrend("event_type", "date", "value", 30))
-        .drop("value")
-    )
+    dated = events.select("event_id", "user_id", "event_type", F.col("ts").cast("date").alias("date"), "value")
+    features = [GroupAverage("user_id", "value"), DailyTrend("event_type", "date", "value", 30)]
+    return add_features(dated, features).drop("value")
 
 
 def median_step(frame: Column) -> Column:
@@ -115,9 +110,8 @@ def latest_feature_snapshot(spark: SparkSession, data_dir: str, output: str | No
     rolling = RollingAverage("sales", 28, order_by="date", partition_by="id")
     # Spark applies a limit on a row number in each task, so only the last frame of a series is shuffled.
     aged = figures.withColumn("age", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("date"))))
-    snapshot = rolling(aged.where(F.col("age") <= rolling.window)).where("age = 1").drop("age", "sales")
-    for feature in (GroupAverage("item_id", "sales"), DailyTrend("store_id", "date", "sales", 30)):
-        snapshot = lookup_join(snapshot, feature.calculate(figures), feature.grain)
+    newest = rolling(aged.where(F.col("age") <= rolling.window)).where("age = 1").drop("age", "sales")
+    of_groups = [GroupAverage("item_id", "sales"), DailyTrend("store_id", "date", "sales", 30)]
     published = VersionedTable(spark, inputs.output_folder(spark, output, "snapshot"))
-    published.replace(snapshot)
+    published.replace(add_features(figures, of_groups, to=newest))
     return published.read()

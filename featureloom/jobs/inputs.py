@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.operators.history import History
 from featureloom.operators.reports import each_report_once
-from featureloom.sources.tables import read_table
-from featureloom.sources.workspace import new_folder, stage
+from featureloom.sources.tables import StoredTable, read_table
+from featureloom.sources.workspace import new_folder, store
 
 # The jobs that compare two snapshots take the older one at this time.
 SNAPSHOT_TIME = datetime(2016, 11, 1)
@@ -26,9 +26,9 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_sales")
 
 
-def reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """`report_id` and the named columns of each daily report once, staged for jobs that read them repeatedly."""
-    return stage(each_report_once(deliveries(spark, data_dir), *columns), "reports")
+def reports(spark: SparkSession, data_dir: str, *columns: str) -> StoredTable:
+    """`report_id` and the named columns of each daily report once, stored for jobs that read them repeatedly."""
+    return store(each_report_once(deliveries(spark, data_dir), *columns), "reports")
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from featureloom.session import concurrently
 from featureloom.sources.retail import ParquetSources
 from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable, by_period
-from featureloom.sources.workspace import stage
+from featureloom.sources.workspace import stage, store
 
 ITEM_AVERAGE = GroupAverage("item_id", "sales")
 STORE_AVERAGE = GroupAverage("store_id", "sales")
@@ -73,7 +73,7 @@ def feature_save_and_load(spark: SparkSession, data_dir: str, output: str | None
     feature = RollingAverage("sales", 1000, SALES_ORDER)
     reports = inputs.reports(spark, data_dir, "date", "sales")
     run_features(reports, [feature], FeatureRegistry(spark, folder), REPORT)
-    reordered = reports.sortWithinPartitions(F.xxhash64(REPORT))
+    reordered = reports.rows.sortWithinPartitions(F.xxhash64(REPORT))
     run = run_features(reordered, [feature], FeatureRegistry(spark, folder), REPORT)
     return run.data.select(REPORT, "sales", feature.name, F.lit(run.step(feature).method).alias("method"))
 
@@ -216,7 +216,7 @@ class RelativePrice(Feature):
 def custom_feature_process(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a user-defined feature twice: it is identified, saved and loaded like the built-in ones."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
-    prices = stage(inputs.prices(spark, data_dir).distinct(), "prices")
+    prices = store(inputs.prices(spark, data_dir).distinct(), "prices")
     feature = RelativePrice()
     run_features(prices, [feature], registry, PRICE_KEY)
     run = run_features(prices, [feature], registry, PRICE_KEY)

@@ -19,8 +19,8 @@ from featureloom.functions.columns import finite, total
 from featureloom.operators.enrich import PRICE, enrich_history
 from featureloom.operators.history import CELLS, LINE, History
 from featureloom.operators.lookup import lookup_join
-from featureloom.sources.tables import StoredTable, write_table
-from featureloom.sources.workspace import new_folder, stage
+from featureloom.sources.tables import StoredTable
+from featureloom.sources.workspace import stage, store
 
 HORIZON = 28
 WEEKS_PER_PERIOD = HORIZON // 7
@@ -70,9 +70,7 @@ class Demand:
         training = days.where("period < 0")
         shape = _fit_shape(training)
         weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)
-        path = new_folder(weeks.sparkSession, "demand-weeks")
-        write_table(weeks, path)
-        return cls(days, shape, StoredTable(weeks.sparkSession, path))
+        return cls(days, shape, store(weeks, "demand-weeks"))
 
 
 def _plausible_limit(history: History, last_training_day: int) -> Column:

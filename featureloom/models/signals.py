@@ -70,7 +70,7 @@ class Level(Signal):
             f.name: F.coalesce(F.try_divide(f"units_{f.weeks}", f"exposure_{f.weeks}"), lifetime, F.lit(0.0))
             for f in features
         }
-        rolled = with_rolling_means(data, frames, order_by="date", partition_by=LINE)
+        rolled = with_rolling_means(data, frames, order_by="date", partition_by=LINE, keep_strays=False)
         return rolled.withColumns(levels).where(ENDS_PERIOD).select(*cls.grain, *levels)
 
 
@@ -113,7 +113,7 @@ class _GroupSignal(Signal):
         weekly = daily_means(data, group_by, "date", {name: name for name in ("weeks_left", "units", "exposure")})
         levels = weekly.withColumn("level", F.try_divide("units", "exposure"))
         frames = {f"mean_{f.weeks}": Frame("level", f.weeks) for f in features}
-        moved = cls._with_movements(with_rolling_means(levels, frames, "date", group_by), features)
+        moved = cls._with_movements(with_rolling_means(levels, frames, "date", group_by, keep_strays=False), features)
         # The hyperbolic tangent leaves small movements as they are and bounds those of a group near zero.
         relative = [F.tanh(F.try_divide(col(f.name), f"mean_{f.weeks}")).alias(f.name) for f in features]
         return moved.where(ENDS_PERIOD).select(*cols(features[0].grain), *relative)

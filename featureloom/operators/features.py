@@ -10,6 +10,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import Names, all_present, cols, distinct_names, names, number
 from featureloom.operators.lookup import Lookup
 from featureloom.operators.rolling import Frame, check_window, daily_means, with_rolling_means, with_trends
+from featureloom.session import concurrently
 
 
 class Feature(ABC):
@@ -81,8 +83,23 @@ class Feature(ABC):
         return feature.calculate(data)
 
     def __call__(self, data: DataFrame) -> DataFrame:
-        table = self.calculate(data.select(cols(self.inputs))).select(cols((*self.grain, self.name)))
-        return Lookup.of(table, self.grain, self.row_level).attach(data)
+        return add_features(data, [self])
+
+
+def add_features(data: DataFrame, features: Sequence[Feature], to: DataFrame | None = None) -> DataFrame:
+    """Calculate features of `data` side by side, without a registry. None may read another's output.
+
+    They are added to `data`, or `to` other rows that have their grain columns, such as rows to score.
+    """
+
+    def calculated(feature: Feature) -> Lookup:
+        table = feature.calculate(data.select(cols(feature.inputs))).select(cols((*feature.grain, feature.name)))
+        return Lookup.of(table, feature.grain, feature.row_level)
+
+    rows = data if to is None else to
+    for lookup in concurrently(data.sparkSession, [partial(calculated, feature) for feature in features]):
+        rows = lookup.attach(rows)
+    return rows
 
 
 class SharedPassFeature(Feature):
@@ -143,14 +160,14 @@ class RollingAverage(SharedPassFeature):
     @classmethod
     def calculate_together(cls, data: DataFrame, features: Sequence[Self]) -> DataFrame:
         kept = distinct_names(*features[0].grain, *(feature.name for feature in features))
-        return cls.add_all(data.where(all_present(features[0].partition_by)), features).select(cols(kept))
+        return cls.add_all(data, features, keep_strays=False).select(cols(kept))
 
     @staticmethod
-    def add_all(data: DataFrame, features: Sequence[RollingAverage]) -> DataFrame:
+    def add_all(data: DataFrame, features: Sequence[RollingAverage], keep_strays: bool = True) -> DataFrame:
         """Add averages with the same order and groups in one pass, without joining anything."""
         ((partition_by, order_by),) = {feature.family for feature in features}
         frames = {feature.name: Frame(feature.value, feature.window) for feature in features}
-        return with_rolling_means(data, frames, order_by, partition_by)
+        return with_rolling_means(data, frames, order_by, partition_by, keep_strays)
 
     def __call__(self, data: DataFrame) -> DataFrame:
         return self.add_all(data, [self])

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, all_present, col, cols, names, require_types
+from featureloom.functions.columns import Names, col, cols, names, require_types
 from featureloom.operators import upsert
 from featureloom.operators.features import RollingAverage
 from featureloom.operators.lookup import Lookup
@@ -65,7 +65,7 @@ class StoredRollingAverage:
         require_types(figures, {self._date: "date"}, "the figures")
         along_series = Window.partitionBy(cols(self.feature.partition_by)).orderBy(col(self._date))
         last_frame = F.lead(col(self._date), self.feature.window - 1).over(along_series)
-        return self.feature(figures.where(all_present(self.feature.partition_by)).withColumn(LAST_FRAME, last_frame))
+        return RollingAverage.add_all(figures, [self.feature], keep_strays=False).withColumn(LAST_FRAME, last_frame)
 
     def _within_reach(self, arrivals: DataFrame) -> DataFrame:
         """The stored rows that share a frame with an arrival or follow one, with their series' earliest as `_since`."""

@@ -125,6 +125,14 @@ def rank_few(rows: DataFrame, order_by: Sequence[Column], name: str) -> DataFram
     return ranked.select("row.*", (F.col("position") + 1).alias(name))
 
 
+def period_number(rows: DataFrame, time: str, n_periods: int) -> Column:
+    """Which of some equally long periods, from 0, a row falls in. Together they span the table's `time`."""
+    first, last = rows.agg(F.min(col(time)), F.max(col(time))).first()
+    ends = [] if first is None else [first + (last - first) / n_periods * number for number in range(1, n_periods)]
+    passed = (col(time) > F.lit(str(end)).cast(rows.schema[time].dataType) for end in ends)
+    return sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))
+
+
 def _numbered_already(rows: DataFrame, order_by: tuple[str, ...], name: str) -> Numbered | None:
     """`number_rows` without the sort, if the order is one column of consecutive integers."""
     if len(order_by) > 1 or not isinstance(rows.schema[order_by[0]].dataType, IntegralType):

@@ -31,12 +31,13 @@ def check_window(window: int, smallest: int) -> None:
 
 
 def with_rolling_means(
-    rows: DataFrame, frames: Mapping[str, Frame], order_by: Names, partition_by: Names = ()
+    rows: DataFrame, frames: Mapping[str, Frame], order_by: Names, partition_by: Names = (), keep_strays: bool = True
 ) -> DataFrame:
     """Add the mean of each named frame. All frames share one shuffle and one sort.
 
-    A mean is null unless the frame is full and every value in it is finite, and on rows with a
-    null in `partition_by`. Within a group `order_by` must be unique and not null, or the job fails.
+    A mean is null unless the frame is full and every value in it is finite. Within a group `order_by`
+    must be unique and not null, or the job fails. Strays, the rows with a null in `partition_by`, get
+    null. Where they need not be kept, later work by the same groups can reuse the shuffle.
 
     Spark adds up a sliding frame anew for every row, so none is used here and long frames stay
     cheap. A huge value leaves no trace once it is out of the frame, and the result is the same to
@@ -46,7 +47,11 @@ def with_rolling_means(
     for frame in frames.values():
         check_window(frame.window, 1)
     grouped = all_present(partition_by)
-    blocks = _blocks_with_strays_apart(rows, partition_by, order_by, max(f.window for f in frames.values()) - 1)
+    reach = max(frame.window for frame in frames.values()) - 1
+    if partition_by and keep_strays:
+        blocks = _blocks_with_strays_apart(rows, partition_by, order_by, reach)
+    else:
+        blocks = in_blocks(rows.where(grouped), partition_by, order_by, reach)
 
     whole = _whole_columns(rows)
     prepared = _with_partial_sums(blocks, [frame for frame in frames.values() if frame.value not in whole])
@@ -61,8 +66,6 @@ def with_rolling_means(
 
 def _blocks_with_strays_apart(rows: DataFrame, partition_by: tuple, order_by: tuple, reach: int) -> Blocks:
     """Rows without a group need no frame, so they are scattered instead of forming one large group."""
-    if not partition_by:
-        return in_blocks(rows, (), order_by, reach)
     scatter = F.when(all_present(partition_by), 0).otherwise(F.hash(*cols(order_by)))
     return in_blocks(rows.withColumn("_stray", scatter), (*partition_by, "_stray"), order_by, reach)
 

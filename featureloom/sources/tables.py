@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,27 @@ _WRITE_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
 class StoredTable:
-    """A Parquet folder whose fingerprints are taken once, and kept in it for as long as its files stay the same.
+    """All `rows` of the Parquet folder at `path`. Its fingerprints are taken once, and kept in that folder.
 
-    `rows` and `digest_folder` both belong to the files that the folder holds when it is opened.
+    The library's own tables never change once written. Open any other with `read`.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self.digest_folder = f"{path}/_digests/{stamp_of_files(spark, [path])}"
-        self.rows = spark.read.parquet(path)
+    rows: DataFrame
+    path: str
+    stamp: str = field(default="as-written", kw_only=True)
+
+    @staticmethod
+    def read(spark: SparkSession, path: str) -> StoredTable:
+        """A folder as it is now. Fingerprints that were taken of other files in it are not used."""
+        stamp = stamp_of_files(spark, [path])
+        return StoredTable(spark.read.parquet(path), path, stamp=stamp)
+
+    @property
+    def digest_folder(self) -> str:
+        """Where the digests of these rows are kept. Spark's readers skip names that start with an underscore."""
+        return f"{self.path}/_digests/{self.stamp}"
 
 
 def rows_of(data: DataFrame | StoredTable) -> DataFrame:

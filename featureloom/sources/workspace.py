@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from featureloom.sources.tables import write_table
+from featureloom.sources.tables import StoredTable, write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +34,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def stage(rows: DataFrame, label: str = "staged") -> DataFrame:
     """Write rows once as Parquet, for large results whose columns are then read several times."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    return store(rows, label).rows
+
+
+def store(rows: DataFrame, label: str = "stored") -> StoredTable:
+    """`stage` for rows on which several feature runs follow, which then share their fingerprints."""
+    path = new_folder(rows.sparkSession, label)
+    return StoredTable(write_table(rows, path), path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

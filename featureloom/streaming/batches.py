@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.functions.columns import Names, col, cols, names, total
+from featureloom.functions.columns import Names, cols, names, total
+from featureloom.operators.ordering import period_number
 from featureloom.sources import filesystem
 
 _DELIVERY = "delivery"
@@ -65,13 +65,10 @@ def replay(
 
 
 def _split_by_arrival(rows: DataFrame, arrival: str, outbox: str, n_deliveries: int) -> list[str]:
-    first, last = rows.agg(F.min(col(arrival)), F.max(col(arrival))).first()
-    if first is None:
-        rows.write.parquet(f"{outbox}/all")
-        return [f"{outbox}/all"]
-    ends = (first + (last - first) / n_deliveries * number for number in range(1, n_deliveries))
-    passed = (col(arrival) > F.lit(str(end)).cast(rows.schema[arrival].dataType) for end in ends)
-    delivery = sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))
-    rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(outbox)
+    rows.withColumn(_DELIVERY, period_number(rows, arrival, n_deliveries)).write.partitionBy(_DELIVERY).parquet(outbox)
     folders = (f"{outbox}/{_DELIVERY}={number}" for number in range(n_deliveries))
-    return [path for path in folders if filesystem.exists(rows.sparkSession, path)]
+    if deliveries := [path for path in folders if filesystem.exists(rows.sparkSession, path)]:
+        return deliveries
+    # An empty table is one empty delivery, so that the query still runs and creates its tables.
+    rows.write.parquet(f"{outbox}/empty")
+    return [f"{outbox}/empty"]

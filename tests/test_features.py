@@ -7,9 +7,18 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from featureloom import DailyTrend, FrameFunction, GroupAverage, GroupAverageToDate, Previous, SeriesFunction, on_arrays
+from featureloom import (
+    DailyTrend,
+    FrameFunction,
+    GroupAverage,
+    GroupAverageToDate,
+    Previous,
+    SeriesFunction,
+    add_features,
+    on_arrays,
+)
 from featureloom.jobs.features import exponential_smoothing, median_step
-from tests.comparing import column
+from tests.comparing import assert_rows, column
 
 
 def day(number: int) -> date:
@@ -36,6 +45,13 @@ def test_a_feature_keeps_the_columns_in_order_and_can_be_applied_twice(table):
     assert rows.columns == ["x", "g", "group_avg_g_x"]
 
 
+def test_features_of_one_table_can_be_added_to_other_rows(table):
+    known = table("g string, h int, x int", [("a", 1, 2), ("a", 2, 4), ("b", 2, 9)])
+    others = table("g string, h int", [("a", 2), ("new", 1), (None, None)])
+    result = add_features(known, [GroupAverage("g", "x"), GroupAverage("h", "x")], to=others)
+    assert_rows(result, [("a", 2, 3.0, 6.5), ("new", 1, None, 2.0), (None, None, None, None)])
+
+
 def test_trend_collapses_gaps_and_weighs_dates_equally(table):
     rows = table("g string, day date, x int", [("a", day(n), x) for n, x in ((1, 1), (2, 0), (2, 4), (10, 3))])
     assert trend(rows, 3) == pytest.approx([None, 1.0, 1.0, 1.0])

@@ -1,10 +1,11 @@
 """The shapes of physical plans that large tables depend on, and where intermediate results go."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from featureloom import ParquetSources, RollingAverage, prepare_sales, run_features
+from featureloom import ParquetSources, Previous, RollingAverage, prepare_sales, run_features
 from featureloom.jobs import features, modelling, preparation
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import shared_folder
@@ -34,6 +35,11 @@ def test_long_rows_are_not_shuffled_even_without_automatic_broadcasts(spark, sma
     assert "Exchange" not in after_unpacking
 
 
+def test_a_lagged_rolling_average_shuffles_once(table):
+    rows = table("id string, date date, sales int", [("a", date(2020, 1, 1), 1), ("a", date(2020, 1, 2), 2)])
+    assert plan_of(Previous(RollingAverage("sales", 7, "date", "id")).calculate(rows)).count("Exchange") == 1
+
+
 def test_a_bucketed_table_stays_in_place_when_a_saved_feature_is_attached(spark, registry, as_if_large):
     spark.range(100).selectExpr("id AS row_pos", "id % 7 AS sales").write.bucketBy(8, "row_pos").saveAsTable("sales")
     run = run_features(spark.table("sales"), [RollingAverage("sales", 7, "row_pos")], registry)

@@ -3,7 +3,7 @@
 import hashlib
 import json
 import shutil
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
@@ -195,17 +195,17 @@ def test_catalog_lists_what_was_tried(registry, data):
 def test_a_stored_table_is_scanned_once_and_again_only_when_its_files_change(spark, table, registry, tmp_path, data):
     path = str(tmp_path / "stored")
     data.write.parquet(path)
-    assert key_of(StoredTable(spark, path), MEAN) == key_of(data, MEAN)
-    assert methods(run_features(StoredTable(spark, path), [MEAN, ROLLING], registry, "k")) == ["calculated"] * 2
+    assert key_of(StoredTable.read(spark, path), MEAN) == key_of(data, MEAN)
+    assert methods(run_features(StoredTable.read(spark, path), [MEAN, ROLLING], registry, "k")) == ["calculated"] * 2
 
-    unreadable = StoredTable(spark, path)
-    unreadable.rows = unreadable.rows.where(F.raise_error(F.lit("scanned")).isNull())
+    reopened = StoredTable.read(spark, path)
+    unreadable = replace(reopened, rows=reopened.rows.where(F.raise_error(F.lit("scanned")).isNull()))
     assert methods(run_features(unreadable, [ROLLING, MEAN], registry, "k")) == ["loaded"] * 2
     with pytest.raises(PySparkException, match="scanned"):
         key_of(unreadable, GroupAverage("note", "x"))
 
     table(SCHEMA, [(5, "b", 8, "t")]).write.mode("append").parquet(path)
-    run = run_features(StoredTable(spark, path), [MEAN], registry, "k")
+    run = run_features(StoredTable.read(spark, path), [MEAN], registry, "k")
     assert methods(run) == ["calculated"] and column(run.data, MEAN.name, "k") == [1.5, 1.5, 5, 5, 5]
 
 

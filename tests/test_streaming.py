@@ -68,6 +68,11 @@ def test_replay_delivers_successive_time_ranges(table, tmp_path):
     assert seen == [{0, 1}, {4}, {8, 9}]
 
 
+def test_replaying_an_empty_table_leaves_an_empty_table(spark, table, tmp_path, out):
+    replay(table(SCHEMA, []), "received_at", lambda stream: sales.keep_current_figures(stream, out), str(tmp_path))
+    assert_rows(VersionedTable(spark, out).read(), [])
+
+
 def test_prepared_reports_are_appended_once(feed, table, out):
     calendar = table("date date, wm_yr_wk long", [(day(0), 1)])
     prices = table("item_id string, store_id string, wm_yr_wk long, sell_price double", [("tea", "store", 1, 2.5)] * 2)
