@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import inputs
-from featureloom.operators.enrich import enrich_history
-from featureloom.operators.history import LINE, ROW_POSITION, FirstItems, with_row_positions
+from featureloom.operators.enrich import HistoryEnricher
+from featureloom.operators.history import LINE, ROW_POSITION, FirstItems, RowPositions
 from featureloom.operators.quality import price_coverage, source_faults
 from featureloom.plans.prepare import prepared_table
 from featureloom.session import concurrently
@@ -44,8 +44,8 @@ def validate_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the history into dated rows, numbered in the order that ungrouped rolling features follow."""
-    long = with_row_positions(inputs.history(spark, data_dir).select("id"))
-    return long.select(ROW_POSITION, LINE, "id", "date", "sales")
+    history = inputs.history(spark, data_dir).select("id")
+    return RowPositions(history).to_long(history).select(ROW_POSITION, LINE, "id", "date", "sales")
 
 
 def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) -> DataFrame:
@@ -56,4 +56,4 @@ def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) ->
 
 def price_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per store and year how much of the prepared table found a calendar day and a price."""
-    return price_coverage(enrich_history(*inputs.sources(spark, data_dir)))
+    return price_coverage(HistoryEnricher(*inputs.sources(spark, data_dir)).to_long())

@@ -13,7 +13,7 @@ from featureloom.operators.reports import changed_store_days
 
 def fingerprint_prepared_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fingerprint the four feature inputs of the long history by their types, and keep their value counts."""
-    long = inputs.history(spark, data_dir).select("item_id", "store_id").stored().to_long()
+    long = inputs.history(spark, data_dir).select("item_id", "store_id").spread().stored().unpacked()
     return fingerprints.profile(long, ("sales", "date", "item_id", "store_id"), output).summary
 
 

@@ -24,7 +24,7 @@ Centre = Sequence[float]
 
 def weekday_profiles(history: History) -> DataFrame:
     """Per line with positive sales: `profile`, their shares by weekday from Monday, and `weekend_share`."""
-    sold = history.select().to_long().where("sales > 0")
+    sold = history.select().unpacked().where("sales > 0")
     by_weekday = [total(F.when(F.weekday("date") == day, F.col("sales").cast("double"))) for day in range(7)]
     units = F.sum(F.col("sales").cast("double"))
     return sold.groupBy(LINE).agg(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import finite, total
-from featureloom.operators.enrich import PRICE, enrich_history
+from featureloom.operators.enrich import PRICE, HistoryEnricher
 from featureloom.operators.history import CELLS, LINE, History
 from featureloom.operators.lookup import lookup_join
 from featureloom.sources.tables import StoredTable
@@ -63,10 +63,9 @@ class Demand:
     @classmethod
     def of(cls, history: History, calendar: DataFrame, prices: DataFrame, last_training_day: int) -> Demand:
         """Cells after `last_training_day` reach only period 0 of `days`."""
-        history = history.stored()
         last_date = history.date_of(last_training_day)
         limited = history.with_lines(history.lines.withColumn("limit", _plausible_limit(history, last_training_day)))
-        days = stage(_days(enrich_history(limited, calendar, prices), last_date), "demand-days")
+        days = stage(_days(HistoryEnricher(limited, calendar, prices).to_long(), last_date), "demand-days")
         training = days.where("period < 0")
         shape = _fit_shape(training)
         weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)

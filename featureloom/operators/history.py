@@ -7,7 +7,7 @@ joins and shuffles handle packed lines, and rows are multiplied last.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -106,16 +106,21 @@ class History:
         return F.expr(f"array({', '.join(map(str, self.days))})")[index]
 
 
-def with_row_positions(history: History, unpack: Callable[[History], DataFrame] = History.to_long) -> DataFrame:
-    """The long table that `unpack` makes, with `row_pos`, which numbers rows from 0 by date, then `line_no`.
+class RowPositions:
+    """The numbers of a history's long rows, from 0 by date, then `line_no`.
 
     Only the lines are ranked; a row's number follows from its line's rank and its day.
     """
-    ranks, n_lines = number_rows(history.lines.select(LINE), LINE, "_rank")
-    ranked = Lookup(ranks, (LINE,), n_lines * RANK_BYTES, row_level=True).attach(history.lines)
-    long = unpack(history.with_lines(ranked))
-    position = F.col("day_index").cast("long") * n_lines + F.col("_rank")
-    return long.withColumn(ROW_POSITION, position).drop("_rank")
+
+    def __init__(self, history: History) -> None:
+        ranks, self._n_lines = number_rows(history.lines.select(LINE), LINE, "_rank")
+        self._ranks = Lookup(ranks, (LINE,), self._n_lines * RANK_BYTES, row_level=True)
+
+    def to_long(self, history: History) -> DataFrame:
+        """`History.to_long` with `row_pos`. Spreading the lines and joining their ranks take one shuffle."""
+        long = history.with_lines(self._ranks.attach(history.spread().lines)).unpacked()
+        position = F.col("day_index").cast("long") * self._n_lines + F.col("_rank")
+        return long.withColumn(ROW_POSITION, position).drop("_rank")
 
 
 class FirstItems:

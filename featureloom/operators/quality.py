@@ -25,13 +25,10 @@ def source_faults(wide: DataFrame, calendar: DataFrame, prices: DataFrame) -> Da
     require_types(prices, PRICE_TYPES, "the price table")
 
     history = History.from_wide(wide)
-    series = checkpoint(
-        history.lines.groupBy(*SERIES_KEY).agg(
-            F.count("*").alias("n_lines"),
-            F.sum(F.size(F.filter(CELLS, lambda cell: cell.isNull()))).alias("n_null"),
-            F.sum(F.size(F.filter(CELLS, lambda cell: cell < 0))).alias("n_negative"),
-        )
-    )
+    faulty = history.lines.withColumn(CELLS, F.filter(CELLS, lambda cell: cell.isNull() | (cell < 0)))
+    n_faulty, n_negative = F.sum(F.size(CELLS)), F.sum(F.size(F.array_compact(CELLS)))
+    counts = (F.count("*").alias("n_lines"), (n_faulty - n_negative).alias("n_null"), n_negative.alias("n_negative"))
+    series = checkpoint(faulty.groupBy(*SERIES_KEY).agg(*counts))
     reports = (_series_faults(series), _day_faults(history, calendar), _price_faults(prices, calendar, series))
     return reduce(DataFrame.unionByName, reports)
 

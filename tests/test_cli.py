@@ -1,8 +1,10 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
-from featureloom.cli import main
+from featureloom.cli import jobs, main
 
 
 def test_list_describes_the_jobs(capsys):
@@ -10,6 +12,11 @@ def test_list_describes_the_jobs(capsys):
     assert "run_time_by_method            Compare the total time" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}`" not in catalog] == []
+
+
 def test_run_writes_a_result(spark, odd_dir, tmp_path):
     main(["run", "run_time_by_method", odd_dir, "--result", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5

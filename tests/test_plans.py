@@ -35,6 +35,11 @@ def test_long_rows_are_not_shuffled_even_without_automatic_broadcasts(spark, sma
     assert "Exchange" not in after_unpacking
 
 
+def test_packed_lines_are_shuffled_once_for_their_prices_and_once_for_their_ranks(spark, small_dir, as_if_large):
+    above_the_scan, _ = plan_of(prepare_sales(spark, ParquetSources.in_folder(small_dir))).split("FileScan", 1)
+    assert above_the_scan.count("Exchange") == 2
+
+
 def test_a_lagged_rolling_average_shuffles_once(table):
     rows = table("id string, date date, sales int", [("a", date(2020, 1, 1), 1), ("a", date(2020, 1, 2), 2)])
     assert plan_of(Previous(RollingAverage("sales", 7, "date", "id")).calculate(rows)).count("Exchange") == 1

@@ -1,6 +1,8 @@
 """From wide CSV files to the prepared table with its features."""
 
 import os
+import re
+import runpy
 from datetime import date
 from pathlib import Path
 
@@ -210,3 +212,13 @@ def test_the_retail_job_calculates_then_loads_and_reports_both(spark, sources, t
     assert_rows(run.log.groupBy("method", "data_length").count(), [("calculated", 8, 4), ("loaded", 8, 4)])
     slowest, fastest = run.time_by_method.collect()
     assert slowest.total_time >= fastest.total_time > 0
+
+
+def test_the_examples_in_the_readme_run(spark, sources, tmp_path, capsys):
+    prepare_sales(spark, sources()).write.parquet(str(tmp_path / "inbox"))
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    script = tmp_path / "examples.py"
+    script.write_text(code.replace('"/data/', f'"{tmp_path}/'))
+    runpy.run_path(str(script), {"spark": spark})
+    assert capsys.readouterr().out.count("calculated") == 6
