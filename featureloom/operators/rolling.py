@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType
 
-from featureloom.functions.columns import Names, all_present, cols, finite, names, number, quote, snap_to_zero
+from featureloom.functions.columns import Names, all_present, col, cols, finite, names, number, quote, snap_to_zero
 from featureloom.operators.keys import fail_at
-from featureloom.operators.ordering import Blocks, in_blocks
+from featureloom.operators.ordering import Blocks, in_blocks, number_rows
+from featureloom.sources.workspace import checkpoint
 
 # Partial sums cover 1, 10, 100, ... rows, so a frame costs about the sum of its decimal digits.
 RADIX = 10
+# A block must hold a few of its frames, so longer frames than this are put together from pieces.
+PIECE_ROWS = 100_000
 
 
 class Frame(NamedTuple):
@@ -46,8 +49,11 @@ def with_rolling_means(
     order_by, partition_by = names(order_by), names(partition_by)
     for frame in frames.values():
         check_window(frame.window, 1)
-    grouped = all_present(partition_by)
     reach = max(frame.window for frame in frames.values()) - 1
+    if reach >= PIECE_ROWS:
+        return _with_means_from_pieces(rows, frames, order_by, partition_by, keep_strays)
+
+    grouped = all_present(partition_by)
     if partition_by and keep_strays:
         blocks = _blocks_with_strays_apart(rows, partition_by, order_by, reach)
     else:
@@ -64,6 +70,35 @@ def with_rolling_means(
     return blocks.without_copies(checked).select(cols(dict.fromkeys([*rows.columns, *frames])))
 
 
+def _with_means_from_pieces(
+    rows: DataFrame, frames: Mapping[str, Frame], order_by: tuple, partition_by: tuple, keep_strays: bool
+) -> DataFrame:
+    """`with_rolling_means` for frames of any length, even the table's, without a task ever holding one.
+
+    A long frame is some whole pieces, led by a rest. The rows on which they end are `PIECE_ROWS` apart,
+    so among the rows of one phase, their position modulo that length, they are neighbours.
+    """
+    cuts = {name: divmod(frame.window - 1, PIECE_ROWS) for name, frame in frames.items()}
+    rests = {f"_rest_{name}": Frame(frames[name].value, beyond + 1) for name, (_, beyond) in cuts.items()}
+    chains = {name: Frame(f"_piece_{frames[name].value}", n_whole) for name, (n_whole, _) in cuts.items() if n_whole}
+    pieces = {chain.value: Frame(frames[name].value, PIECE_ROWS) for name, chain in chains.items()}
+
+    placed = number_rows(rows, partition_by + order_by, "_place").rows
+    in_pieces = checkpoint(with_rolling_means(placed, rests | pieces, order_by, partition_by, keep_strays))
+    phased = in_pieces.withColumn("_phase", F.col("_place") % PIECE_ROWS)
+    blocks = in_blocks(phased, ("_phase", *partition_by), "_place", max(chain.window for chain in chains.values()))
+
+    def mean(name: str) -> Column:
+        rest = f"_rest_{name}"
+        if name not in chains:
+            return col(rest)
+        of_rest = F.lag(col(rest), chains[name].window).over(blocks.window) * rests[rest].window
+        return (of_rest + F.expr(_float_sum(chains[name], blocks)) * PIECE_ROWS) / frames[name].window
+
+    averaged = _with_partial_sums(blocks, chains.values()).withColumns({name: mean(name) for name in frames})
+    return blocks.without_copies(averaged).select(cols(dict.fromkeys([*rows.columns, *frames])))
+
+
 def _blocks_with_strays_apart(rows: DataFrame, partition_by: tuple, order_by: tuple, reach: int) -> Blocks:
     """Rows without a group need no frame, so they are scattered instead of forming one large group."""
     scatter = F.when(all_present(partition_by), 0).otherwise(F.hash(*cols(order_by)))

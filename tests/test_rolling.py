@@ -13,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from featureloom import RollingAverage
-from featureloom.operators import ordering
+from featureloom.operators import ordering, rolling
 from featureloom.operators.ordering import in_blocks, number_rows
 from tests.comparing import column, plan_of
 
@@ -76,6 +76,26 @@ def test_frames_longer_than_a_block_match_brute_force(table, as_if_large, kind):
         assert [row[feature.name] for row in result] == brute_force(rows, feature.window)
 
 
+@pytest.mark.parametrize(("kind", "piece_rows"), [("bigint", 3), ("double", 20)])
+def test_frames_put_together_from_pieces_match_brute_force(table, as_if_large, monkeypatch, kind, piece_rows):
+    monkeypatch.setattr(rolling, "PIECE_ROWS", piece_rows)
+    rng = random.Random(6)
+    rows = [(at, rng.choice([*"aaaaaab", None]), None if at == 20 else rng.randint(-9, 99)) for at in range(400)]
+    features = [RollingAverage("x", window, "at", "g") for window in (2, 3, 4, 21, 60, 200, 5000)]
+    shuffled = table(f"at int, g string, x {kind}", rng.sample(rows, len(rows)))
+    result = RollingAverage.add_all(shuffled, features).orderBy("at").collect()
+    for feature in features:
+        exact = [mean if mean is None else pytest.approx(mean, rel=1e-14) for mean in brute_force(rows, feature.window)]
+        assert [row[feature.name] for row in result] == exact
+
+
+def test_a_frame_nearly_as_long_as_the_table_is_spread_over_tasks(spark):
+    feature = RollingAverage("id", 250_001, "id")
+    right = F.col(feature.name).eqNullSafe(F.expr("if(id >= 250000, id - 125000, NULL)"))
+    tasks = feature(spark.range(300_000)).groupBy(F.spark_partition_id()).agg(F.count_if(right).alias("n")).collect()
+    assert sum(task.n for task in tasks) == 300_000 and max(task.n for task in tasks) < 200_000
+
+
 def test_floating_point_means_do_not_depend_on_partitioning(table, as_if_large, setting):
     rng = random.Random(2)
     rows = table("at int, x double", [(at, rng.lognormvariate(0, 8)) for at in range(300)])
