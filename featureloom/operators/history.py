@@ -18,7 +18,7 @@ from featureloom.functions.columns import Names, all_present, cols, names, numbe
 from featureloom.functions.days import FIRST_DAY, date_of_day, day_columns
 from featureloom.operators.lookup import Lookup, lookup_join
 from featureloom.operators.ordering import number_rows, rank_few
-from featureloom.session import shuffle_partitions
+from featureloom.session import tasks_for
 from featureloom.sources.workspace import checkpoint
 
 LINE = "line_no"
@@ -31,6 +31,8 @@ ID_COLUMNS = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id")
 MAX_TOP_ITEMS = 1000
 # A line number and its rank take this much memory as a row.
 RANK_BYTES = 24
+# A task unpacks about this many rows, which make one file of a prepared table.
+LONG_ROWS_PER_TASK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,9 @@ class History:
         """
         return self.spread().unpacked()
 
-    def spread(self) -> History:
-        """The lines divided evenly among the tasks, and sorted by `line_no` within each."""
-        n_tasks = shuffle_partitions(self.lines.sparkSession)
+    def spread(self, n_lines: int = 0) -> History:
+        """The lines divided evenly among tasks, each in `line_no` order. A known `n_lines` may add tasks."""
+        n_tasks = tasks_for(self.lines.sparkSession, n_lines * len(self.days), LONG_ROWS_PER_TASK)
         return self.with_lines(self.lines.repartition(n_tasks, LINE).sortWithinPartitions(LINE))
 
     def unpacked(self, **from_cells: Column) -> DataFrame:
@@ -118,7 +120,7 @@ class RowPositions:
 
     def to_long(self, history: History) -> DataFrame:
         """`History.to_long` with `row_pos`. Spreading the lines and joining their ranks take one shuffle."""
-        long = history.with_lines(self._ranks.attach(history.spread().lines)).unpacked()
+        long = history.with_lines(self._ranks.attach(history.spread(self._n_lines).lines)).unpacked()
         position = F.col("day_index").cast("long") * self._n_lines + F.col("_rank")
         return long.withColumn(ROW_POSITION, position).drop("_rank")
 

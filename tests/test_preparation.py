@@ -14,6 +14,7 @@ from featureloom import (
     DailyTrend,
     GroupAverage,
     History,
+    ParquetSources,
     RollingAverage,
     prepare_sales,
     prepared_table,
@@ -190,6 +191,14 @@ def test_first_items_follow_file_order_and_count_null_once(table, monkeypatch, m
     assert_rows(FirstItems(lines, 2).keep(lines), [(1, "z", 1), (2, None, 2), (7, "z", 1), (9, None, 2)])
 
 
+def test_a_larger_history_is_written_by_more_tasks(spark, odd_dir, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(history_module, "LONG_ROWS_PER_TASK", 1000)
+    rows = prepared_table(spark, ParquetSources.in_folder(odd_dir), str(tmp_path)).rows
+    assert len(rows.inputFiles()) > 8
+    positions = rows.orderBy(*ORDER).select("row_pos").toArrow()["row_pos"].to_pylist()
+    assert positions == list(range(read_table(spark, odd_dir, "sales_wide").count() * 1913))
+
+
 def test_history_rejects_absent_and_ambiguous_days(table):
     with pytest.raises(ValueError, match="d_2"):
         History.from_wide(table("line_no int, d_1 int", []), [1, 2])
