@@ -5,8 +5,9 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -62,7 +63,7 @@ class FeatureRun:
         return sum(step.method == method for step in self.steps)
 
     def log(self) -> DataFrame:
-        """Per feature the seconds spent, shared equally where several were handled in one pass."""
+        """Per feature the seconds spent. Features handled in one pass, or side by side, share that time."""
         rows = [(step.feature.name, step.seconds, step.method, step.identity.n_rows) for step in self.steps]
         schema = "feature_label string, time double, method string, data_length bigint"
         return small_table(self.source.sparkSession, rows, schema)
@@ -104,10 +105,18 @@ def run_features(
         steps.update({place: Step(identities[place], method, entry, table, seconds) for place in places})
 
     for wave in _waves(identities, registered):
+        wave_started = time.perf_counter()
         concurrently(rows.sparkSession, [partial(provide, places) for places in wave], at_once)
+        steps.update(_sharing(time.perf_counter() - wave_started, {place: steps[place] for place in chain(*wave)}))
     return FeatureRun(rows, tuple(steps[place] for place in range(len(identities))))
 
 
+def _sharing(elapsed: float, steps: dict[int, Step]) -> dict[int, Step]:
+    """Passes that run side by side wait for each other, so their times are scaled to add up to the time that passed."""
+    overlap = sum(step.seconds for step in steps.values()) / elapsed
+    return {place: replace(step, seconds=step.seconds / overlap) for place, step in steps.items()}
+
+
 def _waves(identities: Sequence[Identity], registered: dict[str, Entry]) -> list[list[list[int]]]:
     """Places in the list, grouped into passes that share a table, and into waves that need only earlier waves."""
     depths: list[int] = []

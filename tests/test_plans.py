@@ -7,6 +7,7 @@ import pytest
 
 from featureloom import ParquetSources, Previous, RollingAverage, prepare_sales, run_features
 from featureloom.jobs import features, modelling, preparation
+from featureloom.operators import lookup
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import shared_folder
 from tests.comparing import plan_of
@@ -52,6 +53,13 @@ def test_a_bucketed_table_stays_in_place_when_a_saved_feature_is_attached(spark,
     assert run.data.where("rolling_avg_w7_sales = 3").count() == 94
 
 
+def test_a_bucketed_table_stays_in_place_when_the_join_gets_more_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "HASH_TABLE_BYTES_PER_TASK", 100)
+    spark.range(100).write.bucketBy(32, "id").saveAsTable("many_buckets")
+    joined = lookup.Lookup.of(spark.range(100).selectExpr("id", "-id AS v"), "id", row_level=True)
+    assert plan_of(joined.attach(spark.table("many_buckets"))).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("job", [preparation.first_items_subset, modelling.trend_forecast_backtest])
 def test_unneeded_day_columns_are_not_read(spark, small_dir, job):
     assert "d_1#" not in plan_of(job(spark, small_dir))

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import shutil
+import time
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -223,3 +224,11 @@ def test_a_preview_says_why_each_feature_would_be_calculated(registry, tmp_path,
     assert methods(run_features(altered, features, registry, "k")) == column(preview, "method", "place")
     assert column(preview, "reason", "place") == ["unchanged", "new", "redefined", "other_values", "other_rows"]
     assert column(preview, "changed_inputs", "place") == [None, None, None, "note", None]
+
+
+def test_features_that_run_side_by_side_do_not_log_the_same_seconds_twice(registry, data):
+    started = time.perf_counter()
+    run = run_features(data, [MEAN, ROLLING, GroupAverage("note", "x"), Formula("y", "x + 1")], registry, "k")
+    elapsed = time.perf_counter() - started
+    times = column(run.log(), "time", "time")
+    assert times[0] > 0 and sum(times) <= elapsed
