@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from featureloom.llm.decontamination import contamination_report
 from featureloom.llm.language import identify_languages, train_language_network
+from featureloom.llm.language_model import score_texts
+from featureloom.llm.neighbours import ForestSettings, build_index, nearest_neighbours
 from featureloom.llm.packing import pack_pieces
 from featureloom.llm.quality import score_quality, train_quality_model
 from featureloom.llm.secrets import PATTERNS, find_secrets
 from featureloom.llm.simhash import simhash_components
+from featureloom.llm.substring_dedup import remove_repeated_passages
 from featureloom.llm.tokens import tokenize
+from featureloom.llm.toxicity import score_toxicity, train_toxicity_model
 from featureloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -42,6 +46,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(documents, network).select("doc_id", unseen, "lang_pred", "score")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings found with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings, ForestSettings(k=20)), embeddings.where("vec_id % 20 = 0"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document shares 11 of 13 consecutive words with a benchmark item, and with how many."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -83,6 +93,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(score_quality(documents, model), unseen, threshold=0.5)
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that a document of a smaller id has too, equal or nearly so."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels."""
+    documents, unseen = read_table(spark, data_dir, "documents"), held_out(4, 2)
+    model = train_toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~unseen))
+    return _decisions(score_toxicity(documents, model), unseen, threshold=0.3)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a hidden Markov model and by unigrams, learned from six sevenths of them."""
+    unseen = held_out(7, 2)
+    scores = score_texts(read_table(spark, data_dir, "documents"), learn_from=~unseen)
+    return scores.select("doc_id", unseen, *scores.columns[1:])
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import Names, names
 from featureloom.operators.lookup import Lookup, left_join
 from featureloom.session import broadcast_limit
+from featureloom.sources.workspace import checkpoint_measuring
 
 KEYS_PER_BLOCK = 4
 BITS_PER_KEY = 5
@@ -60,6 +61,12 @@ def filter_for(lookup: Lookup) -> KeyFilter:
     return KeyFilter.of(lookup.table, lookup.keys, lookup.size_bytes // 16)
 
 
+def matches(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:
+    """An inner join. The table is stored first, so that Spark can split the join's hot keys when it sees them."""
+    table, measured = checkpoint_measuring(table, n=F.count("*"))
+    return KeyFilter.of(table, keys, measured["n"]).passing(rows).join(table, list(names(keys)))
+
+
 def attach_to_few(documents: DataFrame, findings: DataFrame, keys: Names) -> DataFrame:
     """Left-join findings, one row per key, to documents. Texts without a finding mostly stay where they are."""
     lookup = Lookup.of(findings, keys, row_level=True)
