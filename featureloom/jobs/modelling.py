@@ -52,14 +52,20 @@ def series_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4) ->
 
 
 def forecast_28_days(
-    spark: SparkSession, data_dir: str, output: str | None = None, last_training_day: int = LAST_TRAINING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    last_training_day: int = LAST_TRAINING_DAY,
+    spike_factor: float | None = None,
 ) -> DataFrame:
     """Train on rolling, group and trend features, forecast every series, and save model, forecasts and errors.
 
-    `output` must not hold an earlier forecast.
+    `output` must not hold an earlier forecast. No figure is clipped unless `spike_factor` is given; see `Demand.of`.
     """
     folder = inputs.output_folder(spark, output, "forecast")
-    demand = Demand.of(*inputs.sources(spark, data_dir), last_training_day)
+    demand = Demand.of(*inputs.sources(spark, data_dir), last_training_day, spike_factor)
+    if demand.n_clipped:
+        log.warning("%s training figures were clipped", demand.n_clipped)
     signals = provide_signals(demand, DEFAULT_SIGNALS, FeatureRegistry(spark, f"{folder}/registry"))
     model = ForecastModel.train(demand, signals)
     model.save(spark, f"{folder}/model.json")

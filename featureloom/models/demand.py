@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
-from math import prod
+from math import ceil, prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +26,12 @@ HORIZON = 28
 WEEKS_PER_PERIOD = HORIZON // 7
 
 TRAITS = ("day_of_week", "has_event", "price_cut")
-# Price cuts are counted in tenths of the period's median price, within these bounds.
-PRICE_CUT_RANGE = (-2, 4)
+# Price cuts are counted in steps of about a tenth below the period's median price, on a logarithmic scale.
+PRICE_STEP = 0.1
 # A trait's factor is drawn towards 1 as if it had also sold this many units at the usual rate.
 PRIOR_UNITS = 20.0
-# Training trusts a figure up to this many times one more than the line's fifth best day.
-SPIKE_FACTOR, SPIKE_RANK = 20, 5
+# Where spikes are clipped, they are measured against the line's best day of this rank.
+SPIKE_RANK = 5
 
 Shape = dict[str, dict[int, float]]
 
@@ -54,38 +54,52 @@ class Demand:
     the days with a figure. `weeks_left` counts the training weeks after it. Sums over the 28 days
     after it (`n`, and `ss`, `sy`, `yy` for products of shape and sales) give the squared error of any
     level forecast there, so that models are fitted and scored without reading days again.
+    `n_weeks` is the length of the training history, and `n_clipped` counts the cells that training sees altered.
     """
 
     days: DataFrame
     shape: Shape
     weeks: StoredTable
+    n_weeks: int
+    n_clipped: int
 
     @classmethod
-    def of(cls, history: History, calendar: DataFrame, prices: DataFrame, last_training_day: int) -> Demand:
-        """Cells after `last_training_day` reach only period 0 of `days`."""
+    def of(
+        cls,
+        history: History,
+        calendar: DataFrame,
+        prices: DataFrame,
+        last_training_day: int,
+        spike_factor: float | None = None,
+    ) -> Demand:
+        """Cells after `last_training_day` reach only period 0 of `days`.
+
+        Training takes all figures as they are. For data with typing errors, `spike_factor` clips them at
+        that many times one more than their line's fifth best day, so that a few cannot steer the shared model.
+        """
         last_date = history.date_of(last_training_day)
-        limited = history.with_lines(history.lines.withColumn("limit", _plausible_limit(history, last_training_day)))
+        n_training_days = sum(day <= last_training_day for day in history.days)
+        limit = F.lit(float("inf")) if spike_factor is None else spike_factor * (1 + _good_day(n_training_days))
+        limited = history.with_lines(history.lines.withColumn("limit", limit))
         days = stage(_days(HistoryEnricher(limited, calendar, prices).to_long(), last_date), "demand-days")
         training = days.where("period < 0")
         shape = _fit_shape(training)
         weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)
-        return cls(days, shape, store(weeks, "demand-weeks"))
+        n_clipped = 0 if spike_factor is None else training.where("units != sales").count()
+        return cls(days, shape, store(weeks, "demand-weeks"), ceil(n_training_days / 7), n_clipped)
 
 
-def _plausible_limit(history: History, last_training_day: int) -> Column:
-    """The size at which a line's figures are cut off, so that a few typing errors cannot steer the shared model."""
-    training = F.slice(CELLS, 1, sum(day <= last_training_day for day in history.days))
-    good_day = F.get(F.sort_array(training, asc=False), SPIKE_RANK - 1)
-    return SPIKE_FACTOR * (1 + F.greatest(good_day, F.lit(0.0)))
+def _good_day(n_training_days: int) -> Column:
+    best_first = F.sort_array(F.slice(CELLS, 1, n_training_days), asc=False)
+    return F.greatest(F.get(best_first, SPIKE_RANK - 1), F.lit(0.0))
 
 
 def _days(prepared: DataFrame, last_date: date) -> DataFrame:
     period = F.floor((F.datediff("date", F.lit(last_date)) - 1) / HORIZON).cast("int")
     same_period = Window.partitionBy(LINE, "period")
-    price = F.when(finite(PRICE) > 0, F.col(PRICE))
-    cut = F.coalesce(F.rint((1 - price / F.median(price).over(same_period)) * 10), F.lit(0))
+    log_price = F.log(finite(PRICE))
+    cut = F.coalesce(F.rint((F.median(log_price).over(same_period) - log_price) / PRICE_STEP), F.lit(0))
     units = F.signum(finite("sales")) * F.least(F.abs(finite("sales")), "limit")
-    lowest, highest = map(F.lit, PRICE_CUT_RANGE)
     return (
         prepared.withColumn("period", period)
         .where("period <= 0")
@@ -98,13 +112,13 @@ def _days(prepared: DataFrame, last_date: date) -> DataFrame:
             F.avg(units).over(same_period).alias("period_mean"),
             F.weekday("date").alias("day_of_week"),
             F.col("event_name").isNotNull().cast("int").alias("has_event"),
-            F.greatest(lowest, F.least(cut, highest)).cast("int").alias("price_cut"),
+            cut.cast("int").alias("price_cut"),
         )
     )
 
 
 def _fit_shape(training: DataFrame) -> Shape:
-    """Per trait value, what its days sold over what their periods' means promised. Under 100 rows are collected."""
+    """Per trait value, what its days sold over what their periods' means promised. Traits have few values."""
     sums = (F.sum("units").alias("sold"), F.sum("period_mean").alias("usual"))
     cells = sorted(training.where("units IS NOT NULL AND period_mean > 0").groupBy(*TRAITS).agg(*sums).collect())
     shape = {}

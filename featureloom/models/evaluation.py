@@ -34,15 +34,20 @@ def _varies(value: str | Column) -> Column:
 
 
 def next_day_correlations(history: History, windows: Sequence[int], groups: Sequence[str]) -> DataFrame:
-    """Per rolling and group average, `n_pairs` and its Pearson `correlation` with the line's next day."""
+    """Per rolling and group average, `n_pairs` and its Pearson `correlation` with the line's next day.
+
+    The correlation is null with under two pairs, or if either side is constant.
+    """
     history = history.select(*groups).stored()
     means = level_means(history, groups)
     lines = Lookup.of(means, LINE, row_level=True).attach(history.select().lines)
     examples, averages = _examples(history.with_lines(lines), windows)
 
     def figures(name: str) -> Column:
-        defined = _varies(name) & _varies(F.when(F.col(name).isNotNull(), F.col(TARGET)))
-        correlation = F.when(defined, F.corr(name, TARGET)).alias("correlation")
+        target = F.when(F.col(name).isNotNull(), F.col(TARGET))
+        # Spark's `corr` divides by zero for a constant, before any condition around it is looked at.
+        ratio = F.try_divide(F.covar_pop(name, target), F.stddev_pop(name) * F.stddev_pop(target))
+        correlation = F.when(_varies(name) & _varies(target), ratio).alias("correlation")
         return F.struct(F.lit(name).alias("feature_name"), F.count(name).alias("n_pairs"), correlation)
 
     per_feature = F.array(*map(figures, [*averages, *means.columns[1:]]))

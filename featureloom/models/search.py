@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ def search_signals(
     demand: Demand,
     registry: FeatureRegistry,
     candidates: Sequence[Signal] = FIRST_CANDIDATES,
-    max_steps: int = 4,
     held_out_periods: int = 13,
     min_gain: float = 1e-4,
 ) -> DataFrame:
@@ -30,13 +30,14 @@ def search_signals(
 
     Each step adds every candidate in turn to the model so far, fits it on the older periods, and
     measures its daily `rmse` on the newest ones. `gain` is the share by which that falls. The best
-    is `selected` if it gains at least `min_gain`, and its neighbours become candidates too. The
+    is `selected` if it gains at least `min_gain`, and its neighbours become candidates too, with windows
+    up to the length of the history. The search ends only when no candidate gains that much. The
     registry supplies every signal tried before, in this search or an earlier one on the same data.
     """
     held_out = F.col("weeks_left") <= held_out_periods * WEEKS_PER_PERIOD
     selected: list[Signal] = [BASE_LEVEL]
     trials = []
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         signals = list(dict.fromkeys([*selected, *candidates]))
         kept, candidates = range(len(selected)), signals[len(selected) :]
         if not candidates:
@@ -52,5 +53,5 @@ def search_signals(
         if winner is None:
             break
         selected.append(winner)
-        candidates = [*candidates, *winner.neighbours()]
+        candidates = [*candidates, *winner.neighbours(demand.n_weeks)]
     return small_table(registry.spark, trials, _TRIALS)

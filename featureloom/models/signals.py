@@ -23,7 +23,6 @@ ENDS_PERIOD = f"weeks_left % {WEEKS_PER_PERIOD} = 0"
 
 # The next coarser grouping in the product and store hierarchies.
 PARENT_GROUP = {"item_id": "dept_id", "dept_id": "cat_id", "store_id": "state_id"}
-LONGEST_WINDOW = 104
 
 
 class Signal(SharedPassFeature):
@@ -37,10 +36,10 @@ class Signal(SharedPassFeature):
     def predictor(self) -> Column:
         """The model's input, in units per day and never null."""
 
-    def neighbours(self) -> list[Self]:
+    def neighbours(self, longest_window: int) -> list[Self]:
         """Similar signals that are worth trying if this one helps."""
         windows = (self.weeks // 2, self.weeks * 2)
-        return [replace(self, weeks=weeks) for weeks in windows if self.shortest_window <= weeks <= LONGEST_WINDOW]
+        return [replace(self, weeks=weeks) for weeks in windows if self.shortest_window <= weeks <= longest_window]
 
 
 @dataclass(frozen=True)
@@ -98,9 +97,9 @@ class _GroupSignal(Signal):
     def predictor(self) -> Column:
         return F.coalesce(col(self.name), F.lit(0.0)) * BASE_LEVEL.predictor
 
-    def neighbours(self) -> list[Self]:
+    def neighbours(self, longest_window: int) -> list[Self]:
         coarser = [replace(self, group_by=PARENT_GROUP[self.group_by])] if self.group_by in PARENT_GROUP else []
-        return super().neighbours() + coarser
+        return super().neighbours(longest_window) + coarser
 
     @classmethod
     @abstractmethod

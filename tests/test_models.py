@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.jobs import modelling
+from featureloom import History
+from featureloom.jobs import inputs, modelling
 from featureloom.jobs.shared_sql import LONG, REPORTS
 from featureloom.models.clusters import k_means
+from featureloom.models.demand import Demand
 from featureloom.models.effects import two_way_effects
 from featureloom.models.errors import NotConvergedError
 from featureloom.models.forecast import DEFAULT_SIGNALS, ForecastModel
@@ -98,11 +100,12 @@ def altered_copy(data_dir, target, cells):
 
 
 @pytest.mark.parametrize("typing_error", [False, True])
-def test_the_forecast_beats_the_last_four_weeks_on_held_out_days(spark, medium_dir, tmp_path, typing_error):
+def test_the_forecast_beats_the_last_four_weeks_on_held_out_days(spark, medium_dir, tmp_path, caplog, typing_error):
     if typing_error:
         spike = {1700: lambda row, cell: 10**15 if row == 3 else cell}
         medium_dir = altered_copy(medium_dir, tmp_path / "altered", spike)
-    result = modelling.forecast_28_days(spark, medium_dir, str(tmp_path))
+    result = modelling.forecast_28_days(spark, medium_dir, str(tmp_path), spike_factor=20 if typing_error else None)
+    assert ("1 training figures were clipped" in caplog.text) == typing_error
     assert_matches_sql(result.drop("forecast"), HELD_OUT, medium_dir)
     connection = connect(medium_dir).register("forecasts", result.toArrow())
     model_error, baseline_error = connection.sql(
@@ -116,6 +119,15 @@ def test_the_forecast_beats_the_last_four_weeks_on_held_out_days(spark, medium_d
     assert set(ForecastModel.load(spark, str(tmp_path / "model.json")).weights) == set(DEFAULT_SIGNALS)
 
 
+def test_training_sees_bulk_orders_as_they_are(spark, odd_dir, table):
+    orders = [900 if day % 7 == 0 else 0 for day in range(28)]
+    lines = table("line_no long, item_id string, store_id string, cells array<long>", [(1, "tea", "north", orders)])
+    _, calendar, prices = inputs.sources(spark, odd_dir)
+    demand = Demand.of(History(lines, tuple(range(1, 29))), calendar, prices, last_training_day=28)
+    assert [week.units for week in demand.weeks.rows.collect()] == [900] * 4
+    assert (demand.n_weeks, demand.n_clipped) == (4, 0)
+
+
 def test_forecasts_are_usable_on_odd_lines_and_blind_to_held_out_days(spark, odd_dir, tmp_path):
     result = modelling.forecast_28_days(spark, odd_dir)
     assert_matches_sql(result.drop("forecast"), HELD_OUT, odd_dir)
@@ -130,6 +142,7 @@ def test_the_search_improves_step_by_step_and_calculates_nothing_twice(spark, sm
     trials = modelling.feature_search(spark, small_dir, str(tmp_path)).orderBy("step").collect()
     errors = [trial.rmse for trial in trials if trial.selected]
     assert len(errors) > 1 and errors == sorted(errors, reverse=True)
+    assert all(trial.gain < 1e-4 for trial in trials if trial.step == trials[-1].step)
     tried = set()
     for trial in trials:
         assert trial.method == ("loaded" if trial.feature_name in tried else "calculated")
