@@ -1,6 +1,6 @@
 """Build time-series features on Spark, save them under the identity of their inputs, and reuse them."""
 
-from featureloom.operators.custom import FrameFunction, SeriesFunction, on_arrays
+from featureloom.operators.custom import FrameFunction, SeriesFunction, TableFunction, UserFunction, on_arrays
 from featureloom.operators.features import (
     DailyTrend,
     Feature,
@@ -39,7 +39,9 @@ __all__ = [
     "SeriesFunction",
     "SharedPassFeature",
     "StoredTable",
+    "TableFunction",
     "UnreadableFeatureError",
+    "UserFunction",
     "add_features",
     "build_session",
     "fingerprint",

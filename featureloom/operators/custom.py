@@ -1,15 +1,18 @@
-"""Features that apply a caller's function to a group's daily means.
+"""Features made from a caller's function: of a table, or of a group's daily means.
 
-Rows are reduced to one per group and date before the function sees them, so its input is bounded
-by the calendar however many rows a group has.
+For the latter, rows are reduced to one per group and date before the function sees them, so its input
+is bounded by the calendar however many rows a group has.
 """
 
 from __future__ import annotations
 
+import dis
 import inspect
 import sys
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from types import CodeType
 from typing import Any
 
 import numpy as np
@@ -20,37 +23,106 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
-from featureloom.functions.columns import col, cols, distinct_names, finite, number
+from featureloom.functions.columns import Names, col, cols, distinct_names, finite, names, number
+from featureloom.functions.exact import exact
 from featureloom.operators.features import Feature
 from featureloom.operators.rolling import Frame, check_window, daily_means, frame_blocks
 from featureloom.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
-class _DailyFunction(Feature):
-    """The function's own source and captured values are part of the identity; code that it calls is not."""
+class UserFunction:
+    """A function with all that a registry needs to recognise it: its name, a `version`, and keyword `arguments`.
+
+    Raise the version whenever the function, or code that it calls, changes. Every value that it depends on must
+    be an argument. So lambdas, closures, and functions that read their module's data raise TypeError, as do
+    arguments that cannot be identified exactly.
+    """
+
+    function: Callable
+    version: int
+    arguments: Mapping[str, Any] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        function = inspect.unwrap(self.function)
+        if not inspect.isfunction(function) or function.__name__ == "<lambda>":
+            raise TypeError(f"{function!r} has no name of its own; define it with def")
+        read = {name: function.__globals__.get(name, inspect) for name in _global_names(function.__code__)}
+        data = [name for name, value in read.items() if not (callable(value) or inspect.ismodule(value))]
+        if hidden := sorted([*data, *function.__code__.co_freevars]):
+            raise TypeError(f"{function.__name__} reads {hidden} from outside; pass them as arguments")
+        exact(self.definition)
+
+    @property
+    def definition(self) -> dict[str, Any]:
+        """The same in every session. Arguments left at their defaults count too."""
+        function = inspect.unwrap(self.function)
+        bound = inspect.signature(function).bind_partial(**self.arguments)
+        bound.apply_defaults()
+        return {"name": function.__qualname__, "version": self.version, "arguments": bound.arguments}
+
+    def __call__(self, values: Any) -> Any:
+        return self.function(values, **self.arguments)
+
+
+def _global_names(code: CodeType) -> set[str]:
+    own = {step.argval for step in dis.get_instructions(code) if step.opname == "LOAD_GLOBAL"}
+    return own.union(*(_global_names(inner) for inner in code.co_consts if isinstance(inner, CodeType)))
+
+
+class _FromFunction(Feature):
+    """Any function will do to calculate the feature, but only a `UserFunction` to save it."""
 
     output: str
-    group_by: str
-    date: str
-    value: str
     function: Callable
 
     @property
     def name(self) -> str:
         return self.output
 
+    @property
+    def parameters(self) -> dict[str, Any]:
+        known = isinstance(self.function, UserFunction)
+        return super().parameters | {"function": self.function.definition if known else self.function}
+
+
+@dataclass(frozen=True)
+class TableFunction(_FromFunction):
+    """A function from a table of the columns `by` and `reads` to one row for each `by`, with the value last."""
+
+    output: str
+    by: Names
+    reads: Names
+    function: Callable[[DataFrame], DataFrame]
+
     @property
     def inputs(self) -> tuple[str, ...]:
-        return distinct_names(self.group_by, self.date, self.value)
+        return distinct_names(*self.grain, *names(self.reads))
 
     @property
     def grain(self) -> tuple[str, ...]:
-        return self.group_by, self.date
+        return names(self.by)
+
+    def calculate(self, data: DataFrame) -> DataFrame:
+        table = self.function(data)
+        return table.select(*cols(self.grain), col(table.columns[-1]).alias(self.name))
+
+
+@dataclass(frozen=True)
+class _DailyFunction(_FromFunction):
+    output: str
+    group_by: str
+    date: str
+    value: str
+    function: Callable
 
     @property
-    def parameters(self) -> dict[str, Any]:
-        return super().parameters | {"function": _describe(self.function)}
+    def inputs(self) -> tuple[str, ...]:
+        return distinct_names(self.group_by, self.date, self.value)
+
+    @property
+    def grain(self) -> tuple[str, ...]:
+        return self.group_by, self.date
 
     def _daily(self, data: DataFrame) -> DataFrame:
         return daily_means(data, self.group_by, self.date, {"_mean": self.value})
@@ -92,14 +164,14 @@ class SeriesFunction(_DailyFunction):
         return applied.drop("_mean")
 
 
-def on_arrays(function: Callable[[np.ndarray], float]) -> Callable[[Column], Column]:
+def on_arrays(function: Callable[..., float]) -> Callable[..., Column]:
     """Turn a NumPy function of one frame into a function for `FrameFunction`. Frames travel in Arrow batches."""
     _send_library_with_tasks()
 
-    def on_batch(frames: pd.Series) -> pd.Series:
-        return frames.map(function, na_action="ignore").astype("float64")
+    def on_column(frames: Column, **arguments: Any) -> Column:
+        def on_batch(some: pd.Series) -> pd.Series:
+            return some.map(partial(function, **arguments), na_action="ignore").astype("float64")
 
-    def on_column(frames: Column) -> Column:
         return F.pandas_udf(on_batch, DoubleType())(frames)
 
     on_column.__wrapped__ = function
@@ -141,18 +213,6 @@ def apply_per_series(
     return marked.sortWithinPartitions(cols((series, date))).mapInArrow(on_partition, schema)
 
 
-def _describe(function: Callable) -> str:
-    """Text that tells functions apart. Without source code it is the bytecode, which holds for one Python version."""
-    function = inspect.unwrap(function)
-    if not inspect.isfunction(function):
-        return repr(function)
-    try:
-        code = inspect.getsource(function)
-    except OSError:
-        code = (function.__code__.co_code, function.__code__.co_consts, function.__code__.co_names)
-    return repr((code, function.__defaults__, function.__kwdefaults__, inspect.getclosurevars(function).nonlocals))
-
-
 def _over_all_tasks(daily: DataFrame, series: str) -> DataFrame:
     """The shuffle by series, kept from being merged into few tasks: its bytes say little about a function's cost."""
     return daily.repartition(shuffle_partitions(daily.sparkSession), col(series))

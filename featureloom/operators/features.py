@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass, fields, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass
 from functools import partial
 from typing import Any, ClassVar, Self
 
@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, all_present, cols, distinct_names, names, number
+from featureloom.functions.exact import exact
 from featureloom.operators.lookup import Lookup
 from featureloom.operators.rolling import Frame, check_window, daily_means, with_rolling_means, with_trends
 from featureloom.session import concurrently
 
+_ONLY_A_NAME = {"parameter": False}
+
 
 class Feature(ABC):
     """The interface of a feature. Subclass it, best as a frozen dataclass, to define your own.
@@ -57,8 +60,10 @@ class Feature(ABC):
 
     @property
     def parameters(self) -> dict[str, Any]:
-        """The settings that tell this feature from others of its class: by default the dataclass fields."""
-        return {field.name: getattr(self, field.name) for field in fields(self)} if is_dataclass(self) else {}
+        """The settings that tell this feature from others of its class: its dataclass fields, or else attributes."""
+        if not is_dataclass(self):
+            return dict(vars(self))
+        return {one.name: getattr(self, one.name) for one in fields(self) if one.metadata != _ONLY_A_NAME}
 
     @property
     def definition(self) -> dict[str, Any]:
@@ -67,9 +72,12 @@ class Feature(ABC):
         return described | {"class": type(self).__qualname__}
 
     def identifier(self, fingerprints: Mapping[str, str], **about_rows: Any) -> str:
-        """JSON that stands for this feature on particular data: its definition and each input's fingerprint."""
+        """JSON that stands for this feature on particular data: its definition and each input's fingerprint.
+
+        Raises TypeError for a parameter that cannot be identified exactly.
+        """
         inputs = [{"name": name, "fingerprint": fingerprints[name]} for name in self.inputs]
-        return json.dumps({**self.definition, "inputs": inputs, **about_rows}, sort_keys=True, default=str)
+        return json.dumps(exact({**self.definition, "inputs": inputs, **about_rows}), sort_keys=True)
 
     @property
     def family(self) -> Hashable | None:
@@ -119,7 +127,14 @@ class SharedPassFeature(Feature):
 
 
 @dataclass(frozen=True)
-class RollingAverage(SharedPassFeature):
+class _BuiltIn(SharedPassFeature):
+    """`output` replaces the usual column name, so that features which would share it can stand side by side."""
+
+    output: str | None = field(default=None, kw_only=True, metadata=_ONLY_A_NAME)
+
+
+@dataclass(frozen=True)
+class RollingAverage(_BuiltIn):
     """The mean of a column over each row and the `window - 1` rows before it.
 
     Frames follow `order_by` through the whole table, or through each group of `partition_by`.
@@ -143,7 +158,7 @@ class RollingAverage(SharedPassFeature):
 
     @property
     def name(self) -> str:
-        return f"rolling_avg_w{self.window}_{self.value}"
+        return self.output or f"rolling_avg_w{self.window}_{self.value}"
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -174,7 +189,7 @@ class RollingAverage(SharedPassFeature):
 
 
 @dataclass(frozen=True)
-class GroupAverage(SharedPassFeature):
+class GroupAverage(_BuiltIn):
     """The mean of a column over all rows of a group, skipping null and NaN. Null is no group."""
 
     group_by: str
@@ -184,7 +199,7 @@ class GroupAverage(SharedPassFeature):
 
     @property
     def name(self) -> str:
-        return f"group_avg_{self.group_by}_{self.value}"
+        return self.output or f"group_avg_{self.group_by}_{self.value}"
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -202,7 +217,7 @@ class GroupAverage(SharedPassFeature):
 
 
 @dataclass(frozen=True)
-class DailyTrend(SharedPassFeature):
+class DailyTrend(_BuiltIn):
     """The least-squares slope of a group's daily means over its last `window` dates that occur.
 
     Gaps between dates collapse. The slope is null on a group's first date and wherever the frame
@@ -221,7 +236,7 @@ class DailyTrend(SharedPassFeature):
 
     @property
     def name(self) -> str:
-        return f"daily_rolling_w{self.window}_trend_grouped_{self.group_by}_{self.date}_{self.value}"
+        return self.output or f"daily_rolling_w{self.window}_trend_grouped_{self.group_by}_{self.date}_{self.value}"
 
     @property
     def inputs(self) -> tuple[str, ...]:

@@ -13,9 +13,11 @@ from featureloom import (
     GroupAverage,
     GroupAverageToDate,
     Previous,
+    RollingAverage,
     SeriesFunction,
     add_features,
     on_arrays,
+    run_features,
 )
 from featureloom.jobs.features import exponential_smoothing, median_step
 from tests.comparing import assert_rows, column
@@ -110,13 +112,12 @@ def test_smoothing_starts_at_the_first_figure_and_holds_over_gaps(table):
     assert column(result, "smooth", "day") == pytest.approx([None, 10.0, 10.0, 11.0])
 
 
-def test_functions_differ_by_their_code_and_by_what_they_capture():
-    def scaled(factor):
-        return on_arrays(lambda frame: factor * frame[-1])
-
-    functions = [scaled(2), scaled(2), scaled(3), on_arrays(np.ptp), median_step]
-    described = [FrameFunction("out", "g", "day", "x", function, 2).parameters["function"] for function in functions]
-    assert described[0] == described[1] and len(set(described)) == 4
+def test_features_of_one_default_name_stand_side_by_side_when_named(table, registry):
+    rows = table("k int, g string, x int", [(1, "a", 2), (2, "b", 4), (3, "a", 8)])
+    features = [RollingAverage("x", 2, "k"), RollingAverage("x", 2, "k", "g", output="within_g")]
+    result = run_features(rows, features, registry, "k").data.drop("g", "x")
+    assert result.columns == ["k", "rolling_avg_w2_x", "within_g"]
+    assert_rows(result, [(1, None, None), (2, 3.0, None), (3, 6.0, 5.0)])
 
 
 def test_previous_values_see_nothing_of_their_own_date(table):
