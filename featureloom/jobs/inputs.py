@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.operators.history import History
 from featureloom.operators.reports import each_report_once
 from featureloom.sources.tables import StoredTable, read_table
-from featureloom.sources.workspace import new_folder, store
+from featureloom.sources.workspace import is_local, new_folder, store
+
+OUTPUT_SETTING = "spark.featureloom.output.dir"
 
 # The jobs that compare two snapshots take the older one at this time.
 SNAPSHOT_TIME = datetime(2016, 11, 1)
@@ -47,5 +50,14 @@ def sources(spark: SparkSession, data_dir: str) -> tuple[History, DataFrame, Dat
 
 
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
-    """The caller's folder, or else a new one in the shared work folder."""
-    return output or new_folder(spark, label)
+    """The caller's folder for results that are to last, or else a new one below the setting `OUTPUT_SETTING`.
+
+    Without that, a cluster uses its warehouse and never the work folder, which is meant to expire.
+    """
+    if output:
+        return output
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    if not root and is_local(spark):
+        return new_folder(spark, label)
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/featureloom"
+    return f"{root}/{label}-{uuid.uuid4().hex}"

@@ -56,4 +56,4 @@ def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) ->
 
 def price_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per store and year how much of the prepared table found a calendar day and a price."""
-    return price_coverage(HistoryEnricher(*inputs.sources(spark, data_dir)).to_long())
+    return price_coverage(HistoryEnricher(*inputs.sources(spark, data_dir)))

@@ -34,7 +34,7 @@ def fingerprint_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Describe every column of the reports in a JSON document that people can read and compare between runs."""
+    """Describe every column of the reports, with all its value counts, in JSON documents that people can compare."""
     deliveries = inputs.deliveries(spark, data_dir)
     return fingerprints.profile(deliveries, deliveries.columns, output).documents()
 

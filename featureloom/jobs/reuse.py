@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import finite
 from featureloom.jobs import inputs
-from featureloom.operators.enrich import PRICE, PRICE_KEY
+from featureloom.operators.custom import TableFunction, UserFunction
+from featureloom.operators.enrich import PRICE, PRICE_KEY, Enricher, HistoryEnricher
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
-from featureloom.operators.history import ID_COLUMNS, LINE
+from featureloom.operators.history import ID_COLUMNS, LINE, last_line_per_series
 from featureloom.operators.incremental import StoredRollingAverage
 from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.operators.lookup import lookup_join
@@ -30,15 +33,19 @@ from featureloom.operators.upsert import ACTION
 from featureloom.plans.backfill import backfill
 from featureloom.plans.identity import identity_table
 from featureloom.plans.preview import preview_run
+from featureloom.plans.refresh import PublishedSales
 from featureloom.plans.retail import RETAIL_FEATURES, run_retail_features
+from featureloom.plans.run_times import write_run_log
 from featureloom.plans.runner import run_features
 from featureloom.registry.store import LOADED, FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.retail import ParquetSources
-from featureloom.sources.tables import read_table
+from featureloom.sources.tables import read_table, small_table
 from featureloom.sources.versioned import VersionedTable, by_period
 from featureloom.sources.workspace import stage, store
 
+log = logging.getLogger(__name__)
+
 ITEM_AVERAGE = GroupAverage("item_id", "sales")
 STORE_AVERAGE = GroupAverage("store_id", "sales")
 DEPT_AVERAGE = GroupAverage("dept_id", "sales")
@@ -59,6 +66,42 @@ def retail_features_end_to_end(
     return run.loaded.data.select(LINE, "id", "item_id", "store_id", "date", "sales", PRICE, *features)
 
 
+def retail_features_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the prepared history with its features, then merge the reports in two deliveries and update them."""
+    published = PublishedSales(spark, inputs.output_folder(spark, output, "published"))
+    history, calendar, prices = inputs.sources(spark, data_dir)
+    if not published.rows.version:
+        series = last_line_per_series(history.select("id", "item_id", "store_id"))
+        published.publish(HistoryEnricher(series, calendar, prices).to_long())
+    enrich, known = Enricher(calendar, prices), received_before(inputs.SNAPSHOT_TIME)
+    for delivered in (known, ~known):
+        published.refresh(inputs.deliveries(spark, data_dir).where(delivered), enrich)
+    return published.read()
+
+
+def feature_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Log what four features take when calculated and when loaded, from lookup to attaching, and sum up their values."""
+    folder = inputs.output_folder(spark, output, "run-log")
+    rolling, trend = RollingAverage("sales", 1000, SALES_ORDER), DailyTrend("store_id", "date", "sales", 30)
+    features = [rolling, ITEM_AVERAGE, STORE_AVERAGE, trend]
+    reports = inputs.reports(spark, data_dir, "item_id", "store_id", "date", "sales")
+    figures = []
+
+    def sum_up(rows: DataFrame) -> None:
+        figures.extend(rows.agg(*(F.struct(F.count(f.name), F.avg(F.abs(f.name))) for f in features)).first())
+
+    registry = FeatureRegistry(spark, f"{folder}/registry")
+    runs = [run_features(reports, features, registry, REPORT, force=force).delivered(sum_up) for force in (True, False)]
+    _, totals = write_run_log(runs, f"{folder}/runs")
+    log.info("seconds by method, slowest first: %s", {row.method: row.total_time for row in totals.collect()})
+    steps = [step for run in runs for step in run.steps]
+    return small_table(
+        spark,
+        ((step.feature.name, step.method, step.identity.n_rows, *of_step) for step, of_step in zip(steps, figures)),
+        "feature_label string, method string, data_length bigint, n_values bigint, mean_abs double",
+    )
+
+
 def feature_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the identifier and registry key of five features from their parameters and inputs."""
     rolling = [RollingAverage("sales", window, SALES_ORDER) for window in (1000, 28)]
@@ -221,3 +264,34 @@ def custom_feature_process(spark: SparkSession, data_dir: str, output: str | Non
     run_features(prices, [feature], registry, PRICE_KEY)
     run = run_features(prices, [feature], registry, PRICE_KEY)
     return run.data.drop("sell_price").withColumn("method", F.lit(run.step(feature).method))
+
+
+def _weighted_by_age(figures: DataFrame, weights: list[float]) -> GroupedData:
+    """Each series' sales times the weights as `product`, newest date first. The weights repeat if they run out."""
+    age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("date"))) - 1
+    weight = F.from_json(F.lit(json.dumps(weights)), "array<double>")[age % len(weights)]
+    return figures.withColumn("product", weight * F.col("sales")).groupBy("id")
+
+
+def _weighted_total(figures: DataFrame, weights: list[float]) -> DataFrame:
+    return _weighted_by_age(figures, weights).sum("product")
+
+
+def _weighted_peak(figures: DataFrame, weights: list[float]) -> DataFrame:
+    return _weighted_by_age(figures, weights).max("product")
+
+
+def custom_feature_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run a user's function five times as its weights and version change; only what is new is calculated."""
+    folder = inputs.output_folder(spark, output, "registry")
+    figures = store(current_figures(inputs.deliveries(spark, data_dir), "sales").drop(*ARRIVAL_ORDER), "figures")
+    even = [1.0] * 2000
+    tenth_stressed = [*even[:9], 100.0, *even[10:]]
+    original, stressed = (_weighted_total, 1, {"weights": even}), {"weights": tenth_stressed}
+    definitions = [original, original, (_weighted_total, 1, stressed), (_weighted_peak, 2, stressed), original]
+    results = []
+    for run_no, definition in enumerate(definitions, start=1):
+        feature = TableFunction("weighted_sales", "id", ("date", "sales"), UserFunction(*definition))
+        (step,) = run_features(figures, [feature], FeatureRegistry(spark, folder), FIGURE_KEY).steps
+        results.append(step.values.select(F.lit(run_no).alias("run_no"), "*", F.lit(step.method).alias("method")))
+    return reduce(DataFrame.unionByName, results)

@@ -2,11 +2,13 @@
 
 from featureloom.jobs.shared_sql import (
     FIGURES,
+    LONG,
     PREPARED,
     PRICES,
     REPORTS,
     SNAPSHOT_FIGURES,
     group_mean,
+    not_nan,
     only_finite,
     rolling_mean,
     snapped,
@@ -153,3 +155,40 @@ FROM numbered LEFT JOIN (
   SELECT f, sum(n)::BIGINT AS n_values, sum(n * abs(result)) / sum(n) AS mean_abs
   FROM results WHERE result IS NOT NULL GROUP BY f) USING (f)
 """
+
+REFRESHED_RETAIL_FEATURES = f"""
+WITH history AS (
+  SELECT id, date, item_id, store_id, sales FROM {LONG}
+  WHERE line_no IN (SELECT max(line_no) FROM sales_wide GROUP BY id)),
+reported AS (SELECT id, date, item_id, store_id, sales FROM {FIGURES}),
+merged AS MATERIALIZED (FROM reported UNION ALL FROM history ANTI JOIN reported USING (id, date))
+SELECT id, date, item_id, store_id, sales, {not_nan("sell_price")} AS sell_price_per_week,
+       {rolling_mean("sales", 1000, "ORDER BY date, id")} AS rolling_avg_w1000_sales,
+       {group_mean("item_id", "sales")} AS group_avg_item_id_sales,
+       {group_mean("store_id", "sales")} AS group_avg_store_id_sales,
+       trend AS daily_rolling_w30_trend_grouped_store_id_date_sales
+FROM merged LEFT JOIN retail_calendar USING (date) LEFT JOIN {PRICES} USING (item_id, store_id, wm_yr_wk)
+LEFT JOIN {trends("merged", "store_id", "sales")} USING (store_id, date)
+"""
+
+VALUES_OF_BOTH_RUNS = f"""
+WITH featured AS (
+  SELECT {rolling_mean("sales", 1000)} AS rolling_avg_w1000_sales,
+         {group_mean("item_id", "sales")} AS group_avg_item_id_sales,
+         {group_mean("store_id", "sales")} AS group_avg_store_id_sales,
+         trend AS daily_rolling_w30_trend_grouped_store_id_date_sales
+  FROM {REPORTS} LEFT JOIN {trends(REPORTS, "store_id", "sales")} USING (store_id, date))
+SELECT feature_label, method, count(*) AS data_length, count(value) AS n_values, avg(abs(value)) AS mean_abs
+FROM (FROM featured UNPIVOT INCLUDE NULLS (value FOR feature_label IN (COLUMNS(*)))),
+     (VALUES ('calculated'), ('loaded')) methods(method)
+GROUP BY ALL
+"""
+
+WEIGHTED_SALES_BY_RUN = f"""
+WITH aged AS (SELECT id, sales, row_number() OVER (PARTITION BY id ORDER BY date DESC) AS k FROM {FIGURES}),
+runs(run_no, tenth, method) AS (
+  VALUES (1, 1, 'calculated'), (2, 1, 'loaded'), (3, 100, 'calculated'), (4, 100, 'calculated'), (5, 1, 'loaded'))
+SELECT run_no, id, if(run_no = 4, max(product), sum(product)) AS weighted_sales, method
+FROM (SELECT *, sales::DOUBLE * if(k % 2000 = 10, tenth, 1) AS product FROM aged, runs)
+GROUP BY run_no, id, method
+"""

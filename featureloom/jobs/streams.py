@@ -1,7 +1,8 @@
 """Streaming queries run over stored tables.
 
 Each job replays its input in order of arrival, stopping and restarting the query between
-deliveries, and returns the table that the query has maintained.
+deliveries, and returns the table that the query has maintained. A job that was stopped resumes
+when it is called again with the same `output`.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable
 from featureloom.streaming import features, requests, sales
 from featureloom.streaming.batches import replay
+from featureloom.streaming.latest import figure_table, trend_table
 
 ARRIVAL = "received_at"
 
@@ -46,7 +48,7 @@ def stream_upsert_daily_sales(spark: SparkSession, data_dir: str, output: str |
         return sales.keep_current_figures(reports, f"{folder}/figures")
 
     replay(_reports(spark, data_dir, *FIGURE_KEY, REPORT, "sales"), ARRIVAL, start, folder)
-    return VersionedTable(spark, f"{folder}/figures").read()
+    return figure_table(spark, f"{folder}/figures").read()
 
 
 def stream_group_average(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def stream_daily_trend(spark: SparkSession, data_dir: str, output: str | None =
         return features.keep_daily_trend(reports, feature, f"{folder}/trends")
 
     replay(_reports(spark, data_dir, *feature.inputs), ARRIVAL, start, folder)
-    return VersionedTable(spark, f"{folder}/trends").read()
+    return trend_table(spark, f"{folder}/trends", feature).read().select(*feature.grain, "mean_sales", feature.name)
 
 
 def stream_rolling_average(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,10 +112,14 @@ def stream_fingerprint(spark: SparkSession, data_dir: str, output: str | None =
 def stream_registry_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Look arriving feature requests up in the registry, and count hits, misses and forced runs per day."""
     folder = inputs.output_folder(spark, output, "stream-hits")
-    saves = read_table(spark, data_dir, "feature_saves")
+    saves = read_table(spark, data_dir, "feature_saves").select("identifier", "creation_timestamp")
+
+    def register(arriving: DataFrame) -> DataStreamWriter:
+        return requests.keep_registered_keys(arriving, f"{folder}/keys")
 
     def start(arriving: DataFrame) -> DataStreamWriter:
-        return requests.keep_daily_hits(arriving, lambda: saves, f"{folder}/counts")
+        return requests.keep_daily_hits(arriving, f"{folder}/keys", f"{folder}/counts")
 
+    replay(saves, "creation_timestamp", register, f"{folder}/saves", n_deliveries=1)
     replay(read_table(spark, data_dir, "feature_requests"), "requested_at", start, folder)
     return VersionedTable(spark, f"{folder}/counts").read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,28 +52,34 @@ class Fingerprints:
 
     `columns` holds a JSON text per column, which covers its type and all its value counts, and so
     its statistics too. `combinations` holds a digest per tuple of columns, which also covers
-    which of their values share a row.
+    which of their values share a row. `scanned` are the columns that had to be read.
     """
 
     n_rows: int
     columns: dict[str, str]
     combinations: dict[tuple[str, ...], str]
+    scanned: frozenset[str] = field(compare=False)
 
 
 def fingerprint(
-    data: DataFrame | StoredTable, columns: Names, combinations: Sequence[tuple[str, ...]] = ()
+    data: DataFrame | StoredTable,
+    columns: Names,
+    combinations: Sequence[tuple[str, ...]] = (),
+    digest_folder: str | None = None,
 ) -> Fingerprints:
     """Fingerprint columns and tuples of columns in one scan that shuffles one row per task.
 
-    A stored table is scanned only for what no earlier call has asked of it.
+    With a `digest_folder`, a stored table is scanned only for what no earlier call has left there.
     """
     rows = rows_of(data)
     kinds = column_kinds(rows, columns)
     wanted = [_ROW_COUNT, *((name,) for name in kinds), *combinations]
-    digests = _kept_digests(data, wanted) if isinstance(data, StoredTable) else _take_digests(rows, wanted)[0]
-    return Fingerprints(
-        digests[_ROW_COUNT], _texts(rows, kinds, digests), {together: digests[together] for together in combinations}
-    )
+    if digest_folder and isinstance(data, StoredTable):
+        digests, taken = _kept_digests(data, wanted, f"{digest_folder}/{feature_key(data.path)}/{data.stamp}")
+    else:
+        digests, taken = _take_digests(rows, wanted)[0], wanted
+    combined = {together: digests[together] for together in combinations}
+    return Fingerprints(digests[_ROW_COUNT], _texts(rows, kinds, digests), combined, frozenset(chain(*taken)))
 
 
 def _take_digests(data: DataFrame, wanted: Sequence[tuple[str, ...]], *extras: Column) -> tuple[dict, list]:
@@ -86,9 +92,10 @@ def _take_digests(data: DataFrame, wanted: Sequence[tuple[str, ...]], *extras: C
     return {_ROW_COUNT: n_rows} | dict(zip(wanted, results)), results[len(wanted) :]
 
 
-def _kept_digests(table: StoredTable, wanted: Sequence[tuple[str, ...]]) -> dict:
+def _kept_digests(table: StoredTable, wanted: Sequence[tuple[str, ...]], folder: str) -> tuple[dict, list]:
+    """The digests, and which of them were not in the folder before."""
     spark = table.rows.sparkSession
-    paths = {together: f"{table.digest_folder}/{feature_key(json.dumps(together))}.json" for together in wanted}
+    paths = {together: f"{folder}/{feature_key(json.dumps(together))}.json" for together in wanted}
     kept = {
         together: json.loads(filesystem.read_text(spark, path))
         for together, path in paths.items()
@@ -100,7 +107,7 @@ def _kept_digests(table: StoredTable, wanted: Sequence[tuple[str, ...]]) -> dict
         # A run at the same time may have been first, with the same digest.
         with suppress(FileExistsError):
             filesystem.publish_text(spark, paths[together], json.dumps(taken[together]))
-    return kept | taken
+    return kept | taken, missing
 
 
 def _texts(data: DataFrame, kinds: dict[str, str], digests: dict) -> dict[str, str]:
@@ -118,27 +125,26 @@ class Profile:
     summary: DataFrame
     value_counts: DataFrame
 
-    def documents(self, most_values: int = 2000) -> DataFrame:
-        """Per column a readable JSON `document` with sorted keys: `n_rows` and its statistics or value counts.
+    def documents(self, values_per_part: int = 1000) -> DataFrame:
+        """Readable JSON with sorted keys: each column's `n_rows` and its statistics or all its value counts.
 
-        A column with more than `most_values` distinct values gets `n_distinct` and its fingerprint
-        instead, and its counts stay in the table.
+        Values are dealt by hash into `n_parts` documents of about `values_per_part` or fewer. That number is a
+        power of two, so from run to run a value mostly stays in its `part`.
         """
-        is_listed = F.col("n_distinct") <= most_values
-        listed = F.broadcast(self.summary.where(is_listed).select("column_name"))
+        needed = F.greatest(F.col("n_distinct") / values_per_part, F.lit(1))
+        columns = self.summary.withColumn("n_parts", F.pow(F.lit(2), F.ceil(F.log2(needed))).cast("int"))
+        dealt = left_join(self.value_counts, columns.select("column_name", "n_parts"), "column_name", "broadcast")
         counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("value", "value_count"))))
-        maps = self.value_counts.join(listed, "column_name").groupBy("column_name").agg(counts.alias("counts"))
+        maps = dealt.groupBy("column_name", F.pmod(F.hash("value"), "n_parts").alias("part")).agg(counts.alias("counts"))
 
         def as_json(*fields: str | Column) -> Column:
             return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
-        document = (
-            F.when(F.col("kind") == NUMERIC, as_json("max", "mean", "min", "n_rows", "std"))
-            .when(is_listed, as_json("n_rows", F.coalesce("counts", F.create_map()).alias("value_counts")))
-            .otherwise(as_json("fingerprint", "n_distinct", "n_rows"))
-        )
-        described = left_join(self.summary, maps, "column_name", "broadcast")
-        return described.select("column_name", "kind", document.alias("document"))
+        of_numbers = F.when(F.col("kind") == NUMERIC, as_json("max", "mean", "min", "n_rows", "std"))
+        document = of_numbers.otherwise(as_json("n_rows", F.coalesce("counts", F.create_map()).alias("value_counts")))
+        parts = columns.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        described = left_join(parts, maps, ("column_name", "part"), "merge")
+        return described.select("column_name", "kind", "part", "n_parts", document.alias("document"))
 
 
 def profile(data: DataFrame, columns: Names, counts_path: str | None = None) -> Profile:

@@ -117,6 +117,7 @@ class RowPositions:
     def __init__(self, history: History) -> None:
         ranks, self._n_lines = number_rows(history.lines.select(LINE), LINE, "_rank")
         self._ranks = Lookup(ranks, (LINE,), self._n_lines * RANK_BYTES, row_level=True)
+        self.n_rows = self._n_lines * len(history.days)
 
     def to_long(self, history: History) -> DataFrame:
         """`History.to_long` with `row_pos`. Spreading the lines and joining their ranks take one shuffle."""
@@ -126,18 +127,19 @@ class RowPositions:
 
 
 class FirstItems:
-    """The first `n_items` items of a history in file order, null being one, as a filter for tables of items."""
+    """The first `n_items` items of a history in file order, or all, null being one, as a filter for tables of items."""
 
-    def __init__(self, lines: DataFrame, n_items: int, item: str = "item_id") -> None:
-        if n_items < 0:
+    def __init__(self, lines: DataFrame, n_items: int | None = None, item: str = "item_id") -> None:
+        if n_items is not None and n_items < 0:
             raise ValueError(f"the item count must not be negative, got {n_items}")
         # Inside a struct, null compares equal to null.
         self._item = F.struct(*cols(item)).alias("_item")
         seen = lines.groupBy(self._item).agg(F.min(LINE).alias("_first_line"))
-        if n_items <= MAX_TOP_ITEMS:
+        if n_items is not None and n_items <= MAX_TOP_ITEMS:
             ranked = rank_few(seen.orderBy("_first_line").limit(n_items), cols("_first_line"), "item_rank")
         else:
-            ranked = number_rows(seen, "_first_line", "_rank").rows.where(F.col("_rank") < n_items)
+            ranked, n_seen = number_rows(seen, "_first_line", "_rank")
+            ranked = ranked.where(F.col("_rank") < (n_items or n_seen))
             ranked = ranked.withColumn("item_rank", (F.col("_rank") + 1).cast("int"))
         self._ranks = Lookup.of(ranked.select("_item", "item_rank"), "_item")
 

@@ -47,12 +47,14 @@ class Lookup:
     """A stored table with one row per key, or few, and its size in memory. A null key matches nothing.
 
     With `row_level`, the keys identify single rows of the large table too, so none can be hot.
+    A table stored in `n_buckets` by its key is joined in those, and stays where it is.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     size_bytes: int
     row_level: bool = False
+    n_buckets: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, keys: Names, row_level: bool = False) -> Lookup:
@@ -70,10 +72,10 @@ class Lookup:
         if self.size_bytes <= broadcast_limit(spark):
             return left_join(rows, self.table, self.keys, "broadcast")
 
-        n_tasks = tasks_for(spark, self.size_bytes, HASH_TABLE_BYTES_PER_TASK)
+        n_tasks = self.n_buckets or tasks_for(spark, self.size_bytes, HASH_TABLE_BYTES_PER_TASK)
         strategy = "shuffle_hash" if self.size_bytes <= n_tasks * HASH_TABLE_BYTES_PER_TASK else "merge"
         if self.row_level:
-            return left_join(rows, self.table, self.keys, strategy, n_tasks)
+            return left_join(rows, self.table, self.keys, strategy, None if self.n_buckets else n_tasks)
 
         hot = _hot_keys(rows if keys_like is None else keys_like, self.keys, n_tasks)
         salted = _choose_lane(left_join(rows, hot, self.keys, "broadcast"), self.keys, n_tasks)

@@ -1,8 +1,8 @@
 """Ordered work on groups of any size, up to a whole table.
 
-A Spark window gives each group to one task. Here the rows are instead numbered by a distributed
-sort and cut into blocks of equal size. Each block is led by copies of the rows just before it, and
-the window runs per block.
+A Spark window gives each group to one task. Here the order is instead cut into blocks of about
+equal size, and one shuffle takes each row to its block. Each block is led by copies of the rows just
+before it, and the window runs per block.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
@@ -20,7 +22,7 @@ from featureloom.functions.columns import Names, col, cols, names, quote, total
 from featureloom.operators.lookup import left_join
 from featureloom.session import shuffle_partitions, tasks_for
 from featureloom.sources.tables import small_table
-from featureloom.sources.workspace import checkpoint
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring
 
 BLOCK = "_block"
 
@@ -29,6 +31,8 @@ MIN_BLOCK_ROWS = 4096
 ROWS_PER_BLOCK = 500_000
 # A block holds at least this many times the rows that are copied in front of it.
 MIN_BLOCK_TO_REACH = 4
+# Blocks are made of whole ranges of the order. Their bounds go to every task, so there are only so many.
+RANGES_PER_BLOCK, MAX_RANGES = 48, 1 << 18
 
 
 class Numbered(NamedTuple):
@@ -89,16 +93,44 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
         return Blocks(rows, partition_by, order_by)
 
     order = partition_by + order_by
-    numbered, n_rows = _numbered_already(rows, order, "_position") or number_rows(rows, order, "_position")
+    if consecutive := _numbered_already(rows, order, "_first"):
+        placed, n_rows = consecutive.rows.withColumn("_last", F.col("_first")), consecutive.n_rows
+    else:
+        rows, measured = checkpoint_measuring(rows, n=F.count("*"))
+        n_rows = measured["n"]
+        placed = _with_range_positions(rows, order, n_rows, ceil(n_rows / block_size(n_rows)))
     size = block_size(n_rows)
     n_blocks = max(ceil(n_rows / size), 1)
-    own, last = f"int(_position div {size})", f"least(int((_position + {reach}) div {size}), {n_blocks - 1})"
-    copied = numbered.withColumn(BLOCK, F.explode(F.expr(f"sequence({own}, {last})")))
-    marked = copied.withColumn("_copy", F.expr(f"{BLOCK} != {own}")).drop("_position")
+    own, last = f"int(_first div {size})", f"least(int((_last + {reach}) div {size}), {n_blocks - 1})"
+    copied = placed.withColumn(BLOCK, F.explode(F.expr(f"sequence({own}, {last})")))
+    marked = copied.withColumn("_copy", F.expr(f"{BLOCK} != {own}")).drop("_first", "_last")
     n_tasks = max(n_blocks, shuffle_partitions(rows.sparkSession))
     return Blocks(marked.repartitionById(n_tasks, BLOCK), (BLOCK, *partition_by), order_by)
 
 
+def _with_range_positions(rows: DataFrame, order_by: tuple[str, ...], n_rows: int, n_blocks: int) -> DataFrame:
+    """Add the `_first` and `_last` position of the narrow range of the order that each row lies in, moving no row.
+
+    Sampled keys bound the ranges. A row finds its own by bisection, and counting the ranges tells where they lie.
+    The sample decides only how even the blocks are, never a result.
+    """
+    n_bounds = min(max(n_blocks, 1) * RANGES_PER_BLOCK, MAX_RANGES)
+    key = F.struct(*cols(order_by))
+    sample = rows.sample(min(n_bounds / max(n_rows, 1), 1.0), seed=0)
+    bounds, measured = checkpoint_measuring(
+        sample.agg(F.sort_array(F.collect_list(key)).alias("bounds")), n=F.max(F.size("bounds"))
+    )
+    ranged = rows.withColumns({"_bounds": bounds.scalar(), "_key": key, "_range": F.lit(0)})
+    for step in (2**power for power in reversed(range(measured["n"].bit_length()))):
+        ranged = ranged.withColumn("_range", F.expr(f"_range + if(_key >= get(_bounds, _range + {step - 1}), {step}, 0)"))
+    ranged = ranged.drop("_bounds", "_key")
+
+    sizes = ranged.groupBy("_range").count().toArrow().sort_by("_range")
+    ends = pc.cumulative_sum(sizes["count"])
+    places = pa.table({"_range": sizes["_range"], "_first": pc.subtract(ends, sizes["count"]), "_last": pc.add(ends, -1)})
+    return left_join(ranged, rows.sparkSession.createDataFrame(places), "_range", "broadcast").drop("_range")
+
+
 def number_rows(rows: DataFrame, order_by: Names, name: str) -> Numbered:
     """Add a column that numbers all rows from 0 without gaps, in the order of `order_by`.
 

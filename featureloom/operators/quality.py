@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import all_present, finite, require_types, total
 from featureloom.functions.days import day_columns
-from featureloom.operators.enrich import PRICE, PRICE_KEY, SERIES_KEY, WEEK
+from featureloom.operators.enrich import DAYS_PER_RUN, PRICE, PRICE_KEY, SERIES_KEY, WEEK, HistoryEnricher
 from featureloom.operators.history import CELLS, ID_COLUMNS, LINE, History
 from featureloom.operators.lookup import left_join, lookup_join
 from featureloom.sources.retail import CALENDAR_TYPES, PRICE_TYPES
@@ -73,17 +73,19 @@ def _count(rows: DataFrame, **faults: Column) -> DataFrame:
     return totals.unpivot([], list(faults), "check_name", "n_bad")
 
 
-def price_coverage(prepared: DataFrame) -> DataFrame:
-    """Per store and year, how many rows of a prepared table found a calendar day and a price."""
-    sold_unpriced = (F.col("sales") > 0) & F.col(PRICE).isNull()
-    return (
-        prepared.where("store_id IS NOT NULL")
-        .groupBy("store_id", F.year("date").alias("sales_year"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col(WEEK).isNull()).alias("n_no_calendar"),
-            F.count(PRICE).alias("n_priced"),
-            F.count_if(sold_unpriced).alias("n_sold_unpriced"),
-            total(F.when(sold_unpriced, F.col("sales"))).alias("units_unpriced"),
-        )
+def price_coverage(enricher: HistoryEnricher) -> DataFrame:
+    """Per store and year, how many rows of the prepared table would find a calendar day and a price.
+
+    It is counted by the week, and only the cells of weeks without a price are looked at.
+    """
+    n_days, priced = F.size(CELLS), F.col(PRICE).isNotNull()
+    week = [F.get(CELLS, day) for day in range(DAYS_PER_RUN)]
+    sold = [F.when(cell > 0, cell).otherwise(0) for cell in week]
+    weeks = enricher.to_weeks().where("store_id IS NOT NULL")
+    return weeks.groupBy("store_id", F.col("year").alias("sales_year")).agg(
+        total(n_days).alias("n_rows"),
+        total(F.when(~F.col("in_calendar"), n_days)).alias("n_no_calendar"),
+        total(F.when(priced, n_days)).alias("n_priced"),
+        total(F.when(~priced, sum((units > 0).cast("int") for units in sold))).alias("n_sold_unpriced"),
+        total(F.when(~priced, sum(sold))).alias("units_unpriced"),
     )

@@ -18,7 +18,7 @@ from featureloom.plans.runner import FeatureRun, Step, run_features
 from featureloom.registry.store import FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.tables import small_table
-from featureloom.sources.workspace import stage
+from featureloom.sources.workspace import store
 
 # Features are planned this many at a time, which bounds plan size however many are defined.
 FEATURES_PER_RUN = 64
@@ -44,14 +44,14 @@ def backfill(
     """
     spark = data.sparkSession
     kept = data.select(cols(distinct_names(*names(order_by), date, *groups, *values)))
-    data = stage(kept.withColumns({value: finite(value) for value in values}), "backfill-input")
+    stored = store(kept.withColumns({value: finite(value) for value in values}), "backfill-input")
 
     runnable = _runnable(definitions, values, groups)
     distinct = runnable.select("settings", *_SETTINGS).distinct().orderBy(*_SETTINGS)
     summaries = [small_table(spark, [], _SUMMARY)]
     for chunk in batched(distinct.toLocalIterator(), FEATURES_PER_RUN):
         features = [_feature(settings, date, order_by) for settings in chunk]
-        figures = _summarise(run_features(data, features, registry, order_by, at_once=8))
+        figures = _summarise(run_features(stored, features, registry, order_by, at_once=8))
         rows = [(settings.settings, *figures[feature.name]) for settings, feature in zip(chunk, features)]
         summaries.append(small_table(spark, rows, _SUMMARY))
     summarised = lookup_join(runnable, reduce(DataFrame.unionByName, summaries), "settings")

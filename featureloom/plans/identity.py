@@ -21,12 +21,17 @@ from featureloom.sources.tables import StoredTable, rows_of, small_table
 
 @dataclass(frozen=True)
 class Identity:
-    """A feature of a list on particular data. `ancestors` are the places in the list of all features it builds on."""
+    """A feature of a list on particular data.
+
+    `ancestors` are the places in the list of all features it builds on, and `fingerprinted` those of its
+    inputs that had to be read to identify it.
+    """
 
     feature: Feature
     identifier: str
     ancestors: tuple[int, ...]
     n_rows: int
+    fingerprinted: frozenset[str]
 
     @property
     def key(self) -> str:
@@ -41,7 +46,9 @@ class _Reads:
     raw_columns: tuple[str, ...]
 
 
-def identify(data: DataFrame | StoredTable, features: Sequence[Feature], row_key: Names = ()) -> list[Identity]:
+def identify(
+    data: DataFrame | StoredTable, features: Sequence[Feature], row_key: Names = (), digest_folder: str | None = None
+) -> list[Identity]:
     """Identify a list of features on `data` in at most one scan of the columns they read.
 
     An input that an earlier feature produces is identified by that feature's key. With a `row_key`,
@@ -51,15 +58,24 @@ def identify(data: DataFrame | StoredTable, features: Sequence[Feature], row_key
     row_key, columns = names(row_key), rows_of(data).columns
     require_columns(columns, row_key, "the table")
     reads = _resolve(columns, features)
-    tied = [tuple(sorted({*row_key, *read.raw_columns})) for read in reads]
-    prints = fingerprint(data, sorted({name for read in reads for name in read.raw_columns}), tied)
+    table_key = data.key if isinstance(data, StoredTable) else ()
+    require_columns(columns, table_key, "the table")
+
+    def digested(tied: tuple[str, ...]) -> list[tuple[str, ...]]:
+        """Columns that are each tied to a key of the table are tied to each other."""
+        return [tuple(sorted({*table_key, name})) for name in tied] if table_key else [tied]
+
+    ties = [tuple(sorted({*row_key, *read.raw_columns})) for read in reads]
+    raw_columns = sorted({name for read in reads for name in read.raw_columns})
+    prints = fingerprint(data, raw_columns, [part for tied in ties for part in digested(tied)], digest_folder)
 
     identities: list[Identity] = []
-    for feature, read, rows in zip(features, reads, tied):
+    for feature, read, tied in zip(features, reads, ties):
         derived = {name: identities[place].key for name, place in read.producers.items()}
-        together = {"columns": rows, "digest": prints.combinations[rows]}
+        together = {"columns": tied, "digest": ",".join(prints.combinations[part] for part in digested(tied))}
         identifier = feature.identifier(prints.columns | derived, n_rows=prints.n_rows, rows=together)
-        identities.append(Identity(feature, identifier, read.ancestors, prints.n_rows))
+        scanned = prints.scanned.intersection(read.raw_columns)
+        identities.append(Identity(feature, identifier, read.ancestors, prints.n_rows, scanned))
     return identities
 
 

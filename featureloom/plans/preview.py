@@ -29,9 +29,9 @@ def preview_run(
 
     A registered feature is `unchanged`. Any other is compared with the newest save of its name. It is
     `new` without one, `redefined` with another class, version or parameter, has `other_values` in its
-    `changed_inputs`, or else has the same values in `other_rows`. The registry is left as it is.
+    `changed_inputs`, or else has the same values in `other_rows`. Nothing is saved or registered.
     """
-    identities = identify(data, features, row_key)
+    identities = identify(data, features, row_key, registry.digest_folder)
     registered = registry.find(identity.identifier for identity in identities)
     listed = small_table(
         registry.spark,

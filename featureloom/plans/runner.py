@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain
@@ -17,7 +17,7 @@ from featureloom.operators.lookup import Lookup
 from featureloom.plans.identity import Identity, identify
 from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
 from featureloom.session import concurrently
-from featureloom.sources.tables import StoredTable, rows_of, small_table
+from featureloom.sources.tables import Buckets, StoredTable, buckets_at, rows_of, small_table
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class Step:
     method: str
     entry: Entry
     table: DataFrame
+    buckets: Buckets | None
     seconds: float
 
     @property
@@ -62,8 +63,23 @@ class FeatureRun:
         """How many features were `calculated`, or `loaded`."""
         return sum(step.method == method for step in self.steps)
 
+    def delivered(self, use: Callable[[DataFrame], object] | None = None) -> FeatureRun:
+        """Attach the features to every row now, and return the run with that time added.
+
+        `use` is the action to run on `data`, such as a write. By default the values are only produced.
+        """
+        started = time.perf_counter()
+        if use:
+            use(self.data)
+        else:
+            self.data.select(cols({step.feature.name for step in self.steps})).write.format("noop").mode("append").save()
+        return self._charged(time.perf_counter() - started)
+
+    def _charged(self, seconds: float) -> FeatureRun:
+        return replace(self, steps=tuple(replace(s, seconds=s.seconds + seconds / len(self.steps)) for s in self.steps))
+
     def log(self) -> DataFrame:
-        """Per feature the seconds spent. Features handled in one pass, or side by side, share that time."""
+        """Per feature the seconds spent, from lookup on. Time that features share is divided among them."""
         rows = [(step.feature.name, step.seconds, step.method, step.identity.n_rows) for step in self.steps]
         schema = "feature_label string, time double, method string, data_length bigint"
         return small_table(self.source.sparkSession, rows, schema)
@@ -76,19 +92,21 @@ def run_features(
     row_key: Names = (),
     *,
     force: bool = False,
-    verify: bool = False,
     at_once: int = 4,
 ) -> FeatureRun:
     """Provide every feature of a list for `data`. A feature may read the output of an earlier one.
 
     `data` is read several times and must stay the same; stage it if it is expensive to derive.
-    A stored table is not read at all if it was run with the same features before.
-    With `force`, registered features are calculated again and saved as their newest copy. With
-    `verify`, loaded features are read through once, so that damage shows here rather than in a later
-    action and the logged time covers the read. Up to `at_once` independent passes run side by side.
+    A stored table is not read at all if it was run with the same features before, and if it has
+    buckets, features of their column are saved in the same ones.
+    With `force`, registered features are calculated again and saved as their newest copy.
+    Up to `at_once` independent passes run side by side.
     """
-    rows, identities = rows_of(data), identify(data, features, row_key)
+    run_started = time.perf_counter()
+    rows, identities = rows_of(data), identify(data, features, row_key, registry.digest_folder)
     registered = {} if force else registry.find(identity.identifier for identity in identities)
+    lookup_seconds = time.perf_counter() - run_started
+    buckets = data.buckets if isinstance(data, StoredTable) else None
     steps: dict[int, Step] = {}
 
     def provide(places: list[int]) -> None:
@@ -97,18 +115,17 @@ def run_features(
         entry = registered.get(members[0].identifier)
         method = LOADED if entry else CALCULATED
         if entry is None:
-            entry = _calculate(_attach(rows, [steps[place] for place in members[0].ancestors]), members, registry)
-        table = registry.read(entry)
-        if verify and method == LOADED:
-            table.write.format("noop").mode("append").save()
+            with_ancestors = _attach(rows, [steps[place] for place in members[0].ancestors])
+            entry = _calculate(with_ancestors, members, registry, buckets)
+        saved = registry.read(entry), buckets_at(registry.spark, registry.path_of(entry))
         seconds = (time.perf_counter() - started) / len(places)
-        steps.update({place: Step(identities[place], method, entry, table, seconds) for place in places})
+        steps.update({place: Step(identities[place], method, entry, *saved, seconds) for place in places})
 
     for wave in _waves(identities, registered):
         wave_started = time.perf_counter()
         concurrently(rows.sparkSession, [partial(provide, places) for places in wave], at_once)
         steps.update(_sharing(time.perf_counter() - wave_started, {place: steps[place] for place in chain(*wave)}))
-    return FeatureRun(rows, tuple(steps[place] for place in range(len(identities))))
+    return FeatureRun(rows, tuple(steps[place] for place in range(len(identities))))._charged(lookup_seconds)
 
 
 def _sharing(elapsed: float, steps: dict[int, Step]) -> dict[int, Step]:
@@ -134,13 +151,16 @@ def _waves(identities: Sequence[Identity], registered: dict[str, Entry]) -> list
     return [list(waves[depth].values()) for depth in sorted(waves)]
 
 
-def _calculate(data: DataFrame, members: Sequence[Identity], registry: FeatureRegistry) -> Entry:
+def _calculate(
+    data: DataFrame, members: Sequence[Identity], registry: FeatureRegistry, buckets: Buckets | None
+) -> Entry:
     by_identifier = {member.identifier: member.feature for member in members}
     features = list(by_identifier.values())
     inputs = distinct_names(*(name for feature in features for name in feature.inputs))
     table = features[0].calculate_together(data.select(cols(inputs)), features)
     saved = (*features[0].grain, *(feature.name for feature in features))
-    return registry.save(by_identifier, table.select(cols(saved)))
+    same_key = buckets is not None and features[0].grain == (buckets.column,)
+    return registry.save(by_identifier, table.select(cols(saved)), buckets if same_key else None)
 
 
 def _attach(data: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -151,8 +171,10 @@ def _attach(data: DataFrame, steps: Sequence[Step]) -> DataFrame:
         grain, row_level = first.feature.grain, first.feature.row_level
         added = distinct_names(*(step.feature.name for step in together))
         table = first.table.select(cols((*grain, *added)))
-        size = first.entry.bytes_in_memory
-        lookup = Lookup.of(table, grain, row_level) if size is None else Lookup(table, grain, size, row_level)
+        if (size := first.entry.bytes_in_memory) is None:
+            lookup = Lookup.of(table, grain, row_level)
+        else:
+            lookup = Lookup(table, grain, size, row_level, first.buckets and first.buckets.count)
         rows = lookup.attach(rows, keys_like=data if replaced.isdisjoint(grain) else None)
         replaced.update(added)
     return rows

@@ -17,8 +17,9 @@ from featureloom.functions.columns import names
 from featureloom.functions.digests import feature_key, feature_key_of
 from featureloom.operators.keys import last_per_key
 from featureloom.operators.lookup import size_in_memory
+from featureloom.registry.log import LOG_SCHEMA, SaveLog
 from featureloom.sources import filesystem
-from featureloom.sources.tables import small_table, write_table
+from featureloom.sources.tables import Buckets, read_written, small_table, write_table
 
 # The two methods by which a run comes by a feature, as run logs name them.
 CALCULATED, LOADED = "calculated", "loaded"
@@ -26,11 +27,6 @@ CALCULATED, LOADED = "calculated", "loaded"
 # Of several saves of one identifier, the last in this order is current.
 SAVE_ORDER = ("creation_timestamp", "save_id")
 
-LOG_SCHEMA = (
-    "feature_key string, identifier string, save_id bigint, creation_timestamp timestamp_ntz, filename string,"
-    " table_schema string, bytes_on_disk bigint, bytes_in_memory bigint"
-)
-
 
 class UnreadableFeatureError(OSError):
     """A registered feature's data is not as it was saved."""
@@ -48,7 +44,7 @@ class Entry:
 
 
 class FeatureRegistry:
-    """A folder with an append-only Parquet log of saves, and the feature tables that the log names.
+    """A folder with an append-only Parquet log of saves, the feature tables it names, and digests of sources.
 
     Opening a folder without a log gives an empty registry. Data is written first and logged second,
     and every write has a path of its own. So a stopped save leaves no entry, simultaneous runs need
@@ -57,14 +53,13 @@ class FeatureRegistry:
 
     def __init__(self, spark: SparkSession, folder: str, feature_folder: str | None = None) -> None:
         self.spark = spark
-        self.log_folder = f"{folder}/log"
+        self.log = SaveLog(spark, f"{folder}/log")
+        self.digest_folder = f"{folder}/digests"
         self.feature_folder = feature_folder or f"{folder}/features"
 
     def saves(self) -> DataFrame:
         """The whole log."""
-        if not filesystem.exists(self.spark, self.log_folder):
-            return small_table(self.spark, [], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.log_folder)
+        return self.log.read()
 
     def entries(self) -> DataFrame:
         """Per `feature_key`, the current `filename` and `creation_timestamp`, and `n_saves`."""
@@ -78,15 +73,14 @@ class FeatureRegistry:
 
         Their order does not matter, and logging a save again changes nothing.
         """
-        keyed = saves.withColumn("feature_key", feature_key_of())
-        keyed.to(StructType.fromDDL(LOG_SCHEMA)).write.parquet(f"{self.log_folder}/{uuid.uuid4().hex}")
+        self.log.append(saves.withColumn("feature_key", feature_key_of()))
 
-    def save(self, identifiers: str | Iterable[str], table: DataFrame) -> Entry:
+    def save(self, identifiers: str | Iterable[str], table: DataFrame, buckets: Buckets | None = None) -> Entry:
         """Write a table under a new name and make it the current copy of one or more identifiers."""
         filename = f"{uuid.uuid4()}.parquet"
         path = f"{self.feature_folder}/{filename}"
         measured = Observation()
-        write_table(table.observe(measured, size_in_memory(table).alias("size")), path)
+        write_table(table.observe(measured, size_in_memory(table).alias("size")), path, buckets)
         now = datetime.now(UTC).replace(tzinfo=None)
         facts = (now, filename, table.schema.json(), filesystem.size_on_disk(self.spark, path), measured.get["size"])
         rows = [(None, identifier, secrets.randbits(63), *facts) for identifier in names(identifiers)]
@@ -96,9 +90,7 @@ class FeatureRegistry:
     def find(self, identifiers: Iterable[str]) -> dict[str, Entry]:
         """The current entries of those identifiers that are registered, in one query."""
         by_key = {feature_key(identifier): identifier for identifier in identifiers}
-        if not by_key or not filesystem.exists(self.spark, self.log_folder):
-            return {}
-        wanted = self.saves().where(F.col("feature_key").isin(*by_key)).drop("identifier")
+        wanted = self.log.read(by_key).drop("identifier")
         current = last_per_key(wanted, "feature_key", SAVE_ORDER).drop("save_id")
         return {by_key[key]: Entry(*facts) for key, *facts in current.collect()}
 
@@ -124,9 +116,8 @@ class FeatureRegistry:
             raise UnreadableFeatureError(f"the registered feature at {path} is gone")
         if entry.bytes_on_disk not in (None, filesystem.size_on_disk(self.spark, path)):
             raise UnreadableFeatureError(f"the registered feature at {path} is not as it was saved")
-        if entry.table_schema is None:
-            return self.spark.read.parquet(path)
-        return self.spark.read.schema(StructType.fromJson(json.loads(entry.table_schema))).parquet(path)
+        schema = StructType.fromJson(json.loads(entry.table_schema)) if entry.table_schema else None
+        return read_written(self.spark, path, schema)
 
     def files(self) -> DataFrame:
         """The feature folder as `filename`, `size_bytes` and `modified_at`, for the audit and usage reports."""

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as a catalog needs it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, location = _locate(spark, pattern)

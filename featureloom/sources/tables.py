@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+import json
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,38 +14,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featureloom.functions.columns import Names, col, names, quote
 from featureloom.functions.digests import digest
+from featureloom.sources import filesystem
 
 COMPLETE_MARKER = "_SUCCESS"
+_BUCKETS_FILE = "_buckets.json"
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     # Delta encoding stores row positions and other evenly rising keys in next to no space.
     "parquet.writer.version": "v2",
 }
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Files divided by the hash of a column. Tables with equal buckets are joined on it without a shuffle."""
+
+    column: str
+    count: int
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """All `rows` of the Parquet folder at `path`. Its fingerprints are taken once, and kept in that folder.
+    """All `rows` of the Parquet file or folder at `path`. A registry takes their fingerprints once and keeps them.
 
-    The library's own tables never change once written. Open any other with `read`.
+    The library's own tables never change once written. Open any other with `read`; nothing is written to it.
     """
 
     rows: DataFrame
     path: str
     stamp: str = field(default="as-written", kw_only=True)
+    key: tuple[str, ...] = field(default=(), kw_only=True)
+    buckets: Buckets | None = field(default=None, kw_only=True)
 
     @staticmethod
-    def read(spark: SparkSession, path: str) -> StoredTable:
-        """A folder as it is now. Fingerprints that were taken of other files in it are not used."""
-        stamp = stamp_of_files(spark, [path])
-        return StoredTable(spark.read.parquet(path), path, stamp=stamp)
+    def read(spark: SparkSession, path: str, key: Names = ()) -> StoredTable:
+        """A file or folder as it is now. Fingerprints that were taken of other files there are not used.
 
-    @property
-    def digest_folder(self) -> str:
-        """Where the digests of these rows are kept. Spark's readers skip names that start with an underscore."""
-        return f"{self.path}/_digests/{self.stamp}"
+        If rows with the same `key` are always copies, name it: each column is then read for a fingerprint
+        just once, instead of once for every set of columns that a feature combines it with.
+        """
+        stamp = stamp_of_files(spark, [path])
+        return StoredTable(spark.read.parquet(path), path, stamp=stamp, key=names(key))
 
 
 def rows_of(data: DataFrame | StoredTable) -> DataFrame:
@@ -67,10 +82,49 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, buckets: Buckets | None = None) -> DataFrame:
     """Write a new table, mark it complete and return it as read back. An existing path is an error."""
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    if buckets is None:
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    if filesystem.exists(spark, path):
+        raise FileExistsError(path)
+    writer = rows.repartition(buckets.count, col(buckets.column)).write.bucketBy(buckets.count, buckets.column)
+    with _catalog_name(spark) as name:
+        writer.saveAsTable(name, "parquet", path=filesystem.qualified(spark, path), **WRITE_OPTIONS)
+    filesystem.publish_text(spark, f"{path}/{_BUCKETS_FILE}", json.dumps(asdict(buckets)))
+    return read_written(spark, path, rows.schema)
+
+
+def buckets_at(spark: SparkSession, path: str) -> Buckets | None:
+    """The buckets in which `write_table` wrote a table, if any."""
+    described = f"{path}/{_BUCKETS_FILE}"
+    return Buckets(**json.loads(filesystem.read_text(spark, described))) if filesystem.exists(spark, described) else None
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A table that `write_table` wrote, with its buckets known to Spark."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if not (buckets := buckets_at(spark, path)):
+        return rows
+    location = filesystem.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({quote(buckets.column)}) INTO {buckets.count} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only from its catalog. The entry is for an external table, so its files outlive it."""
+    name = f"featureloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from featureloom.sources import filesystem
 
 _PART = "table_part"
+MAX_WRITES_PER_PART = 16
 
 
 def by_period(date: str, period: str) -> Column:
@@ -20,11 +23,6 @@ def by_period(date: str, period: str) -> Column:
     return F.unix_date(F.trunc(date, period))
 
 
-def by_hash(key: str, n_parts: int) -> Column:
-    """A fixed number of parts, each with all rows of its keys."""
-    return F.pmod(F.xxhash64(key), F.lit(n_parts))
-
-
 class VersionedTable:
     """Parquet folders that are never changed, and per version a small list of the current ones.
 
@@ -33,7 +31,7 @@ class VersionedTable:
     an update that stops halfway can simply be run again. There is one writer at a time.
 
     Streaming sinks pass their `batch_id`; a batch that the table already holds is skipped. Such a
-    table therefore belongs with one checkpoint. `replace(read())` compacts many small appends.
+    table therefore belongs with one checkpoint.
     """
 
     def __init__(self, spark: SparkSession, folder: str, part: Column | None = None) -> None:
@@ -41,9 +39,9 @@ class VersionedTable:
         self.folder = folder
         self._divided = part is not None
         self._part = part.cast("long") if self._divided else F.lit(0)
-        newest = filesystem.last_match(spark, f"{folder}/versions/*.json")
+        newest = self._newest_version()
         unwritten = {"version": 0, "batch_id": -1, "schema": None, "parts": {}}
-        self._state = json.loads(filesystem.read_text(spark, newest)) if newest else unwritten
+        self._state = json.loads(filesystem.read_text(spark, self._list_of(newest))) if newest else unwritten
 
     @property
     def version(self) -> int:
@@ -94,6 +92,23 @@ class VersionedTable:
             touched = self.stored_parts_for(changes)
             self.replace(combine(self.read(touched, like=changes), changes), touched, batch_id)
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite as `reduce(rows)` the parts with over `MAX_WRITES_PER_PART` appends, which keeps the list short."""
+        if crowded := [part for part, writes in self._state["parts"].items() if len(writes) > MAX_WRITES_PER_PART]:
+            self.replace(reduce(self.read(crowded)), crowded)
+
+    def _list_of(self, version: int) -> str:
+        return f"{self.folder}/versions/{version:012}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not filesystem.exists(self.spark, self._list_of(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _commit(self, kept: dict[str, list[str]], rows: DataFrame, batch_id: int | None) -> None:
         if self.holds(batch_id):
             return
@@ -110,7 +125,7 @@ class VersionedTable:
             "schema": rows.schema.jsonValue(),
             "parts": parts,
         }
-        filesystem.publish_text(self.spark, f"{self.folder}/versions/{state['version']:012}.json", json.dumps(state))
+        filesystem.publish_text(self.spark, self._list_of(state["version"]), json.dumps(state))
         self._state = state
 
     def _paths(self, parts: Collection[str]) -> list[str]:

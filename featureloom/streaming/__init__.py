@@ -2,6 +2,6 @@
 
 Each function takes a stream and the folders of the tables to maintain, and returns a
 `DataStreamWriter`. The caller adds a checkpoint location and a trigger, and starts it.
-Read the results with `VersionedTable`. Tables record the last batch they hold, so
-a batch that is delivered again after a failure changes nothing.
+Read the results with `VersionedTable`, or with the table of `latest` that the function names.
+Tables record the last batch they hold, so a batch that is delivered again after a failure changes nothing.
 """

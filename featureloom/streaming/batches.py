@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from featureloom.functions.columns import Names, cols, names, total
 from featureloom.operators.ordering import period_number
 from featureloom.sources import filesystem
+from featureloom.sources.tables import COMPLETE_MARKER, WRITE_OPTIONS
 
 _DELIVERY = "delivery"
 
@@ -53,22 +55,33 @@ def replay(
 ) -> None:
     """Feed a table to a streaming query in successive, equally long ranges of its `arrival` time.
 
-    Deliveries are put into an inbox under the new `folder` one at a time. For each, the query is
-    built anew by `start`, resumes from its checkpoint and stops again, as it would under a scheduler.
+    Deliveries are put into an inbox under `folder` one at a time. For each, the query is built anew
+    by `start`, resumes from its checkpoint and stops again, as it would under a scheduler. Called again
+    on the same folder, a replay that was stopped finishes the deliveries that are left.
     """
     spark = rows.sparkSession
     inbox = f"{folder}/inbox"
-    for number, delivery in enumerate(_split_by_arrival(rows, arrival, f"{folder}/outbox", n_deliveries)):
-        filesystem.move(spark, delivery, f"{inbox}/{number}")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-        drain(start(stream), f"{folder}/checkpoint")
-
-
-def _split_by_arrival(rows: DataFrame, arrival: str, outbox: str, n_deliveries: int) -> list[str]:
-    rows.withColumn(_DELIVERY, period_number(rows, arrival, n_deliveries)).write.partitionBy(_DELIVERY).parquet(outbox)
-    folders = (f"{outbox}/{_DELIVERY}={number}" for number in range(n_deliveries))
-    if deliveries := [path for path in folders if filesystem.exists(rows.sparkSession, path)]:
-        return deliveries
-    # An empty table is one empty delivery, so that the query still runs and creates its tables.
-    rows.write.parquet(f"{outbox}/empty")
-    return [f"{outbox}/empty"]
+
+    def process_inbox() -> None:
+        drain(start(spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")), f"{folder}/checkpoint")
+
+    outbox = _split_by_arrival(rows, arrival, f"{folder}/outbox", n_deliveries)
+    waiting = filesystem.glob(spark, f"{outbox}/{_DELIVERY}=*")
+    if not waiting and not filesystem.exists(spark, inbox):
+        # An empty table is one empty delivery, so that the query still runs and creates its tables.
+        rows.limit(0).write.parquet(f"{inbox}/0")
+    if filesystem.glob(spark, f"{inbox}/*"):
+        process_inbox()
+    for number in sorted(int(path.rpartition("=")[2]) for path in waiting):
+        filesystem.move(spark, f"{outbox}/{_DELIVERY}={number}", f"{inbox}/{number}")
+        process_inbox()
+
+
+def _split_by_arrival(rows: DataFrame, arrival: str, folder: str, n_deliveries: int) -> str:
+    """The folder of the complete split, which is made unless an earlier call did."""
+    if marker := filesystem.last_match(rows.sparkSession, f"{folder}/*/{COMPLETE_MARKER}"):
+        return marker.removesuffix(f"/{COMPLETE_MARKER}")
+    outbox = f"{folder}/{uuid.uuid4().hex}"
+    writer = rows.withColumn(_DELIVERY, period_number(rows, arrival, n_deliveries)).write.partitionBy(_DELIVERY)
+    writer.options(**WRITE_OPTIONS).parquet(outbox)
+    return outbox

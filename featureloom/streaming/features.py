@@ -6,27 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.functions.columns import all_present, col, cols, distinct_names, finite
+from featureloom.functions.columns import all_present, col, cols, distinct_names, finite, number, total
 from featureloom.functions.statistics import statistics
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.keys import fail_at
+from featureloom.operators.lookup import Lookup
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY
-from featureloom.operators.rolling import Frame, daily_means, with_trends
-from featureloom.sources.versioned import VersionedTable, by_hash, by_period
+from featureloom.operators.rolling import Frame, with_trends
+from featureloom.sources.versioned import VersionedTable
 from featureloom.sources.workspace import checkpoint
 from featureloom.streaming.batches import add_up, on_updates
+from featureloom.streaming.latest import figure_table, trend_table
 
 
 def keep_group_average(reports: DataFrame, feature: GroupAverage, folder: str, figures_folder: str) -> DataStreamWriter:
     """Keep a group average of the current figures, a correction taking back what it replaces.
 
-    A second table holds the report that counts for each series and day. A batch reads the months of
-    it that it touches, and adds to the totals only the figures that changed. Totals are decimals of
-    the finite values, so taking one back leaves no trace. They are committed first: if the job stops
-    in between, the batch comes again and finds the figures as they were.
+    A second table holds the report that counts for each series and day. A batch picks its own keys from
+    the months it touches, and adds to that table and to the totals only the figures that changed. Totals
+    are decimals of the finite values, so taking one back leaves no trace. They are committed first: if the
+    job stops in between, the batch comes again and finds the figures as they were.
     """
     averages = VersionedTable(reports.sparkSession, folder)
-    figures = VersionedTable(reports.sparkSession, figures_folder, by_period("date", "month"))
+    figures = figure_table(reports.sparkSession, figures_folder)
     described = distinct_names(*ARRIVAL_ORDER, *(name for name in feature.inputs if name not in FIGURE_KEY))
     report = F.struct(*cols(described))
 
@@ -41,38 +43,53 @@ def keep_group_average(reports: DataFrame, feature: GroupAverage, folder: str, f
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = figures.stored_parts_for(batch)
-        stored = figures.read(touched, like=batch).withColumn("_stored", F.lit(True))
-        versions = checkpoint(
+        reported = Lookup.of(batch.select(*FIGURE_KEY, F.lit(True).alias("_stored")).distinct(), FIGURE_KEY, True)
+        stored = reported.attach(figures.log.read(figures.log.stored_parts_for(batch), like=batch)).where("_stored")
+        changed = checkpoint(
             stored.unionByName(batch, allowMissingColumns=True)
             .groupBy(*FIGURE_KEY)
             .agg(F.max(F.when(F.col("_stored"), report)).alias("old"), F.max(report).alias("new"))
+            .where("NOT old <=> new")
         )
-        changed = versions.where("NOT old <=> new")
         changes = amounts(changed, "new", 1).unionByName(amounts(changed, "old", -1))
         totals = add_up(averages.read(like=changes), changes, feature.grain).where("n_reports > 0")
         mean = F.try_divide(F.col("units").cast("double"), "n_values")
         averages.replace(totals.withColumn(feature.name, mean), batch_id=batch_id)
-        figures.replace(versions.select(*FIGURE_KEY, "new.*"), touched, batch_id)
+        figures.add(changed.select(*FIGURE_KEY, "new.*"), batch_id)
 
     return reports.select(*FIGURE_KEY, *cols(described)).writeStream.foreachBatch(handle)
 
 
-def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str, n_parts: int = 4) -> DataStreamWriter:
-    """Keep daily means, as `mean_<value>`, and their trend. A late row revises every frame it touches.
+def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str) -> DataStreamWriter:
+    """Keep the `trend_table`, with daily means as `mean_<value>`. A late row revises every frame it touches.
 
-    The means are streaming state without a watermark, one small entry per group and date. The table
-    keeps each group in one of `n_parts` parts, whose trends follow from that part's means alone.
+    The stored sums and counts are the only state. Of each group in a batch, the dates from its earliest on
+    are recalculated, led by one frame of older ones, and just those whose frame changed are written.
     """
-    trends = VersionedTable(rows.sparkSession, folder, by_hash(feature.group_by, n_parts))
-    mean = f"mean_{feature.value}"
+    trends = trend_table(rows.sparkSession, folder, feature)
+    group, date, value, mean = *cols(feature.grain), number(feature.value), f"mean_{feature.value}"
+    along_dates = Window.partitionBy(group).orderBy(date)
+
+    def within_reach(arrivals: DataFrame) -> DataFrame:
+        since = Lookup.of(arrivals.groupBy(group).agg(F.min(date).alias("_since")), feature.group_by)
+        stored = since.attach(trends.log.read())
+        # Spark applies a limit on a rank in each task, so older dates are not shuffled.
+        age = F.dense_rank().over(Window.partitionBy(group).orderBy(date.desc()))
+        leading = stored.where(date < F.col("_since")).withColumn("_age", age).where(F.col("_age") < feature.window)
+        return trends.latest(stored.where(date >= F.col("_since")).union(leading.drop("_age")).repartition(group))
 
-    def combine(stored: DataFrame, revised: DataFrame) -> DataFrame:
-        daily = _replaced(stored, revised, feature.grain)
-        return with_trends(daily, {feature.name: Frame(mean, feature.window)}, feature.group_by, feature.date)
-
-    means = daily_means(rows, feature.group_by, feature.date, {mean: feature.value})
-    return on_updates(means, lambda revised, batch_id: trends.merge(revised, combine, batch_id))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = batch.where(all_present(feature.grain)).groupBy(group, date)
+        days = days.agg(total(value).alias("units"), F.count(value).alias("n_values"), F.count("*").alias("_arrived"))
+        if trends.log.version:
+            days = checkpoint(days)
+            days = add_up(within_reach(days).withColumn("_arrived", F.lit(0)), days, feature.grain)
+        revised = F.max("_arrived").over(along_dates.rowsBetween(1 - feature.window, 0)) > 0
+        days = days.withColumns({mean: number(F.try_divide("units", "n_values")), "_revised": revised})
+        days = with_trends(days, {feature.name: Frame(mean, feature.window)}, *feature.grain).where("_revised")
+        trends.add(days.drop("_arrived", "_revised").withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    return rows.select(cols(feature.inputs)).writeStream.foreachBatch(handle)
 
 
 def keep_statistics(rows: DataFrame, value: str, group_by: str, folder: str) -> DataStreamWriter:

@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featureloom.functions.digests import feature_key_of
-from featureloom.operators.lookup import lookup_join
+from featureloom.operators.lookup import Lookup
 from featureloom.registry.reports import is_forced
 from featureloom.sources.versioned import VersionedTable
 from featureloom.streaming.batches import add_up
 
 
-def keep_daily_hits(requests: DataFrame, saves: Callable[[], DataFrame], folder: str) -> DataStreamWriter:
+def keep_registered_keys(saves: DataFrame, folder: str) -> DataStreamWriter:
+    """Keep each saved `feature_key` once, from a stream of saves such as `FeatureRegistry.log.stream()`.
+
+    An identifier is read and hashed when it arrives, and never again.
+    """
+    keys = VersionedTable(saves.sparkSession, folder)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keys.append(batch.subtract(keys.read(like=batch)), batch_id)
+        keys.compact()
+
+    return saves.select(feature_key_of()).writeStream.foreachBatch(handle)
+
+
+def keep_daily_hits(requests: DataFrame, keys_folder: str, folder: str) -> DataStreamWriter:
     """Count forced requests, hits and misses per `request_day`.
 
-    `saves` gives the log of saves, as `FeatureRegistry.saves` does. It is called for every batch, so
-    features saved while the query runs are found.
+    The table of `keep_registered_keys` is opened anew for every batch, so features saved meanwhile are found.
+    The batch is reduced to counts and joined to those keys, which stay in place unless it is large.
     """
     counts = VersionedTable(requests.sparkSession, folder)
-    forced, registered = F.col("forced"), F.col("registered").isNotNull()
-    outcomes = {"n_forced": forced, "n_hits": ~forced & registered, "n_misses": ~forced & ~registered}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = saves().select(feature_key_of(), F.lit(True).alias("registered")).distinct()
-        amounts = lookup_join(batch, keys, "feature_key").select(
-            "request_day", *(outcome.cast("long").alias(name) for name, outcome in outcomes.items())
-        )
+        tallies = F.count_if("forced").alias("n_forced"), F.count_if(~F.col("forced")).alias("n_asked")
+        asked = Lookup.of(batch.groupBy("feature_key", "request_day").agg(*tallies), "feature_key", row_level=True)
+        keys = VersionedTable(batch.sparkSession, keys_folder).read(like=batch.select("feature_key"))
+        found = asked.attach(keys).where("n_asked > 0").selectExpr("request_day", "0L", "n_asked", "-n_asked")
+        amounts = asked.table.selectExpr("request_day", "n_forced", "0L AS n_hits", "n_asked AS n_misses").union(found)
         counts.replace(add_up(counts.read(like=amounts), amounts, "request_day"), batch_id=batch_id)
 
     day = F.col("requested_at").cast("date").alias("request_day")

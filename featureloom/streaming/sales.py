@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featureloom.operators.enrich import Enricher
-from featureloom.operators.keys import last_per_key
-from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY, REPORT
+from featureloom.operators.reports import ARRIVAL_ORDER, REPORT
 from featureloom.session import concurrently
 from featureloom.sources.versioned import VersionedTable, by_period
 from featureloom.sources.workspace import checkpoint
 from featureloom.streaming.batches import add_up
+from featureloom.streaming.latest import figure_table
 
 
 def _by_arrival(spark: SparkSession, folder: str) -> VersionedTable:
@@ -36,18 +36,15 @@ def append_prepared(reports: DataFrame, enrich: Enricher, folder: str) -> DataSt
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.append(enrich(_unseen(batch, table)), batch_id)
+        table.compact()
 
     return reports.writeStream.foreachBatch(handle)
 
 
 def keep_current_figures(reports: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the report that counts for each series and day, in whatever order reports come."""
-    table = VersionedTable(reports.sparkSession, folder, by_period("date", "month"))
-
-    def combine(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(arrivals), FIGURE_KEY, ARRIVAL_ORDER)
-
-    return reports.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, combine, batch_id))
+    """Keep the `figure_table`, in whatever order reports come. A batch appends its winners and reads nothing."""
+    figures = figure_table(reports.sparkSession, folder)
+    return reports.writeStream.foreachBatch(lambda batch, batch_id: figures.add(figures.latest(batch), batch_id))
 
 
 def keep_daily_means(
@@ -79,5 +76,6 @@ def keep_daily_means(
         ]
         concurrently(batch.sparkSession, updates)
         seen.append(new.select(*ARRIVAL_ORDER), batch_id)
+        seen.compact()
 
     return reports.writeStream.foreachBatch(handle)

@@ -1,7 +1,9 @@
 """Fingerprints, profiles and sketches."""
 
 import json
+from collections import defaultdict
 from datetime import UTC, datetime
+from itertools import chain
 
 import pytest
 
@@ -67,16 +69,21 @@ def test_prepared_table_profile(spark, data_dir):
     assert len({row.fingerprint for row in summary.collect()}) == 4
 
 
-def test_documents_hold_statistics_or_counts_and_point_on_from_large_columns(spark, medium_dir):
-    rows = profiling.fingerprint_documents(spark, medium_dir).collect()
-    documents = {row.column_name: json.loads(row.document) for row in rows}
+def test_documents_hold_statistics_or_every_count_however_many_values_there_are(spark, medium_dir):
+    documents = defaultdict(list)
+    for row in profiling.fingerprint_documents(spark, medium_dir).collect():
+        documents[row.column_name].append(json.loads(row.document))
     reports = connect(medium_dir).sql("FROM daily_sales").df()
     assert set(documents) == set(reports.columns)
-    assert all(list(document) == sorted(document) for document in documents.values())
-    assert documents["note"] == {"n_rows": len(reports), "value_counts": reports.note.value_counts().to_dict()}
+    assert all(list(part) == sorted(part) and part["n_rows"] == len(reports) for part in chain(*documents.values()))
     expected = {"n_rows": len(reports), **reports.revenue.agg(["max", "mean", "min", "std"])}
-    assert documents["revenue"] == pytest.approx(expected)
-    assert documents["received_at"]["n_distinct"] == reports.received_at.nunique()
+    assert documents["revenue"] == [pytest.approx(expected)]
+
+    arrivals = reports.received_at.dt.strftime("%Y-%m-%d %H:%M:%S.%f")
+    assert arrivals.nunique() > 2000 and len(documents["received_at"]) > 1
+    for values in (reports.note, arrivals):
+        counts = [count for part in documents[values.name] for count in part["value_counts"].items()]
+        assert sorted(counts) == sorted(values.value_counts().items())
 
 
 def test_documents_of_columns_without_values(table):

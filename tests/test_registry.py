@@ -7,6 +7,7 @@ import time
 from dataclasses import dataclass, replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from featureloom import (
     preview_run,
     run_features,
 )
+from featureloom.functions.digests import feature_key
 from featureloom.registry.catalog import catalog
 from featureloom.registry.reports import audit_files
 from featureloom.sources.tables import read_table
@@ -88,7 +90,7 @@ def test_a_second_run_loads_by_key_and_writes_nothing(table, registry, tmp_path,
     features = [ROLLING, MEAN, DailyTrend("g", "k", "x", 2), Formula("twice", "2 * x")]
     first = run_features(data, features, registry, "k")
     before = snapshot_of(tmp_path)
-    second = run_features(table(SCHEMA, ROWS[::-1]).repartition(3), features, registry, "k", verify=True)
+    second = run_features(table(SCHEMA, ROWS[::-1]).repartition(3), features, registry, "k")
     assert (methods(first), methods(second)) == (["calculated"] * 4, ["loaded"] * 4)
     assert sorted(second.data.collect()) == sorted(first.data.collect())
     assert column(second.data, ROLLING.name, "k") == [None, 1.5, 2.5, 3.5]
@@ -232,3 +234,47 @@ def test_features_that_run_side_by_side_do_not_log_the_same_seconds_twice(regist
     elapsed = time.perf_counter() - started
     times = column(run.log(), "time", "time")
     assert times[0] > 0 and sum(times) <= elapsed
+
+
+def test_the_log_covers_lookup_and_attaching(registry, data, monkeypatch):
+    monkeypatch.setattr(registry, "find", lambda identifiers: time.sleep(1) or {})
+    started = time.perf_counter()
+    run = run_features(data, [MEAN, ROLLING], registry, "k").delivered(lambda rows: time.sleep(1))
+    elapsed = time.perf_counter() - started
+    assert sum(column(run.log(), "time", "time")) == pytest.approx(elapsed, abs=0.2)
+
+
+def test_a_lookup_opens_only_the_prefix_of_its_key(registry, tmp_path, data):
+    registry.save(["mine", "other"], data)
+    assert feature_key("mine")[0] != feature_key("other")[0]
+    for file in (tmp_path / "registry/log" / feature_key("other")[0]).rglob("part-*"):
+        file.write_bytes(b"made unreadable for this test")
+    assert "mine" in registry
+
+
+def test_compaction_keeps_every_save_and_frees_the_folders_it_replaces(registry, data):
+    entries = [registry.save("mine", data) for _ in range(3)]
+    before = sorted(registry.saves().collect())
+    replaced = registry.log.compact()
+    assert len(replaced) == 3 and len(registry.saves().inputFiles()) == 1
+    for path in replaced:
+        shutil.rmtree(path.removeprefix("file:"))
+    assert sorted(registry.saves().collect()) == before and registry.find(["mine"]) == {"mine": entries[-1]}
+
+    newest = registry.save("mine", data)
+    assert registry.find(["mine"]) == {"mine": newest}
+    assert len(registry.log.compact()) == 2 and registry.saves().count() == 4
+
+
+def test_a_single_file_is_fingerprinted_once_per_column_and_left_as_it_is(spark, registry, tmp_path, data):
+    source = tmp_path / "source"
+    source.mkdir()
+    pq.write_table(data.toArrow(), source / "rows.parquet")
+    (source / "rows.parquet").chmod(0o444)
+    before = snapshot_of(source)
+    runs = [
+        run_features(StoredTable.read(spark, str(source / "rows.parquet"), key="k"), [feature], registry)
+        for feature in (MEAN, GroupAverage("note", "x"), MEAN)
+    ]
+    assert [run.steps[0].identity.fingerprinted for run in runs] == [{"g", "x"}, {"note"}, set()]
+    assert methods(runs[-1]) == ["loaded"] and snapshot_of(source) == before

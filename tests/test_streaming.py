@@ -1,16 +1,18 @@
 """Streaming queries under arrivals out of order, copies far apart, and failures between commits."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from featureloom import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.enrich import Enricher
-from featureloom.sources import filesystem
+from featureloom.sources import filesystem, versioned
 from featureloom.sources.versioned import VersionedTable
 from featureloom.streaming import features, requests, sales
 from featureloom.streaming.batches import drain, replay
+from featureloom.streaming.latest import figure_table, trend_table
 from tests.comparing import assert_rows
 
 SCHEMA = "report_id long, id string, item_id string, store_id string, date date, sales long, received_at timestamp_ntz"
@@ -43,7 +45,7 @@ def feed(spark, table, tmp_path, out, monkeypatch):
         publish(*arguments)
         raise OSError("killed")
 
-    def run(start, *batches, schema=SCHEMA):
+    def run(start, *batches, schema=SCHEMA, result=VersionedTable):
         inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
         for batch in batches:
             table(schema, batch).coalesce(1).write.mode("append").parquet(inbox)
@@ -53,7 +55,7 @@ def feed(spark, table, tmp_path, out, monkeypatch):
                     dying.setattr(filesystem, "publish_text", publish_and_die)
                     drain(start(stream), checkpoint)
             drain(start(stream), checkpoint)
-        return VersionedTable(spark, out).read()
+        return result(spark, out).read()
 
     return run
 
@@ -83,7 +85,7 @@ def test_prepared_reports_are_appended_once(feed, table, out):
 
 def test_an_older_report_in_a_later_batch_replaces_nothing(feed, out):
     batches = [report(2, 0, None, 5)], [report(1, 0, 7, 5), report(3, 1, 8, 2)]
-    result = feed(lambda s: sales.keep_current_figures(s, out), *batches)
+    result = feed(lambda s: sales.keep_current_figures(s, out), *batches, result=figure_table)
     assert_rows(result.select("report_id", "sales"), [(2, None), (3, 8)])
 
 
@@ -106,7 +108,8 @@ def test_late_reports_go_to_the_side_table(spark, feed, out, side):
 def test_a_late_day_revises_the_trends_after_it(feed, out):
     feature = DailyTrend("store_id", "date", "sales", 2)
     batches = [report(1, 0, 1, 1), report(2, 2, 9, 3)], [report(3, 1, 3, 9)]
-    result = feed(lambda s: features.keep_daily_trend(s, feature, out), *batches)
+    start = partial(features.keep_daily_trend, feature=feature, folder=out)
+    result = feed(start, *batches, result=partial(trend_table, feature=feature))
     assert_rows(result.select("date", feature.name), [(day(0), None), (day(1), 2.0), (day(2), 6.0)])
 
 
@@ -128,10 +131,64 @@ def test_rolling_average_refuses_rows_out_of_order(feed, out, side):
         feed(lambda s: features.append_rolling_average(s, BY_ARRIVAL, out, side), [report(1, 0, 4, 1)])
 
 
-def test_requests_find_features_saved_while_the_query_runs(feed, table, registry, out):
+def test_requests_find_features_saved_while_the_query_runs_and_no_save_is_read_twice(feed, table, registry, out, side):
+    def save_and_register(identifier):
+        registry.save(identifier, table("x int", [(1,)]))
+        writer = requests.keep_registered_keys(registry.log.stream(), side).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", f"{side}-checkpoint").start()
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [1]
+
     schema = "identifier string, force_calculation boolean, requested_at timestamp_ntz"
     asked, forced = (("mine", flag, datetime(2020, 1, 31)) for flag in (None, True))
-    feed(lambda s: requests.keep_daily_hits(s, registry.saves, out), [asked], schema=schema)
-    registry.save("mine", table("x int", [(1,)]))
-    result = feed(lambda s: requests.keep_daily_hits(s, registry.saves, out), [asked], [asked, forced], schema=schema)
+    save_and_register("other")
+    feed(lambda s: requests.keep_daily_hits(s, side, out), [asked], schema=schema)
+    save_and_register("mine")
+    result = feed(lambda s: requests.keep_daily_hits(s, side, out), [asked], [asked, forced], schema=schema)
     assert_rows(result, [(day(0), 1, 2, 1)])
+
+
+def written_by_one_late_row(spark, feed, start, folder):
+    feed(start, [report(n, n, n % 5, n + 1) for n in range(200)])
+    before = VersionedTable(spark, folder).paths
+    feed(start, [report(999, 100, 50, 300)])
+    return spark.read.parquet(*set(VersionedTable(spark, folder).paths).difference(before))
+
+
+def test_one_late_row_writes_only_the_trends_of_its_frames(spark, feed, out):
+    feature = DailyTrend("store_id", "date", "sales", 3)
+    written = written_by_one_late_row(spark, feed, lambda s: features.keep_daily_trend(s, feature, out), out)
+    assert_rows(written.select("date", feature.name), [(day(100), 11.0), (day(101), -1.5), (day(102), -11.5)])
+
+
+def test_one_late_row_writes_one_figure(spark, feed, out):
+    written = written_by_one_late_row(spark, feed, lambda s: sales.keep_current_figures(s, out), out)
+    assert_rows(written.select("report_id"), [(999,)])
+
+
+def test_one_late_row_writes_one_figure_for_a_group_average(spark, feed, out, side):
+    start = partial(features.keep_group_average, feature=GroupAverage("item_id", "sales"), folder=out, figures_folder=side)
+    assert_rows(written_by_one_late_row(spark, feed, start, side).select("report_id"), [(999,)])
+
+
+def test_many_appends_are_merged(spark, table, out, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_WRITES_PER_PART", 2)
+    for batch_id in range(5):
+        figure_table(spark, out).add(table(SCHEMA, [report(batch_id, 0, batch_id, batch_id)]), batch_id)
+    assert_rows(VersionedTable(spark, out).read(), [report(4, 0, 4, 4)])
+
+
+def test_a_stopped_replay_resumes_on_its_own_folder(spark, table, tmp_path, out):
+    rows, starts = table(SCHEMA, [report(n, n, 1, n) for n in range(9)]), []
+
+    def start(stream):
+        starts.append(stream)
+        if len(starts) == 2:
+            raise OSError("killed")
+        return features.keep_statistics(stream, "sales", "store_id", out)
+
+    with pytest.raises(OSError, match="killed"):
+        replay(rows, "received_at", start, str(tmp_path))
+    for _ in range(2):
+        replay(rows, "received_at", start, str(tmp_path))
+        assert_rows(VersionedTable(spark, out).read().select("n_rows"), [(9,)])
