@@ -1,18 +1,38 @@
 """The shapes of physical plans that large tables depend on, and where intermediate results go."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from featureloom import ParquetSources, Previous, RollingAverage, prepare_sales, run_features
-from featureloom.jobs import features, modelling, preparation
+from featureloom import ParquetSources, Previous, RollingAverage, prepare_sales, prepared_table, run_features
+from featureloom.jobs import features, inputs, modelling, preparation
 from featureloom.operators import lookup
+from featureloom.plans.retail import RETAIL_FEATURES
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import shared_folder
 from tests.comparing import plan_of
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch):
+    """Gives the plan of a result, after those of every checkpoint and table written on the way to it."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method, rows_of):
+        def record(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return method(self, *arguments, **options)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    return lambda result: "".join([*plans, plan_of(result)])
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -23,9 +43,32 @@ from tests.comparing import plan_of
         features.custom_window_function,
     ],
 )
-def test_features_stay_in_the_jvm_and_never_gather_rows_in_one_task(spark, small_dir, job):
-    plan = plan_of(job(spark, small_dir))
-    assert not [step for step in ("Python", "Arrow", "SinglePartition", "Cartesian", "NestedLoop") if step in plan]
+def test_features_stay_in_the_jvm_and_never_gather_rows_in_one_task(spark, small_dir, all_plans, job):
+    plan = all_plans(job(spark, small_dir))
+    assert not [step for step in ("Python", "Arrow", "Cartesian", "NestedLoop") if step in plan]
+    assert all("partial_" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
+
+
+def test_a_rolling_average_over_a_whole_table_shuffles_its_rows_once(spark, all_plans):
+    rows = spark.range(50_000).selectExpr("id % 100 AS day", "id AS report", "id % 7 AS sales")
+    plan = all_plans(RollingAverage("sales", 10, ("day", "report"))(rows))
+    shuffled = re.findall(r" Exchange .*\n(.*)", plan)
+    assert len([below for below in shuffled if "partial_" not in below]) == 1
+
+
+def test_a_reused_prepared_table_gets_its_saved_features_without_any_shuffle(spark, small_dir, registry, tmp_path, setting):
+    # The tables of groups are below this size, and the rolling average is above it.
+    setting("spark.sql.autoBroadcastJoinThreshold", "100k")
+    for _ in range(2):
+        sales = prepared_table(spark, ParquetSources.in_folder(small_dir), str(tmp_path / "prepared"), day_ratio=0.15)
+        run = run_features(sales, RETAIL_FEATURES, registry, "row_pos")
+    plan = plan_of(run.data)
+    assert sales.reused and run.count("loaded") == 4 and not spark.catalog.listTables(pattern="featureloom*")
+    assert plan.count("Bucketed: true") == 2 and " Exchange " not in plan
+
+
+def test_price_coverage_does_not_unpack_days(spark, small_dir, all_plans):
+    assert "posexplode" not in all_plans(preparation.price_coverage_report(spark, small_dir))
 
 
 @pytest.mark.parametrize(
@@ -79,3 +122,12 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_lasting_results_of_a_cluster_stay_out_of_its_work_folder():
+    settings = {"spark.checkpoint.dir": "hdfs:///scratch", "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    cluster = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))
+    assert inputs.output_folder(cluster, None, "registry").startswith("hdfs:///warehouse/featureloom/registry-")
+    settings[inputs.OUTPUT_SETTING] = "hdfs:///results"
+    assert inputs.output_folder(cluster, None, "registry").startswith("hdfs:///results/registry-")
+    assert inputs.output_folder(cluster, "hdfs:///mine", "registry") == "hdfs:///mine"
