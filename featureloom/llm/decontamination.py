@@ -69,11 +69,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
     # Exploding the one value makes Spark compare the words once, and not again for every window.
     compared = hits.withColumn("equal", F.explode(F.array(_equal_words(rule))))
-    needed = F.when(F.col("item_length") < rule.window, F.col("item_length")).otherwise(rule.window - rule.substitutions)
+    item_length = F.col("item_length")
+    needed = F.when(item_length < rule.window, item_length).otherwise(rule.window - rule.substitutions)
     windows = [F.shiftright("equal", start).bitwiseAND(2**rule.window - 1) for start in range(rule.margin + 1)]
     verified = compared.where(F.greatest(F.lit(0), *map(F.bit_count, windows)) >= needed)
     last_word = F.max("position") + (rule.window - rule.margin - 1)
-    return verified.groupBy("doc_id", "item_id").agg(F.min("position").alias("first_word"), last_word.alias("last_word"))
+    return verified.groupBy("doc_id", "item_id").agg(
+        F.min("position").alias("first_word"), last_word.alias("last_word")
+    )
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
@@ -93,13 +96,17 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 
 def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """`key, position, seed, words, length`: each mask's hash at each word, the words around it, and the text's length."""
+    """`key, position, seed, words, length`: each mask's hash at each word, the words around it, and their total."""
     separated = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]++", " ")
     words, position = F.col("words"), F.col("position")
     split = texts.select(key, F.split(F.trim(separated), " ").alias("words"))
     placed = split.select(key, words, F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias("position"))
+
+    def word_at(offset: int) -> Column:
+        return words[position + offset]
+
     hashes = [
-        F.when(position + len(mask) <= F.size(words), F.xxhash64(F.lit(n), *(words[position + k] for k in _sampled(mask))))
+        F.when(position + len(mask) <= F.size(words), F.xxhash64(F.lit(n), *map(word_at, _sampled(mask))))
         for n, mask in enumerate(rule.masks)
     ]
     seeded = placed.select(key, position, words, F.stack(F.lit(len(hashes)), *hashes).alias("seed"))

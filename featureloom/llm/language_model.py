@@ -36,7 +36,11 @@ LARGE_PORTION_BYTES = 16 << 20
 
 
 def score_texts(
-    documents: DataFrame, learn_from: Column, n_states: int = 8, iterations: int = 5, n_frequent: int = MAX_FREQUENT_WORDS
+    documents: DataFrame,
+    learn_from: Column,
+    n_states: int = 8,
+    iterations: int = 5,
+    n_frequent: int = MAX_FREQUENT_WORDS,
 ) -> DataFrame:
     """Train on the rows where `learn_from` holds, and score every row.
 
@@ -239,7 +243,9 @@ def _expect(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, states:
     yield pa.record_batch([used, *counts[used].T], names=["row", *states])
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, symbol_counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, symbol_counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     log_counts = np.log10(symbol_counts + 1)
     log_counts[RARE] = 0
     for batch in portions(batches, "symbols", LARGE_PORTION_BYTES // 4):

@@ -82,7 +82,8 @@ def similar_pairs(left: Sequence[np.ndarray], right: Sequence[np.ndarray], thres
     sizes = np.array([len(one) for one in sets])
     _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     in_several = counts[numbers] > 1
-    owners, columns = np.repeat(np.arange(len(sets)), sizes)[in_several], (np.cumsum(counts > 1) - 1)[numbers[in_several]]
+    owners = np.repeat(np.arange(len(sets)), sizes)[in_several]
+    columns = (np.cumsum(counts > 1) - 1)[numbers[in_several]]
 
     shared, n_columns = np.zeros((len(left), len(right))), columns.max(initial=-1) + 1
     for first in range(0, n_columns, SHARED_SHINGLES_AT_ONCE):

@@ -83,7 +83,8 @@ def nearest_neighbours(index: ForestIndex, queries: DataFrame) -> DataFrame:
 
     def gather(block: pa.Table) -> pa.Table:
         ids, vectors = _ids_and_vectors(block)
-        return block.select(["dimensions", "block"]).slice(0, 1).append_column("queries", _packed(ids=ids, vectors=vectors))
+        packed = _packed(ids=ids, vectors=vectors)
+        return block.select(["dimensions", "block"]).slice(0, 1).append_column("queries", packed)
 
     # As many blocks as keep the tasks busy, within the bounds on their size.
     n_queries, (smallest, largest) = queries.count(), QUERIES_PER_BLOCK
@@ -119,7 +120,8 @@ class Forest:
         # One more coordinate puts all vectors on a sphere, where the nearest have the largest inner product.
         scaled = vectors / np.abs(vectors).max()
         squares = np.einsum("ij,ij->i", scaled, scaled)
-        points = (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        points = points.astype(np.float32)
         depth = max(ceil(log2(len(ids) / settings.leaf_size)), 0)
         planes, leaves = zip(*(_grow_tree(points, depth, random) for _ in range(settings.n_trees)), strict=True)
         forest = cls(ids, vectors, np.stack(planes), np.concatenate(leaves))

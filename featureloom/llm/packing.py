@@ -60,7 +60,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return packed.groupBy("sequence_id").agg(pieces).select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id", ids.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets")
     )
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +31,7 @@ class HashedNgrams:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows as offsets, slots and values. No row is empty, since begin and end of a text count as words."""
-        words = [np.fromiter(map(crc32, chain([_BEGIN], _WORD.findall(text), [_END])), np.uint64) for text in utf8(texts)]
+        words = [np.fromiter(map(crc32, [_BEGIN, *_WORD.findall(text), _END]), np.uint64) for text in utf8(texts)]
         rows = np.repeat(np.arange(len(texts), dtype=np.uint64) << np.uint64(self.bits), [len(some) for some in words])
         words = np.concatenate(words)
         ngrams, cells = np.zeros(len(words) + 1, np.uint64), []
@@ -49,7 +48,8 @@ class HashedNgrams:
     def as_columns(self, texts: pa.Array) -> pa.StructArray:
         """The same rows as lists of `slots` and `values`."""
         offsets, *parts = self.vectors(texts)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in parts], ["slots", "values"])
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["slots", "values"])
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class QualityModel:
 class FollowTheRegularisedLeader:
     """Logistic regression with a learning rate for each slot. Weights are derived from two sums when needed."""
 
-    def __init__(self, n_slots: int, alpha: float = 4.0, beta: float = 0.2, l1: float = 0.02, l2: float = 0.002) -> None:
+    def __init__(self, n_slots: int, alpha: float = 4, beta: float = 0.2, l1: float = 0.02, l2: float = 0.002) -> None:
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.pull, self.squares = np.zeros((2, n_slots))
 

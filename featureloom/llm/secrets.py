@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from featureloom.llm.assignments import scored_literals
 from featureloom.llm.texts import identified, ids_and_texts, per_text
@@ -55,7 +56,7 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     Spans of different kinds may overlap. Null and empty texts have none.
     """
-    spans = per_text(partial(_spans, min_score=min_score), "array<struct<kind:string,start:long,end:long,score:double>>")
+    spans = per_text(partial(_spans, min_score=min_score), f"array<{from_arrow_type(_SPAN_TYPE).simpleString()}>")
     return ids_and_texts(documents).select("doc_id", spans.alias("secrets"))
 
 

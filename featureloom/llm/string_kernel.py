@@ -43,11 +43,12 @@ class SubsequenceKernel:
                 yield some[rows], slots, values
 
     def _places(self, size: int) -> np.ndarray:
+        reach = self.length + self.max_gap
         return np.array(
             [
                 (first, *others)
                 for first in range(size)
-                for others in combinations(range(first + 1, min(first + self.length + self.max_gap, size)), self.length - 1)
+                for others in combinations(range(first + 1, min(first + reach, size)), self.length - 1)
             ]
         )
 

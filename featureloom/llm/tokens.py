@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from struct import pack
@@ -30,22 +31,22 @@ def tokenize(
     """`doc_id, piece, start, length, ids`: each row's ids and then `end_id`, as little-endian unsigned 32-bit numbers.
 
     Only a document of over `max_tokens` is cut, into full pieces and a rest. A null or empty text is just
-    `end_id`. Repeated rows are each tokenized. `tokenizer_file` is a JSON file of the `tokenizers` library.
+    `end_id`. Repeated rows are each tokenized. `tokenizer_file` is a JSON file of the `tokenizers` library,
+    local or at a URL that Spark can read; it travels with the tasks.
 
     `by_words` encodes each different word once per task, which is many times faster. It gives the same ids
     if the tokenizer lower-cases, drops white space and splits punctuation from letters; others are refused.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    local = "://" not in tokenizer_file and tokenizer_file.startswith("/")
-    definition = read_text(documents.sparkSession, f"file://{tokenizer_file}" if local else tokenizer_file)
+    location = tokenizer_file if "://" in tokenizer_file else f"file://{os.path.abspath(tokenizer_file)}"
+    definition = read_text(documents.sparkSession, location)
     if by_words:
         encoder, probe = WordEncoder(definition), [_PROBE.encode()]
         if encoder.encode(probe) != TextEncoder.encode(encoder, probe):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")
-    cut = partial(
-        _pieces, encoder=partial(WordEncoder if by_words else TextEncoder, definition), max_tokens=max_tokens, end_id=end_id
-    )
+    new_encoder = partial(WordEncoder if by_words else TextEncoder, definition)
+    cut = partial(_pieces, new_encoder=new_encoder, max_tokens=max_tokens, end_id=end_id)
     return ids_and_texts(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -87,8 +88,12 @@ def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
     return (stem.lower(), word[len(stem) :]) if stem.decode().isalpha() else (word, b"")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], encoder: partial, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder().encode, pack("<I", end_id)
+def _pieces(
+    batches: Iterator[pa.RecordBatch], new_encoder: Callable[[], TextEncoder], max_tokens: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    # Spark gives each task one core, on which the library's own threads only get in each other's way.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encode, end = new_encoder().encode, pack("<I", end_id)
     for batch in portions(batches, "text"):
         rows = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(utf8(batch["text"])), strict=True):

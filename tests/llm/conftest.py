@@ -38,7 +38,8 @@ def corpus(table):
     """Builds documents from texts, numbered from 0 unless they come with their ids."""
 
     def build(texts):
-        return table("doc_id long, text string", texts.items() if isinstance(texts, dict) else enumerate(texts)).coalesce(2)
+        rows = texts.items() if isinstance(texts, dict) else enumerate(texts)
+        return table("doc_id long, text string", rows).coalesce(2)
 
     return build
 

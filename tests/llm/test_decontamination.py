@@ -31,8 +31,9 @@ def test_overlaps_match_brute_force(corpus, table, as_if_large):
     for n in range(150):
         item = chance.choice(items)
         altered = replacing(item, chance.sample(range(len(item)), chance.randint(0, len(item) // 3)))
-        documents.append(prose(n, chance.randint(0, 9)) + altered[chance.randint(0, 3) :] + prose(-n, chance.randint(0, 9)))
-    expected = {(d, i) for d, document in enumerate(documents) for i, item in enumerate(items) if overlap(document, item)}
+        before, after = (prose(seed, chance.randint(0, 9)) for seed in (n, -n))
+        documents.append(before + altered[chance.randint(0, 3) :] + after)
+    expected = {(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlap(words, item)}
     found = benchmark_overlaps(corpus(list(map(" ".join, documents))), table(ITEMS, enumerate(map(" ".join, items))))
     assert 100 < len(expected) < 250 and {row[:2] for row in found.collect()} == expected
 
@@ -46,7 +47,8 @@ def test_odd_rows(odd, table, as_if_large):
     last_words = ", ".join(ODD_TEXTS[LONG_ID].split()[-13:]).title()
     benchmark = table(ITEMS, [(1, last_words), (1, last_words), (None, ODD_TEXTS[7]), (3, None), (4, "")])
     rows = odd_rows(contamination_report(odd, benchmark))
-    assert {doc_id: row[2:] for doc_id, row in rows.items() if row.contaminated} == {5: (1, 1), 6: (1, None), 7: (1, None)}
+    contaminated = {doc_id: row[2:] for doc_id, row in rows.items() if row.contaminated}
+    assert contaminated == {5: (1, 1), 6: (1, None), 7: (1, None)}
     kept = decontaminate(odd, benchmark)
     assert kept.columns == odd.columns and ids_of(kept) == [1, 2, 3, 4]
 

@@ -17,18 +17,20 @@ LETTERS = {"aa": "abcdefghijklmnop", "zz": "ijklmnopqrstuvwxyzé"}
 def network(spark):
     labels = [*LETTERS] * 20
     rows = [(n, " ".join(prose(n, 60, LETTERS[label])), label) for n, label in enumerate(labels)]
-    examples = small_table(spark, [*rows, (98, "no label", None), (99, None, "qq")], "doc_id long, text string, label string")
+    rows += [(98, "no label", None), (99, None, "qq")]
+    examples = small_table(spark, rows, "doc_id long, text string, label string")
     return train_language_network(examples, examples, per_language=15, steps=150)
 
 
 def test_gradients_match_finite_differences(network):
-    exact = replace(network, **{name: getattr(network, name) * np.float64(0.3) for name in ("embedding", "filters", "output", "bias")})
+    weights = {name: getattr(network, name) * np.float64(0.3) for name in ("embedding", "filters", "output", "bias")}
+    exact = replace(network, **weights)
     windows, labels = np.random.default_rng(0).integers(1, 256, (4, 128), np.uint8), np.array([0, 1, 1, 0])
 
     def loss():
         return -np.log(exact.probabilities(windows)[np.arange(4), labels]).mean()
 
-    for values, slopes in zip((exact.embedding, exact.filters, exact.output, exact.bias), gradients(exact, windows, labels)):
+    for values, slopes in zip(weights.values(), gradients(exact, windows, labels)):
         place, before = np.unravel_index(np.abs(slopes).argmax(), slopes.shape), loss()
         values[place] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], rel=1e-3)

@@ -33,24 +33,27 @@ def test_recall_over_several_shards_with_vectors_of_very_different_length(table)
     vectors = random.normal(size=(3000, 16)) * random.lognormal(size=(3000, 1))
     rows = table(SCHEMA, enumerate(vectors.tolist()))
     index = build_index(rows, ForestSettings(k=10, leaf_size=16, shard_rows=1000))
-    assert index.n_shards == 3 and recall_of(nearest_neighbours(index, rows.where("vec_id % 20 = 0")), vectors, 10) >= 0.9
+    found = nearest_neighbours(index, rows.where("vec_id % 20 = 0"))
+    assert index.n_shards == 3 and recall_of(found, vectors, 10) >= 0.9
 
 
 def test_clustered_vectors_need_only_a_few_leaves():
     random = np.random.default_rng(0)
     vectors = random.normal(size=(100, 32)).repeat(40, axis=0) + random.normal(0, 0.1, (4000, 32))
-    forest = Forest.grow(np.arange(4000), vectors / np.linalg.norm(vectors, axis=1)[:, None], ForestSettings(leaf_size=32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    forest = Forest.grow(np.arange(4000), vectors, ForestSettings(leaf_size=32))
     assert forest.leaves_to_open * 32 < 400
     assert all(len(np.unique(tree)) == 4000 for tree in np.split(forest.leaves, 16))
 
 
 def test_the_job_reaches_its_recall(spark, small_dir):
-    vectors = np.array([row.embedding for row in read_table(spark, small_dir, "embeddings").orderBy("vec_id").collect()])
+    rows = read_table(spark, small_dir, "embeddings").orderBy("vec_id").collect()
+    vectors = np.array([row.embedding for row in rows])
     assert recall_of(jobs.nearest_embeddings(spark, small_dir), vectors, 20) >= 0.9
 
 
 def test_odd_rows(table):
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (5, [1.0, 0.0, 0.0])]
+    usable = [(1, [1, 0]), (1, [1, 0]), (3, [2, 1]), (2, [2, -1]), (4, [-1, 0]), (5, [1, 0, 0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = table(SCHEMA, [*usable, *enumerate(unusable, 6), (None, [9.0, 9.0])])
     rows = rows.withColumns(dict.fromkeys(("shard", "block", "dimensions", "score"), F.lit("theirs")))

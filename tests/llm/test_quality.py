@@ -34,7 +34,8 @@ def test_the_sample_is_bounded_per_label_and_ignores_partitioning(spark):
 
 
 def test_held_out_accuracy(spark, medium_dir):
-    rows = jobs.quality_scores(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    rows = jobs.quality_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")
     recalls = rows.selectExpr("quality", "int(predicted = quality) AS right").groupBy("quality").avg("right").collect()
     assert len(recalls) == 2 and all(recall >= 0.9 for _, recall in recalls)
 

@@ -38,14 +38,16 @@ def test_the_grid_join_connects_exactly_the_fingerprints_in_range(table, setting
         values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))))
     values = list(dict.fromkeys(values))
     links = links_within(table("node long, fingerprint long", enumerate(map(signed, values))), max_distance)
-    expected = brute_force_components(range(len(values)), lambda a, b: (values[a] ^ values[b]).bit_count() <= max_distance)
-    assert dict(connected_components(links).collect()) == {node: least for node, least in expected.items() if node != least}
+    nodes = range(len(values))
+    least = brute_force_components(nodes, lambda a, b: (values[a] ^ values[b]).bit_count() <= max_distance)
+    assert dict(connected_components(links).collect()) == {node: least[node] for node in nodes if node != least[node]}
 
 
 def test_components_of_long_paths_and_a_hub_spread_over_tasks(table, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = random.Random(0).sample(range(-150, 150), 300)
-    links = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1400)), (5000, 5000), (6000, 6001), (6001, 6000)]
+    spokes = [(2000, leaf) for leaf in range(1000, 1400)]
+    links = [*zip(path, path[1:]), *spokes, (5000, 5000), (6000, 6001), (6001, 6000)]
     expected = dict.fromkeys(range(-149, 150), -150) | dict.fromkeys([*range(1001, 1400), 2000], 1000) | {6001: 6000}
     assert sorted(connected_components(table("a long, b long", links)).collect()) == sorted(expected.items())
 

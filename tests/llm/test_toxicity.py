@@ -52,7 +52,8 @@ def test_disguised_insults_are_caught(model, insult):
 
 
 def test_held_out_accuracy(spark, medium_dir):
-    rows = jobs.toxicity_scores(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id")
+    labels = read_table(spark, medium_dir, "labels")
+    rows = jobs.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(rows.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.6 and flagged[0] <= 0.1
 
