@@ -80,7 +80,7 @@ def retail_features_refresh(spark: SparkSession, data_dir: str, output: str | No
 
 
 def feature_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log what four features take when calculated and when loaded, from lookup to attaching, and sum up their values."""
+    """Log four features' whole times when calculated and when loaded, and sum up the values of both runs."""
     folder = inputs.output_folder(spark, output, "run-log")
     rolling, trend = RollingAverage("sales", 1000, SALES_ORDER), DailyTrend("store_id", "date", "sales", 30)
     features = [rolling, ITEM_AVERAGE, STORE_AVERAGE, trend]

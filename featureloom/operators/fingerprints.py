@@ -135,7 +135,8 @@ class Profile:
         columns = self.summary.withColumn("n_parts", F.pow(F.lit(2), F.ceil(F.log2(needed))).cast("int"))
         dealt = left_join(self.value_counts, columns.select("column_name", "n_parts"), "column_name", "broadcast")
         counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("value", "value_count"))))
-        maps = dealt.groupBy("column_name", F.pmod(F.hash("value"), "n_parts").alias("part")).agg(counts.alias("counts"))
+        part = F.pmod(F.hash("value"), "n_parts").alias("part")
+        maps = dealt.groupBy("column_name", part).agg(counts.alias("counts"))
 
         def as_json(*fields: str | Column) -> Column:
             return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -122,12 +122,14 @@ def _with_range_positions(rows: DataFrame, order_by: tuple[str, ...], n_rows: in
     )
     ranged = rows.withColumns({"_bounds": bounds.scalar(), "_key": key, "_range": F.lit(0)})
     for step in (2**power for power in reversed(range(measured["n"].bit_length()))):
-        ranged = ranged.withColumn("_range", F.expr(f"_range + if(_key >= get(_bounds, _range + {step - 1}), {step}, 0)"))
+        passed = f"_key >= get(_bounds, _range + {step - 1})"
+        ranged = ranged.withColumn("_range", F.expr(f"_range + if({passed}, {step}, 0)"))
     ranged = ranged.drop("_bounds", "_key")
 
     sizes = ranged.groupBy("_range").count().toArrow().sort_by("_range")
     ends = pc.cumulative_sum(sizes["count"])
-    places = pa.table({"_range": sizes["_range"], "_first": pc.subtract(ends, sizes["count"]), "_last": pc.add(ends, -1)})
+    starts = pc.subtract(ends, sizes["count"])
+    places = pa.table({"_range": sizes["_range"], "_first": starts, "_last": pc.add(ends, -1)})
     return left_join(ranged, rows.sparkSession.createDataFrame(places), "_range", "broadcast").drop("_range")
 
 

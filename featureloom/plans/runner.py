@@ -72,7 +72,8 @@ class FeatureRun:
         if use:
             use(self.data)
         else:
-            self.data.select(cols({step.feature.name for step in self.steps})).write.format("noop").mode("append").save()
+            values = self.data.select(cols({step.feature.name for step in self.steps}))
+            values.write.format("noop").mode("append").save()
         return self._charged(time.perf_counter() - started)
 
     def _charged(self, seconds: float) -> FeatureRun:

@@ -100,7 +100,9 @@ def write_table(rows: DataFrame, path: str, buckets: Buckets | None = None) -> D
 def buckets_at(spark: SparkSession, path: str) -> Buckets | None:
     """The buckets in which `write_table` wrote a table, if any."""
     described = f"{path}/{_BUCKETS_FILE}"
-    return Buckets(**json.loads(filesystem.read_text(spark, described))) if filesystem.exists(spark, described) else None
+    if not filesystem.exists(spark, described):
+        return None
+    return Buckets(**json.loads(filesystem.read_text(spark, described)))
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

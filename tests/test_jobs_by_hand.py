@@ -95,7 +95,8 @@ def test_a_linear_model_fits_three_examples_exactly_and_none_that_are_collinear(
 
 
 def test_a_backtest_needs_thirty_means_and_a_day_to_compare_with(run):
-    lines = [line(1, range(31), 1828, item_id="rising"), line(2, [5] * 58, 1829, item_id="late"), line(3, [1] * 99, 1800)]
+    lines = [line(1, range(31), 1828, item_id="rising"), line(2, [5] * 58, 1829, item_id="late")]
+    lines.append(line(3, [1] * 99, 1800))
     expected = [
         ("rising", 1857, 1, 15.5, 0.0),
         ("rising", 1885, 0, None, None),
@@ -106,7 +107,8 @@ def test_a_backtest_needs_thirty_means_and_a_day_to_compare_with(run):
 
 
 def test_level_means_weigh_cells_and_skip_null_groups(run):
-    lines = [line(1, [0, 3, -3], item_id="tea", store_id="north"), line(2, [8], item_id="tea"), line(3, [], item_id="rice")]
+    lines = [line(1, [0, 3, -3], item_id="tea", store_id="north"), line(2, [8], item_id="tea")]
+    lines.append(line(3, [], item_id="rice"))
     means = [f"group_avg_{level}_sales" for level in ("id", "item_id", "store_id")]
     result = run(features.group_average_all_levels, sales_wide=lines).select("line_no", *means)
     assert_rows(result, [(1, 0.0, 2.0, 0.0), (2, 8.0, 2.0, None), (3, None, None, None)])
@@ -117,7 +119,8 @@ def test_price_coverage_divides_a_week_between_two_years(run):
     prices = [("north", "tea", 7, 2.0), ("north", "tea", 7, 2.0), ("north", "tea", 9, nan)]
     lines = [line(1, [5, 1, 1, 3, -4], 336, item_id="tea", store_id="north"), line(2, [1], item_id="tea")]
     result = run(preparation.price_coverage_report, sales_wide=lines, retail_calendar=weeks, sell_prices=prices)
-    assert_rows(result.where("sales_year < 2013"), [("north", 2011, 337, 336, 1, 1, 5), ("north", 2012, 366, 364, 1, 1, 3)])
+    expected = [("north", 2011, 337, 336, 1, 1, 5), ("north", 2012, 366, 364, 1, 1, 3)]
+    assert_rows(result.where("sales_year < 2013"), expected)
 
 
 CHAIN = [
@@ -164,13 +167,14 @@ def test_store_days_change_by_their_pairs_and_not_by_their_totals(run):
         report(8, "d", 0, 1, store_id="left"),
         report(9, "d", 0, 1, LATE, store_id="joined"),
     ]
-    expected = [("swapped", 2, 2, "changed"), (None, 1, 1, "same"), ("left", 1, 0, "removed"), ("joined", 0, 1, "added")]
+    expected = [("swapped", 2, 2, "changed"), (None, 1, 1, "same"), ("left", 1, 0, "removed")]
+    expected.append(("joined", 0, 1, "added"))
     assert_rows(run(profiling.changed_partitions, daily_sales=reports).drop("date"), expected)
 
 
 def test_a_backfill_skips_invalid_definitions_and_values_that_are_not_finite(run):
     figures = ((1, nan), (-5, inf), (0, 4.0))
-    reports = [report(n, "a", n, sales, revenue=revenue, store_id="north") for n, (sales, revenue) in enumerate(figures)]
+    reports = [report(n, "a", n, sales, revenue=money, store_id="north") for n, (sales, money) in enumerate(figures)]
     definitions = [
         (1, 1, "a", "rolling_avg", "sales", None, None, 2),
         (2, 1, "b", "group_avg", "revenue", "store_id"),
@@ -202,13 +206,18 @@ REQUESTS = [(1, "mine", None, EARLY), (2, "mine", True, LATE), (3, "Mine ", Fals
 
 def test_a_lookup_finds_the_newest_save_of_the_exact_identifier(run):
     mine, other = feature_key("mine"), feature_key("Mine ")
-    expected = [(1, mine, True, "new", "loaded"), (2, mine, True, "new", "calculated"), (3, other, False, None, "calculated")]
+    expected = [
+        (1, mine, True, "new", "loaded"),
+        (2, mine, True, "new", "calculated"),
+        (3, other, False, None, "calculated"),
+    ]
     assert_rows(run(housekeeping.registry_lookup, feature_saves=SAVES, feature_requests=REQUESTS), expected)
 
 
 def test_usage_counts_each_save_and_file_once_and_nothing_as_zero(run):
     files, saves = [("new", 10, LATE), ("old", None, LATE), ("stray", 99, LATE)], [*SAVES, (5, "unused", "gone", LATE)]
-    result = run(housekeeping.registry_usage_report, feature_saves=saves, feature_requests=REQUESTS, feature_files=files)
+    tables = {"feature_saves": saves, "feature_requests": REQUESTS, "feature_files": files}
+    result = run(housekeeping.registry_usage_report, **tables)
     usage = {"mine": (2, 1, LATE, 3, 10), "Mine ": (1, 0, EARLY, 0, 0), "unused": (0, 0, None, 1, 0)}
     assert_rows(result, [(feature_key(identifier), *figures) for identifier, figures in usage.items()])
 
@@ -217,8 +226,9 @@ def test_the_catalog_reads_what_it_can_of_each_identifier(run):
     source = {"source_feature_name": "sales", "source_identifier": json.dumps({"n_rows": 5, "mean": 1.5})}
     windows = [{"param_name": name, "param_value": value} for name, value in (("lag", 1), ("window", 7), ("window", 9))]
     averaged = {"feature_to_average_name": "x", "feature_to_group_by_name": "g", "feature_to_average_identifier": "{"}
+    rolling = {"name": "a", "inputs": [source], "parameters": windows}
     entries = {
-        json.dumps({"name": "a", "inputs": [source], "parameters": windows}): ("a", "rolling_avg", "sales", None, 7, 5, 1.5),
+        json.dumps(rolling): ("a", "rolling_avg", "sales", None, 7, 5, 1.5),
         json.dumps({"label": "b", "inputs": [averaged]}): ("b", "group_avg", "x", "g", None, None, None),
         "not JSON": (None, "custom", None, None, None, None, None),
     }

@@ -56,7 +56,7 @@ def test_a_rolling_average_over_a_whole_table_shuffles_its_rows_once(spark, all_
     assert len([below for below in shuffled if "partial_" not in below]) == 1
 
 
-def test_a_reused_prepared_table_gets_its_saved_features_without_any_shuffle(spark, small_dir, registry, tmp_path, setting):
+def test_a_reused_prepared_table_gets_its_features_without_a_shuffle(spark, small_dir, registry, tmp_path, setting):
     # The tables of groups are below this size, and the rolling average is above it.
     setting("spark.sql.autoBroadcastJoinThreshold", "100k")
     for _ in range(2):

@@ -167,7 +167,8 @@ def test_one_late_row_writes_one_figure(spark, feed, out):
 
 
 def test_one_late_row_writes_one_figure_for_a_group_average(spark, feed, out, side):
-    start = partial(features.keep_group_average, feature=GroupAverage("item_id", "sales"), folder=out, figures_folder=side)
+    feature = GroupAverage("item_id", "sales")
+    start = partial(features.keep_group_average, feature=feature, folder=out, figures_folder=side)
     assert_rows(written_by_one_late_row(spark, feed, start, side).select("report_id"), [(999,)])
 
 

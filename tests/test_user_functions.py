@@ -87,7 +87,7 @@ def test_a_bare_function_cannot_be_saved():
         SeriesFunction("out", "g", "day", "x", np.cumsum).identifier(dict.fromkeys(("g", "day", "x"), ""))
 
 
-@pytest.mark.parametrize("value", [object(), {1: "a"}, {"$date": "2020-01-01"}, {1, 2}, pd.Series([1]), np.array([None])])
+@pytest.mark.parametrize("value", [object(), {1: "a"}, {"$date": "2020-01-01"}, {1}, pd.Series([1]), np.array([None])])
 def test_a_parameter_without_an_exact_form_is_rejected(value):
     with pytest.raises(TypeError, match="cannot be identified exactly"):
         UserFunction(highest, 1, {"factor": value})
