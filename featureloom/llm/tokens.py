@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from struct import pack
+from unicodedata import normalize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -85,7 +86,9 @@ class WordEncoder(TextEncoder):
 def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
     """Letters in lower case and the punctuation after them, so that all forms of a word share one encoding."""
     stem = word.rstrip(b".,;:!?#$%&*")
-    return (stem.lower(), word[len(stem) :]) if stem.decode().isalpha() else (word, b"")
+    # A few letters turn into a letter and an accent when normalised, and the accent then goes with the punctuation.
+    only_letters = stem.isalpha() or normalize("NFC", stem.decode()).lower().isalpha()
+    return (stem.lower(), word[len(stem) :]) if only_letters else (word, b"")
 
 
 def _pieces(

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -18,6 +18,8 @@ from featureloom.llm.tokens import TextEncoder, WordEncoder, tokenize
 from featureloom.sources.tables import read_table
 from tests.llm.conftest import ODD_IDS, ODD_TEXTS, prose
 
+TRICKY_PARTS = [*"aZsté ß\n\x1c\xa0\u0301İΣ中'.,!*<|1", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
@@ -58,7 +60,8 @@ def test_every_piece_is_packed_once_and_fits(lengths):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"aZsté ß\n\x1c ́İΣ中'.,!*<|1", "<|endoftext|>", "<|ENDOFTEXT|>"]), max_size=30))
+@given(st.lists(st.sampled_from(TRICKY_PARTS), max_size=30))
+@example(["İ. \u0958."])
 def test_encoding_by_words_changes_no_id(encoder, parts):
     texts = ["".join(parts).encode()]
     assert encoder.encode(texts) == TextEncoder.encode(encoder, texts)
