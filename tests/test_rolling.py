@@ -112,10 +112,10 @@ def test_a_tie_or_null_in_the_order_fails_the_job(table, places):
         RollingAverage("x", 2, "at")(rows).collect()
 
 
-@pytest.mark.parametrize(("stride", "is_sorted_first"), [(1, False), (3, True)])
-def test_consecutive_positions_spare_the_sort(spark, as_if_large, stride, is_sorted_first):
+@pytest.mark.parametrize(("stride", "is_stored_first"), [(1, False), (3, True)])
+def test_consecutive_positions_spare_the_search_for_ranges(spark, as_if_large, stride, is_stored_first):
     result = RollingAverage("id", 21, "id")(spark.range(-50 * stride, 50 * stride, stride))
-    assert ("ExistingRDD" in plan_of(result)) == is_sorted_first
+    assert ("ExistingRDD" in plan_of(result)) == is_stored_first
     assert column(result, "rolling_avg_w21_id", "id") == [None] * 20 + [n * stride for n in range(-40, 40)]
 
 
