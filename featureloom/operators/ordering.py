@@ -1,6 +1,6 @@
 """Ordered work on groups of any size, up to a whole table.
 
-A Spark window gives each group to one task. Here the order is instead cut into blocks of about
+A Spark window gives each group to one task. Here the order is instead cut into blocks of
 equal size, and one shuffle takes each row to its block. Each block is led by copies of the rows just
 before it, and the window runs per block.
 """
@@ -31,7 +31,7 @@ MIN_BLOCK_ROWS = 4096
 ROWS_PER_BLOCK = 500_000
 # A block holds at least this many times the rows that are copied in front of it.
 MIN_BLOCK_TO_REACH = 4
-# Blocks are made of whole ranges of the order. Their bounds go to every task, so there are only so many.
+# Rows find their blocks by narrow ranges of the order. Their bounds go to every task, so there are only so many.
 RANGES_PER_BLOCK, MAX_RANGES = 48, 1 << 18
 
 
@@ -93,28 +93,38 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
         return Blocks(rows, partition_by, order_by)
 
     order = partition_by + order_by
-    if consecutive := _numbered_already(rows, order, "_first"):
-        placed, n_rows = consecutive.rows.withColumn("_last", F.col("_first")), consecutive.n_rows
+    if consecutive := _numbered_already(rows, order, "_position"):
+        rows, n_rows = consecutive
     else:
-        rows, measured = checkpoint_measuring(rows, n=F.count("*"))
+        rows, measured = checkpoint_measuring(rows.withColumn("_id", F.monotonically_increasing_id()), n=F.count("*"))
         n_rows = measured["n"]
-        placed = _with_range_positions(rows, order, n_rows, ceil(n_rows / block_size(n_rows)))
     size = block_size(n_rows)
     n_blocks = max(ceil(n_rows / size), 1)
-    own, last = f"int(_first div {size})", f"least(int((_last + {reach}) div {size}), {n_blocks - 1})"
-    copied = placed.withColumn(BLOCK, F.explode(F.expr(f"sequence({own}, {last})")))
-    marked = copied.withColumn("_copy", F.expr(f"{BLOCK} != {own}")).drop("_first", "_last")
-    n_tasks = max(n_blocks, shuffle_partitions(rows.sparkSession))
-    return Blocks(marked.repartitionById(n_tasks, BLOCK), (BLOCK, *partition_by), order_by)
+
+    def sent_to_blocks(placed: DataFrame, first: str, last: str) -> DataFrame:
+        blocks = f"sequence(int({first} div {size}), least(int(({last} + {reach}) div {size}), {n_blocks - 1}))"
+        n_tasks = max(n_blocks, shuffle_partitions(rows.sparkSession))
+        return placed.withColumn(BLOCK, F.explode(F.expr(blocks))).repartitionById(n_tasks, BLOCK)
+
+    if consecutive:
+        placed = sent_to_blocks(rows, "_position", "_position")
+    else:
+        # A block receives whole ranges. Once sorted, its rows know their positions, and the surplus goes.
+        in_block = Window.partitionBy(BLOCK).orderBy(*cols(order), "_id").rowsBetween(Window.unboundedPreceding, 0)
+        placed = sent_to_blocks(_with_range_positions(rows, order, n_rows, n_blocks), "_first", "_last")
+        placed = placed.withColumn("_position", F.first("_first").over(in_block) + F.row_number().over(in_block) - 1)
+        placed = placed.where(f"_position - {BLOCK} * {size}L BETWEEN {-reach} AND {size - 1}")
+    marked = placed.withColumn("_copy", F.expr(f"{BLOCK} != _position div {size}"))
+    return Blocks(marked.drop("_position", "_first", "_last", "_id"), (BLOCK, *partition_by), order_by)
 
 
 def _with_range_positions(rows: DataFrame, order_by: tuple[str, ...], n_rows: int, n_blocks: int) -> DataFrame:
     """Add the `_first` and `_last` position of the narrow range of the order that each row lies in, moving no row.
 
     Sampled keys bound the ranges. A row finds its own by bisection, and counting the ranges tells where they lie.
-    The sample decides only how even the blocks are, never a result.
+    The sample decides only how many rows travel in vain, never a result.
     """
-    n_bounds = min(max(n_blocks, 1) * RANGES_PER_BLOCK, MAX_RANGES)
+    n_bounds = min(n_blocks * RANGES_PER_BLOCK, MAX_RANGES)
     key = F.struct(*cols(order_by))
     sample = rows.sample(min(n_bounds / max(n_rows, 1), 1.0), seed=0)
     bounds, measured = checkpoint_measuring(

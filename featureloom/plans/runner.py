@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from featureloom.functions.columns import Names, cols, distinct_names
+from featureloom.functions.columns import Names, cols, distinct_names, names
 from featureloom.operators.features import Feature
 from featureloom.operators.lookup import Lookup
 from featureloom.plans.identity import Identity, identify
 from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
-from featureloom.session import concurrently
+from featureloom.session import broadcast_limit, concurrently
 from featureloom.sources.tables import Buckets, StoredTable, buckets_at, rows_of, small_table
 
 
 @dataclass(frozen=True)
 class Step:
-    """How a run came by one feature. `table` is the saved copy, which may hold others of its family too."""
+    """How a run came by one feature.
+
+    `table` is the saved copy, which may hold others of its family too, and `lookup` joins it to the data.
+    """
 
     identity: Identity
     method: str
     entry: Entry
     table: DataFrame
-    buckets: Buckets | None
+    lookup: Lookup
     seconds: float
 
     @property
@@ -99,7 +103,7 @@ def run_features(
 
     `data` is read several times and must stay the same; stage it if it is expensive to derive.
     A stored table is not read at all if it was run with the same features before, and if it has
-    buckets, features of their column are saved in the same ones.
+    buckets by the `row_key`, its rows are not shuffled to attach them.
     With `force`, registered features are calculated again and saved as their newest copy.
     Up to `at_once` independent passes run side by side.
     """
@@ -118,9 +122,12 @@ def run_features(
         if entry is None:
             with_ancestors = _attach(rows, [steps[place] for place in members[0].ancestors])
             entry = _calculate(with_ancestors, members, registry, buckets)
-        saved = registry.read(entry), buckets_at(registry.spark, registry.path_of(entry))
+        feature = members[0].feature
+        lookup = saved = _opened(registry, entry, feature.grain, feature.row_level)
+        if buckets and names(row_key) == (buckets.column,) and not members[0].ancestors:
+            lookup = _without_shuffle(saved, entry, rows, buckets, registry)
         seconds = (time.perf_counter() - started) / len(places)
-        steps.update({place: Step(identities[place], method, entry, *saved, seconds) for place in places})
+        steps.update({place: Step(identities[place], method, entry, saved.table, lookup, seconds) for place in places})
 
     for wave in _waves(identities, registered):
         wave_started = time.perf_counter()
@@ -164,19 +171,37 @@ def _calculate(
     return registry.save(by_identifier, table.select(cols(saved)), buckets if same_key else None)
 
 
+def _opened(registry: FeatureRegistry, entry: Entry, keys: tuple[str, ...], row_level: bool) -> Lookup:
+    table, buckets = registry.read(entry), buckets_at(registry.spark, registry.path_of(entry))
+    if entry.bytes_in_memory is None:
+        return Lookup.of(table, keys, row_level)
+    return Lookup(table, keys, entry.bytes_in_memory, row_level, buckets and buckets.count)
+
+
+def _without_shuffle(
+    saved: Lookup, entry: Entry, rows: DataFrame, buckets: Buckets, registry: FeatureRegistry
+) -> Lookup:
+    """A saved table in a form that joins rows in these buckets where they are.
+
+    One that is too large to broadcast, and not keyed by the row, is joined to the row keys once and saved again
+    in their buckets. That copy fits all data with the same identity, since this ties each input to its row key.
+    """
+    if saved.keys == (buckets.column,) or saved.size_bytes <= broadcast_limit(registry.spark):
+        return saved
+    identifier = json.dumps({"copy_of": entry.filename, "in_buckets": asdict(buckets)})
+    if not (copy := registry.find([identifier]).get(identifier)):
+        by_row = saved.attach(rows.select(cols(distinct_names(buckets.column, *saved.keys))))
+        copy = registry.save(identifier, by_row.drop(*set(saved.keys) - {buckets.column}), buckets)
+    return _opened(registry, copy, (buckets.column,), row_level=True)
+
+
 def _attach(data: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Join saved features to the data, each saved table as few times as the list's order allows."""
     rows, replaced = data, set()
     for together in _joins(steps):
-        first = together[0]
-        grain, row_level = first.feature.grain, first.feature.row_level
-        added = distinct_names(*(step.feature.name for step in together))
-        table = first.table.select(cols((*grain, *added)))
-        if (size := first.entry.bytes_in_memory) is None:
-            lookup = Lookup.of(table, grain, row_level)
-        else:
-            lookup = Lookup(table, grain, size, row_level, first.buckets and first.buckets.count)
-        rows = lookup.attach(rows, keys_like=data if replaced.isdisjoint(grain) else None)
+        lookup, added = together[0].lookup, distinct_names(*(step.feature.name for step in together))
+        lookup = replace(lookup, table=lookup.table.select(cols((*lookup.keys, *added))))
+        rows = lookup.attach(rows, keys_like=data if replaced.isdisjoint(lookup.keys) else None)
         replaced.update(added)
     return rows
 

@@ -7,13 +7,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from featureloom import ParquetSources, Previous, RollingAverage, prepare_sales, prepared_table, run_features
+from featureloom import (
+    ParquetSources,
+    Previous,
+    RollingAverage,
+    add_features,
+    prepare_sales,
+    prepared_table,
+    run_features,
+)
 from featureloom.jobs import features, inputs, modelling, preparation
 from featureloom.operators import lookup
 from featureloom.plans.retail import RETAIL_FEATURES
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import shared_folder
-from tests.comparing import plan_of
+from tests.comparing import assert_same_table, plan_of
 
 
 @pytest.fixture
@@ -57,14 +65,15 @@ def test_a_rolling_average_over_a_whole_table_shuffles_its_rows_once(spark, all_
 
 
 def test_a_reused_prepared_table_gets_its_features_without_a_shuffle(spark, small_dir, registry, tmp_path, setting):
-    # The tables of groups are below this size, and the rolling average is above it.
-    setting("spark.sql.autoBroadcastJoinThreshold", "100k")
+    # The group averages are below this size; the trend and the rolling average are above it.
+    setting("spark.sql.autoBroadcastJoinThreshold", "20k")
     for _ in range(2):
         sales = prepared_table(spark, ParquetSources.in_folder(small_dir), str(tmp_path / "prepared"), day_ratio=0.15)
         run = run_features(sales, RETAIL_FEATURES, registry, "row_pos")
     plan = plan_of(run.data)
     assert sales.reused and run.count("loaded") == 4 and not spark.catalog.listTables(pattern="featureloom*")
-    assert plan.count("Bucketed: true") == 2 and " Exchange " not in plan
+    assert plan.count("Bucketed: true") == 3 and " Exchange " not in plan and registry.entries().count() == 5
+    assert_same_table(run.data.toArrow(), add_features(sales.rows, RETAIL_FEATURES).toArrow())
 
 
 def test_price_coverage_does_not_unpack_days(spark, small_dir, all_plans):
