@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a mark in place of each secret and `n_chars` counted anew. Null texts stay null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with a mark in place of each secret and `n_chars` to match. Null texts stay null."""
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

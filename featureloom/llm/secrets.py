@@ -60,10 +60,16 @@ def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     return ids_and_texts(documents).select("doc_id", spans.alias("secrets"))
 
 
-def redact_secrets(documents: DataFrame, min_score: float = 0.5, mark: str = "[REDACTED]") -> DataFrame:
-    """The rows with `mark` in place of each secret, or run of overlapping ones. A null text stays null."""
+def redact_secrets(
+    documents: DataFrame, min_score: float = 0.5, mark: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
+    """The rows with `mark` in place of each secret, or run of overlapping ones, and `length_column` kept true.
+
+    Rows without a secret, those with a null text among them, stay exactly as they are.
+    """
     redacted = per_text(partial(_redacted, min_score=min_score, mark=mark), "string")
-    return identified(documents).withColumn("text", F.coalesce(redacted, "text"))
+    changes = {"text": redacted} | ({length_column: F.length(redacted)} if length_column else {})
+    return identified(documents).withColumns({name: F.coalesce(new, name) for name, new in changes.items()})
 
 
 def _suspects(texts: pa.Array) -> list[str]:

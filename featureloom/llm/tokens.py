@@ -17,7 +17,10 @@ from featureloom.llm.texts import ids_and_texts, portions, utf8
 from featureloom.sources.filesystem import read_text
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 1_000_000
+PORTION_BYTES = 1 << 19
+MAX_REMEMBERED_BYTES = 96 << 20
+# What Python takes for a remembered word beyond its bytes and its ids.
+ENTRY_BYTES = 120
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -71,15 +74,18 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self.ids: dict[bytes, bytes] = {}
+        self.remembered_bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.ids) > MAX_REMEMBERED_WORDS:
-            self.ids.clear()
+        if self.remembered_bytes > MAX_REMEMBERED_BYTES:
+            self.ids, self.remembered_bytes = {}, 0
         words = [text.split() for text in texts]
         parts = {word: _stem_and_marks(word) for word in set(chain.from_iterable(words)).difference(self.ids)}
         unknown = list(set(chain.from_iterable(parts.values())).difference(self.ids))
         self.ids.update(zip(unknown, super().encode(unknown), strict=True))
         self.ids.update({word: self.ids[stem] + self.ids[marks] for word, (stem, marks) in parts.items()})
+        new = {*parts, *unknown}
+        self.remembered_bytes += ENTRY_BYTES * len(new) + (1 + ID_BYTES) * sum(map(len, new))
         return [b"".join(map(self.ids.__getitem__, of_text)) for of_text in words]
 
 
@@ -97,7 +103,7 @@ def _pieces(
     # Spark gives each task one core, on which the library's own threads only get in each other's way.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encode, end = new_encoder().encode, pack("<I", end_id)
-    for batch in portions(batches, "text"):
+    for batch in portions(batches, "text", PORTION_BYTES):
         rows = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(utf8(batch["text"])), strict=True):
             ids += end

@@ -12,21 +12,22 @@ _DRAWS = 1 << 40
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """`draw, text, label, weight` of at most `per_label` documents for each non-null `label` of `labels`.
+    """`draw, label, weight, text` of at most `per_label` documents for each non-null `label` of `labels`.
 
     Ids are drawn by their hash, so neither order nor partitioning matters. `draw` puts the rows in a repeatable
-    random order, and `weight` is the number of labelled documents that each stands for. No text is shuffled:
-    the drawn ids are broadcast, and there are at most `per_label` for each output of the model.
+    random order, and `weight` is the number of labelled documents that each stands for. The corpus is not
+    shuffled: the drawn ids, at most `per_label` for each output of the model, are broadcast. Repeats count once.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     labels = labels.select("doc_id", "label", draw.alias("draw")).dropna()
     weight = F.lit(1.0)
     for value, count in labels.groupBy("label").count().where(F.col("count") > per_label).collect():
         weight = F.when(F.col("label") == value, count / per_label).otherwise(weight)
-    drawn = labels.withColumn("weight", weight).where("draw * weight < 1")
+    drawn = labels.withColumn("weight", weight).where("draw * weight < 1").distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= per_label)
-    return ids_and_texts(documents).join(F.broadcast(drawn), "doc_id").select("draw", "text", "label", "weight")
+    texts = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("draw", "label", "weight").agg(F.min("text").alias("text"))
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
