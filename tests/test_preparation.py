@@ -193,6 +193,7 @@ def test_first_items_follow_file_order_and_count_null_once(table, monkeypatch, m
 
 def test_a_larger_history_is_written_by_more_tasks(spark, odd_dir, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(history_module, "LONG_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("featureloom.plans.prepare.ROWS_PER_BUCKET", 1000)
     rows = prepared_table(spark, ParquetSources.in_folder(odd_dir), str(tmp_path)).rows
     assert len(rows.inputFiles()) > 8
     positions = rows.orderBy(*ORDER).select("row_pos").toArrow()["row_pos"].to_pylist()
