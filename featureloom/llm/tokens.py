@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, pairwise
 from struct import pack
-from unicodedata import normalize
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from featureloom.llm.texts import ids_and_texts, portions, utf8
+from featureloom.llm.texts import ids_and_texts, portion_bounds, portions
 from featureloom.sources.filesystem import read_text
 
 ID_BYTES = 4
-PORTION_BYTES = 1 << 19
-MAX_REMEMBERED_BYTES = 96 << 20
+PORTION_BYTES = 4 << 20
+CHARACTERS_PER_CALL = 1 << 14
+STEMS_PER_TEXT = 64
+MAX_REMEMBERED_BYTES = 64 << 20
 # What Python takes for a remembered word beyond its bytes and its ids.
 ENTRY_BYTES = 120
 
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+# All forms of such a word share the ids of its stem. Other capitals than A-Z are left out: one of them turns
+# into a letter and an accent in lower case, and the accent would go with the punctuation.
+_PLAIN_WORD = r"^(?P<stem>[A-Z\p{Ll}]+)(?P<marks>[.,;:!?#$%&*]*)$"
 # Shows whether a tokenizer cares for case, for white space, or for what follows a word.
 _PROBE = "First words,  then MORE.\nIt's 12 o'clock... \tÉté, no?! The end. "
 
@@ -46,7 +52,7 @@ def tokenize(
     location = tokenizer_file if "://" in tokenizer_file else f"file://{os.path.abspath(tokenizer_file)}"
     definition = read_text(documents.sparkSession, location)
     if by_words:
-        encoder, probe = WordEncoder(definition), [_PROBE.encode()]
+        encoder, probe = WordEncoder(definition), pa.array([_PROBE])
         if encoder.encode(probe) != TextEncoder.encode(encoder, probe):
             raise ValueError(f"{tokenizer_file} does not encode a text word by word")
     new_encoder = partial(WordEncoder if by_words else TextEncoder, definition)
@@ -62,39 +68,55 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""
-        encodings = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        return pa.array(self._packed_ids(texts.to_pylist()), pa.binary())
+
+    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
+        for start, stop in portion_bounds(np.fromiter(map(len, texts), int), CHARACTERS_PER_CALL):
+            for encoding in self.tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
+                yield pack(f"<{len(encoding)}I", *encoding.ids)
 
 
 class WordEncoder(TextEncoder):
-    """Gives the tokenizer only the words that it has not met before."""
+    """Gives the tokenizer only the words that it has not met before, and puts texts together from their ids."""
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self.ids: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[n for token, n in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = 1
+        self.remembered: dict[str, bytes] = {}
         self.remembered_bytes = 0
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if self.remembered_bytes > MAX_REMEMBERED_BYTES:
-            self.ids, self.remembered_bytes = {}, 0
-        words = [text.split() for text in texts]
-        parts = {word: _stem_and_marks(word) for word in set(chain.from_iterable(words)).difference(self.ids)}
-        unknown = list(set(chain.from_iterable(parts.values())).difference(self.ids))
-        self.ids.update(zip(unknown, super().encode(unknown), strict=True))
-        self.ids.update({word: self.ids[stem] + self.ids[marks] for word, (stem, marks) in parts.items()})
-        new = {*parts, *unknown}
-        self.remembered_bytes += ENTRY_BYTES * len(new) + (1 + ID_BYTES) * sum(map(len, new))
-        return [b"".join(map(self.ids.__getitem__, of_text)) for of_text in words]
-
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.values.dictionary_encode()
+        stems, marks = pc.extract_regex(distinct.dictionary, _PLAIN_WORD).flatten()
+        of_stems = self._looked_up(pc.ascii_lower(stems), self._packed_ids_of_stems).fill_null(b"")
+        of_the_rest = self._looked_up(pc.coalesce(marks, distinct.dictionary), self._packed_ids)
+        ids = pc.binary_join_element_wise(of_stems, of_the_rest, b"").take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
-    """Letters in lower case and the punctuation after them, so that all forms of a word share one encoding."""
-    stem = word.rstrip(b".,;:!?#$%&*")
-    # A few letters turn into a letter and an accent when normalised, and the accent then goes with the punctuation.
-    only_letters = stem.isalpha() or normalize("NFC", stem.decode()).lower().isalpha()
-    return (stem.lower(), word[len(stem) :]) if only_letters else (word, b"")
+    def _looked_up(self, words: pa.Array, encode_new: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
+        if self.remembered_bytes > MAX_REMEMBERED_BYTES:
+            self.remembered, self.remembered_bytes = {}, 0
+        distinct = words.dictionary_encode()
+        wanted = distinct.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self.remembered.get, wanted), object, len(wanted))
+        new = np.equal(ids, None)
+        ids[new] = np.fromiter(encode_new(wanted[new].tolist()), object)
+        self.remembered.update(zip(wanted[new], ids[new], strict=True))
+        self.remembered_bytes += ENTRY_BYTES * new.sum() + (1 + ID_BYTES) * sum(map(len, wanted[new]))
+        return pa.array(ids, pa.binary()).take(distinct.indices)
+
+    def _packed_ids_of_stems(self, stems: list[str]) -> Iterable[bytes]:
+        """Many stems to a text cost half as much as one each. The tokens that end a word show where to cut."""
+        packed = b"".join(self._packed_ids([" ".join(some) for some in batched(stems, STEMS_PER_TEXT)]))
+        ends = (np.flatnonzero(self.ends_word[np.frombuffer(packed, "<u4")]) + 1) * ID_BYTES
+        if len(ends) != len(stems):
+            return self._packed_ids(stems)
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
 
 def _pieces(
@@ -105,7 +127,7 @@ def _pieces(
     encode, end = new_encoder().encode, pack("<I", end_id)
     for batch in portions(batches, "text", PORTION_BYTES):
         rows = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(utf8(batch["text"])), strict=True):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist(), strict=True):
             ids += end
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 part = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]

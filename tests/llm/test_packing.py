@@ -7,6 +7,7 @@ from math import ceil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -63,7 +64,7 @@ def test_every_piece_is_packed_once_and_fits(lengths):
 @given(st.lists(st.sampled_from(TRICKY_PARTS), max_size=30))
 @example(["İ. \u0958."])
 def test_encoding_by_words_changes_no_id(encoder, parts):
-    texts = ["".join(parts).encode()]
+    texts = pa.array(["".join(parts)])
     assert encoder.encode(texts) == TextEncoder.encode(encoder, texts)
 
 
