@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.llm.joins import stored
 from featureloom.llm.texts import mix
 from featureloom.session import shuffle_partitions, tasks_for
 from featureloom.sources.workspace import checkpoint_measuring
@@ -24,6 +25,8 @@ from featureloom.sources.workspace import checkpoint_measuring
 LINKS_PER_TASK = 250_000
 ROUNDS_PER_CHECKPOINT = 3
 
+_SHORTENED = "node long, parent long, component long, moved boolean"
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node, component` from links given as two long columns; a component is named by its least node.
@@ -32,17 +35,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    links, measured = checkpoint_measuring(links.where("node > parent"), n=F.count("*"))
-    if not measured["n"]:
+    links, n_links, _ = stored(links.where("node > parent"))
+    if not n_links:
         return links.toDF("node", "component")
 
-    n_tasks = tasks_for(spark, measured["n"], LINKS_PER_TASK)
+    n_tasks = tasks_for(spark, n_links, LINKS_PER_TASK)
     dealt_by = (n_tasks, "end") if n_tasks > shuffle_partitions(spark) else ("end",)
-    shorten = partial(_shorten_paths, n_lanes=isqrt(measured["n"] // n_tasks) + 1)
+    shorten = partial(_shorten_paths, n_lanes=isqrt(n_links // n_tasks) + 1)
+    # The given links may all lead to one node, so each task deals its own into lanes before any is shuffled.
+    links = links.selectExpr("parent AS end", "node AS other").mapInArrow(shorten, _SHORTENED)
     while True:
         for _ in range(ROUNDS_PER_CHECKPOINT):
             ends = links.selectExpr("stack(2, node, parent, parent, node) AS (end, other)").repartition(*dealt_by)
-            links = ends.mapInArrow(shorten, "node long, parent long, component long, moved boolean")
+            links = ends.mapInArrow(shorten, _SHORTENED)
         links, measured = checkpoint_measuring(links, moved=F.bool_or("moved"))
         if not measured["moved"]:
             return links.where("component IS NOT NULL").select("node", "component")

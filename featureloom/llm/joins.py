@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, names
-from featureloom.operators.lookup import Lookup, left_join
+from featureloom.operators.lookup import Lookup, left_join, size_in_memory
 from featureloom.session import broadcast_limit
 from featureloom.sources.workspace import checkpoint_measuring
 
+BYTES_PER_TASK = 4 << 20
 KEYS_PER_BLOCK = 4
 BITS_PER_KEY = 5
 # A filter is broadcast, so it never has more rows than this, at two longs each.
@@ -61,10 +62,16 @@ def filter_for(lookup: Lookup) -> KeyFilter:
     return KeyFilter.of(lookup.table, lookup.keys, lookup.size_bytes // 16)
 
 
+def stored(table: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint a table, to be read by no more tasks than its size calls for. Also returns its rows and bytes."""
+    table, measured = checkpoint_measuring(table, n=F.count("*"), size=size_in_memory(table))
+    return table.coalesce(measured["size"] // BYTES_PER_TASK + 1), measured["n"], measured["size"]
+
+
 def matches(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:
     """An inner join. The table is stored first, so that Spark can split the join's hot keys when it sees them."""
-    table, measured = checkpoint_measuring(table, n=F.count("*"))
-    return KeyFilter.of(table, keys, measured["n"]).passing(rows).join(table, list(names(keys)))
+    table, n_rows, _ = stored(table)
+    return KeyFilter.of(table, keys, n_rows).passing(rows).join(table, list(names(keys)))
 
 
 def attach_to_few(documents: DataFrame, findings: DataFrame, keys: Names) -> DataFrame:
