@@ -1,6 +1,6 @@
 """Connected components of a graph that no single task could hold.
 
-Each round sends every link to the tasks of both its ends. A task unites what it sees and links each
+Each pass sends every link to the tasks of both its ends. A task unites what it sees and links each
 node straight to the least one, which roughly halves every path. So that a huge component does not
 pile up on its least node, nodes are dealt into lanes: they link to the least node of their lane, and
 only those link to the least of all (after Kim, Lee and Park, "UniCon", 2022).
@@ -23,7 +23,7 @@ from featureloom.session import shuffle_partitions, tasks_for
 from featureloom.sources.workspace import checkpoint_measuring
 
 LINKS_PER_TASK = 250_000
-ROUNDS_PER_CHECKPOINT = 3
+PASSES_PER_CHECKPOINT = 3
 
 _SHORTENED = "node long, parent long, component long, moved boolean"
 
@@ -45,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # The given links may all lead to one node, so each task deals its own into lanes before any is shuffled.
     links = links.selectExpr("parent AS end", "node AS other").mapInArrow(shorten, _SHORTENED)
     while True:
-        for _ in range(ROUNDS_PER_CHECKPOINT):
+        for _ in range(PASSES_PER_CHECKPOINT):
             ends = links.selectExpr("stack(2, node, parent, parent, node) AS (end, other)").repartition(*dealt_by)
             links = ends.mapInArrow(shorten, _SHORTENED)
         links, measured = checkpoint_measuring(links, moved=F.bool_or("moved"))

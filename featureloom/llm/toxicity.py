@@ -27,9 +27,9 @@ from featureloom.llm.training import labelled_sample, sigmoid
 LONGEST_WORD = 24
 MAX_REMEMBERED_WORDS = 500_000
 CLEAN_MARGIN = -1.0
-MINING_ROUNDS = 3
-HARD_NEGATIVES_PER_ROUND = 2000
-BLAME_ROUNDS = 3
+MINING_PASSES = 3
+HARD_NEGATIVES_PER_PASS = 2000
+BLAME_PASSES = 3
 # A word is a positive example from this share of one toxic text.
 MIN_BLAME = 0.02
 DEFAULT_KERNEL = SubsequenceKernel()
@@ -104,7 +104,7 @@ class _Bags:
         in_toxic = self.toxic[self.text_numbers]
         texts, words = self.text_numbers[in_toxic], self.word_numbers[in_toxic]
         blame, doubt = np.bincount(words, minlength=len(self.words)), (1 + self.clean_counts()) ** 2
-        for _ in range(BLAME_ROUNDS):
+        for _ in range(BLAME_PASSES):
             claims = (blame * suspicion / doubt)[words]
             blame = np.bincount(words, claims / np.bincount(texts, claims)[texts], len(self.words))
         return blame
@@ -140,13 +140,13 @@ def _fit(bags: _Bags, kernel: SubsequenceKernel, n_landmarks: int, cost: float)
     clean_counts, margins = bags.clean_counts(), np.zeros(len(bags.words))
     clean = np.flatnonzero(clean_counts)
     negatives = clean[:0]
-    for _ in range(MINING_ROUNDS):
+    for _ in range(MINING_PASSES):
         blame = bags.blame(suspicion=np.exp(2 * np.minimum(margins, 1)))
         positives = _highest(np.flatnonzero(blame > MIN_BLAME), blame, n_landmarks // 2)
         if not len(positives):
             break
         hardness = margins if len(negatives) else clean_counts
-        negatives = np.union1d(negatives, _highest(clean, hardness, HARD_NEGATIVES_PER_ROUND))
+        negatives = np.union1d(negatives, _highest(clean, hardness, HARD_NEGATIVES_PER_PASS))
         landmarks = np.append(positives, _highest(negatives, hardness, n_landmarks - len(positives)))
         signs = np.repeat([1, -1], [len(positives), len(negatives)])
         costs = cost * np.append(blame[positives], np.sqrt(clean_counts[negatives]))
