@@ -3,7 +3,6 @@
 from math import inf, nan
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from featureloom.llm import jobs
