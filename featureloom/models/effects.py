@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import all_present, total
 from featureloom.models.errors import NotConvergedError
 from featureloom.operators.lookup import Lookup
-from featureloom.sources.workspace import checkpoint, checkpoint_measuring
+from featureloom.session import shuffle_partitions
+from featureloom.sources.tables import Buckets
+from featureloom.sources.workspace import checkpoint_measuring, stage
 
 ITEM, STORE = "item_id", "store_id"
 
@@ -34,7 +36,9 @@ def two_way_effects(rows: DataFrame, value: str, tolerance: float = 5e-4, max_st
     effects average zero over all rows.
     """
     present = rows.where(all_present((ITEM, STORE, value)))
-    pairs = checkpoint(present.groupBy(ITEM, STORE).agg(F.count("*").alias("n"), F.avg(value).alias("mean")))
+    pairs = present.groupBy(ITEM, STORE).agg(F.count("*").alias("n"), F.avg(value).alias("mean"))
+    # In buckets by item, the pairs need no shuffle for the item means of each step.
+    pairs = stage(pairs, "pairs", Buckets(ITEM, shuffle_partitions(rows.sparkSession)))
     effects = _store_effects(pairs, tolerance, max_steps).attach(pairs)
     return effects.select(
         ITEM,

@@ -18,7 +18,7 @@ from featureloom.plans.runner import FeatureRun, Step, run_features
 from featureloom.registry.store import FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.tables import small_table
-from featureloom.sources.workspace import store
+from featureloom.sources.workspace import new_folder, store
 
 # Features are planned this many at a time, which bounds plan size however many are defined.
 FEATURES_PER_RUN = 64
@@ -48,13 +48,14 @@ def backfill(
 
     runnable = _runnable(definitions, values, groups)
     distinct = runnable.select("settings", *_SETTINGS).distinct().orderBy(*_SETTINGS)
-    summaries = [small_table(spark, [], _SUMMARY)]
+    summaries = new_folder(spark, "summaries")
+    small_table(spark, [], _SUMMARY).write.parquet(summaries)
     for chunk in batched(distinct.toLocalIterator(), FEATURES_PER_RUN):
         features = [_feature(settings, date, order_by) for settings in chunk]
         figures = _summarise(run_features(stored, features, registry, order_by, at_once=8))
         rows = [(settings.settings, *figures[feature.name]) for settings, feature in zip(chunk, features)]
-        summaries.append(small_table(spark, rows, _SUMMARY))
-    summarised = lookup_join(runnable, reduce(DataFrame.unionByName, summaries), "settings")
+        small_table(spark, rows, _SUMMARY).coalesce(1).write.mode("append").parquet(summaries)
+    summarised = lookup_join(runnable, spark.read.parquet(summaries), "settings")
     return summarised.select("definition_id", "n_values", "mean_abs")
 
 

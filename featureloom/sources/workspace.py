@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from featureloom.sources.tables import StoredTable, write_table
+from featureloom.sources.tables import Buckets, StoredTable, write_table
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -37,15 +37,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/featureloom/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, label: str = "staged") -> DataFrame:
+def stage(rows: DataFrame, label: str = "staged", buckets: Buckets | None = None) -> DataFrame:
     """Write rows once as Parquet, for large results whose columns are then read several times."""
-    return store(rows, label).rows
+    return store(rows, label, buckets).rows
 
 
-def store(rows: DataFrame, label: str = "stored") -> StoredTable:
+def store(rows: DataFrame, label: str = "stored", buckets: Buckets | None = None) -> StoredTable:
     """`stage` for rows on which several feature runs follow, which then share their fingerprints."""
     path = new_folder(rows.sparkSession, label)
-    return StoredTable(write_table(rows, path), path)
+    return StoredTable(write_table(rows, path, buckets), path, buckets=buckets)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
