@@ -19,7 +19,14 @@ from featureloom.llm.training import labelled_sample, sigmoid
 
 # Runs of punctuation and line breaks count as words, and case is kept: much of what marks junk lies there.
 _WORD = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+|\n")
-_BEGIN, _END = b" begin", b" end"
+_BEGIN, _END, _AGAIN = b" begin", b" end", b" again"
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """A word that also stood two and four words before counts as `_AGAIN`, so that all stammering looks alike."""
+    words = np.fromiter(map(crc32, [_BEGIN, *_WORD.findall(text), _END]), np.uint64)
+    words[4:][(words[4:] == words[2:-2]) & (words[4:] == words[:-4])] = crc32(_AGAIN)
+    return words
 
 
 @dataclass(frozen=True)
@@ -31,7 +38,7 @@ class HashedNgrams:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows as offsets, slots and values. No row is empty, since begin and end of a text count as words."""
-        words = [np.fromiter(map(crc32, [_BEGIN, *_WORD.findall(text), _END]), np.uint64) for text in utf8(texts)]
+        words = [_word_hashes(text) for text in utf8(texts)]
         rows = np.repeat(np.arange(len(texts), dtype=np.uint64) << np.uint64(self.bits), [len(some) for some in words])
         words = np.concatenate(words)
         ngrams, cells = np.zeros(len(words) + 1, np.uint64), []

@@ -20,6 +20,12 @@ def test_a_vector_counts_words_and_pairs_of_its_own_text_only():
     assert sorted(alone["values"].as_py()) == pytest.approx(counts / np.linalg.norm(counts))
 
 
+def test_stammering_looks_alike_whatever_the_word():
+    vectors = HashedNgrams().as_columns(pa.array(["buy " * 30, "now. " * 30])).to_pylist()
+    one, other = (dict(zip(vector["slots"], vector["values"])) for vector in vectors)
+    assert sum(value * other.get(slot, 0) for slot, value in one.items()) > 0.9
+
+
 def test_one_update_worked_by_hand():
     learner = FollowTheRegularisedLeader(3, alpha=1, beta=1, l1=0.1, l2=0.5)
     learner.learn(np.array([0, 1]), np.array([1.0, 0.1]), label=1)
