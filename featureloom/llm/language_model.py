@@ -32,7 +32,7 @@ MAX_FREQUENT_WORDS = 2**16 - 1
 # Training restarts the chain this often, which bounds what the backward pass must keep. Scoring never does.
 TRAINING_SPAN = 512
 TRAINING_PORTION_BYTES = 1 << 20
-LARGE_PORTION_BYTES = 16 << 20
+PORTION_BYTES = 3 << 20
 
 
 def score_texts(
@@ -205,14 +205,14 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "text", LARGE_PORTION_BYTES):
+    for batch in portions(batches, "text", PORTION_BYTES):
         yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), names=["word", "n"])
         yield pa.record_batch({"word": pa.array([END], batch["text"].type), "n": [len(batch)]})
 
 
 def _encode(batches: Iterator[pa.RecordBatch], frequent: pa.Array) -> Iterator[pa.RecordBatch]:
     end_symbol = pc.index(frequent, END).as_py() + 1
-    for batch in portions(batches, "text", LARGE_PORTION_BYTES // 2):
+    for batch in portions(batches, "text", PORTION_BYTES):
         words, ends = _tokens(batch["text"])
         symbols = pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
         symbols = np.insert(symbols.astype(SYMBOL_TYPE), ends, end_symbol)
@@ -248,7 +248,7 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     log_counts = np.log10(symbol_counts + 1)
     log_counts[RARE] = 0
-    for batch in portions(batches, "symbols", LARGE_PORTION_BYTES // 4):
+    for batch in portions(batches, "symbols", PORTION_BYTES):
         symbols, lengths = _symbols_and_lengths(batch)
         starts = np.cumsum(lengths) - lengths
         yield pa.record_batch(
