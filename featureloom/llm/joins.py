@@ -70,8 +70,10 @@ def stored(table: DataFrame) -> tuple[DataFrame, int, int]:
 
 def matches(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:
     """An inner join. The table is stored first, so that Spark can split the join's hot keys when it sees them."""
-    table, n_rows, _ = stored(table)
-    return KeyFilter.of(table, keys, n_rows).passing(rows).join(table, list(names(keys)))
+    table, n_rows, size = stored(table)
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(names(keys)))
+    return KeyFilter.of(table, keys, n_rows).passing(rows).join(table.hint("merge"), list(names(keys)))
 
 
 def attach_to_few(documents: DataFrame, findings: DataFrame, keys: Names) -> DataFrame:

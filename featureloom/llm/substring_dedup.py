@@ -62,7 +62,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
 
 
 def _colliding_paragraphs(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """`digest, buckets, copies, first, last, paragraph` of each distinct paragraph that shares a bucket with another."""
+    """`digest, buckets, copies, first, last, paragraph` of each distinct paragraph that collides with another."""
     entries = paragraphs.withColumn("bucket", F.explode("buckets")).drop("buckets")
     mixed = entries.groupBy("bucket").agg((F.min("digest") < F.max("digest")).alias("mixed")).where("mixed")
     distinct = matches(entries, mixed.select("bucket"), "bucket").groupBy("digest").agg(
@@ -93,43 +93,44 @@ def _keepers(passages: DataFrame, colliding: DataFrame, rule: PassageRule) -> Da
         "digest", "first", "last", "coalesce(component, digest) AS cluster"
     )
     members = checkpoint(members)
-    alike = members.select("digest", "cluster").join(checkpoint(members.groupBy("cluster").agg(*extent)), "cluster")
+    alike = matches(members.select("digest", "cluster"), members.groupBy("cluster").agg(*extent), "cluster")
     repeated = equal.unionByName(alike.drop("cluster")).where("keeper < last")
     return repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"))
 
 
 def _verified_links(colliding: DataFrame, rule: PassageRule) -> DataFrame:
     """Links that connect all similar paragraphs that share a bucket."""
-    members = colliding.withColumn("bucket", F.explode("buckets"))
-    n_blocks = F.ceil(F.greatest(F.count("*") / TILE_SIDE, F.sum(F.length("paragraph")) / TILE_SIDE_BYTES))
-    pivot = F.max(F.struct("copies", -F.col("first"), "digest", "paragraph"))
-    buckets = checkpoint(members.groupBy("bucket").agg(pivot.alias("pivot"), n_blocks.alias("n_blocks"), F.count("*").alias("n")))
 
     @F.arrow_udf("boolean")
     def alike(paragraphs: pa.Array, pivots: pa.Array) -> pa.Array:
-        return pa.array(_each_similar(list(zip(paragraphs.to_pylist(), pivots.to_pylist(), strict=True)), rule), pa.bool_())
+        return pa.array(_each_similar(paragraphs.to_pylist(), pivots.to_pylist(), rule), pa.bool_())
 
-    others = members.select("bucket", "digest", "paragraph").join(buckets, "bucket").where("digest != pivot.digest")
-    others = checkpoint(
-        others.select(
-            "bucket",
-            "n_blocks",
-            "digest",
-            F.col("pivot.digest").alias("pivot"),
-            alike("paragraph", "pivot.paragraph").alias("settled"),
-            F.when(F.col("n") > 2, F.col("paragraph")).alias("paragraph"),
-        )
+    members = colliding.withColumn("bucket", F.explode("buckets"))
+    pivot = F.max_by("digest", F.struct("copies", -F.col("first"), "digest")).alias("pivot")
+    buckets = members.groupBy("bucket").agg(
+        F.bit_xor("digest").alias("membership"), pivot, F.count("*").alias("n"), _blocks_needed().alias("n_blocks")
     )
+    # Similar paragraphs meet in many bands. Of the buckets with the very same members, one is enough.
+    buckets = buckets.groupBy("membership", "pivot", "n", "n_blocks").agg(F.min("bucket").alias("bucket"))
+    buckets = buckets.join(colliding.selectExpr("digest AS pivot", "paragraph AS pivot_text"), "pivot")
+
+    others = matches(members.select("bucket", "digest", "paragraph"), buckets, "bucket").where("digest != pivot")
+    still_needed = F.when(F.col("n") > 2, F.col("paragraph")).alias("paragraph")
+    settled = alike("paragraph", "pivot_text").alias("settled")
+    others = checkpoint(others.select("bucket", "n_blocks", "digest", "pivot", settled, still_needed))
     tiles = _tiles(others.where("paragraph IS NOT NULL")).repartition(*_TILE).sortWithinPartitions(*_TILE)
     among_others = tiles.mapInArrow(partial(_verify_tiles, rule=rule), "left long, right long")
-    return among_others.union(others.where("settled").select("digest", "pivot")).distinct()
+    return among_others.union(others.where("settled").select("digest", "pivot"))
+
+
+def _blocks_needed() -> Column:
+    return F.ceil(F.greatest(F.count("*") / TILE_SIDE, F.sum(F.length("paragraph")) / TILE_SIDE_BYTES))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Set each block of a bucket's unsettled members (left) against each block of all its members (right)."""
-    unsettled = members.where("NOT settled")
-    n_left = F.ceil(F.greatest(F.count("*") / TILE_SIDE, F.sum(F.length("paragraph")) / TILE_SIDE_BYTES))
-    members = members.join(checkpoint(unsettled.groupBy("bucket").agg(n_left.alias("n_left"))), "bucket")
+    unsettled = members.where("NOT settled").groupBy("bucket").agg(_blocks_needed().alias("n_left"))
+    members = matches(members, unsettled, "bucket")
 
     def own(n_blocks: str) -> Column:
         return F.pmod("digest", F.col(n_blocks))
@@ -137,14 +138,18 @@ def _tiles(members: DataFrame) -> DataFrame:
     def each(n_blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
 
-    left = members.where("NOT settled").select("bucket", own("n_left"), each("n_blocks"), F.lit(True), "digest", "paragraph")
+    left = members.where("NOT settled")
+    left = left.select("bucket", own("n_left"), each("n_blocks"), F.lit(True), "digest", "paragraph")
     right = members.select("bucket", each("n_left"), own("n_blocks"), F.lit(False), "digest", "paragraph")
     return left.union(right).toDF(*_TILE, "is_left", "digest", "paragraph")
 
 
-def _each_similar(pairs: list[tuple[bytes, bytes]], rule: PassageRule) -> list[bool]:
-    sets = {text: set(shingle_set(text, rule.shingle_words).tolist()) for text in set(chain.from_iterable(pairs))}
-    return [similar(len(sets[a] & sets[b]), len(sets[a]) + len(sets[b]), rule.threshold) for a, b in pairs]
+def _each_similar(paragraphs: list[bytes], pivots: list[bytes], rule: PassageRule) -> Iterator[bool]:
+    for pivot, pairs in groupby(zip(paragraphs, pivots, strict=True), itemgetter(1)):
+        theirs = set(shingle_set(pivot, rule.shingle_words).tolist())
+        for paragraph, _ in pairs:
+            ours = shingle_set(paragraph, rule.shingle_words).tolist()
+            yield similar(len(theirs.intersection(ours)), len(ours) + len(theirs), rule.threshold)
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -164,7 +169,8 @@ def _merged(spans: Column) -> Column:
 
     def add(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
-        widened = F.array_append(F.slice(merged, 1, F.size(merged) - 1), last.withField("end", F.greatest(last.end, span.end)))
+        end = F.greatest(last.end, span.end)
+        widened = F.array_append(F.slice(merged, 1, F.size(merged) - 1), last.withField("end", end))
         return F.when(span.start <= last.end + 1, widened).otherwise(F.array_append(merged, span))
 
     return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), add)
@@ -173,5 +179,6 @@ def _merged(spans: Column) -> Column:
 def _without(text: Column, spans: Column) -> Column:
     """The text with the spans cut out; null if the spans are."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: text.cast("binary").substr(start + 1, end - start).cast("string"))
+    content = text.cast("binary")
+    kept = F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start).cast("string"))
     return F.array_join(kept, "")
