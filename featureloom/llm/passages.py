@@ -1,9 +1,10 @@
 """Cut documents into the passages that substring deduplication compares.
 
 A paragraph is a line of enough words. But copied text is often pasted into the middle of a line, or runs over
-several short ones, where no paragraph would reveal it. So documents also yield floating passages: windows of a
-fixed length that start where the text's own hashes say (winnowing: Schleimer, Wilkerson and Aiken, 2003), and
-hence at the same words in every copy, whatever surrounds it.
+several short ones, where no paragraph would reveal it. So every run of that many words also gets a band of one
+minimum hash, its anchor: the least hash of the windows within it, which is the same in every copy, whatever
+surrounds it. Neighbouring runs mostly share their anchor and travel together as one floating passage (the
+minimizers of Roberts et al., 2004).
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 
 from featureloom.llm.minhash import Banding, Runs, word_hashes
-from featureloom.llm.texts import portions, positions_within, utf8
+from featureloom.llm.texts import mix, portions, positions_within, utf8
 
-PASSAGE_SCHEMA = "doc_id long, version long, start int, length int, digest long, buckets array<long>"
+PASSAGE_SCHEMA = "doc_id long, version long, start int, length int, digest long, buckets array<long>, floating boolean"
+RUN_SCHEMA = "digest long, first long, last long, run long, before int, after int"
+PORTION_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,7 @@ class PassageRule:
 
     Paragraphs of `min_words` or more are alike from a Jaccard similarity of `threshold` between their shingles of
     `shingle_words`; a pair right at the threshold is found with probability `recall`. Equal runs of `min_words`
-    or more are always found, those under `window_words` never, and those in between sometimes.
+    or more are always found, and shorter ones never. `window_words` sets the cost of that, not its result.
     """
 
     min_words: int = 50
@@ -41,66 +44,99 @@ class PassageRule:
 
 
 def cut_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The passages of rows with `doc_id, version, text`, placed in bytes. Only paragraphs have `buckets`."""
+    """The passages of rows with `doc_id, version, text`, placed in bytes. A floating one's bucket is its anchor."""
     banding = Banding.tuned(rule.threshold, rule.recall)
-    for batch in portions(batches, "text", 1 << 20):
-        words = _Words(batch)
-        starts = words.window_starts(rule)
-        yield words.passages(starts, starts + rule.window_words, pa.nulls(len(starts), pa.list_(pa.int64())))
-
-        starts, stops = words.long_runs(words.line, rule.min_words)
+    for batch in portions(batches, "text", PORTION_BYTES):
+        words = _Words(batch["text"])
+        starts, stops, anchors = words.anchored(rule)
+        # Places within a floating passage are found in one copy and used in all, so its digest covers its spacing.
+        spacing = Runs(mix(np.diff(words.begin).astype(np.uint64))).hashes(starts, stops - 1)
+        digests = words.runs.hashes(starts, stops) ^ spacing
+        yield _passages(batch, words.placed(starts, stops), digests, anchors[:, None], floating=True)
+
+        starts, stops = words.long_lines(rule.min_words)
         n_shingles = stops - starts - rule.shingle_words + 1
         shingles = words.runs.shingles(rule.shingle_words)[np.repeat(starts, n_shingles) + positions_within(n_shingles)]
         keys = banding.keys(shingles, np.cumsum(n_shingles) - n_shingles)
-        offsets = np.arange(len(starts) + 1, dtype=np.int32) * banding.bands
-        yield words.passages(starts, stops, pa.ListArray.from_arrays(offsets, keys.ravel()))
+        yield _passages(batch, words.placed(starts, stops), words.runs.hashes(starts, stops), keys, floating=False)
+
+
+def cut_runs(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """Each run of words in rows with `digest, first, last, paragraph`: its hash, and the bytes before and after it."""
+    for batch in portions(batches, "paragraph", PORTION_BYTES):
+        words = _Words(batch["paragraph"])
+        starts = words.run_starts(n_words)
+        text, begin, end = words.placed(starts, starts + n_words)
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(text) for name in ("digest", "first", "last")},
+                "run": words.runs.hashes(starts, starts + n_words).view(np.int64),
+                "before": begin,
+                "after": words.text_bytes[text] - end,
+            }
+        )
+
+
+def _passages(
+    batch: pa.RecordBatch, places: tuple[np.ndarray, ...], digests: np.ndarray, buckets: np.ndarray, floating: bool
+) -> pa.RecordBatch:
+    text, begin, end = places
+    offsets = np.arange(len(text) + 1, dtype=np.int32) * buckets.shape[1]
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(text),
+            "version": batch["version"].take(text),
+            "start": begin,
+            "length": end - begin,
+            "digest": digests.view(np.int64),
+            "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64)),
+            "floating": np.full(len(text), floating),
+        }
+    )
 
 
 class _Words:
     """All words of a batch of texts in a row, each with its bytes, its line and its text."""
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        texts = utf8(batch["text"])
+    def __init__(self, column: pa.Array) -> None:
+        texts = utf8(column)
         joined = b"\n".join(texts)
         content = np.frombuffer(joined, np.uint8)
         edges = np.flatnonzero(np.diff((content == 32) | ((content >= 9) & (content <= 13)), prepend=True, append=True))
-        self.batch, self.runs = batch, Runs(word_hashes(joined))
+        self.runs = Runs(word_hashes(joined))
         self.begin, self.end = edges[::2], edges[1::2]
-        self.text_begin = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        self.text_bytes = np.array([len(text) for text in texts], np.int32)
+        self.text_begin = np.append(0, np.cumsum(self.text_bytes + 1))
         self.text = np.searchsorted(self.text_begin, self.begin, "right") - 1
         self.line = np.searchsorted(np.flatnonzero(content == 10), self.begin)
 
-    @staticmethod
-    def long_runs(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and stop of each line or text, given by its number at every word, that has enough words."""
-        bounds = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
+    def long_lines(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and stop of each line that has enough words."""
+        bounds = np.flatnonzero(np.diff(self.line, prepend=-1, append=-1))
         long = np.diff(bounds) >= min_words
         return bounds[:-1][long], bounds[1:][long]
 
-    def window_starts(self, rule: PassageRule) -> np.ndarray:
-        """The windows with the least hash in any `min_words` of a text, and each text's first and last window."""
-        hashes, n_choices = self.runs.shingles(rule.window_words), rule.min_words - rule.window_words + 1
-        chosen = np.zeros(len(hashes), bool)
-        if (n_stretches := len(hashes) - n_choices + 1) > 0:
-            least = hashes[:n_stretches].copy()
-            for shift in range(1, n_choices):
-                np.minimum(least, hashes[shift : shift + n_stretches], out=least)
-            in_one_text = self.text[:n_stretches] == self.text[rule.min_words - 1 :]
-            for shift in range(n_choices):
-                chosen[shift : shift + n_stretches] |= in_one_text & (hashes[shift : shift + n_stretches] == least)
-        starts, stops = self.long_runs(self.text, rule.min_words)
-        chosen[starts] = chosen[stops - rule.window_words] = True
-        return np.flatnonzero(chosen)
-
-    def passages(self, starts: np.ndarray, stops: np.ndarray, buckets: pa.Array) -> pa.RecordBatch:
+    def run_starts(self, n_words: int) -> np.ndarray:
+        """The words from which their text goes on for `n_words`."""
+        at_end = self.text[n_words - 1 :]
+        return np.flatnonzero(self.text[: len(at_end)] == at_end)
+
+    def anchored(self, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, stop and anchor of the floating passages. Each run of `min_words` lies in exactly one of them."""
+        windows, n_choices = self.runs.shingles(rule.window_words), rule.min_words - rule.window_words + 1
+        least = windows[n_choices - 1 :].copy()
+        for shift in range(n_choices - 1):
+            np.minimum(least, windows[shift : shift + len(least)], out=least)
+        starts = self.run_starts(rule.min_words)
+        anchors = least[starts]
+        changes = np.flatnonzero((anchors != np.roll(anchors, 1)) | (np.diff(self.text[starts], prepend=-1) > 0))
+        # Text that goes round in circles never changes its anchor, and is divided all the same.
+        firsts = np.flatnonzero(positions_within(np.diff(changes, append=len(starts))) % n_choices == 0)
+        n_runs = np.diff(firsts, append=len(starts))
+        return starts[firsts], starts[firsts] + n_runs - 1 + rule.min_words, anchors[firsts]
+
+    def placed(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For ranges of words, the number of their text and the bytes of it at which they begin and end."""
         text = self.text[starts]
-        return pa.record_batch(
-            {
-                "doc_id": self.batch["doc_id"].take(text),
-                "version": self.batch["version"].take(text),
-                "start": (self.begin[starts] - self.text_begin[text]).astype(np.int32),
-                "length": (self.end[stops - 1] - self.begin[starts]).astype(np.int32),
-                "digest": self.runs.hashes(starts, stops).view(np.int64),
-                "buckets": buckets,
-            }
-        )
+        begin, end = (np.array([self.begin[starts], self.end[stops - 1]]) - self.text_begin[text]).astype(np.int32)
+        return text, begin, end

@@ -2,7 +2,8 @@
 
 Equal passages are recognised by a 64-bit digest and count as one from there on. Different paragraphs that
 share a band are verified by exact Jaccard similarity, and the verified links are closed into clusters. A cluster
-stays in the document with the least id that has it, and is cut out of all others.
+stays in the document with the least id that has it, and is cut out of all others. Different floating passages
+that share an anchor are split into their runs of words, so a copy is cut from its first word to its last.
 
 A bucket may be huge, so its pairs are never listed. All members are first compared with one pivot, the most
 copied of them, which settles a family of variants in linear time. Only the members unlike the pivot are then
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from featureloom.llm.components import connected_components, spanning_links
 from featureloom.llm.joins import attach_to_few, matches
 from featureloom.llm.minhash import shingle_set, similar, similar_pairs
-from featureloom.llm.passages import PASSAGE_SCHEMA, PassageRule, cut_passages
+from featureloom.llm.passages import PASSAGE_SCHEMA, RUN_SCHEMA, PassageRule, cut_passages, cut_runs
 from featureloom.llm.texts import ids_and_texts
 from featureloom.sources.workspace import checkpoint, stage
 
@@ -40,16 +41,17 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
     """`doc_id, text, repeated, removed_chars, removed` for each row.
 
     `text` is what remains, and `removed` lists the `start, end` of the cuts in bytes of the original. `repeated`
-    marks every document that shares a passage with another, the one that keeps it too. Up to `min_words` less
-    `window_words` words at either end of a passage within a paragraph may remain. A document is not its own
-    duplicate: repeats within it stay, and repeated rows each get the same result. A null text becomes empty.
+    marks every document that shares a passage with another, the one that keeps it too. A word goes if it lies in a
+    run of `min_words` that a document of a smaller id has, or in a paragraph whose cluster such a document has.
+    A document is not its own duplicate: repeats within it stay, and repeated rows each get the same result.
+    A null text becomes empty, and an empty table gives an empty one.
     """
     texts = ids_and_texts(documents).withColumn("version", F.xxhash64("text"))
     passages = stage(texts.mapInArrow(partial(cut_passages, rule=rule), PASSAGE_SCHEMA), "passages")
-    keepers = _keepers(passages, _colliding_paragraphs(texts, passages.where("buckets IS NOT NULL")), rule)
 
-    cut = F.when(F.col("doc_id") != F.col("keeper"), F.struct("start", (F.col("start") + F.col("length")).alias("end")))
-    cuts = matches(passages, keepers, "digest").groupBy(*_TEXT).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+    cut = F.expr("if(doc_id != keeper, struct(start + before AS start, start + length - after AS end), NULL)")
+    repeated = matches(passages, _repeats(texts, passages, rule), "digest")
+    cuts = repeated.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     rows = attach_to_few(texts, cuts.select(*_TEXT, _merged(F.col("cuts")).alias("removed")), _TEXT)
     remaining = F.coalesce(_without(F.col("text"), F.col("removed")), "text")
     return rows.select("*", remaining.alias("remaining")).select(
@@ -61,11 +63,30 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
     )
 
 
-def _colliding_paragraphs(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """`digest, buckets, copies, first, last, paragraph` of each distinct paragraph that collides with another."""
-    entries = paragraphs.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    mixed = entries.groupBy("bucket").agg((F.min("digest") < F.max("digest")).alias("mixed")).where("mixed")
-    distinct = matches(entries, mixed.select("bucket"), "bucket").groupBy("digest").agg(
+def _repeats(texts: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
+    """`digest, keeper, before, after`: but for some bytes at its ends, several documents have this passage."""
+    entries = passages.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    mixed = (F.min("digest") < F.max("digest")).alias("mixed")
+    bands = entries.where("NOT floating").groupBy("bucket").agg(mixed)
+    anchors = entries.where("floating").groupBy("bucket")
+    anchors = anchors.agg(mixed, F.min("digest").alias("digest"), *_extent("doc_id", "doc_id"))
+    anchors = checkpoint(anchors.where("keeper < last"))
+
+    collisions = bands.union(anchors.select(bands.columns)).where("mixed").select("bucket")
+    colliding = _with_their_text(matches(entries, collisions, "bucket"), texts)
+    equal = anchors.where("NOT mixed").select("digest", "keeper")
+    whole = equal.union(_similar_paragraphs(colliding.where("NOT floating"), rule))
+    in_part = _shared_runs(colliding.where("floating"), rule)
+    return in_part.unionByName(whole.withColumns({"before": F.lit(0), "after": F.lit(0)}))
+
+
+def _extent(first: str = "first", last: str = "last") -> list[Column]:
+    return [F.min(first).alias("keeper"), F.max(last).alias("last")]
+
+
+def _with_their_text(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """`digest, floating, buckets, copies, first, last, paragraph` of each distinct passage among the entries."""
+    distinct = entries.groupBy("digest", "floating").agg(
         F.min(F.struct(*_TEXT, "start", "length")).alias("place"),
         F.collect_set("bucket").alias("buckets"),
         F.count("*").alias("entries"),
@@ -74,6 +95,7 @@ def _colliding_paragraphs(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return checkpoint(
         matches(texts, distinct.select("*", "place.*").drop("place"), _TEXT).select(
             "digest",
+            "floating",
             "buckets",
             (F.col("entries") / F.size("buckets")).alias("copies"),
             F.col("doc_id").alias("first"),
@@ -83,19 +105,24 @@ def _colliding_paragraphs(texts: DataFrame, paragraphs: DataFrame) -> DataFrame:
     )
 
 
-def _keepers(passages: DataFrame, colliding: DataFrame, rule: PassageRule) -> DataFrame:
-    """`digest, keeper` of the passages whose cluster spans several documents: the least of those."""
-    extent = [F.min("first").alias("keeper"), F.max("last").alias("last")]
-    equal = passages.selectExpr("digest", "doc_id AS first", "doc_id AS last").groupBy("digest").agg(*extent)
+def _shared_runs(floating: DataFrame, rule: PassageRule) -> DataFrame:
+    """`digest, keeper, before, after` of the parts that passages share. All runs of one passage overlap."""
+    passages = floating.select("digest", "first", "last", "paragraph")
+    runs = passages.mapInArrow(partial(cut_runs, n_words=rule.min_words), RUN_SCHEMA)
+    shared = runs.groupBy("run").agg(*_extent()).where("keeper < last").select("run", "keeper")
+    ends = [F.min(name).alias(name) for name in ("before", "after")]
+    return matches(runs, shared, "run").groupBy("digest", "keeper").agg(*ends)
+
 
-    components = connected_components(_verified_links(colliding, rule)).withColumnRenamed("node", "digest")
-    members = colliding.join(components, "digest", "left").selectExpr(
+def _similar_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
+    """`digest, keeper` of the paragraphs whose cluster spans several documents: the least of those."""
+    components = connected_components(_verified_links(paragraphs, rule)).withColumnRenamed("node", "digest")
+    members = paragraphs.join(components, "digest", "left").selectExpr(
         "digest", "first", "last", "coalesce(component, digest) AS cluster"
     )
     members = checkpoint(members)
-    alike = matches(members.select("digest", "cluster"), members.groupBy("cluster").agg(*extent), "cluster")
-    repeated = equal.unionByName(alike.drop("cluster")).where("keeper < last")
-    return repeated.groupBy("digest").agg(F.min("keeper").alias("keeper"))
+    clusters = members.groupBy("cluster").agg(*_extent()).where("keeper < last")
+    return matches(members.select("digest", "cluster"), clusters, "cluster").select("digest", "keeper")
 
 
 def _verified_links(colliding: DataFrame, rule: PassageRule) -> DataFrame:

@@ -1,6 +1,8 @@
 """Repeated and nearly repeated passages, against exact comparison of all pairs."""
 
 import random
+from collections import defaultdict
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -42,19 +44,44 @@ def test_passages_pasted_into_other_lines_are_cut_and_short_ones_stay(corpus):
     def host(seed, passage):
         return " ".join(["été", *prose(seed, 70), *passage[:20], "\n", *passage[20:], *prose(-seed, 70)])
 
-    passages = [prose(1000 + n, 50 if n < 20 else 31) for n in range(30)]
+    passages = [prose(1000 + n, 50 if n < 20 else 49) for n in range(30)]
     texts = [host(1 + 2 * n + copy, passage) for n, passage in enumerate(passages) for copy in range(2)]
     for doc_id, row in by_id(remove_repeated_passages(corpus(texts))).items():
         assert row.repeated == (doc_id < 40) and row.removed_chars == len(texts[doc_id]) - len(row.text)
         if doc_id < 40 and doc_id % 2:
             ((start, end),), original = row.removed, texts[doc_id].encode()
             cut = original[start:end].decode().split()
-            assert len(cut) >= 32 and " ".join(cut) in " ".join(passages[doc_id // 2])
+            assert cut == passages[doc_id // 2]
             assert row.text.encode() == original[:start] + original[end:]
         else:
             assert row.text == texts[doc_id]
 
 
+def test_exactly_the_words_in_runs_of_an_earlier_document_go(corpus):
+    chance, sources = random.Random(1), [prose(0, 400), prose(1, 400), ["round", "and"] * 200]
+    documents = []
+    for n in range(40):
+        words = []
+        for piece in range(2):
+            start, length = chance.randrange(300), chance.randint(30, 90)
+            words += chance.choice(sources)[start : start + length] + prose(100 + 2 * n + piece, chance.randrange(4))
+        documents.append(words)
+    owners = defaultdict(set)
+    runs = [[tuple(words[at : at + 50]) for at in range(len(words) - 49)] for words in documents]
+    for doc_id, own in enumerate(runs):
+        for run in own:
+            owners[run].add(doc_id)
+
+    # The lines are too short for paragraphs, and are spaced differently from copy to copy.
+    texts = ["\n".join(chance.choice([" ", "  "]).join(line) for line in batched(words, 40)) for words in documents]
+    rows = by_id(remove_repeated_passages(corpus(texts)))
+    for doc_id, words in enumerate(documents):
+        gone = {at + n for at, run in enumerate(runs[doc_id]) if min(owners[run]) < doc_id for n in range(50)}
+        assert rows[doc_id].text.split() == [word for at, word in enumerate(words) if at not in gone]
+        assert rows[doc_id].repeated == any(len(owners[run]) > 1 for run in runs[doc_id])
+    assert 10 < sum(row.removed_chars > 0 for row in rows.values()) < 39
+
+
 def test_odd_rows(odd):
     rows = odd_rows(remove_repeated_passages(odd))
     assert {doc_id: row.text for doc_id, row in rows.items()} == ODD_TEXTS | {1: "", 7: ""}
