@@ -52,7 +52,8 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
     cut = F.expr("if(doc_id != keeper, struct(start + before AS start, start + length - after AS end), NULL)")
     repeated = matches(passages, _repeats(texts, passages, rule), "digest")
     cuts = repeated.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
-    rows = attach_to_few(texts, cuts.select(*_TEXT, _merged(F.col("cuts")).alias("removed")), _TEXT)
+    removed = F.arrow_udf(_merged, "array<struct<start:int,end:int>>")("cuts")
+    rows = attach_to_few(texts, cuts.select(*_TEXT, removed.alias("removed")), _TEXT)
     remaining = F.coalesce(_without(F.col("text"), F.col("removed")), "text")
     return rows.select("*", remaining.alias("remaining")).select(
         "doc_id",
@@ -87,20 +88,18 @@ def _extent(first: str = "first", last: str = "last") -> list[Column]:
 def _with_their_text(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """`digest, floating, buckets, copies, first, last, paragraph` of each distinct passage among the entries."""
     distinct = entries.groupBy("digest", "floating").agg(
-        F.min(F.struct(*_TEXT, "start", "length")).alias("place"),
+        F.min(F.struct(*_TEXT, "start", F.expr("start + length").alias("end"))).alias("place"),
         F.collect_set("bucket").alias("buckets"),
         F.count("*").alias("entries"),
         F.max("doc_id").alias("last"),
     )
+    passage = F.struct("digest", "floating", "buckets", "entries", "last", "place.start", "place.end")
+    by_text = distinct.groupBy("place.doc_id", "place.version").agg(F.collect_list(passage).alias("passage"))
+    contents = _slices(F.col("text"), F.col("passage.start"), F.col("passage.end")).alias("paragraph")
+    found = matches(texts, by_text, _TEXT).select("doc_id", F.inline_outer(F.arrays_zip("passage", contents)))
     return checkpoint(
-        matches(texts, distinct.select("*", "place.*").drop("place"), _TEXT).select(
-            "digest",
-            "floating",
-            "buckets",
-            (F.col("entries") / F.size("buckets")).alias("copies"),
-            F.col("doc_id").alias("first"),
-            "last",
-            F.col("text").cast("binary").substr(F.col("start") + 1, F.col("length")).alias("paragraph"),
+        found.select("doc_id", "passage.*", "paragraph").selectExpr(
+            "digest", "floating", "buckets", "entries / size(buckets) AS copies", "doc_id AS first", "last", "paragraph"
         )
     )
 
@@ -191,21 +190,28 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Itera
                 yield links
 
 
-def _merged(spans: Column) -> Column:
-    """Spans in order of their start, with those that overlap or are one byte apart made one."""
+def _merged(lists: pa.Array) -> pa.Array:
+    """Each list of spans in order of their start, with those that overlap or are one byte apart made one."""
+    spans, owners = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths())
+    starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+    # Each list is moved beyond the one before it, so that one running maximum serves them all.
+    shift = owners << 32
+    reach = np.maximum.accumulate(ends + shift)
+    firsts = np.flatnonzero(starts + shift > np.append(-1, reach + 1)[:-1])
+    merged = pa.StructArray.from_arrays([starts[firsts], np.maximum.reduceat(ends, firsts)], ["start", "end"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners[firsts], np.arange(len(lists) + 1)).astype(np.int32), merged)
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        end = F.greatest(last.end, span.end)
-        widened = F.array_append(F.slice(merged, 1, F.size(merged) - 1), last.withField("end", end))
-        return F.when(span.start <= last.end + 1, widened).otherwise(F.array_append(merged, span))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), add)
+def _slices(text: Column, starts: Column, ends: Column) -> Column:
+    """The text's bytes from each start to its end. Bound to a lambda, they are copied once and not for each slice."""
+
+    def sliced(content: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start))
+
+    return F.transform(F.array(text.cast("binary")), sliced)[0]
 
 
 def _without(text: Column, spans: Column) -> Column:
     """The text with the spans cut out; null if the spans are."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(text))
-    content = text.cast("binary")
-    kept = F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start).cast("string"))
-    return F.array_join(kept, "")
+    return F.array_join(_slices(text, starts, ends).cast("array<string>"), "")

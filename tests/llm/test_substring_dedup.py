@@ -82,6 +82,14 @@ def test_exactly_the_words_in_runs_of_an_earlier_document_go(corpus):
     assert 10 < sum(row.removed_chars > 0 for row in rows.values()) < 39
 
 
+def test_only_the_edits_remain_of_a_very_long_near_copy(corpus):
+    words = prose(0, 400_000)
+    edited = [f"edit{at}" if at % 80 == 0 else word for at, word in enumerate(words)]
+    texts = ["\n".join(map(" ".join, batched(version, 20))) for version in (words, edited)]
+    rows = by_id(remove_repeated_passages(corpus(texts)))
+    assert rows[0].text == texts[0] and rows[1].text.split() == edited[::80] and len(rows[1].removed) == 5000
+
+
 def test_odd_rows(odd):
     rows = odd_rows(remove_repeated_passages(odd))
     assert {doc_id: row.text for doc_id, row in rows.items()} == ODD_TEXTS | {1: "", 7: ""}
