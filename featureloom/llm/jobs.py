@@ -15,6 +15,7 @@ from featureloom.llm.language import identify_languages, train_language_network
 from featureloom.llm.language_model import score_texts
 from featureloom.llm.neighbours import ForestSettings, build_index, nearest_neighbours
 from featureloom.llm.packing import pack_pieces
+from featureloom.llm.personal_data import LIKELY, find_personal_data
 from featureloom.llm.quality import score_quality, train_quality_model
 from featureloom.llm.secrets import PATTERNS, find_secrets
 from featureloom.llm.simhash import simhash_components
@@ -26,6 +27,8 @@ from featureloom.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The kinds that are counted and reported whatever their context.
+COMMON_PERSONAL_DATA = ("email", "ip", "card", "phone")
 
 
 def held_out(n_folds: int, fold: int) -> Column:
@@ -59,19 +62,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of secrets by pattern, a digest of their spans, and all spans as `kind:start:end`."""
+    return _span_report(find_secrets(read_table(spark, data_dir, "documents")), F.col("secrets"), tuple(PATTERNS))
 
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
-
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
-        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-    )
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of the four common kinds of personal data, a digest of those, and all likely spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"), min_score=0.0)
+    reported = F.filter("spans", lambda span: span.kind.isin(*COMMON_PERSONAL_DATA) | (span.score >= LIKELY))
+    return _span_report(found, reported, COMMON_PERSONAL_DATA)
 
 
 def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -112,6 +110,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", unseen, *scores.columns[1:])
 
 
+def _span_report(found: DataFrame, spans: Column, counted: tuple[str, ...]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+
+    def listed(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in counted),
+        F.sha2(listed(of_kinds(*counted)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
 def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
 
