@@ -166,7 +166,7 @@ class SeriesFunction(_DailyFunction):
 
 def on_arrays(function: Callable[..., float]) -> Callable[..., Column]:
     """Turn a NumPy function of one frame into a function for `FrameFunction`. Frames travel in Arrow batches."""
-    _send_library_with_tasks()
+    send_library_with_tasks()
 
     def on_column(frames: Column, **arguments: Any) -> Column:
         def on_batch(some: pd.Series) -> pd.Series:
@@ -187,7 +187,7 @@ def apply_per_series(
     """
     if daily.schema[date].dataType != DateType():
         raise TypeError(f"{date} must be a DATE, so that the calendar bounds the length of a series")
-    _send_library_with_tasks()
+    send_library_with_tasks()
     daily = daily.drop(name)
 
     def on_whole_series(rows: pa.Table) -> list[pa.RecordBatch]:
@@ -218,6 +218,6 @@ def _over_all_tasks(daily: DataFrame, series: str) -> DataFrame:
     return daily.repartition(shuffle_partitions(daily.sparkSession), col(series))
 
 
-def _send_library_with_tasks() -> None:
+def send_library_with_tasks() -> None:
     """Serialise the library's own functions by value, so that executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])

@@ -98,18 +98,35 @@ def add_features(data: DataFrame, features: Sequence[Feature], to: DataFrame | N
     """Calculate features of `data` side by side, without a registry. None may read another's output.
 
     They are added to `data`, or `to` other rows that have their grain columns, such as rows to score.
+    Neighbours in the list that are of one family share their pass and their join.
     """
 
-    def calculated(feature: Feature) -> Lookup:
-        table = feature.calculate(data.select(cols(feature.inputs))).select(cols((*feature.grain, feature.name)))
-        return Lookup.of(table, feature.grain, feature.row_level)
+    def calculated(family: list[Feature]) -> Lookup:
+        first, inputs = family[0], distinct_names(*(name for feature in family for name in feature.inputs))
+        table = first.calculate_together(data.select(cols(inputs)), family)
+        kept = (*first.grain, *(feature.name for feature in family))
+        return Lookup.of(table.select(cols(kept)), first.grain, first.row_level)
 
     rows = data if to is None else to
-    for lookup in concurrently(data.sparkSession, [partial(calculated, feature) for feature in features]):
+    for lookup in concurrently(data.sparkSession, [partial(calculated, family) for family in _families(features)]):
         rows = lookup.attach(rows)
     return rows
 
 
+def _families(features: Sequence[Feature]) -> list[list[Feature]]:
+    def go_together(one: Feature, other: Feature) -> bool:
+        related = type(one) is type(other) and one.family is not None and one.family == other.family
+        return related and one.name != other.name
+
+    families: list[list[Feature]] = []
+    for feature in features:
+        if families and all(go_together(feature, other) for other in families[-1]):
+            families[-1].append(feature)
+        else:
+            families.append([feature])
+    return families
+
+
 class SharedPassFeature(Feature):
     """A feature that shares its scan and shuffle with all others of its class and grain."""
 
@@ -127,14 +144,14 @@ class SharedPassFeature(Feature):
 
 
 @dataclass(frozen=True)
-class _BuiltIn(SharedPassFeature):
+class BuiltInFeature(SharedPassFeature):
     """`output` replaces the usual column name, so that features which would share it can stand side by side."""
 
     output: str | None = field(default=None, kw_only=True, metadata=_ONLY_A_NAME)
 
 
 @dataclass(frozen=True)
-class RollingAverage(_BuiltIn):
+class RollingAverage(BuiltInFeature):
     """The mean of a column over each row and the `window - 1` rows before it.
 
     Frames follow `order_by` through the whole table, or through each group of `partition_by`.
@@ -189,7 +206,7 @@ class RollingAverage(_BuiltIn):
 
 
 @dataclass(frozen=True)
-class GroupAverage(_BuiltIn):
+class GroupAverage(BuiltInFeature):
     """The mean of a column over all rows of a group, skipping null and NaN. Null is no group."""
 
     group_by: str
@@ -217,7 +234,7 @@ class GroupAverage(_BuiltIn):
 
 
 @dataclass(frozen=True)
-class DailyTrend(_BuiltIn):
+class DailyTrend(BuiltInFeature):
     """The least-squares slope of a group's daily means over its last `window` dates that occur.
 
     Gaps between dates collapse. The slope is null on a group's first date and wherever the frame

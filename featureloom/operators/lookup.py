@@ -62,34 +62,42 @@ class Lookup:
         stored, measured = checkpoint_measuring(table, size=size_in_memory(table))
         return cls(stored, names(keys), measured["size"], row_level)
 
-    def attach(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame, keys_like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """Add the table's other columns to `rows`, replacing any of the same name.
 
         `keys_like` is a cheaper table with the same keys as `rows`, in which to look for hot ones.
+        `where` is what a pair of rows must meet besides having the same key.
         """
         spark = rows.sparkSession
         rows = rows.drop(*(name for name in self.table.columns if name not in self.keys))
         if self.size_bytes <= broadcast_limit(spark):
-            return left_join(rows, self.table, self.keys, "broadcast")
+            return left_join(rows, self.table, self.keys, "broadcast", where=where)
 
         n_tasks = self.n_buckets or tasks_for(spark, self.size_bytes, HASH_TABLE_BYTES_PER_TASK)
         strategy = "shuffle_hash" if self.size_bytes <= n_tasks * HASH_TABLE_BYTES_PER_TASK else "merge"
         if self.row_level:
-            return left_join(rows, self.table, self.keys, strategy, None if self.n_buckets else n_tasks)
+            return left_join(rows, self.table, self.keys, strategy, None if self.n_buckets else n_tasks, where)
 
         hot = _hot_keys(rows if keys_like is None else keys_like, self.keys, n_tasks)
         salted = _choose_lane(left_join(rows, hot, self.keys, "broadcast"), self.keys, n_tasks)
         copies = _copy_to_lanes(left_join(self.table, hot, self.keys, "broadcast"))
-        return left_join(salted, copies, (*self.keys, "_lane"), strategy, n_tasks).drop("_lane")
+        return left_join(salted, copies, (*self.keys, "_lane"), strategy, n_tasks, where).drop("_lane")
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Names, strategy: str, n_tasks: int | None = None) -> DataFrame:
+def left_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Names,
+    strategy: str,
+    n_tasks: int | None = None,
+    where: Column | None = None,
+) -> DataFrame:
     """A left equi-join by the hinted strategy that leaves the columns of `rows` in their order.
 
-    `n_tasks` raises the partitions of the join's shuffle above the session's.
+    `n_tasks` raises the partitions of the join's shuffle above the session's. `where` narrows what matches.
     """
     aliases = {key: f"_key_{position}" for position, key in enumerate(names(keys))}
-    matches = [col(key) == col(alias) for key, alias in aliases.items()]
+    matches = [col(key) == col(alias) for key, alias in aliases.items()] + ([] if where is None else [where])
     table = table.withColumnsRenamed(aliases)
     if n_tasks and n_tasks > shuffle_partitions(rows.sparkSession):
         table = table.repartition(n_tasks, *aliases.values())
@@ -101,6 +109,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:
     return Lookup.of(table, keys).attach(rows)
 
 
+def rows_with_keys(rows: DataFrame, table: DataFrame, keys: Names) -> DataFrame:
+    """The rows whose key occurs in the table: a semi-join by the same strategies."""
+    wanted = table.select(*cols(keys), F.lit(True).alias("_wanted")).distinct()
+    return lookup_join(rows, wanted, keys).where("_wanted").drop("_wanted")
+
+
 def _hot_keys(rows: DataFrame, keys: tuple[str, ...], n_tasks: int) -> DataFrame:
     """The keys with over half a task's share of a sample, of which there are fewer than `2 * n_tasks`.
 

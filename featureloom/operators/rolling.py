@@ -64,7 +64,7 @@ def with_rolling_means(
     sums = {name: (_whole_sum if f.value in whole else _float_sum)(f, blocks) for name, f in frames.items()}
     means = {name: F.when(grouped, F.expr(sums[name]) / frame.window) for name, frame in frames.items()}
 
-    averaged = prepared.withColumns({**means, "_unplaced": grouped & _has_no_place(blocks)})
+    averaged = prepared.withColumns({**means, "_unplaced": grouped & has_no_place(blocks)})
     fault = fail_at("the order is null or not unique at", partition_by + order_by)
     checked = averaged.where(F.when(F.col("_unplaced"), fault).otherwise(True))
     return blocks.without_copies(checked).select(cols(dict.fromkeys([*rows.columns, *frames])))
@@ -105,7 +105,8 @@ def _blocks_with_strays_apart(rows: DataFrame, partition_by: tuple, order_by: tu
     return in_blocks(rows.withColumn("_stray", scatter), (*partition_by, "_stray"), order_by, reach)
 
 
-def _has_no_place(blocks: Blocks) -> Column:
+def has_no_place(blocks: Blocks) -> Column:
+    """Whether a row's place in the order is null, or the same as that of the row before."""
     same_as_previous = (f"lag({name}) {blocks.over()} <=> {name}" for name in map(quote, blocks.order_by))
     return ~all_present(blocks.order_by) | F.expr(" AND ".join(same_as_previous))
 
