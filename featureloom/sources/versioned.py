@@ -18,7 +18,7 @@ _PART = "table_part"
 MAX_WRITES_PER_PART = 16
 
 
-def by_period(date: str, period: str) -> Column:
+def by_period(date: str | Column, period: str) -> Column:
     """A part for each `year`, `quarter`, `month` or `week` of a date or timestamp column."""
     return F.unix_date(F.trunc(date, period))
 
@@ -48,6 +48,16 @@ class VersionedTable:
         """The number of updates so far."""
         return self._state["version"]
 
+    @property
+    def batch_id(self) -> int:
+        """The last streaming batch that was applied, or -1."""
+        return self._state["batch_id"]
+
+    @property
+    def parts(self) -> list[str]:
+        """The parts that hold rows."""
+        return list(self._state["parts"])
+
     @property
     def paths(self) -> list[str]:
         """The folders of this version. Others below `data` may be removed once nobody reads older versions."""

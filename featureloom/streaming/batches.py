@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from featureloom.functions.columns import Names, cols, names, total
@@ -48,13 +48,15 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def replay(
     rows: DataFrame,
-    arrival: str,
+    arrival: str | Column,
     start: Callable[[DataFrame], DataStreamWriter],
     folder: str,
     n_deliveries: int = 3,
 ) -> None:
     """Feed a table to a streaming query in successive, equally long ranges of its `arrival` time.
 
+    In place of that column's name, `arrival` may be an integer expression that numbers each row's delivery.
+
     Deliveries are put into an inbox under `folder` one at a time. For each, the query is built anew
     by `start`, resumes from its checkpoint and stops again, as it would under a scheduler. Called again
     on the same folder, a replay that was stopped finishes the deliveries that are left.
@@ -77,11 +79,12 @@ def replay(
         process_inbox()
 
 
-def _split_by_arrival(rows: DataFrame, arrival: str, folder: str, n_deliveries: int) -> str:
+def _split_by_arrival(rows: DataFrame, arrival: str | Column, folder: str, n_deliveries: int) -> str:
     """The folder of the complete split, which is made unless an earlier call did."""
     if marker := filesystem.last_match(rows.sparkSession, f"{folder}/*/{COMPLETE_MARKER}"):
         return marker.removesuffix(f"/{COMPLETE_MARKER}")
     outbox = f"{folder}/{uuid.uuid4().hex}"
-    writer = rows.withColumn(_DELIVERY, period_number(rows, arrival, n_deliveries)).write.partitionBy(_DELIVERY)
+    delivery = period_number(rows, arrival, n_deliveries) if isinstance(arrival, str) else arrival
+    writer = rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
     writer.options(**WRITE_OPTIONS).parquet(outbox)
     return outbox
