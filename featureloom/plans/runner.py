@@ -188,11 +188,11 @@ def _without_shuffle(
     """
     if saved.keys == (buckets.column,) or saved.size_bytes <= broadcast_limit(registry.spark):
         return saved
-    identifier = json.dumps({"copy_of": entry.filename, "in_buckets": asdict(buckets)})
-    if not (copy := registry.find([identifier]).get(identifier)):
+    layouts, identifier = registry.layouts, json.dumps({"copy_of": entry.filename, "in_buckets": asdict(buckets)})
+    if not (copy := layouts.find([identifier]).get(identifier)):
         by_row = saved.attach(rows.select(cols(distinct_names(buckets.column, *saved.keys))))
-        copy = registry.save(identifier, by_row.drop(*set(saved.keys) - {buckets.column}), buckets)
-    return _opened(registry, copy, (buckets.column,), row_level=True)
+        copy = layouts.save(identifier, by_row.drop(*set(saved.keys) - {buckets.column}), buckets)
+    return _opened(layouts, copy, (buckets.column,), row_level=True)
 
 
 def _attach(data: DataFrame, steps: Sequence[Step]) -> DataFrame:

@@ -53,10 +53,16 @@ class FeatureRegistry:
 
     def __init__(self, spark: SparkSession, folder: str, feature_folder: str | None = None) -> None:
         self.spark = spark
+        self.folder = folder
         self.log = SaveLog(spark, f"{folder}/log")
         self.digest_folder = f"{folder}/digests"
         self.feature_folder = feature_folder or f"{folder}/features"
 
+    @property
+    def layouts(self) -> FeatureRegistry:
+        """Where saved tables are kept once more in a form that joins faster. They are no entries of this registry."""
+        return FeatureRegistry(self.spark, f"{self.folder}/layouts", f"{self.feature_folder}/_layouts/features")
+
     def saves(self) -> DataFrame:
         """The whole log."""
         return self.log.read()
