@@ -1,6 +1,7 @@
 """Build time-series features on Spark, save them under the identity of their inputs, and reuse them."""
 
 from featureloom.operators.custom import FrameFunction, SeriesFunction, TableFunction, UserFunction, on_arrays
+from featureloom.operators.expanding import ExpandingAverage
 from featureloom.operators.features import (
     DailyTrend,
     Feature,
@@ -11,7 +12,11 @@ from featureloom.operators.features import (
 )
 from featureloom.operators.fingerprints import fingerprint, profile
 from featureloom.operators.history import History
+from featureloom.operators.intervals import interval_join
 from featureloom.operators.lagged import GroupAverageToDate, Previous
+from featureloom.operators.sampling import weighted_sample
+from featureloom.operators.sessions import Sessions
+from featureloom.operators.time_spans import TimeSpanAverage
 from featureloom.plans.identity import identify
 from featureloom.plans.prepare import prepare_sales, prepared_table
 from featureloom.plans.preview import preview_run
@@ -26,6 +31,7 @@ from featureloom.sources.workspace import stage, store
 __all__ = [
     "CsvSources",
     "DailyTrend",
+    "ExpandingAverage",
     "Feature",
     "FeatureRegistry",
     "FeatureRun",
@@ -37,15 +43,18 @@ __all__ = [
     "Previous",
     "RollingAverage",
     "SeriesFunction",
+    "Sessions",
     "SharedPassFeature",
     "StoredTable",
     "TableFunction",
+    "TimeSpanAverage",
     "UnreadableFeatureError",
     "UserFunction",
     "add_features",
     "build_session",
     "fingerprint",
     "identify",
+    "interval_join",
     "on_arrays",
     "prepare_sales",
     "prepared_table",
@@ -55,4 +64,5 @@ __all__ = [
     "run_retail_features",
     "stage",
     "store",
+    "weighted_sample",
 ]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import once, snap_to_zero
+from featureloom.functions.times import Duration
 from featureloom.jobs import inputs
 from featureloom.operators.custom import FrameFunction, apply_per_series
+from featureloom.operators.expanding import ExpandingAverage
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage, add_features
 from featureloom.operators.history import ID_COLUMNS, LINE, level_means, mean_line_per_series
 from featureloom.operators.line_frames import with_line_means, with_line_trend
 from featureloom.operators.lookup import lookup_join
-from featureloom.operators.reports import REPORT, SALES_ORDER, current_figures, each_report_once
+from featureloom.operators.reports import ARRIVAL_ORDER, REPORT, SALES_ORDER, current_figures, each_report_once
+from featureloom.operators.spells import PRICED, SPELL_END, SPELL_START, promotion_lifts, with_price_spells
+from featureloom.operators.time_spans import TimeSpanAverage
 from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable
 from featureloom.sources.workspace import stage
@@ -38,6 +44,45 @@ def rolling_average_by_store(spark: SparkSession, data_dir: str, window: int = 1
     return averaged.select(REPORT, "store_id", snap_to_zero(feature.name).alias(feature.name))
 
 
+def time_span_averages(
+    spark: SparkSession, data_dir: str, by_date: Duration = "28d", by_arrival: Duration = "24h"
+) -> DataFrame:
+    """Add a store's mean sales over its last calendar days, and over the reports that arrived in its last hours."""
+    reports = inputs.reports(spark, data_dir, "store_id", "date", "received_at", "sales").rows
+    features, shown = [], []
+    for time, span in (("date", by_date), ("received_at", by_arrival)):
+        count, mean = (TimeSpanAverage("sales", time, span, "store_id", statistic) for statistic in ("count", "avg"))
+        features += [count, mean]
+        shown += [F.coalesce(count.name, F.lit(0)).alias(f"n_values_{count.span}"), mean.name]
+    return add_features(reports, features).select(REPORT, "store_id", "date", *shown)
+
+
+def expanding_and_decayed_averages(
+    spark: SparkSession, data_dir: str, half_lives: Sequence[Duration] = ("1h", "7d")
+) -> DataFrame:
+    """Add the mean of all sales reported so far, both plain and with older reports fading by each half-life."""
+    features = [
+        ExpandingAverage("sales", ARRIVAL_ORDER, statistic="count", output="n_values"),
+        *(ExpandingAverage("sales", ARRIVAL_ORDER, half_life=half_life) for half_life in (None, *half_lives)),
+    ]
+    reports = each_report_once(inputs.deliveries(spark, data_dir), "received_at", "sales")
+    return ExpandingAverage.add_all(reports, features).drop("received_at", "sales")
+
+
+def price_spell_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each report the spell in which its series kept one price, the days since it began and the price before."""
+    reports = inputs.reports(spark, data_dir, *PRICED, "date").rows
+    matched = with_price_spells(reports, inputs.prices(spark, data_dir), inputs.calendar(spark, data_dir))
+    spell = ("first_week", SPELL_START, SPELL_END, "sell_price")
+    return matched.select(REPORT, "date", *spell, "days_at_price", "previous_price")
+
+
+def promotion_lift(spark: SparkSession, data_dir: str, days_before: int = 28) -> DataFrame:
+    """Compare a series' sales in each of its promotions with those of the ordinary days before."""
+    figures = current_figures(inputs.deliveries(spark, data_dir), "on_promo", "sales").drop(*ARRIVAL_ORDER)
+    return promotion_lifts(stage(figures, "figures"), days_before)
+
+
 def group_average_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each item's mean sales to every one of its delivered rows."""
     rows = inputs.deliveries(spark, data_dir).select(REPORT, "item_id", "sales")

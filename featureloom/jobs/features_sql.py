@@ -92,3 +92,66 @@ SELECT id, date, item_id, store_id,
 FROM {FIGURES} LEFT JOIN {trends(FIGURES, "store_id", "sales")} USING (store_id, date)
 QUALIFY date = max(date) OVER (PARTITION BY id)
 """
+
+MEANS_OVER_TIME_SPANS = f"""
+SELECT report_id, store_id, date,
+       count(counted) OVER by_date AS n_values_28d, avg(counted) OVER by_date AS rolling_avg_28d_sales,
+       count(counted) OVER by_arrival AS n_values_24h, avg(counted) OVER by_arrival AS rolling_avg_24h_sales
+FROM (SELECT *, if(store_id IS NULL, NULL, sales) AS counted FROM {REPORTS})
+WINDOW by_date AS (PARTITION BY store_id ORDER BY date RANGE INTERVAL 27 DAY PRECEDING),
+       by_arrival AS (PARTITION BY store_id ORDER BY epoch_us(received_at) RANGE 86399999999 PRECEDING)"""
+
+
+def _decayed_means(hours: int) -> str:
+    """Days are weighed against each other in pairs, and the reports of one day against its midnight."""
+    return f"""(
+  WITH weighed AS (
+    SELECT report_id, received_at, received_at::DATE AS day, sales,
+           pow(2, epoch_us(received_at - received_at::DATE) / 3600e6 / {hours}) AS weight
+    FROM {REPORTS} WHERE sales IS NOT NULL),
+  days AS (SELECT day, sum(weight) AS weight, sum(weight * sales) AS units FROM weighed GROUP BY day),
+  earlier AS (
+    SELECT a.day, sum(b.weight * pow(2, (b.day - a.day) * 24 / {hours})) AS old_weight,
+           sum(b.units * pow(2, (b.day - a.day) * 24 / {hours})) AS old_units
+    FROM days a JOIN days b ON b.day < a.day GROUP BY a.day)
+  SELECT report_id, (coalesce(old_units, 0) + sum(weight * sales) OVER today)
+                    / (coalesce(old_weight, 0) + sum(weight) OVER today) AS mean_{hours}
+  FROM weighed LEFT JOIN earlier USING (day) WINDOW today AS (PARTITION BY day ORDER BY received_at, report_id))"""
+
+
+EXPANDING_AND_DECAYED_MEANS = f"""
+SELECT report_id, count(sales) OVER so_far AS n_values, {snapped("avg(sales) OVER so_far")} AS expanding_avg_sales,
+       {snapped("last_value(mean_1 IGNORE NULLS) OVER so_far")} AS decayed_avg_1h_sales,
+       {snapped("last_value(mean_168 IGNORE NULLS) OVER so_far")} AS decayed_avg_7d_sales
+FROM {REPORTS} LEFT JOIN {_decayed_means(1)} USING (report_id) LEFT JOIN {_decayed_means(168)} USING (report_id)
+WINDOW so_far AS (ORDER BY received_at, report_id)"""
+
+REPORTS_IN_PRICE_SPELLS = f"""
+WITH weeks AS (
+  SELECT wm_yr_wk, min(date) AS first_day, max(date) AS last_day, row_number() OVER (ORDER BY wm_yr_wk) AS week_no
+  FROM retail_calendar GROUP BY wm_yr_wk),
+islands AS (
+  SELECT *, week_no - row_number() OVER (PARTITION BY store_id, item_id, sell_price ORDER BY week_no) AS island
+  FROM (SELECT DISTINCT * FROM sell_prices) JOIN weeks USING (wm_yr_wk) WHERE isfinite(sell_price) AND sell_price > 0),
+spells AS (
+  SELECT store_id, item_id, sell_price, min(wm_yr_wk) AS first_week, min(first_day) AS spell_start,
+         max(last_day) AS spell_end,
+         lag(sell_price) OVER (PARTITION BY store_id, item_id ORDER BY min(wm_yr_wk)) AS previous_price
+  FROM islands GROUP BY store_id, item_id, sell_price, island)
+SELECT report_id, date, first_week, spell_start, spell_end, sell_price, (date - spell_start)::INT AS days_at_price,
+       previous_price
+FROM {REPORTS} r
+LEFT JOIN spells s ON r.store_id = s.store_id AND r.item_id = s.item_id AND date BETWEEN spell_start AND spell_end"""
+
+PROMOTION_LIFTS = f"""
+WITH spells AS (
+  SELECT id, min(date) AS spell_start, max(date) AS spell_end
+  FROM (SELECT id, date, date - (row_number() OVER (PARTITION BY id ORDER BY date))::INT AS island
+        FROM {FIGURES} WHERE on_promo)
+  GROUP BY id, island)
+SELECT id, spell_start, spell_end,
+       count(sales) FILTER (date >= spell_start) AS n_during, avg(sales) FILTER (date >= spell_start) AS mean_during,
+       count(sales) FILTER (NOT on_promo) AS n_before, avg(sales) FILTER (NOT on_promo) AS mean_before,
+       if(mean_before > 0, mean_during / mean_before, NULL) AS lift
+FROM spells JOIN {FIGURES} USING (id) WHERE date BETWEEN spell_start - 28 AND spell_end
+GROUP BY id, spell_start, spell_end"""

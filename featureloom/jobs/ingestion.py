@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from featureloom.jobs import inputs
 from featureloom.operators import upsert
 from featureloom.operators.enrich import PRICE_KEY
-from featureloom.operators.history import last_line_per_series
+from featureloom.operators.history import CELLS, ID_COLUMNS, LINE, History, last_line_per_series
 from featureloom.operators.keys import last_per_key
 from featureloom.operators.reports import FIGURE_KEY, REPORT, current_figures
+from featureloom.operators.widening import merge_figures, to_wide
 from featureloom.sources.deliveries import OK, parse_prices, parse_sales
 from featureloom.sources.tables import read_table, write_table
 from featureloom.sources.versioned import VersionedTable, by_period
+from featureloom.sources.workspace import stage
 
 # The hundreds of a week code are its year. Years share this many parts, whatever codes are delivered.
 PRICE_PARTS = 32
@@ -37,7 +39,7 @@ def ingest_sales_csv(spark: SparkSession, data_dir: str, output: str | None = No
 
 def upsert_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, late and corrected reports into the long history, storing that history first if need be."""
-    table = VersionedTable(spark, inputs.output_folder(spark, output, "sales"), by_period("date", "year"))
+    table = VersionedTable(spark, inputs.output_folder(spark, output, "sales"), by_period("date", "month"))
     if not table.version:
         long = last_line_per_series(inputs.history(spark, data_dir).select("id")).to_long()
         upsert.load(table, long.select(*FIGURE_KEY, "sales", F.lit(None).cast("long").alias(REPORT)))
@@ -45,6 +47,17 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, output: str | None =
     return upsert.upsert(table, changes, FIGURE_KEY)
 
 
+def republish_wide_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the current figures into the history and publish it with one column per day again, as a later source."""
+    folder = inputs.output_folder(spark, output, "wide-history")
+    history, reports = inputs.history(spark, data_dir).select(*ID_COLUMNS), inputs.deliveries(spark, data_dir)
+    write_table(reports.where(F.col("date") < F.lit(history.first_day)), f"{folder}/before_first_day")
+    merged = merge_figures(history, stage(current_figures(reports, *ID_COLUMNS, "sales"), "figures"))
+    published = History.from_wide(write_table(to_wide(merged).drop(LINE), f"{folder}/sales_wide"))
+    cells = F.array_join(F.col(CELLS).cast("array<string>"), ",", null_replacement="")
+    return published.lines.select(*ID_COLUMNS, F.lit(len(published.days)).alias("n_days"), cells.alias("day_cells"))
+
+
 def upsert_weekly_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered price files into the weekly prices, the last valid line of each key winning."""
     folder = inputs.output_folder(spark, output, "prices")

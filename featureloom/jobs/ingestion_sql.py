@@ -65,3 +65,19 @@ SELECT store_id, item_id, wm_yr_wk, if(line_id IS NULL, stored.sell_price, chang
        CASE WHEN line_id IS NULL THEN 'kept' WHEN known THEN 'updated' ELSE 'inserted' END AS action
 FROM (SELECT *, true AS known FROM {PRICES}) stored FULL JOIN changes USING (store_id, item_id, wm_yr_wk)
 """
+
+REPUBLISHED_LINES = f"""
+WITH lines AS (
+  SELECT line_no, id, item_id, dept_id, cat_id, store_id, state_id FROM sales_wide
+  QUALIFY line_no = max(line_no) OVER (PARTITION BY id)),
+changes AS (SELECT *, date - DATE '2011-01-28' AS day FROM {FIGURES} WHERE date >= DATE '2011-01-29'),
+series AS (
+  SELECT * FROM lines UNION ALL
+  SELECT NULL, id, item_id, dept_id, cat_id, store_id, state_id FROM changes ANTI JOIN lines USING (id)
+  QUALIFY day = max(day) OVER (PARTITION BY id)),
+days AS (SELECT unnest(generate_series(1, greatest(max(day), 1913))) AS day FROM changes)
+SELECT s.id, s.item_id, s.dept_id, s.cat_id, s.store_id, s.state_id, count(*)::INT AS n_days,
+       string_agg(coalesce(if(c.id IS NULL, h.sales, c.sales)::VARCHAR, ''), ',' ORDER BY d.day) AS day_cells
+FROM series s CROSS JOIN days d
+LEFT JOIN {LONG} h ON h.line_no = s.line_no AND h.day = d.day LEFT JOIN changes c ON c.id = s.id AND c.day = d.day
+GROUP BY ALL"""

@@ -7,12 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import inputs
-from featureloom.models import evaluation
+from featureloom.models import evaluation, hierarchy
 from featureloom.models.clusters import cluster_series
 from featureloom.models.demand import HORIZON, Demand
 from featureloom.models.effects import two_way_effects
 from featureloom.models.forecast import DEFAULT_SIGNALS, ForecastModel, forecast_errors, provide_signals
+from featureloom.models.point_in_time import mondays_with_reports, training_set
 from featureloom.models.search import search_signals
+from featureloom.operators.enrich import Enricher
+from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.reports import each_report_once
 from featureloom.registry.store import FeatureRegistry
 from featureloom.sources.tables import write_table
@@ -81,3 +84,30 @@ def feature_search(
     """Search windows and groupings step by step for better forecasts, loading every feature already tried."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
     return search_signals(Demand.of(*inputs.sources(spark, data_dir), last_training_day), registry)
+
+
+def point_in_time_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build weekly training rows from what had been reported by each Monday, with the next 28 days as target."""
+    reports = inputs.deliveries(spark, data_dir)
+    features = [
+        RollingAverage("sales", 28, order_by="date", partition_by="id"),
+        GroupAverage("item_id", "sales"),
+        DailyTrend("store_id", "date", "sales", 30),
+    ]
+    rows = training_set(reports, mondays_with_reports(reports), features, "sales", HORIZON)
+    return write_table(rows, f"{inputs.output_folder(spark, output, 'training')}/training_set")
+
+
+def forecast_accuracy_all_levels(
+    spark: SparkSession, data_dir: str, output: str | None = None, last_training_day: int = LAST_TRAINING_DAY
+) -> DataFrame:
+    """Score the last four weeks' mean as a 28-day forecast at all twelve levels, and save each level's error."""
+    folder, after = inputs.output_folder(spark, output, "accuracy"), last_training_day + HORIZON + 1
+    recent = inputs.history(spark, data_dir, range(after - 2 * HORIZON, after))
+    forecast = hierarchy.mean_forecast(recent, last_training_day)
+    enrich = Enricher(inputs.calendar(spark, data_dir), inputs.prices(spark, data_dir))
+    history = inputs.history(spark, data_dir, range(1, after))
+    scores = write_table(hierarchy.score_forecast(history, forecast, enrich, last_training_day), f"{folder}/groups")
+    levels = write_table(hierarchy.level_errors(scores), f"{folder}/levels")
+    log.info("revenue-weighted errors: %s", {row.level: row.weighted_error for row in levels.collect()})
+    return scores

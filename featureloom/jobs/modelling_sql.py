@@ -1,6 +1,6 @@
 """What the modelling jobs with an exact result return, in DuckDB SQL."""
 
-from featureloom.jobs.shared_sql import LONG, group_mean, rolling_mean, snapped
+from featureloom.jobs.shared_sql import FIGURES, LONG, PREPARED, group_mean, rolling_mean, snapped
 
 _ALONG_LINE = "PARTITION BY line_no ORDER BY date"
 
@@ -54,3 +54,58 @@ SELECT dept_id, count(*) AS n_examples, intercept, wa * 7 AS weight_w7, wb * 28
        sqrt(avg((y - intercept - wa * a - wb * b) ** 2)) AS rmse
 FROM examples JOIN fits USING (dept_id) GROUP BY ALL
 """
+
+POINT_IN_TIME_ROWS = f"""
+WITH origins AS (SELECT DISTINCT received_at::DATE AS origin FROM daily_sales WHERE isodow(received_at) = 1),
+known AS (
+  SELECT origin, id, item_id, store_id, date, sales FROM daily_sales JOIN origins ON greatest(date, received_at) < origin
+  QUALIFY row_number() OVER (PARTITION BY origin, id, date ORDER BY received_at DESC, report_id DESC) = 1),
+newest AS (
+  SELECT origin, id, item_id, store_id,
+         {rolling_mean("sales", 28, "PARTITION BY origin, id ORDER BY date")} AS rolling_avg_w28_sales,
+         if(item_id IS NULL, NULL, avg(sales) OVER (PARTITION BY origin, item_id)) AS group_avg_item_id_sales
+  FROM known QUALIFY date = max(date) OVER (PARTITION BY origin, id)),
+slopes AS (
+  SELECT origin, store_id, if(count(*) > 1 AND count(y) = count(*), {snapped("regr_slope(y, -age)")}, NULL) AS slope
+  FROM (SELECT origin, store_id, avg(sales) AS y,
+               row_number() OVER (PARTITION BY origin, store_id ORDER BY date DESC) AS age
+        FROM known GROUP BY origin, store_id, date)
+  WHERE age <= 30 GROUP BY origin, store_id),
+targets AS (
+  SELECT origin, id, count(sales) AS n, sum(sales)::BIGINT AS target_sales
+  FROM {FIGURES} JOIN origins ON date BETWEEN origin AND origin + 27 GROUP BY origin, id)
+SELECT newest.*, slope AS daily_rolling_w30_trend_grouped_store_id_date_sales, coalesce(n, 0)::INT AS n_target,
+       target_sales
+FROM newest LEFT JOIN slopes USING (origin, store_id) LEFT JOIN targets USING (origin, id)"""
+
+_HIERARCHY = ("state", "store", "cat", "dept", "item")
+_LEVELS = ("total", *_HIERARCHY, "state_cat", "state_dept", "store_cat", "store_dept", "state_item", "store_item")
+
+
+def _group_days(level: str) -> str:
+    named = [f"{part}_id" for part in _HIERARCHY if part in level.split("_")]
+    ids = ", ".join(f"{part}_id" if f"{part}_id" in named else f"NULL::VARCHAR AS {part}_id" for part in _HIERARCHY)
+    return f"""
+  SELECT '{level}' AS level, {ids}, day, sum(units) AS units, sum(forecast) AS forecast, sum(revenue) AS revenue
+  FROM cells WHERE {" AND ".join(["true", *(f"{name} IS NOT NULL" for name in named)])}
+  GROUP BY {", ".join([*named, "day"])}"""
+
+
+SCALED_ERRORS_BY_LEVEL = f"""
+WITH cells AS (
+  SELECT *, avg(units) FILTER (day BETWEEN 1858 AND 1885) OVER (PARTITION BY line_no) AS forecast,
+         if(day BETWEEN 1858 AND 1885 AND units > 0 AND isfinite(price) AND price > 0, units * price, 0) AS revenue
+  FROM (SELECT *, date - DATE '2011-01-28' AS day, coalesce(sales, 0)::DOUBLE AS units, sell_price_per_week AS price
+        FROM {PREPARED})),
+days AS (
+  SELECT *, if(day <= 1885 AND day > min(day) FILTER (units != 0) OVER along, units - lag(units) OVER along, NULL)
+            AS change
+  FROM ({" UNION ALL ".join(map(_group_days, _LEVELS))})
+  WINDOW along AS (PARTITION BY level, state_id, store_id, cat_id, dept_id, item_id ORDER BY day)),
+scores AS (
+  SELECT level, state_id, store_id, cat_id, dept_id, item_id, sum(revenue) AS revenue,
+         sqrt(avg(pow(units - forecast, 2)) FILTER (day > 1885) / nullif(avg(change * change), 0)) AS ratio
+  FROM days GROUP BY ALL)
+SELECT * EXCLUDE (revenue, ratio), {snapped("ratio")} AS scaled_error,
+       revenue / nullif(sum(revenue) OVER (PARTITION BY level), 0) AS weight
+FROM scores"""

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.jobs import inputs
 from featureloom.operators.enrich import HistoryEnricher
 from featureloom.operators.history import LINE, ROW_POSITION, FirstItems, RowPositions
+from featureloom.operators.lookup import rows_with_keys
 from featureloom.operators.quality import price_coverage, source_faults
+from featureloom.operators.reports import current_figures
+from featureloom.operators.sampling import weighted_sample
 from featureloom.plans.prepare import prepared_table
 from featureloom.session import concurrently
 from featureloom.sources.csv_files import export_csv
 from featureloom.sources.retail import SOURCE_TABLES, CsvSources, ParquetSources
-from featureloom.sources.tables import read_table
+from featureloom.sources.tables import read_table, write_table
 
 
 def prepare_sales_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,3 +60,16 @@ def first_items_subset(spark: SparkSession, data_dir: str, n_items: int = 3) ->
 def price_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per store and year how much of the prepared table found a calendar day and a price."""
     return price_coverage(HistoryEnricher(*inputs.sources(spark, data_dir)))
+
+
+def weighted_series_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 5, seed: int = 42
+) -> DataFrame:
+    """Draw series from every store in proportion to their revenue, and write their figures for experiments."""
+    folder, reports = inputs.output_folder(spark, output, "series-sample"), inputs.deliveries(spark, data_dir)
+    drawn = weighted_sample(current_figures(reports, "store_id", "revenue"), "id", "revenue", "store_id", size, seed)
+    drawn = write_table(drawn, f"{folder}/series")
+    # Whole rows are shuffled only for the drawn series. Their store counts only once corrections are applied.
+    figures = current_figures(rows_with_keys(reports, drawn, "id"), *reports.columns).select(reports.columns)
+    write_table(rows_with_keys(figures, drawn, ("store_id", "id")), f"{folder}/figures")
+    return drawn

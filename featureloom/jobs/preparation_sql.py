@@ -1,6 +1,6 @@
 """What the preparation jobs return, in DuckDB SQL."""
 
-from featureloom.jobs.shared_sql import LONG, PREPARED
+from featureloom.jobs.shared_sql import FIGURES, LONG, PREPARED
 
 _RANKED_ITEMS = """(
   SELECT line_no, id, item_id, store_id, dense_rank() OVER (ORDER BY first_line)::INT AS item_rank
@@ -55,3 +55,12 @@ SELECT store_id, year(date)::INT AS sales_year, count(*) AS n_rows, count(*) - c
 FROM (SELECT *, if(sales > 0 AND sell_price_per_week IS NULL, sales, NULL) AS unpriced FROM {PREPARED})
 WHERE store_id IS NOT NULL GROUP BY ALL
 """
+
+DRAWN_SERIES = f"""
+SELECT store_id, id, weight,
+       (row_number() OVER (PARTITION BY store_id ORDER BY -ln(chance) / weight, id))::INT AS draw_no,
+       count(*) OVER (PARTITION BY store_id) AS n_candidates
+FROM (SELECT store_id, id, sum(revenue) AS weight,
+             (('0x' || md5('42:' || id)[:13])::BIGINT + 0.5::DOUBLE) / pow(2, 52) AS chance
+      FROM {FIGURES} WHERE store_id IS NOT NULL AND isfinite(revenue) AND revenue > 0 GROUP BY store_id, id)
+QUALIFY draw_no <= 5"""

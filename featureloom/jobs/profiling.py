@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.jobs import inputs
-from featureloom.operators import fingerprints, sketches
-from featureloom.operators.history import CELLS
-from featureloom.operators.reports import changed_store_days
+from featureloom.operators import fingerprints, set_sketches, sketches
+from featureloom.operators.drift import drift
+from featureloom.operators.features import RollingAverage
+from featureloom.operators.history import CELLS, last_line_per_series
+from featureloom.operators.line_frames import with_line_means
+from featureloom.operators.reports import changed_store_days, current_figures
+from featureloom.sources.tables import write_table
 
 
 def fingerprint_prepared_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,3 +76,24 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = inputs.prices(spark, data_dir).distinct()
     quantiles = sketches.approx_quantiles(prices, "sell_price", "store_id", (1, 25, 50, 75, 99))
     return quantiles.withColumnRenamed("approx_value", "approx_price")
+
+
+def approx_assortment_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimate from stored sketches how many items each store and the chain kept, dropped and added between years."""
+    history = inputs.history(spark, data_dir)
+    path = f"{inputs.output_folder(spark, output, 'assortments')}/sketches"
+    stored = write_table(set_sketches.sketch_assortments(history), path)
+    years = sorted({history.date_of(day).year for day in history.days})
+    stores = set_sketches.overlaps(stored.where("store_id IS NOT NULL"), "year", years, "store_id")
+    chain = set_sketches.overlaps(stored, "year", years).withColumn("level", F.lit("chain"))
+    return stores.select(F.lit("store").alias("level"), "*").unionByName(chain, allowMissingColumns=True)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, window: int = 28) -> DataFrame:
+    """Measure per store and month how far sales and their rolling average have moved from those of the history."""
+    average = RollingAverage("sales", window, order_by="date", partition_by="id")
+    lines = last_line_per_series(inputs.history(spark, data_dir).select("id", "store_id"))
+    figures = average(current_figures(inputs.deliveries(spark, data_dir), "store_id", "sales"))
+    monthly = figures.withColumn("month_start", F.trunc("date", "month"))
+    baseline = with_line_means(lines, {average.name: window})
+    return drift(baseline, monthly, ("sales", average.name), "store_id", "month_start")

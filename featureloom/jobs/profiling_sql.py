@@ -1,6 +1,6 @@
 """What the exact profiling jobs return, in DuckDB SQL."""
 
-from featureloom.jobs.shared_sql import FIGURES, LONG, SNAPSHOT_FIGURES, not_nan, statistics
+from featureloom.jobs.shared_sql import FIGURES, LONG, SNAPSHOT_FIGURES, not_nan, rolling_mean, statistics
 
 
 def _value_counts(**texts: str) -> str:
@@ -58,3 +58,48 @@ SELECT coalesce(earlier.store_id, now.store_id) AS store_id, coalesce(earlier.da
             WHEN earlier.pairs IS NOT DISTINCT FROM now.pairs THEN 'same' ELSE 'changed' END AS status
 FROM earlier FULL JOIN now ON earlier.store_id IS NOT DISTINCT FROM now.store_id AND earlier.date = now.date
 """
+
+
+def _feature_values(rows: str) -> str:
+    return f"""(
+  UNPIVOT (SELECT store_id, date, sales::DOUBLE AS sales,
+                  {rolling_mean("sales::DOUBLE", 28, "PARTITION BY id ORDER BY date")} AS rolling_avg_w28_sales
+           FROM {rows})
+  ON sales, rolling_avg_w28_sales INTO NAME feature_name VALUE value)"""
+
+
+_LAST_LINES = f"(SELECT * FROM {LONG} QUALIFY line_no = max(line_no) OVER (PARTITION BY id))"
+
+MONTHLY_DRIFT = f"""
+WITH past AS (SELECT store_id, feature_name, value, count(*) AS n FROM {_feature_values(_LAST_LINES)} GROUP BY ALL),
+recent AS (
+  SELECT store_id, date_trunc('month', date)::DATE AS month_start, feature_name, value, count(*) AS n
+  FROM {_feature_values(FIGURES)} WHERE store_id IS NOT NULL GROUP BY ALL),
+counts AS (
+  SELECT store_id, month_start, feature_name, value, 0 AS before, n AS now FROM recent UNION ALL
+  SELECT store_id, month_start, feature_name, value, n, 0
+  FROM past JOIN (SELECT DISTINCT store_id, month_start, feature_name FROM recent) USING (store_id, feature_name)),
+gaps AS (
+  SELECT *, abs(sum(before) OVER up_to / nullif(sum(before) OVER whole, 0) - sum(now) OVER up_to / sum(now) OVER whole)
+            AS gap
+  FROM counts WINDOW whole AS (PARTITION BY store_id, month_start, feature_name), up_to AS (whole ORDER BY value))
+SELECT store_id, month_start, feature_name, sum(before)::BIGINT AS n_history, sum(now)::BIGINT AS n_current,
+       max(gap) AS distance
+FROM gaps GROUP BY ALL"""
+
+# The true counts, which the sketches give too as long as they hold every item.
+EXACT_ASSORTMENT_OVERLAP = f"""
+WITH sold AS (SELECT DISTINCT store_id, item_id, year(date) AS year FROM {LONG} WHERE sales > 0),
+units AS (
+  SELECT DISTINCT 'store' AS level, store_id FROM sales_wide WHERE store_id IS NOT NULL UNION ALL SELECT 'chain', NULL),
+sizes AS (
+  SELECT level, u.store_id, earlier_year::INT AS earlier_year, later_year::INT AS later_year,
+         count(DISTINCT item_id) AS either, count(DISTINCT item_id) FILTER (year = earlier_year) AS earlier,
+         count(DISTINCT item_id) FILTER (year = later_year) AS later
+  FROM units u CROSS JOIN range(2011, 2017) a(earlier_year) JOIN range(2011, 2017) b(later_year)
+       ON earlier_year < later_year
+  LEFT JOIN sold s ON (level = 'chain' OR s.store_id = u.store_id) AND year IN (earlier_year, later_year)
+  GROUP BY 1, 2, 3, 4)
+SELECT level, store_id, earlier_year, later_year, either AS approx_either, earlier + later - either AS approx_kept,
+       either - later AS approx_dropped, either - earlier AS approx_added
+FROM sizes"""

@@ -37,6 +37,7 @@ from featureloom.plans.refresh import PublishedSales
 from featureloom.plans.retail import RETAIL_FEATURES, run_retail_features
 from featureloom.plans.run_times import write_run_log
 from featureloom.plans.runner import run_features
+from featureloom.registry.cleanup import cleanup_plan
 from featureloom.registry.store import LOADED, FeatureRegistry
 from featureloom.session import concurrently
 from featureloom.sources.retail import ParquetSources
@@ -153,6 +154,21 @@ def features_forced_refresh(spark: SparkSession, data_dir: str, output: str | No
     return reduce(DataFrame.unionByName, results)
 
 
+def registry_cleanup_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save three features and refresh some, then compact the registry and list which copies can be deleted."""
+    registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
+    features = [GroupAverage(group, "sales") for group in ("item_id", "store_id", "dept_id")]
+    reports = inputs.reports(spark, data_dir, *(name for feature in features for name in feature.inputs))
+    saves = [
+        (registry.path_of(step.entry), step.feature.name, run_no, step.values.count())
+        for run_no, forced in enumerate((features, features[:2], features[:1]), start=1)
+        for step in run_features(reports, forced, registry, REPORT, force=True).steps
+    ]
+    registry.log.compact()
+    described = small_table(spark, saves, "path string, feature_name string, saved_by_run int, n_groups bigint")
+    return described.join(cleanup_plan(registry, min_age="0s"), "path").drop("path", "size_bytes")
+
+
 def features_recompute_changed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run two features before and after corrections; only one whose inputs changed is calculated again."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))

@@ -192,3 +192,12 @@ SELECT run_no, id, if(run_no = 4, max(product), sum(product)) AS weighted_sales,
 FROM (SELECT *, sales::DOUBLE * if(k % 2000 = 10, tenth, 1) AS product FROM aged, runs)
 GROUP BY run_no, id, method
 """
+
+COPIES_AFTER_REFRESHES = """
+SELECT feature_name, run::INT AS saved_by_run, n_groups, if(run = n_saves, 'current', 'superseded') AS status,
+       run < n_saves AS removable
+FROM (SELECT 'group_avg_item_id_sales' AS feature_name, 3 AS n_saves, count(DISTINCT item_id) AS n_groups
+      FROM daily_sales
+      UNION ALL SELECT 'group_avg_store_id_sales', 2, count(DISTINCT store_id) FROM daily_sales
+      UNION ALL SELECT 'group_avg_dept_id_sales', 1, count(DISTINCT dept_id) FROM daily_sales)
+JOIN range(1, 4) runs(run) ON run <= n_saves"""

@@ -1,25 +1,31 @@
 """Streaming queries run over stored tables.
 
-Each job replays its input in order of arrival, stopping and restarting the query between
-deliveries, and returns the table that the query has maintained. A job that was stopped resumes
+Each job replays its input in deliveries, stopping and restarting the query between
+them, and returns the table that the query has maintained. A job that was stopped resumes
 when it is called again with the same `output`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featureloom.functions.columns import distinct_names
+from featureloom.functions.times import Duration
 from featureloom.jobs import inputs
 from featureloom.operators.enrich import Enricher
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY, REPORT
+from featureloom.operators.sessions import Sessions
 from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable
 from featureloom.streaming import features, requests, sales
 from featureloom.streaming.batches import replay
 from featureloom.streaming.latest import figure_table, trend_table
+from featureloom.streaming.sessions import keep_sessions, read_sessions
+from featureloom.streaming.silences import Silences
+from featureloom.streaming.windows import SlidingMean
 
 ARRIVAL = "received_at"
 
@@ -123,3 +129,45 @@ def stream_registry_hits(spark: SparkSession, data_dir: str, output: str | None
     replay(saves, "creation_timestamp", register, f"{folder}/saves", n_deliveries=1)
     replay(read_table(spark, data_dir, "feature_requests"), "requested_at", start, folder)
     return VersionedTable(spark, f"{folder}/counts").read()
+
+
+def stream_sliding_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each store's mean sales in seven-day windows that close three days after their end, month by month."""
+    folder = inputs.output_folder(spark, output, "stream-windows")
+    windows = SlidingMean("store_id", "date", "sales", length="7d", slide="1d", lateness="3d")
+
+    def start(reports: DataFrame) -> DataStreamWriter:
+        return windows.keep(reports, f"{folder}/windows")
+
+    month = F.year(ARRIVAL) * 12 + F.month(ARRIVAL)
+    replay(_reports(spark, data_dir, "store_id", "date", "sales"), month, start, folder)
+    return windows.read(spark, f"{folder}/windows")
+
+
+def stream_silent_series(
+    spark: SparkSession, data_dir: str, output: str | None = None, patience: Duration = "72h"
+) -> DataFrame:
+    """Flag series that stop reporting while the stream runs, and note when they resume."""
+    folder = inputs.output_folder(spark, output, "stream-silences")
+    silences = Silences("id", ARRIVAL, patience)
+
+    def start(reports: DataFrame) -> DataStreamWriter:
+        return silences.keep(reports, f"{folder}/silences")
+
+    replay(_reports(spark, data_dir, "id"), ARRIVAL, start, folder)
+    return silences.read(spark, f"{folder}/silences")
+
+
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap: Duration = "30min", n_deliveries: int = 3
+) -> DataFrame:
+    """Keep each user's sessions while events come in no order of time, so that late ones extend and join sessions."""
+    folder = inputs.output_folder(spark, output, "stream-sessions")
+    sessions = Sessions("user_id", "ts", "value", gap)
+
+    def start(events: DataFrame) -> DataStreamWriter:
+        return keep_sessions(events, sessions, f"{folder}/sessions", f"{folder}/set_aside")
+
+    events = read_table(spark, data_dir, "events").select("event_id", "user_id", "ts", "value")
+    replay(events, F.pmod(F.xxhash64("event_id"), F.lit(n_deliveries)), start, folder)
+    return read_sessions(spark, f"{folder}/sessions", sessions)

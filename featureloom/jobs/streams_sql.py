@@ -44,3 +44,30 @@ FROM (SELECT *, force_calculation IS TRUE AS forced, identifier IN (SELECT ident
       FROM feature_requests)
 GROUP BY ALL
 """
+
+SLIDING_WINDOW_MEANS = """
+WITH counted AS (SELECT *, date_trunc('month', received_at) AS batch FROM daily_sales WHERE store_id IS NOT NULL),
+batches AS (
+  SELECT batch, max(max(date)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM counted GROUP BY batch),
+placed AS (
+  SELECT store_id, sales, date - back::INT AS window_start, coalesce(latest - (window_start + 6) > 3, false) AS late
+  FROM counted JOIN batches USING (batch) CROSS JOIN range(7) t(back))
+SELECT store_id, window_start, count(*) FILTER (NOT late) AS n_on_time, count(*) FILTER (late) AS n_late,
+       avg(sales) FILTER (NOT late) AS mean_sales
+FROM placed GROUP BY ALL"""
+
+SILENCES = """
+SELECT *, if(resumed_at IS NULL, 'silent', 'resumed') AS status
+FROM (SELECT id, received_at AS silent_since, lead(received_at) OVER (PARTITION BY id ORDER BY received_at) AS resumed_at
+      FROM (SELECT DISTINCT id, received_at FROM daily_sales))
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM daily_sales)) > silent_since + INTERVAL 72 HOUR"""
+
+USER_SESSIONS = """
+WITH marked AS (
+  SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true) AS begins
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events,
+       avg(value) FILTER (isfinite(value)) AS mean_value
+FROM (SELECT *, count_if(begins) OVER (PARTITION BY user_id ORDER BY ts) AS session_no FROM marked)
+GROUP BY user_id, session_no"""
