@@ -3,80 +3,101 @@
 A spaced seed hashes the words at the `1`s of a mask and ignores those at its `0`s. Wherever a document and a
 benchmark item share a seed, the words around it are compared one by one. It is all Spark SQL, and the corpus
 is read once: a Bloom filter of bounded size stops nearly every seed that has no partner before the join.
+
+A seed that many items share, such as a stock phrase, is not joined to them. The windows around its hits are hashed
+again, under masks as long as the window with a `0` for each substitution allowed, and only true overlaps share those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.joins import attach_to_few, filter_for
+from featureloom.llm.joins import attach_to_few, filter_for, matches
 from featureloom.llm.texts import identified, ids_and_texts, whole_text
 from featureloom.operators.lookup import Lookup
-from featureloom.sources.workspace import stage
+from featureloom.sources.workspace import checkpoint_measuring, stage
+
+# Scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FA}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+_WORD = rf"(?:[a-z0-9]++|(?![{_UNSPACED}])[\p{{L}}\p{{M}}\p{{N}}])++|[{_UNSPACED}]"
 
 
 @dataclass(frozen=True)
 class OverlapRule:
     """Two texts overlap where `window` consecutive words are equal but for at most `substitutions`.
 
-    Words are runs of letters and digits, in lower case. An item of fewer words than a window must occur whole
-    and unchanged; one shorter than every mask could do so by chance, and overlaps nothing. The masks must be
-    lossless: wherever the substitutions fall, one of them fits into the window without touching any.
+    Words are runs of letters and digits in lower case, and single characters in scripts without spaces. A shorter
+    item is one window of its own length, with substitutions in proportion, rounded down. The masks must be lossless:
+    wherever the substitutions fall, one of them fits into the window without touching any. `crowded_from`, the
+    number of places in items from which a seed is refined, sets the cost of the search and not its result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
+    crowded_from: int = 32
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + offset for offset in _sampled(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask avoids substitutions at {replaced} of a window")
+        if (replaced := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"no mask avoids substitutions at {replaced} of a window")
+
+    def tolerance(self, length: int) -> int:
+        """The substitutions allowed in a window of this length."""
+        return length * self.substitutions // self.window
 
-    @property
-    def margin(self) -> int:
-        """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Lossless masks for a window of this length: the rule's own, or else the most selective periodic one."""
+        tolerance, sizes = self.tolerance(length), range(1, length + 1)
+        if _missed(self.masks, length, tolerance) is None:
+            return tuple(mask for mask in self.masks if len(mask) <= length)
+        periodic = sorted({(("1" * run + "0" * tolerance) * length)[:span].rstrip("0") for run in sizes for span in sizes})
+        lossless = (mask for mask in periodic if _missed([mask], length, tolerance) is None)
+        return (max(lossless, key=lambda mask: mask.count("1")),)
 
 
 def _sampled(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
 
+def _missed(masks: Collection[str], window: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places of substitutions that every placement of every mask touches, if there are any."""
+    placements = [{start + at for at in _sampled(mask)} for mask in masks for start in range(window - len(mask) + 1)]
+    choices = combinations(range(window), substitutions)
+    return next((replaced for replaced in choices if not any(one.isdisjoint(replaced) for one in placements)), None)
+
+
 DEFAULT_RULE = OverlapRule()
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
     """`doc_id, item_id, first_word, last_word` for each document and benchmark item (`item_id, text`) that overlap.
 
-    The word numbers count from 0 and enclose the verified seeds. Null and empty texts overlap nothing, and
-    repeated rows on either side change nothing. Items without `item_id` count together as one item.
+    The word numbers count from 0 and enclose the verified seeds. Texts of any length are searched whole, and items
+    of any length are found, so remove those that are too short to mean anything. Null and empty texts overlap
+    nothing, and repeated rows on either side change nothing. Items without `item_id` count together as one item.
+    If either table is empty, so is the result.
     """
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    tests = _seeds(items, "item_id", rule).toDF("item_id", "item_position", "seed", "item_words", "item_length")
-    lookup = Lookup.of(tests, "seed")
-    seeds = _seeds(ids_and_texts(documents), "doc_id", rule).drop("length")
-    hits = lookup.attach(stage(filter_for(lookup).passing(seeds), "seed-hits")).where("item_length IS NOT NULL")
-
-    # Exploding the one value makes Spark compare the words once, and not again for every window.
-    compared = hits.withColumn("equal", F.explode(F.array(_equal_words(rule))))
-    item_length = F.col("item_length")
-    needed = F.when(item_length < rule.window, item_length).otherwise(rule.window - rule.substitutions)
-    windows = [F.shiftright("equal", start).bitwiseAND(2**rule.window - 1) for start in range(rule.margin + 1)]
-    verified = compared.where(F.greatest(F.lit(0), *map(F.bit_count, windows)) >= needed)
-    last_word = F.max("position") + (rule.window - rule.margin - 1)
-    return verified.groupBy("doc_id", "item_id").agg(
-        F.min("position").alias("first_word"), last_word.alias("last_word")
-    )
+    items = _words(benchmark.select("item_id", whole_text().alias("text")).distinct(), "item_id").where("size(words) > 0")
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(rule.window)))
+    items, measured = checkpoint_measuring(items, lengths=F.collect_set("length"))
+    search = _Search(rule, sorted(measured["lengths"]) or [rule.window])
+
+    tests = search.item_seeds(items)
+    crowded = Lookup.of(tests.table.groupBy("seed").count().where(F.col("count") >= rule.crowded_from), "seed")
+    seeds = search.seeds(_words(ids_and_texts(documents), "doc_id"), "doc_id").drop("mask")
+    hits = stage(filter_for(tests).passing(seeds), "seed-hits")
+    if crowded.size_bytes:
+        marked = crowded.attach(tests.table)
+        found = search.compared(hits, Lookup.of(marked.where("count IS NULL"), "seed"))
+        found = found.union(search.refined(hits, marked.where("count IS NOT NULL")))
+    else:
+        found = search.compared(hits, tests)
+    return found.groupBy("doc_id", "item_id").agg(*_extent())
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
@@ -95,31 +116,91 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     return attach_to_few(rows, found, "doc_id").where("count IS NULL").select("row.*")
 
 
-def _seeds(texts: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """`key, position, seed, words, length`: each mask's hash at each word, the words around it, and their total."""
-    separated = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}]++", " ")
-    words, position = F.col("words"), F.col("position")
-    split = texts.select(key, F.split(F.trim(separated), " ").alias("words"))
-    placed = split.select(key, words, F.explode(F.sequence(F.lit(0), F.size(words) - 1)).alias("position"))
-
-    def word_at(offset: int) -> Column:
-        return words[position + offset]
-
-    hashes = [
-        F.when(position + len(mask) <= F.size(words), F.xxhash64(F.lit(n), *map(word_at, _sampled(mask))))
-        for n, mask in enumerate(rule.masks)
-    ]
-    seeded = placed.select(key, position, words, F.stack(F.lit(len(hashes)), *hashes).alias("seed"))
-    around = F.slice(words, F.greatest(position - rule.margin, F.lit(0)) + 1, rule.margin + rule.window)
-    return seeded.where("seed IS NOT NULL").select(
-        key, position, "seed", around.alias("words"), F.size(words).alias("length")
-    )
-
-
-def _equal_words(rule: OverlapRule) -> Column:
-    """One bit for each place around a hit, set where document and item have the same word."""
-    here, there = (F.least(position, F.lit(rule.margin)) for position in ("position", "item_position"))
-    return sum(
-        F.when(F.get("words", here + offset) == F.get("item_words", there + offset), 1 << bit).otherwise(0).cast("long")
-        for bit, offset in enumerate(range(-rule.margin, rule.window))
-    )
+def _words(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+
+
+def _extent() -> list[Column]:
+    return [F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")]
+
+
+class _Search:
+    """A rule applied to a benchmark whose windows have certain lengths. Only their masks are laid on the corpus."""
+
+    def __init__(self, rule: OverlapRule, lengths: Sequence[int]) -> None:
+        self.rule, self.masks_by_length = rule, {length: rule.masks_for(length) for length in lengths}
+        self.masks = sorted({mask for masks in self.masks_by_length.values() for mask in masks})
+        # How many words before a seed a window that holds it can begin.
+        self.margin = max(length - len(mask) for length, masks in self.masks_by_length.items() for mask in masks)
+
+    def seeds(self, texts: DataFrame, *kept: str) -> DataFrame:
+        """`position, mask, seed, words`: each mask's number and hash at each word, and the words around it."""
+        words, position = F.col("words"), F.col("position")
+        placed = texts.select(*kept, words, F.explode(F.sequence(F.lit(0), F.size(words))).alias("position"))
+        stacked = []
+        for number, mask in enumerate(self.masks):
+            hashed = F.xxhash64(F.lit(number), *(words[position + offset] for offset in _sampled(mask)))
+            stacked += [F.lit(number), F.when(position + len(mask) <= F.size(words), hashed)]
+        seeded = placed.select(*kept, position, words, F.stack(F.lit(len(self.masks)), *stacked).alias("mask", "seed"))
+        around = F.slice(words, F.greatest(position - self.margin, F.lit(0)) + 1, self.margin + self.rule.window)
+        return seeded.where("seed IS NOT NULL").select(*kept, position, "mask", "seed", around.alias("words"))
+
+    def item_seeds(self, items: DataFrame) -> Lookup:
+        """The seeds of each item under the masks for its `length`, with their `span`."""
+        suitable = self._by_length(lambda length: [mask in self.masks_by_length[length] for mask in self.masks])
+        span = F.lit(list(map(len, self.masks)))[F.col("mask")].alias("span")
+        seeds = self.seeds(items, "item_id", "length").where(suitable[F.col("mask")])
+        renamed = (F.col(name).alias(f"item_{name}") for name in ("position", "words"))
+        return Lookup.of(seeds.select("seed", "item_id", "length", span, *renamed), "seed")
+
+    def compared(self, hits: DataFrame, tests: Lookup) -> DataFrame:
+        """`doc_id, item_id, first_word, last_word` of the hits around which enough words are the item's."""
+        here, there = self._place("position"), self._place("item_position")
+        equal = sum(
+            F.when(F.get("words", here + at) == F.get("item_words", there + at), 1 << bit).otherwise(0).cast("long")
+            for bit, at in enumerate(range(-self.margin, self.rule.window))
+        )
+        # Exploding the one value makes Spark compare the words once, and not again for every window.
+        paired = tests.attach(hits).where("length IS NOT NULL").withColumn("equal", F.explode(F.array(equal)))
+        windows = [F.shiftright("equal", start).bitwiseAND(2**self.rule.window - 1) for start in range(self.margin + 1)]
+        needed = self._by_length(lambda length: length - self.rule.tolerance(length))
+        verified = paired.where(F.greatest(F.lit(0), *map(F.bit_count, windows)) >= needed)
+        return verified.selectExpr("doc_id", "item_id", "position AS first_word", "position + span - 1 AS last_word")
+
+    def refined(self, hits: DataFrame, tests: DataFrame) -> DataFrame:
+        """The same for crowded seeds, without pairing a hit with any item that it does not overlap."""
+        there, back, length = self._place("item_position"), F.col("back"), F.col("length")
+        holding = tests.withColumn("back", F.explode(F.sequence(F.lit(0), length - F.col("span"))))
+        holding = holding.where((back <= there) & (there - back + length <= F.size("item_words")))
+        theirs = holding.select("item_id", F.slice("item_words", there - back + 1, length).alias("window")).distinct()
+        theirs = theirs.withColumn("digest", F.xxhash64("window"))
+
+        start = self._place("position") - back
+        ours = matches(hits, holding.select("seed", "length", "span", "back").distinct(), "seed").select(
+            "doc_id",
+            F.transform(F.sequence(start, start + length - 1), lambda at: F.get("words", at)).alias("window"),
+            F.col("position").alias("first_word"),
+            F.expr("position + span - 1 AS last_word"),
+        )
+        ours = self._with_long_seeds(ours.groupBy("doc_id", "window").agg(*_extent()))
+        shared = matches(ours, self._with_long_seeds(theirs.drop("item_id").distinct()), "seed")
+        shared = shared.groupBy("doc_id", "digest").agg(*_extent())
+        found = matches(shared, theirs.select("digest", "item_id"), "digest")
+        return found.select("doc_id", "item_id", "first_word", "last_word")
+
+    def _with_long_seeds(self, windows: DataFrame) -> DataFrame:
+        """In place of each `window`, one `seed` for each choice of as many places to ignore as may differ."""
+
+        def choices(length: int) -> list[int]:
+            return [sum(1 << at for at in some) for some in combinations(range(length), self.rule.tolerance(length))]
+
+        sized = windows.withColumn("length", F.size("window"))
+        masked = sized.withColumn("ignored", F.explode(self._by_length(choices)))
+        sampled = (F.when(F.getbit("ignored", F.lit(at)) == 0, F.get("window", at)) for at in range(self.rule.window))
+        return masked.withColumn("seed", F.xxhash64("length", "ignored", *sampled)).drop("window", "length", "ignored")
+
+    def _place(self, position: str) -> Column:
+        return F.least(position, F.lit(self.margin))
+
+    def _by_length(self, value_of: Callable[[int], object]) -> Column:
+        return F.coalesce(*(F.when(F.col("length") == one, F.lit(value_of(one))) for one in self.masks_by_length))

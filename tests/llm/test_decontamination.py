@@ -5,17 +5,19 @@ from itertools import combinations
 
 import pytest
 
+from featureloom.llm import decontamination
 from featureloom.llm.decontamination import OverlapRule, benchmark_overlaps, contamination_report, decontaminate
+from featureloom.operators.lookup import Lookup
 from tests.llm.conftest import LONG_ID, ODD_TEXTS, ids_of, odd_rows, prose
 
 ITEMS = "item_id long, text string"
 
 
 def overlap(document, item):
-    needed = 11 if len(item) >= 13 else len(item)
+    needed = 11 if len(item) >= 13 else len(item) - (len(item) >= 7)
     for shift in range(-len(item), len(document)):
         equal = [0 <= shift + at < len(document) and document[shift + at] == word for at, word in enumerate(item)]
-        if len(item) >= 7 and any(sum(equal[at : at + 13]) >= needed for at in range(len(item))):
+        if any(sum(equal[at : at + 13]) >= needed for at in range(len(item))):
             return True
     return False
 
@@ -24,7 +26,8 @@ def replacing(words, places):
     return ["changed" if place in places else word for place, word in enumerate(words)]
 
 
-def test_overlaps_match_brute_force(corpus, table, as_if_large):
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(crowded_from=1)], ids=["compared", "refined"])
+def test_overlaps_match_brute_force(corpus, table, as_if_large, rule):
     chance = random.Random(0)
     items = [prose(100 + n, length) for n, length in enumerate((13, 40, 25, 9, 5))]
     documents = [replacing(items[0], places) for n in (2, 3) for places in combinations(range(13), n)]
@@ -34,10 +37,48 @@ def test_overlaps_match_brute_force(corpus, table, as_if_large):
         before, after = (prose(seed, chance.randint(0, 9)) for seed in (n, -n))
         documents.append(before + altered[chance.randint(0, 3) :] + after)
     expected = {(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlap(words, item)}
-    found = benchmark_overlaps(corpus(list(map(" ".join, documents))), table(ITEMS, enumerate(map(" ".join, items))))
+    texts, benchmark = corpus(list(map(" ".join, documents))), table(ITEMS, enumerate(map(" ".join, items)))
+    found = benchmark_overlaps(texts, benchmark, rule)
     assert 100 < len(expected) < 250 and {row[:2] for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(crowded_from=1)], ids=["compared", "refined"])
+def test_items_of_every_short_length(corpus, table, rule):
+    items = [prose(200 + length, length) for length in range(1, 13)]
+    changes = [(item, places) for item in items for n in range(3) for places in combinations(range(len(item)), n)]
+    documents = [["lead"] * (n % 9) + replacing(*change) + ["tail"] * (n % 2) for n, change in enumerate(changes)]
+    expected = {(d, i) for d, words in enumerate(documents) for i, item in enumerate(items) if overlap(words, item)}
+    texts, benchmark = corpus(list(map(" ".join, documents))), table(ITEMS, enumerate(map(" ".join, items)))
+    assert {row[:2] for row in benchmark_overlaps(texts, benchmark, rule).collect()} == expected
+    assert len(expected) == 12 + sum(range(7, 13))
+
+
+def test_a_question_and_a_script_without_spaces(corpus, table):
+    chinese = "请问澳大利亚的首都是哪一座城市并且说明它成为首都的年份"
+    benchmark = table(ITEMS, [(1, "What is the capital of Australia?"), (2, chinese)])
+    texts = ["Quiz: what is the capital of AUSTRALIA", "What is the capital of Austria?", f"今天{chinese}。谢谢", "请问首都"]
+    texts.append(chinese[:14].replace("首", "古"))
+    assert sorted(benchmark_overlaps(corpus(texts), benchmark).collect())[:2] == [(0, 1, 1, 6), (2, 2, 2, 28)]
+    assert ids_of(decontaminate(corpus(texts), benchmark)) == [1, 3]
+
+
+def test_a_stock_phrase_pairs_no_document_with_items_that_it_does_not_overlap(corpus, table, monkeypatch):
+    joined = []
+
+    def counting(join):
+        def count_rows(*arguments):
+            joined.append((rows := join(*arguments)).count())
+            return rows
+
+        return count_rows
+
+    monkeypatch.setattr(decontamination, "matches", counting(decontamination.matches))
+    monkeypatch.setattr(Lookup, "attach", counting(Lookup.attach))
+    texts = [" ".join(prose(n, 8) + prose(-1, 9, "xyz") + prose(n + 5000, 8)) for n in range(1999)]
+    found = benchmark_overlaps(corpus(texts[:1000]), table(ITEMS, enumerate(texts[999:])))
+    assert [row[:2] for row in found.collect()] == [(999, 0)] and max(joined) < 50 * 1000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         OverlapRule(masks=("1111011",))
