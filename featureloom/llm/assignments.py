@@ -1,8 +1,10 @@
 """Read the assignments in source code and configuration, whatever the language, and score their literals.
 
-Understood are `name = value`, `name: value`, `name := value` and `name => value`, with quoted names,
-subscripts and type annotations, and `<name>value</name>`. A value is a quoted or bare literal, an earlier
-name, or a sum of those; `$name`, `${name}` and `{name}` within a literal refer to earlier names as well.
+At each `=`, `:`, `:=` and `=>`, the tokens before it are parsed as a declaration and those after it as a value.
+Declarations may have quoted names, subscripts, array sizes, and a type before or after the name. A value is a quoted
+or bare literal, an indented block, an earlier name, or a sum of those. It may stand in parentheses, in a conversion
+or on the next line, and `$name`, `${name}` and `{name}` within a literal refer to earlier names as well.
+`<name>value</name>` is an assignment too.
 """
 
 from __future__ import annotations
@@ -11,37 +13,50 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import dropwhile
 from math import log2
 
 import regex
 
-# How strongly the last word or words of a name suggest that its value is secret.
+# How strongly the last word or words of a name suggest that its value is secret. Two words go before one.
 SENSITIVE_ENDINGS = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "secret": 1.0, "apikey": 1.0, "privatekey": 1.0,
     "secretkey": 1.0, "accesskey": 0.9, "signingkey": 0.9, "encryptionkey": 0.9, "token": 0.9, "pwd": 0.9,
     "credential": 0.8, "credentials": 0.8, "pass": 0.8, "auth": 0.7, "authorization": 0.7, "dsn": 0.7,
     "connectionstring": 0.7, "salt": 0.6, "key": 0.55,
+    "sortkey": 0.0, "primarykey": 0.0, "foreignkey": 0.0, "partitionkey": 0.0, "cachekey": 0.0, "publickey": 0.0,
 }
 # Values that stand in for a secret without being one.
 PLACEHOLDER = re.compile(r"none|null|true|false|todo|change_?me|example\w*|your[\w -]*|redacted|[<\[{$%].*", re.I)
-# The entropy at which a literal is as plausible as it gets.
-PLAUSIBLE_BITS = 32
+# Types that hold text, in lower case. They may follow a declared name, or convert a literal.
+TEXT_TYPES = ("str", "string", "byte", "bytes", "char", "varchar", "secretstr")
+# The entropy at which a literal is as plausible as it gets, and the most that one spelt like a name is granted.
+PLAUSIBLE_BITS, NAME_LIKE_BITS = 32, 24
 
 _OPERATOR = re.compile(r"[:=>]+")
-# Matched backwards from an operator.
-_TARGET = regex.compile(r"""(?r)(?P<name>[\w.-]{1,200})["']?\]?(?::[ \t]*(?:str|bytes|[Ss]tring))?[ \t]*""")
-_TERM = re.compile(
-    r"""[ \t]*(?:
-        [rbuf]{0,2}(?:\"\"\"(.*?)\"\"\" | '''(.*?)''' | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`]*+)`)
-        | (?P<bare>\$\{\w+\} | [^\s"'`,;()\[\]{}<>]++)
+_TOKEN_BACKWARDS = regex.compile(r"(?r)[\w.-]+|[^ \t]")
+_NAME = re.compile(r"[\w.-]+")
+_ANNOTATION = re.compile(r"[ \t]*+(?P<type>[&*A-Za-z][\w.&*'?|,\[\]<> \t]*+)(?<=[ \t\]>?])=(?![=>])")
+_VALUE_TOKEN = re.compile(
+    rf"""(?:[ \t]|\\\r?\n)*+(?:
+        (?P<newline>\r?\n)
+        | (?P<open>(?i:(?:new\ |\[\])?(?:{"|".join(TEXT_TYPES)})(?:::from)?)?\()
+        | (?P<close>\))
+        | (?P<plus>\+(?![\w/+=]*[\d/=]))
+        | [rbufL@]{{0,2}}(?:
+            \"\"\"(.*?)\"\"\" | '''(.*?)''' | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`]*+)`
+        )
+        | (?P<bare>\$\{{\w+\}} | [^\s"'`,;()\[\]{{}}<>]++)
     )""",
     re.X | re.S,
 )
+_BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t]*+\r?\n([ \t]++)([^\r\n]++(?:(?:\r?\n)++\1[^\r\n]*+)*+)")
+_ALONE_ON_NEXT_LINE = re.compile(r"""\r?\n(?:[ \t]*+["'(]|[ \t]++[^\s:=]++=*+[ \t]*+(?:\r?\n|$))""")
 _ELEMENT_TEXT = re.compile(r"([^<>\n]++)</")
-_PLUS = re.compile(r"[ \t]*\+")
 _END_OF_STATEMENT = re.compile(r"[ \t]*(?:[\r\n;#}]|$)")
-_REFERENCE = re.compile(r"[${]+([\w.]+)")
-_CODE_NAME = re.compile(r"[A-Za-z]+(?:[._]+[A-Za-z]+)+")
+_IS_KEY = re.compile(r"[ \t]*[:=]")
+_REFERENCE = re.compile(r"[${]([\w.]+)")
+_CODE_NAME = re.compile(r"[A-Za-z]++(?:[._]++[A-Za-z]++)++")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 
 
@@ -76,35 +91,68 @@ def assignments(text: str) -> Iterator[Assignment]:
     known: dict[str, Assignment] = {}
     read_until = 0
     for operator in _OPERATOR.finditer(text):
-        target = operator.start() >= read_until and _TARGET.match(text, 0, operator.start())
-        if not target:
+        if operator.start() < read_until:
             continue
-        assignment = Assignment(target["name"])
-        if operator[0] in ("=", ":", ":=", "=>"):
-            read_until = _read_value(text, operator.end(), assignment, known)
-        elif operator[0] == ">" and text.endswith("<", 0, target.start()):
+        before = (token[0] for token in _TOKEN_BACKWARDS.finditer(text, 0, operator.start()))
+        if operator[0] in ("=", ":", ":=", "=>") and (names := _declared(before)):
+            position = operator.end()
+            if operator[0] == ":" and (annotation := _ANNOTATION.match(text, position)):
+                # `a: b = c` declares `a` of type `b`, or is a label before an assignment to `b`.
+                names, position = [*names, *_NAME.findall(annotation["type"])[-1:]], annotation.end()
+            assignment = Assignment(max(names, key=sensitivity))
+            read_until = _read_value(text, position, assignment, known)
+        elif operator[0] == ">" and _NAME.fullmatch(element := next(before, "")) and next(before, "") == "<":
+            names, assignment = [element], Assignment(element)
             if content := _ELEMENT_TEXT.match(text, operator.end()):
                 _add_literal(assignment, content, known)
         else:
             continue
         assignment.bits = min(assignment.bits + sum(source.bits for source in assignment.sources), PLAUSIBLE_BITS)
-        known[assignment.name] = assignment
+        known.update(dict.fromkeys(names, assignment))
         yield assignment
 
 
+def _declared(backwards: Iterator[str]) -> list[str]:
+    """The name that tokens, last first, declare. If it could be a type after the name, both are given."""
+    tokens = dropwhile(lambda token: token in "[]()\"'" or token.isdigit(), backwards)
+    if not _NAME.fullmatch(last := next(tokens, "")):
+        return []
+    earlier = next(tokens, "")
+    if earlier == "[" or last.lower() in TEXT_TYPES:
+        while earlier in ("[", "]", "*", "As"):
+            earlier = next(tokens, "")
+        return [last, earlier] if _NAME.fullmatch(earlier) else [last]
+    return [last, earlier] if _NAME.fullmatch(earlier) and next(tokens, "") == "var" else [last]
+
+
 def _read_value(text: str, position: int, assignment: Assignment, known: dict[str, Assignment]) -> int:
-    """Take in the terms of a value. Returns where to look for the next assignment, which may be inside quotes."""
-    resume = position
-    while term := _TERM.match(text, position):
-        bare, position = term["bare"], term.end()
-        if bare in known:
-            assignment.sources.append(known[bare])
-        elif not bare or _is_bare_literal(bare, text, position):
-            _add_literal(assignment, term, known)
-        resume = position if bare else resume
-        if not (plus := _PLUS.match(text, position)):
+    """Take in the terms of a value. Returns where to look for the next assignment, which may be inside a literal."""
+    if block := _BLOCK.match(text, position):
+        _add_literal(assignment, block, known)
+        return block.start(block.lastindex)
+    resume, depth, previous = position, 0, "operator"
+    while token := _VALUE_TOKEN.match(text, position):
+        kind, expects_term = token.lastgroup or "quoted", previous in ("operator", "open", "plus")
+        position = token.end()
+        if kind == "newline":
+            if depth or previous == "plus" or (expects_term and _ALONE_ON_NEXT_LINE.match(text, token.start(kind))):
+                continue
+            break
+        if kind == "open" and expects_term:
+            depth += 1
+        elif kind == "close" and depth:
+            depth -= 1
+        elif kind == "quoted" and (expects_term or previous == "quoted") and not _IS_KEY.match(text, position):
+            _add_literal(assignment, token, known)
+        elif kind == "bare" and expects_term:
+            resume = resume if depth else position
+            if token[kind] in known:
+                assignment.sources.append(known[token[kind]])
+            elif _is_bare_literal(token[kind], text, position):
+                _add_literal(assignment, token, known)
+        elif kind != "plus":
             break
-        position = plus.end()
+        previous = kind
     return resume
 
 
@@ -120,10 +168,11 @@ def _add_literal(assignment: Assignment, term: re.Match, known: dict[str, Assign
     assignment.sources += [known[name] for name in _REFERENCE.findall(value) if name in known]
     if value and not PLACEHOLDER.fullmatch(value):
         assignment.literals.append(term.span(term.lastindex))
-        assignment.bits += sum(count * log2(len(value) / count) for count in Counter(value).values())
+        bits = sum(count * log2(len(value) / count) for count in Counter(value).values())
+        assignment.bits += min(bits, NAME_LIKE_BITS) if _CODE_NAME.fullmatch(value) else bits
 
 
 def sensitivity(name: str) -> float:
     """From 0 to 1, by how the name ends: `dbPassword` holds a secret, and `password_length` does not."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    return max(SENSITIVE_ENDINGS.get("".join(words[-n:]), 0.0) for n in (1, 2))
+    return SENSITIVE_ENDINGS.get("".join(words[-2:]), SENSITIVE_ENDINGS.get("".join(words[-1:]), 0.0))

@@ -54,7 +54,8 @@ def secrets_in(text: str, min_score: float) -> list[Secret]:
 def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
     """`doc_id, secrets` for each row, repeated ones too: an array of `kind, start, end, score`, without the values.
 
-    Spans of different kinds may overlap. Null and empty texts have none.
+    Spans of different kinds may overlap. Texts of any length are read whole, and null and empty ones have none.
+    An empty table gives an empty one.
     """
     spans = per_text(partial(_spans, min_score=min_score), f"array<{from_arrow_type(_SPAN_TYPE).simpleString()}>")
     return ids_and_texts(documents).select("doc_id", spans.alias("secrets"))

@@ -1,11 +1,15 @@
 """Secrets by pattern and by assignment. Every credential here is made up for the test."""
 
 import hashlib
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from featureloom.llm import jobs
 from featureloom.llm.secrets import find_secrets, redact_secrets, secrets_in
+from tests.comparing import connect
 from tests.llm.conftest import ODD_TEXTS, by_id, odd_rows
 
 HEX = "0123456789abcdef" * 2
@@ -32,6 +36,8 @@ def found(text):
         ('a = "q8xzKm2Lw"\na = read()\npassword = a', []),
         ('password_hint = "name of my first cat"\nmonkey = "q8xzKm2Lw"', []),
         ('pwd = "<your password>"\npwd = getpass()\npwd = request.form_value', []),
+        ('sort_key = "created_at_desc"\ngroup_key = "created_at_desc"\npublicKey = "q8xzKm2Lw"', []),
+        ('secret:\n  name: db7-local9\nauth:\n  "method9x": 1\nPASSWORD=\nHOST=db7.local9', []),
         ("He told me the secret: nobody knows. The key: patience.", []),
     ],
 )
@@ -39,6 +45,69 @@ def test_what_is_found(text, expected):
     assert found(text) == expected
 
 
+DECLARATIONS = [
+    'const char password[] = "{}";',
+    'static char *pwd[MAX_LEN] = "{}";',
+    'var password string = "{}"',
+    'var password []byte = []byte("{}")',
+    'var password Sealed = "{}"',
+    'let password: &str = "{}";',
+    'const PASSWORD: &\'static str = "{}";',
+    'let password = String::from("{}");',
+    'password: Optional[str] = "{}"',
+    'password: str | None = "{}"',
+    'val password: String? = "{}"',
+    'Dim password As String = "{}"',
+    "DECLARE @password VARCHAR(20) = '{}'",
+    'Example: dbPwd = "{}"',
+    'password =\n    "{}"',
+    'password = \\\n    "{}"',
+    'password = (\n    "{}"\n)',
+    "password:\n  {}\nhost: db7",
+    "password: |\n  {}\nhost: db7",
+    "db:\r\n  password: >-\r\n    {}\r\n  host: db7",
+    "x" * 300 + '_pwd = "{}"',
+]
+
+
+@pytest.mark.parametrize("declaration", DECLARATIONS, ids=lambda declaration: declaration[-40:])
+def test_declarations(declaration):
+    assert ("named", "q8x!Km2#Lw") in found(declaration.format("q8x!Km2#Lw"))
+
+
+def test_literals_in_several_parts():
+    assert found('pwd = ("q8xzK"\n       "m2Lw7")\n"other9"') == [("named", "q8xzK"), ("named", "m2Lw7")]
+    assert found("pwd = 'q8xzK' 'm2Lw7'") == [("named", "q8xzK"), ("named", "m2Lw7")]
+    assert found("private_key: |\n  q8xzK\n\n  m2Lw7\nport: 80") == [("named", "q8xzK\n\n  m2Lw7")]
+    assert found('script: |\n  pwd="q8xzKm2Lw"') == [("named", "q8xzKm2Lw")]
+
+
+def test_declarations_are_redacted(corpus):
+    redacted = redact_secrets(corpus([declaration.format("q8x!Km2#Lw") for declaration in DECLARATIONS]))
+    assert not any("Km2" in row.text for row in redacted.collect())
+
+
+def plain_spans(text):
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(spans, key=lambda span: span[1])
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*" =:\"'\n|()[]<>+\\éx", "Token", "api_key", "str", HEX[:16], ACCESS[:8]])).map("".join))
+def test_pattern_spans_equal_the_plain_patterns_whatever_the_syntax(text):
+    assert [one[:3] for one in secrets_in(text, 0.5) if one.kind not in ("named", "propagated")] == plain_spans(text)
+
+
+def test_the_job_equals_the_plain_patterns(spark, medium_dir):
+    rows = by_id(jobs.secret_findings(spark, medium_dir))
+    for doc_id, text in connect(medium_dir).sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall():
+        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
+        assert rows[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_long_chains_and_long_lines_stay_cheap():
     doubling = 'a = "q8xzKm2Lw"\n' + "a = a + a\n" * 20_000 + "secret = a"
     assert found(doubling) == [("propagated", "q8xzKm2Lw")]
