@@ -3,22 +3,30 @@
 Bytes are embedded, filters of several widths slide over a fixed-length window, the strongest response of
 each filter is kept, and a softmax layer turns those into languages. A text is read in consecutive windows
 from its first byte to its last, and each window votes with its length.
+
+One more output stands for no known language. It learns from the training windows in disguise, with their letters
+swapped for others, and so lets a filter reject texts that merely resemble one language more than the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.llm.texts import identified, ids_and_texts, per_text, utf8
+from featureloom.llm.texts import identified, ids_and_texts, per_text, portions, utf8
 from featureloom.llm.training import labelled_sample, softmax
+from featureloom.operators.lookup import lookup_join
+from featureloom.sources.workspace import checkpoint_measuring
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -28,6 +36,14 @@ FILTERS_PER_WIDTH = 16
 # Few enough that the responses to one batch stay in the processor's cache.
 WINDOWS_PER_BATCH = 32
 SHORTEST_TRAINING_WINDOW = 12
+DISGUISED_PER_BATCH = 16
+# One text in so many is held out to set the bar for rejection, where losing a known text is this much the worse error.
+HELD_OUT_EVERY, COST_OF_FALSE_REJECTION = 10, 5
+
+# Classes of bytes within which a disguise swaps: vowels and consonants, which keeps a text pronounceable and so is
+# taken most often; letters; all that is printable; and all that is no space.
+_PRONOUNCEABLE = (b"aeiouy", b"bcdfghjklmnpqrstvwxz")
+_DISGUISES = (*[_PRONOUNCEABLE] * 3, (range(97, 123),), (range(32, 127),), (range(33, 256),))
 
 _WIDEST = max(FILTER_WIDTHS)
 # All filters are columns of one matrix; a narrow one has zeros for the bytes beyond its width.
@@ -36,13 +52,18 @@ _FILTER_REACH = np.arange(_WIDEST).repeat(EMBEDDING_SIZE)[:, None] < np.repeat(F
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """A trained network. Without `languages` it calls every text undetermined."""
+    """A trained network. Without `languages` it calls every text undetermined.
+
+    Its last output is for unknown languages. `min_familiarity` is the share of the votes that the others must have
+    together for a text to count as being in one of them.
+    """
 
     languages: tuple[str, ...]
     embedding: np.ndarray
     filters: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    min_familiarity: float = 0.5
 
     def responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes under the filters, and each filter's response to them, by position and window."""
@@ -51,23 +72,32 @@ class ByteNetwork:
         embedded = self.embedding.take(patches, axis=0, mode="clip").reshape(-1, _WIDEST * EMBEDDING_SIZE)
         return patches, (embedded @ self.filters).reshape(*patches.shape[:2], -1)
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For each window, the probability of each language."""
+    def logits(self, windows: np.ndarray) -> np.ndarray:
+        """For each window, the input of the softmax layer."""
         batches = np.split(windows, range(WINDOWS_PER_BATCH, len(windows), WINDOWS_PER_BATCH))
-        pooled = np.concatenate([self.responses(batch)[1].max(axis=0) for batch in batches])
-        return softmax(pooled @ self.output + self.bias)
+        return np.concatenate([self.responses(batch)[1].max(axis=0) for batch in batches]) @ self.output + self.bias
+
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """For each window, the probability of each language and of none."""
+        return softmax(self.logits(windows))
+
+    def votes(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the shares of the languages if it must be one of them, and its familiarity."""
+        windows, first_windows = _windows(texts)
+        logits, lengths = self.logits(windows), np.count_nonzero(windows, axis=1, keepdims=True)
+        known, any_kind = (np.add.reduceat(softmax(some) * lengths, first_windows) for some in (logits[:, :-1], logits))
+        return known / known.sum(axis=1, keepdims=True), 1 - any_kind[:, -1] / any_kind.sum(axis=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """`lang_pred` and `score` of each text."""
-        language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """`lang_pred`, `score` and `familiarity` of each text."""
+        language, (score, familiarity) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         if self.languages and readable.any():
-            windows, first_windows = _windows(utf8(pc.utf8_lower(texts.filter(readable))))
-            lengths = np.count_nonzero(windows, axis=1, keepdims=True)
-            votes = np.add.reduceat(self.probabilities(windows) * lengths, first_windows)
-            language[readable] = np.array(self.languages, object)[votes.argmax(axis=1)]
-            score[readable] = votes.max(axis=1) / votes.sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(language, pa.string()), score], ["lang_pred", "score"])
+            shares, familiarity[readable] = self.votes(utf8(pc.utf8_lower(texts.filter(readable))))
+            language[readable] = np.array(self.languages, object)[shares.argmax(axis=1)]
+            score[readable] = shares.max(axis=1)
+        columns = [pa.array(language, pa.string()), score, familiarity]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "familiarity"])
 
 
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,47 +108,85 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_language_network(
-    documents: DataFrame, labels: DataFrame, per_language: int = 2000, passage_chars: int = 1024, steps: int = 800
+    documents: DataFrame, labels: DataFrame, per_language: int = 2000, steps: int = 800
 ) -> ByteNetwork:
     """Learn the languages that `labels` (`doc_id, label`) gives. Null labels and texts without a letter teach nothing.
 
-    At most `per_language` documents of each language are drawn, and from each a passage of `passage_chars`
-    at a random place, which bounds the memory that training takes.
+    At most `per_language` documents of each language are drawn. Tasks take the windows that the `steps` need from
+    anywhere in those whole texts, so what is collected does not depend on their length.
     """
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    passage = F.col("text").substr(start.cast("int"), F.lit(passage_chars))
-    sample = labelled_sample(documents, labels, per_language).withColumn("text", passage)
-    sample = sample.where(F.col("text").rlike(r"\p{L}")).toArrow().sort_by("draw")
-    languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
+    sample = labelled_sample(documents, labels, per_language).where(F.col("text").rlike(r"\p{L}"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    sample, measured = checkpoint_measuring(sample, n=F.count("*"))
+    held_out = sample.select("label", "draw", (place % HELD_OUT_EVERY == 0).alias("held_out"))
+    sample = lookup_join(sample, held_out, ("label", "draw"))
+
+    draw = partial(training_windows, per_text=ceil(steps * WINDOWS_PER_BATCH / max(measured["n"], 1)))
+    drawn = sample.where("NOT held_out").mapInArrow(draw, "label string, window binary").toArrow()
+    drawn = drawn.sort_by([("window", "ascending"), ("label", "ascending")])
+    languages, labels = np.unique(drawn["label"].to_pylist(), return_inverse=True)
 
     random = np.random.default_rng(0)
     network = ByteNetwork(
         tuple(languages.tolist()),
         embedding=random.normal(0, 0.5, (256, EMBEDDING_SIZE)).astype(np.float32),
         filters=random.normal(0, 0.2, _FILTER_REACH.shape).astype(np.float32) * _FILTER_REACH,
-        output=np.zeros((_FILTER_REACH.shape[1], len(languages)), np.float32),
-        bias=np.zeros(len(languages), np.float32),
+        output=np.zeros((_FILTER_REACH.shape[1], len(languages) + 1), np.float32),
+        bias=np.zeros(len(languages) + 1, np.float32),
     )
-    if len(languages) > 1:
-        _fit(network, utf8(pc.utf8_lower(sample["text"])), labels, steps, random)
-    return network
-
-
-def _fit(network: ByteNetwork, texts: list[bytes], labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
-    """Adam with a falling rate, on windows of random place and length so that short texts are learned too."""
+    if not network.languages:
+        return network
+    windows = np.frombuffer(b"".join(drawn["window"].to_pylist()), np.uint8).reshape(-1, WINDOW_BYTES)
+    _fit(network, windows, labels, steps, random)
+    return replace(network, min_familiarity=_bar_for_rejection(network, sample.where("held_out")))
+
+
+def training_windows(batches: Iterator[pa.RecordBatch], per_text: int) -> Iterator[pa.RecordBatch]:
+    """`label, window` from random places of each text. Their lengths are random too, so short texts are learned."""
+    for batch in portions(batches, "text"):
+        windows = []
+        for text in utf8(pc.utf8_lower(batch["text"])):
+            random = np.random.default_rng(crc32(text))
+            lengths = random.integers(SHORTEST_TRAINING_WINDOW, WINDOW_BYTES * 1.25, per_text)
+            lengths = np.minimum(lengths, min(len(text), WINDOW_BYTES))
+            spans = zip(random.integers(len(text) - lengths + 1), lengths, strict=True)
+            windows += [text[start : start + length].ljust(WINDOW_BYTES, b"\0") for start, length in spans]
+        labels = batch["label"].cast(pa.string()).take(np.arange(len(batch)).repeat(per_text))
+        yield pa.record_batch({"label": labels, "window": pa.array(windows, pa.binary())})
+
+
+def _disguised(text: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The bytes as if in another language, another script or an encoding: each is replaced by another of its class."""
+    cipher = np.arange(256, dtype=np.uint8)
+    for members in _DISGUISES[random.integers(len(_DISGUISES))]:
+        cipher[list(members)] = random.permutation(list(members))
+    return cipher[text]
+
+
+def _bar_for_rejection(network: ByteNetwork, held_out: DataFrame) -> float:
+    """The familiarity that best tells held-out texts from the same in disguise; of equally good ones, the middle."""
+
+    def familiarities(texts: pa.Array) -> pa.Array:
+        plain = utf8(pc.utf8_lower(texts))
+        foreign = [_disguised(np.frombuffer(one, np.uint8), np.random.default_rng(crc32(one))).tobytes() for one in plain]
+        return pa.StructArray.from_arrays([network.votes(some)[1] for some in (plain, foreign)], ["plain", "foreign"])
+
+    scores = held_out.select(per_text(familiarities, "plain double, foreign double").alias("of")).select("of.*").toArrow()
+    bars = np.linspace(0.05, 0.95, 19)[:, None]
+    rejected, accepted = scores["plain"].to_numpy() < bars, scores["foreign"].to_numpy() >= bars
+    costs = COST_OF_FALSE_REJECTION * rejected.sum(axis=1) + accepted.sum(axis=1)
+    return float(np.median(bars[costs == costs.min()]))
+
+
+def _fit(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
+    """Adam with a falling rate."""
     weights = (network.embedding, network.filters, network.output, network.bias)
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))
-    corpus = np.frombuffer(b"".join(texts) + bytes(WINDOW_BYTES), np.uint8)
-    sizes = np.array([len(text) for text in texts])
-    beginnings, places = np.cumsum(sizes) - sizes, np.arange(WINDOW_BYTES)
-    for step in range(1, steps + 1):
-        chosen = random.integers(len(texts), size=WINDOWS_PER_BATCH)
-        lengths = np.minimum(random.integers(SHORTEST_TRAINING_WINDOW, WINDOW_BYTES * 1.25, len(chosen)), sizes[chosen])
-        starts = beginnings[chosen] + random.integers(sizes[chosen] - lengths + 1)
-        windows = corpus[starts[:, None] + places] * (places < lengths[:, None])
-
+    unknown = np.full(DISGUISED_PER_BATCH, len(network.languages))
+    for step, chosen in enumerate(np.resize(random.permutation(len(windows)), (steps, WINDOWS_PER_BATCH)), 1):
+        disguised = [_disguised(window, random) for window in windows[chosen[:DISGUISED_PER_BATCH]]]
         rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        slopes = gradients(network, windows, labels[chosen])
+        slopes = gradients(network, np.vstack([windows[chosen], disguised]), np.append(labels[chosen], unknown))
         for values, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
@@ -143,21 +211,31 @@ def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
 
 
 def _prediction(network: ByteNetwork) -> Column:
-    return per_text(network.predict, "lang_pred string, score double").alias("prediction")
+    return per_text(network.predict, "lang_pred string, score double, familiarity double").alias("prediction")
 
 
 def identify_languages(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """`doc_id, lang_pred, score` for each row, repeated ones too; the score is the language's share of the votes.
 
-    A text that is null or has no letter is `und` with score 0. A tie goes to the language first in the alphabet.
+    A text that is null or has no letter is `und` with score 0. Any other, of any length, gets a learned language,
+    and a tie goes to the one first in the alphabet. An empty table gives an empty one.
     """
-    return ids_and_texts(documents).select("doc_id", _prediction(network)).select("doc_id", "prediction.*")
+    predicted = ids_and_texts(documents).select("doc_id", _prediction(network))
+    return predicted.select("doc_id", "prediction.lang_pred", "prediction.score")
 
 
 def keep_languages(
-    documents: DataFrame, network: ByteNetwork, languages: Collection[str] | None = None, min_score: float = 0.4
+    documents: DataFrame,
+    network: ByteNetwork,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.4,
+    min_familiarity: float | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of `languages` (by default any learned one) with at least `min_score`."""
+    """The rows, unchanged, that are in one of `languages` (by default any learned one) with at least `min_score`.
+
+    Texts in no learned language go as well: those below `min_familiarity`, which by default is the network's own.
+    """
     wanted = F.col("prediction.lang_pred").isin(list(network.languages if languages is None else languages))
+    known = F.col("prediction.familiarity") >= (network.min_familiarity if min_familiarity is None else min_familiarity)
     predicted = identified(documents).select(F.struct("*").alias("row"), _prediction(network))
-    return predicted.where(wanted & (F.col("prediction.score") >= min_score)).select("row.*")
+    return predicted.where(wanted & known & (F.col("prediction.score") >= min_score)).select("row.*")

@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.llm.joins import matches
 from featureloom.llm.texts import ids_and_texts
+from featureloom.operators.lookup import lookup_join
 
 _DRAWS = 1 << 40
 
@@ -15,18 +17,16 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     """`draw, label, weight, text` of at most `per_label` documents for each non-null `label` of `labels`.
 
     Ids are drawn by their hash, so neither order nor partitioning matters. `draw` puts the rows in a repeatable
-    random order, and `weight` is the number of labelled documents that each stands for. The corpus is not
-    shuffled: the drawn ids, at most `per_label` for each output of the model, are broadcast. Repeats count once.
+    random order, and `weight` is the number of labelled documents that each stands for. Repeats count once.
+    Only the drawn texts are shuffled.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
-    labels = labels.select("doc_id", "label", draw.alias("draw")).dropna()
-    weight = F.lit(1.0)
-    for value, count in labels.groupBy("label").count().where(F.col("count") > per_label).collect():
-        weight = F.when(F.col("label") == value, count / per_label).otherwise(weight)
-    drawn = labels.withColumn("weight", weight).where("draw * weight < 1").distinct()
+    labels = labels.select(F.col("doc_id").cast("long"), "label", draw.alias("draw")).dropna()
+    weights = labels.groupBy("label").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight"))
+    drawn = lookup_join(labels, weights, "label").where("draw * weight < 1").distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= per_label)
-    texts = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
+    texts = matches(ids_and_texts(documents), drawn, "doc_id")
     return texts.groupBy("draw", "label", "weight").agg(F.min("text").alias("text"))
 
 

@@ -1,11 +1,13 @@
 """The byte network: its gradients, its accuracy on held-out texts, and texts it cannot read."""
 
+import base64
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from featureloom.llm import jobs
+from featureloom.llm import jobs, language
 from featureloom.llm.language import gradients, identify_languages, keep_languages, train_language_network
 from featureloom.sources.tables import read_table, small_table
 from tests.llm.conftest import LONG_ID, by_id, ids_of, odd_rows, prose
@@ -36,6 +38,54 @@ def test_gradients_match_finite_differences(network):
         assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], rel=1e-3)
 
 
+def test_the_network_equals_a_looped_convolution(network):
+    window = np.random.default_rng(1).integers(0, 256, 128, np.uint8)
+    embedded, pooled = network.embedding[[*window, 0, 0, 0]], []
+    for number, width in enumerate(np.repeat(language.FILTER_WIDTHS, language.FILTERS_PER_WIDTH)):
+        taps = network.filters[:, number].reshape(-1, language.EMBEDDING_SIZE)
+        pooled.append(max(sum(embedded[at + n] @ taps[n] for n in range(width)) for at in range(128)))
+    odds = np.exp(np.array(pooled, float) @ network.output + network.bias)
+    np.testing.assert_allclose(network.probabilities(window[None])[0], odds / odds.sum(), rtol=1e-3, atol=1e-9)
+
+
+def test_training_windows_come_from_all_of_a_very_long_text():
+    text = "".join(letter * 100_000 for letter in "abcdefghij")
+    (drawn,) = language.training_windows([pa.record_batch({"label": ["aa"], "text": [text]})], per_text=300)
+    assert {window[:1].decode() for window in drawn["window"].to_pylist()} == set("abcdefghij")
+
+
+def test_one_very_long_text_is_enough_to_learn_a_language(corpus, table):
+    rows = [(n, "- " * 2000 + " ".join(prose(n, 50_000, LETTERS[label])), label) for n, label in enumerate(LETTERS)]
+    examples = table("doc_id long, text string, label string", rows)
+    unseen = corpus([" ".join(prose(9, 30, letters)) for letters in LETTERS.values()])
+    found = identify_languages(unseen, train_language_network(examples, examples, steps=150))
+    assert [row.lang_pred for row in sorted(found.collect())] == [*LETTERS]
+
+
+def test_a_tie_goes_to_the_first_language(network):
+    undecided = replace(network, output=network.output * 0, bias=network.bias * 0)
+    (predicted,) = undecided.predict(pa.array(["xyz"])).to_pylist()
+    assert (predicted["lang_pred"], predicted["score"]) == ("aa", 0.5)
+
+
+def test_unknown_languages_are_rejected_and_known_ones_stay(spark, corpus, medium_dir):
+    documents = read_table(spark, medium_dir, "documents")
+    network = train_language_network(documents, documents.where("doc_id % 2 = 0").selectExpr("doc_id", "lang AS label"))
+    foreign = corpus(
+        [
+            "Сегодня утром мы долго гуляли по старому городу и разговаривали о книгах, которые прочитали летом.",
+            "今天早上我们在老城区散步了很久，还聊了夏天读过的那些书，然后一起去河边的小饭馆吃午饭。",
+            "Tänä aamuna kävelimme pitkään vanhassa kaupungissa ja puhuimme kirjoista, joita olimme lukeneet kesällä.",
+            base64.b64encode(np.random.default_rng(0).bytes(300)).decode(),
+        ]
+    )
+    assert keep_languages(foreign, network).collect() == []
+    assert {row.lang_pred for row in identify_languages(foreign, network).collect()} <= set(network.languages)
+    good = read_table(spark, medium_dir, "labels").where("quality = 1 AND doc_id % 2 = 1")
+    unseen = documents.join(good, "doc_id", "left_semi")
+    assert keep_languages(unseen, network).count() >= 0.98 * unseen.count()
+
+
 def test_the_whole_text_votes_and_not_its_beginning(corpus, network):
     text = " ".join(prose(1, 1000, LETTERS["aa"]) + prose(2, 3000, LETTERS["zz"]))
     (row,) = identify_languages(corpus([text]), network).collect()
@@ -54,7 +104,8 @@ def test_odd_rows(odd, network):
     assert network.languages == ("aa", "zz")
     rows = odd_rows(identify_languages(odd, network))
     assert [rows[doc_id][1:] for doc_id in (1, 2, 3)] == [("und", 0.0)] * 3 and rows[LONG_ID].lang_pred == "aa"
-    kept = keep_languages(odd, network)
+    assert ids_of(keep_languages(odd.where("doc_id != 4"), network)) == [5, 6, 6, 7]
+    kept = keep_languages(odd, network, min_familiarity=0)
     assert kept.columns == odd.columns and ids_of(kept) == [4, 5, 6, 6, 7]
 
 
