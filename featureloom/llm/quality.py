@@ -7,15 +7,21 @@ leaves most of them zero. A document is a sparse vector of unit length, and its
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from featureloom.functions.columns import total
 from featureloom.llm.texts import ids_and_texts, mix, per_text, utf8
 from featureloom.llm.training import labelled_sample, sigmoid
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring
+
+VALUES_PER_PORTION = 1 << 19
 
 # Runs of punctuation and line breaks count as words, and case is kept: much of what marks junk lies there.
 _WORD = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+|\n")
@@ -109,24 +115,43 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn `labels` (`doc_id, label`: 0, 1 or null for unknown) from at most `per_label` whole texts of each label.
 
-    Rows are weighted so that the labels keep their true shares. Without any, every score is 0.5.
+    Rows are weighted so that the labels keep their true shares. Without any, every score is 0.5. The updates are
+    serial, so the stored sample is streamed through the learner, which holds only a portion of it at a time.
     """
     vectors = per_text(features.as_columns, "slots array<int>, values array<float>").alias("vector")
-    sample = labelled_sample(documents, labels, per_label).select("draw", "label", "weight", vectors).toArrow()
-    labels, importance = sample["label"].to_numpy(), sample["weight"].to_numpy()
-    importance = importance / importance.max(initial=1)
-    rows = [(row["slots"].values.to_numpy(), row["values"].values.to_numpy()) for row in sample["vector"]]
+    sample = labelled_sample(documents, labels, per_label).select("draw", "label", "weight", vectors)
+    sample, measured = checkpoint_measuring(sample, size=total(F.size("vector.slots")), heaviest=F.max("weight"))
+    in_order = sample.repartitionByRange(measured["size"] // VALUES_PER_PORTION + 1, "draw")
+    portions = checkpoint(in_order.sortWithinPartitions("draw", "label").mapInArrow(_serialised, "rows binary"))
 
     bias_slot = 2**features.bits
     learner = FollowTheRegularisedLeader(bias_slot + 1)
-    for row in np.tile(np.argsort(sample["draw"].to_numpy()), epochs):
-        slots, values = rows[row]
-        learner.learn(np.append(slots, bias_slot), np.append(values, 1.0), int(labels[row]), importance[row])
+    for _ in range(epochs):
+        for slots, values, label, weight in _examples(portions):
+            learner.learn(np.append(slots, bias_slot), np.append(values, 1.0), label, weight / measured["heaviest"])
     weights = learner.weights(slice(None))
     used = np.flatnonzero(weights[:bias_slot])
     return QualityModel(features, used, weights[used], float(weights[bias_slot]))
 
 
+def _serialised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
+
+
+def _examples(portions: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, int, float]]:
+    for (serialised,) in portions.toLocalIterator():
+        rows = pa.ipc.open_stream(serialised).read_all()
+        for vector, label, weight in zip(rows["vector"], rows["label"], rows["weight"], strict=True):
+            yield vector["slots"].values.to_numpy(), vector["values"].values.to_numpy(), label.as_py(), weight.as_py()
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """`doc_id, score` from 0 to 1 for each row, repeated ones too. A null text is scored as an empty one."""
+    """`doc_id, score` from 0 to 1 for each row, repeated ones too. A null text is scored as an empty one.
+
+    Texts of any length are scored whole, and an empty table gives an empty one.
+    """
     return ids_and_texts(documents).select("doc_id", per_text(model.scores, "double").alias("score"))

@@ -4,11 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from featureloom.llm import jobs
+from featureloom.llm import jobs, quality
 from featureloom.llm.quality import FollowTheRegularisedLeader, HashedNgrams, score_quality, train_quality_model
 from featureloom.llm.training import labelled_sample
 from featureloom.sources.tables import read_table
-from tests.llm.conftest import odd_rows
+from tests.llm.conftest import odd_rows, prose
 
 LABELS = "doc_id long, label int"
 
@@ -32,6 +32,24 @@ def test_one_update_worked_by_hand():
     assert learner.weights(slice(None)) == pytest.approx([(0.5 - 0.1) / (1 + 0.5 + 0.5), 0, 0])
 
 
+def test_training_in_small_portions_equals_dense_updates(table, monkeypatch):
+    monkeypatch.setattr(quality, "VALUES_PER_PORTION", 200)
+    rows = [(n, " ".join(prose(n, 12, "abc" if n % 2 else "cde")), n % 2) for n in range(40)]
+    examples, features = table("doc_id long, text string, label int", rows), HashedNgrams(bits=8)
+    model = train_quality_model(examples, examples, epochs=2, features=features)
+
+    def weights():
+        return np.where(abs(z) <= 0.02, 0, -(z - np.sign(z) * 0.02) / ((0.2 + np.sqrt(n)) / 4 + 0.002))
+
+    z, n = np.zeros((2, 257))
+    for row in sorted(labelled_sample(examples, examples, 100).collect()) * 2:
+        _, slots, values = features.vectors(pa.array([row.text]))
+        x = np.append(np.bincount(slots, values, 256), 1)
+        gradient = (1 / (1 + np.exp(-weights() @ x)) - row.label) * x
+        z, n = z + gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / 4 * weights(), n + gradient**2
+    np.testing.assert_allclose([*np.bincount(model.slots, model.weights, 256), model.bias], weights(), atol=1e-9)
+
+
 def test_the_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     rows = spark.range(1010).selectExpr("id AS doc_id", "'text' AS text", "int(id < 10) AS label")
     first, second = (sorted(labelled_sample(rows, rows.repartition(n), 50).collect()) for n in (1, 3))
