@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.llm.components import connected_components, spanning_links
+from featureloom.llm.joins import attach_to_few
 from featureloom.llm.texts import identified, ids_and_texts, per_text, utf8
 from featureloom.operators.lookup import Lookup, lookup_join
-from featureloom.sources.workspace import checkpoint
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -38,7 +39,8 @@ def simhash_components(documents: DataFrame, shingle_words: int = 3, max_distanc
 
     Documents link if their fingerprints differ in at most `max_distance` bits. The search is exact; its cost
     grows about thirtyfold with every second bit allowed. Null, empty and blank texts have the fingerprint zero
-    and link like any other. Repeated rows each get the same result.
+    and link like any other. Every shingle of a text counts, however long it is. Repeated rows each get the same
+    result, and an empty table gives an empty one.
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive and max_distance must not be negative")
@@ -52,12 +54,21 @@ def simhash_components(documents: DataFrame, shingle_words: int = 3, max_distanc
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Of each component, the document with the least id, with all its columns. A repeated row stays once."""
-    components = simhash_components(documents, shingle_words, max_distance)
-    kept = components.where("doc_id = component_id").select("doc_id")
-    rows = identified(documents).select("doc_id", F.struct("*").alias("row"))
+    """Of each component, the document with the least id, with all its columns. A repeated row stays once.
+
+    Which ids go or are repeated is settled on the ids alone, and only the rows of repeated ones are shuffled.
+    """
+    loses = F.max("component_id") < F.col("doc_id")
+    by_id = simhash_components(documents, shingle_words, max_distance).groupBy("doc_id")
+    verdicts = by_id.agg(F.when(loses, "goes").when(F.count("*") > 1, "repeated").alias("verdict"))
+    verdicts, measured = checkpoint_measuring(verdicts.dropna(), repeats=F.count_if(F.col("verdict") == "repeated"))
+    rows = identified(documents).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    judged = attach_to_few(rows, verdicts, "doc_id")
+    unique = judged.where("verdict IS NULL").select("row.*")
+    if not measured["repeats"]:
+        return unique
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("copy", copy).where("copy = 1").join(kept, "doc_id", "left_semi").select("row.*")
+    return unique.union(judged.where("verdict = 'repeated'").withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:

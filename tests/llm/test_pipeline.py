@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from featureloom import stage
+from tests.comparing import plan_of
 from tests.llm.conftest import ids_of, prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,14 +34,20 @@ def test_stage_by_stage(spark, data_folder, odd):
 
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert [ids_of(result) for result in results[1:-1]] == [
-        [0, 2, 3, 4, 14, 15, 16, 16, 17],
-        [0, 3, 4, 14, 15, 16],
-        [0, 4, 14, 15, 16],
-        [0, 4, 14, 15, 16],
+        [0, 2, 3, 4, 15, 16, 16, 17],
+        [0, 3, 4, 15, 16],
+        [0, 4, 15, 16],
+        [0, 4, 15, 16],
     ]
     redacted = results[-2].where("doc_id = 4").first()
     assert redacted.text == f"{third} password=[REDACTED]" and redacted.n_chars == len(redacted.text)
-    assert ids_of(results[-1].where("piece = 0")) == [0, 4, 14, 15, 16]
+    assert ids_of(results[-1].where("piece = 0")) == [0, 4, 15, 16]
+
+
+def test_deduplication_moves_no_text(spark, corpus):
+    texts = [" ".join(prose(seed % 30, 40)) for seed in range(40)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus(texts), "")
+    assert " Exchange " not in plan_of(kept) and ids_of(kept) == list(range(30))
 
 
 def test_an_empty_corpus(spark, data_folder):
