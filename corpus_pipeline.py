@@ -21,28 +21,43 @@ from featureloom.sources.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in a language of the folder's `documents`."""
+    """Drop texts that are null, have no letter, or are not clearly in a language of the folder's `documents`.
+
+    All of a text votes, however long it is, and repeated rows stay or go together.
+    """
     examples = read_table(spark, sf_dir, "documents")
     return keep_languages(docs, train_language_network(examples, examples.selectExpr("doc_id", "lang AS label")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group of near duplicates, once. All texts without words are one group."""
+    """Keep the least `doc_id` of each group of near duplicates, once. All texts without words are one group.
+
+    Very long texts are fingerprinted whole.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the folder's `benchmark`. Null and empty texts stay."""
+    """Drop the documents that overlap the folder's `benchmark`. Null and empty texts stay.
+
+    An overlap counts anywhere in a text of any length, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a mark in place of each secret and `n_chars` to match. Null texts stay null."""
+    """Keep every row, with a mark in place of each secret and `n_chars` to match. Null texts stay null.
+
+    Very long texts are read to their end, and repeated rows are each treated alike.
+    """
     return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row with its token ids and its place in a sequence. A null text is one end token."""
+    """Each piece of each row with its token ids and its place in a sequence. A null text is one end token.
+
+    A text longer than a sequence gives several pieces, and repeated rows are each packed.
+    """
     return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
