@@ -1,19 +1,19 @@
 """Score texts with a hidden Markov language model, and with add-one unigrams as the baseline to beat.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. The most frequent
-words are the model's symbols. All others share the symbol `RARE`, whose probability is divided among them by
-their exact counts. So only the frequent words, a bounded number, are sent to tasks; the rare ones, none of which
-can be a hot key, meet their counts in a join.
+Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. Every word that is
+seen often enough has an emission row of its own. The others share the row `RARE`, whose probability is divided among
+them by their exact counts. Tasks carry the rows of the most frequent words, a bounded number. Those of all further
+words, none of which can be a hot key, stay in a table and are joined to the texts that need them.
 
-Baum-Welch runs over all training texts: every task adds up expected counts, and Spark sums those by symbol.
+Baum-Welch runs over all training texts: every task adds up expected counts, and Spark sums those by row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from math import log10
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.texts import identified, portions, positions_within, utf8, whole_text
+from featureloom.functions.columns import total
+from featureloom.llm.joins import matches
+from featureloom.llm.markov import HiddenMarkovModel
+from featureloom.llm.texts import identified, mix, portions, utf8, whole_text
+from featureloom.llm.vectors import as_matrix
 from featureloom.operators.lookup import Lookup
-from featureloom.sources.workspace import stage
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring, stage
 
 END = " "
 RARE = 0
-SYMBOL_TYPE = np.dtype("<u2")
-MAX_FREQUENT_WORDS = 2**16 - 1
-# Training restarts the chain this often, which bounds what the backward pass must keep. Scoring never does.
-TRAINING_SPAN = 512
-TRAINING_PORTION_BYTES = 1 << 20
+CODE_TYPE = np.dtype("<i4")
+TRAINING_PORTION_BYTES = 1_900_000
 PORTION_BYTES = 3 << 20
+# A task reports a count for each of the model's rows, so it should read many more tokens than there are rows.
+TOKENS_PER_ROW = 12
+
+_JOINED = "array<struct<place:int,row:long,emission:array<float>>>"
 
 
 def score_texts(
@@ -40,71 +45,108 @@ def score_texts(
     learn_from: Column,
     n_states: int = 8,
     iterations: int = 5,
-    n_frequent: int = MAX_FREQUENT_WORDS,
+    min_count: int = 8,
+    n_frequent: int = 1 << 20,
 ) -> DataFrame:
     """Train on the rows where `learn_from` holds, and score every row.
 
     Returns `doc_id`, `n_tokens`, `n_known` (those seen in training), `train_tokens` (all of training),
-    `base_score` (log10 probability by add-one unigrams) and `score` (by the model). A null or empty text is just
-    its end token. Repeated rows are each counted and scored. Without training rows, both scores are 0.
+    `base_score` (log10 probability by add-one unigrams) and `score` (by the model). Words have their own emissions
+    from `min_count` occurrences in training on. `n_frequent`, the number of words that tasks carry, sets the cost and
+    not the result. Texts of any length are learned and scored as one sequence, and a null or empty one is just its
+    end token. Repeated rows are each counted and scored. Without training rows, both scores are 0, and an empty
+    table gives an empty one.
     """
-    if not 0 <= n_frequent <= MAX_FREQUENT_WORDS:
-        raise ValueError(f"n_frequent must be from 0 to {MAX_FREQUENT_WORDS}")
+    if min(n_states, min_count) < 1 or n_frequent < 0:
+        raise ValueError("n_states and min_count must be positive, and n_frequent must not be negative")
     rows = identified(documents).select(
         F.col("doc_id").cast("long"), whole_text().alias("text"), learn_from.eqNullSafe(True).alias("learn")
     )
-    vocabulary = Vocabulary.of(rows.where("learn").select("text"), n_frequent)
+    vocabulary = Vocabulary.of(rows.select("text", "learn"), min_count, n_frequent)
     encoded = rows.mapInArrow(
         partial(_encode, frequent=vocabulary.frequent["word"].combine_chunks()),
-        "doc_id long, learn boolean, symbols binary, rare_words array<string>",
+        "doc_id long, learn boolean, codes binary, other_words array<string>",
+    )
+    encoded = stage(encoded.withColumn("number", F.monotonically_increasing_id()), "codes")
+    others = encoded.select("number", F.posexplode("other_words").alias("place", "word"))
+    others = others.join(vocabulary.counts.where("n > 0"), "word")
+    places = checkpoint(others.where("has_row").select("number", "place", "row")) if vocabulary.n_joined else None
+
+    training = encoded.where("learn").select("number", "codes")
+    model = _Model.initial(vocabulary, n_states, places)
+    for _ in range(iterations):
+        model = model.improved(training)
+
+    scores = model.with_joined_rows(encoded.select("doc_id", "number", "codes")).mapInArrow(
+        partial(_score, model=model.carried, counts=np.append(0, vocabulary.frequent["n"].to_numpy())),
+        "doc_id long, number long, n_tokens long, n_rare long, known long, log_counts double, model double",
     )
-    encoded = stage(encoded.withColumn("number", F.monotonically_increasing_id()), "symbols")
-    model = baum_welch(encoded.where("learn").select("symbols"), vocabulary.symbol_counts, n_states, iterations)
-
-    rare = encoded.select("number", F.explode("rare_words").alias("word")).join(vocabulary.counts, "word")
-    rare = rare.groupBy("number").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("log_counts"))
-    scores = encoded.select("doc_id", "number", "symbols").mapInArrow(
-        partial(_score, model=model, symbol_counts=vocabulary.symbol_counts),
-        "doc_id long, number long, n_tokens long, n_rare long, frequent_log_counts double, forward double",
+    log_count = F.log10(F.col("n") + 1)
+    of_others = others.groupBy("number").agg(
+        F.count("*").alias("more_known"),
+        F.count_if("has_row").alias("fewer_rare"),
+        F.sum(log_count).alias("more_log_counts"),
+        total(F.when(~F.col("has_row"), log_count)).alias("more_model"),
     )
-    n_tokens, n_rare, rare_log_counts = F.col("n_tokens"), F.col("n_rare"), F.coalesce("log_counts", F.lit(0.0))
-    return Lookup.of(rare, "number", row_level=True).attach(scores).select(
+    scores = Lookup.of(of_others, "number", row_level=True).attach(scores).fillna(0)
+    return scores.select(
         "doc_id",
-        n_tokens,
-        (n_tokens - n_rare + F.coalesce("known", F.lit(0))).alias("n_known"),
+        "n_tokens",
+        F.expr("known + more_known AS n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_log_counts") + rare_log_counts - n_tokens * log10(vocabulary.mass)).alias("base_score"),
-        (F.col("forward") + rare_log_counts - n_rare * log10(vocabulary.rare_mass)).alias("score"),
+        (F.expr("log_counts + more_log_counts") - F.col("n_tokens") * log10(vocabulary.mass)).alias("base_score"),
+        (F.expr("model + more_model") - F.expr("n_rare - fewer_rare") * log10(vocabulary.rare_mass)).alias("score"),
     )
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The count `n` of every `word`, and of the `frequent` ones again as a local table."""
+    """Every `word` with its count `n` in training, whether it `has_row`, and a negative number for that `row`.
+
+    The `frequent` ones are a local table too. A word's place there, from 1, is its code, and all others have the
+    code 0. Those with a row come first, and their code is also their row among the carried ones.
+    """
 
     counts: DataFrame
     frequent: pa.Table
+    least_seen: float
     n_tokens: int
     n_words: int
+    n_rare_tokens: int
+    n_rows: int
 
     @classmethod
-    def of(cls, texts: DataFrame, n_frequent: int) -> Vocabulary:
-        """Count all tokens. Frequent are at most `n_frequent` words, none of which occurs just once."""
-        partial_counts = texts.mapInArrow(_count_words, "word string, n long")
-        counts = stage(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-        n_tokens, n_words, least_count = 0, 0, float("inf")
+    def of(cls, texts: DataFrame, min_count: int, n_frequent: int) -> Vocabulary:
+        """Count all tokens. How frequent a word is depends on all texts, those that are only scored included."""
+        by_task = texts.mapInArrow(_count_words, "word string, n long, seen long")
+        counts = by_task.groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+        rows = {"has_row": F.col("n") >= min_count, "row": -1 - F.monotonically_increasing_id()}
+        counts = stage(counts.withColumns(rows), "vocabulary")
+
+        n_chosen, least_seen = 0, float("inf")
         # N tokens have fewer than sqrt(2 N) different counts.
-        for n, words_with_n in sorted(counts.groupBy("n").count().collect(), reverse=True):
-            n_tokens, n_words = n_tokens + n * words_with_n, n_words + words_with_n
-            if n > 1 and n_words <= n_frequent:
-                least_count = n
-        return cls(counts, counts.where(F.col("n") >= least_count).toArrow().sort_by("word"), n_tokens, n_words)
+        for seen, n_words in sorted(counts.groupBy("seen").count().collect(), reverse=True):
+            if (n_chosen := n_chosen + n_words) <= n_frequent and seen >= min_count:
+                least_seen = seen
+        frequent = counts.where(F.col("seen") >= least_seen).select("word", "n", "has_row", _word_hash()).toArrow()
+        sizes = total("n"), F.count_if(F.col("n") > 0), total(F.expr("if(has_row, 0, n)")), F.count_if("has_row") + 1
+        in_order = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+        return cls(counts, in_order, least_seen, *counts.agg(*sizes).first())
+
+    @property
+    def carried(self) -> pa.Table:
+        """The frequent words that have a row."""
+        return self.frequent.filter(self.frequent["has_row"])
+
+    @property
+    def joined(self) -> DataFrame:
+        """The other words that have one."""
+        return self.counts.where(F.col("has_row") & (F.col("seen") < self.least_seen))
 
     @property
-    def symbol_counts(self) -> np.ndarray:
-        """How often each symbol occurs, `RARE` first."""
-        frequent = self.frequent["n"].to_numpy()
-        return np.append(self.n_tokens - frequent.sum(), frequent)
+    def n_joined(self) -> int:
+        """The number of `joined` words."""
+        return self.n_rows - 1 - len(self.carried)
 
     @property
     def mass(self) -> int:
@@ -113,86 +155,92 @@ class Vocabulary:
 
     @property
     def rare_mass(self) -> int:
-        """The part of `mass` that is not the frequent words'."""
-        return int(self.symbol_counts[RARE]) + self.n_words - len(self.frequent) + 1
+        """The part of `mass` that belongs to words without a row."""
+        return self.n_rare_tokens + self.n_words - (self.n_rows - 1) + 1
+
+
+def _word_hash() -> Column:
+    return F.xxhash64("word").alias("hash")
 
 
 @dataclass(frozen=True)
-class HiddenMarkovModel:
-    """Probabilities of the first state, of the next state by state (rows), and of each symbol (rows) by state."""
-
-    initial: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-
-    def forward(self, steps: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each step: the emission probabilities, the state distribution so far, and the factor that scaled it."""
-        expected, ones = self.initial[None], np.ones_like(self.initial)
-        for symbols in steps:
-            emitted = self.emissions.take(symbols, axis=0)
-            belief = expected[: len(symbols)] * emitted
-            scale = (belief @ ones)[:, None]
-            belief /= scale
-            yield emitted, belief, scale
-            expected = belief @ self.transitions
-
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The exact likelihood of each sequence, however long, by the scaled forward recursion."""
-        scales, places = np.empty(len(symbols)), _by_step(lengths)
-        for at, (_, _, scale) in zip(places, self.forward([symbols[at] for at in places]), strict=True):
-            scales[at] = scale[:, 0]
-        return np.minimum(np.add.reduceat(np.log10(scales, out=scales), np.cumsum(lengths) - lengths), 0)
-
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The expected counts for `initial`, `transitions` and `emissions`, one below the other."""
-        steps = [symbols[at] for at in _by_step(lengths)]
-        moves, states, onward = np.zeros(self.transitions.shape), [], self.transitions[:0]
-        for emitted, belief, scale in reversed(list(self.forward(steps))):
-            moves += belief[: len(onward)].T @ onward
-            backward = np.ones_like(belief)
-            backward[: len(onward)] = onward @ self.transitions.T
-            states.append(belief * backward)
-            onward = emitted * backward / scale
-        seen = np.concatenate(steps[::-1], dtype=np.intp)
-        emissions = [np.bincount(seen, shares, len(self.emissions)) for shares in np.concatenate(states).T]
-        return np.vstack([states[-1].sum(axis=0), moves * self.transitions, np.transpose(emissions)])
-
-    def in_single_precision(self) -> HiddenMarkovModel:
-        """Precise enough for expected counts, and twice as fast."""
-        return HiddenMarkovModel(*(values.astype(np.float32) for values in vars(self).values()))
-
-
-def _by_step(lengths: np.ndarray) -> list[np.ndarray]:
-    """For each time step, where its symbols lie among all. Longer sequences come first, so the ended drop off."""
-    starts = (np.cumsum(lengths) - lengths)[np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return [starts[:n_running] + step for step, n_running in enumerate(running.tolist())]
-
-
-def baum_welch(sequences: DataFrame, symbol_counts: np.ndarray, n_states: int, iterations: int) -> HiddenMarkovModel:
-    """Train on all rows of `symbols`, one pass for each iteration.
-
-    States begin as random variations of the unigram distribution, and apt to stay, from where they quickly tell
-    languages and topics apart. A little of that distribution is always mixed in, so no symbol becomes impossible.
-    """
-    unigrams = ((symbol_counts + 1) / (symbol_counts + 1).sum())[:, None]
-    variation = np.random.default_rng(0).exponential(size=(len(unigrams), n_states))
-    model = _normalised(np.ones(n_states), 1 + 9 * n_states * np.eye(n_states), unigrams * variation)
-    states = [f"state_{state}" for state in range(n_states)]
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    for _ in range(iterations):
-        by_task = sequences.mapInArrow(partial(_expect, model=model.in_single_precision(), states=states), schema)
-        summed = by_task.groupBy("row").sum(*states).toArrow()
-        counts = np.zeros((1 + n_states + len(unigrams), n_states))
-        counts[summed["row"].to_numpy()] = np.column_stack(summed.columns[1:])
+class _Model:
+    """The part that tasks carry and, if there are further words, their `row, emission` and their `places` in texts."""
+
+    vocabulary: Vocabulary
+    places: DataFrame | None
+    states: tuple[str, ...]
+    carried: HiddenMarkovModel | None = None
+    joined: DataFrame | None = None
+
+    @classmethod
+    def initial(cls, vocabulary: Vocabulary, n_states: int, places: DataFrame | None) -> _Model:
+        """Random variations of the unigrams that are apt to stay, and so quickly tell languages and topics apart."""
+        blank = cls(vocabulary, places, states := tuple(f"state_{state}" for state in range(n_states)))
+
+        def varied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = _variations(batch["n"].to_numpy(), batch["hash"].to_numpy(), n_states)
+                yield _as_rows(batch["row"], counts, states)
+
+        emissions = _variations(blank._unigram_counts(), np.append(0, vocabulary.carried["hash"].to_numpy()), n_states)
+        joined = vocabulary.joined.select("row", "n", _word_hash()).mapInArrow(varied, blank._schema)
+        return blank._normalised(np.ones(n_states), 1 + 9 * n_states * np.eye(n_states), emissions, joined)
+
+    def improved(self, sequences: DataFrame) -> _Model:
+        """One pass of Baum-Welch. A little of the unigram distribution is mixed in, so no word becomes impossible."""
+        n_states, n_carried, vocabulary = len(self.states), len(self.carried.emissions), self.vocabulary
+        in_single_precision = HiddenMarkovModel(*(part.astype(np.float32) for part in vars(self.carried).values()))
+        tasks = self.with_joined_rows(sequences).coalesce(ceil((vocabulary.n_tokens + 1) / TOKENS_PER_ROW / n_carried))
+        by_task = tasks.mapInArrow(partial(_expect, model=in_single_precision, states=self.states), self._schema)
+
+        share = vocabulary.n_rows / (vocabulary.n_tokens + vocabulary.n_rows) / n_states
+        if vocabulary.n_joined:
+            by_task = by_task.union(vocabulary.joined.select("row", *[(F.col("n") + 1) * share] * n_states))
+        summed = by_task.groupBy("row").agg(*(F.sum(state).cast("float").alias(state) for state in self.states))
+        summed = checkpoint(summed) if vocabulary.n_joined else summed
+
+        collected, counts = summed.where("row >= 0").toArrow(), np.zeros((1 + n_states + n_carried, n_states))
+        counts[collected["row"].to_numpy()] = np.column_stack(collected.columns[1:])
         initial, transitions, emissions = np.split(counts, [1, 1 + n_states])
-        model = _normalised(initial[0] + 1, transitions + 1, emissions + unigrams * len(unigrams) / n_states)
-    return model
+        emissions += (self._unigram_counts()[:, None] + 1) * share
+        return self._normalised(initial[0] + 1, transitions + 1, emissions, summed.where("row < 0"))
 
+    def with_joined_rows(self, sequences: DataFrame) -> DataFrame:
+        """Add `joined`: for a text's further words, their `place` among its codes 0, their `row` and its `emission`."""
+        if self.joined is None:
+            return sequences.withColumn("joined", F.lit(None).cast(_JOINED))
+        needed = matches(self.places, self.joined, "row").groupBy("number")
+        needed = needed.agg(F.collect_list(F.struct("place", "row", "emission")).alias("joined"))
+        return Lookup.of(needed, "number", row_level=True).attach(sequences)
+
+    @property
+    def _schema(self) -> str:
+        return ", ".join(["row long", *(f"{state} float" for state in self.states)])
 
-def _normalised(initial: np.ndarray, transitions: np.ndarray, emissions: np.ndarray) -> HiddenMarkovModel:
-    by_state = transitions / transitions.sum(axis=1, keepdims=True)
-    return HiddenMarkovModel(initial / initial.sum(), by_state, emissions / emissions.sum(axis=0))
+    def _unigram_counts(self) -> np.ndarray:
+        return np.append(self.vocabulary.n_rare_tokens, self.vocabulary.carried["n"].to_numpy())
+
+    def _normalised(self, initial: np.ndarray, moves: np.ndarray, emissions: np.ndarray, joined: DataFrame) -> _Model:
+        totals, rows = emissions.sum(axis=0), None
+        if self.vocabulary.n_joined:
+            joined, measured = checkpoint_measuring(joined, **{state: F.sum(state) for state in self.states})
+            totals += [measured[state] for state in self.states]
+            shares = (F.col(state) / of_state for state, of_state in zip(self.states, totals.tolist(), strict=True))
+            rows = joined.select("row", F.array(*shares).cast("array<float>").alias("emission"))
+        by_state = moves / moves.sum(axis=1, keepdims=True)
+        carried = HiddenMarkovModel(initial / initial.sum(), by_state, (emissions / totals).astype(np.float32))
+        return replace(self, carried=carried, joined=rows)
+
+
+def _variations(counts: np.ndarray, hashes: np.ndarray, n_states: int) -> np.ndarray:
+    """Each count plus 1, times an exponential draw for each state that depends on the word alone."""
+    bits = mix(hashes.view(np.uint64)[:, None] + np.arange(1, n_states + 1, dtype=np.uint64)) >> np.uint64(12)
+    return -np.log((bits + 0.5) / 2**52) * (counts[:, None] + 1)
+
+
+def _as_rows(rows: np.ndarray | pa.Array, counts: np.ndarray, states: tuple[str, ...]) -> pa.RecordBatch:
+    return pa.record_batch([rows, *counts.T.astype(np.float32)], names=["row", *states])
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -206,58 +254,77 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "text", PORTION_BYTES):
-        yield pa.record_batch(pc.value_counts(_tokens(batch["text"])[0]).flatten(), names=["word", "n"])
-        yield pa.record_batch({"word": pa.array([END], batch["text"].type), "n": [len(batch)]})
+        (words, ends), learn = _tokens(batch["text"]), batch["learn"].to_numpy(zero_copy_only=False)
+        coded = words.dictionary_encode()
+        numbers, size = coded.indices.to_numpy(), len(coded.dictionary)
+        learned = numbers[np.repeat(learn, np.diff(ends, prepend=0))]
+        yield pa.record_batch(
+            {
+                "word": pa.concat_arrays([coded.dictionary, pa.array([END], words.type)]),
+                "n": np.append(np.bincount(learned, minlength=size), learn.sum()),
+                "seen": np.append(np.bincount(numbers, minlength=size), len(learn)),
+            }
+        )
 
 
 def _encode(batches: Iterator[pa.RecordBatch], frequent: pa.Array) -> Iterator[pa.RecordBatch]:
-    end_symbol = pc.index(frequent, END).as_py() + 1
+    end_code = pc.index(frequent, END).as_py() + 1
     for batch in portions(batches, "text", PORTION_BYTES):
         words, ends = _tokens(batch["text"])
-        symbols = pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
-        symbols = np.insert(symbols.astype(SYMBOL_TYPE), ends, end_symbol)
+        codes = pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
+        codes = np.insert(codes.astype(CODE_TYPE), ends, end_code)
         offsets = np.append(0, ends + np.arange(1, len(ends) + 1))
-        packed = [some.tobytes() for some in np.split(symbols, offsets[1:-1])]
+        packed = [some.tobytes() for some in np.split(codes, offsets[1:-1])]
 
-        rare = np.flatnonzero(symbols == RARE)
+        uncoded = np.flatnonzero(codes == 0)
         word_numbers = np.insert(np.arange(len(words)), ends, len(words))
-        rare_words = pa.concat_arrays([words, pa.array([END], words.type)]).take(word_numbers[rare])
-        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets).astype(np.int32), rare_words)
-        columns = [batch["doc_id"], batch["learn"], pa.array(packed, pa.binary()), rare_words]
-        yield pa.record_batch(columns, names=["doc_id", "learn", "symbols", "rare_words"])
-
-
-def _symbols_and_lengths(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    packed = utf8(batch["symbols"])
-    return np.frombuffer(b"".join(packed), SYMBOL_TYPE), np.array([len(one) // SYMBOL_TYPE.itemsize for one in packed])
-
-
-def _expect(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, states: list[str]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((1 + len(states) + len(model.emissions), len(states)))
-    for batch in portions(batches, "symbols", TRAINING_PORTION_BYTES):
-        symbols, lengths = _symbols_and_lengths(batch)
-        n_spans = -(-lengths // TRAINING_SPAN)
-        spans = np.minimum(np.repeat(lengths, n_spans) - positions_within(n_spans) * TRAINING_SPAN, TRAINING_SPAN)
-        counts += model.expected_counts(symbols, spans)
-    used = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch([used, *counts[used].T], names=["row", *states])
-
-
-def _score(
-    batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, symbol_counts: np.ndarray
+        others = pa.concat_arrays([words, pa.array([END], words.type)]).take(word_numbers[uncoded])
+        others = pa.ListArray.from_arrays(np.searchsorted(uncoded, offsets).astype(np.int32), others)
+        columns = [batch["doc_id"], batch["learn"], pa.array(packed, pa.binary()), others]
+        yield pa.record_batch(columns, names=["doc_id", "learn", "codes", "other_words"])
+
+
+class _Portion:
+    """Encoded texts as `symbols` of a `model` in which their joined `rows` follow the carried ones."""
+
+    def __init__(self, batch: pa.RecordBatch, model: HiddenMarkovModel) -> None:
+        packed, n_carried = utf8(batch["codes"]), len(model.emissions)
+        self.codes = np.frombuffer(b"".join(packed), CODE_TYPE)
+        self.lengths = np.array([len(one) // CODE_TYPE.itemsize for one in packed])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.symbols, self.model = np.where(self.codes < n_carried, self.codes, RARE), model
+
+        joined = batch["joined"].flatten()
+        self.rows, firsts, numbers = np.unique(joined.field("row").to_numpy(), return_index=True, return_inverse=True)
+        if len(joined):
+            uncoded = np.flatnonzero(self.codes == 0)
+            before = np.repeat(np.searchsorted(uncoded, self.starts), batch["joined"].value_lengths().fill_null(0))
+            self.symbols[uncoded[before + joined.field("place").to_numpy()]] = n_carried + numbers
+            emissions = as_matrix(joined.field("emission"), len(model.initial))[firsts]
+            self.model = replace(model, emissions=np.vstack([model.emissions, emissions]))
+
+
+def _expect(
+    batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, states: tuple[str, ...]
 ) -> Iterator[pa.RecordBatch]:
-    log_counts = np.log10(symbol_counts + 1)
-    log_counts[RARE] = 0
-    for batch in portions(batches, "symbols", PORTION_BYTES):
-        symbols, lengths = _symbols_and_lengths(batch)
-        starts = np.cumsum(lengths) - lengths
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "number": batch["number"],
-                "n_tokens": lengths,
-                "n_rare": np.add.reduceat(symbols == RARE, starts, dtype=np.int64),
-                "frequent_log_counts": np.add.reduceat(log_counts[symbols], starts),
-                "forward": model.log10_likelihoods(symbols, lengths),
-            }
-        )
+    carried = np.zeros((1 + len(states) + len(model.emissions), len(states)), order="F")
+    for batch in portions(batches, "codes", TRAINING_PORTION_BYTES):
+        portion = _Portion(batch, model)
+        counts = portion.model.expected_counts(portion.symbols, portion.lengths)
+        carried += counts[: len(carried)]
+        yield _as_rows(portion.rows, counts[len(carried) :], states)
+    used = np.flatnonzero(carried.any(axis=1))
+    yield _as_rows(used, carried[used], states)
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each text's figures as far as the `counts` of the codes tell, with all other words taken as unseen."""
+    log_counts, codes = np.log10(counts + 1), np.arange(len(counts))
+    is_rare = (codes == 0) | (codes >= len(model.emissions))
+    by_code = {"n_rare": is_rare.astype(int), "known": np.sign(counts), "log_counts": log_counts}
+    by_code["model"] = log_counts * is_rare
+    for batch in portions(batches, "codes", PORTION_BYTES):
+        portion = _Portion(batch, model)
+        sums = {name: np.add.reduceat(values[portion.codes], portion.starts) for name, values in by_code.items()}
+        sums["model"] += portion.model.log10_likelihoods(portion.symbols, portion.lengths)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "number": batch["number"], "n_tokens": portion.lengths} | sums)

@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.llm import jobs
-from featureloom.llm.language_model import HiddenMarkovModel, score_texts
+from featureloom.llm import jobs, markov
+from featureloom.llm.language_model import score_texts
+from featureloom.llm.markov import HiddenMarkovModel
 from featureloom.sources.tables import read_table
-from tests.llm.conftest import ODD_IDS, ODD_TEXTS, by_id, odd_rows
+from tests.llm.conftest import ODD_IDS, ODD_TEXTS, by_id, odd_rows, prose
 
 MODEL = HiddenMarkovModel(
     np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]), np.array([[0.5, 0.1], [0.4, 0.3], [0.1, 0.6]])
@@ -27,7 +28,10 @@ def paths(symbols):
         yield states, MODEL.initial[states[0]] * moves * prod(MODEL.emissions[step] for step in zip(symbols, states))
 
 
-def test_likelihoods_and_expected_counts_match_the_sum_over_all_paths():
+@pytest.mark.parametrize("span", [1, 2, 1024])
+def test_likelihoods_and_expected_counts_match_the_sum_over_all_paths(monkeypatch, span):
+    monkeypatch.setattr(markov, "SPAN", span)
+    monkeypatch.setattr(markov, "SYMBOLS_AT_ONCE", 3 * span)
     likelihoods, counts = [sum(chance for _, chance in paths(symbols)) for symbols in SEQUENCES], np.zeros((6, 2))
     for symbols, likelihood in zip(SEQUENCES, likelihoods):
         for states, chance in paths(symbols):
@@ -38,6 +42,36 @@ def test_likelihoods_and_expected_counts_match_the_sum_over_all_paths():
     np.testing.assert_allclose(MODEL.expected_counts(*flat), counts)
 
 
+def test_a_long_text_equals_plain_forward_backward():
+    symbols = np.random.default_rng(0).integers(3, size=5000)
+    emitted, forward, scales = MODEL.emissions[symbols], [], []
+    for row in emitted:
+        belief = (forward[-1] @ MODEL.transitions if forward else MODEL.initial) * row
+        scales.append(belief.sum())
+        forward.append(belief / belief.sum())
+    backward, counts = np.ones(2), np.zeros((6, 2))
+    for at in reversed(range(5000)):
+        counts[3 + symbols[at]] += forward[at] * backward
+        onward = emitted[at] * backward / scales[at]
+        if at:
+            counts[1:3] += np.outer(forward[at - 1], onward) * MODEL.transitions
+            backward = MODEL.transitions @ onward
+    counts[0] = forward[0] * backward
+    np.testing.assert_allclose(MODEL.expected_counts(symbols, np.array([5000])), counts)
+    np.testing.assert_allclose(MODEL.log10_likelihoods(symbols, np.array([5000])), np.log10(scales).sum())
+
+
+@pytest.mark.parametrize("min_count", [1, 3])
+def test_scores_are_the_same_whether_emission_rows_are_carried_or_joined(corpus, min_count):
+    texts = corpus([" ".join(prose(n, 150, "abc" if n % 2 else "xyz")) for n in range(30)] + ["unseen " * 500])
+    carried, joined = (
+        sorted(score_texts(texts, F.col("doc_id") < 25, iterations=2, min_count=min_count, n_frequent=n).collect())
+        for n in (10**6, 20)
+    )
+    np.testing.assert_allclose(joined, carried, rtol=1e-5)
+    assert all(row.score > row.base_score for row in joined[:25])
+
+
 def assert_baseline(rows, texts, training_ids):
     tokens = {doc_id: [*(text or "").encode().lower().split(), None] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id in training_ids for token in tokens[doc_id])
