@@ -1,11 +1,9 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
-The vectors are dealt by hash into shards of bounded size, and each shard grows its own forest. A query walks
-all trees of a forest through one priority queue, so it always opens the most promising leaf of any tree next.
-The vectors in the opened leaves are ranked exactly, and the best of each shard are merged.
-
-How many leaves to open is measured, not guessed: every shard compares its forest with brute force on some
-of its own vectors. Clustered data needs few; data without structure needs many, and gets them.
+The top levels of the trees are fitted on a sample and divide the table into regions. Each region grows its own
+forest, or several if it is larger than a shard, as that of a much copied vector is. One priority queue decides
+which regions a query visits, and within each, which leaf of any tree it opens next. The vectors in the opened
+leaves are ranked exactly, and the best of each shard are merged.
 """
 
 from __future__ import annotations
@@ -13,45 +11,53 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from heapq import heappop, heappush
 from io import BytesIO
-from itertools import islice
-from math import ceil, log2
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.llm.projection_trees import Forest, ForestSettings, Router
+from featureloom.llm.vectors import as_matrix
+from featureloom.operators.lookup import Lookup
 from featureloom.session import shuffle_partitions
-from featureloom.sources.workspace import checkpoint
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring, stage
 
-CALIBRATION_QUERIES = 32
 QUERIES_PER_BLOCK = (64, 16_384)
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The shape of the forests, and the share of the true `k` nearest that each must find."""
-
-    k: int = 20
-    recall: float = 0.95
-    n_trees: int = 16
-    leaf_size: int = 128
-    shard_rows: int = 16_384
-
-
 DEFAULT_SETTINGS = ForestSettings()
 
+_REGION = ("dimensions", "region")
+
 
 @dataclass(frozen=True)
 class ForestIndex:
-    """`dimensions, shard, forest`: one stored row for each shard and length of vector."""
+    """`dimensions, region, shard, forest` for each shard, and the `n_rows` and `n_shards` of each region.
+
+    There is a router for each length of vector that has more rows than a shard. The others have one region.
+    """
 
     forests: DataFrame
+    regions: Lookup
+    routers: dict[int, Router]
     n_shards: int
     k: int
 
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Each usable query once for each `region` that it visits."""
+        routers, k, sizes = self.routers, self.k, {width: {} for width in self.routers}
+        for row in self.regions.table.where(F.col("dimensions").isin(list(routers))).collect():
+            sizes[row.dimensions][row.region] = row.n_rows
+
+        @F.arrow_udf("array<long>")
+        def visited(embeddings: pa.Array) -> pa.Array:
+            vectors = embeddings.to_numpy(zero_copy_only=False)
+            lists = [routers[n].visits(one, sizes[n], k) if (n := len(one)) in routers else [0] for one in vectors]
+            return pa.array(lists, pa.list_(pa.int64()))
+
+        return usable_vectors(queries).distinct().withColumn("region", F.explode_outer(visited("embedding")))
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id, embedding, dimensions`, but no vector that is null, zero, without id, or not finite throughout."""
@@ -62,134 +68,67 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def build_index(embeddings: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> ForestIndex:
-    """Index every usable row of `vec_id, embedding`. Other columns are ignored, and an id is indexed once."""
+    """Index every usable row of `vec_id, embedding`. Other columns are ignored, and a repeated row is indexed once."""
+    routers = _fit_routers(vectors := usable_vectors(embeddings), settings)
+
+    @F.arrow_udf("long")
+    def region_of(lists: pa.Array) -> pa.Array:
+        regions, widths = np.zeros(len(lists), np.int64), lists.value_lengths().to_numpy()
+        for width, router in routers.items():
+            regions[widths == width] = router.regions(as_matrix(lists.filter(widths == width), width))
+        return pa.array(regions)
 
     def grow(shard: pa.Table) -> pa.Table:
         forest = Forest.grow(*_ids_and_vectors(shard), settings)
-        return shard.select(["dimensions", "shard"]).slice(0, 1).append_column("forest", _packed(**vars(forest)))
+        return shard.select([*_REGION, "shard"]).slice(0, 1).append_column("forest", _packed(**vars(forest)))
 
-    n_shards = max(ceil(embeddings.count() / settings.shard_rows), 1)
-    shards = usable_vectors(embeddings).withColumn("shard", _dealt(n_shards)).groupBy("dimensions", "shard")
-    forests = shards.applyInArrow(grow, "dimensions int, shard long, forest binary")
-    return ForestIndex(checkpoint(forests), n_shards, settings.k)
+    placed = stage(vectors.withColumn("region", region_of("embedding")), "regions")
+    n_shards = F.greatest(F.round(F.count("*") / settings.shard_rows), F.lit(1)).cast("long").alias("n_shards")
+    regions = Lookup.of(placed.groupBy(*_REGION).agg(F.count("*").alias("n_rows"), n_shards), _REGION)
+    shards = regions.attach(placed).withColumn("shard", _dealt("n_shards")).groupBy(*_REGION, "shard")
+    forests = shards.applyInArrow(grow, "dimensions int, region long, shard long, forest binary")
+    forests, measured = checkpoint_measuring(forests, n=F.count("*"))
+    return ForestIndex(forests, regions, routers, measured["n"], settings.k)
 
 
 def nearest_neighbours(index: ForestIndex, queries: DataFrame) -> DataFrame:
     """`query_id, rank, vec_id, score`: the `k` best found for each usable query (`vec_id, embedding`), or all if fewer.
 
     The score is the exact inner product in double precision, and ties go to the smaller `vec_id`. A query never
-    finds its own id, nor a vector of another length. A repeated query is answered once.
+    finds its own id, nor a vector of another length. A repeated query is answered once, and an empty table on
+    either side gives an empty one.
     """
 
     def gather(block: pa.Table) -> pa.Table:
         ids, vectors = _ids_and_vectors(block)
         packed = _packed(ids=ids, vectors=vectors)
-        return block.select(["dimensions", "block"]).slice(0, 1).append_column("queries", packed)
+        return block.select([*_REGION, "block", "n_shards"]).slice(0, 1).append_column("queries", packed)
 
     # As many blocks as keep the tasks busy, within the bounds on their size.
-    n_queries, (smallest, largest) = queries.count(), QUERIES_PER_BLOCK
-    n_wanted = ceil(shuffle_partitions(queries.sparkSession) / index.n_shards)
-    n_blocks = max(min(n_wanted, n_queries // smallest), n_queries // largest + 1)
-    blocks = usable_vectors(queries).withColumn("block", _dealt(n_blocks)).groupBy("dimensions", "block")
-    blocks = blocks.applyInArrow(gather, "dimensions int, block long, queries binary")
-
-    forests = index.forests.withColumn("block", _each_of(n_blocks)).hint("merge")
-    pairs = forests.join(blocks.withColumn("shard", _each_of(index.n_shards)), ["dimensions", "shard", "block"])
+    visits, (smallest, largest) = checkpoint(index.visits(queries)), QUERIES_PER_BLOCK
+    n_wanted = F.lit(ceil(shuffle_partitions(queries.sparkSession) / max(index.n_shards, 1)))
+    n_blocks = F.greatest(F.least(n_wanted, F.floor(F.count("*") / smallest)), F.ceil(F.count("*") / largest))
+    counted = index.regions.attach(visits.groupBy(*_REGION).agg(n_blocks.alias("n_blocks")))
+    visited = Lookup.of(counted.drop("n_rows"), _REGION)
+    blocks = visited.attach(visits).withColumn("block", _dealt("n_blocks")).groupBy(*_REGION, "block")
+    blocks = blocks.applyInArrow(gather, "dimensions int, region long, block long, n_shards long, queries binary")
+
+    forests = visited.attach(index.forests).select(*index.forests.columns, _each_of("n_blocks").alias("block"))
+    pairs = forests.hint("merge").join(blocks.withColumn("shard", _each_of("n_shards")), [*_REGION, "shard", "block"])
     found = pairs.mapInArrow(partial(_search, k=index.k), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= index.k)
 
 
-@dataclass
-class Forest:
-    """Balanced trees over one shard. Node 1 is a tree's root, and node `n` has the children `2n` and `2n + 1`.
-
-    A plane holds a unit normal and then its offset. `leaves` lists, by tree and leaf, positions in `vectors`.
-    """
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    planes: np.ndarray
-    leaves: np.ndarray
-    leaves_to_open: int = 0
-
-    @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> Forest:
-        """Build the trees, and find how many leaves the wanted recall takes."""
-        random = np.random.default_rng(len(ids))
-        # One more coordinate puts all vectors on a sphere, where the nearest have the largest inner product.
-        scaled = vectors / np.abs(vectors).max()
-        squares = np.einsum("ij,ij->i", scaled, scaled)
-        points = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        points = points.astype(np.float32)
-        depth = max(ceil(log2(len(ids) / settings.leaf_size)), 0)
-        planes, leaves = zip(*(_grow_tree(points, depth, random) for _ in range(settings.n_trees)), strict=True)
-        forest = cls(ids, vectors, np.stack(planes), np.concatenate(leaves))
-
-        probes = random.permutation(len(ids))[:CALIBRATION_QUERIES]
-        needed = np.concatenate([forest.leaves_until_found(probe, settings.k) for probe in probes] + [[1]])
-        forest.leaves_to_open = int(np.quantile(needed, settings.recall, method="higher"))
-        return forest
-
-    def walk(self, query: np.ndarray) -> Iterator[int]:
-        """The leaves of all trees, by how far the query would have to move across planes to lie in them."""
-        n_trees, n_leaves, _ = self.planes.shape
-        direction = query / np.abs(query).max()
-        point = np.append(direction / np.linalg.norm(direction), -1).astype(np.float32)
-        queue = [(0.0, tree, 1) for tree in range(n_trees)]
-        while queue:
-            distance, tree, node = heappop(queue)
-            while node < n_leaves:
-                margin = float(point.dot(self.planes[tree, node]))
-                node = 2 * node + (margin > 0)
-                heappush(queue, (distance + abs(margin), tree, node ^ 1))
-            yield (tree - 1) * n_leaves + node
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and scores of the best `k` in the leaves that the query opens."""
-        opened = np.zeros(len(self.ids), bool)
-        opened[self.leaves[list(islice(self.walk(query), int(self.leaves_to_open)))]] = True
-        return self.best_of(np.flatnonzero(opened & (self.ids != query_id)), query, k)
-
-    def best_of(self, candidates: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Exact ranking. Unlike a matrix product, `einsum` gives equal vectors the very same score."""
-        scores = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
-        if len(scores) > k:
-            good_enough = scores >= np.partition(scores, -k)[-k]
-            candidates, scores = candidates[good_enough], scores[good_enough]
-        best = np.argsort(-scores, kind="stable")[:k]
-        return candidates[best], scores[best]
-
-    def leaves_until_found(self, probe: int, k: int) -> np.ndarray:
-        """For each true neighbour of one of the vectors, how many leaves are opened until it appears."""
-        nearest, _ = self.best_of(np.delete(np.arange(len(self.ids)), probe), self.vectors[probe], k)
-        missing, needed = np.isin(np.arange(len(self.ids)), nearest), []
-        for n_opened, leaf in enumerate(self.walk(self.vectors[probe]), 1):
-            members = self.leaves[leaf]
-            needed += [n_opened] * len(set(members[missing[members]]))
-            missing[members] = False
-            if len(needed) == len(nearest):
-                break
-        return np.array(needed)
-
-
-def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Halve each node along the line between two random members. Equal vectors are halved too, so no leaf is large."""
-    n, order = len(points), np.arange(len(points))
-    planes = np.zeros((2**depth, points.shape[1]), np.float32)
-    for node in range(1, 2**depth):
-        level = node.bit_length() - 1
-        start, middle, stop = ((2 * (node - 2**level) + half) * n >> (level + 1) for half in range(3))
-        members = points[order[start:stop]]
-        normal = np.subtract(*members[random.choice(len(members), 2, replace=False)])
-        normal /= np.linalg.norm(normal) or 1
-        heights = members @ normal
-        rising = np.argsort(heights, kind="stable")
-        order[start:stop] = order[start:stop][rising]
-        planes[node] = np.append(normal[:-1], heights[rising[middle - start - 1 : middle - start + 1]].mean())
-    # All leaves are made as long as the longest, by lending the shorter ones a member of the next.
-    places = (np.arange(2**depth) * n >> depth)[:, None] + np.arange(ceil(n / 2**depth))
-    return planes, order[places].astype(np.int32)
+def _fit_routers(vectors: DataFrame, settings: ForestSettings) -> dict[int, Router]:
+    """Ids are drawn by their hash, so neither order nor partitioning matters."""
+    routers = {}
+    for width, n_rows in vectors.groupBy("dimensions").count().where(F.col("count") > settings.shard_rows).collect():
+        size = max(settings.sample_values // width, 1)
+        drawn = (F.col("dimensions") == width) & (F.pmod(F.hash("vec_id"), F.lit(1 << 30)) < (size << 30) // n_rows + 1)
+        if len(sample := vectors.where(drawn).dropDuplicates(["vec_id"]).toArrow()):
+            routers[width] = Router.grow(_ids_and_vectors(sample)[1], n_rows, settings)
+    return routers
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -202,12 +141,12 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
 
-def _dealt(n_parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
+def _dealt(n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(n_parts))
 
 
-def _each_of(n_parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1)))
+def _each_of(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n_parts) - 1))
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from featureloom.llm import jobs
-from featureloom.llm.neighbours import Forest, ForestSettings, build_index, nearest_neighbours
+from featureloom.llm.neighbours import build_index, nearest_neighbours
+from featureloom.llm.projection_trees import Forest, ForestSettings
 from featureloom.sources.tables import read_table
 from tests.comparing import assert_rows
 
@@ -33,7 +34,7 @@ def test_recall_over_several_shards_with_vectors_of_very_different_length(table)
     rows = table(SCHEMA, enumerate(vectors.tolist()))
     index = build_index(rows, ForestSettings(k=10, leaf_size=16, shard_rows=1000))
     found = nearest_neighbours(index, rows.where("vec_id % 20 = 0"))
-    assert index.n_shards == 3 and recall_of(found, vectors, 10) >= 0.9
+    assert index.n_shards == 4 and recall_of(found, vectors, 10) >= 0.9
 
 
 def test_clustered_vectors_need_only_a_few_leaves():
@@ -45,6 +46,31 @@ def test_clustered_vectors_need_only_a_few_leaves():
     assert all(len(np.unique(tree)) == 4000 for tree in np.split(forest.leaves, 16))
 
 
+def test_on_clustered_vectors_a_query_visits_as_few_regions_in_a_larger_table(table):
+    visits = {}
+    for n_clusters in (50, 400):
+        random, n = np.random.default_rng(0), 40 * n_clusters
+        vectors = random.normal(size=(n_clusters, 32)).repeat(40, axis=0) + random.normal(0, 0.03, (n, 32))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        rows = table(SCHEMA, enumerate(vectors.tolist()))
+        index = build_index(rows, ForestSettings(k=10, leaf_size=32, n_trees=4, shard_rows=250, sample_values=1 << 17))
+        queries = rows.where("vec_id % 20 = 0")
+        visits[index.n_shards] = index.visits(queries).count() / (n / 20)
+        assert recall_of(nearest_neighbours(index, queries), vectors, 10) >= 0.9
+    assert visits[8] < 2 and visits[64] < 2
+
+
+def test_a_much_copied_vector_is_split_and_an_outsized_one_is_found_by_all(table):
+    vectors = np.abs(np.random.default_rng(0).normal(size=(1500, 8)))
+    vectors[::3], vectors[7] = vectors[0], 1000 * np.eye(8)[0] + 50
+    rows = table(SCHEMA, enumerate(vectors.tolist()))
+    index = build_index(rows, ForestSettings(k=5, shard_rows=100, sample_values=1200))
+    regions = {row.region: row for row in index.regions.table.collect()}
+    assert -1 in regions and max(row.n_rows / row.n_shards for row in regions.values()) <= 150
+    found = nearest_neighbours(index, rows.where("vec_id % 20 = 0"))
+    assert found.count() == 75 * 5 and {row.vec_id for row in found.where("rank = 1").collect()} == {7}
+
+
 def test_the_job_reaches_its_recall(spark, small_dir):
     rows = read_table(spark, small_dir, "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in rows])
