@@ -1,136 +1,211 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., 2002), and a support vector machine over it.
+"""The gap-weighted subsequence kernel on sentences (Lodhi et al., 2002), and a support vector machine over it.
 
-Two words are similar if they share subsequences of letters; each skipped letter lowers a subsequence's weight.
-The machine works in the span of some landmark words (the Nystrom method), where it is linear. Its decision
-function, a weighted sum of kernels with the landmarks, is folded into one weight per subsequence, so scoring
-a word costs the same however many landmarks there are.
+Two strings are similar if they share subsequences of characters, spaces among them, and each skipped character
+lowers a subsequence's weight. The machine works in the span of some landmarks (the Nystrom method). Its decision
+function, a weighted sum of kernels with the landmarks, is folded into one weight per subsequence, so scoring a
+text costs the same however many landmarks there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from featureloom.llm.texts import mix
+from featureloom.llm.texts import mix, positions_within
 
-SLOT_BITS = 22
-WORDS_AT_ONCE = 512
-_GAP_BITS = 4
+# No subsequence holds this character, and enough of them in a row cannot be skipped either.
+BREAK = "\0"
+# Few enough that the keys of one pattern stay in the processor's cache.
+CHARACTERS_AT_ONCE = 1 << 15
+EXAMPLES_AT_ONCE = 512
+_SLOT_BITS = 20
+# Examples outside the margin leave weights of no more than this.
+_ROUNDING = 1e-6
+
+
+class Sparse(NamedTuple):
+    """The entries of a matrix that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Counts subsequences of `length` characters, a word's two ends included, that skip at most `max_gap` in all."""
-
-    length: int = 4
-    max_gap: int = 2
-    decay: float = 0.7
-
-    def embed(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The words as sparse unit vectors whose inner products are the kernel: word numbers, slots and values."""
-        by_size = defaultdict(list)
-        for number, word in enumerate(words):
-            by_size[max(len(word) + 2, self.length)].append(number)
-        for size, numbers in by_size.items():
-            places = self._places(size)
-            for some in np.array_split(numbers, len(numbers) // WORDS_AT_ONCE + 1):
-                marked = "".join(f" {words[number]}".ljust(size) for number in some.tolist())
-                rows, slots, values = self._embed_alike(np.frombuffer(marked.encode("utf-32-le"), "<u4"), size, places)
-                yield some[rows], slots, values
-
-    def _places(self, size: int) -> np.ndarray:
-        reach = self.length + self.max_gap
-        return np.array(
-            [
-                (first, *others)
-                for first in range(size)
-                for others in combinations(range(first + 1, min(first + reach, size)), self.length - 1)
-            ]
-        )
-
-    def _embed_alike(self, characters: np.ndarray, size: int, places: np.ndarray) -> tuple[np.ndarray, ...]:
-        gaps = (places[:, -1] - places[:, 0] + 1 - self.length).astype(np.uint32)
-        keys = np.tile(gaps, (len(characters) // size, 1))
-        for n, place in enumerate(places.T, 1):
-            hashed = mix(characters + np.uint64(n << 32)) >> np.uint64(64 - SLOT_BITS)
-            keys ^= (hashed.astype(np.uint32) << _GAP_BITS).reshape(-1, size).take(place, axis=1)
-        keys.sort(axis=1)
-        slots = keys >> _GAP_BITS
-        firsts = np.flatnonzero(np.diff(slots, axis=1, prepend=np.uint32(2**SLOT_BITS)))
-        weights = (self.decay ** np.arange(2**_GAP_BITS, dtype=np.float32)).take(keys.ravel() & (2**_GAP_BITS - 1))
-        rows, values = firsts // len(places), np.add.reduceat(weights, firsts)
-        return rows, slots.ravel()[firsts], values / np.sqrt(np.bincount(rows, values**2))[rows]
-
-    def matrix(self, words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-        """The kernel of every word with every landmark."""
-        owners, slots, values = map(np.concatenate, zip(*self.embed(landmarks), strict=True))
-        used, numbers = np.unique(slots, return_inverse=True)
-        number_of = np.full(2**SLOT_BITS, -1, np.int32)
-        number_of[used] = np.arange(len(used))
-        by_slot = np.zeros((len(used), len(landmarks)), np.float32)
-        by_slot[numbers, owners] = values
-
-        kernel = np.zeros((len(words), len(landmarks)), np.float32)
-        for rows, slots, values in self.embed(words):
-            shared = number_of[slots] >= 0
-            rows, numbers, values = rows[shared], number_of[slots[shared]], values[shared].astype(np.float32)
-            bounds = np.flatnonzero(np.diff(rows, prepend=-1, append=-1)).tolist()
-            for start, stop in zip(bounds, bounds[1:], strict=False):
-                kernel[rows[start]] = values[start:stop] @ by_slot[numbers[start:stop]]
-        return kernel
+    """Counts subsequences of `length` characters that skip at most `max_skip` between any two of them."""
+
+    length: int = 5
+    max_skip: int = 1
+    decay: float = 0.95
+
+    @property
+    def reach(self) -> int:
+        """How far beyond its first character a subsequence can end."""
+        return (self.length - 1) * (self.max_skip + 1)
+
+    @property
+    def barrier(self) -> str:
+        """What keeps the subsequences of two sentences apart."""
+        return BREAK * (self.max_skip + 1)
+
+    def patterns(self, characters: np.ndarray) -> list[tuple[tuple[int, ...], np.ndarray]]:
+        """For each way to skip: the offsets that it takes, and a hash of its subsequence from every character on."""
+        padded = np.pad(characters, (0, self.reach)).astype(np.uint64)
+        mixed = mix(padded + np.uint64(1))
+        hashes = [(mixed * odd >> np.uint64(32)).astype(np.uint32) for odd in self._multipliers]
+        found = [((0,), hashes[0][: len(characters)])]
+        for hashed in hashes[1:]:
+            onward = [(taken, keys, taken[-1] + step) for taken, keys in found for step in range(1, self.max_skip + 2)]
+            found = [((*taken, at), keys ^ hashed[at : at + len(keys)]) for taken, keys, at in onward]
+        return found
+
+    def weight(self, offsets: tuple[int, ...]) -> float:
+        """What a subsequence with these offsets counts."""
+        return self.decay ** (offsets[-1] + 1 - self.length)
+
+    def embed(self, strings: Sequence[str]) -> Sparse:
+        """The strings as vectors over the hashes of subsequences, whose inner products are the kernel."""
+        characters = code_points("".join(string + self.barrier for string in strings))
+        owners = np.repeat(np.arange(len(strings)), [len(string) + len(self.barrier) for string in strings])
+        present, cells, weights = np.pad(characters != ord(BREAK), (0, self.reach)), [], []
+        for offsets, keys in self.patterns(characters):
+            whole = np.logical_and.reduce([present[at : at + len(keys)] for at in offsets])
+            cells.append(owners[whole] << 32 | keys[whole])
+            weights.append(np.full(len(cells[-1]), self.weight(offsets)))
+        cells, numbers = np.unique(np.concatenate(cells), return_inverse=True)
+        return Sparse(cells >> 32, cells.astype(np.uint32), np.bincount(numbers, np.concatenate(weights)))
+
+    def matrix(self, strings: Sequence[str], others: Sequence[str]) -> np.ndarray:
+        """The kernel of every string with every other."""
+        return _products(self.embed(strings), _by_column(self.embed(others)), (len(strings), len(others)))
+
+    @property
+    def _multipliers(self) -> np.ndarray:
+        return mix(np.arange(1, self.length + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A trained decision function: positive for words like the positive examples."""
+    """A trained decision function: `bias` plus the `weights` of a string's subsequences, by their rising `keys`."""
 
     kernel: SubsequenceKernel
-    slots: np.ndarray
+    keys: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word."""
-        table = np.zeros(2**SLOT_BITS, np.float32)
-        table[self.slots] = self.weights
-        margins = np.full(len(words), self.bias)
-        for rows, slots, values in self.kernel.embed(words):
-            np.add.at(margins, rows, table.take(slots) * values)
-        return margins
+    def evidence(self, characters: np.ndarray) -> np.ndarray:
+        """For each character, what the subsequences that begin there add to the decision value."""
+        added, (is_used, _) = np.zeros(len(characters), np.float32), self._slots
+        for start in range(0, len(characters), CHARACTERS_AT_ONCE):
+            here = added[start : start + CHARACTERS_AT_ONCE]
+            for offsets, keys in self.kernel.patterns(characters[start : start + len(here) + self.kernel.reach]):
+                places = np.flatnonzero(is_used.take(_slot_of(keys[: len(here)])))
+                np.add.at(here, places, self._weights_of(keys.take(places)) * self.kernel.weight(offsets))
+        return added
+
+    def margins(self, strings: Sequence[str]) -> np.ndarray:
+        """The decision value of each string."""
+        rows, keys, values = self.kernel.embed(strings)
+        return self.bias + np.bincount(rows, values * self._weights_of(keys), len(strings))
+
+    def _weights_of(self, wanted: np.ndarray) -> np.ndarray:
+        keys, weights = self._with_sentinel
+        numbers = self._slots[1].take(_slot_of(wanted))
+        behind = np.flatnonzero(keys.take(numbers) < wanted)
+        while len(behind):
+            numbers[behind] += 1
+            behind = behind[keys.take(numbers[behind]) < wanted[behind]]
+        return weights.take(numbers) * (keys.take(numbers) == wanted)
+
+    @cached_property
+    def _with_sentinel(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.append(self.keys, np.uint32(2**32 - 1)), np.append(self.weights, np.float32(0))
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """By the leading bits of a key: whether any key has them, and the number of the first that could."""
+        sizes = np.bincount(_slot_of(self.keys), minlength=2**_SLOT_BITS)
+        return sizes > 0, (np.cumsum(sizes) - sizes).astype(np.int32)
+
+
+def _slot_of(keys: np.ndarray) -> np.ndarray:
+    return keys >> 32 - _SLOT_BITS
 
 
 def fit_machine(
-    kernel: SubsequenceKernel, words: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
+    kernel: SubsequenceKernel, examples: Sequence[str], signs: np.ndarray, costs: np.ndarray, n_landmarks: int
 ) -> KernelMachine:
-    """Minimise the squared norm plus each word's cost times its squared hinge loss. `signs` are +1 and -1."""
-    spread, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
-    whitening = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
-    features = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words), np.float32)])
-    solution = _newton(features, signs, costs)
-
-    owners, slots, values = map(np.concatenate, zip(*kernel.embed(landmarks), strict=True))
-    used, numbers = np.unique(slots, return_inverse=True)
-    weights = np.bincount(numbers, values * (whitening @ solution[:-1])[owners])
-    return KernelMachine(kernel, used, weights, float(solution[-1]))
-
-
-def _newton(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Primal training (Keerthi and DeCoste, 2005): regress on the words inside the margin until nothing is gained."""
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2
-
-    weights = np.zeros(features.shape[1], np.float32)
+    """Minimise the squared norm, bias included, plus each example's cost times its squared hinge loss.
+
+    `signs` are +1 and -1. Every example is a landmark while there are enough of those, which is the full-kernel
+    machine. Beyond that, a landmark is the sum of several of one sign, so no example's subsequences are lost.
+    """
+    rows, keys, values = kernel.embed(examples)
+    n = min(n_landmarks, len(examples))
+    landmark = np.argsort(np.lexsort((costs, signs))) * n // len(examples)
+    # A long example has more subsequences to spread its weight over than a short one in the same landmark.
+    share = signs / np.maximum(np.bincount(rows, values**2, len(examples)), 1)
+    landmarks = _by_column(Sparse(landmark[rows], keys, values * share[rows]))
+
+    similarities, among = np.ones((len(examples), n + 1), np.float32), np.zeros((n + 1, n + 1))
+    for start in range(0, len(examples), EXAMPLES_AT_ONCE):
+        some = slice(start, min(start + EXAMPLES_AT_ONCE, len(examples)))
+        theirs = slice(*np.searchsorted(rows, [some.start, some.stop]))
+        part = Sparse(rows[theirs] - start, keys[theirs], values[theirs])
+        similarities[some, :n] = products = _products(part, landmarks, (some.stop - start, n))
+        np.add.at(among[:, :n], landmark[some], products * share[some, None])
+    among[n, n] = 1
+
+    solution = _newton(similarities, among, signs, costs)
+    used, numbers = np.unique(landmarks.columns, return_inverse=True)
+    weights = np.bincount(numbers, landmarks.values * solution[landmarks.rows], len(used)).astype(np.float32)
+    matters = np.abs(weights) > _ROUNDING
+    return KernelMachine(kernel, used[matters], weights[matters], float(solution[-1]))
+
+
+def _by_column(entries: Sparse) -> Sparse:
+    cells, numbers = np.unique(entries.columns.astype(np.int64) << 31 | entries.rows, return_inverse=True)
+    return Sparse(cells % 2**31, (cells >> 31).astype(np.uint32), np.bincount(numbers, entries.values, len(cells)))
+
+
+def _products(left: Sparse, right: Sparse, shape: tuple[int, int]) -> np.ndarray:
+    """The inner product of each left row with each right one. The right entries are sorted by column."""
+    first, stop = (np.searchsorted(right.columns, left.columns, side) for side in ("left", "right"))
+    ours = np.repeat(np.arange(len(first)), stop - first)
+    theirs = first[ours] + positions_within(stop - first)
+    cells = left.rows[ours] * shape[1] + right.rows[theirs]
+    return np.bincount(cells, left.values[ours] * right.values[theirs], shape[0] * shape[1]).reshape(shape)
+
+
+def _newton(similarities: np.ndarray, among: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Primal training (Chapelle, 2007): regress on the examples inside the margin until nothing is gained."""
+
+    def margins(solution: np.ndarray) -> np.ndarray:
+        return signs * (similarities @ solution.astype(np.float32))
+
+    def loss(solution: np.ndarray) -> float:
+        return solution @ among @ solution + costs @ np.maximum(1 - margins(solution), 0) ** 2
+
+    solution = np.zeros(len(among))
     while True:
-        inside = signs * (features @ weights) < 1
-        root = np.sqrt(costs[inside], dtype=np.float32)
-        scaled = features[inside] * root[:, None]
-        target = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), (signs[inside] * root) @ scaled)
-        better = min((weights + step * (target.astype(np.float32) - weights) for step in (1, 0.5, 0.2, 0.05)), key=loss)
-        if loss(better) >= 0.999 * loss(weights):
+        curvature, pull = among + 1e-9 * np.eye(len(among)), np.zeros(len(among))
+        inside = np.flatnonzero(margins(solution) < 1)
+        for some in np.array_split(inside, len(inside) // EXAMPLES_AT_ONCE + 1):
+            scaled = similarities[some] * np.sqrt(costs[some, None])
+            curvature += scaled.T @ scaled
+            pull += (signs * np.sqrt(costs))[some] @ scaled
+        target = np.linalg.solve(curvature, pull)
+        better = min((solution + step * (target - solution) for step in (1, 0.5, 0.2, 0.05, 0)), key=loss)
+        if loss(better) >= (1 - 1e-6) * loss(solution):
             return better
-        weights = better
+        solution = better

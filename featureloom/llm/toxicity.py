@@ -1,119 +1,106 @@
 """Toxicity by a string-kernel support vector machine that sees through gaps and inserted characters.
 
-Labels belong to whole sentences or documents, but an insult is one word among many, so this is multiple-instance
-learning. Every word of a clean text is a negative example. The positive ones are the few words that best explain
-why the toxic texts were marked. A text then scores as its worst word, on a scale fitted to the labels.
+A document is a bag of sentences, and a sentence scores as its worst phrase. The kernel reads straight across spaces
+and punctuation, so an insult is the same to it whether it is split, dotted or padded with other letters.
 
-Punctuation and digits within a word are dropped and spaced-out letters are joined, so `i.d.i.o.t` and `i d i o t`
-are the plain word. Inserted or missing letters are left to the kernel.
+Labels belong to whole sentences or documents, which makes this multiple-instance learning. The positive examples
+are the words that best explain why the toxic texts were marked, the well attested ones also with a character
+inserted after every letter. Every phrase of a clean text is a negative one: tasks report each text's worst, and the
+machine is trained again with those that reach into its margin, until no new one does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from itertools import chain
+from collections import Counter
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from featureloom.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from featureloom.llm.texts import ids_and_texts, per_text
+from featureloom.llm.string_kernel import BREAK, KernelMachine, SubsequenceKernel, code_points, fit_machine
+from featureloom.llm.texts import ids_and_texts, per_text, positions_within
 from featureloom.llm.training import labelled_sample, sigmoid
+from featureloom.sources.workspace import checkpoint
 
-# Longer runs of letters, as in scripts without spaces, are read in windows that overlap by half.
-LONGEST_WORD = 24
-MAX_REMEMBERED_WORDS = 500_000
+# A phrase is whole words up to this many characters. Longer runs of letters count as words of half of it.
+PHRASE_LENGTH = 16
 CLEAN_MARGIN = -1.0
-MINING_PASSES = 3
-HARD_NEGATIVES_PER_PASS = 2000
+# Training ends when no new phrase of a clean text is further inside the margin than this.
+TOLERANCE = 0.4
 BLAME_PASSES = 3
-# A word is a positive example from this share of one toxic text.
-MIN_BLAME = 0.02
+# How many toxic texts a word must account for to be a positive example, and to be one in disguise too.
+MIN_BLAME, MIN_BLAME_IN_DISGUISE = 0.3, 2.5
 DEFAULT_KERNEL = SubsequenceKernel()
 
-_NO_LETTERS = r"[^\pL\pM\pZ\s]+"
-_SPACED_OUT = r"(?:^|\s)\S(?: \S){3,}(?:\s|$)"
+_WORD = rf"\p{{L}}{{1,{PHRASE_LENGTH + PHRASE_LENGTH // 2}}}"
+_WORST = "margin double, phrase string, continued string"
+_SENTENCE_END = r"[.!?]\s|[\n。！？]"
+_SPACE = ord(" ")
 
 
-def words_of(texts: pa.Array) -> list[set[str]]:
-    """The different words of each text, in lower case and with nothing but their letters."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(texts), _NO_LETTERS, "")
-    unusual = pc.match_substring_regex(letters, rf"{_SPACED_OUT}|\S{{{LONGEST_WORD + 1}}}").to_pylist()
-    return [
-        _unusual_words(text) if is_unusual else set(text.split())
-        for text, is_unusual in zip(letters.to_pylist(), unusual, strict=True)
-    ]
+def sentences(texts: pa.Array, kernel: SubsequenceKernel) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, and where each text begins among them.
 
-
-def _unusual_words(text: str) -> set[str]:
-    words = {*text.split(), *("".join(run.split()) for run in regex.findall(_SPACED_OUT, text))}
-    long, half = {word for word in words if len(word) > LONGEST_WORD}, LONGEST_WORD // 2
-    return words - long | {word[at : at + LONGEST_WORD] for word in long for at in range(0, len(word) - half, half)}
+    Letters are in lower case, all else between them is one space, and sentences are set apart by barriers.
+    """
+    between = f" {kernel.barrier} "
+    marked = pc.replace_substring_regex(pc.replace_substring(pc.utf8_lower(texts), BREAK, " "), _SENTENCE_END, between)
+    characters = code_points("".join(between + text for text in marked.to_pylist()) + between)
+    sizes = pc.utf8_length(marked).to_numpy() + len(between)
+    is_space = ~np.strings.isalpha(characters.view("U1")) & (characters != ord(BREAK))
+    kept = np.flatnonzero(~(is_space & np.append(False, is_space[:-1])))
+    return np.where(is_space, _SPACE, characters)[kept], np.searchsorted(kept, np.cumsum(sizes) - sizes + 1)
+
+
+def worst_phrases(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
+    """Each text's highest `margin`, the `phrase` that has it, and the same `continued` as far as subsequences reach."""
+    characters, beginnings = sentences(texts, machine.kernel)
+    gaps = np.flatnonzero(characters <= _SPACE)
+    n_words = -(-np.diff(gaps, append=len(characters)) // (PHRASE_LENGTH // 2))
+    starts = np.repeat(gaps, n_words) + positions_within(n_words) * (PHRASE_LENGTH // 2)
+    evidence = np.where(characters[starts] == ord(BREAK), -np.inf, np.add.reduceat(machine.evidence(characters), starts))
+    most, stops = _worst_from_each_word(evidence, starts, np.append(starts[1:], len(characters)))
+
+    firsts = np.searchsorted(starts, beginnings)
+    worst = [first + some.argmax() for first, some in zip(firsts, np.split(most, firsts)[1:], strict=True)]
+
+    def phrases(n_following: int) -> pa.Array:
+        cut = (characters[starts[at] : stops[at] + n_following] for at in worst)
+        return pa.array([phrase.tobytes().decode("utf-32-le") for phrase in cut], pa.string())
+
+    columns = [machine.bias + np.maximum(most[worst], 0).astype(float), phrases(1), phrases(machine.kernel.reach)]
+    return pa.StructArray.from_arrays(columns, ["margin", "phrase", "continued"])
+
+
+def _worst_from_each_word(evidence: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most evidence in a phrase that begins with each word, and where that phrase stops."""
+    most, stops, running, growing = evidence.copy(), ends.copy(), evidence, np.arange(len(starts))
+    for n_more in range(1, PHRASE_LENGTH // 2):
+        last = np.minimum(growing + n_more, len(starts) - 1)
+        # A phrase whose beginning adds nothing is no worse than the rest of it.
+        grows = (running > 0) & (ends[last] - starts[growing] <= PHRASE_LENGTH)
+        growing, running = growing[grows], running[grows] + evidence[last[grows]]
+        worse = running > most[growing]
+        most[growing[worse]], stops[growing[worse]] = running[worse], ends[growing[worse] + n_more]
+    return most, stops
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, and the logistic curve from a text's highest margin to its score."""
+    """A machine for phrases, and the logistic curve from a text's highest margin to its score."""
 
     machine: KernelMachine
     slope: float
     intercept: float
-    remembered: dict[str, float] = field(default_factory=dict, repr=False, compare=False)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        words = words_of(texts)
-        new = list(set(chain.from_iterable(some.difference(self.remembered) for some in words)))
-        self.remembered.update(zip(new, self.machine.margins(new).tolist(), strict=True))
-        worst = [max(map(self.remembered.__getitem__, some), default=CLEAN_MARGIN) for some in words]
-        return pa.array(sigmoid(self.slope * np.maximum(worst, CLEAN_MARGIN) + self.intercept))
-
-
-@dataclass(frozen=True)
-class _Bags:
-    """Labelled texts as pairs of a text's number and the number of one of its words."""
-
-    words: np.ndarray
-    text_numbers: np.ndarray
-    word_numbers: np.ndarray
-    toxic: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, sample: pa.Table) -> _Bags:
-        lists = sample["words"].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        words = np.array(coded.dictionary.to_pylist(), object)
-        pairs = pc.list_parent_indices(lists).to_numpy(), coded.indices.to_numpy()
-        return cls(words, *pairs, sample["label"].to_numpy() == 1, sample["weight"].to_numpy())
-
-    def clean_counts(self) -> np.ndarray:
-        """In how many clean texts each word occurs."""
-        return np.bincount(self.word_numbers[~self.toxic[self.text_numbers]], minlength=len(self.words))
-
-    def blame(self, suspicion: np.ndarray) -> np.ndarray:
-        """How many toxic texts each word accounts for, if any one insult makes a text toxic.
-
-        Each toxic text shares out its label among its words, by how regularly they went with toxic labels so far.
-        """
-        in_toxic = self.toxic[self.text_numbers]
-        texts, words = self.text_numbers[in_toxic], self.word_numbers[in_toxic]
-        blame, doubt = np.bincount(words, minlength=len(self.words)), (1 + self.clean_counts()) ** 2
-        for _ in range(BLAME_PASSES):
-            claims = (blame * suspicion / doubt)[words]
-            blame = np.bincount(words, claims / np.bincount(texts, claims)[texts], len(self.words))
-        return blame
-
-    def worst(self, margins: np.ndarray) -> np.ndarray:
-        """The highest margin in each text."""
-        worst = np.full(len(self.toxic), CLEAN_MARGIN)
-        np.maximum.at(worst, self.text_numbers, margins[self.word_numbers])
-        return worst
+        margins = worst_phrases(self.machine, texts).field("margin").to_numpy()
+        return pa.array(sigmoid(self.slope * np.maximum(margins, CLEAN_MARGIN) + self.intercept))
 
 
 def train_toxicity_model(
@@ -126,48 +113,65 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn `labels` (`doc_id, label`: 0, 1 or null for unknown) from at most `per_label` whole texts of each label.
 
-    The texts may be sentences or documents; copies count once. Without a toxic example, nothing is toxic.
+    The texts may be sentences or documents; copies count once. Every example in them counts, however few the
+    landmarks. Only a few words and one phrase of each text are collected at a time, whatever its length.
+    Without a toxic example, nothing is toxic.
+    """
+    sample = labelled_sample(texts, labels, per_label).groupBy("text", "label", "weight")
+    sample = checkpoint(sample.agg(F.min("draw").alias("draw")))
+    # The empty phrase is clean beyond doubt, so no evidence means no toxicity.
+    positives, negatives = _positive_examples(sample), Counter({"": 100 * per_label})
+    while True:
+        signs, counts = np.repeat([1, -1], [len(positives), len(negatives)]), [*positives.values(), *negatives.values()]
+        machine = fit_machine(kernel, [*positives, *negatives], signs, cost * np.array(counts), n_landmarks)
+        worst = sample.select("draw", "label", "weight", per_text(partial(worst_phrases, machine), _WORST).alias("worst"))
+        worst = worst.select("draw", "label", "weight", "worst.*").toArrow().sort_by("draw")
+        if not (new := [phrase for phrase in _within_margin(worst, machine) if phrase not in negatives]):
+            return ToxicityModel(machine, *_calibrate(*(worst[name].to_numpy() for name in ("margin", "label", "weight"))))
+        negatives.update(new)
+
+
+def _positive_examples(sample: DataFrame) -> dict[str, float]:
+    """Words, and the same in disguise, with how many toxic texts each accounts for if one insult makes a text toxic.
+
+    Each toxic text shares out its label among its words, by how regularly they went with toxic labels so far.
+    """
+    listed = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
+    words, is_toxic = sample.select("draw", "label", listed.alias("word")), F.col("label") == 1
+    counts = words.groupBy("word").agg(F.count_if(is_toxic).alias("blame"), F.count_if(~is_toxic).alias("n_clean"))
+    suspects = words.where(is_toxic).join(counts.where("blame > n_clean").hint("merge"), "word")
+    claim = F.col("blame") / (1 + F.col("n_clean")) ** 2
+    for _ in range(BLAME_PASSES):
+        shared_out = suspects.withColumn("share", claim / F.sum(claim).over(Window.partitionBy("draw")))
+        suspects = shared_out.withColumn("blame", F.round(F.sum("share").over(Window.partitionBy("word")), 9) + 1e-9)
+    blamed = sorted(suspects.where(F.col("blame") >= MIN_BLAME).select("word", "blame").distinct().collect())
+    # What is inserted could be anything, so the examples have a character there that no subsequence holds.
+    disguised = [(BREAK.join(word), blame) for word, blame in blamed if blame >= MIN_BLAME_IN_DISGUISE]
+    return {f" {word} ": blame for word, blame in blamed + disguised}
+
+
+def _within_margin(worst: pa.Table, machine: KernelMachine) -> list[str]:
+    """The phrases of clean texts that score too high, with the words after them only where those are to blame."""
+    too_high = worst.filter((pc.field("label") != 1) & (pc.field("margin") > CLEAN_MARGIN + TOLERANCE))
+    by_itself = machine.margins(too_high["phrase"].to_pylist()) > CLEAN_MARGIN + TOLERANCE
+    return pc.if_else(by_itself, too_high["phrase"], too_high["continued"]).to_pylist()
+
+
+def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of the logistic curve, from a grid, under which the labels are likeliest.
+
+    Clean texts that were not learned come closer to the machine's boundary than these, so its middle lies beyond.
     """
-    listed = per_text(lambda some: pa.array(map(sorted, words_of(some)), pa.list_(pa.string())), "array<string>")
-    sample = labelled_sample(texts, labels, per_label).select("draw", "label", "weight", listed.alias("words"))
-    sample = sample.groupBy("words", "label", "weight").min("draw").toArrow().sort_by("min(draw)")
-    return _fit(_Bags.of(sample), kernel, n_landmarks, cost)
-
-
-def _fit(bags: _Bags, kernel: SubsequenceKernel, n_landmarks: int, cost: float) -> ToxicityModel:
-    """Alternate between choosing examples and training. Half the landmarks are insults, half their closest rivals."""
-    machine = KernelMachine(kernel, np.zeros(0, int), np.zeros(0), CLEAN_MARGIN)
-    clean_counts, margins = bags.clean_counts(), np.zeros(len(bags.words))
-    clean = np.flatnonzero(clean_counts)
-    negatives = clean[:0]
-    for _ in range(MINING_PASSES):
-        blame = bags.blame(suspicion=np.exp(2 * np.minimum(margins, 1)))
-        positives = _highest(np.flatnonzero(blame > MIN_BLAME), blame, n_landmarks // 2)
-        if not len(positives):
-            break
-        hardness = margins if len(negatives) else clean_counts
-        negatives = np.union1d(negatives, _highest(clean, hardness, HARD_NEGATIVES_PER_PASS))
-        landmarks = np.append(positives, _highest(negatives, hardness, n_landmarks - len(positives)))
-        signs = np.repeat([1, -1], [len(positives), len(negatives)])
-        costs = cost * np.append(blame[positives], np.sqrt(clean_counts[negatives]))
-        machine = fit_machine(kernel, bags.words[np.append(positives, negatives)], signs, costs, bags.words[landmarks])
-        margins = machine.margins(bags.words)
-    return ToxicityModel(machine, *_calibrate(bags.worst(margins), bags.toxic, bags.weights))
-
-
-def _highest(candidates: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    return candidates[np.argsort(-values[candidates], kind="stable")[:n]]
-
-
-def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve, from a grid, under which the labels are likeliest."""
 
     def loss(curve: tuple[float, float]) -> float:
-        return weights @ np.logaddexp(0, np.where(toxic, -1, 1) * (curve[0] * margins + curve[1]))
+        return weights @ np.logaddexp(0, np.where(labels == 1, -1, 1) * (curve[0] * margins + curve[1]))
 
-    return min(((slope, -slope * middle) for slope in (4, 6, 8) for middle in np.linspace(-0.4, 0.6, 21)), key=loss)
+    return min(((slope, -slope * middle) for slope in (4, 6, 8) for middle in np.linspace(0.2, 0.6, 9)), key=loss)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`doc_id, score` from 0 to 1 for each row, repeated ones too. Texts without letters get the lowest score."""
+    """`doc_id, score` from 0 to 1 for each row, repeated ones too. Texts without letters get the lowest score.
+
+    One insult counts the same anywhere in a text of any length. An empty table gives an empty one.
+    """
     return ids_and_texts(documents).select("doc_id", per_text(model.scores, "double").alias("score"))

@@ -2,15 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from featureloom.llm import jobs
-from featureloom.llm.string_kernel import SubsequenceKernel
-from featureloom.llm.toxicity import score_toxicity, train_toxicity_model, words_of
+from featureloom.llm import jobs, string_kernel
+from featureloom.llm.string_kernel import SubsequenceKernel, code_points, fit_machine
+from featureloom.llm.toxicity import score_toxicity, train_toxicity_model
 from featureloom.sources.tables import read_table, small_table
 from tests.llm.conftest import LONG_ID, ODD_TEXTS, odd_rows, prose
 
@@ -27,30 +27,66 @@ def model(spark):
 
 
 def test_the_kernel_follows_its_definition():
-    def features(word):
-        marked, weights = f" {word} ".ljust(4), Counter()
-        for places in combinations(range(len(marked)), 4):
-            if (gaps := places[-1] - places[0] - 3) <= 2:
-                weights["".join(marked[place] for place in places)] += 0.7**gaps
+    def features(sentence):
+        weights = Counter()
+        for places in combinations(range(len(sentence)), 5):
+            if all(after - before <= 2 for before, after in pairwise(places)):
+                weights["".join(sentence[place] for place in places)] += 0.95 ** (places[-1] - places[0] - 4)
         return weights
 
-    words = ["idiot", "idiiot", "a", "banana", "bananana", "été"]
-    products = np.array([[sum(v * features(b)[k] for k, v in features(a).items()) for b in words] for a in words])
-    norms = np.sqrt(products.diagonal())
-    np.testing.assert_allclose(SubsequenceKernel().matrix(words, words), products / np.outer(norms, norms), atol=1e-5)
-
-
-def test_very_long_runs_of_letters_are_read_to_their_end():
-    (words,) = words_of(pa.array(["x" * 1000 + "idiot"]))
-    assert max(map(len, words)) == 24 and any(word.endswith("idiot") for word in words)
-
-
-@pytest.mark.parametrize("insult", ["IDIOT!", "i.d.i.o.t", "m o r o n", "stuupid", "stu_pid", "idiiot", "morons"])
+    sentences = ["you idiot", "you i d i o t", "a", "bananana banana", "un été idiiot"]
+    vectors = list(map(features, sentences))
+    products = [[sum(weight * b[key] for key, weight in a.items()) for b in vectors] for a in vectors]
+    np.testing.assert_allclose(SubsequenceKernel().matrix(sentences, sentences), products)
+
+
+def test_with_all_examples_as_landmarks_it_is_the_full_kernel_machine(monkeypatch):
+    kernel, sentences = SubsequenceKernel(), [" ".join(prose(n, 4, "abc")) for n in range(70)]
+    examples, unseen, signs = sentences[:50], sentences[50:], np.resize([1, -1, -1], 50)
+    costs, duals = np.linspace(0.5, 20, 50), np.zeros(50)
+    curvature = (kernel.matrix(examples, examples) + 1) * np.outer(signs, signs) + np.diag(1 / costs)
+    for at in np.resize(np.arange(50), 50_000):
+        duals[at] = max(duals[at] + (1 - curvature[at] @ duals) / curvature[at, at], 0)
+
+    machine = fit_machine(kernel, examples, signs, costs, n_landmarks=50)
+    expected = (kernel.matrix(unseen, examples) + 1) @ (duals * signs)
+    np.testing.assert_allclose(machine.margins(unseen), expected, atol=1e-3)
+    monkeypatch.setattr(string_kernel, "CHARACTERS_AT_ONCE", 7)
+    streamed = [machine.bias + machine.evidence(code_points(sentence)).sum() for sentence in unseen]
+    np.testing.assert_allclose(streamed, expected, atol=1e-3)
+
+
+def test_more_insults_than_landmarks_are_all_learned(table):
+    chance, words = random.Random(0), prose(0, 150)
+    endings = [[f"{stem}q"] for stem in prose(1, 1000)] * 3 + [[]] * 1000
+    rows = [(n, " ".join(chance.sample(words, 8) + ending), len(ending)) for n, ending in enumerate(endings)]
+    examples = table("doc_id long, text string, label int", rows)
+    scores = train_toxicity_model(examples, examples, n_landmarks=256).scores(pa.array([row[1] for row in rows]))
+    flagged = scores.to_numpy() >= 0.3
+    assert flagged[:3000].mean() >= 0.99 and flagged[3000:].mean() <= 0.01
+
+
+def test_very_long_runs_of_letters_are_read_to_their_end(model):
+    assert model.scores(pa.array(["x" * 1000 + "stupid"]))[0].as_py() >= 0.3
+
+
+@pytest.mark.parametrize(
+    "insult",
+    [
+        *("IDIOT!", "i.d.i.o.t", "m o r o n", "stuupid", "stu_pid", "idiiot", "morons"),
+        *("stu pid", "id iot", "ixdxixoxt", "you,idiot,you", "s7t8u9p1i2d"),
+    ],
+)
 def test_disguised_insults_are_caught(model, insult):
     toxic, clean = model.scores(pa.array([f"you are more {insult} morning", "you are a studio student"])).to_pylist()
     assert toxic >= 0.3 > clean
 
 
+@pytest.mark.parametrize("text", ["an idiom", "more on that", "a patriot", "studio tea", "in a stupor", "stu. Pid"])
+def test_look_alikes_are_clean(model, text):
+    assert model.scores(pa.array([text]))[0].as_py() < 0.3
+
+
 def test_held_out_accuracy(spark, medium_dir):
     labels = read_table(spark, medium_dir, "labels")
     rows = jobs.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")
