@@ -55,8 +55,8 @@ class OverlapRule:
         tolerance, sizes = self.tolerance(length), range(1, length + 1)
         if _missed(self.masks, length, tolerance) is None:
             return tuple(mask for mask in self.masks if len(mask) <= length)
-        periodic = sorted({(("1" * run + "0" * tolerance) * length)[:span].rstrip("0") for run in sizes for span in sizes})
-        lossless = (mask for mask in periodic if _missed([mask], length, tolerance) is None)
+        periodic = {(("1" * run + "0" * tolerance) * length)[:span].rstrip("0") for run in sizes for span in sizes}
+        lossless = (mask for mask in sorted(periodic) if _missed([mask], length, tolerance) is None)
         return (max(lossless, key=lambda mask: mask.count("1")),)
 
 
@@ -82,8 +82,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     nothing, and repeated rows on either side change nothing. Items without `item_id` count together as one item.
     If either table is empty, so is the result.
     """
-    items = _words(benchmark.select("item_id", whole_text().alias("text")).distinct(), "item_id").where("size(words) > 0")
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(rule.window)))
+    items = _words(benchmark.select("item_id", whole_text().alias("text")).distinct(), "item_id")
+    items = items.where("size(words) > 0").withColumn("length", F.least(F.size("words"), F.lit(rule.window)))
     items, measured = checkpoint_measuring(items, lengths=F.collect_set("length"))
     search = _Search(rule, sorted(measured["lengths"]) or [rule.window])
 

@@ -166,19 +166,24 @@ def _disguised(text: np.ndarray, random: np.random.Generator) -> np.ndarray:
 def _bar_for_rejection(network: ByteNetwork, held_out: DataFrame) -> float:
     """The familiarity that best tells held-out texts from the same in disguise; of equally good ones, the middle."""
 
+    def in_disguise(text: bytes) -> bytes:
+        return _disguised(np.frombuffer(text, np.uint8), np.random.default_rng(crc32(text))).tobytes()
+
     def familiarities(texts: pa.Array) -> pa.Array:
         plain = utf8(pc.utf8_lower(texts))
-        foreign = [_disguised(np.frombuffer(one, np.uint8), np.random.default_rng(crc32(one))).tobytes() for one in plain]
+        foreign = list(map(in_disguise, plain))
         return pa.StructArray.from_arrays([network.votes(some)[1] for some in (plain, foreign)], ["plain", "foreign"])
 
-    scores = held_out.select(per_text(familiarities, "plain double, foreign double").alias("of")).select("of.*").toArrow()
-    bars = np.linspace(0.05, 0.95, 19)[:, None]
+    scored = held_out.select(per_text(familiarities, "plain double, foreign double").alias("of"))
+    scores, bars = scored.select("of.*").toArrow(), np.linspace(0.05, 0.95, 19)[:, None]
     rejected, accepted = scores["plain"].to_numpy() < bars, scores["foreign"].to_numpy() >= bars
     costs = COST_OF_FALSE_REJECTION * rejected.sum(axis=1) + accepted.sum(axis=1)
     return float(np.median(bars[costs == costs.min()]))
 
 
-def _fit(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
+def _fit(
+    network: ByteNetwork, windows: np.ndarray, labels: np.ndarray, steps: int, random: np.random.Generator
+) -> None:
     """Adam with a falling rate."""
     weights = (network.embedding, network.filters, network.output, network.bias)
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))

@@ -327,4 +327,5 @@ def _score(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, counts:
         portion = _Portion(batch, model)
         sums = {name: np.add.reduceat(values[portion.codes], portion.starts) for name, values in by_code.items()}
         sums["model"] += portion.model.log10_likelihoods(portion.symbols, portion.lengths)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "number": batch["number"], "n_tokens": portion.lengths} | sums)
+        ids = {name: batch[name] for name in ("doc_id", "number")}
+        yield pa.record_batch(ids | {"n_tokens": portion.lengths} | sums)

@@ -62,7 +62,8 @@ def worst_phrases(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
     gaps = np.flatnonzero(characters <= _SPACE)
     n_words = -(-np.diff(gaps, append=len(characters)) // (PHRASE_LENGTH // 2))
     starts = np.repeat(gaps, n_words) + positions_within(n_words) * (PHRASE_LENGTH // 2)
-    evidence = np.where(characters[starts] == ord(BREAK), -np.inf, np.add.reduceat(machine.evidence(characters), starts))
+    evidence = np.add.reduceat(machine.evidence(characters), starts)
+    evidence[characters[starts] == ord(BREAK)] = -np.inf
     most, stops = _worst_from_each_word(evidence, starts, np.append(starts[1:], len(characters)))
 
     firsts = np.searchsorted(starts, beginnings)
@@ -124,10 +125,10 @@ def train_toxicity_model(
     while True:
         signs, counts = np.repeat([1, -1], [len(positives), len(negatives)]), [*positives.values(), *negatives.values()]
         machine = fit_machine(kernel, [*positives, *negatives], signs, cost * np.array(counts), n_landmarks)
-        worst = sample.select("draw", "label", "weight", per_text(partial(worst_phrases, machine), _WORST).alias("worst"))
+        worst = sample.withColumn("worst", per_text(partial(worst_phrases, machine), _WORST))
         worst = worst.select("draw", "label", "weight", "worst.*").toArrow().sort_by("draw")
         if not (new := [phrase for phrase in _within_margin(worst, machine) if phrase not in negatives]):
-            return ToxicityModel(machine, *_calibrate(*(worst[name].to_numpy() for name in ("margin", "label", "weight"))))
+            return ToxicityModel(machine, *_calibrate(worst))
         negatives.update(new)
 
 
@@ -157,11 +158,12 @@ def _within_margin(worst: pa.Table, machine: KernelMachine) -> list[str]:
     return pc.if_else(by_itself, too_high["phrase"], too_high["continued"]).to_pylist()
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _calibrate(worst: pa.Table) -> tuple[float, float]:
     """Slope and intercept of the logistic curve, from a grid, under which the labels are likeliest.
 
     Clean texts that were not learned come closer to the machine's boundary than these, so its middle lies beyond.
     """
+    margins, labels, weights = (worst[name].to_numpy() for name in ("margin", "label", "weight"))
 
     def loss(curve: tuple[float, float]) -> float:
         return weights @ np.logaddexp(0, np.where(labels == 1, -1, 1) * (curve[0] * margins + curve[1]))

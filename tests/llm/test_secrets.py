@@ -14,6 +14,7 @@ from tests.llm.conftest import ODD_TEXTS, by_id, odd_rows
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP" * 2
+PIECES = [*" =:\"'\n|()[]<>+\\éx", "Token", "api_key", "str", HEX[:16], ACCESS[:8]]
 
 
 def found(text):
@@ -96,7 +97,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*" =:\"'\n|()[]<>+\\éx", "Token", "api_key", "str", HEX[:16], ACCESS[:8]])).map("".join))
+@given(st.lists(st.sampled_from(PIECES)).map("".join))
 def test_pattern_spans_equal_the_plain_patterns_whatever_the_syntax(text):
     assert [one[:3] for one in secrets_in(text, 0.5) if one.kind not in ("named", "propagated")] == plain_spans(text)
 
