@@ -1,10 +1,9 @@
-"""Cut documents into the passages that substring deduplication compares.
+"""Cut documents into the paragraphs that substring deduplication compares, and give each its MinHash bands.
 
-A paragraph is a line of enough words. But copied text is often pasted into the middle of a line, or runs over
-several short ones, where no paragraph would reveal it. So every run of that many words also gets a band of one
-minimum hash, its anchor: the least hash of the windows within it, which is the same in every copy, whatever
-surrounds it. Neighbouring runs mostly share their anchor and travel together as one floating passage (the
-minimizers of Roberts et al., 2004).
+A line of enough words is a paragraph. But copied text is often pasted into the middle of a line, or runs over
+several short ones. So all text is also cut into overlapping floating paragraphs, whose places follow from their
+content alone: every long run of words picks one within it by its least shingle hash, the same in every copy whatever
+surrounds it (the mod-minimizers of Groot Koerkamp and Pibiri, 2024). The runs that pick a paragraph are its context.
 """
 
 from __future__ import annotations
@@ -18,9 +17,14 @@ import pyarrow as pa
 from featureloom.llm.minhash import Banding, Runs, word_hashes
 from featureloom.llm.texts import mix, portions, positions_within, utf8
 
-PASSAGE_SCHEMA = "doc_id long, version long, start int, length int, digest long, buckets array<long>, floating boolean"
-RUN_SCHEMA = "digest long, first long, last long, run long, before int, after int"
+PARAGRAPH_SCHEMA = (
+    "doc_id long, version long, floating boolean, digest long, buckets array<long>, start int, length int,"
+    " context long, lead int, trail int"
+)
+RUN_SCHEMA = "context long, first long, last long, source long, run long, before int, after int"
 PORTION_BYTES = 1 << 20
+# Matches of floating paragraphs are trimmed to what is equal, and equal paragraphs are sure to share any one band.
+FLOATING_BANDS = Banding(bands=1, rows=12)
 
 
 @dataclass(frozen=True)
@@ -29,11 +33,12 @@ class PassageRule:
 
     Paragraphs of `min_words` or more are alike from a Jaccard similarity of `threshold` between their shingles of
     `shingle_words`; a pair right at the threshold is found with probability `recall`. Equal runs of `min_words`
-    or more are always found, and shorter ones never. `window_words` sets the cost of that, not its result.
+    or more are always found, and shorter ones never. `window_words`, the length of a floating paragraph, sets the
+    cost of that and not its result.
     """
 
     min_words: int = 50
-    window_words: int = 32
+    window_words: int = 28
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.999
@@ -43,33 +48,46 @@ class PassageRule:
             raise ValueError("shingle_words, window_words and min_words must be positive and must not fall")
 
 
-def cut_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The passages of rows with `doc_id, version, text`, placed in bytes. A floating one's bucket is its anchor."""
-    banding = Banding.tuned(rule.threshold, rule.recall)
+def cut_paragraphs(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The paragraphs of rows with `doc_id, version, text`, with the bytes by which their contexts lead and trail."""
+    line_bands = Banding.tuned(rule.threshold, rule.recall)
     for batch in portions(batches, "text", PORTION_BYTES):
         words = _Words(batch["text"])
-        starts, stops, anchors = words.anchored(rule)
-        # Places within a floating passage are found in one copy and used in all, so its digest covers its spacing.
-        spacing = Runs(mix(np.diff(words.begin).astype(np.uint64))).hashes(starts, stops - 1)
-        digests = words.runs.hashes(starts, stops) ^ spacing
-        yield _passages(batch, words.placed(starts, stops), digests, anchors[:, None], floating=True)
-
-        starts, stops = words.long_lines(rule.min_words)
-        n_shingles = stops - starts - rule.shingle_words + 1
-        shingles = words.runs.shingles(rule.shingle_words)[np.repeat(starts, n_shingles) + positions_within(n_shingles)]
-        keys = banding.keys(shingles, np.cumsum(n_shingles) - n_shingles)
-        yield _passages(batch, words.placed(starts, stops), words.runs.hashes(starts, stops), keys, floating=False)
+        shingles, lines = words.runs.shingles(rule.shingle_words), words.long_lines(rule.min_words)
+        kinds = (False, line_bands, lines, lines), (True, FLOATING_BANDS, *words.floating(shingles, rule))
+        for floating, banding, (starts, stops), (since, until) in kinds:
+            n_shingles = stops - starts - rule.shingle_words + 1
+            own = shingles[np.repeat(starts, n_shingles) + positions_within(n_shingles)]
+            keys = banding.keys(own, np.cumsum(n_shingles) - n_shingles)
+            (text, begin, end), (_, earliest, latest) = words.placed(starts, stops), words.placed(since, until)
+            # Places within a context are found in one copy and used in all, so its digest covers its spacing.
+            contexts = words.runs.hashes(since, until) ^ words.spacing.hashes(since, until - 1)
+            offsets = np.arange(len(text) + 1, dtype=np.int32) * banding.bands
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(text),
+                    "version": batch["version"].take(text),
+                    "floating": np.full(len(text), floating),
+                    "digest": words.runs.hashes(starts, stops).view(np.int64),
+                    "buckets": pa.ListArray.from_arrays(offsets, keys.ravel()),
+                    "start": begin,
+                    "length": end - begin,
+                    "context": contexts.view(np.int64),
+                    "lead": begin - earliest,
+                    "trail": latest - end,
+                }
+            )
 
 
 def cut_runs(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    """Each run of words in rows with `digest, first, last, paragraph`: its hash, and the bytes before and after it."""
-    for batch in portions(batches, "paragraph", PORTION_BYTES):
-        words = _Words(batch["paragraph"])
+    """Each run of words in the `content` of contexts: its hash, and the bytes before and after it."""
+    for batch in portions(batches, "content", PORTION_BYTES):
+        words = _Words(batch["content"])
         starts = words.run_starts(n_words)
         text, begin, end = words.placed(starts, starts + n_words)
         yield pa.record_batch(
             {
-                **{name: batch[name].take(text) for name in ("digest", "first", "last")},
+                **{name: batch[name].take(text) for name in ("context", "first", "last", "source")},
                 "run": words.runs.hashes(starts, starts + n_words).view(np.int64),
                 "before": begin,
                 "after": words.text_bytes[text] - end,
@@ -77,24 +95,6 @@ def cut_runs(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Rec
         )
 
 
-def _passages(
-    batch: pa.RecordBatch, places: tuple[np.ndarray, ...], digests: np.ndarray, buckets: np.ndarray, floating: bool
-) -> pa.RecordBatch:
-    text, begin, end = places
-    offsets = np.arange(len(text) + 1, dtype=np.int32) * buckets.shape[1]
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"].take(text),
-            "version": batch["version"].take(text),
-            "start": begin,
-            "length": end - begin,
-            "digest": digests.view(np.int64),
-            "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64)),
-            "floating": np.full(len(text), floating),
-        }
-    )
-
-
 class _Words:
     """All words of a batch of texts in a row, each with its bytes, its line and its text."""
 
@@ -105,6 +105,7 @@ class _Words:
         edges = np.flatnonzero(np.diff((content == 32) | ((content >= 9) & (content <= 13)), prepend=True, append=True))
         self.runs = Runs(word_hashes(joined))
         self.begin, self.end = edges[::2], edges[1::2]
+        self.spacing = Runs(mix(np.diff(self.begin).astype(np.uint64)))
         self.text_bytes = np.array([len(text) for text in texts], np.int32)
         self.text_begin = np.append(0, np.cumsum(self.text_bytes + 1))
         self.text = np.searchsorted(self.text_begin, self.begin, "right") - 1
@@ -121,19 +122,21 @@ class _Words:
         at_end = self.text[n_words - 1 :]
         return np.flatnonzero(self.text[: len(at_end)] == at_end)
 
-    def anchored(self, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, stop and anchor of the floating passages. Each run of `min_words` lies in exactly one of them."""
-        windows, n_choices = self.runs.shingles(rule.window_words), rule.min_words - rule.window_words + 1
-        least = windows[n_choices - 1 :].copy()
-        for shift in range(n_choices - 1):
-            np.minimum(least, windows[shift : shift + len(least)], out=least)
+    def floating(self, shingles: np.ndarray, rule: PassageRule) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
+        """Start and stop of the floating paragraphs, and of their contexts. Each run belongs to exactly one."""
+        n_choices, n_shingles = (rule.min_words - size + 1 for size in (rule.window_words, rule.shingle_words))
+        least, covered = shingles >> 32 << 32 | np.arange(len(shingles), dtype=np.uint64), 1
+        while step := min(covered, n_shingles - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
         starts = self.run_starts(rule.min_words)
-        anchors = least[starts]
-        changes = np.flatnonzero((anchors != np.roll(anchors, 1)) | (np.diff(self.text[starts], prepend=-1) > 0))
-        # Text that goes round in circles never changes its anchor, and is divided all the same.
+        picked = starts + (least[starts].astype(np.uint32) - starts) % n_choices
+
+        digests = self.runs.hashes(picked, picked + rule.window_words)
+        changes = np.flatnonzero((digests != np.roll(digests, 1)) | (np.diff(self.text[starts], prepend=-1) > 0))
+        # Text that goes round in circles never picks another paragraph, and is divided all the same.
         firsts = np.flatnonzero(positions_within(np.diff(changes, append=len(starts))) % n_choices == 0)
-        n_runs = np.diff(firsts, append=len(starts))
-        return starts[firsts], starts[firsts] + n_runs - 1 + rule.min_words, anchors[firsts]
+        until = starts[firsts] + np.diff(firsts, append=len(starts)) - 1 + rule.min_words
+        return (picked[firsts], picked[firsts] + rule.window_words), (starts[firsts], until)
 
     def placed(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For ranges of words, the number of their text and the bytes of it at which they begin and end."""

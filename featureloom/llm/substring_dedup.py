@@ -1,9 +1,9 @@
 """Remove passages that repeat across documents, by MinHash banding of paragraphs.
 
-Equal passages are recognised by a 64-bit digest and count as one from there on. Different paragraphs that
-share a band are verified by exact Jaccard similarity, and the verified links are closed into clusters. A cluster
-stays in the document with the least id that has it, and is cut out of all others. Different floating passages
-that share an anchor are split into their runs of words, so a copy is cut from its first word to its last.
+Paragraphs of different documents that share a band are verified by exact Jaccard similarity, equal ones counting as
+one, and the verified links are closed into clusters. Nothing outside those is ever cut. A cluster stays in the
+document with the least id that has it, and is cut out of all others. Where the floating paragraphs of a cluster have
+different contexts, a copy begins or ends, and the cut is trimmed to the runs of words that are equal.
 
 A bucket may be huge, so its pairs are never listed. All members are first compared with one pivot, the most
 copied of them, which settles a family of variants in linear time. Only the members unlike the pivot are then
@@ -12,7 +12,7 @@ compared with all others, in tiles of bounded size. No collision goes unchecked,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from featureloom.llm.components import connected_components, spanning_links
 from featureloom.llm.joins import attach_to_few, matches
 from featureloom.llm.minhash import shingle_set, similar, similar_pairs
-from featureloom.llm.passages import PASSAGE_SCHEMA, RUN_SCHEMA, PassageRule, cut_passages, cut_runs
+from featureloom.llm.passages import PARAGRAPH_SCHEMA, RUN_SCHEMA, PassageRule, cut_paragraphs, cut_runs
 from featureloom.llm.texts import ids_and_texts
+from featureloom.operators.lookup import Lookup
 from featureloom.sources.workspace import checkpoint, stage
 
 DEFAULT_RULE = PassageRule()
@@ -42,18 +43,23 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
 
     `text` is what remains, and `removed` lists the `start, end` of the cuts in bytes of the original. `repeated`
     marks every document that shares a passage with another, the one that keeps it too. A word goes if it lies in a
-    run of `min_words` that a document of a smaller id has, or in a paragraph whose cluster such a document has.
-    A document is not its own duplicate: repeats within it stay, and repeated rows each get the same result.
-    A null text becomes empty, and an empty table gives an empty one.
+    line whose cluster a document of a smaller id has, or in a run of `min_words` that such a document has clear of
+    the lines which it loses. So no run goes in favour of a copy that does not stay.
+
+    A document is not its own duplicate: repeats within it stay, and repeated rows each get the same result. Texts
+    of any length are compared whole. A null text becomes empty, and an empty table gives an empty one.
     """
     texts = ids_and_texts(documents).withColumn("version", F.xxhash64("text"))
-    passages = stage(texts.mapInArrow(partial(cut_passages, rule=rule), PASSAGE_SCHEMA), "passages")
+    paragraphs = stage(texts.mapInArrow(partial(cut_paragraphs, rule=rule), PARAGRAPH_SCHEMA), "paragraphs")
+    repeated = matches(paragraphs, _clusters(texts, paragraphs, rule), "digest").selectExpr(
+        *_TEXT, "floating", "cluster", "first", "context", "start - lead AS start", "start + length + trail AS end"
+    )
+    repeated = checkpoint(repeated)
+    lines = repeated.where("NOT floating").selectExpr(*_TEXT, "start", "end", "first AS keeper")
+    shared = lines.unionByName(_floating_passages(texts, repeated.where("floating"), lines, rule))
 
-    cut = F.expr("if(doc_id != keeper, struct(start + before AS start, start + length - after AS end), NULL)")
-    repeated = matches(passages, _repeats(texts, passages, rule), "digest")
-    cuts = repeated.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     removed = F.arrow_udf(_merged, "array<struct<start:int,end:int>>")("cuts")
-    rows = attach_to_few(texts, cuts.select(*_TEXT, removed.alias("removed")), _TEXT)
+    rows = attach_to_few(texts, _cuts(shared).select(*_TEXT, removed.alias("removed")), _TEXT)
     remaining = F.coalesce(_without(F.col("text"), F.col("removed")), "text")
     return rows.select("*", remaining.alias("remaining")).select(
         "doc_id",
@@ -64,64 +70,62 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = DEFAULT_R
     )
 
 
-def _repeats(texts: DataFrame, passages: DataFrame, rule: PassageRule) -> DataFrame:
-    """`digest, keeper, before, after`: but for some bytes at its ends, several documents have this passage."""
-    entries = passages.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    mixed = (F.min("digest") < F.max("digest")).alias("mixed")
-    bands = entries.where("NOT floating").groupBy("bucket").agg(mixed)
-    anchors = entries.where("floating").groupBy("bucket")
-    anchors = anchors.agg(mixed, F.min("digest").alias("digest"), *_extent("doc_id", "doc_id"))
-    anchors = checkpoint(anchors.where("keeper < last"))
-
-    collisions = bands.union(anchors.select(bands.columns)).where("mixed").select("bucket")
-    colliding = _with_their_text(matches(entries, collisions, "bucket"), texts)
-    equal = anchors.where("NOT mixed").select("digest", "keeper")
-    whole = equal.union(_similar_paragraphs(colliding.where("NOT floating"), rule))
-    in_part = _shared_runs(colliding.where("floating"), rule)
-    return in_part.unionByName(whole.withColumns({"before": F.lit(0), "after": F.lit(0)}))
-
-
-def _extent(first: str = "first", last: str = "last") -> list[Column]:
-    return [F.min(first).alias("keeper"), F.max(last).alias("last")]
+def _cuts(shared: DataFrame) -> DataFrame:
+    cut = F.expr("if(keeper < doc_id, struct(start, end), NULL)")
+    return shared.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
 
 
-def _with_their_text(entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """`digest, floating, buckets, copies, first, last, paragraph` of each distinct passage among the entries."""
-    distinct = entries.groupBy("digest", "floating").agg(
-        F.min(F.struct(*_TEXT, "start", F.expr("start + length").alias("end"))).alias("place"),
-        F.collect_set("bucket").alias("buckets"),
-        F.count("*").alias("entries"),
-        F.max("doc_id").alias("last"),
-    )
-    passage = F.struct("digest", "floating", "buckets", "entries", "last", "place.start", "place.end")
-    by_text = distinct.groupBy("place.doc_id", "place.version").agg(F.collect_list(passage).alias("passage"))
-    contents = _slices(F.col("text"), F.col("passage.start"), F.col("passage.end")).alias("paragraph")
-    found = matches(texts, by_text, _TEXT).select("doc_id", F.inline_outer(F.arrays_zip("passage", contents)))
-    return checkpoint(
-        found.select("doc_id", "passage.*", "paragraph").selectExpr(
-            "digest", "floating", "buckets", "entries / size(buckets) AS copies", "doc_id AS first", "last", "paragraph"
-        )
-    )
+def _clusters(texts: DataFrame, paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
+    """`digest, cluster, first` of the paragraphs whose cluster spans several documents, with the least of those."""
+    entries = paragraphs.withColumns({"bucket": F.explode("buckets"), "end": F.expr("start + length")})
+    mixed = (F.min("digest") < F.max("digest")).alias("mixed")
+    buckets = entries.groupBy("bucket").agg(mixed, F.min("digest").alias("digest"), *_extent("doc_id", "doc_id"))
+    collisions = checkpoint(buckets.where("first < last"))
+
+    colliding = matches(entries, collisions.where("mixed").select("bucket"), "bucket")
+    gathered = F.collect_set("bucket")
+    about = gathered.alias("buckets"), (F.count("*") / F.size(gathered)).alias("copies")
+    colliding = _with_content(colliding, "digest", about, texts).withColumnRenamed("content", "paragraph")
+    components = connected_components(_verified_links(colliding, rule)).withColumnRenamed("node", "digest")
+
+    members = collisions.where("NOT mixed").unionByName(colliding, allowMissingColumns=True).groupBy("digest")
+    members = members.agg(*_extent()).join(components, "digest", "left")
+    members = checkpoint(members.selectExpr("digest", "first", "last", "coalesce(component, digest) AS cluster"))
+    clusters = members.groupBy("cluster").agg(*_extent()).where("first < last")
+    return matches(members.select("digest", "cluster"), clusters.drop("last"), "cluster")
+
+
+def _floating_passages(texts: DataFrame, floating: DataFrame, lines: DataFrame, rule: PassageRule) -> DataFrame:
+    """`start, end, keeper` of what each floating paragraph's context shares. Only a `source` can be a keeper."""
+    doomed = F.exists("cuts", lambda cut: (cut["start"] < F.col("end")) & (F.col("start") < cut["end"]))
+    floating = Lookup.of(_cuts(lines), _TEXT, row_level=True).attach(floating)
+    floating = checkpoint(floating.withColumn("source", F.when(~doomed.eqNullSafe(True), F.col("doc_id"))).drop("cuts"))
+    at_edge = (F.min("context") < F.max("context")).alias("at_edge")
+    clusters = floating.groupBy("cluster").agg(F.min("source").alias("keeper"), at_edge)
+    floating = checkpoint(matches(floating, clusters, "cluster"))
+
+    edges = floating.where("at_edge").drop("keeper")
+    contexts = _with_content(edges, "context", [F.min("source").alias("source")], texts)
+    runs = contexts.mapInArrow(partial(cut_runs, n_words=rule.min_words), RUN_SCHEMA)
+    equal = runs.groupBy("run").agg(*_extent(), F.min("source").alias("keeper")).where("first < last")
+    trims = matches(runs, equal.select("run", "keeper"), "run").groupBy("context", "keeper")
+    trimmed = matches(edges, trims.agg(*(F.min(name).alias(name) for name in ("before", "after"))), "context")
+    trimmed = trimmed.selectExpr(*_TEXT, "start + before AS start", "end - after AS end", "keeper")
+    return trimmed.union(floating.where("NOT at_edge").select(trimmed.columns))
 
 
-def _shared_runs(floating: DataFrame, rule: PassageRule) -> DataFrame:
-    """`digest, keeper, before, after` of the parts that passages share. All runs of one passage overlap."""
-    passages = floating.select("digest", "first", "last", "paragraph")
-    runs = passages.mapInArrow(partial(cut_runs, n_words=rule.min_words), RUN_SCHEMA)
-    shared = runs.groupBy("run").agg(*_extent()).where("keeper < last").select("run", "keeper")
-    ends = [F.min(name).alias(name) for name in ("before", "after")]
-    return matches(runs, shared, "run").groupBy("digest", "keeper").agg(*ends)
+def _extent(first: str = "first", last: str = "last") -> list[Column]:
+    return [F.min(first).alias("first"), F.max(last).alias("last")]
 
 
-def _similar_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
-    """`digest, keeper` of the paragraphs whose cluster spans several documents: the least of those."""
-    components = connected_components(_verified_links(paragraphs, rule)).withColumnRenamed("node", "digest")
-    members = paragraphs.join(components, "digest", "left").selectExpr(
-        "digest", "first", "last", "coalesce(component, digest) AS cluster"
-    )
-    members = checkpoint(members)
-    clusters = members.groupBy("cluster").agg(*_extent()).where("keeper < last")
-    return matches(members.select("digest", "cluster"), clusters, "cluster").select("digest", "keeper")
+def _with_content(spans: DataFrame, key: str, summaries: Sequence[Column], texts: DataFrame) -> DataFrame:
+    """For each `key` among the spans: the `first` and `last` document with it, the summaries, and its `content`."""
+    place = F.min(F.struct(*_TEXT, "start", "end")).alias("place")
+    distinct = spans.groupBy(key).agg(place, *_extent("doc_id", "doc_id"), *summaries)
+    by_text = distinct.groupBy("place.doc_id", "place.version").agg(F.collect_list(F.struct("*")).alias("span"))
+    contents = _slices(F.col("text"), F.col("span.place.start"), F.col("span.place.end")).alias("content")
+    found = matches(texts, by_text, _TEXT).select(F.inline_outer(F.arrays_zip("span", contents)))
+    return checkpoint(found.select("span.*", "content").drop("place"))
 
 
 def _verified_links(colliding: DataFrame, rule: PassageRule) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import batched
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featureloom.llm import substring_dedup
 from featureloom.llm.minhash import Banding
@@ -90,6 +91,21 @@ def test_only_the_edits_remain_of_a_very_long_near_copy(corpus):
     assert rows[0].text == texts[0] and rows[1].text.split() == edited[::80] and len(rows[1].removed) == 5000
 
 
+def test_a_passage_stays_where_its_first_copy_goes_with_a_similar_line(corpus):
+    line, passage = prose(1, 1000), prose(2, 60)
+    documents = [line, line + passage, *(prose(n, 70) + passage + prose(n + 10, 70) for n in (3, 4))]
+    rows = by_id(remove_repeated_passages(corpus(list(map(" ".join, documents)))))
+    assert [rows[n].text.split() for n in range(4)] == [line, [], documents[2], prose(4, 70) + prose(14, 70)]
+
+
+def test_nothing_is_cut_without_a_collision_of_bands(corpus, monkeypatch):
+    def without_collisions(paragraphs, label, stage=substring_dedup.stage):
+        return stage(paragraphs.withColumn("buckets", F.expr("transform(buckets, b -> xxhash64(b, doc_id))")), label)
+
+    monkeypatch.setattr(substring_dedup, "stage", without_collisions)
+    assert not any(row.repeated for row in remove_repeated_passages(corpus([ODD_TEXTS[6]] * 2)).collect())
+
+
 def test_odd_rows(odd):
     rows = odd_rows(remove_repeated_passages(odd))
     assert {doc_id: row.text for doc_id, row in rows.items()} == ODD_TEXTS | {1: "", 7: ""}
