@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import defaultdict
+from itertools import combinations
 from math import ceil
 from pathlib import Path
 
@@ -109,3 +110,28 @@ def test_an_empty_table_and_pieces_that_cannot_fit(corpus, table):
     assert pack_pieces(jobs.token_pieces(corpus([])), 4096).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(table("doc_id long, piece int, length long", [(1, 0, 11), (2, 0, None), (3, 0, 10)]), 10)
+
+
+def naive_best_two_fit(lengths, capacity):
+    left = sorted(lengths)
+    while left:
+        sequence = []
+        while fitting := [length for length in left if sum(sequence) + length <= capacity]:
+            sequence.append(fitting[-1])
+            left.remove(fitting[-1])
+        room = capacity - sum(sequence[:-1])
+        pairs = [pair for pair in combinations(left, 2) if sequence[-1] < sum(pair) <= room]
+        if pairs and len(sequence) > 1:
+            short, long = max(pairs, key=sum)
+            left = sorted([*left, sequence.pop()])
+            left.remove(short)
+            left.remove(long)
+            sequence += [long, short]
+        yield sequence
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.integers(1, 60), max_size=40))
+def test_the_packer_equals_a_naive_best_two_fit(lengths):
+    packed = [[lengths[position] for position in sequence] for sequence in best_two_fit(lengths, 100)]
+    assert packed == list(naive_best_two_fit(lengths, 100))
