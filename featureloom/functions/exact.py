@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
 from datetime import date, time, timedelta
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -30,3 +32,11 @@ def exact(value: Any) -> Any:
         return {f"${type(value).__name__}": str(value)}
     advice = "; wrap it in a UserFunction with a version" if callable(value) else ""
     raise TypeError(f"a parameter of type {type(value).__name__} cannot be identified exactly{advice}")
+
+
+def full_name(definition: Callable, namespace: str | None = None) -> str:
+    """A function's or class's name, led by the namespace or else its module. A script goes by its file's name."""
+    module = definition.__module__
+    if module == "__main__":
+        module = Path(getattr(sys.modules[module], "__file__", module)).stem
+    return f"{namespace or module}.{definition.__qualname__}"

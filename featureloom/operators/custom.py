@@ -6,13 +6,11 @@ is bounded by the calendar however many rows a group has.
 
 from __future__ import annotations
 
-import dis
 import inspect
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from types import CodeType
 from typing import Any
 
 import numpy as np
@@ -24,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from featureloom.functions.columns import Names, col, cols, distinct_names, finite, names, number
-from featureloom.functions.exact import exact
+from featureloom.functions.exact import exact, full_name
+from featureloom.functions.hidden_inputs import hidden_inputs
 from featureloom.operators.features import Feature
 from featureloom.operators.rolling import Frame, check_window, daily_means, frame_blocks
 from featureloom.session import shuffle_partitions
@@ -32,24 +31,24 @@ from featureloom.session import shuffle_partitions
 
 @dataclass(frozen=True)
 class UserFunction:
-    """A function with all that a registry needs to recognise it: its name, a `version`, and keyword `arguments`.
+    """A function with all that a registry needs to recognise it: its module and name, a `version`, and `arguments`.
 
     Raise the version whenever the function, or code that it calls, changes. Every value that it depends on must
-    be an argument. So lambdas, closures, and functions that read their module's data raise TypeError, as do
-    arguments that cannot be identified exactly.
+    be a keyword argument. So lambdas, closures, and functions that read the data of any module or class raise
+    TypeError, as do arguments that cannot be identified exactly. A `namespace` stands in for the module, for a
+    function that has moved or that is defined in a notebook.
     """
 
     function: Callable
     version: int
     arguments: Mapping[str, Any] = field(default_factory=dict)
+    namespace: str | None = None
 
     def __post_init__(self) -> None:
         function = inspect.unwrap(self.function)
         if not inspect.isfunction(function) or function.__name__ == "<lambda>":
             raise TypeError(f"{function!r} has no name of its own; define it with def")
-        read = {name: function.__globals__.get(name, inspect) for name in _global_names(function.__code__)}
-        data = [name for name, value in read.items() if not (callable(value) or inspect.ismodule(value))]
-        if hidden := sorted([*data, *function.__code__.co_freevars]):
+        if hidden := hidden_inputs(function):
             raise TypeError(f"{function.__name__} reads {hidden} from outside; pass them as arguments")
         exact(self.definition)
 
@@ -59,17 +58,12 @@ class UserFunction:
         function = inspect.unwrap(self.function)
         bound = inspect.signature(function).bind_partial(**self.arguments)
         bound.apply_defaults()
-        return {"name": function.__qualname__, "version": self.version, "arguments": bound.arguments}
+        return {"name": full_name(function, self.namespace), "version": self.version, "arguments": bound.arguments}
 
     def __call__(self, values: Any) -> Any:
         return self.function(values, **self.arguments)
 
 
-def _global_names(code: CodeType) -> set[str]:
-    own = {step.argval for step in dis.get_instructions(code) if step.opname == "LOAD_GLOBAL"}
-    return own.union(*(_global_names(inner) for inner in code.co_consts if isinstance(inner, CodeType)))
-
-
 class _FromFunction(Feature):
     """Any function will do to calculate the feature, but only a `UserFunction` to save it."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, all_present, cols, distinct_names, names, number
-from featureloom.functions.exact import exact
+from featureloom.functions.exact import exact, full_name
 from featureloom.operators.lookup import Lookup
 from featureloom.operators.rolling import Frame, check_window, daily_means, with_rolling_means, with_trends
 from featureloom.session import concurrently
@@ -69,7 +69,9 @@ class Feature(ABC):
     def definition(self) -> dict[str, Any]:
         """What is calculated, whatever the data."""
         described = {"name": self.name, "kind": self.kind, "version": self.version, "parameters": self.parameters}
-        return described | {"class": type(self).__qualname__}
+        # The library's own classes have unique names, and stay the same wherever in it they move.
+        is_built_in = type(self).__module__.startswith(f"{__package__}.")
+        return described | {"class": type(self).__qualname__ if is_built_in else full_name(type(self))}
 
     def identifier(self, fingerprints: Mapping[str, str], **about_rows: Any) -> str:
         """JSON that stands for this feature on particular data: its definition and each input's fingerprint.

@@ -1,12 +1,15 @@
 """A saved feature of a user's function is loaded only for that very function, version and arguments."""
 
 import json
+import math
+import os
 import subprocess
 import sys
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,12 @@ from featureloom.functions.exact import exact
 from tests.comparing import column
 
 FACTOR = 1
+config = ModuleType("config")
+config.SCALE = 1
+
+
+class Settings:
+    SCALE = 1
 
 
 def highest(frame, factor=1):
@@ -36,6 +45,39 @@ def scaled_by_constant(frame):
     return F.aggregate(frame, F.lit(0.0), lambda total, value: total + value * FACTOR)
 
 
+def scaled_by_module(frame):
+    return frame[0] * config.SCALE
+
+
+def scaled_by_class(frame):
+    return frame[0] * Settings.SCALE
+
+
+def scaled_by_lookup(frame, name="SCALE"):
+    return frame[0] * getattr(config, name)
+
+
+def scaled_by_import(frame):
+    from config import SCALE
+
+    return frame[0] * SCALE
+
+
+def scaled_by_environment(frame):
+    return frame[0] * float(os.environ["SCALE"])
+
+
+def scaled_by_mathematics(frame):
+    return frame[0] * math.tau / np.pi
+
+
+def module_with(name, source):
+    module = ModuleType(name)
+    vars(module).update(F=F, GroupAverage=GroupAverage)
+    exec(source, vars(module))
+    return module
+
+
 def capturing(weights):
     def inner(frame):
         return frame[-1] * weights.sum()
@@ -70,6 +112,11 @@ def test_each_change_is_calculated_and_an_unchanged_function_is_loaded(table, re
     ("function", "reason"),
     [
         (scaled_by_constant, "FACTOR"),
+        (scaled_by_module, "config.SCALE"),
+        (scaled_by_class, "Settings.SCALE"),
+        (scaled_by_lookup, "config"),
+        (scaled_by_import, "config"),
+        (scaled_by_environment, "os.environ"),
         (lambda frame: frame, "no name"),
         (partial(highest, factor=2), "no name"),
         (on_arrays(capturing(np.ones(2000))), "weights"),
@@ -80,6 +127,25 @@ def test_a_function_with_hidden_inputs_is_rejected(function, reason):
         UserFunction(function, 1)
 
 
+def test_the_constants_of_libraries_are_no_hidden_inputs():
+    assert UserFunction(scaled_by_mathematics, 1).definition["name"] == f"{__name__}.scaled_by_mathematics"
+
+
+def test_functions_of_one_name_in_two_modules_do_not_share_their_values(table, registry):
+    rows = table("g string, day date, x int", [("a", date(2020, 1, n), n + 1) for n in (1, 2)])
+    for name, body, value in (("ours", "frame[0] + frame[1]", 5.0), ("theirs", "F.array_max(frame)", 3.0)):
+        score = UserFunction(module_with(name, f"def score(frame): return {body}").score, 1)
+        run = run_features(rows, [FrameFunction("out", "g", "day", "x", score, window=2)], registry)
+        assert (run.steps[0].method, column(run.data, "out", "day")) == ("calculated", [None, value])
+
+
+def test_classes_of_one_name_differ_too_and_a_namespace_survives_a_move():
+    source = "class Mine(GroupAverage): pass\ndef score(frame): return frame[0]"
+    ours, theirs = module_with("ours", source), module_with("theirs", source)
+    assert ours.Mine("g", "x").definition != theirs.Mine("g", "x").definition
+    assert identifier_of(UserFunction(ours.score, 1)) == identifier_of(UserFunction(theirs.score, 1, namespace="ours"))
+
+
 def test_a_bare_function_cannot_be_saved():
     with pytest.raises(TypeError, match="wrap it in a UserFunction"):
         identifier_of(highest)
