@@ -16,6 +16,7 @@ from featureloom.operators.rolling import Frame, with_trends
 from featureloom.sources.versioned import VersionedTable
 from featureloom.sources.workspace import checkpoint
 from featureloom.streaming.batches import add_up, on_updates
+from featureloom.streaming.date_counts import DateCounts
 from featureloom.streaming.latest import figure_table, trend_table
 
 
@@ -64,15 +65,17 @@ def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str) -> DataS
     """Keep the `trend_table`, with daily means as `mean_<value>`. A late row revises every frame it touches.
 
     The stored sums and counts are the only state. Of each group in a batch, the dates from its earliest on
-    are recalculated, led by one frame of older ones, and just those whose frame changed are written.
+    are recalculated, led by one frame of older ones, and just those whose frame changed are written. A small
+    table counts each group's dates by quarter, so that only the quarters within a frame of an arrival are opened.
     """
     trends = trend_table(rows.sparkSession, folder, feature)
     group, date, value, mean = *cols(feature.grain), number(feature.value), f"mean_{feature.value}"
+    date_counts = DateCounts(trends.log, feature)
     along_dates = Window.partitionBy(group).orderBy(date)
 
-    def within_reach(arrivals: DataFrame) -> DataFrame:
+    def within_reach(arrivals: DataFrame, quarters: list[str]) -> DataFrame:
         since = Lookup.of(arrivals.groupBy(group).agg(F.min(date).alias("_since")), feature.group_by)
-        stored = since.attach(trends.log.read())
+        stored = since.attach(trends.log.read(quarters))
         # Spark applies a limit on a rank in each task, so older dates are not shuffled.
         age = F.dense_rank().over(Window.partitionBy(group).orderBy(date.desc()))
         leading = stored.where(date < F.col("_since")).withColumn("_age", age).where(F.col("_age") < feature.window)
@@ -81,13 +84,17 @@ def keep_daily_trend(rows: DataFrame, feature: DailyTrend, folder: str) -> DataS
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = batch.where(all_present(feature.grain)).groupBy(group, date)
         days = days.agg(total(value).alias("units"), F.count(value).alias("n_values"), F.count("*").alias("_arrived"))
+        days = days.withColumn("_stored", F.lit(0))
         if trends.log.version:
             days = checkpoint(days)
-            days = add_up(within_reach(days).withColumn("_arrived", F.lit(0)), days, feature.grain)
+            stored = within_reach(days, date_counts.parts_within_reach(days))
+            days = add_up(stored.withColumns({"_arrived": F.lit(0), "_stored": F.lit(1)}), days, feature.grain)
         revised = F.max("_arrived").over(along_dates.rowsBetween(1 - feature.window, 0)) > 0
         days = days.withColumns({mean: number(F.try_divide("units", "n_values")), "_revised": revised})
         days = with_trends(days, {feature.name: Frame(mean, feature.window)}, *feature.grain).where("_revised")
-        trends.add(days.drop("_arrived", "_revised").withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        days = checkpoint(days.drop("_revised").withColumn("batch_id", F.lit(batch_id).cast("long")))
+        date_counts.add(days.where("_stored = 0"), batch_id)
+        trends.add(days.drop("_arrived", "_stored"), batch_id)
 
     return rows.select(cols(feature.inputs)).writeStream.foreachBatch(handle)
 

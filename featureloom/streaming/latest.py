@@ -12,6 +12,8 @@ from featureloom.operators.keys import last_per_key
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY
 from featureloom.sources.versioned import VersionedTable, by_period
 
+TREND_PERIOD = "quarter"
+
 
 @dataclass(frozen=True)
 class LatestRows:
@@ -42,4 +44,4 @@ def figure_table(spark: SparkSession, folder: str) -> LatestRows:
 
 def trend_table(spark: SparkSession, folder: str, feature: DailyTrend) -> LatestRows:
     """Per group and date: `units`, `n_values`, their mean, its trend, and the `batch_id` that last revised them."""
-    return LatestRows(VersionedTable(spark, folder, by_period(feature.date, "quarter")), feature.grain, "batch_id")
+    return LatestRows(VersionedTable(spark, folder, by_period(feature.date, TREND_PERIOD)), feature.grain, "batch_id")

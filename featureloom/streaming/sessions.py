@@ -42,8 +42,8 @@ def keep_sessions(events: DataFrame, sessions: Sessions, folder: str, aside_fold
         new = sessions.fragments(batch)
         reach = from_micros(micros(new, START) - gap, kind), from_micros(micros(new, END) + gap, kind)
         new, measured = checkpoint_measuring(new, weeks=F.collect_set(F.struct(*(by_period(t, "week") for t in reach))))
-        nearby = table.log.read([part for part in table.log.parts if _touches(part, measured["weeks"])], like=_stamped(new))
-        stored = table.latest(rows_with_keys(nearby, new, sessions.key))
+        nearby = [part for part in table.log.parts if _touches(part, measured["weeks"])]
+        stored = table.latest(rows_with_keys(table.log.read(nearby, like=_stamped(new)), new, sessions.key))
 
         was_stored = F.col("batch_id").isNotNull()
         merged = sessions.merged(
@@ -53,7 +53,8 @@ def keep_sessions(events: DataFrame, sessions: Sessions, folder: str, aside_fold
         )
         changed = checkpoint(merged.where("NOT _unchanged").drop("_unchanged"))
         replaced = changed.select(col(sessions.key), F.inline("_replaces"))
-        table.add(_stamped(changed.drop("_replaces").unionByName(replaced, allowMissingColumns=True), batch_id), batch_id)
+        appended = changed.drop("_replaces").unionByName(replaced, allowMissingColumns=True)
+        table.add(_stamped(appended, batch_id), batch_id)
 
     return events.writeStream.foreachBatch(handle)
 

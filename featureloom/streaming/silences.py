@@ -52,8 +52,8 @@ class Silences:
         send_library_with_tasks()
 
         def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            if found := _pauses(_in_order(frames), state, patience):
-                yield pd.DataFrame([(*key, *pause) for pause in found], columns=["series", SINCE, RESUMED], dtype=object)
+            if found := [(*key, *pause) for pause in _pauses(_in_order(frames), state, patience)]:
+                yield pd.DataFrame(found, columns=["series", SINCE, RESUMED], dtype=object)
 
         def handle(pauses: DataFrame, _: DataFrame, batch_id: int) -> None:
             times = (from_micros(col(name), kind).alias(name) for name in (SINCE, RESUMED))

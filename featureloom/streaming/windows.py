@@ -68,10 +68,9 @@ class SlidingMean:
             table.append(changes.select(*key, "n_on_time", "n_late", col(self.name)), batch_id)
             table.compact(self._merged)
 
-        counted = rows.where(all_present((self.group_by, self.time))).select(
-            col(self.group_by).alias("_group"), micros(rows, self.time).alias(MOMENT), finite(self.value).alias("_value")
-        )
-        timed = counted.withColumn("_time", F.timestamp_micros(col(MOMENT) + shift))
+        counted = rows.where(all_present((self.group_by, self.time)))
+        counted = counted.select(col(self.group_by), micros(rows, self.time), finite(self.value))
+        timed = counted.toDF("_group", MOMENT, "_value").withColumn("_time", F.timestamp_micros(col(MOMENT) + shift))
         watched = timed.withWatermark("_time", f"{-(-lateness // 1000)} milliseconds")
         open_windows = per_window(watched, F.count("*").alias("n_on_time"), F.avg("_value").alias(self.name))
         return on_ticks(open_windows, timed.drop("_value"), clock, handle)

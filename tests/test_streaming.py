@@ -161,6 +161,27 @@ def test_one_late_row_writes_only_the_trends_of_its_frames(spark, feed, out):
     assert_rows(written.select("date", feature.name), [(day(100), 11.0), (day(101), -1.5), (day(102), -11.5)])
 
 
+def test_one_late_row_opens_only_the_quarters_within_reach(spark, table, feed, out, monkeypatch):
+    feature, read, opened = DailyTrend("store_id", "date", "sales", 4), VersionedTable.read, set()
+
+    def recording(self, *arguments, **options):
+        rows = read(self, *arguments, **options)
+        if self.folder == out and spark.streams.active:
+            opened.update((row.date.year, (row.date.month + 2) // 3) for row in rows.collect())
+        return rows
+
+    # In the second half of 2020 there is only one date, so frames reach across it.
+    history = [report(n, n, n * n % 7, n + 1) for n in [*range(0, 150, 10), 200, *range(340, 900, 10)]]
+    late = report(999, 338, 50, 950)
+    feed(lambda s: features.keep_daily_trend(s, feature, out), history)
+    with monkeypatch.context() as watching:
+        watching.setattr(VersionedTable, "read", recording)
+        feed(lambda s: features.keep_daily_trend(s, feature, out), [late])
+    assert opened == {(2020, 2), (2020, 3), (2021, 1), (2021, 2)}
+    expected = feature(table(SCHEMA, [*history, late])).select("date", feature.name).collect()
+    assert_rows(trend_table(spark, out, feature).read().select("date", feature.name), expected)
+
+
 def test_one_late_row_writes_one_figure(spark, feed, out):
     written = written_by_one_late_row(spark, feed, lambda s: sales.keep_current_figures(s, out), out)
     assert_rows(written.select("report_id"), [(999,)])
