@@ -58,7 +58,8 @@ FROM examples JOIN fits USING (dept_id) GROUP BY ALL
 POINT_IN_TIME_ROWS = f"""
 WITH origins AS (SELECT DISTINCT received_at::DATE AS origin FROM daily_sales WHERE isodow(received_at) = 1),
 known AS (
-  SELECT origin, id, item_id, store_id, date, sales FROM daily_sales JOIN origins ON greatest(date, received_at) < origin
+  SELECT origin, id, item_id, store_id, date, sales
+  FROM daily_sales JOIN origins ON greatest(date, received_at) < origin
   QUALIFY row_number() OVER (PARTITION BY origin, id, date ORDER BY received_at DESC, report_id DESC) = 1),
 newest AS (
   SELECT origin, id, item_id, store_id,

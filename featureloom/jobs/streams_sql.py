@@ -59,7 +59,8 @@ FROM placed GROUP BY ALL"""
 
 SILENCES = """
 SELECT *, if(resumed_at IS NULL, 'silent', 'resumed') AS status
-FROM (SELECT id, received_at AS silent_since, lead(received_at) OVER (PARTITION BY id ORDER BY received_at) AS resumed_at
+FROM (SELECT id, received_at AS silent_since,
+             lead(received_at) OVER (PARTITION BY id ORDER BY received_at) AS resumed_at
       FROM (SELECT DISTINCT id, received_at FROM daily_sales))
 WHERE coalesce(resumed_at, (SELECT max(received_at) FROM daily_sales)) > silent_since + INTERVAL 72 HOUR"""
 

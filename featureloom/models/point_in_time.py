@@ -35,7 +35,7 @@ def training_set(
 ) -> DataFrame:
     """One row for each `origin` and series of which a figure was both dated and received before that day began.
 
-    Features have the value that they had then on the newest known figure, which also gives the series' groups.
+    Features have the newest value that was known then, and the series' newest known figure gives its groups.
     They may be group averages, daily trends by `date`, and rolling averages along the dates of each `id`.
     `n_target` and `target_<target>` count and sum the final figures of the `horizon` days from the origin on.
     """

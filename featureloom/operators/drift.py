@@ -24,8 +24,8 @@ def drift(baseline: DataFrame, current: DataFrame, features: Names, group_by: Na
 
     def values(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         named = (F.struct(F.lit(name).alias("feature_name"), number(name).alias("_value")) for name in names(features))
-        listed = rows.where(all_present(keys)).select(*cols(keys), F.inline(F.array(*named))).where("_value IS NOT NULL")
-        return listed.groupBy(cols(listed.columns)).agg(F.count("*").alias("_n"))
+        listed = rows.where(all_present(keys)).select(*cols(keys), F.inline(F.array(*named)))
+        return listed.where("_value IS NOT NULL").groupBy(cols(listed.columns)).agg(F.count("*").alias("_n"))
 
     sides = values(baseline, names(group_by)), values(current, (*names(group_by), period))
     in_period = col(period).isNotNull()

@@ -48,5 +48,6 @@ def weighted_sample(rows: DataFrame, unit: str, weight: str, strata: Names, size
 def _with_draw_numbers(candidates: DataFrame, order: tuple[str, ...], size: int) -> DataFrame:
     """Spark cuts a small sample before the shuffle. For a larger one, a stratum must be split over blocks."""
     if size <= int(candidates.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return candidates.withColumn("draw_no", F.row_number().over(Window.partitionBy("_stratum").orderBy(cols(order))))
+        in_turn = Window.partitionBy("_stratum").orderBy(cols(order))
+        return candidates.withColumn("draw_no", F.row_number().over(in_turn))
     return with_scans(candidates, [Sums(("draw_no",))], order, "_stratum", {"draw_no": F.lit(1)})

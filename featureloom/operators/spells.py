@@ -24,12 +24,14 @@ def spells(periods: DataFrame, key: Names, number: str, value: str, **summaries:
     """
     key = names(key)
     others = F.struct(*cols(name for name in periods.columns if name not in key))
+    usable = periods.where(all_present((*key, number, value)))
     # Unlike `distinct`, this leaves the rows partitioned by the key, so that all the rest needs no shuffle.
-    packed = periods.where(all_present((*key, number, value))).groupBy(cols(key)).agg(F.collect_set(others).alias("_all"))
+    packed = usable.groupBy(cols(key)).agg(F.collect_set(others).alias("_all"))
     along = Window.partitionBy(cols(key)).orderBy(col(number))
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     goes_on = (F.lag(col(number)).over(along) + 1 == col(number)) & (F.lag(col(value)).over(along) == col(value))
     marked = packed.select(*cols(key), F.inline("_all")).withColumn("_begins", ~goes_on.eqNullSafe(True))
-    numbered = marked.withColumn("spell_no", F.count_if("_begins").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = marked.withColumn("spell_no", F.count_if("_begins").over(so_far))
     found = numbered.groupBy(*cols(key), "spell_no").agg(
         F.min(col(value)).alias(value), *(summary.alias(name) for name, summary in summaries.items())
     )
@@ -68,7 +70,7 @@ def promotion_lifts(figures: DataFrame, days_before: int = 28) -> DataFrame:
     reaches = found.select("id", SPELL_START, SPELL_END, F.date_sub(SPELL_START, days_before).alias("since"))
     days = interval_join(figures.select("id", "date", "on_promo", "sales"), reaches, "id", "date", "since", SPELL_END)
 
-    during, before = F.when(F.col("date") >= F.col(SPELL_START), F.col("sales")), F.expr("if(NOT on_promo, sales, NULL)")
+    during, before = F.expr(f"if(date >= {SPELL_START}, sales, NULL)"), F.expr("if(NOT on_promo, sales, NULL)")
     compared = days.where(all_present(SPELL_START)).groupBy("id", SPELL_START, SPELL_END).agg(
         F.count(during).alias("n_during"),
         F.avg(during).alias("mean_during"),

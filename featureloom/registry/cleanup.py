@@ -22,12 +22,14 @@ def cleanup_plan(registry: FeatureRegistry, min_age: Duration = "1d") -> DataFra
     """
     threshold = F.unix_micros(F.current_timestamp()) - length_of(min_age, may_be_zero=True)
     # Files are listed before the logs are read, so that a save which ends meanwhile is seen as registered.
-    files = checkpoint(_with_path(registry.files(), registry).union(_with_path(registry.layouts.files(), registry.layouts)))
+    files = checkpoint(DataFrame.union(*(_with_path(one.files(), one) for one in (registry, registry.layouts))))
 
     entries = registry.entries()
-    newest = entries.select("feature_key", F.col("filename").alias("_newest"), micros(entries, "creation_timestamp").alias("_at"))
-    copies = lookup_join(registry.saves().select("feature_key", "filename"), newest, "feature_key").groupBy("filename")
-    copies = copies.agg(F.bool_or(F.expr("filename = _newest")).alias("_is_current"), F.max("_at").alias("_replaced_at"))
+    newest = entries.select("feature_key", "filename", micros(entries, "creation_timestamp"))
+    saves = lookup_join(registry.saves(), newest.toDF("feature_key", "_newest", "_at"), "feature_key")
+    copies = saves.groupBy("filename").agg(
+        F.bool_or(F.expr("filename = _newest")).alias("_is_current"), F.max("_at").alias("_replaced_at")
+    )
 
     original = F.get_json_object("identifier", "$.copy_of").alias("filename")
     layouts = _with_path(registry.layouts.saves(), registry.layouts).select("path", original).distinct()
