@@ -33,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 def _given_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -47,6 +47,11 @@ def medium_dir() -> str:
     return _given_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _given_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
