@@ -60,15 +60,15 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     loses = F.max("component_id") < F.col("doc_id")
     by_id = simhash_components(documents, shingle_words, max_distance).groupBy("doc_id")
-    verdicts = by_id.agg(F.when(loses, "goes").when(F.count("*") > 1, "repeated").alias("verdict"))
-    verdicts, measured = checkpoint_measuring(verdicts.dropna(), repeats=F.count_if(F.col("verdict") == "repeated"))
+    outcomes = by_id.agg(F.when(loses, "goes").when(F.count("*") > 1, "repeated").alias("outcome"))
+    outcomes, measured = checkpoint_measuring(outcomes.dropna(), repeats=F.count_if(F.col("outcome") == "repeated"))
     rows = identified(documents).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    judged = attach_to_few(rows, verdicts, "doc_id")
-    unique = judged.where("verdict IS NULL").select("row.*")
+    judged = attach_to_few(rows, outcomes, "doc_id")
+    unique = judged.where("outcome IS NULL").select("row.*")
     if not measured["repeats"]:
         return unique
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return unique.union(judged.where("verdict = 'repeated'").withColumn("copy", copy).where("copy = 1").select("row.*"))
+    return unique.union(judged.where("outcome = 'repeated'").withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
