@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, all_present, col, cols, distinct_names, finite, names, snap_to_zero
+from featureloom.functions.columns import Names, all_present, cols, distinct_names, finite, names, snap_to_zero
 from featureloom.functions.times import Duration, label_of, length_of, micros
 from featureloom.operators.features import BuiltInFeature
 from featureloom.operators.scans import DecayedMean, Sums, with_scans
