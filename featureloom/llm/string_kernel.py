@@ -9,7 +9,7 @@ text costs the same however many landmarks there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ BREAK = "\0"
 # Few enough that the keys of one pattern stay in the processor's cache.
 CHARACTERS_AT_ONCE = 1 << 15
 EXAMPLES_AT_ONCE = 512
-_SLOT_BITS = 20
+_SLOTS_PER_KEY = 16
 # Examples outside the margin leave weights of no more than this.
 _ROUNDING = 1e-6
 
@@ -109,7 +109,7 @@ class KernelMachine:
         for start in range(0, len(characters), CHARACTERS_AT_ONCE):
             here = added[start : start + CHARACTERS_AT_ONCE]
             for offsets, keys in self.kernel.patterns(characters[start : start + len(here) + self.kernel.reach]):
-                places = np.flatnonzero(is_used.take(_slot_of(keys[: len(here)])))
+                places = np.flatnonzero(is_used.take(self._slot_of(keys[: len(here)])))
                 np.add.at(here, places, self._weights_of(keys.take(places)) * self.kernel.weight(offsets))
         return added
 
@@ -118,9 +118,14 @@ class KernelMachine:
         rows, keys, values = self.kernel.embed(strings)
         return self.bias + np.bincount(rows, values * self._weights_of(keys), len(strings))
 
+    @cached_property
+    def accusing(self) -> KernelMachine:
+        """The machine with its few positive weights only: an upper bound that is far cheaper to work out."""
+        return replace(self, keys=self.keys[self.weights > 0], weights=self.weights[self.weights > 0])
+
     def _weights_of(self, wanted: np.ndarray) -> np.ndarray:
         keys, weights = self._with_sentinel
-        numbers = self._slots[1].take(_slot_of(wanted))
+        numbers = self._slots[1].take(self._slot_of(wanted))
         behind = np.flatnonzero(keys.take(numbers) < wanted)
         while len(behind):
             numbers[behind] += 1
@@ -134,12 +139,11 @@ class KernelMachine:
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray]:
         """By the leading bits of a key: whether any key has them, and the number of the first that could."""
-        sizes = np.bincount(_slot_of(self.keys), minlength=2**_SLOT_BITS)
+        sizes = np.bincount(self._slot_of(self.keys), minlength=self._slot_of(2**32 - 1) + 1)
         return sizes > 0, (np.cumsum(sizes) - sizes).astype(np.int32)
 
-
-def _slot_of(keys: np.ndarray) -> np.ndarray:
-    return keys >> 32 - _SLOT_BITS
+    def _slot_of(self, keys: np.ndarray | int) -> np.ndarray | int:
+        return keys >> 32 - ((len(self.keys) + 1) * _SLOTS_PER_KEY).bit_length()
 
 
 def fit_machine(
@@ -169,7 +173,8 @@ def fit_machine(
     solution = _newton(similarities, among, signs, costs)
     used, numbers = np.unique(landmarks.columns, return_inverse=True)
     weights = np.bincount(numbers, landmarks.values * solution[landmarks.rows], len(used)).astype(np.float32)
-    matters = np.abs(weights) > _ROUNDING
+    # In the full-kernel machine, only positive examples can raise a weight. Summed landmarks are held to the same.
+    matters = (weights < -_ROUNDING) | ((weights > _ROUNDING) & np.isin(used, keys[signs[rows] > 0]))
     return KernelMachine(kernel, used[matters], weights[matters], float(solution[-1]))
 
 

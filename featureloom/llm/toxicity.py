@@ -28,9 +28,8 @@ from featureloom.sources.workspace import checkpoint
 
 # A phrase is whole words up to this many characters. Longer runs of letters count as words of half of it.
 PHRASE_LENGTH = 16
-CLEAN_MARGIN = -1.0
-# Training ends when no new phrase of a clean text is further inside the margin than this.
-TOLERANCE = 0.4
+# Up to this margin all texts are equally clean. Training ends when no new phrase of a clean text lies above it.
+CLEAN_MARGIN = -0.6
 BLAME_PASSES = 3
 # How many toxic texts a word must account for to be a positive example, and to be one in disguise too.
 MIN_BLAME, MIN_BLAME_IN_DISGUISE = 0.3, 2.5
@@ -62,9 +61,18 @@ def worst_phrases(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
     gaps = np.flatnonzero(characters <= _SPACE)
     n_words = -(-np.diff(gaps, append=len(characters)) // (PHRASE_LENGTH // 2))
     starts = np.repeat(gaps, n_words) + positions_within(n_words) * (PHRASE_LENGTH // 2)
-    evidence = np.add.reduceat(machine.evidence(characters), starts)
-    evidence[characters[starts] == ord(BREAK)] = -np.inf
-    most, stops = _worst_from_each_word(evidence, starts, np.append(starts[1:], len(characters)))
+    ends, is_break = np.append(starts[1:], len(characters)), characters[starts] == ord(BREAK)
+
+    def from_each_word(evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _worst_from_each_word(np.where(is_break, -np.inf, np.add.reduceat(evidence, starts)), starts, ends)
+
+    # The whole machine is needed only for the few phrases that its upper bound does not show to be clean.
+    is_suspect = machine.bias + from_each_word(machine.accusing.evidence(characters))[0] > CLEAN_MARGIN
+    near = np.unique(starts[is_suspect, None] + np.arange(PHRASE_LENGTH + machine.kernel.reach))
+    near, evidence = near[near < len(characters)], np.zeros(len(characters), np.float32)
+    evidence[near] = machine.evidence(characters[near])
+    most, stops = from_each_word(evidence)
+    most[~is_suspect] = -np.inf
 
     firsts = np.searchsorted(starts, beginnings)
     worst = [first + some.argmax() for first, some in zip(firsts, np.split(most, firsts)[1:], strict=True)]
@@ -73,7 +81,8 @@ def worst_phrases(machine: KernelMachine, texts: pa.Array) -> pa.StructArray:
         cut = (characters[starts[at] : stops[at] + n_following] for at in worst)
         return pa.array([phrase.tobytes().decode("utf-32-le") for phrase in cut], pa.string())
 
-    columns = [machine.bias + np.maximum(most[worst], 0).astype(float), phrases(1), phrases(machine.kernel.reach)]
+    margins = np.maximum(machine.bias + most[worst].astype(float), CLEAN_MARGIN)
+    columns = [margins, phrases(1), phrases(machine.kernel.reach)]
     return pa.StructArray.from_arrays(columns, ["margin", "phrase", "continued"])
 
 
@@ -101,7 +110,7 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
         margins = worst_phrases(self.machine, texts).field("margin").to_numpy()
-        return pa.array(sigmoid(self.slope * np.maximum(margins, CLEAN_MARGIN) + self.intercept))
+        return pa.array(sigmoid(self.slope * margins + self.intercept))
 
 
 def train_toxicity_model(
@@ -153,8 +162,8 @@ def _positive_examples(sample: DataFrame) -> dict[str, float]:
 
 def _within_margin(worst: pa.Table, machine: KernelMachine) -> list[str]:
     """The phrases of clean texts that score too high, with the words after them only where those are to blame."""
-    too_high = worst.filter((pc.field("label") != 1) & (pc.field("margin") > CLEAN_MARGIN + TOLERANCE))
-    by_itself = machine.margins(too_high["phrase"].to_pylist()) > CLEAN_MARGIN + TOLERANCE
+    too_high = worst.filter((pc.field("label") != 1) & (pc.field("margin") > CLEAN_MARGIN))
+    by_itself = machine.margins(too_high["phrase"].to_pylist()) > CLEAN_MARGIN
     return pc.if_else(by_itself, too_high["phrase"], too_high["continued"]).to_pylist()
 
 

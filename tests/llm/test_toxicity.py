@@ -10,7 +10,7 @@ import pytest
 
 from featureloom.llm import jobs, string_kernel
 from featureloom.llm.string_kernel import SubsequenceKernel, code_points, fit_machine
-from featureloom.llm.toxicity import score_toxicity, train_toxicity_model
+from featureloom.llm.toxicity import CLEAN_MARGIN, score_toxicity, train_toxicity_model, worst_phrases
 from featureloom.sources.tables import read_table, small_table
 from tests.llm.conftest import LONG_ID, ODD_TEXTS, odd_rows, prose
 
@@ -56,6 +56,24 @@ def test_with_all_examples_as_landmarks_it_is_the_full_kernel_machine(monkeypatc
     np.testing.assert_allclose(streamed, expected, atol=1e-3)
 
 
+def test_a_texts_margin_is_that_of_its_worst_phrase():
+    words, kernel = prose(0, 60, "abcde"), SubsequenceKernel()
+    examples, costs = ["", *(f" {word} " for word in words)], np.append(1000, np.ones(60))
+    machine = fit_machine(kernel, examples, np.resize([-1, 1, -1, -1], 61), costs, n_landmarks=61)
+    chance, short = random.Random(0), [word for word in words + prose(1, 200, "abcde") if len(word) < 8]
+    texts = [[" ".join(chance.sample(short, 4)) for _ in range(2)] for _ in range(100)]
+
+    def margins(sentence):
+        evidence = machine.evidence(code_points(f" {sentence} "))
+        edges = [at for at, character in enumerate(f" {sentence} ") if character == " "]
+        return [machine.bias + evidence[start:end].sum() for start, end in combinations(edges, 2) if end - start <= 16]
+
+    expected = [max(CLEAN_MARGIN, *margins(first), *margins(second)) for first, second in texts]
+    found = worst_phrases(machine, pa.array(map(". ".join, texts))).field("margin")
+    np.testing.assert_allclose(found, expected, atol=1e-5)
+    assert len(set(expected)) > 50
+
+
 def test_more_insults_than_landmarks_are_all_learned(table):
     chance, words = random.Random(0), prose(0, 150)
     endings = [[f"{stem}q"] for stem in prose(1, 1000)] * 3 + [[]] * 1000
@@ -94,6 +112,13 @@ def test_held_out_accuracy(spark, medium_dir):
     assert flagged[1] >= 0.6 and flagged[0] <= 0.1
 
 
+def test_held_out_accuracy_with_a_few_hundred_toxic_examples(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels")
+    rows = jobs.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
+    flagged = dict(rows.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.02
+
+
 def test_odd_rows(odd, corpus, model):
     rows = odd_rows(score_toxicity(odd, model))
     assert 0 < rows[1].score == rows[2].score == rows[3].score == min(row.score for row in rows.values()) < 0.05
