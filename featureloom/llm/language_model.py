@@ -35,7 +35,7 @@ CODE_TYPE = np.dtype("<i4")
 TRAINING_PORTION_BYTES = 1_900_000
 PORTION_BYTES = 3 << 20
 # A task reports a count for each of the model's rows, so it should read many more tokens than there are rows.
-TOKENS_PER_ROW = 12
+TOKENS_PER_ROW = 20
 
 _JOINED = "array<struct<place:int,row:long,emission:array<float>>>"
 
