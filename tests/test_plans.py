@@ -72,7 +72,8 @@ def test_a_reused_prepared_table_gets_its_features_without_a_shuffle(spark, smal
         run = run_features(sales, RETAIL_FEATURES, registry, "row_pos")
     plan = plan_of(run.data)
     assert sales.reused and run.count("loaded") == 4 and not spark.catalog.listTables(pattern="featureloom*")
-    assert plan.count("Bucketed: true") == 3 and " Exchange " not in plan and registry.entries().count() == 5
+    assert plan.count("Bucketed: true") == 3 and " Exchange " not in plan and registry.entries().count() == 4
+    assert registry.layouts.entries().count() == 1
     assert_same_table(run.data.toArrow(), add_features(sales.rows, RETAIL_FEATURES).toArrow())
 
 
