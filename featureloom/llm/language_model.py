@@ -10,6 +10,7 @@ Baum-Welch runs over all training texts: every task adds up expected counts, and
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -32,10 +33,10 @@ from featureloom.sources.workspace import checkpoint, checkpoint_measuring, stag
 END = " "
 RARE = 0
 CODE_TYPE = np.dtype("<i4")
-TRAINING_PORTION_BYTES = 1_900_000
-PORTION_BYTES = 3 << 20
+TEXT_BYTES_AT_ONCE, CODE_BYTES_AT_ONCE = 6 << 20, 20 << 20
 # A task reports a count for each of the model's rows, so it should read many more tokens than there are rows.
 TOKENS_PER_ROW = 20
+ROWS_PER_BLOCK = 512
 
 _JOINED = "array<struct<place:int,row:long,emission:array<float>>>"
 
@@ -192,19 +193,21 @@ class _Model:
         n_states, n_carried, vocabulary = len(self.states), len(self.carried.emissions), self.vocabulary
         in_single_precision = HiddenMarkovModel(*(part.astype(np.float32) for part in vars(self.carried).values()))
         tasks = self.with_joined_rows(sequences).coalesce(ceil((vocabulary.n_tokens + 1) / TOKENS_PER_ROW / n_carried))
-        by_task = tasks.mapInArrow(partial(_expect, model=in_single_precision, states=self.states), self._schema)
+        expect = partial(_expect, model=in_single_precision, states=self.states)
+        by_task = tasks.mapInArrow(expect, f"{self._schema}, block binary")
+        by_task = checkpoint(by_task) if vocabulary.n_joined else by_task
+
+        blocks = by_task.where("row >= 0").select("row", "block").repartition("row")
+        counts = np.zeros((1 + n_states + n_carried, n_states))
+        for row, block in blocks.mapInArrow(_add_blocks, blocks.schema).collect():
+            counts[row : row + ROWS_PER_BLOCK] = np.frombuffer(block, np.float32).reshape(-1, n_states)
+        initial, transitions, emissions = np.split(counts, [1, 1 + n_states])
 
         share = vocabulary.n_rows / (vocabulary.n_tokens + vocabulary.n_rows) / n_states
-        if vocabulary.n_joined:
-            by_task = by_task.union(vocabulary.joined.select("row", *[(F.col("n") + 1) * share] * n_states))
-        summed = by_task.groupBy("row").agg(*(F.sum(state).cast("float").alias(state) for state in self.states))
-        summed = checkpoint(summed) if vocabulary.n_joined else summed
-
-        collected, counts = summed.where("row >= 0").toArrow(), np.zeros((1 + n_states + n_carried, n_states))
-        counts[collected["row"].to_numpy()] = np.column_stack(collected.columns[1:])
-        initial, transitions, emissions = np.split(counts, [1, 1 + n_states])
         emissions += (self._unigram_counts()[:, None] + 1) * share
-        return self._normalised(initial[0] + 1, transitions + 1, emissions, summed.where("row < 0"))
+        mixed_in = vocabulary.joined.select("row", *[(F.col("n") + 1) * share] * n_states)
+        joined = by_task.where("row < 0").drop("block").union(mixed_in).groupBy("row").sum(*self.states)
+        return self._normalised(initial[0] + 1, transitions + 1, emissions, joined.toDF("row", *self.states))
 
     def with_joined_rows(self, sequences: DataFrame) -> DataFrame:
         """Add `joined`: for a text's further words, their `place` among its codes 0, their `row` and its `emission`."""
@@ -253,7 +256,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "text", PORTION_BYTES):
+    for batch in portions(batches, "text", TEXT_BYTES_AT_ONCE):
         (words, ends), learn = _tokens(batch["text"]), batch["learn"].to_numpy(zero_copy_only=False)
         coded = words.dictionary_encode()
         numbers, size = coded.indices.to_numpy(), len(coded.dictionary)
@@ -269,7 +272,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(batches: Iterator[pa.RecordBatch], frequent: pa.Array) -> Iterator[pa.RecordBatch]:
     end_code = pc.index(frequent, END).as_py() + 1
-    for batch in portions(batches, "text", PORTION_BYTES):
+    for batch in portions(batches, "text", TEXT_BYTES_AT_ONCE):
         words, ends = _tokens(batch["text"])
         codes = pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
         codes = np.insert(codes.astype(CODE_TYPE), ends, end_code)
@@ -307,14 +310,26 @@ class _Portion:
 def _expect(
     batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, states: tuple[str, ...]
 ) -> Iterator[pa.RecordBatch]:
+    """A task's counts: those of joined words by `row`, and the carried ones as a `block` from its first `row` on."""
     carried = np.zeros((1 + len(states) + len(model.emissions), len(states)), order="F")
-    for batch in portions(batches, "codes", TRAINING_PORTION_BYTES):
+    for batch in portions(batches, "codes", CODE_BYTES_AT_ONCE):
         portion = _Portion(batch, model)
         counts = portion.model.expected_counts(portion.symbols, portion.lengths)
         carried += counts[: len(carried)]
-        yield _as_rows(portion.rows, counts[len(carried) :], states)
-    used = np.flatnonzero(carried.any(axis=1))
-    yield _as_rows(used, carried[used], states)
+        joined = _as_rows(portion.rows, counts[len(carried) :], states)
+        yield joined.append_column("block", pa.nulls(len(joined), pa.binary()))
+    firsts = np.arange(0, len(carried), ROWS_PER_BLOCK)
+    blocks = pa.array([block.astype(np.float32).tobytes() for block in np.split(carried, firsts[1:])], pa.binary())
+    yield _as_rows(firsts, np.zeros((len(firsts), len(states))), states).append_column("block", blocks)
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = defaultdict(float)
+    for batch in batches:
+        for row, block in zip(batch["row"].to_pylist(), batch["block"], strict=True):
+            sums[row] += np.frombuffer(block.as_buffer(), np.float32).astype(float)
+    for row, block in sums.items():
+        yield pa.record_batch({"row": [row], "block": [block.astype(np.float32).tobytes()]})
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -323,7 +338,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, counts:
     is_rare = (codes == 0) | (codes >= len(model.emissions))
     by_code = {"n_rare": is_rare.astype(int), "known": np.sign(counts), "log_counts": log_counts}
     by_code["model"] = log_counts * is_rare
-    for batch in portions(batches, "codes", PORTION_BYTES):
+    for batch in portions(batches, "codes", CODE_BYTES_AT_ONCE):
         portion = _Portion(batch, model)
         sums = {name: np.add.reduceat(values[portion.codes], portion.starts) for name, values in by_code.items()}
         sums["model"] += portion.model.log10_likelihoods(portion.symbols, portion.lengths)

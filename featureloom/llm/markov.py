@@ -15,7 +15,7 @@ import numpy as np
 
 from featureloom.llm.texts import portion_bounds, positions_within
 
-SPAN = 1024
+LONGEST_UNCUT, SPAN = 4096, 512
 SYMBOLS_AT_ONCE = 1 << 19
 
 
@@ -47,7 +47,7 @@ class HiddenMarkovModel:
         for spans in self._spans(symbols, lengths):
             logs = np.zeros(len(spans.sequence))
             for _, _, scale in self._forward(spans):
-                logs[: len(scale)] += np.log10(scale[:, 0])
+                logs[: len(scale)] += np.log10(scale)
             likelihoods += np.bincount(spans.sequence, logs, len(lengths))
         return np.minimum(likelihoods, 0)
 
@@ -58,28 +58,28 @@ class HiddenMarkovModel:
         starts, moves, emitted = np.split(counts, [1, 1 + n_states])
         for spans in self._spans(symbols, lengths):
             states, crossings = self._posteriors(spans)
-            starts += states[: len(spans.sequence)][spans.is_first].sum(axis=0)
+            starts += states[:, : len(spans.sequence)] @ spans.is_first
             moves += crossings * self.transitions
             seen = np.concatenate(spans.symbols, dtype=np.intp)
             for state in range(n_states):
-                emitted[:, state] += np.bincount(seen, states[:, state], len(emitted))
+                emitted[:, state] += np.bincount(seen, states[state], len(emitted))
         return counts
 
     def _forward(self, spans: _Spans) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each step: the emission probabilities, the state distribution so far, and the factor that scaled it."""
+        """For each step: the scaled emission probabilities, the state distribution so far, and the scale."""
         expected, ones = spans.entering, np.ones_like(self.initial)
         for symbols in spans.symbols:
-            emitted = self.emissions.take(symbols, axis=0)
+            emitted = self.emissions.take(symbols, axis=0).astype(ones.dtype, copy=False)
+            scale = (expected[: len(symbols)] * emitted) @ ones
+            emitted /= scale.repeat(len(ones)).reshape(emitted.shape)
             belief = expected[: len(symbols)] * emitted
-            scale = (belief @ ones)[:, None]
-            belief /= scale
             yield emitted, belief, scale
             expected = belief @ self.transitions
 
     def _posteriors(self, spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
-        """The states' shares at each symbol, step by step, and the expected moves over their probabilities."""
+        """Each state's share of the symbols, step by step, and the expected moves over their probabilities."""
         crossings, states, onward = np.zeros(self.transitions.shape), [], self.transitions[:0]
-        for emitted, belief, scale in reversed(list(self._forward(spans))):
+        for emitted, belief, _ in reversed(list(self._forward(spans))):
             crossings += belief[: len(onward)].T @ onward
             if len(onward) < len(belief):
                 ending = slice(len(onward), len(belief))
@@ -89,23 +89,24 @@ class HiddenMarkovModel:
                 onward = np.concatenate([onward, beyond])
             backward = onward @ self.transitions.T
             states.append(belief * backward)
-            onward = emitted * backward / scale
-        return np.concatenate(states[::-1]), crossings
+            onward = emitted * backward
+        by_state = np.empty((len(self.initial), sum(map(len, states))), onward.dtype)
+        return np.concatenate(states[::-1], out=by_state.T).T, crossings
 
     def _spans(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Spans]:
-        """The spans of all sequences, about `SYMBOLS_AT_ONCE` at a time."""
-        n_spans = -(-lengths // SPAN)
+        """The spans of all sequences, about `SYMBOLS_AT_ONCE` at a time and of like length."""
+        n_spans = np.where(lengths > LONGEST_UNCUT, -(-lengths // SPAN), 1)
         sequence, place = np.repeat(np.arange(len(lengths)), n_spans), positions_within(n_spans)
-        sizes = np.minimum(lengths[sequence] - place * SPAN, SPAN)
-        starts, is_first, is_last = np.cumsum(sizes) - sizes, place == 0, place == n_spans[sequence] - 1
+        is_first, is_last = place == 0, place == n_spans[sequence] - 1
+        sizes = np.where(is_last, lengths[sequence] - place * SPAN, SPAN)
+        starts, longest_first = np.cumsum(sizes) - sizes, np.argsort(-sizes, kind="stable")
 
-        def by_step(chosen: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-            chosen = chosen[np.argsort(-sizes[chosen], kind="stable")]
+        def by_step(chosen: np.ndarray) -> list[np.ndarray]:
             running, at = len(chosen) - np.cumsum(np.bincount(sizes[chosen]))[:-1], starts[chosen]
-            return chosen, [symbols[at[:n_running] + step] for step, n_running in enumerate(running.tolist())]
+            return [symbols[at[:n_running] + step] for step, n_running in enumerate(running.tolist())]
 
-        chained, steps = by_step(np.flatnonzero(~(is_first & is_last)))
-        transfers = dict(zip(chained.tolist(), self._transfers(steps, len(chained)), strict=True))
+        chained = longest_first[~(is_first & is_last)[longest_first]]
+        transfers = dict(zip(chained.tolist(), self._transfers(by_step(chained), len(chained)), strict=True))
         entering = np.tile(self.initial, (len(sizes), 1))
         leaving, continued = np.ones_like(entering), np.flatnonzero(~is_last).tolist()
         for span in continued:
@@ -113,9 +114,9 @@ class HiddenMarkovModel:
         for span in reversed(continued):
             leaving[span] = _shares(transfers[span + 1] @ leaving[span + 1])
 
-        for bounds in portion_bounds(sizes, SYMBOLS_AT_ONCE):
-            some, steps = by_step(np.arange(*bounds))
-            yield _Spans(steps, sequence[some], is_first[some], is_last[some], entering[some], leaving[some])
+        for start, stop in portion_bounds(sizes[longest_first], SYMBOLS_AT_ONCE):
+            some = longest_first[start:stop]
+            yield _Spans(by_step(some), sequence[some], is_first[some], is_last[some], entering[some], leaving[some])
 
     def _transfers(self, steps: list[np.ndarray], n_spans: int) -> np.ndarray:
         """Up to a factor, each span's probability by the state that it begins in and the state that follows it."""
@@ -125,8 +126,9 @@ class HiddenMarkovModel:
         for symbols in steps:
             running = products[: len(symbols)]
             scale = running.reshape(len(symbols), -1) @ ones
-            running *= (self.emissions.take(symbols, axis=0) / scale[:, None])[:, None]
-            running[:] = (running.reshape(-1, n_states) @ self.transitions).reshape(running.shape)
+            emitted = (self.emissions.take(symbols, axis=0) / scale[:, None]).repeat(n_states, axis=0)
+            rows = running.reshape(-1, n_states)
+            np.matmul(np.multiply(emitted, rows, out=emitted), self.transitions, out=rows)
         return products
 
 

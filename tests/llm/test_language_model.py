@@ -31,6 +31,7 @@ def paths(symbols):
 @pytest.mark.parametrize("span", [1, 2, 1024])
 def test_likelihoods_and_expected_counts_match_the_sum_over_all_paths(monkeypatch, span):
     monkeypatch.setattr(markov, "SPAN", span)
+    monkeypatch.setattr(markov, "LONGEST_UNCUT", span)
     monkeypatch.setattr(markov, "SYMBOLS_AT_ONCE", 3 * span)
     likelihoods, counts = [sum(chance for _, chance in paths(symbols)) for symbols in SEQUENCES], np.zeros((6, 2))
     for symbols, likelihood in zip(SEQUENCES, likelihoods):
