@@ -33,9 +33,9 @@ from featureloom.sources.workspace import checkpoint, checkpoint_measuring, stag
 END = " "
 RARE = 0
 CODE_TYPE = np.dtype("<i4")
-TEXT_BYTES_AT_ONCE, CODE_BYTES_AT_ONCE = 6 << 20, 20 << 20
+TEXT_BYTES_AT_ONCE, CODE_BYTES_AT_ONCE = 3 << 20, 10 << 20
 # A task reports a count for each of the model's rows, so it should read many more tokens than there are rows.
-TOKENS_PER_ROW = 20
+TOKENS_PER_ROW = 40
 ROWS_PER_BLOCK = 512
 
 _JOINED = "array<struct<place:int,row:long,emission:array<float>>>"
@@ -199,8 +199,9 @@ class _Model:
 
         blocks = by_task.where("row >= 0").select("row", "block").repartition("row")
         counts = np.zeros((1 + n_states + n_carried, n_states))
-        for row, block in blocks.mapInArrow(_add_blocks, blocks.schema).collect():
-            counts[row : row + ROWS_PER_BLOCK] = np.frombuffer(block, np.float32).reshape(-1, n_states)
+        summed = blocks.mapInArrow(_add_blocks, blocks.schema).toArrow()
+        for row, block in zip(summed["row"].to_pylist(), summed["block"], strict=True):
+            counts[row : row + ROWS_PER_BLOCK] = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, n_states)
         initial, transitions, emissions = np.split(counts, [1, 1 + n_states])
 
         share = vocabulary.n_rows / (vocabulary.n_tokens + vocabulary.n_rows) / n_states
