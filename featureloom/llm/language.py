@@ -63,7 +63,7 @@ class ByteNetwork:
     filters: np.ndarray
     output: np.ndarray
     bias: np.ndarray
-    min_familiarity: float = 0.5
+    min_familiarity: float = 0.0
 
     def responses(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes under the filters, and each filter's response to them, by position and window."""
@@ -164,7 +164,10 @@ def _disguised(text: np.ndarray, random: np.random.Generator) -> np.ndarray:
 
 
 def _bar_for_rejection(network: ByteNetwork, held_out: DataFrame) -> float:
-    """The familiarity that best tells held-out texts from the same in disguise; of equally good ones, the middle."""
+    """The familiarity that best tells held-out texts from the same in disguise; of equally good ones, the middle.
+
+    It stays well under a half, since texts from other sources are less familiar than these, even in the same language.
+    """
 
     def in_disguise(text: bytes) -> bytes:
         return _disguised(np.frombuffer(text, np.uint8), np.random.default_rng(crc32(text))).tobytes()
@@ -175,7 +178,7 @@ def _bar_for_rejection(network: ByteNetwork, held_out: DataFrame) -> float:
         return pa.StructArray.from_arrays([network.votes(some)[1] for some in (plain, foreign)], ["plain", "foreign"])
 
     scored = held_out.select(per_text(familiarities, "plain double, foreign double").alias("of"))
-    scores, bars = scored.select("of.*").toArrow(), np.linspace(0.05, 0.95, 19)[:, None]
+    scores, bars = scored.select("of.*").toArrow(), np.linspace(0.05, 0.3, 6)[:, None]
     rejected, accepted = scores["plain"].to_numpy() < bars, scores["foreign"].to_numpy() >= bars
     costs = COST_OF_FALSE_REJECTION * rejected.sum(axis=1) + accepted.sum(axis=1)
     return float(np.median(bars[costs == costs.min()]))
