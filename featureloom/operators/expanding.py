@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from featureloom.functions.columns import Names, all_present, cols, distinct_names, finite, names, snap_to_zero
 from featureloom.functions.times import Duration, label_of, length_of, micros
 from featureloom.operators.features import BuiltInFeature
-from featureloom.operators.scans import DecayedMean, Sums, with_scans
-from featureloom.operators.time_spans import check_statistic, statistic_of
+from featureloom.operators.frame_statistics import check_statistic, frame_statistic
+from featureloom.operators.scans import DecayedMean, with_scans
 
 
 @dataclass(frozen=True)
 class ExpandingAverage(BuiltInFeature):
-    """The mean of a column's finite values in all rows up to and including each one, or their sum or count.
+    """The mean of a column's finite values in all rows up to and including each one, or another `statistic`.
 
+    That may be `sum`, `count`, `min`, `max` or `std`.
     Frames follow `order_by`, which must be unique and not null, through the whole table or through each group of
     `partition_by`. With a `half_life`, the first column of the order is a date or timestamp, and a value's weight
     in the mean halves with every half-life of its age. A row without a value repeats the result of the row before.
@@ -81,20 +82,19 @@ class ExpandingAverage(BuiltInFeature):
 
 def _along_groups(data: DataFrame, features: Sequence[ExpandingAverage]) -> DataFrame:
     ((partition_by, order_by),) = {feature.family for feature in features}
-    amounts: dict[str, Column] = {}
-    weights: dict[str, Column] = {}
-    decays, results = [], {}
+    states: dict[str, Column] = {}
+    scans, results = [], {}
     for feature in features:
-        value = finite(feature.value)
         if feature.half_life:
-            decays.append(decay := DecayedMean(feature.name))
-            weights |= decay.contribution(value, micros(data, order_by[0]), length_of(feature.half_life))
+            scans.append(decay := DecayedMean(feature.name))
+            states |= decay.contribution(finite(feature.value), micros(data, order_by[0]), length_of(feature.half_life))
             results[feature.name] = decay.mean
         else:
-            own = {f"_sum_{feature.value}": value, f"_count_{feature.value}": value.isNotNull().cast("long")}
-            amounts |= own
-            results[feature.name] = statistic_of(feature.statistic, *cols(own))
+            statistic = frame_statistic(feature.statistic, feature.value)
+            scans.append(statistic.scan)
+            states |= statistic.of_row
+            results[feature.name] = statistic.result
     rows = data.where(all_present(partition_by))
-    scanned = with_scans(rows, [Sums(tuple(amounts)), *decays], order_by, partition_by, amounts | weights)
+    scanned = with_scans(rows, list(dict.fromkeys(scans)), order_by, partition_by, states)
     means = {feature.name: snap_to_zero(feature.name) for feature in features if feature.statistic == "avg"}
     return scanned.withColumns(results).withColumns(means).select(cols(distinct_names(*data.columns, *results)))

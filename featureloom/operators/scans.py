@@ -64,6 +64,53 @@ class Sums(Scan):
         return {name: col(name) + _or_zero(earlier[name]) for name in self.columns}
 
 
+@dataclass(frozen=True)
+class Extremes(Scan):
+    """The least value of the first of two columns so far, and the greatest of the second. Nulls are skipped."""
+
+    columns: tuple[str, ...]
+    backwards: bool = False
+
+    def along(self, rows: DataFrame, partition_by: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
+        (low, high), so_far = self.columns, self.so_far(partition_by, order_by)
+        return rows.withColumns({low: F.min(col(low)).over(so_far), high: F.max(col(high)).over(so_far)})
+
+    def continued(self, earlier: Mapping[str, Column]) -> dict[str, Column]:
+        low, high = self.columns
+        return {low: F.least(col(low), earlier[low]), high: F.greatest(col(high), earlier[high])}
+
+
+@dataclass(frozen=True)
+class Moments(Scan):
+    """Three columns: the count of the values so far, their mean, and the sum of their squared distances from it.
+
+    Distances are first taken from the first mean that the scan meets, which is part of every later state. So values
+    far from zero lose no precision, and equal values have a spread of exactly 0.
+    """
+
+    columns: tuple[str, ...]
+    backwards: bool = False
+
+    def along(self, rows: DataFrame, partition_by: tuple[str, ...], order_by: tuple[str, ...]) -> DataFrame:
+        (count, mean, squares), so_far = cols(self.columns), self.so_far(partition_by, order_by)
+        rows, origin = rows.withColumn("_origin", F.first(mean, ignorenulls=True).over(so_far)), F.col("_origin")
+        about_origin = (count, count * (mean - origin), squares + count * (mean - origin) * (mean - origin))
+        sums = (_or_zero(F.sum(part).over(so_far)) for part in about_origin)
+        rows = rows.withColumns(dict(zip(self.columns, sums, strict=True)))
+        offset = F.try_divide(mean, count)
+        centred = (count, origin + offset, F.greatest(squares - mean * offset, F.lit(0.0)))
+        return rows.withColumns(dict(zip(self.columns, centred, strict=True))).drop("_origin")
+
+    def continued(self, earlier: Mapping[str, Column]) -> dict[str, Column]:
+        count, mean, squares = cols(self.columns)
+        count_before, mean_before, squares_before = (earlier[name] for name in self.columns)
+        both, step = count + _or_zero(count_before), mean_before - mean
+        share_before = F.try_divide(count_before, both)
+        joint_mean = F.coalesce(mean + step * share_before, mean, mean_before)
+        joint_squares = squares + _or_zero(squares_before) + _or_zero(step * step * count * share_before)
+        return dict(zip(self.columns, (both, joint_mean, joint_squares), strict=True))
+
+
 @dataclass(frozen=True)
 class DecayedMean(Scan):
     """A mean in which a row's weight halves with every half-life of its age. Time must not fall along the order.

@@ -1,42 +1,38 @@
-"""Features of a trailing span of time, such as the last 28 days, however many rows fall into it.
+"""Features of a span of time, such as the last 28 days, however many rows fall into it.
 
-Time is cut into laps as long as the span. A frame is then the start of its own lap, up to its phase, and the rest
-of the lap before, from that phase on. So it is one running sum forwards plus one backwards. The cost of a row does
-not depend on the span, nothing is ever subtracted, and no task needs to hold a whole frame.
+Time is cut into laps as long as the span. A frame is then the start of the lap in which it ends, up to that phase, and
+the rest of the lap before, from that phase on. So it is one scan forwards merged with one backwards. The cost of a row
+does not depend on the span, and no task needs to hold a whole frame. Nothing is ever subtracted, so this serves
+extremes as well as sums.
 """
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import Names, all_present, col, cols, distinct_names, finite, names
+from featureloom.functions.columns import Names, all_present, col, cols, distinct_names, names
 from featureloom.functions.times import Duration, floor_div, label_of, length_of, micros
 from featureloom.operators.features import BuiltInFeature
-from featureloom.operators.scans import Sums, with_scans
+from featureloom.operators.frame_statistics import check_statistic, frame_statistic
+from featureloom.operators.scans import Scan, with_scans
 from featureloom.sources.workspace import checkpoint
 
-STATISTICS = ("avg", "sum", "count")
-
-
-def statistic_of(statistic: str, amount: Column, count: Column) -> Column:
-    """One of the `STATISTICS` from a frame's sum and count. Only the count has a value for an empty frame."""
-    return {"avg": F.try_divide(amount, count), "sum": F.when(count > 0, amount), "count": count}[statistic]
-
-
-def check_statistic(statistic: str) -> None:
-    """Raise ValueError unless it is one of the `STATISTICS`."""
-    if statistic not in STATISTICS:
-        raise ValueError(f"the statistic must be one of {STATISTICS}, got {statistic!r}")
+# The roles of a row, in their order within an instant. Its echo comes one span later, just before the first frame
+# that no longer holds it. Its probe stands where its own frame ends.
+_ECHO, _OWN, _PROBE = _ROLES = range(3)
 
 
 @dataclass(frozen=True)
 class TimeSpanAverage(BuiltInFeature):
-    """The mean of a column's finite values at a row's `time` or less than `span` before it, or their sum or count.
+    """The mean of a column's finite values at a row's `time` or less than `span` before it, or another `statistic`.
+
+    That may be `sum`, `count`, `min`, `max` or `std`. The frame moves back by `lag`, so that a row does not see
+    itself, or forward by `lead`: "7d" with a lead of "3d" is the week around a date.
 
     `time` is a date or timestamp. Rows at the same time share their frame, gaps never lengthen one, and a single
     value is enough. A row with a null in `time` or `partition_by` has no frame and gets null.
@@ -47,17 +43,25 @@ class TimeSpanAverage(BuiltInFeature):
     span: Duration
     partition_by: Names = ()
     statistic: str = "avg"
+    lag: Duration | None = field(default=None, kw_only=True)
+    lead: Duration | None = field(default=None, kw_only=True)
 
     kind = "time_span_avg"
 
     def __post_init__(self) -> None:
         check_statistic(self.statistic)
+        if self.lag is not None and self.lead is not None:
+            raise ValueError("a frame can have a lag or a lead, not both")
         object.__setattr__(self, "span", label_of(self.span))
         object.__setattr__(self, "partition_by", names(self.partition_by))
+        for shift in ("lag", "lead"):
+            if getattr(self, shift) is not None:
+                object.__setattr__(self, shift, label_of(getattr(self, shift)))
 
     @property
     def name(self) -> str:
-        return self.output or f"rolling_{self.statistic}_{self.span}_{self.value}"
+        shift = f"_lag_{self.lag}" if self.lag else f"_lead_{self.lead}" if self.lead else ""
+        return self.output or f"rolling_{self.statistic}_{self.span}{shift}_{self.value}"
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -69,39 +73,41 @@ class TimeSpanAverage(BuiltInFeature):
 
     @property
     def family(self) -> Hashable:
-        return self.partition_by, self.time, length_of(self.span)
+        shift = -length_of(self.lag) if self.lag else length_of(self.lead) if self.lead else 0
+        return self.partition_by, self.time, length_of(self.span), shift
 
     @classmethod
     def calculate_together(cls, data: DataFrame, features: Sequence[Self]) -> DataFrame:
-        grain, (partition_by, time, span) = features[0].grain, features[0].family
-        amounts = {
-            f"_{aggregate.__name__}_{feature.value}": aggregate(finite(feature.value))
-            for feature in features
-            for aggregate in (F.sum, F.count)
-        }
+        grain, (partition_by, time, span, shift) = features[0].grain, features[0].family
+        statistics = {feature.name: frame_statistic(feature.statistic, feature.value) for feature in features}
+        states = {name: state for one in statistics.values() for name, state in one.of_rows.items()}
         instants = data.where(all_present(grain)).groupBy(cols(grain))
-        instants = checkpoint(instants.agg(*(amount.alias(name) for name, amount in amounts.items())))
-        results = [
-            statistic_of(one.statistic, col(f"_sum_{one.value}"), col(f"_count_{one.value}")).alias(one.name)
-            for one in features
-        ]
-        return sums_over_span(instants, tuple(amounts), time, span, partition_by).select(*cols(grain), *results)
-
-
-def sums_over_span(instants: DataFrame, amounts: Names, time: str, span: int, partition_by: Names = ()) -> DataFrame:
-    """Replace the `amounts` of one row per group and time by their sums over the last `span` microseconds."""
-    amounts, moment, echo = names(amounts), micros(instants, time), F.col("_echo")
-    echoed = {f"_echo{name}": name for name in amounts}
-    # Each row has an echo one span later, which stands just before the first frame that no longer holds it.
-    twice = instants.withColumn("_echo", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
+        instants = checkpoint(instants.agg(*(state.alias(name) for name, state in states.items())))
+        scans = list(dict.fromkeys(one.scan for one in statistics.values()))
+        framed = over_span(instants, scans, time, span, partition_by, shift)
+        return framed.select(*cols(grain), *(one.result.alias(name) for name, one in statistics.items()))
+
+
+def over_span(
+    instants: DataFrame, scans: Sequence[Scan], time: str, span: int, partition_by: Names = (), shift: int = 0
+) -> DataFrame:
+    """Replace the states of one row per group and time by those of the `span` that ends `shift` after it.
+
+    Both are in microseconds. Each scan must be a dataclass with the fields `columns` and `backwards`.
+    """
+    role, asking = F.col("_role"), _PROBE if shift else _OWN
+    moment = micros(instants, time) + F.when(role == _ECHO, span).when(role == _PROBE, shift).otherwise(0)
+    states = [name for scan in scans for name in scan.columns]
+    cast = instants.withColumn("_role", F.explode(F.lit(list(range(asking + 1))))).withColumns(
         {
-            "_lap": floor_div(moment, span) + echo.cast("int"),
-            "_phase": 2 * F.pmod(moment, F.lit(span)) - echo.cast("int"),
-            **{name: F.when(echo, col(source)) for name, source in echoed.items()},
-            **{name: F.when(~echo, col(name)) for name in amounts},
+            "_lap": floor_div(moment, span),
+            "_phase": len(_ROLES) * F.pmod(moment, F.lit(span)) + role,
+            **{f"_echo{name}": F.when(role == _ECHO, col(name)) for name in states},
+            **{name: F.when(role == _OWN, col(name)) for name in states},
         }
     )
-    scans = [Sums(amounts), Sums(tuple(echoed), backwards=True)]
-    scanned = with_scans(twice, scans, "_phase", (*names(partition_by), "_lap")).where(~echo)
-    whole_frames = {source: col(source) + col(name) for name, source in echoed.items()}
-    return scanned.withColumns(whole_frames).select(cols(instants.columns))
+    echoes = [replace(scan, columns=tuple(f"_echo{name}" for name in scan.columns), backwards=True) for scan in scans]
+    framed = with_scans(cast, [*scans, *echoes], "_phase", (*names(partition_by), "_lap")).where(role == asking)
+    for scan in scans:
+        framed = framed.withColumns(scan.continued({name: col(f"_echo{name}") for name in scan.columns}))
+    return framed.select(cols(instants.columns))

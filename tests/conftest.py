@@ -95,3 +95,10 @@ def as_if_large(setting, monkeypatch: pytest.MonkeyPatch) -> None:
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 1)
     monkeypatch.setattr(ordering, "MIN_BLOCK_TO_REACH", 0)
+
+
+@pytest.fixture(params=[1, 24], ids=["whole", "in blocks"])
+def n_blocks(request: pytest.FixtureRequest, as_if_large, setting) -> int:
+    """Runs a test once with whole groups, and once with groups that reach over several blocks."""
+    setting("spark.sql.shuffle.partitions", str(request.param))
+    return request.param

@@ -4,6 +4,7 @@ import random
 import re
 from datetime import UTC, date, datetime, timedelta
 from math import inf, isfinite, nan
+from statistics import fmean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from featureloom import ExpandingAverage, TimeSpanAverage, add_features, run_features
 from featureloom.functions.times import from_micros, label_of, micros
 from featureloom.operators import scans
+from featureloom.operators.baselines import seasonal_parts, with_outlier_scores
+from featureloom.operators.frame_statistics import STATISTICS
 from tests.comparing import assert_rows, column, plan_of
 
 SCHEMA = "n long, store string, at timestamp_ntz, sales double"
@@ -31,12 +34,6 @@ def counts(row):
     return row[3] is not None and isfinite(row[3])
 
 
-@pytest.fixture(params=[1, 24], ids=["whole", "in blocks"])
-def n_blocks(request, as_if_large, setting):
-    setting("spark.sql.shuffle.partitions", str(request.param))
-    return request.param
-
-
 @pytest.mark.parametrize("span", [timedelta(hours=3), timedelta(days=9000)], ids=str)
 def test_spans_equal_brute_force_with_gaps_and_ties(table, n_blocks, span):
     rows = reports(300, [timedelta(0), timedelta(microseconds=1), *[timedelta(hours=1)] * 4, timedelta(days=2)])
@@ -49,6 +46,72 @@ def test_spans_equal_brute_force_with_gaps_and_ties(table, n_blocks, span):
     assert_rows(add_features(table(SCHEMA, rows), features).drop("store", "at", "sales"), expected)
 
 
+def all_statistics(frame):
+    if not frame:
+        return None, None, 0, None, None, None
+    return fmean(frame), sum(frame), len(frame), min(frame), max(frame), stdev(frame) if len(frame) > 1 else None
+
+
+@pytest.mark.parametrize("hours", [0, -1, 4, -50], ids=["trailing", "lagged", "centred", "far back"])
+def test_every_statistic_of_a_shifted_span_equals_brute_force(table, n_blocks, hours):
+    rows = reports(200, [timedelta(0), timedelta(microseconds=1), *[timedelta(hours=1)] * 6, timedelta(days=1)])
+    span, shift = timedelta(hours=9), timedelta(hours=hours)
+    expected = []
+    for n, store, at, _ in rows:
+        frame = [row[3] for row in rows if row[1] == store and at - span < row[2] - shift <= at and counts(row)]
+        expected.append((n, *(all_statistics(frame) if store else [None] * 6)))
+    moved = {"lead" if hours > 0 else "lag": abs(shift) or None}
+    features = [TimeSpanAverage("sales", "at", span, "store", statistic, **moved) for statistic in STATISTICS]
+    assert_rows(add_features(table(SCHEMA, rows), features).drop("store", "at", "sales"), expected)
+
+
+def test_every_statistic_so_far_equals_brute_force(table, n_blocks):
+    rows = [(n, store, at, None if 40 <= n < 90 else x) for n, store, at, x in reports(200, [timedelta(seconds=1)])]
+    expected = []
+    for n, store, _, _ in rows:
+        frame = [row[3] for row in rows[: n + 1] if row[1] == store and counts(row)]
+        expected.append((n, *(all_statistics(frame) if store else [None] * 6)))
+    features = [ExpandingAverage("sales", "at", "store", statistic=statistic) for statistic in STATISTICS]
+    assert_rows(ExpandingAverage.add_all(table(SCHEMA, rows), features).drop("store", "at", "sales"), expected)
+
+
+def test_spread_survives_a_large_mean_and_forgets_a_spike(table, n_blocks):
+    values = [1e9 + n % 3 for n in range(40)] + [1e100] + [0.1] * 40
+    rows = [(n, "a", START + timedelta(days=n), x) for n, x in enumerate(values) for _ in range(3)]
+    spread = TimeSpanAverage("sales", "at", "20d", statistic="std", output="std").calculate(table(SCHEMA, rows))
+    expected = [stdev(values[max(n - 19, 0) : n + 1] * 3) for n in range(len(values))]
+    assert column(spread, "std", "at") == pytest.approx(expected, rel=1e-6, abs=0)
+
+
+def test_an_outlier_is_no_part_of_its_own_baseline(table):
+    days = [(0, 4.0), (1, 4.0), (2, 7.0), (3, 5.0), (3, 95.0), (3, nan)]
+    rows = table(SCHEMA, [(n, "a", START + timedelta(day), x) for n, (day, x) in enumerate(days)])
+    scored = with_outlier_scores(rows, "sales", "at", "3d", "store").select("n", "z_score", "out_of_range")
+    expected = [(None, None), (None, False), (None, True), (0.0, False), (90 / 3**0.5, True), (None, None)]
+    assert_rows(scored, [(n, *outcome) for n, outcome in enumerate(expected)])
+
+
+@pytest.mark.parametrize("partition_by", [(), "store"], ids=["whole table", "by store"])
+def test_a_line_and_a_weekly_pattern_are_told_apart(table, partition_by):
+    pattern, days = [-3.0, -2.0, -1.0, 0.0, 0.0, 1.0, 5.0], [n for n in range(40) if n != 20]
+    rows = [("a", date(2020, 1, 1) + timedelta(n), 10 + n / 2 + pattern[n % 7]) for n in days]
+    parts = seasonal_parts(table("store string, day date, x double", rows), "x", "day", partition_by)
+    whole = {n: 3 <= n < 37 and abs(n - 20) > 3 for n in days}
+    assert_rows(
+        parts.select(F.datediff("day", F.lit("2020-01-01")), "trend", "season", "remainder"),
+        [(n, 10 + n / 2 if whole[n] else None, pattern[n % 7], 0.0 if whole[n] else None) for n in days],
+    )
+
+
+def test_a_shift_is_part_of_the_name_and_the_identity():
+    plain, back, ahead = (TimeSpanAverage("x", "at", "7d", **moved) for moved in ({}, {"lag": "1d"}, {"lead": "1d"}))
+    assert (back.name, ahead.name) == ("rolling_avg_7d_lag_1d_x", "rolling_avg_7d_lead_1d_x")
+    assert plain.parameters != back.parameters != ahead.parameters
+    for moved in ({"lag": "1d", "lead": "1d"}, {"lag": "-1d"}, {"lead": timedelta(0)}):
+        with pytest.raises(ValueError):
+            TimeSpanAverage("x", "at", "7d", **moved)
+
+
 def test_a_span_of_days_counts_calendar_days_and_a_huge_value_leaves_no_trace(table):
     days = [(0, 1e300), (27, 3.0), (28, 1.0), (28, 2.0), (100, None), (None, 5.0)]
     rows = [(n, None if day is None else date(2020, 1, 1) + timedelta(day), x) for n, (day, x) in enumerate(days)]
