@@ -14,6 +14,7 @@ from featureloom.operators.fingerprints import fingerprint, profile
 from featureloom.operators.history import History
 from featureloom.operators.intervals import interval_join
 from featureloom.operators.lagged import GroupAverageToDate, Previous
+from featureloom.operators.overlaps import Period, merge_overlaps, overlap_join, with_overlap_totals
 from featureloom.operators.sampling import weighted_sample
 from featureloom.operators.sessions import Sessions
 from featureloom.operators.time_spans import TimeSpanAverage
@@ -40,6 +41,7 @@ __all__ = [
     "GroupAverageToDate",
     "History",
     "ParquetSources",
+    "Period",
     "Previous",
     "RollingAverage",
     "SeriesFunction",
@@ -55,7 +57,9 @@ __all__ = [
     "fingerprint",
     "identify",
     "interval_join",
+    "merge_overlaps",
     "on_arrays",
+    "overlap_join",
     "prepare_sales",
     "prepared_table",
     "preview_run",
@@ -65,4 +69,5 @@ __all__ = [
     "stage",
     "store",
     "weighted_sample",
+    "with_overlap_totals",
 ]
