@@ -8,17 +8,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import once, snap_to_zero
+from featureloom.functions.columns import finite, once, snap_to_zero
 from featureloom.functions.times import Duration
 from featureloom.jobs import inputs
+from featureloom.operators.baselines import seasonal_parts, with_outlier_scores
 from featureloom.operators.custom import FrameFunction, apply_per_series
 from featureloom.operators.expanding import ExpandingAverage
 from featureloom.operators.features import DailyTrend, GroupAverage, RollingAverage, add_features
 from featureloom.operators.history import ID_COLUMNS, LINE, level_means, mean_line_per_series
 from featureloom.operators.line_frames import with_line_means, with_line_trend
 from featureloom.operators.lookup import lookup_join
+from featureloom.operators.promotions import PROMOTION, campaigns, prices_under, promotions, with_competition
 from featureloom.operators.reports import ARRIVAL_ORDER, REPORT, SALES_ORDER, current_figures, each_report_once
-from featureloom.operators.spells import PRICED, SPELL_END, SPELL_START, promotion_lifts, with_price_spells
+from featureloom.operators.spells import (
+    PRICED,
+    SPELL_END,
+    SPELL_START,
+    price_spells,
+    promotion_lifts,
+    with_price_spells,
+)
 from featureloom.operators.time_spans import TimeSpanAverage
 from featureloom.sources.tables import read_table
 from featureloom.sources.versioned import VersionedTable
@@ -57,6 +66,26 @@ def time_span_averages(
     return add_features(reports, features).select(REPORT, "store_id", "date", *shown)
 
 
+def revenue_outlier_scores(spark: SparkSession, data_dir: str, span: Duration = "28d") -> DataFrame:
+    """Set each report's revenue against the mean, spread and range of its store's days before, to find faulty ones."""
+    reports = inputs.reports(spark, data_dir, "store_id", "date", "revenue").rows
+    return with_outlier_scores(reports, "revenue", "date", span, "store_id", lag="1d").drop("revenue")
+
+
+def weekly_seasonal_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each item's mean daily sales into a centred weekly trend, the weekday's effect and a remainder."""
+    figures = current_figures(inputs.deliveries(spark, data_dir), "item_id", "sales")
+    return seasonal_parts(figures, "sales", "date", "item_id", period=7)
+
+
+def running_revenue_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the range and spread of all revenue that a store has reported so far, and whether a report is its highest."""
+    features = [ExpandingAverage("revenue", ARRIVAL_ORDER, "store_id", statistic=one) for one in ("min", "max", "std")]
+    scanned = ExpandingAverage.add_all(inputs.reports(spark, data_dir, *features[0].inputs).rows, features)
+    at_record = finite("revenue") == F.col("expanding_max_revenue")
+    return scanned.select(REPORT, "store_id", *(feature.name for feature in features), at_record.alias("at_record"))
+
+
 def expanding_and_decayed_averages(
     spark: SparkSession, data_dir: str, half_lives: Sequence[Duration] = ("1h", "7d")
 ) -> DataFrame:
@@ -83,6 +112,29 @@ def promotion_lift(spark: SparkSession, data_dir: str, days_before: int = 28) ->
     return promotion_lifts(stage(figures, "figures"), days_before)
 
 
+def promotion_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each promotion to the spells of one price that it overlaps, to see whether a discount backed it."""
+    promoted = stage(promotions(_promotion_figures(spark, data_dir)), "promotions")
+    priced = stage(price_spells(inputs.prices(spark, data_dir), inputs.calendar(spark, data_dir)), "price-spells")
+    periods = (PROMOTION.start, PROMOTION.end, SPELL_START, SPELL_END)
+    return prices_under(promoted, priced).select("id", *periods, "shared_days", "sell_price", "discount")
+
+
+def promotion_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the other promotions that ran in a store alongside each one, and find its share of the store's units."""
+    figures = stage(_promotion_figures(spark, data_dir), "figures")
+    return with_competition(stage(promotions(figures), "promotions"), figures)
+
+
+def item_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge an item's promotions in all stores into unbroken campaigns, with how many of them ran at once."""
+    return campaigns(promotions(_promotion_figures(spark, data_dir)), "item_id")
+
+
+def _promotion_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_figures(inputs.deliveries(spark, data_dir), *PRICED, "on_promo", "sales").drop(*ARRIVAL_ORDER)
+
+
 def group_average_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each item's mean sales to every one of its delivered rows."""
     rows = inputs.deliveries(spark, data_dir).select(REPORT, "item_id", "sales")

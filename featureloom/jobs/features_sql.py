@@ -126,7 +126,7 @@ SELECT report_id, count(sales) OVER so_far AS n_values, {snapped("avg(sales) OVE
 FROM {REPORTS} LEFT JOIN {_decayed_means(1)} USING (report_id) LEFT JOIN {_decayed_means(168)} USING (report_id)
 WINDOW so_far AS (ORDER BY received_at, report_id)"""
 
-REPORTS_IN_PRICE_SPELLS = f"""
+_WITH_PRICE_SPELLS = """
 WITH weeks AS (
   SELECT wm_yr_wk, min(date) AS first_day, max(date) AS last_day, row_number() OVER (ORDER BY wm_yr_wk) AS week_no
   FROM retail_calendar GROUP BY wm_yr_wk),
@@ -137,7 +137,9 @@ spells AS (
   SELECT store_id, item_id, sell_price, min(wm_yr_wk) AS first_week, min(first_day) AS spell_start,
          max(last_day) AS spell_end,
          lag(sell_price) OVER (PARTITION BY store_id, item_id ORDER BY min(wm_yr_wk)) AS previous_price
-  FROM islands GROUP BY store_id, item_id, sell_price, island)
+  FROM islands GROUP BY store_id, item_id, sell_price, island)"""
+
+REPORTS_IN_PRICE_SPELLS = f"""{_WITH_PRICE_SPELLS}
 SELECT report_id, date, first_week, spell_start, spell_end, sell_price, (date - spell_start)::INT AS days_at_price,
        previous_price
 FROM {REPORTS} r
@@ -155,3 +157,69 @@ SELECT id, spell_start, spell_end,
        if(mean_before > 0, mean_during / mean_before, NULL) AS lift
 FROM spells JOIN {FIGURES} USING (id) WHERE date BETWEEN spell_start - 28 AND spell_end
 GROUP BY id, spell_start, spell_end"""
+
+REVENUE_AGAINST_EARLIER_DAYS = f"""
+SELECT report_id, store_id, date,
+       if(store_id IS NULL, NULL, count(x) OVER earlier) AS usual_count, avg(x) OVER earlier AS usual_avg,
+       stddev_samp(x) OVER earlier AS usual_std, min(x) OVER earlier AS usual_min, max(x) OVER earlier AS usual_max,
+       if(usual_min < usual_max, (x - usual_avg) / usual_std, NULL) AS z_score,
+       x NOT BETWEEN usual_min AND usual_max AS out_of_range
+FROM (SELECT *, if(store_id IS NULL, NULL, {only_finite("revenue")}) AS x FROM {REPORTS})
+WINDOW earlier AS (
+  PARTITION BY store_id ORDER BY date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+
+WEEKLY_TRENDS_AND_SEASONS = f"""
+WITH trends AS (
+  SELECT *, dayofweek(date) AS weekday,
+         if(count(daily_mean) OVER around = 7, avg(daily_mean) OVER around, NULL) AS trend
+  FROM (SELECT item_id, date, avg(sales) AS daily_mean FROM {FIGURES} WHERE item_id IS NOT NULL GROUP BY ALL)
+  WINDOW around AS (
+    PARTITION BY item_id ORDER BY date RANGE BETWEEN INTERVAL 3 DAY PRECEDING AND INTERVAL 3 DAY FOLLOWING)),
+seasons AS (
+  SELECT item_id, weekday, distance - avg(distance) OVER (PARTITION BY item_id) AS season
+  FROM (SELECT item_id, weekday, avg(daily_mean - trend) AS distance FROM trends GROUP BY ALL))
+SELECT item_id, date, daily_mean, trend, season, daily_mean - trend - season AS remainder
+FROM trends JOIN seasons USING (item_id, weekday)"""
+
+REVENUE_RANGES_SO_FAR = f"""
+SELECT report_id, store_id, min(x) OVER so_far AS expanding_min_revenue, max(x) OVER so_far AS expanding_max_revenue,
+       stddev_samp(x) OVER so_far AS expanding_std_revenue, x = expanding_max_revenue AS at_record
+FROM (SELECT *, if(store_id IS NULL, NULL, {only_finite("revenue")}) AS x FROM {REPORTS})
+WINDOW so_far AS (PARTITION BY store_id ORDER BY received_at, report_id)"""
+
+_PROMOTIONS = f"""(
+  SELECT id, min(store_id) AS store_id, min(item_id) AS item_id, min(date) AS promo_start, max(date) AS promo_end,
+         coalesce(sum(sales), 0)::BIGINT AS units
+  FROM (SELECT *, date - (row_number() OVER (PARTITION BY id ORDER BY date))::INT AS island
+        FROM {FIGURES} WHERE on_promo)
+  GROUP BY id, island)"""
+
+PRICES_UNDER_PROMOTIONS = f"""{_WITH_PRICE_SPELLS}
+SELECT id, promo_start, promo_end, spell_start, spell_end,
+       (least(promo_end, spell_end) - greatest(promo_start, spell_start) + 1)::INT AS shared_days,
+       sell_price, 1 - sell_price / previous_price AS discount
+FROM {_PROMOTIONS} JOIN spells USING (store_id, item_id) WHERE promo_start <= spell_end AND spell_start <= promo_end"""
+
+RIVALS_OF_PROMOTIONS = f"""
+WITH promotions AS {_PROMOTIONS},
+days AS (SELECT store_id, date, sum(sales) AS sales FROM {FIGURES} GROUP BY ALL),
+totals AS (
+  SELECT *,
+         (SELECT count(*) - 1 FROM promotions o
+          WHERE o.store_id = p.store_id AND o.promo_start <= p.promo_end AND p.promo_start <= o.promo_end) AS others,
+         (SELECT coalesce(sum(sales), 0)::BIGINT FROM days d
+          WHERE d.store_id = p.store_id AND date BETWEEN promo_start AND promo_end) AS sold
+  FROM promotions p)
+SELECT * EXCLUDE (others, sold), if(store_id IS NULL, NULL, others) AS n_rivals,
+       if(store_id IS NULL, NULL, sold) AS store_units, if(sold > 0, units / sold, NULL) AS share
+FROM totals"""
+
+CAMPAIGNS_OF_ITEMS = f"""
+WITH days AS (
+  SELECT item_id, day, count(*) AS n_open, count(*) FILTER (day = promo_start) AS n_begun
+  FROM (SELECT *, promo_start + unnest(range(promo_end - promo_start + 1))::INT AS day FROM {_PROMOTIONS})
+  WHERE item_id IS NOT NULL GROUP BY ALL)
+SELECT item_id, min(day) AS promo_start, max(day) AS promo_end, sum(n_begun)::BIGINT AS n_promotions,
+       max(n_open) AS most_at_once
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY item_id ORDER BY day))::INT AS island FROM days)
+GROUP BY item_id, island"""
