@@ -30,6 +30,8 @@ IMPERSONAL = (
     "bestellung rechnung seriennummer commande facture versión pedido factura"
 )
 _PHONE_WORDS = "phone tel call mobile cell fax telefon handy téléphone tél portable teléfono móvil"
+_MAIL_WORDS = "mail email mailto contact kontakt courriel correo contacto"
+_CARD_WORDS = "card visa mastercard amex credit debit karte kreditkarte carte tarjeta"
 _HOST_WORDS = "ip address host client login adresse dirección"
 
 _WORD = regex.compile(r"\p{L}+")
@@ -53,6 +55,9 @@ class Recogniser:
     `score` is that of a confirmed span without context, and `hints` are the words that speak for it. Where the
     pattern begins with a repeated class, `run` names it, so that a run which failed is not tried again from each
     of its characters. With `shortens`, a span that is not confirmed is tried again without its last word.
+
+    One that `backs_up` an earlier kind looks for what that kind refused because other digits adjoin it, such as a
+    card with its expiry date. It tries every start, so its pattern must be of bounded length.
     """
 
     kind: str
@@ -62,12 +67,14 @@ class Recogniser:
     hints: str
     run: str | None = None
     shortens: bool = False
+    backs_up: str | None = None
 
     def spans(self, text: str) -> Iterator[Span]:
         """The confirmed ones among the leftmost matches that do not overlap."""
         guard = rf"(?:\G|(?<!{self.run}))" if self.run else ""
-        for match in regex.finditer(guard + self.pattern, text, regex.ASCII):
-            value = match[0]
+        end = 0
+        for match in regex.finditer(guard + self.pattern, text, regex.ASCII, overlapped=bool(self.backs_up)):
+            value = match[0] if match.start() >= end else ""
             while value and not self.confirms(value):
                 value = value.rpartition(" ")[0] if self.shortens else ""
             if value:
@@ -85,17 +92,11 @@ RECOGNISERS = (
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
         bool,
         0.9,
-        "mail email mailto contact kontakt courriel correo contacto",
+        _MAIL_WORDS,
         run="[A-Za-z0-9._%+-]",
     ),
     Recogniser("ip", r"[0-9]+(?:\.[0-9]+){3}", checksums.is_ipv4, 0.6, _HOST_WORDS, run="[0-9]"),
-    Recogniser(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){12,}",
-        checksums.is_card_number,
-        0.7,
-        "card visa mastercard amex credit debit karte kreditkarte carte tarjeta",
-    ),
+    Recogniser("card", r"[0-9](?:[ -]?[0-9]){12,}", checksums.is_card_number, 0.7, _CARD_WORDS),
     Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", checksums.is_phone_number, 0.7, _PHONE_WORDS),
     Recogniser(
         "iban",
@@ -129,6 +130,32 @@ RECOGNISERS = (
         0.2,
         "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida nacimiento",
     ),
+    Recogniser(
+        "spelled_email",
+        r"[A-Za-z0-9._%+-]+ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[](?:dot|DOT)[)\]] ?)[A-Za-z0-9-]+)+",
+        bool,
+        0.8,
+        _MAIL_WORDS,
+        run="[A-Za-z0-9._%+-]",
+    ),
+    Recogniser(
+        "card_in_digits",
+        # The leading digits and groups of the large card networks.
+        r"\b(?:(?:4[0-9]|5[1-5]|2[2-7]|35|6[025])[0-9]{2}(?:[ -]?[0-9]{4}){3}"
+        r"|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
+        checksums.is_card_number,
+        0.5,
+        _CARD_WORDS,
+        backs_up="card",
+    ),
+    Recogniser(
+        "phone_in_digits",
+        r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}\b",
+        checksums.is_phone_number,
+        0.3,
+        _PHONE_WORDS,
+        backs_up="phone",
+    ),
 )
 
 
@@ -165,7 +192,9 @@ def spans_in(texts: pa.Array, min_score: float, recognisers: Sequence[Recogniser
     found = [[] for _ in range(len(texts))]
     for recogniser in recognisers:
         for number in pc.indices_nonzero(pc.match_substring_regex(texts, recogniser.pattern)).to_pylist():
-            found[number] += (span for span in recogniser.spans(texts[number].as_py()) if span.score >= min_score)
+            known = {span.start for span in found[number] if span.kind == recogniser.backs_up}
+            proposed = recogniser.spans(texts[number].as_py())
+            found[number] += (span for span in proposed if span.score >= min_score and span.start not in known)
     return found
 
 

@@ -72,6 +72,28 @@ def test_a_word_in_capitals_after_an_iban_is_not_part_of_it():
     assert ("iban", "BE68 5390 0754 7034") in found_in("BE68 5390 0754 7034 BIC ABCDBEBB")
 
 
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "5555-5555-5555-4444", "3782 822463 10005"])
+def test_a_card_is_found_whatever_digits_adjoin_it(card):
+    assert found_in(card) == [("card", card)]
+    assert found_in(f"{card} 12 2029 123") == found_in(f"4000 {card}") == [("card_in_digits", card)]
+    assert found_in(f"{card} {card}") == [("card_in_digits", card)] * 2
+
+
+def test_columns_of_numbers_are_left_alone():
+    assert found_in(" ".join(map(str, range(1900, 2100)))) == []
+    assert found_in("4111 1111 1111 1112 12 2029") == found_in("+1 202 555 0143 1000000 2") == []
+
+
+def test_a_phone_number_before_other_digits():
+    assert found_in("Call +1 202 555 0143. 1000000 did.") == [("phone_in_digits", "+1 202 555 0143")]
+    assert found_in("Call +1 202 555 0143.") == [("phone", "+1 202 555 0143")]
+
+
+@pytest.mark.parametrize("address", ["ann.lee [at] example [dot] org", "ann(AT)mail.example.org"])
+def test_addresses_spelled_to_escape_crawlers(address):
+    assert found_in(f"Ask {address}, who is (at) home.") == [("spelled_email", address)]
+
+
 def test_context_raises_and_lowers():
     assert found_in("It opened on 1984-03-12.") == []
     assert found_in("Née le 12/03/1984 à Lyon") == [("birth_date", "12/03/1984")]
@@ -86,7 +108,7 @@ def test_context_is_whole_words_nearby():
     assert found_in(f"born{' ' * 60}1984-03-12") == []
 
 
-@pytest.mark.parametrize("piece", ["a", "7", "0", "7 ", "a.", "a@", "1.", "+1", "AB12", "("])
+@pytest.mark.parametrize("piece", ["a", "7", "0", "7 ", "a.", "a@", "1.", "+1", "AB12", "(", "4000 ", "a[at]"])
 def test_long_runs_take_linear_time(piece):
     text = f"+1{piece * 200_000}.1.1.1 ; ann@example.org 192.0.2.1 ; +44 20 7946 0958"
     started = time.process_time()
