@@ -147,18 +147,22 @@ class _Tiling:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, same_label: bool) -> pa.Table:
     found = [np.zeros((4, 0), np.int64)]
     if len(block) and len(shard):
-        shard = shard.sort_by("vec_id")
-        anchor_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
+        block, shard = block.sort_by("label"), shard.sort_by("vec_id")
+        anchor_ids, all_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
         known = pc.unique(shard["label"])
         anchor_labels, labels = (pc.index_in(side["label"], known).fill_null(-1).to_numpy() for side in (block, shard))
         width = shard["dimensions"][0].as_py()
         anchors, vectors = _for_exact_products(*(as_matrix(side["embedding"], width) for side in (block, shard)))
         edges = _padded(block["edges"].to_pylist())
 
-        step = max(SCORES_AT_ONCE // len(ids), 1)
+        step = max(SCORES_AT_ONCE // len(shard), 1)
         for some in (slice(start, start + step) for start in range(0, len(block), step)):
-            eligible = ((anchor_labels[some, None] == labels) == same_label) & (anchor_ids[some, None] != ids)
-            scores = np.where(eligible, (anchors[some] @ vectors.T).astype(np.int64), _LOWEST)
+            # Neighbouring anchors have few labels, and no row of another one can be their positive.
+            met = np.isin(labels, anchor_labels[some]) if same_label else slice(None)
+            if not len(ids := all_ids[met]):
+                continue
+            eligible = ((anchor_labels[some, None] == labels[met]) == same_label) & (anchor_ids[some, None] != ids)
+            scores = np.where(eligible, (anchors[some] @ vectors[met].T).astype(np.int64), _LOWEST)
             ordered = np.sort(scores, axis=1)
             for above, up_to in zip(edges[some].T, edges[some].T[1:], strict=False):
                 anchor, row = _best_between(scores, ordered, above, up_to, k)

@@ -43,6 +43,14 @@ def test_small_tiles_equal_brute_force(table, monkeypatch, reach, rule):
     assert_rows(mine_hard_negatives(table(SCHEMA, rows), F.col("vec_id") % 5 == 0, rule), expected)
 
 
+def test_labels_that_most_shards_lack(table, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "VALUES_PER_SIDE", 200)
+    monkeypatch.setattr(hard_negatives, "SCORES_AT_ONCE", 64)
+    rows = [(i, "common" if i % 3 == 0 else f"rare {i % 70}", vector) for i, _, vector in random_rows(300, 9)]
+    found = mine_hard_negatives(table(SCHEMA, rows), F.col("vec_id") % 4 == 0)
+    assert_rows(found, brute_force(rows, range(-20, 300, 4), MiningRule()))
+
+
 def test_windows_include_both_ends_and_reach_into_lower_slots(table):
     positives = [(1, "a", [100]), (2, "a", [50]), (3, "a", [-10])]
     negatives = [(10 + score, "b", [score]) for score in (91, 90, 46, 45, 30, 29, 15, 14, -5)]
