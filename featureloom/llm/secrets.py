@@ -25,34 +25,40 @@ KINDS = (*PATTERNS, "named", "propagated")
 # Every pattern and every assignment contains one of these, so other texts need no closer look.
 _SIGNS = r"[:=>]|AKIA|[0-9a-f]{32}"
 
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "value_start": pa.int64()}
+)
 
 
 class Secret(NamedTuple):
-    """A span of a text in code points, its end excluded. Those found by a pattern have the score 1."""
+    """A span of a text in code points, its end excluded. Those found by a pattern have the score 1.
+
+    A pattern's span is its whole match, which may begin with a name. The secret itself begins at `value_start`.
+    """
 
     kind: str
     start: int
     end: int
     score: float
+    value_start: int
 
 
 def secrets_in(text: str, min_score: float) -> list[Secret]:
     """All matches of the patterns, and the other assigned literals that reach `min_score`, by start and kind."""
     found = [
-        Secret(kind, *match.span(group), 1.0)
+        Secret(kind, *match.span(), 1.0, match.start(group))
         for kind, (pattern, group, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= min_length
     ]
-    matched = {(secret.start, secret.end) for secret in found}
-    literals = map(Secret._make, scored_literals(text))
+    matched = {(secret.value_start, secret.end) for secret in found}
+    literals = (Secret(kind, start, end, score, start) for kind, start, end, score in scored_literals(text))
     found += [one for one in literals if one.score >= min_score and (one.start, one.end) not in matched]
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
 def find_secrets(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """`doc_id, secrets` for each row, repeated ones too: an array of `kind, start, end, score`, without the values.
+    """`doc_id, secrets` for each row, repeated ones too: an array of the fields of `Secret`, without the values.
 
     Spans of different kinds may overlap. Texts of any length are read whole, and null and empty ones have none.
     An empty table gives an empty one.
@@ -86,10 +92,10 @@ def _redacted(texts: pa.Array, min_score: float, mark: str) -> pa.Array:
 
     def redact(text: str) -> str | None:
         kept, position = [], 0
-        for secret in secrets_in(text, min_score):
-            if secret.start >= position:
-                kept.append(text[position : secret.start])
-            position = max(position, secret.end)
+        for start, end in sorted((secret.value_start, secret.end) for secret in secrets_in(text, min_score)):
+            if start >= position:
+                kept.append(text[position:start])
+            position = max(position, end)
         return mark.join([*kept, text[position:]]) if kept else None
 
     return pa.array([redact(text) if text else None for text in _suspects(texts)], pa.string())

@@ -24,9 +24,9 @@ def found(text):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
+        (f'😀 Token = "{HEX}"', [("assign", f'Token = "{HEX}'), ("hex", HEX)]),
         (f"{ACCESS} {ACCESS[:-1]} {HEX[:-1]}", [("access", ACCESS)]),
-        ('{"API_KEY": "made/up+1"}', [("assign", "made/up+1")]),
+        ('{"API_KEY": "made/up+1"}', [("assign", 'API_KEY": "made/up+1')]),
         ('dbPwd := "q8!x zK#m2$Lw"', [("named", "q8!x zK#m2$Lw")]),
         ("settings['private_key'] => 'q8xzKm2Lw'", [("named", "q8xzKm2Lw")]),
         ('passphrase: str = "blue horse staple"', [("named", "blue horse staple")]),
@@ -90,7 +90,7 @@ def test_declarations_are_redacted(corpus):
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -117,13 +117,21 @@ def test_long_chains_and_long_lines_stay_cheap():
 
 def test_the_job_reports_counts_spans_and_their_digest(spark, corpus, tmp_path):
     corpus([f'é token={HEX} pwd="q8xzKm2Lw"', None]).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:8:40,hex:8:40"
+    base = "assign:2:40,hex:8:40"
     assert by_id(jobs.secret_findings(spark, str(tmp_path))) == {
         0: (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},named:46:55"),
         1: (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     }
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(corpus):
+    texts = corpus([f"😀 my_passwd : '{ACCESS}'", f"{HEX}apikey=made/up+1"])
+    spans = {row.doc_id: [one[:3] for one in row.secrets] for row in find_secrets(texts).collect()}
+    assert spans == {0: [("assign", 5, 31), ("access", 15, 31)], 1: [("hex", 0, 33), ("assign", 32, 48)]}
+    redacted = {row.doc_id: row.text for row in redact_secrets(texts).collect()}
+    assert redacted == {0: "😀 my_passwd : '[REDACTED]'", 1: "[REDACTED]pikey=[REDACTED]"}
+
+
 def test_redaction_leaves_nothing_to_find(corpus):
     redacted = redact_secrets(corpus([f'{ODD_TEXTS[5]} token = "{HEX}" and {ACCESS}']))
     assert redacted.first().text == f'{ODD_TEXTS[5]} token = "[REDACTED]" and [REDACTED]'
