@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.columns import col, require_columns
 from featureloom.functions.csv_fields import MISSING_TOKENS, unless_missing
+from featureloom.operators.lookup import Lookup
 from featureloom.operators.ordering import number_rows
-from featureloom.sources.workspace import checkpoint
+from featureloom.sources.workspace import stage
 
 # Double quotes, doubled inside a field, and no trimming.
 DIALECT = {
@@ -65,8 +66,13 @@ def with_read_order(scan: DataFrame) -> DataFrame:
 
 
 def numbered_as_read(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows from 0 by file name, then by their place in the file, however the files were split."""
-    return number_rows(checkpoint(rows), _FILE_ORDER, name).rows.drop(*_FILE_ORDER)
+    """Number rows from 0 by file name, then by their place in the file, however the files were split.
+
+    The rows are stored once, and only their places are sorted.
+    """
+    read = stage(rows, "csv-rows")
+    numbers = number_rows(read.select(*_FILE_ORDER), _FILE_ORDER, name).rows.select("_read_order", name)
+    return Lookup.of(numbers, "_read_order", row_level=True).attach(read).drop(*_FILE_ORDER)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

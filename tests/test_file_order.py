@@ -4,10 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from featureloom import CsvSources
+from featureloom import CsvSources, History
 from featureloom.jobs import reuse
 from featureloom.plans.prepare import in_file_order
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, column, plan_of
 
 HEADER = "id,item_id,d_1,d_2"
 REPORTS = "report_id long, id string, item_id string, store_id string, date date, sales long, received_at timestamp_ntz"
@@ -31,6 +31,22 @@ def test_lines_follow_their_files_by_name_and_then_their_place(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize(("n_lines", "window"), [(1, 3), (3, 8), (23, 1), (23, 6), (2, 40)])
+def test_the_average_in_file_order_shuffles_no_long_row(table, as_if_large, n_lines, window):
+    cells = [[(7 * line + day) % 11 - 3 for day in range(6)] for line in range(n_lines)]
+    cells[0][4], cells[-1][1], cells[-1][2] = None, 2**63 - 1, 2**63 - 1
+    rows = [(5 * line, "tea", own) for line, own in enumerate(cells)]
+    lines = table("line_no long, item_id string, cells array<long>", rows)
+    long = in_file_order(History(lines, (1, 2, 3, 4, 5, 6)), window)
+    assert "Exchange" not in plan_of(long).split("Generate posexplode(cells")[0]
+
+    sales = [own[day] for day in range(6) for own in cells]
+    frames = [sales[max(end - window, 0) : end] for end in range(1, len(sales) + 1)]
+    means = [sum(frame) / window if len(frame) == window and None not in frame else None for frame in frames]
+    expected = [mean and pytest.approx(mean, rel=1e-15) for mean in means]
+    assert column(long, f"rolling_avg_w{window}_sales", "date", "line_no") == expected
+
+
 @pytest.fixture
 def rising_sales(table, tmp_path):
     """A data folder in which one series sells 0, 1, ..., 1000 units on successive days."""
