@@ -8,7 +8,7 @@ training day and is the one to forecast, and each earlier period is an example o
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from math import ceil, prod
 
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import finite, total
 from featureloom.operators.enrich import PRICE, HistoryEnricher
 from featureloom.operators.history import CELLS, LINE, History
-from featureloom.operators.lookup import lookup_join
-from featureloom.sources.tables import StoredTable
+from featureloom.operators.lookup import Lookup, left_join
+from featureloom.session import tasks_for
+from featureloom.sources.tables import Buckets, StoredTable
 from featureloom.sources.workspace import stage, store
 
 HORIZON = 28
@@ -32,6 +33,8 @@ PRICE_STEP = 0.1
 PRIOR_UNITS = 20.0
 # Where spikes are clipped, they are measured against the line's best day of this rank.
 SPIKE_RANK = 5
+# The weeks of this many days are summed and sorted in a task's memory.
+DAYS_PER_BUCKET = 3_500_000
 
 Shape = dict[str, dict[int, float]]
 
@@ -55,6 +58,9 @@ class Demand:
     after it (`n`, and `ss`, `sy`, `yy` for products of shape and sales) give the squared error of any
     level forecast there, so that models are fitted and scored without reading days again.
     `n_weeks` is the length of the training history, and `n_clipped` counts the cells that training sees altered.
+
+    Training reaches back `n_periods` from its `last_date`.
+    Days, weeks and the ids in `lines` share their buckets by line, and so do the saved signals in `laid_out`.
     """
 
     days: DataFrame
@@ -62,6 +68,10 @@ class Demand:
     weeks: StoredTable
     n_weeks: int
     n_clipped: int
+    last_date: date
+    n_periods: int
+    lines: DataFrame
+    laid_out: dict[str, Lookup] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(
@@ -79,14 +89,19 @@ class Demand:
         """
         last_date = history.date_of(last_training_day)
         n_training_days = sum(day <= last_training_day for day in history.days)
+        n_periods = max(ceil((last_training_day + 1 - min(history.days, default=1)) / HORIZON), 0)
         limit = F.lit(float("inf")) if spike_factor is None else spike_factor * (1 + _good_day(n_training_days))
         limited = history.with_lines(history.lines.withColumn("limit", limit))
-        days = stage(_days(HistoryEnricher(limited, calendar, prices).to_long(), last_date), "demand-days")
+        n_cells = history.lines.count() * n_training_days
+        buckets = Buckets(LINE, tasks_for(history.lines.sparkSession, n_cells, DAYS_PER_BUCKET))
+        days = stage(_days(HistoryEnricher(limited, calendar, prices).to_long(), last_date), "demand-days", buckets)
+        lines = stage(history.lines.drop(CELLS), "demand-lines", buckets)
         training = days.where("period < 0")
         shape = _fit_shape(training)
-        weeks = lookup_join(_weeks(training, shape, last_date), history.lines.drop(CELLS), LINE)
+        weeks = left_join(_weeks(training, shape, last_date), lines, LINE, "shuffle_hash")
         n_clipped = 0 if spike_factor is None else training.where("units != sales").count()
-        return cls(days, shape, store(weeks, "demand-weeks"), ceil(n_training_days / 7), n_clipped)
+        stored = store(weeks, "demand-weeks", buckets)
+        return cls(days, shape, stored, ceil(n_training_days / 7), n_clipped, last_date, n_periods, lines)
 
 
 def _good_day(n_training_days: int) -> Column:

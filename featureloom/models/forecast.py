@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from math import nan, sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import finite, total
-from featureloom.models.demand import Demand, Shape, shape_of
+from featureloom.functions.columns import col, finite, total
+from featureloom.models.demand import HORIZON, WEEKS_PER_PERIOD, Demand, Shape, shape_of
 from featureloom.models.signals import BASE_LEVEL, ENDS_PERIOD, GroupLift, GroupTrend, Level, Signal
 from featureloom.operators.history import LINE
-from featureloom.operators.lookup import lookup_join
+from featureloom.operators.lookup import Lookup, lookup_join
+from featureloom.operators.packed import PLACE, PackedLookup, packed
 from featureloom.plans.runner import FeatureRun, run_features
 from featureloom.registry.store import FeatureRegistry
+from featureloom.session import concurrently
 from featureloom.sources import filesystem
+from featureloom.sources.workspace import stage
 
 DEFAULT_SIGNALS = (Level(1), BASE_LEVEL, Level(8), Level(52), GroupLift("item_id", 8), GroupTrend("store_id", 8))
 
@@ -75,8 +79,29 @@ def gather_evidence(weeks: DataFrame, signals: Sequence[Signal], held_out: Colum
 
 
 def provide_signals(demand: Demand, signals: Sequence[Signal], registry: FeatureRegistry) -> FeatureRun:
-    """Calculate or load signals, together with the base level that group signals scale."""
-    return run_features(demand.weeks, list(dict.fromkeys([BASE_LEVEL, *signals])), registry, (LINE, "date"))
+    """Calculate or load signals, together with the base level that group signals scale.
+
+    Each saved table is laid out by line once, so the weeks are never shuffled, however many runs attach it.
+    """
+    run = run_features(demand.weeks, list(dict.fromkeys([BASE_LEVEL, *signals])), registry, (LINE, "date"))
+    new = {step.entry.filename: step.lookup for step in run.steps if step.entry.filename not in demand.laid_out}
+    layouts = concurrently(registry.spark, [partial(_by_line, demand, saved) for saved in new.values()])
+    demand.laid_out.update(zip(new, layouts, strict=True))
+    return replace(run, steps=tuple(replace(step, lookup=demand.laid_out[step.entry.filename]) for step in run.steps))
+
+
+def _by_line(demand: Demand, saved: Lookup) -> Lookup:
+    """Signals of a line or group at the end of each period, as arrays for every line, the newest period first."""
+    if saved.keys[1:] != ("date",):
+        return saved
+    key, buckets = saved.keys[0], demand.weeks.buckets
+    cells = saved.table.withColumn(PLACE, (F.datediff(F.lit(demand.last_date), "date") / HORIZON).cast("int"))
+    table = packed(cells.drop("date").repartition(buckets.count, col(key)), key, demand.n_periods)
+    if key != LINE:
+        of_groups = Lookup(table, (key,), saved.size_bytes, n_buckets=buckets.count)
+        table = of_groups.attach(demand.lines.select(LINE, col(key))).drop(key)
+    place = F.when(F.expr(ENDS_PERIOD), F.expr(f"int(weeks_left div {WEEKS_PER_PERIOD})"))
+    return PackedLookup(stage(table, "signals", buckets), (LINE,), saved.size_bytes, place=place)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Models without a fixed result, checked by the properties that make them right."""
 
 import shutil
+from datetime import date, timedelta
 from itertools import starmap
 
 import numpy as np
@@ -9,15 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom import History
+from featureloom import History, run_features
 from featureloom.jobs import inputs, modelling
 from featureloom.jobs.shared_sql import LONG, REPORTS
 from featureloom.models.clusters import k_means
 from featureloom.models.demand import Demand
 from featureloom.models.effects import two_way_effects
 from featureloom.models.errors import NotConvergedError
-from featureloom.models.forecast import DEFAULT_SIGNALS, ForecastModel
-from tests.comparing import assert_matches_sql, assert_same_table, connect
+from featureloom.models.forecast import DEFAULT_SIGNALS, ForecastModel, provide_signals
+from tests.comparing import assert_matches_sql, assert_same_table, connect, plan_of
 
 HELD_OUT = f"SELECT line_no, date, sales AS actual FROM {LONG} WHERE day > 1885"
 
@@ -128,6 +129,30 @@ def test_training_sees_bulk_orders_as_they_are(spark, odd_dir, table):
     assert (demand.n_weeks, demand.n_clipped) == (4, 0)
 
 
+@pytest.fixture
+def patchy_demand(table, as_if_large):
+    """Three lines with a gap in their days, null cells, a null item, and prices that are cut or missing."""
+    days = (*range(1, 30), *range(70, 150))
+    rows = [
+        (line, item, "north", [None if day % 13 == line else day * line % 9 for day in days])
+        for line, item in enumerate(["tea", "tea", None], start=1)
+    ]
+    lines = table("line_no long, item_id string, store_id string, cells array<long>", rows)
+    dates = [(date(2011, 1, 28) + timedelta(day), day // 7, None) for day in days]
+    listed = [("tea", "north", week, 1.0 if week % 4 == 0 else 2.0) for week in range(20)]
+    calendar = table("date date, wm_yr_wk long, event_name string", dates)
+    prices = table("item_id string, store_id string, wm_yr_wk long, sell_price double", listed)
+    return Demand.of(History(lines, days), calendar, prices, last_training_day=139)
+
+
+def test_signals_are_laid_out_once_and_attached_without_a_shuffle(patchy_demand, registry):
+    first, again = (provide_signals(patchy_demand, DEFAULT_SIGNALS, registry) for _ in range(2))
+    assert "Exchange" not in plan_of(again.data)
+    assert set(again.data.inputFiles()) == set(first.data.inputFiles())
+    plain = run_features(patchy_demand.weeks, [step.feature for step in again.steps], registry, ("line_no", "date"))
+    assert_same_table(again.data.toArrow(), plain.data.toArrow())
+
+
 def test_forecasts_are_usable_on_odd_lines_and_blind_to_held_out_days(spark, odd_dir, tmp_path):
     result = modelling.forecast_28_days(spark, odd_dir)
     assert_matches_sql(result.drop("forecast"), HELD_OUT, odd_dir)
