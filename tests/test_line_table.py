@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from featureloom import (
     DailyTrend,
@@ -13,6 +14,7 @@ from featureloom import (
     prepared_table,
     run_features,
 )
+from featureloom.jobs import preparation
 from tests.comparing import assert_same_table, plan_of
 
 N_DAYS = 9
@@ -72,3 +74,9 @@ def test_a_saved_feature_finds_its_rows_after_the_lines_are_renumbered(spark, sh
     run = run_features(sales, [feature], registry, "row_pos")
     assert run.count("loaded") == 1
     assert_same_table(run.data.toArrow(), feature(sales.rows).toArrow())
+
+
+def test_a_table_from_csv_files_is_written_without_scattering_its_lines(spark, shop):
+    rows = preparation.prepare_sales_table(spark, shop(1, 2, 3, 4, 5))
+    assert rows.count() == 5 * N_DAYS
+    assert rows.select("line_no", F.input_file_name()).distinct().count() == 5
