@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from featureloom import (
@@ -15,6 +16,7 @@ from featureloom import (
     run_features,
 )
 from featureloom.jobs import preparation
+from featureloom.plans import prepare
 from tests.comparing import assert_same_table, plan_of
 
 N_DAYS = 9
@@ -80,3 +82,20 @@ def test_a_table_from_csv_files_is_written_without_scattering_its_lines(spark, s
     rows = preparation.prepare_sales_table(spark, shop(1, 2, 3, 4, 5))
     assert rows.count() == 5 * N_DAYS
     assert rows.select("line_no", F.input_file_name()).distinct().count() == 5
+
+
+def test_long_rows_reach_their_buckets_without_a_shuffle(spark, shop, as_if_large, monkeypatch):
+    plans, save = [], DataFrameWriter.saveAsTable
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recording)
+    monkeypatch.setattr(prepare, "ROWS_PER_BUCKET", 3)
+    folder = shop(1, 2, 3, 4, 5)
+    built, again = prepared(spark, folder), prepared(spark, folder)
+    (plan,) = plans
+    after_unpacking, _ = plan.split("Generate posexplode(cells")
+    assert "Exchange" not in after_unpacking
+    assert again.reused and again.buckets == built.buckets and built.buckets.count == 16
