@@ -7,15 +7,19 @@ training day and is the one to forecast, and each earlier period is an example o
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 from math import ceil, prod
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.columns import finite, total
+from featureloom.functions.columns import finite, once, total
 from featureloom.operators.enrich import PRICE, HistoryEnricher
 from featureloom.operators.history import CELLS, LINE, History
 from featureloom.operators.lookup import Lookup, left_join
@@ -43,8 +47,9 @@ def shape_of(shape: Shape) -> Column:
     """A day's factor: the product over its traits, each being 1 for a value not seen in training."""
 
     def factor(trait: str) -> Column:
-        known = (F.when(F.col(trait) == value, weight) for value, weight in shape[trait].items())
-        return F.coalesce(*known, F.lit(1.0))
+        # A map, unlike a case for each value, keeps the generated code small enough for the JVM to compile.
+        known = F.create_map(*(F.lit(part) for entry in shape[trait].items() for part in entry))
+        return F.coalesce(F.try_element_at(known.cast("map<int, double>"), trait), F.lit(1.0))
 
     return prod(map(factor, TRAITS))
 
@@ -94,7 +99,20 @@ class Demand:
         limited = history.with_lines(history.lines.withColumn("limit", limit))
         n_cells = history.lines.count() * n_training_days
         buckets = Buckets(LINE, tasks_for(history.lines.sparkSession, n_cells, DAYS_PER_BUCKET))
-        days = stage(_days(HistoryEnricher(limited, calendar, prices).to_long(), last_date), "demand-days", buckets)
+        enricher = HistoryEnricher(limited, calendar, prices)
+        ends = [bisect_right(history.days, last_training_day + HORIZON * period) for period in range(-n_periods, 2)]
+
+        def unpack(priced: History) -> DataFrame:
+            """Periods are summed up within the packed lines. Only those are stored, so no day is sorted or written."""
+            log_prices = F.transform(enricher.daily_prices, lambda price: F.log(finite(price)))
+            of_periods = {
+                "_means": _per_period(F.transform(CELLS, _units), ends, _mean),
+                "_medians": _per_period(log_prices, ends, lambda some: once(F.sort_array(some), _middle)),
+            }
+            summed = priced.lines.repartition(buckets.count, LINE).withColumns(of_periods)
+            return priced.with_lines(stage(summed, "demand-cells", buckets)).unpacked()
+
+        days = _days(enricher.to_long(unpack), last_date, n_periods)
         lines = stage(history.lines.drop(CELLS), "demand-lines", buckets)
         training = days.where("period < 0")
         shape = _fit_shape(training)
@@ -109,12 +127,34 @@ def _good_day(n_training_days: int) -> Column:
     return F.greatest(F.get(best_first, SPIKE_RANK - 1), F.lit(0.0))
 
 
-def _days(prepared: DataFrame, last_date: date) -> DataFrame:
+def _units(sales: Column) -> Column:
+    return F.signum(finite(sales)) * F.least(F.abs(finite(sales)), "limit")
+
+
+def _per_period(values: Column, ends: list[int], sum_up: Callable[[Column], Column]) -> Column:
+    """An array with `sum_up` of the values that are not null, for each stretch between two neighbouring `ends`."""
+    listed = json.dumps([[start + 1, end - start] for start, end in pairwise(ends)])
+
+    def of_stretch(days: Column, stretch: Column) -> Column:
+        return once(F.filter(F.slice(days, stretch[0], stretch[1]), lambda value: value.isNotNull()), sum_up)
+
+    stretches = F.from_json(F.lit(listed), "array<array<int>>")
+    return once(values, lambda days: F.transform(stretches, lambda stretch: of_stretch(days, stretch)))
+
+
+def _mean(values: Column) -> Column:
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
+
+
+def _middle(ordered: Column) -> Column:
+    lower, upper = (F.get(ordered, ((F.size(ordered) - less) / 2).cast("int")) for less in (1, 0))
+    return (lower + upper) / 2
+
+
+def _days(prepared: DataFrame, last_date: date, n_periods: int) -> DataFrame:
     period = F.floor((F.datediff("date", F.lit(last_date)) - 1) / HORIZON).cast("int")
-    same_period = Window.partitionBy(LINE, "period")
-    log_price = F.log(finite(PRICE))
-    cut = F.coalesce(F.rint((F.median(log_price).over(same_period) - log_price) / PRICE_STEP), F.lit(0))
-    units = F.signum(finite("sales")) * F.least(F.abs(finite("sales")), "limit")
+    place = F.col("period") + n_periods
+    cut = F.coalesce(F.rint((F.get("_medians", place) - F.log(finite(PRICE))) / PRICE_STEP), F.lit(0))
     return (
         prepared.withColumn("period", period)
         .where("period <= 0")
@@ -123,8 +163,8 @@ def _days(prepared: DataFrame, last_date: date) -> DataFrame:
             "date",
             "period",
             "sales",
-            units.alias("units"),
-            F.avg(units).over(same_period).alias("period_mean"),
+            _units(F.col("sales")).alias("units"),
+            F.get("_means", place).alias("period_mean"),
             F.weekday("date").alias("day_of_week"),
             F.col("event_name").isNotNull().cast("int").alias("has_event"),
             cut.cast("int").alias("price_cut"),

@@ -153,6 +153,16 @@ def test_signals_are_laid_out_once_and_attached_without_a_shuffle(patchy_demand,
     assert_same_table(again.data.toArrow(), plain.data.toArrow())
 
 
+def test_days_know_their_periods_mean_and_price_cut_without_being_sorted_or_stored(patchy_demand):
+    plan = plan_of(patchy_demand.days)
+    assert "Generate posexplode(cells" in plan and "Sort" not in plan
+    days = patchy_demand.days.toArrow().to_pandas()
+    np.testing.assert_allclose(days.period_mean, days.groupby(["line_no", "period"]).units.transform("mean"))
+    cuts = {((day.date - date(2011, 1, 28)).days // 7, day.price_cut) for day in days.itertuples() if day.price_cut}
+    # Week 4 is cheap too, but the only one of its period.
+    assert cuts == {(0, 7), (12, 7), (16, 7)}
+
+
 def test_forecasts_are_usable_on_odd_lines_and_blind_to_held_out_days(spark, odd_dir, tmp_path):
     result = modelling.forecast_28_days(spark, odd_dir)
     assert_matches_sql(result.drop("forecast"), HELD_OUT, odd_dir)
