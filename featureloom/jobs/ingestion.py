@@ -11,7 +11,7 @@ from featureloom.jobs import inputs
 from featureloom.operators import upsert
 from featureloom.operators.enrich import PRICE_KEY
 from featureloom.operators.history import CELLS, ID_COLUMNS, LINE, History, last_line_per_series
-from featureloom.operators.keys import last_per_key
+from featureloom.operators.keys import last_per_key, spread_by
 from featureloom.operators.reports import FIGURE_KEY, REPORT, current_figures
 from featureloom.operators.widening import merge_figures, to_wide
 from featureloom.sources.deliveries import OK, parse_prices, parse_sales
@@ -63,7 +63,7 @@ def upsert_weekly_prices(spark: SparkSession, data_dir: str, output: str | None
     folder = inputs.output_folder(spark, output, "prices")
     table = VersionedTable(spark, folder, F.expr(f"pmod(wm_yr_wk div 100, {PRICE_PARTS})"))
     if not table.version:
-        upsert.load(table, inputs.prices(spark, data_dir).distinct())
+        upsert.load(table, spread_by(inputs.prices(spark, data_dir), PRICE_KEY).distinct())
     parsed = parse_prices(read_table(spark, data_dir, "price_csv_lines"))
     write_table(parsed.rejected, f"{folder}/quarantine/{uuid.uuid4().hex}")
     merged = upsert.upsert(table, last_per_key(parsed.rows, PRICE_KEY, "line_id").drop("line_id"), PRICE_KEY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, cols, names
+from featureloom.operators.keys import spread_by
 from featureloom.sources.versioned import VersionedTable
 from featureloom.sources.workspace import checkpoint
 
@@ -30,6 +31,7 @@ def upsert(table: VersionedTable, changes: DataFrame, key: Names) -> DataFrame:
     version = table.version + 1
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        stored = spread_by(stored, key, incoming.count())
         old, new = (
             side.select(*cols(key), F.struct("*").alias(name)) for side, name in ((stored, "_old"), (incoming, "_new"))
         )
