@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import distinct_names
-from featureloom.operators.keys import first_per_key, last_per_key
+from featureloom.operators.keys import first_per_key, last_per_key, spread_by
 
 REPORT = "report_id"
 # A report gives the figure of one series and day; of several, the last to arrive counts.
@@ -34,7 +34,7 @@ def original_figures(reports: DataFrame, *columns: str) -> DataFrame:
 
 
 def _with_keys(reports: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return reports.select(*distinct_names(*FIGURE_KEY, *ARRIVAL_ORDER, *columns))
+    return spread_by(reports.select(*distinct_names(*FIGURE_KEY, *ARRIVAL_ORDER, *columns)), FIGURE_KEY)
 
 
 def received_before(moment: datetime) -> Column:

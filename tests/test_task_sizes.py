@@ -3,8 +3,9 @@
 import pytest
 
 from featureloom.operators import keys, upsert
+from featureloom.operators.reports import current_figures
 from featureloom.sources.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -19,3 +20,26 @@ def test_a_merge_takes_as_many_tasks_as_both_sides_need(spark, tmp_path):
     assert len(merged.inputFiles()) == 24
     expected = [("kept", 1, 400), ("updated", 2, 200), ("inserted", 2, 400)]
     assert_rows(merged.groupBy("action", "price").count(), expected)
+
+
+@pytest.fixture
+def reports(spark):
+    """Each of 200 series has a report of 0 units and a correction to 1, and each of those is delivered twice."""
+    return spark.range(800).selectExpr(
+        "id div 2 AS report_id",
+        "string(id div 4) AS id",
+        "DATE '2020-01-01' + int(id div 400) AS date",
+        "TIMESTAMP_NTZ '2020-01-02' AS received_at",
+        "id div 2 % 2 AS sales",
+    )
+
+
+def assert_grouped_only_after_one_shuffle(result, n_tasks):
+    _, before = plan_of(result).split("Exchange")
+    assert f", {n_tasks})" in before.splitlines()[0] and "Aggregate" not in before and "Sort" not in before
+
+
+def test_current_figures_are_chosen_in_small_tasks(reports):
+    figures = current_figures(reports, "sales")
+    assert_grouped_only_after_one_shuffle(figures, 16)
+    assert_rows(figures.select("id", "sales"), [(str(series), 1) for series in range(200)])
