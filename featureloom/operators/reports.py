@@ -20,7 +20,7 @@ SALES_ORDER = ("date", REPORT)
 
 def each_report_once(reports: DataFrame, *columns: str) -> DataFrame:
     """`report_id` and the named columns, repeated deliveries once. Corrections stay rows of their own."""
-    return reports.select(*distinct_names(REPORT, *columns)).distinct()
+    return spread_by(reports.select(*distinct_names(REPORT, *columns)), REPORT).distinct()
 
 
 def current_figures(reports: DataFrame, *columns: str) -> DataFrame:

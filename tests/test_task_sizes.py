@@ -3,7 +3,7 @@
 import pytest
 
 from featureloom.operators import keys, upsert
-from featureloom.operators.reports import current_figures
+from featureloom.operators.reports import current_figures, each_report_once
 from featureloom.sources.versioned import VersionedTable
 from tests.comparing import assert_rows, plan_of
 
@@ -43,3 +43,9 @@ def test_current_figures_are_chosen_in_small_tasks(reports):
     figures = current_figures(reports, "sales")
     assert_grouped_only_after_one_shuffle(figures, 16)
     assert_rows(figures.select("id", "sales"), [(str(series), 1) for series in range(200)])
+
+
+def test_repeated_reports_are_dropped_in_small_tasks(reports):
+    once = each_report_once(reports, "sales")
+    assert_grouped_only_after_one_shuffle(once, 16)
+    assert_rows(once, [(report, report % 2) for report in range(400)])
