@@ -1,8 +1,8 @@
 """Scoring a forecast at every level of the product and store hierarchy.
 
 A group's error is scaled by how much its sales used to change from day to day, so large and small groups compare,
-and weighted by its recent revenue. The history is never unpacked into days. Lines are cut into short chunks, whose
-cells are summed side by side before the shuffle, and each summed chunk is reduced to four numbers.
+and weighted by its recent revenue. The history is never unpacked into days. The cells of a group's lines are summed
+side by side before the shuffle, very long lines in several chunks, and each summed chunk is reduced to four numbers.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from featureloom.functions.columns import (
     Names,
@@ -24,10 +26,13 @@ from featureloom.functions.columns import (
     snap_to_zero,
     total,
 )
+from featureloom.operators.array_sums import reduce_sums
 from featureloom.operators.enrich import PRICE, SERIES_KEY, Enricher
 from featureloom.operators.history import CELLS, LINE, History
 from featureloom.operators.lookup import Lookup, lookup_join
-from featureloom.sources.workspace import checkpoint
+from featureloom.operators.packed import PLACE, packed
+from featureloom.session import tasks_for
+from featureloom.sources.workspace import checkpoint, checkpoint_measuring
 
 LEVELS = {
     "total": (),
@@ -44,7 +49,9 @@ LEVELS = {
     "store_item": ("store_id", "item_id"),
 }
 # A chunk has one more cell than this, which it shares with the next, so every change lies within one chunk.
-CHANGES_PER_CHUNK = 31
+CHANGES_PER_CHUNK = 4095
+# A task would receive this many summed cells if every line were a group of its own at every level.
+CELLS_PER_TASK = 50_000_000
 
 
 def score_forecast(
@@ -68,25 +75,28 @@ def score_forecast(
         raise ValueError("the history must run without gaps from its training days into those of the forecast")
     n_training = days.index(last_training_day) + 1
     columns = distinct_names(*(name for level in levels.values() for name in names(level)))
-    history, group = history.select(*distinct_names(*columns, *SERIES_KEY)).spread().stored(), ("level", *columns)
-
-    def in_groups(rows: DataFrame, *kept: str) -> DataFrame:
+    history, group = history.select(*distinct_names(*columns, *SERIES_KEY)).stored(), ("level", *columns)
+    n_recent = max(min(revenue_days, n_training), 0)
+    latest = _sliced(history, n_training - n_recent, len(days))
+    lines, measured = checkpoint_measuring(latest.lines, n_lines=F.count("*"))
+    latest = latest.with_lines(lines)
+    n_tasks = tasks_for(lines.sparkSession, measured["n_lines"] * len(days) * len(levels), CELLS_PER_TASK)
+
+    def groups(*kept: str) -> Column:
         def member(level: str, by: tuple[str, ...]) -> Column:
             ids = (F.when(F.lit(name in by), col(name)).alias(name) for name in columns)
-            return F.struct(F.when(all_present(by), level).alias("level"), *ids)
+            return F.struct(F.when(all_present(by), level).alias("level"), *ids, *kept)
 
         members = F.array(*(member(level, names(by)) for level, by in levels.items()))
-        return rows.select(F.inline(members), *kept).where("level IS NOT NULL")
-
-    predicted = Lookup.of(forecast.select(LINE, "date", "forecast"), (LINE, "date"), row_level=True)
-    ahead = in_groups(predicted.attach(_long(history, n_training, len(days))), "date", "sales", "forecast")
-    errors = ahead.groupBy(*cols(group), "date").agg(((total("forecast") - total(finite("sales"))) ** 2).alias("_miss"))
+        return F.filter(members, lambda one: one["level"].isNotNull())
 
-    recent = enrich(_long(history, max(n_training - revenue_days, 0), n_training).where("sales > 0"))
-    earned = recent.where(finite(PRICE) > 0).withColumn("_revenue", F.col("sales") * col(PRICE))
-    chunks = _chunk_changes(in_groups(history.lines, CELLS), group, n_training)
+    errors = _mean_squared_errors(_sliced(latest, n_recent, len(latest.days)), forecast, groups(), n_tasks)
+    chunks = _chunk_changes(history.lines, groups("_start"), n_training, n_tasks)
+    earned = enrich(_sliced(latest, 0, n_recent).unpacked().where("sales > 0")).where(finite(PRICE) > 0)
+    revenues = earned.groupBy(cols(columns)).agg(F.sum(F.col("sales") * col(PRICE)).alias("_revenue"))
+    revenues = revenues.where("_revenue IS NOT NULL").select(F.inline(groups()), "_revenue")
 
-    together = chunks.unionByName(errors, True).unionByName(in_groups(earned, "_revenue"), True).groupBy(cols(group))
+    together = chunks.unionByName(errors, True).unionByName(revenues, True).groupBy(cols(group))
     figures = together.agg(
         F.avg("_miss").alias("_miss"),
         total("_revenue").alias("_revenue"),
@@ -117,31 +127,52 @@ def mean_forecast(history: History, last_training_day: int) -> DataFrame:
     n_training = history.days.index(last_training_day) + 1
     units = F.aggregate(F.slice(CELLS, 1, n_training), F.lit(0.0), lambda so_far, cell: so_far + _or_zero(cell))
     lines = history.lines.select(LINE, CELLS, (units / n_training).alias("forecast"))
-    return _long(history.with_lines(lines), n_training, len(history.days)).select(LINE, "date", "forecast")
+    ahead = _sliced(history.with_lines(lines), n_training, len(history.days))
+    return ahead.unpacked().select(LINE, "date", "forecast")
 
 
-def _long(history: History, start: int, stop: int) -> DataFrame:
+def _sliced(history: History, start: int, stop: int) -> History:
     lines = history.lines.withColumn(CELLS, F.slice(CELLS, start + 1, stop - start))
-    return replace(history, lines=lines, days=history.days[start:stop]).unpacked()
+    return replace(history, lines=lines, days=history.days[start:stop])
+
+
+def _mean_squared_errors(ahead: History, forecast: DataFrame, groups: Column, n_tasks: int) -> DataFrame:
+    """Per group, `_miss`: the mean squared difference between its daily sums of forecasts and of cells."""
+    n_days, place = len(ahead.days), F.datediff("date", F.lit(ahead.date_of(ahead.days[0])))
+    placed = forecast.where(place.between(0, n_days - 1)).select(LINE, place.alias(PLACE), "forecast")
+    lines = Lookup.of(packed(placed, LINE, n_days), LINE, row_level=True).attach(ahead.lines)
+    predicted = F.coalesce(F.col("forecast").cast("array<double>"), F.array_repeat(F.lit(0.0), n_days))
+
+    def miss(sums: np.ndarray) -> tuple:
+        return (np.mean((sums[:n_days] - sums[n_days:]) ** 2),)
+
+    return reduce_sums(lines, groups, F.concat(predicted, _finite_cells(lines)), miss, "_miss double", n_tasks)
 
 
-def _chunk_changes(members: DataFrame, group: tuple[str, ...], n_training: int) -> DataFrame:
+def _chunk_changes(lines: DataFrame, groups: Column, n_training: int, n_tasks: int) -> DataFrame:
     """Per group, each `_chunk` that is not all 0: its `onset`, and its squared changes `since_onset` and in `all`."""
-    places, last = range(CHANGES_PER_CHUNK + 1), n_training - 1
-    starts = F.explode(F.sequence(F.lit(0), F.lit(last), F.lit(CHANGES_PER_CHUNK)))
+    length, start = min(CHANGES_PER_CHUNK + 1, n_training), F.col("_start")
+    starts = F.explode(F.sequence(F.lit(0), F.lit(n_training - 1), F.lit(CHANGES_PER_CHUNK)))
+    cut = lines.withColumn(CELLS, _finite_cells(lines)).withColumn("_start", starts)
     # The last chunk repeats the last training day, which adds no change.
-    cells = (total(finite(F.expr(f"{CELLS}[least(_start + {at}, {last})]"))).alias(f"_{at}") for at in places)
-    summed = members.withColumn("_start", starts).groupBy(*cols(group), "_start").agg(*cells)
-
-    onset = F.coalesce(*(F.when(F.col(f"_{at}") != 0, at) for at in places))
-    squares = {at: f"(_{at} - _{at - 1}) * (_{at} - _{at - 1})" for at in places[1:]}
-    chunk = F.struct(
-        "_start",
-        F.expr("_start + _onset").alias("onset"),
-        F.expr(" + ".join(f"if({at} > _onset, {square}, 0)" for at, square in squares.items())).alias("since_onset"),
-        F.expr(" + ".join(squares.values())).alias("all"),
-    )
-    return summed.withColumn("_onset", onset).select(*cols(group), F.when(F.col("_onset") >= 0, chunk).alias("_chunk"))
+    n_own = F.least(F.lit(length), n_training - start)
+    cells = F.concat(F.slice(CELLS, start + 1, n_own), F.array_repeat(F.get(CELLS, n_training - 1), length - n_own))
+    reduced = reduce_sums(cut, groups, cells, _changes, "_onset int, _since_onset double, _all double", n_tasks)
+    chunk = F.expr("struct(_start, _start + _onset AS onset, _since_onset AS since_onset, _all AS all)")
+    kept = reduced.withColumn("_chunk", F.when(F.col("_onset") >= 0, chunk))
+    return kept.drop("_start", "_onset", "_since_onset", "_all")
+
+
+def _changes(sums: np.ndarray) -> tuple:
+    if not sums.any():
+        return None, 0.0, 0.0
+    onset, squares = int(np.argmax(sums != 0)), np.diff(sums) ** 2
+    return onset, squares[onset:].sum(), squares.sum()
+
+
+def _finite_cells(lines: DataFrame) -> Column:
+    is_whole = isinstance(lines.schema[CELLS].dataType.elementType, IntegralType)
+    return F.col(CELLS) if is_whole else F.transform(CELLS, _or_zero)
 
 
 def _or_zero(cell: Column) -> Column:
