@@ -1,35 +1,28 @@
 """Noticing series that stop reporting, without waiting for them to report again.
 
-Each series has one row of streaming state, its last arrival, and a timeout in event time. Before the shuffle, tasks
-reduce their rows to stretches too short to hold a silence, so a series that floods the stream sends only a few.
+Each series has one row of streaming state, its last arrival, which times out by the stream's clock. Before the shuffle,
+tasks reduce their rows to stretches too short to hold a silence, so a series that floods the stream sends only a few.
+All series of a batch move on together, in one window over their stretches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from featureloom.functions.columns import all_present, col
-from featureloom.functions.times import DAY, Duration, floor_div, from_micros, length_of, micros
-from featureloom.operators.custom import send_library_with_tasks
+from featureloom.functions.times import Duration, floor_div, from_micros, length_of, micros
+from featureloom.operators.keys import ROWS_PER_TASK
+from featureloom.session import tasks_for
 from featureloom.sources.versioned import VersionedTable, by_period
 from featureloom.streaming.clock import MOMENT, Clock, on_ticks
 from featureloom.streaming.latest import LatestRows
 
 SINCE, RESUMED = "silent_since", "resumed_at"
 
-# Spark drops rows right at its watermark, so it trails by this and rows may tie across batches.
-_TRAILING_MS = 1
-# Watermarks begin in 1970 and pandas ends in 2262. Times beyond only make timeouts early, which `read` corrects.
-_FIRST_EVENT_TIME, _LAST_EVENT_TIME = DAY, 106_000 * DAY
-
 
 @dataclass(frozen=True)
 class Silences:
@@ -47,82 +40,60 @@ class Silences:
 
     def keep(self, rows: DataFrame, folder: str) -> DataStreamWriter:
         """Keep the table that `read` returns. A silence is written when its timeout fires, and again when it ends."""
-        table, kind = self._table(rows.sparkSession, folder), rows.schema[self.arrival].dataType
-        patience, series = length_of(self.patience), f"series {rows.schema[self.series].dataType.simpleString()}"
-        send_library_with_tasks()
-
-        def watch(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            if found := [(*key, *pause) for pause in _pauses(_in_order(frames), state, patience)]:
-                yield pd.DataFrame(found, columns=["series", SINCE, RESUMED], dtype=object)
-
-        def handle(pauses: DataFrame, _: DataFrame, batch_id: int) -> None:
-            times = (from_micros(col(name), kind).alias(name) for name in (SINCE, RESUMED))
-            table.add(pauses.select(F.col("series").alias(self.series), *times), batch_id)
+        spark, kind = rows.sparkSession, rows.schema[self.arrival].dataType
+        table, clock = self._table(spark, folder), Clock(spark, folder)
+        # The state shows only the series that have reported, and only their new value, so it is also kept as a table.
+        last_seen = LatestRows(VersionedTable(spark, f"{folder}/last_seen"), "series", "last")
+
+        def handle(updated: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+            times = clock.after(batch_id - 1), clock.after(batch_id)
+            pauses = _pauses(last_seen.log.read(like=updated), arrived, *times, length_of(self.patience))
+            ends = (from_micros(col(name), kind).alias(name) for name in (SINCE, RESUMED))
+            # Pauses come first, so that a repeated batch finds either them or the arrivals that they follow from.
+            table.add(pauses.select(F.col("series").alias(self.series), *ends), batch_id)
+            last_seen.add(updated, batch_id)
 
         arrivals = rows.where(all_present((self.series, self.arrival))).select(
             col(self.series).alias("series"), micros(rows, self.arrival).alias(MOMENT)
         )
-        numbered = arrivals.withColumn("stretch", floor_div(col(MOMENT), patience))
-        stretches = numbered.mapInArrow(_stretches, f"{series}, stretch long, first long, last long")
-        event_time = F.timestamp_micros(F.least(F.greatest("last", F.lit(_FIRST_EVENT_TIME)), F.lit(_LAST_EVENT_TIME)))
-        watched = stretches.withColumn("time", event_time).withWatermark("time", f"{_TRAILING_MS} milliseconds")
-        pauses = watched.groupBy("series").applyInPandasWithState(
-            watch,
-            outputStructType=f"{series}, {SINCE} long, {RESUMED} long",
-            stateStructType="last long, is_flagged boolean",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        return on_ticks(pauses, arrivals.select(MOMENT), Clock(rows.sparkSession, folder), handle)
+        return on_ticks(arrivals.groupBy("series").agg(F.max(MOMENT).alias("last")), arrivals, clock, handle)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Per series and `silent_since`, its last arrival before the pause: `resumed_at`, and `status`.
 
         That is `resumed`, or `silent` while `resumed_at` is null.
         """
-        table = self._table(spark, folder)
-        pauses, now = table.read(), Clock(spark, folder).after(table.log.batch_id)
-        # A timeout fires within the millisecond of its deadline, so a pause may be on record a moment too soon.
-        lasted = F.coalesce(micros(pauses, RESUMED), F.lit(now)) - micros(pauses, SINCE)
+        pauses = self._table(spark, folder).read()
+        # A row that comes out of order may show that a pause on record was shorter.
+        was_long = micros(pauses, RESUMED) - micros(pauses, SINCE) > length_of(self.patience)
         status = F.when(col(RESUMED).isNull(), "silent").otherwise("resumed")
-        return pauses.where(lasted > length_of(self.patience)).withColumn("status", status)
+        return pauses.where(col(RESUMED).isNull() | was_long).withColumn("status", status)
 
     def _table(self, spark: SparkSession, folder: str) -> LatestRows:
         return LatestRows(VersionedTable(spark, folder, by_period(SINCE, "month")), (self.series, SINCE), RESUMED)
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grouped = pa.table(batch).group_by(["series", "stretch"], use_threads=False)
-        ends = grouped.aggregate([(MOMENT, "min"), (MOMENT, "max")])
-        yield from ends.rename_columns({f"{MOMENT}_min": "first", f"{MOMENT}_max": "last"}).to_batches()
-
-
-def _in_order(frames: Iterable[pd.DataFrame]) -> list[tuple[int, int]]:
-    """The first and last arrival of each stretch, however many tasks have sent a part of it."""
-    ends: dict[int, tuple[int, int]] = {}
-    for frame in frames:
-        for stretch, first, last in zip(frame["stretch"], frame["first"], frame["last"], strict=True):
-            known = ends.get(stretch, (first, last))
-            ends[stretch] = min(first, known[0]), max(last, known[1])
-    return sorted(ends.values())
-
-
-def _pauses(stretches: list[tuple[int, int]], state: GroupState, patience: int) -> list[tuple[int, int | None]]:
-    """Move a series' state on by new arrivals or by its timeout, and return the pauses that ended or began."""
-    latest, is_flagged = state.get if state.exists else (stretches[0][0], False)
-    found = []
-    for first, last in stretches:
-        if last > latest:
-            if is_flagged or first - latest > patience:
-                found.append((latest, first))
-            latest, is_flagged = last, False
-
-    due_ms = min(max(latest + patience, _FIRST_EVENT_TIME), _LAST_EVENT_TIME) // 1000 - _TRAILING_MS
-    if not is_flagged and state.getCurrentWatermarkMs() >= due_ms:
-        found.append((latest, None))
-        is_flagged = True
-    state.update((latest, is_flagged))
-    if not is_flagged:
-        state.setTimeoutTimestamp(due_ms - 1)
-    return found
+def _pauses(seen: DataFrame, arrived: DataFrame, before: int | None, now: int | None, patience: int) -> DataFrame:
+    """The pauses that a batch's arrivals end, and those that time out as the clock moves from `before` to `now`.
+
+    `seen` has the `last` arrival of each series before the batch, and may have older ones too.
+    """
+    stretches = arrived.groupBy("series", floor_div(col(MOMENT), patience).alias("stretch"))
+    stretches = stretches.agg(F.min(MOMENT).alias("first"), F.max(MOMENT).alias("last")).drop("stretch")
+    n_tasks = tasks_for(arrived.sparkSession, arrived.count() + seen.count(), ROWS_PER_TASK)
+    latest = seen.groupBy("series").agg(F.max("last").alias("last"))
+    together = stretches.unionByName(latest, allowMissingColumns=True).repartition(n_tasks, "series")
+
+    last, is_seen = F.col("last"), F.col("first").isNull()
+    # Sorting is slow if it starts with texts that all begin alike.
+    in_order = Window.partitionBy("_hash", "series").orderBy(last)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hashed = together.withColumn("_hash", F.xxhash64("series"))
+    marked = hashed.withColumn("_known", F.max(F.when(is_seen, last)).over(whole))
+    current = marked.where(is_seen | F.expr("_known IS NULL OR last > _known"))
+    followed = current.withColumn(RESUMED, F.lead("first").over(in_order))
+
+    lasted = F.coalesce(col(RESUMED), F.lit(now)) - last
+    on_record = is_seen & (F.lit(before).cast("long") - last > patience)
+    is_news = F.when(on_record, col(RESUMED).isNotNull()).otherwise(lasted > patience)
+    return followed.where(is_news).select("series", last.alias(SINCE), RESUMED)

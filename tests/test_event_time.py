@@ -14,7 +14,7 @@ from featureloom.sources.versioned import VersionedTable
 from featureloom.streaming.sessions import keep_sessions, read_sessions
 from featureloom.streaming.silences import Silences
 from featureloom.streaming.windows import SlidingMean
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 EVENTS = "user string, ts timestamp_ntz, value double"
 SILENCES, SESSIONS = Silences("user", "ts", "1h"), Sessions("user", "ts", "value", "30min")
@@ -147,3 +147,20 @@ def test_durations_are_checked():
         Silences("user", "ts", "0h")
     with pytest.raises(ValueError, match="positive"):
         Sessions("user", "ts", "value", "-1min")
+
+
+def test_series_are_watched_together_and_a_silence_is_written_once(spark, deliver, out):
+    def keep(stream, folder):
+        writer = SILENCES.keep(stream, folder)
+        assert "InPandas" not in plan_of(writer._df)
+        return writer
+
+    batches = [[("quiet", minute(0), 0.0)], [("busy", minute(61), 0.0)], [("busy", minute(62), 0.0)]]
+    assert deliver(keep, *batches) == 2
+    assert_rows(VersionedTable(spark, out).read(), [("quiet", minute(0), None)])
+
+
+def test_an_arrival_that_is_repeated_in_a_later_batch_begins_no_silence(spark, deliver, out):
+    repeated = [("steady", minute(0), 0.0)]
+    deliver(SILENCES.keep, repeated, repeated, [("steady", minute(50), 0.0), ("steady", minute(100), 0.0)])
+    assert_rows(SILENCES.read(spark, out), [])
