@@ -17,6 +17,7 @@ from featureloom.operators.enrich import PRICE, PRICE_KEY, Enricher, HistoryEnri
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
 from featureloom.operators.history import ID_COLUMNS, LINE, RowPositions, last_line_per_series
 from featureloom.operators.incremental import StoredRollingAverage
+from featureloom.operators.keys import buckets_for
 from featureloom.operators.lagged import GroupAverageToDate, Previous
 from featureloom.operators.lookup import lookup_join
 from featureloom.operators.reports import (
@@ -221,13 +222,15 @@ def chained_features(spark: SparkSession, data_dir: str, output: str | None = No
 def previous_day_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each current figure the three kinds of feature from earlier days only, so that none gives it away."""
     registry = FeatureRegistry(spark, inputs.output_folder(spark, output, "registry"))
-    figures = current_figures(inputs.deliveries(spark, data_dir), "item_id", "store_id", "sales").drop(*ARRIVAL_ORDER)
+    reports = inputs.deliveries(spark, data_dir)
+    figures = current_figures(reports, "item_id", "store_id", "sales", by_series=True).drop(*ARRIVAL_ORDER)
+    stored = store(figures, "figures", buckets_for(reports, "id"), sort_by=FIGURE_KEY)
     features = [
         Previous(RollingAverage("sales", 7, order_by="date", partition_by="id")),
         Previous(GroupAverageToDate("item_id", "date", "sales")),
         Previous(DailyTrend("store_id", "date", "sales", 30)),
     ]
-    return run_features(stage(figures, "figures"), features, registry, FIGURE_KEY).data.drop("item_id", "store_id")
+    return run_features(stored, features, registry, FIGURE_KEY).data.drop("item_id", "store_id")
 
 
 def features_shared_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

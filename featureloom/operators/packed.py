@@ -42,3 +42,21 @@ class PackedLookup(Lookup):
         values = [name for name in self.table.columns if name not in self.keys]
         joined = left_join(rows.drop(*values), self.table, self.keys, "shuffle_hash", where=where)
         return joined.withColumns({name: F.get(col(name), self.place) for name in values})
+
+
+@dataclass(frozen=True)
+class DatedLookup(Lookup):
+    """A table by group and date that is joined by the group alone, with its dates packed. The calendar bounds those.
+
+    Rows in buckets by the group stay where they are. Others move in runs of one group, which compress well.
+    """
+
+    def attach(self, rows: DataFrame, keys_like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        group, date = self.keys
+        values = [name for name in self.table.columns if name not in self.keys]
+        listed = self.table.groupBy(col(group)).agg(F.collect_list(F.struct(*cols((date, *values)))).alias("_listed"))
+        arrays = (F.col("_listed")[name].alias(name) for name in values)
+        by_group = listed.select(col(group), F.col("_listed")[date].alias("_dates"), *arrays)
+        lookup = Lookup(by_group, (group,), self.size_bytes, self.n_buckets is not None, self.n_buckets)
+        joined, place = lookup.attach(rows, keys_like, where), (F.array_position("_dates", col(date)) - 1).cast("int")
+        return joined.withColumns({name: F.get(col(name), place) for name in values}).drop("_dates")

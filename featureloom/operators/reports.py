@@ -23,9 +23,12 @@ def each_report_once(reports: DataFrame, *columns: str) -> DataFrame:
     return spread_by(reports.select(*distinct_names(REPORT, *columns)), REPORT).distinct()
 
 
-def current_figures(reports: DataFrame, *columns: str) -> DataFrame:
-    """Per series and day, the named columns of the report that arrived last."""
-    return last_per_key(_with_keys(reports, columns), FIGURE_KEY, ARRIVAL_ORDER)
+def current_figures(reports: DataFrame, *columns: str, by_series: bool = False) -> DataFrame:
+    """Per series and day, the named columns of the report that arrived last.
+
+    With `by_series`, a large table is spread so that each series stays together, for work along it.
+    """
+    return last_per_key(_with_keys(reports, columns, by_series), FIGURE_KEY, ARRIVAL_ORDER)
 
 
 def original_figures(reports: DataFrame, *columns: str) -> DataFrame:
@@ -33,8 +36,9 @@ def original_figures(reports: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(_with_keys(reports, columns), FIGURE_KEY, ARRIVAL_ORDER)
 
 
-def _with_keys(reports: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return spread_by(reports.select(*distinct_names(*FIGURE_KEY, *ARRIVAL_ORDER, *columns)), FIGURE_KEY)
+def _with_keys(reports: DataFrame, columns: tuple[str, ...], by_series: bool = False) -> DataFrame:
+    keyed = reports.select(*distinct_names(*FIGURE_KEY, *ARRIVAL_ORDER, *columns))
+    return spread_by(keyed, FIGURE_KEY[:1] if by_series else FIGURE_KEY)
 
 
 def received_before(moment: datetime) -> Column:

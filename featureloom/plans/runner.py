@@ -11,11 +11,13 @@ from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType
 
 from featureloom.functions.columns import Names, cols, distinct_names, names
 from featureloom.operators.features import Feature
 from featureloom.operators.line_table import LineTable
 from featureloom.operators.lookup import Lookup
+from featureloom.operators.packed import DatedLookup
 from featureloom.plans.identity import Identity, identify
 from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
 from featureloom.session import broadcast_limit, concurrently
@@ -104,7 +106,8 @@ def run_features(
 
     `data` is read several times and must stay the same; stage it if it is expensive to derive.
     A stored table is not read at all if it was run with the same features before, and if it has
-    buckets by the `row_key`, its rows are not shuffled to attach them.
+    buckets by the `row_key`, its rows are not shuffled to attach them. With a key of series and date
+    and buckets by the series, that holds for the features along each series.
     With `force`, registered features are calculated again and saved as their newest copy.
     Up to `at_once` independent passes run side by side.
     """
@@ -130,6 +133,8 @@ def run_features(
             lookup = lines.lookup(registry.read_stored(entry)[0], saved.keys)
         elif buckets and names(row_key) == (buckets.row_key,) and not members[0].ancestors:
             lookup = _without_shuffle(saved, entry, rows, buckets, registry, lines)
+        elif _runs_along(names(row_key), rows, buckets) and _is_dated(saved.keys, saved.table):
+            lookup = _by_group(saved, entry, buckets, registry)
         seconds = (time.perf_counter() - started) / len(places)
         steps.update({place: Step(identities[place], method, entry, saved.table, lookup, seconds) for place in places})
 
@@ -180,14 +185,32 @@ def _calculate(
     saved = table.select(cols((*features[0].grain, *(feature.name for feature in features))))
     if same_key and lines:
         saved = lines.of_rows(saved)
-    return registry.save(by_identifier, saved, buckets if same_key else None)
+    in_buckets = same_key or _runs_along(features[0].grain, saved, buckets)
+    return registry.save(by_identifier, saved, buckets if in_buckets else None)
+
+
+def _is_dated(key: tuple[str, ...], table: DataFrame) -> bool:
+    return len(key) == 2 and table.schema[key[1]].dataType == DateType()
+
+
+def _runs_along(key: tuple[str, ...], table: DataFrame, buckets: Buckets | None) -> bool:
+    """Whether a key is a series and a date, and the buckets are by that series."""
+    return buckets is not None and not buckets.grid and _is_dated(key, table) and key[0] == buckets.column
+
+
+def _by_group(saved: Lookup, entry: Entry, buckets: Buckets, registry: FeatureRegistry) -> Lookup:
+    """A saved table of groups and dates in a form that keeps the rows of each series together."""
+    if saved.size_bytes <= broadcast_limit(registry.spark):
+        return saved
+    in_place = saved.keys[0] == buckets.column and buckets_at(registry.spark, registry.path_of(entry)) == buckets
+    return DatedLookup(saved.table, saved.keys, saved.size_bytes, n_buckets=buckets.count if in_place else None)
 
 
 def _opened(registry: FeatureRegistry, entry: Entry, keys: tuple[str, ...], row_level: bool) -> Lookup:
     table, buckets = registry.read(entry), buckets_at(registry.spark, registry.path_of(entry))
     if entry.bytes_in_memory is None:
         return Lookup.of(table, keys, row_level)
-    n_buckets = buckets.count if buckets and not buckets.grid else None
+    n_buckets = buckets.count if buckets and not buckets.grid and keys == (buckets.column,) else None
     return Lookup(table, keys, entry.bytes_in_memory, row_level, n_buckets)
 
 
