@@ -2,20 +2,27 @@
 
 Calculating every feature anew for each forecast origin would read the reports once per origin. Instead each version
 of a figure gets the range of origins at which it was the known one. Means follow the changes between origins as
-running sums, and a figure is copied only to the few origins whose trailing frame can hold it.
+running sums, and a daily mean is copied only to the few origins whose trailing frame can hold it. The reports are
+shuffled once, by series, and the frames of a series are read off its versions where they lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from featureloom.functions.columns import all_present, col, cols, distinct_names, finite, snap_to_zero
+from featureloom.operators.custom import send_library_with_tasks
 from featureloom.operators.features import DailyTrend, Feature, GroupAverage, RollingAverage
-from featureloom.operators.keys import last_per_key
+from featureloom.operators.keys import buckets_for
 from featureloom.operators.lookup import Lookup, lookup_join
 from featureloom.operators.reports import ARRIVAL_ORDER, FIGURE_KEY
 from featureloom.operators.rolling import check_window
@@ -23,6 +30,9 @@ from featureloom.sources.workspace import checkpoint, stage
 
 SERIES, DATE = FIGURE_KEY
 
+# A task compares at most about this many pairs of a version and an origin at once.
+PAIRS_PER_PORTION = 1_000_000
+
 
 def mondays_with_reports(reports: DataFrame) -> list[date]:
     """The Mondays on which any report was received, one for each week at most."""
@@ -77,21 +87,33 @@ class _Figures:
         known_on = F.greatest(DATE, F.col("received_at").cast("date"))
         dated = reports.select(*cols(distinct_names(*FIGURE_KEY, *ARRIVAL_ORDER, *columns)), known_on.alias("_since"))
         numbered = dated.withColumn("_since", _count_through(F.col("_since"), origins))
-        winners = last_per_key(numbered, (*FIGURE_KEY, "_since"), ARRIVAL_ORDER).drop(*set(ARRIVAL_ORDER) - {*columns})
-        self.versions = stage(_with_until(winners, FIGURE_KEY), "figure-versions")
+        buckets = buckets_for(reports, SERIES)
+        # Sorting is slow if it starts with texts that all begin alike.
+        spread = numbered.repartition(buckets.count, SERIES).withColumn("_hash", F.xxhash64(SERIES))
+        order = distinct_names(DATE, "_since", *ARRIVAL_ORDER, *(name for name in columns if name != SERIES))
+        in_order = Window.partitionBy("_hash", SERIES).orderBy(cols(order))
+        until = F.when(F.lead(DATE).over(in_order).eqNullSafe(F.col(DATE)), F.lead("_since").over(in_order))
+        winners = spread.withColumn("_until", until).where("_until IS NULL OR _until > _since")
+        self.versions = stage(winners.drop("_hash", *set(ARRIVAL_ORDER) - {*columns}), "figure-versions", buckets)
 
     def series(self, groups: tuple[str, ...], averages: Sequence[RollingAverage]) -> DataFrame:
         """Per series and origin, the groups of its newest figure and its rolling averages."""
-        kept = distinct_names(*groups, *(average.value for average in averages))
-        frames = self._frames(self.versions, SERIES, kept, max((average.window for average in averages), default=1))
-
-        def mean(average: RollingAverage) -> Column:
-            values = F.slice(F.col("_frame")[average.value], 1, average.window)
-            added_up = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + finite(value))
-            return F.when(F.size("_frame") >= average.window, added_up / average.window).alias(average.name)
-
-        newest = (F.col("_frame")[0][group].alias(group) for group in groups)
-        return frames.select(SERIES, "_origin", *newest, *map(mean, averages))
+        send_library_with_tasks()
+        kept, n_origins = (SERIES, *groups), len(self.origins)
+        known = self.versions.where(F.col("_since") < n_origins).withColumn("_hash", F.xxhash64(SERIES))
+        newest_first = Window.partitionBy("_hash", SERIES).orderBy(F.desc(DATE))
+        ordered = known.select(
+            *cols(kept),
+            "_since",
+            F.coalesce("_until", F.lit(n_origins)).alias("_until"),
+            *(finite(average.value).alias(f"_value_{at}") for at, average in enumerate(averages)),
+            F.lead("_since").over(newest_first).isNull().alias("_is_oldest"),
+        )
+        schema = StructType([known.schema[name] for name in kept]).add("_origin", "integer")
+        for average in averages:
+            schema.add(average.name, "double")
+        windows = {average.name: average.window for average in averages}
+        return ordered.mapInArrow(partial(_series_at_origins, kept=kept, windows=windows), schema)
 
     def group_average(self, feature: GroupAverage) -> DataFrame:
         """The feature per group and origin."""
@@ -119,17 +141,24 @@ class _Figures:
 
     def _means(self, grain: tuple[str, ...], value: str) -> DataFrame:
         """The versions of each group's `_mean`. Sums are decimals, so a figure that is taken back leaves no trace."""
-        counts = finite(value).isNotNull()
+        counts, sign = finite(value).isNotNull(), F.col("_sign")
         changes = self.versions.where(all_present(grain)).select(
             *cols(grain),
-            F.expr("stack(2, _since, 1, _until, -1) AS (_since, _sign)"),
-            F.when(counts, col(value)).cast("decimal(36, 9)").alias("_units"),
-            counts.cast("int").alias("_n_values"),
-            F.lit(1).alias("_n_figures"),
+            F.expr("inline(array(struct(_since AS at, 1 AS by), struct(_until AS at, -1 AS by))) AS (_since, _sign)"),
+            F.when(counts, col(value)).alias("_value"),
         )
-        amounts, so_far = ("_units", "_n_values", "_n_figures"), Window.partitionBy(cols(grain)).orderBy("_since")
+        if isinstance(changes.schema["_value"].dataType, IntegralType):
+            # Integers are added far faster than decimals, in halves that cannot overflow.
+            halves = ("shiftright(bigint(_value), 32)", f"bigint(_value) & {2**32 - 1}")
+            high, low = (F.sum(F.expr(half) * sign).cast("decimal(19, 0)") for half in halves)
+            units = high * 2**32 + low
+        else:
+            units = F.sum(F.col("_value").cast("decimal(36, 9)") * sign.cast("decimal(1, 0)"))
+        n_values = F.sum(F.col("_value").isNotNull().cast("int") * sign)
+        amounts = {"_units": units, "_n_values": n_values, "_n_figures": F.sum(sign)}
         steps = changes.where(F.col("_since") < len(self.origins)).groupBy(*cols(grain), "_since")
-        steps = steps.agg(*(F.sum(F.col(name) * F.col("_sign").cast("decimal(1, 0)")).alias(name) for name in amounts))
+        steps = steps.agg(*(amount.alias(name) for name, amount in amounts.items()))
+        so_far = Window.partitionBy(cols(grain)).orderBy("_since")
         totals = _with_until(steps, grain).withColumns({name: F.sum(name).over(so_far) for name in amounts})
         return totals.where("_n_figures > 0").withColumn("_mean", F.expr("try_divide(double(_units), _n_values)"))
 
@@ -150,6 +179,41 @@ class _Figures:
         return bounded.withColumn("_origin", F.explode(F.sequence("_since", "_last")))
 
 
+def _series_at_origins(
+    batches: Iterator[pa.RecordBatch], kept: tuple[str, ...], windows: dict[str, int]
+) -> Iterator[pa.RecordBatch]:
+    """From the versions of each series, the newest first, its `kept` columns and means at each origin."""
+    for versions in _whole_series(batches):
+        since, until = versions["_since"].to_numpy(), versions["_until"].to_numpy()
+        values = [versions[f"_value_{at}"].to_numpy() for at in range(len(windows))]
+        newest, origins, means = [], [], {name: [] for name in windows}
+        for start, stop in pairwise([0, *np.flatnonzero(versions["_is_oldest"].to_numpy()) + 1]):
+            own, step = slice(start, stop), max(PAIRS_PER_PORTION // (stop - start), 1)
+            reached = np.arange(since[own].min(), until[own].max(), dtype=np.int32)
+            for some in (reached[at : at + step, None] for at in range(0, len(reached), step)):
+                holds = (since[own] <= some) & (some < until[own])
+                n_dates = holds.cumsum(axis=1, dtype=np.int32)
+                newest.append(start + holds.argmax(axis=1))
+                origins.append(some[:, 0])
+                for (name, window), value in zip(windows.items(), values, strict=True):
+                    sums = np.where(holds & (n_dates <= window), value[own], 0.0).cumsum(axis=1)[:, -1]
+                    means[name].append(np.where(n_dates[:, -1] >= window, sums / window, np.nan))
+        rows = versions.select(kept).take(np.concatenate(newest))
+        for name, parts in {"_origin": origins, **means}.items():
+            rows = rows.append_column(name, pa.array(np.concatenate(parts), from_pandas=True))
+        yield from rows.to_batches()
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a series ends."""
+    held = []
+    for batch in batches:
+        if len(ends := np.flatnonzero(batch["_is_oldest"].to_numpy(zero_copy_only=False))):
+            yield pa.Table.from_batches([*held, batch.slice(0, ends[-1] + 1)])
+            held, batch = [], batch.slice(ends[-1] + 1)
+        held.append(batch)
+
+
 def _with_until(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return versions.withColumn("_until", F.lead("_since").over(Window.partitionBy(cols(key)).orderBy("_since")))
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from featureloom import DailyTrend, GroupAverage, History, RollingAverage, add_features
 from featureloom.functions.days import FIRST_DAY
 from featureloom.models import hierarchy
-from featureloom.models.point_in_time import training_set
+from featureloom.models.point_in_time import _Figures, training_set
 from featureloom.operators.drift import drift
 from featureloom.operators.enrich import Enricher
 from featureloom.operators.keys import last_per_key
 from featureloom.operators.reports import current_figures
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 REPORTS = "report_id long, id string, store_id string, date date, sales long, received_at timestamp_ntz"
 PRICES = "item_id string, store_id string, wm_yr_wk long, sell_price double"
@@ -97,3 +97,13 @@ def test_forecast_scores_by_hand(table, monkeypatch, changes_per_chunk):
     of_all = 4 / sqrt((2**2 + 1**2) / 2)
     assert_rows(scores, [("all", None, of_all, 1.0), ("item", "tea", 0.5, 0.6), ("item", "jam", None, 0.4)])
     assert_rows(hierarchy.level_errors(scores), [("all", 1, 1.0, of_all), ("item", 2, 0.6, 0.5)])
+
+
+def test_frames_and_targets_of_a_series_are_found_where_its_figures_lie(table, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = [(series, "x", sold, sold, sold + 0.5) for series in "ab" for sold in range(5)] + [("a", "y", 3, 30, 4.5)]
+    figures = _Figures(reports(table, rows), [day(2), day(4), day(5)], ("store_id", "sales"))
+    frames = figures.series(("store_id",), FEATURES[:1])
+    assert "Exchange" not in plan_of(frames) + plan_of(figures.targets("sales", 7))
+    means = {"a": [None, 2.0, 12.0], "b": [None, 2.0, 3.0]}
+    assert_rows(frames, [(series, "x", *at_origin) for series in means for at_origin in enumerate(means[series])])
