@@ -83,15 +83,16 @@ def in_blocks(rows: DataFrame, partition_by: Names, order_by: Names, reach: int
         n_tasks = tasks_for(rows.sparkSession, n_rows, ROWS_PER_BLOCK)
         return max(ceil(n_rows / n_tasks), MIN_BLOCK_ROWS, MIN_BLOCK_TO_REACH * reach)
 
-    def groups_are_small() -> bool:
+    if partition_by:
         if [rows.schema[name].dataType for name in order_by] == [DateType()]:
-            return True
+            return Blocks(rows, partition_by, order_by)
         sizes = rows.groupBy(cols(partition_by)).agg(F.count("*").alias("_n"))
         n_rows, largest = sizes.agg(total("_n"), F.max("_n")).first()
-        return (largest or 0) <= block_size(n_rows)
-
-    if partition_by and groups_are_small():
-        return Blocks(rows, partition_by, order_by)
+        if (largest or 0) <= block_size(n_rows):
+            n_tasks = tasks_for(rows.sparkSession, n_rows, ROWS_PER_BLOCK)
+            if n_tasks > shuffle_partitions(rows.sparkSession):
+                rows = rows.repartition(n_tasks, *cols(partition_by))
+            return Blocks(rows, partition_by, order_by)
 
     order = partition_by + order_by
     if consecutive := _numbered_already(rows, order, "_position"):

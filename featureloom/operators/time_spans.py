@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.columns import Names, all_present, col, cols, distinct_names, names
-from featureloom.functions.times import Duration, floor_div, label_of, length_of, micros
+from featureloom.functions.times import Duration, floor_div, from_micros, label_of, length_of, micros
 from featureloom.operators.features import BuiltInFeature
 from featureloom.operators.frame_statistics import check_statistic, frame_statistic
+from featureloom.operators.keys import spread_if_nearly_unique
 from featureloom.operators.scans import Scan, with_scans
 from featureloom.sources.workspace import checkpoint
 
@@ -81,7 +82,7 @@ class TimeSpanAverage(BuiltInFeature):
         grain, (partition_by, time, span, shift) = features[0].grain, features[0].family
         statistics = {feature.name: frame_statistic(feature.statistic, feature.value) for feature in features}
         states = {name: state for one in statistics.values() for name, state in one.of_rows.items()}
-        instants = data.where(all_present(grain)).groupBy(cols(grain))
+        instants = spread_if_nearly_unique(data.where(all_present(grain)), grain).groupBy(cols(grain))
         instants = checkpoint(instants.agg(*(state.alias(name) for name, state in states.items())))
         scans = list(dict.fromkeys(one.scan for one in statistics.values()))
         framed = over_span(instants, scans, time, span, partition_by, shift)
@@ -99,15 +100,18 @@ def over_span(
     moment = micros(instants, time) + F.when(role == _ECHO, span).when(role == _PROBE, shift).otherwise(0)
     states = [name for scan in scans for name in scan.columns]
     cast = instants.withColumn("_role", F.explode(F.lit(list(range(asking + 1))))).withColumns(
-        {
-            "_lap": floor_div(moment, span),
-            "_phase": len(_ROLES) * F.pmod(moment, F.lit(span)) + role,
-            **{f"_echo{name}": F.when(role == _ECHO, col(name)) for name in states},
-            **{name: F.when(role == _OWN, col(name)) for name in states},
-        }
+        {"_lap": floor_div(moment, span), "_phase": len(_ROLES) * F.pmod(moment, F.lit(span)) + role}
     )
+    # Lap and phase tell a row's time and role, so neither is shuffled, nor are the states that follow from the role.
+    cast, role = cast.drop("_role", *{time} - {*names(partition_by)}), F.col("_phase") % len(_ROLES)
+    contributions = {
+        **{f"_echo{name}": F.when(role == _ECHO, col(name)) for name in states},
+        **{name: F.when(role == _OWN, col(name)) for name in states},
+    }
     echoes = [replace(scan, columns=tuple(f"_echo{name}" for name in scan.columns), backwards=True) for scan in scans]
-    framed = with_scans(cast, [*scans, *echoes], "_phase", (*names(partition_by), "_lap")).where(role == asking)
+    framed = with_scans(cast, [*scans, *echoes], "_phase", (*names(partition_by), "_lap"), contributions)
+    own_time = F.col("_lap") * span + floor_div(F.col("_phase"), len(_ROLES)) - shift
+    framed = framed.where(role == asking).withColumn(time, from_micros(own_time, instants.schema[time].dataType))
     for scan in scans:
         framed = framed.withColumns(scan.continued({name: col(f"_echo{name}") for name in scan.columns}))
     return framed.select(cols(instants.columns))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from featureloom.operators import keys, upsert
+from featureloom.operators import keys, ordering, upsert
 from featureloom.operators.reports import current_figures, each_report_once
+from featureloom.operators.time_spans import TimeSpanAverage
 from featureloom.sources.versioned import VersionedTable
 from tests.comparing import assert_rows, plan_of
 
@@ -49,3 +50,20 @@ def test_repeated_reports_are_dropped_in_small_tasks(reports):
     once = each_report_once(reports, "sales")
     assert_grouped_only_after_one_shuffle(once, 16)
     assert_rows(once, [(report, report % 2) for report in range(400)])
+
+
+def test_time_spans_shuffle_narrow_rows_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", 50)
+    at = "TIMESTAMP_NTZ '1969-12-31 20:00:00.000001' + make_dt_interval(0, 0, id) AS at"
+    rows, feature = spark.range(400).selectExpr(at, "id AS sales"), TimeSpanAverage("sales", "at", "3min")
+    means = feature.calculate(rows)
+    exchange, shuffled = plan_of(means).split("Exchange")[1].splitlines()[:2]
+    assert ", 16)" in exchange and "_echo" not in shuffled
+    expected = [(n, (max(n - 2, 0) + n) / 2) for n in range(400)]
+    assert_rows(rows.join(means, "at").drop("at"), expected)
+
+
+def test_only_a_nearly_unique_key_is_spread_before_it_is_grouped(spark):
+    rows = spark.range(400).selectExpr("id", "id % 3 AS store")
+    assert "Exchange" in plan_of(keys.spread_if_nearly_unique(rows, "id"))
+    assert keys.spread_if_nearly_unique(rows, "store") is rows
