@@ -41,7 +41,7 @@ def upsert_daily_sales(spark: SparkSession, data_dir: str, output: str | None =
     """Merge new, late and corrected reports into the long history, storing that history first if need be."""
     table = VersionedTable(spark, inputs.output_folder(spark, output, "sales"), by_period("date", "month"))
     if not table.version:
-        long = last_line_per_series(inputs.history(spark, data_dir).select("id")).to_long()
+        long = last_line_per_series(inputs.history(spark, data_dir).select("id")).to_long_by_date()
         upsert.load(table, long.select(*FIGURE_KEY, "sales", F.lit(None).cast("long").alias(REPORT)))
     changes = current_figures(inputs.deliveries(spark, data_dir), "sales").select(*FIGURE_KEY, "sales", REPORT)
     return upsert.upsert(table, changes, FIGURE_KEY)

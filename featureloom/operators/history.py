@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ MAX_TOP_ITEMS = 1000
 RANK_BYTES = 24
 # A task unpacks about this many rows, unless they are to fill a bucket.
 LONG_ROWS_PER_TASK = 20_000_000
+# Long rows that are stored by date: the days that a task covers, and the rows that it sorts in memory.
+DAYS_PER_PIECE, DATED_ROWS_PER_TASK = 128, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,24 @@ class History:
         """
         return self.spread().unpacked()
 
+    def to_long_by_date(self) -> DataFrame:
+        """`to_long` for a table that is divided by date, to which each task then adds a few large files.
+
+        Lines are cut into pieces of neighbouring days while still packed. A task unpacks one piece of some lines,
+        or several neighbouring pieces of all lines if those are few.
+        """
+        n_pieces = max(ceil(len(self.days) / DAYS_PER_PIECE), 1)
+        n_rows = self.lines.count() * n_pieces * min(len(self.days), DAYS_PER_PIECE)
+        n_tasks = tasks_for(self.lines.sparkSession, n_rows, DATED_ROWS_PER_TASK)
+        cut = F.array(*(F.slice(CELLS, piece * DAYS_PER_PIECE + 1, DAYS_PER_PIECE) for piece in range(n_pieces)))
+        others = cols(name for name in self.lines.columns if name != CELLS)
+        pieces = self.lines.select(*others, F.posexplode_outer(cut).alias("_piece", CELLS))
+        task = F.expr(f"int((_piece * {n_tasks}L + pmod(xxhash64({LINE}), {n_tasks})) div {n_pieces})")
+        long = self.with_lines(pieces.repartitionById(n_tasks, task)).unpacked()
+        index = F.col("_piece") * DAYS_PER_PIECE + F.col("day_index")
+        dated = long.withColumns({"day_index": index, "date": date_of_day(self.day_at(index), self.first_day)})
+        return dated.drop("_piece")
+
     def spread(self, n_lines: int = 0, rows_per_task: int | None = None) -> History:
         """The lines divided evenly among tasks, each in `line_no` order. A known `n_lines` may add tasks."""
         n_tasks = tasks_for(self.lines.sparkSession, n_lines * len(self.days), rows_per_task or LONG_ROWS_PER_TASK)

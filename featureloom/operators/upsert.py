@@ -32,9 +32,8 @@ def upsert(table: VersionedTable, changes: DataFrame, key: Names) -> DataFrame:
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         stored = spread_by(stored, key, incoming.count())
-        old, new = (
-            side.select(*cols(key), F.struct("*").alias(name)) for side, name in ((stored, "_old"), (incoming, "_new"))
-        )
+        # `spread_by` has sized the tasks, so the changes fit a hash table and neither side is sorted.
+        old, new = _keyed(stored, key, "_old"), _keyed(incoming, key, "_new").hint("shuffle_hash")
         changed, known = F.col("_new").isNotNull(), F.col("_old").isNotNull()
         values = {
             name: F.when(changed, F.col("_new")[name]).otherwise(F.col("_old")[name])
@@ -49,3 +48,7 @@ def upsert(table: VersionedTable, changes: DataFrame, key: Names) -> DataFrame:
     table.merge(checkpoint(changes.withColumn(_CHANGED_IN, F.lit(version))), combine)
     action = F.when(F.col(_CHANGED_IN) == version, F.col(ACTION)).otherwise(KEPT)
     return table.read().withColumn(ACTION, action).drop(_CHANGED_IN)
+
+
+def _keyed(rows: DataFrame, key: tuple[str, ...], name: str) -> DataFrame:
+    return rows.select(*cols(key), F.struct(*cols(other for other in rows.columns if other not in key)).alias(name))
