@@ -87,7 +87,7 @@ def feature_run_log(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = inputs.output_folder(spark, output, "run-log")
     rolling, trend = RollingAverage("sales", 1000, SALES_ORDER), DailyTrend("store_id", "date", "sales", 30)
     features = [rolling, ITEM_AVERAGE, STORE_AVERAGE, trend]
-    reports = inputs.reports(spark, data_dir, "item_id", "store_id", "date", "sales")
+    reports = inputs.reports(spark, data_dir, "item_id", "store_id", "date", "sales", in_buckets=True)
     figures = []
 
     def sum_up(rows: DataFrame) -> None:

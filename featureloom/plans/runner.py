@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType
 from featureloom.functions.columns import Names, cols, distinct_names, names
 from featureloom.operators.features import Feature
 from featureloom.operators.line_table import LineTable
-from featureloom.operators.lookup import Lookup
+from featureloom.operators.lookup import BucketLookup, Lookup
 from featureloom.operators.packed import DatedLookup
 from featureloom.plans.identity import Identity, identify
 from featureloom.registry.store import CALCULATED, LOADED, Entry, FeatureRegistry
@@ -185,7 +185,7 @@ def _calculate(
     saved = table.select(cols((*features[0].grain, *(feature.name for feature in features))))
     if same_key and lines:
         saved = lines.of_rows(saved)
-    in_buckets = same_key or _runs_along(features[0].grain, saved, buckets)
+    in_buckets = same_key or (buckets is not None and not lines and buckets.column in features[0].grain)
     return registry.save(by_identifier, saved, buckets if in_buckets else None)
 
 
@@ -224,6 +224,8 @@ def _without_shuffle(
     """
     if saved.keys == (buckets.column,) or saved.size_bytes <= broadcast_limit(registry.spark):
         return saved
+    if not lines and buckets.column in saved.keys and buckets_at(registry.spark, registry.path_of(entry)) == buckets:
+        return BucketLookup(saved.table, saved.keys, saved.size_bytes, column=buckets.column)
     layouts, identifier = registry.layouts, json.dumps({"copy_of": entry.filename, "in_buckets": asdict(buckets)})
     if not (copy := layouts.find([identifier]).get(identifier)):
         if lines:
