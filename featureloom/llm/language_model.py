@@ -5,7 +5,8 @@ seen often enough has an emission row of its own. The others share the row `RARE
 them by their exact counts. Tasks carry the rows of the most frequent words, a bounded number. Those of all further
 words, none of which can be a hot key, stay in a table and are joined to the texts that need them.
 
-Baum-Welch runs over all training texts: every task adds up expected counts, and Spark sums those by row.
+Baum-Welch runs over all training texts: every task adds up expected counts, and Spark sums those by row. A task keeps
+one table of counts and adds to it in place, since every core of an executor holds such a table outside the JVM's heap.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from math import ceil, log10
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.columns import total
 from featureloom.llm.joins import matches
 from featureloom.llm.markov import HiddenMarkovModel
-from featureloom.llm.texts import identified, mix, portions, utf8, whole_text
+from featureloom.llm.texts import identified, mix, portions, whole_text
 from featureloom.llm.vectors import as_matrix
 from featureloom.operators.lookup import Lookup
 from featureloom.sources.workspace import checkpoint, checkpoint_measuring, stage
@@ -36,7 +38,7 @@ CODE_TYPE = np.dtype("<i4")
 TEXT_BYTES_AT_ONCE, CODE_BYTES_AT_ONCE = 3 << 20, 10 << 20
 # A task reports a count for each of the model's rows, so it should read many more tokens than there are rows.
 TOKENS_PER_ROW = 40
-ROWS_PER_BLOCK = 512
+ROWS_PER_BLOCK, BLOCKS_AT_ONCE = 512, 64
 
 _JOINED = "array<struct<place:int,row:long,emission:array<float>>>"
 
@@ -191,15 +193,21 @@ class _Model:
     def improved(self, sequences: DataFrame) -> _Model:
         """One pass of Baum-Welch. A little of the unigram distribution is mixed in, so no word becomes impossible."""
         n_states, n_carried, vocabulary = len(self.states), len(self.carried.emissions), self.vocabulary
-        in_single_precision = HiddenMarkovModel(*(part.astype(np.float32) for part in vars(self.carried).values()))
+        in_single_precision = [part.astype(np.float32, copy=False) for part in vars(self.carried).values()]
+        # Within a closure, a worker would hold the model twice, and executors would keep that of every pass.
+        shared, states = sequences.sparkSession.sparkContext.broadcast(in_single_precision), self.states
+
+        def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _expect(batches, HiddenMarkovModel(*shared.value), states)
+
         tasks = self.with_joined_rows(sequences).coalesce(ceil((vocabulary.n_tokens + 1) / TOKENS_PER_ROW / n_carried))
-        expect = partial(_expect, model=in_single_precision, states=self.states)
         by_task = tasks.mapInArrow(expect, f"{self._schema}, block binary")
         by_task = checkpoint(by_task) if vocabulary.n_joined else by_task
 
         blocks = by_task.where("row >= 0").select("row", "block").repartition("row")
         counts = np.zeros((1 + n_states + n_carried, n_states))
         summed = blocks.mapInArrow(_add_blocks, blocks.schema).toArrow()
+        shared.destroy()
         for row, block in zip(summed["row"].to_pylist(), summed["block"], strict=True):
             counts[row : row + ROWS_PER_BLOCK] = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, n_states)
         initial, transitions, emissions = np.split(counts, [1, 1 + n_states])
@@ -271,12 +279,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _codes(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Each word's code. The hash table is one of the words at hand, which are far fewer than the frequent ones."""
+    distinct = words.dictionary_encode()
+    places = pc.index_in(frequent, distinct.dictionary)
+    codes = np.zeros(len(distinct.dictionary), CODE_TYPE)
+    codes[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)) + 1
+    return codes[distinct.indices.to_numpy()]
+
+
 def _encode(batches: Iterator[pa.RecordBatch], frequent: pa.Array) -> Iterator[pa.RecordBatch]:
     end_code = pc.index(frequent, END).as_py() + 1
     for batch in portions(batches, "text", TEXT_BYTES_AT_ONCE):
         words, ends = _tokens(batch["text"])
-        codes = pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
-        codes = np.insert(codes.astype(CODE_TYPE), ends, end_code)
+        codes = np.insert(_codes(words, frequent), ends, end_code)
         offsets = np.append(0, ends + np.arange(1, len(ends) + 1))
         packed = [some.tobytes() for some in np.split(codes, offsets[1:-1])]
 
@@ -292,9 +308,11 @@ class _Portion:
     """Encoded texts as `symbols` of a `model` in which their joined `rows` follow the carried ones."""
 
     def __init__(self, batch: pa.RecordBatch, model: HiddenMarkovModel) -> None:
-        packed, n_carried = utf8(batch["codes"]), len(model.emissions)
-        self.codes = np.frombuffer(b"".join(packed), CODE_TYPE)
-        self.lengths = np.array([len(one) // CODE_TYPE.itemsize for one in packed])
+        packed, n_carried = batch["codes"].cast(pa.large_binary()), len(model.emissions)
+        _, offsets, content = packed.buffers()
+        offsets = np.frombuffer(offsets, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+        self.codes = np.frombuffer(content[offsets[0] : offsets[-1]], CODE_TYPE)
+        self.lengths = np.diff(offsets) // CODE_TYPE.itemsize
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.symbols, self.model = np.where(self.codes < n_carried, self.codes, RARE), model
 
@@ -312,16 +330,15 @@ def _expect(
     batches: Iterator[pa.RecordBatch], model: HiddenMarkovModel, states: tuple[str, ...]
 ) -> Iterator[pa.RecordBatch]:
     """A task's counts: those of joined words by `row`, and the carried ones as a `block` from its first `row` on."""
-    carried = np.zeros((1 + len(states) + len(model.emissions), len(states)), order="F")
+    carried = np.zeros((1 + len(states) + len(model.emissions), len(states)))
     for batch in portions(batches, "codes", CODE_BYTES_AT_ONCE):
         portion = _Portion(batch, model)
-        counts = portion.model.expected_counts(portion.symbols, portion.lengths)
-        carried += counts[: len(carried)]
-        joined = _as_rows(portion.rows, counts[len(carried) :], states)
-        yield joined.append_column("block", pa.nulls(len(joined), pa.binary()))
-    firsts = np.arange(0, len(carried), ROWS_PER_BLOCK)
-    blocks = pa.array([block.astype(np.float32).tobytes() for block in np.split(carried, firsts[1:])], pa.binary())
-    yield _as_rows(firsts, np.zeros((len(firsts), len(states))), states).append_column("block", blocks)
+        further = portion.model.add_expected_counts(portion.symbols, portion.lengths, carried)
+        yield _as_rows(portion.rows, further, states).append_column("block", pa.nulls(len(further), pa.binary()))
+        del batch, portion, further
+    for firsts in batched(range(0, len(carried), ROWS_PER_BLOCK), BLOCKS_AT_ONCE):
+        blocks = pa.array([carried[first : first + ROWS_PER_BLOCK].astype(np.float32).tobytes() for first in firsts])
+        yield _as_rows(np.array(firsts), np.zeros((len(firsts), len(states))), states).append_column("block", blocks)
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from featureloom.llm.texts import portion_bounds, positions_within
 
 LONGEST_UNCUT, SPAN = 4096, 512
 SYMBOLS_AT_ONCE = 1 << 19
+ROWS_IN_CACHE = 4096
 
 
 class _Spans(NamedTuple):
@@ -54,16 +56,28 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The expected counts for `initial`, `transitions` and `emissions`, one below the other."""
         n_states = len(self.initial)
-        counts = np.zeros((1 + n_states + len(self.emissions), n_states), order="F")
+        counts = np.zeros((1 + n_states + len(self.emissions), n_states))
+        self.add_expected_counts(symbols, lengths, counts)
+        return counts
+
+    def add_expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Add `expected_counts` to `counts` in place, and return those of the last symbols, for which it has no row."""
+        n_states = len(self.initial)
         starts, moves, emitted = np.split(counts, [1, 1 + n_states])
+        further = np.zeros((len(self.emissions) - len(emitted), n_states))
+        most_at_once = min(len(symbols), SYMBOLS_AT_ONCE + max(LONGEST_UNCUT, SPAN))
+        room = np.empty((2, most_at_once, n_states), self.initial.dtype)
         for spans in self._spans(symbols, lengths):
-            states, crossings = self._posteriors(spans)
-            starts += states[:, : len(spans.sequence)] @ spans.is_first
+            states, crossings = self._posteriors(spans, room)
+            starts += np.ascontiguousarray(states[: len(spans.sequence)].T) @ spans.is_first
             moves += crossings * self.transitions
-            seen = np.concatenate(spans.symbols, dtype=np.intp)
-            for state in range(n_states):
-                emitted[:, state] += np.bincount(seen, states[state], len(emitted))
-        return counts
+            seen = np.concatenate(spans.symbols)
+            if len(further):
+                is_further = seen >= len(emitted)
+                _add_rows(further, seen[is_further] - len(emitted), states[is_further])
+                seen, states = seen[~is_further], states[~is_further]
+            _add_rows(emitted, seen, states)
+        return further
 
     def _forward(self, spans: _Spans) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each step: the scaled emission probabilities, the state distribution so far, and the scale."""
@@ -76,10 +90,19 @@ class HiddenMarkovModel:
             yield emitted, belief, scale
             expected = belief @ self.transitions
 
-    def _posteriors(self, spans: _Spans) -> tuple[np.ndarray, np.ndarray]:
-        """Each state's share of the symbols, step by step, and the expected moves over their probabilities."""
-        crossings, states, onward = np.zeros(self.transitions.shape), [], self.transitions[:0]
-        for emitted, belief, _ in reversed(list(self._forward(spans))):
+    def _posteriors(self, spans: _Spans, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each state's share of the symbols (rows), step by step, and the expected moves over their probabilities.
+
+        `room` has two tables with a row for each symbol, and the shares take the place of the forward vectors there.
+        """
+        steps = [slice(*bounds) for bounds in pairwise(accumulate(map(len, spans.symbols), initial=0))]
+        scaled, beliefs = room[:, : steps[-1].stop]
+        for step, (emitted, belief, _) in zip(steps, self._forward(spans), strict=True):
+            scaled[step], beliefs[step] = emitted, belief
+
+        crossings, onward = np.zeros(self.transitions.shape), self.transitions[:0]
+        for step in reversed(steps):
+            emitted, belief = scaled[step], beliefs[step]
             crossings += belief[: len(onward)].T @ onward
             if len(onward) < len(belief):
                 ending = slice(len(onward), len(belief))
@@ -88,10 +111,9 @@ class HiddenMarkovModel:
                 crossings += belief[ending].T @ (beyond * ~spans.is_last[ending, None])
                 onward = np.concatenate([onward, beyond])
             backward = onward @ self.transitions.T
-            states.append(belief * backward)
+            belief *= backward
             onward = emitted * backward
-        by_state = np.empty((len(self.initial), sum(map(len, states))), onward.dtype)
-        return np.concatenate(states[::-1], out=by_state.T).T, crossings
+        return beliefs, crossings
 
     def _spans(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[_Spans]:
         """The spans of all sequences, about `SYMBOLS_AT_ONCE` at a time and of like length."""
@@ -103,7 +125,7 @@ class HiddenMarkovModel:
 
         def by_step(chosen: np.ndarray) -> list[np.ndarray]:
             running, at = len(chosen) - np.cumsum(np.bincount(sizes[chosen]))[:-1], starts[chosen]
-            return [symbols[at[:n_running] + step] for step, n_running in enumerate(running.tolist())]
+            return [symbols[step:].take(at[:n_running]) for step, n_running in enumerate(running.tolist())]
 
         chained = longest_first[~(is_first & is_last)[longest_first]]
         transfers = dict(zip(chained.tolist(), self._transfers(by_step(chained), len(chained)), strict=True))
@@ -132,5 +154,14 @@ class HiddenMarkovModel:
         return products
 
 
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row at its place, which may repeat. NumPy is quick at that only for single columns of equal type."""
+    for start in range(0, len(places), ROWS_IN_CACHE):
+        some = slice(start, start + ROWS_IN_CACHE)
+        at = places[some].astype(np.intp)
+        for column, values in zip(table.T, rows[some].astype(table.dtype).T, strict=True):
+            np.add.at(column, at, values)
+
+
 def _shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum()

@@ -1,15 +1,17 @@
 """The hidden Markov model against summing over all state paths, and the unigram baseline against plain counting."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import product
 from math import log10, prod
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.llm import jobs, markov
+from featureloom.llm import jobs, language_model, markov
 from featureloom.llm.language_model import score_texts
 from featureloom.llm.markov import HiddenMarkovModel
 from featureloom.sources.tables import read_table
@@ -62,6 +64,52 @@ def test_a_long_text_equals_plain_forward_backward():
     np.testing.assert_allclose(MODEL.log10_likelihoods(symbols, np.array([5000])), np.log10(scales).sum())
 
 
+def test_counts_are_added_in_place_and_those_without_a_row_are_returned(monkeypatch):
+    flat = np.concatenate(SEQUENCES), np.array([len(symbols) for symbols in SEQUENCES])
+    expected, counts = MODEL.expected_counts(*flat), np.ones((4, 2))
+    monkeypatch.setattr(markov, "ROWS_IN_CACHE", 3)
+    np.testing.assert_allclose(MODEL.add_expected_counts(*flat, counts), expected[4:])
+    np.testing.assert_allclose(counts, 1 + expected[:4])
+
+
+def test_a_training_task_counts_every_token_in_little_more_memory_than_its_table_of_counts():
+    n_rows, n_states, n_texts, n_batches = 1 << 20, 8, 4000, 2
+    emissions = np.full((n_rows, n_states), 1 / n_rows, np.float32)
+    transitions = np.full((n_states, n_states), 1 / n_states, np.float32)
+    model = HiddenMarkovModel(transitions[0], transitions, emissions)
+    codes = np.random.default_rng(0).integers(n_rows, size=(n_texts, 300), dtype=np.int32)
+    joined = pa.list_(pa.struct({"place": pa.int32(), "row": pa.int64(), "emission": pa.list_(pa.float32())}))
+    batch = pa.record_batch({"codes": [text.tobytes() for text in codes], "joined": pa.nulls(n_texts, joined)})
+    counted = np.zeros(1 + n_states + n_rows)
+
+    tracemalloc.start()
+    try:
+        for blocks in language_model._expect([batch.slice(1)] * n_batches, model, tuple("abcdefgh")):
+            for row, block in zip(blocks["row"].to_pylist(), blocks["block"]):
+                sums = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, n_states).sum(axis=1)
+                counted[row : row + len(sums)] += sums
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    np.testing.assert_allclose(counted[-n_rows:], n_batches * np.bincount(codes[1:].ravel(), None, n_rows), rtol=1e-5)
+    assert peak < 2 * n_states * counted.nbytes
+
+
+def test_encoding_a_few_words_takes_less_memory_than_the_vocabulary():
+    frequent = pa.array([language_model.END, *(f"word{n}" for n in range(200_000))])
+    batch = pa.record_batch({"doc_id": [1, 2], "learn": [True, False], "text": ["word7 other WORD199999 word7", ""]})
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(watched := pa.proxy_memory_pool(usual))
+    try:
+        rows = [row for encoded in language_model._encode([batch], frequent) for row in encoded.to_pylist()]
+    finally:
+        pa.set_memory_pool(usual)
+    assert [np.frombuffer(row["codes"], "<i4").tolist() for row in rows] == [[9, 0, 200_001, 9, 1], [1]]
+    assert [row["other_words"] for row in rows] == [["other"], []]
+    assert watched.max_memory() < frequent.nbytes
+
+
 @pytest.mark.parametrize("min_count", [1, 3])
 def test_scores_are_the_same_whether_emission_rows_are_carried_or_joined(corpus, min_count):
     texts = corpus([" ".join(prose(n, 150, "abc" if n % 2 else "xyz")) for n in range(30)] + ["unseen " * 500])
